@@ -38,16 +38,22 @@ def song_skip_rates(events: DataFrame) -> DataFrame:
     )
 
 
-def steps(rows: DataFrame, item: str) -> DataFrame:
-    """`userid`, `ts`, `src` and `dst` for neighbouring plays of a session that differ in `item`."""
+def steps(rows: DataFrame, item: str, reach: int = 1) -> DataFrame:
+    """`userid`, `src` and `dst` for plays of a session that differ in `item`.
+
+    The play of `dst` is one of the `reach` that follow the play of `src`.
+    """
+    names = [f"back_{count}" for count in range(1, reach + 1)]
     ordered = with_previous(
         rows.select(*SESSION, "ts", item).distinct(),
         [item],
         keys=SESSION,
         order=["ts", item],
         bucket=clock.hour_number(),
+        names=names,
     )
-    moves = ordered.select("userid", "ts", F.col(f"previous.{item}").alias("src"), F.col(item).alias("dst"))
+    sources = F.explode(F.array(*(f"{name}.{item}" for name in names)))
+    moves = ordered.select("userid", sources.alias("src"), F.col(item).alias("dst"))
     return moves.where(F.col("src") != F.col("dst"))
 
 

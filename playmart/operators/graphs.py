@@ -1,106 +1,190 @@
-"""Graph algorithms as joins and aggregations, with lineage cut in the shared folder."""
+"""Algorithms that pass values along the weighted edges `src`, `dst`, `weight` of a graph.
 
-from pyspark.sql import DataFrame
+Every step is a join and an aggregation that combines before the shuffle. Each is stored in the shared
+folder, so losing an executor costs one step at most.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.scratch import Scratch, materialize
+from playmart.scratch import Scratch, cached, materialize
 
 EDGES_PER_CHUNK = 10_000
+# If all nodes moved at once, neighbours would keep swapping communities.
+MOVING_PERCENT = 80
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component`, its least node, for the nodes of the undirected edges `src`, `dst`.
+@dataclass(frozen=True)
+class _Graph:
+    """`nodes` with their `outflow` and `chunks`, and their edges in lists of bounded length.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). The passes grow with
-    the logarithm of a chain's length, and no node's neighbours are ever gathered in one task.
-    Nodes that only link to themselves are left out.
+    A hub's edges make many chunks, each of which gets its own copy of what the hub sends.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        links = edges.where(F.col("src") != F.col("dst")).select(
-            F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
-        )
-        links = scratch.store(links.distinct())
-        while not _is_star_forest(links):
-            links = scratch.store(_small_star(scratch.store(_large_star(links))))
-        members = links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
-        return materialize(members.distinct())
-
-
-def _least_below(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link to its own least neighbour."""
-    least = _least_below(links).withColumnRenamed("high", "low")
-    moved = skew_join(links, least, ["low"], "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
-
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lesser neighbours to the least of them."""
-    moved = skew_join(links, _least_below(links), ["high"])
-    node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
+    scratch: Scratch
+    nodes: DataFrame
+    chunks: DataFrame
 
+    def send(self, states: DataFrame, *values: str) -> DataFrame:
+        """A row per edge with its target `node`, its `weight` and the sender's `values`.
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node is either a centre, or a leaf of exactly one centre."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_leaf", "node"))
-    roles = ends.groupBy("node").agg(F.sum("is_leaf").alias("centres"), F.count("*").alias("links"))
-    return roles.where((F.col("centres") > 0) & (F.col("links") > 1)).isEmpty()
+        Each node also gets a row from itself, the only one with `outflow` and `chunks` but no weight.
+        """
+        copies = states.select(
+            "node", *values, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+        )
+        sent = self.chunks.join(copies, ["node", "chunk"]).select(F.inline("edges"), *values)
+        return sent.unionByName(states.select(*self.nodes.columns, *values), allowMissingColumns=True)
 
+    def gather(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
+        """The next stored state: the columns of `nodes`, and `aggregates` of each node's messages."""
+        fixed = [F.max(name).alias(name) for name in ("outflow", "chunks")]
+        return self.scratch.store(messages.groupBy("node").agg(*fixed, *aggregates))
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """`node` and `score` after exactly `iterations` steps over the edges `src`, `dst`, `weight`.
 
-    Scores start even and add up to 1. A node without outgoing edges passes its score on evenly.
-    """
+@contextmanager
+def _graph(edges: DataFrame) -> Iterator[_Graph]:
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(edges)
         ends = F.array(
             F.struct(F.col("src").alias("node"), "weight"),
             F.struct(F.col("dst").alias("node"), F.lit(None).alias("weight")),
         )
-        # A hub's edges are cut into chunks, each of which gets its own copy of the hub's score.
         nodes = scratch.store(
             edges.select(F.inline(ends))
             .groupBy("node")
             .agg(
                 F.sum("weight").alias("outflow"),
-                F.ceil(F.count("weight") / EDGES_PER_CHUNK).alias("chunks"),
+                (F.floor(F.count("weight") / EDGES_PER_CHUNK) + 1).alias("chunks"),
             )
         )
-        outlets = skew_join(edges.withColumnRenamed("src", "node"), nodes, ["node"])
-        targets = scratch.store(
-            outlets.groupBy("node", F.pmod(F.xxhash64("dst"), F.col("chunks")).alias("chunk")).agg(
-                F.collect_list(F.struct("dst", (F.col("weight") / F.col("outflow")).alias("share"))).alias("targets")
-            )
+        chunks = (
+            skew_join(edges.withColumnRenamed("src", "node"), nodes, ["node"])
+            .groupBy("node", F.pmod(F.xxhash64("dst"), F.col("chunks")).alias("chunk"))
+            .agg(F.collect_list(F.struct(F.col("dst").alias("node"), "weight")).alias("edges"))
         )
-        node_count = nodes.count()
-        scores = nodes.select("node", "chunks", F.lit(1 / max(node_count, 1)).alias("score"))
+        # The cache keeps its partitioning, so the steps shuffle nodes but never edges.
+        with cached(chunks) as chunks:
+            yield _Graph(scratch, nodes, chunks)
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions. Weights of edges between the same two nodes add up."""
+    both_ways = F.array(
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    )
+    directed = edges.select(F.inline(both_ways), "weight")
+    return directed.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """`node` and `score` after exactly `iterations` steps.
+
+    Scores start even and add up to 1. A node without outgoing edges passes its score on evenly.
+    """
+    with _graph(edges) as graph:
+        node_count = graph.nodes.count()
+        scores = graph.nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
         for _ in range(iterations if node_count else 0):
-            received = scratch.store(_pass_on(scores, targets))
-            stranded = 1 - received.agg(F.sum("received")).first()[0]
+            sent = graph.send(scores.withColumn("rate", F.col("score") / F.col("outflow")), "rate")
+            inflow = F.coalesce(F.sum(F.col("rate") * F.col("weight")), F.lit(0.0))
+            received = graph.gather(sent, inflow.alias("inflow"))
+            stranded = 1 - received.agg(F.sum("inflow")).first()[0]
             even_part = (1 - damping + damping * stranded) / node_count
-            score = even_part + damping * F.col("received")
-            scores = received.select("node", "chunks", score.alias("score"))
+            scores = received.withColumn("score", even_part + damping * F.col("inflow"))
         return materialize(scores.select("node", "score"))
 
 
-def _pass_on(scores: DataFrame, targets: DataFrame) -> DataFrame:
-    """What each node receives along edges. Nodes that receive nothing stay, with 0."""
-    copies = scores.where(F.col("chunks") > 0).select(
-        "node", "score", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    )
-    flows = (
-        targets.join(copies, ["node", "chunk"])
-        .select("score", F.inline("targets"))
-        .select(F.col("dst").alias("node"), F.lit(0).alias("chunks"), (F.col("score") * F.col("share")).alias("flow"))
-    )
-    return (
-        flows.union(scores.select("node", "chunks", F.lit(0.0)))
-        .groupBy("node")
-        .agg(F.max("chunks").alias("chunks"), F.sum("flow").alias("received"))
+def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
+    """`node`, its `community` and its `strength`, for edges that are given in both directions.
+
+    In each sweep most nodes join the neighbouring community that raises modularity the most, as in
+    the first phase of the Louvain method. Modularity discounts the links that popularity alone
+    explains, so a hub does not pull everything into one community. Communities are opaque numbers.
+    """
+    with _graph(edges) as graph:
+        all_weight = graph.nodes.agg(F.sum("outflow")).first()[0]
+        states = graph.nodes.withColumn("community", F.xxhash64("node"))
+        for sweep in range(sweeps if all_weight else 0):
+            volumes = states.groupBy("community").agg(F.sum("outflow").alias("volume"))
+            sent = graph.send(skew_join(states, volumes, ["community"]), "community", "volume")
+            options = sent.groupBy("node", "community", "volume").agg(
+                F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
+                F.max("outflow").alias("outflow"),
+                F.max("chunks").alias("chunks"),
+            )
+            is_home = F.col("outflow").isNotNull()
+            options = skew_join(
+                options, graph.nodes.select("node", F.col("outflow").alias("strength")), ["node"]
+            )
+            others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+            gain = F.col("weight") - F.col("strength") * (others / all_weight)
+            may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 100) < MOVING_PERCENT
+            best = F.max(F.when(is_home | may_move, F.struct(gain, is_home, "community")))
+            states = graph.gather(options, best["community"].alias("community"))
+        return materialize(states.select("node", "community", F.col("outflow").alias("strength")))
+
+
+def spectral_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
+    """`node` and a `vector` of length 1, for edges that are given in both directions.
+
+    Approximates the leading eigenvectors of the regularized, degree-normalized adjacency matrix by a
+    randomized power method (Halko, Martinsson and Tropp 2011; Qin and Rohe 2013). Nodes with similar
+    neighbourhoods get similar directions. Only a square matrix of `dimensions` is ever collected.
+    """
+    axes = range(dimensions)
+    with _graph(edges) as graph:
+        mean_degree = graph.nodes.agg(F.avg("outflow")).first()[0] or 0.0
+        damping = F.lit(1) / F.sqrt(F.col("outflow") + mean_degree)
+        signs = F.expr(f"transform(sequence(1, {dimensions}), axis -> sign(xxhash64(axis, node)))")
+        states = graph.nodes.withColumn("vector", _scaled(signs, F.sqrt("outflow")))
+        sums = F.expr(f"array({', '.join(f'sum(weight * sent[{axis}])' for axis in axes)})")
+        for _ in range(steps):
+            before = states
+            sent = graph.send(states.withColumn("sent", _scaled(F.col("vector"), damping)), "sent")
+            states = graph.gather(sent, sums.alias("vector"))
+            states = states.withColumn("vector", _scaled(F.col("vector"), damping))
+        # Whitening the last step's input weights each direction by its eigenvalue, just once.
+        rotation = F.from_json(F.lit(json.dumps(_whitening(before, dimensions))), "array<array<double>>")
+        rotated = F.transform(rotation, lambda row: dot(row, F.col("vector")))
+        vectors = graph.scratch.store(states.select("node", rotated.alias("vector")))
+        return materialize(with_unit_length(vectors, "vector"))
+
+
+def dot(one: Column, another: Column) -> Column:
+    return F.aggregate(F.zip_with(one, another, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
+    """Scales the array column `vector` to length 1. A zero vector stays as it is."""
+    length = F.sqrt(dot(F.col(vector), F.col(vector)))
+    factor = F.coalesce(F.try_divide(F.lit(1.0), length), F.lit(0.0))
+    scaled = rows.withColumn("_factor", factor).withColumn(vector, _scaled(F.col(vector), F.col("_factor")))
+    return scaled.drop("_factor")
+
+
+def _scaled(vector: Column, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)
+
+
+def _whitening(states: DataFrame, dimensions: int) -> list[list[float]]:
+    """The matrix whose rows turn the components of `vector` into orthonormal ones."""
+    products = (
+        states.select("vector", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("axis")
+        .agg(*(F.expr(f"sum(value * vector[{axis}])") for axis in range(dimensions)))
     )
+    gram = np.zeros((dimensions, dimensions))
+    for axis, *row in products.collect():
+        gram[axis] = row
+    values, directions = np.linalg.eigh(gram)
+    is_real = values > 1e-12 * values.max()
+    scales = np.where(is_real, 1 / np.sqrt(np.where(is_real, values, 1)), 0)
+    return (directions * scales).T[::-1].tolist()

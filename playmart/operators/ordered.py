@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
@@ -39,22 +39,29 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[Column | str],
     bucket: Column,
+    names: Sequence[str] = ("previous",),
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's row before, null for its first row."""
-    current = F.struct(*columns)
+    """Add a struct of `columns` from the key's row before, or null where there is none.
+
+    With several `names`, the second looks two rows back, and so on.
+    """
+    current, reach = F.struct(*columns), len(names)
+
+    def lags(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(current, back).over(window) for back, name in enumerate(names, start=1)}
+
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     marked = rows.withColumn(_BUCKET, bucket).withColumns(
-        {"previous": F.lag(current).over(within), "_is_last": F.lead(_BUCKET).over(within).isNull()}
-    )
-    is_first = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(_BUCKET, ~is_first)
-    bucket_firsts = (
-        marked.where(is_first | F.col("_is_last"))
-        .withColumn("_carried", F.lag(current).over(across))
-        .where(is_first)
-        .select(*rows.columns, F.col("_carried").alias("previous"))
+        {
+            **lags(within),
+            "_place": F.row_number().over(within),
+            "_is_tail": F.lead(_BUCKET, reach).over(within).isNull(),
+        }
     )
-    return marked.where(~is_first).select(*rows.columns, "previous").union(bucket_firsts)
+    is_head = F.col("_place") <= reach
+    across = Window.partitionBy(*keys).orderBy(_BUCKET, "_place")
+    heads = marked.where(is_head | F.col("_is_tail")).withColumns(lags(across)).where(is_head)
+    return marked.where(~is_head).union(heads).select(*rows.columns, *names)
 
 
 def with_running(
@@ -76,7 +83,7 @@ def with_running(
         {_BUCKET: bucket, **{inputs[name]: F.col(value) for name, (_, value) in folds.items()}}
     )
 
-    def folded(window=None) -> dict[str, Column]:
+    def folded(window: WindowSpec | None = None) -> dict[str, Column]:
         columns = {name: fold(inputs[name]) for name, (fold, _) in folds.items()}
         return {name: column.over(window) if window else column for name, column in columns.items()}
 
@@ -176,6 +183,30 @@ def with_overall_position(
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
+def first_free_positions(
+    ranges: DataFrame, taken: DataFrame, keys: Sequence[str], k: int, bucket_width: int = 65_536
+) -> DataFrame:
+    """For each key of `ranges`, its `k` least positions from `first` to `last` that are not `taken`.
+
+    Returns the keys and `free`. Only the gaps between taken positions are looked at, so the cost does
+    not depend on how wide a range is. `taken` has `keys` and distinct values of `position`.
+    """
+    fences = ranges.select(
+        *keys, F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("position")
+    )
+    gaps = with_previous(
+        fences.union(taken.select(*keys, "position")),
+        ["position"],
+        keys=keys,
+        order=["position"],
+        bucket=F.floor(F.col("position") / bucket_width),
+    ).select(*keys, (F.col("previous.position") + 1).alias("low"), (F.col("position") - 1).alias("high"))
+    first_gaps = top_k(gaps.where(F.col("low") <= F.col("high")), keys, ["low"], k)
+    inside = F.sequence("low", F.least("high", F.col("low") + k - 1))
+    free = first_gaps.select(*keys, F.explode(inside).alias("free"))
+    return top_k(free, keys, ["free"], k).drop("position")
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], shares: Mapping[str, float], bucket_width: int = 4096
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.graphs import connected_components
+from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
 
