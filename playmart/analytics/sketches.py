@@ -49,27 +49,29 @@ def listeners_by_location(sketches: DataFrame) -> DataFrame:
 def heavy_songs(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """All logged songs with at least one in `one_in` plays, and none with under half of that.
 
-    A frequent-items sketch errs by at most 3.5 plays in as many as it has counters. With 16 counters
-    per `one_in`, that is under a quarter of the threshold, so three quarters of it is a safe cut.
+    Each group of input partitions reports its top songs from a frequent-items sketch. At these sizes,
+    what a group misses or adds stays under a quarter of its part of the threshold. So does the sum
+    over all groups, which makes three quarters of the threshold a safe cut.
     """
-    counters = 16 * one_in
+    reported, tracked = 12 * one_in, 24 * one_in
     songs = named(plays(events)).select(
         (F.spark_partition_id() % MERGE_GROUPS).alias("group"),
-        F.to_json(F.array(*LOGGED_SONG)).alias("key"),
+        F.to_json(F.array(*LOGGED_SONG)).alias("spelling"),
     )
-    partial = songs.groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(key, {counters})").alias("sketch"), F.count("*").alias("plays")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("plays").alias("total_plays"),
+    groups = materialize(
+        songs.groupBy("group").agg(
+            F.expr(f"approx_top_k(spelling, {reported}, {tracked})").alias("top"),
+            F.count("*").alias("plays"),
+        )
     )
     spelling = F.from_json("item", "array<string>")
     return (
-        merged.where(F.col("total_plays") > 0)
-        .select("total_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
-        .where(F.col("count") * 4 * one_in >= F.col("total_plays") * 3)
-        .select(spelling[0].alias("song"), spelling[1].alias("artist"), F.col("count").alias("plays"), "total_plays")
+        groups.select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("plays"))
+        .withColumn("total_plays", groups.agg(F.sum("plays")).scalar())
+        .where(F.col("plays") * 4 * one_in >= F.col("total_plays") * 3)
+        .select(spelling[0].alias("song"), spelling[1].alias("artist"), "plays", "total_plays")
     )
 
 

@@ -4,8 +4,6 @@ Everything is integer arithmetic or zoneless timestamps, so the session time zon
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -102,14 +100,17 @@ def in_periods(column: str, periods: Iterable[int | None], width: int) -> Column
     numbers = sorted(periods - {None})
     firsts = [number for number in numbers if number - 1 not in periods]
     lasts = [number for number in numbers if number + 1 not in periods]
-    is_scattered = len(firsts) > MAX_PUSHED_RANGES
-    ranges = [(firsts[0], lasts[-1])] if is_scattered else zip(firsts, lasts)
-    tests = [
-        F.col(column).between(max(first * width, -_LONG_MAX), min((last + 1) * width - 1, _LONG_MAX))
-        for first, last in ranges
-    ]
-    if is_scattered:
-        tests = [tests[0] & floor_div(column, width).isin(numbers)]
+
+    def spanning(first: int, last: int) -> str:
+        low, high = max(first * width, -_LONG_MAX), min((last + 1) * width - 1, _LONG_MAX)
+        return f"({column} >= {low} AND {column} <= {high})"
+
+    if len(firsts) <= MAX_PUSHED_RANGES:
+        tests = list(map(spanning, firsts, lasts))
+    else:
+        period = f"({column} - pmod({column}, {width})) div {width}"
+        listed = ", ".join(map(str, numbers))
+        tests = [f"({spanning(firsts[0], lasts[-1])} AND {period} IN ({listed}))"]
     if None in periods:
-        tests.append(F.col(column).isNull())
-    return reduce(or_, tests) if tests else F.lit(False)
+        tests.append(f"{column} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")

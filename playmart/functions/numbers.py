@@ -5,22 +5,28 @@ from pyspark.sql import functions as F
 
 # Decimal notation with an optional exponent. Casts alone would also take "NaN" or a leading tab.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z"
+PLAIN_INTEGER_PATTERN = r"^[0-9]{1,18}(\.0)?\z"
 
 
-def parse_number(text: Column, sql_type: str) -> Column:
-    """`text` as a number of the given type, or null if it is none or does not fit.
+def parse_number(column: str, sql_type: str) -> Column:
+    """The text in `column` as a number of the given type, or null if it is none or does not fit.
 
     DECIMAL types round half away from zero. Integer types take 12.0 and 1.2E1, but no fraction.
     """
-    number = F.when(text.rlike(NUMBER_PATTERN), text)
+    text = f"`{column}`"
+    is_number = f"{text} RLIKE r'{NUMBER_PATTERN}'"
     if sql_type.startswith("DECIMAL"):
-        return number.try_cast(sql_type)
-    nearest = number.try_cast("decimal(20,0)").try_cast(sql_type)
-    mantissa = F.substring_index(F.upper(text), "E", 1)
-    is_whole = _significant_digits(mantissa) == _significant_digits(nearest.cast("string"))
-    return F.when(is_whole, nearest)
+        return F.expr(f"CASE WHEN {is_number} THEN try_cast({text} AS {sql_type}) END")
 
-
-def _significant_digits(number: Column) -> Column:
-    """Rounding changes these exactly if it drops a fraction, however small."""
-    return F.btrim(F.replace(number, F.lit(".")), F.lit("+-0"))
+    # Rounding changes the significant digits exactly if it drops a fraction, however small.
+    nearest = f"try_cast(try_cast({text} AS DECIMAL(20,0)) AS {sql_type})"
+    mantissa = f"replace(substring_index(upper({text}), 'E', 1), '.')"
+    is_whole = f"btrim({mantissa}, '+-0') = btrim(string({nearest}), '-0')"
+    # The first case is only a shortcut, for the form that nearly all values have.
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{PLAIN_INTEGER_PATTERN}'
+                THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+            WHEN {is_number} AND {is_whole} THEN {nearest}
+        END"""
+    )

@@ -6,11 +6,12 @@ changes the outcome.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.ordering import most_frequent
+from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_run_number
 from playmart.plays import play_requests
 from playmart.scratch import materialize
@@ -115,7 +116,7 @@ def resolved_artists(catalog: DataFrame) -> DataFrame:
     """One row per artist id, with the name, location and coordinates that most records agree on."""
     nothing = F.lit(None)
 
-    def ballot(field: str, valid, text=nothing, latitude=nothing, longitude=nothing):
+    def ballot(field: str, valid: Column, text=nothing, latitude=nothing, longitude=nothing) -> Column:
         vote = F.struct(
             F.lit(field).alias("field"),
             text.alias("text"),
@@ -153,19 +154,13 @@ def resolved_artists(catalog: DataFrame) -> DataFrame:
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each listener's subscription level as dated versions, valid up to the next one's start."""
-    sightings = (
-        play_requests(events)
-        .dropna(subset=["userid", "ts", "level"])
-        .groupBy(F.col("userid").alias("user_id"), "ts", "level")
-        .agg(F.count("*").alias("plays"))
-    )
     numbered = with_run_number(
-        sightings,
+        _level_sightings(events),
         ["level"],
         lambda before, after: before != after,
         keys=["user_id"],
         order=["ts", "level"],
-        bucket=clock.hour_number(),
+        bucket=clock.day_number(),
     )
     # Every row also reports to the version before its own, which ends at the earliest such row.
     versions = numbered.select(
@@ -180,3 +175,29 @@ def level_history(events: DataFrame) -> DataFrame:
         valid_to.isNull().alias("is_current"),
         F.sum(F.when(is_own, F.col("plays"))).alias("plays"),
     )
+
+
+def _level_sightings(events: DataFrame) -> DataFrame:
+    """`plays` at a `level` from `ts` on, with as few rows as keep their order.
+
+    A listener's day at a single level, as nearly all are, takes one row. Only days with several
+    levels are read again for each play's time.
+    """
+    day = ["user_id", "day"]
+    requests = (
+        play_requests(events)
+        .dropna(subset=["userid", "ts", "level"])
+        .select(F.col("userid").alias("user_id"), clock.day_number().alias("day"), "ts", "level")
+    )
+    days = materialize(
+        requests.groupBy(*day, "level")
+        .agg(F.min("ts").alias("ts"), F.count("*").alias("plays"))
+        .withColumn("is_mixed", F.count("*").over(Window.partitionBy(*day)) > 1)
+    )
+    mixed_days = materialize(days.where("is_mixed").select(*day).distinct())
+    details = (
+        skew_join(requests, mixed_days, day, "left_semi")
+        .groupBy("user_id", "ts", "level")
+        .agg(F.count("*").alias("plays"))
+    )
+    return details.unionByName(days.where(~F.col("is_mixed")).select(*details.columns))

@@ -76,20 +76,23 @@ _IDS = ["song_id", "artist_id"]
 
 def unique_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one row per distinct play, with a stable id and the song of the nearest duration."""
-    length_key = F.coalesce(F.col("length").cast("string"), F.lit("unknown"))
-    keyed = plays(events).withColumn("length_key", length_key)
-    choices = materialize(_nearest_songs(named(keyed), catalog))
-    matched = skew_join(keyed, choices, [*LOGGED_SONG, "length_key"], "left")
-    distinct = matched.select(
+    length_key = F.coalesce(F.col("length").cast("string"), F.lit("unknown")).alias("length_key")
+    keys = [*LOGGED_SONG, "length_key"]
+    # The fingerprint comes first, so that the other columns never reach a shuffle.
+    narrow = plays(events).select(
         request_id(),
         F.col("userid").alias("user_id"),
         F.col("sessionid").alias("session_id"),
         F.col("iteminsession").alias("item_in_session"),
         "ts",
-        *_IDS,
-        F.coalesce("candidates", F.lit(0)).alias("candidates"),
-    ).distinct()
-    return distinct.select(F.lower(F.hex("request_id")).alias("play_id"), *distinct.columns[1:])
+        *LOGGED_SONG,
+        "length",
+        length_key,
+    )
+    choices = materialize(_nearest_songs(named(narrow), catalog))
+    matched = skew_join(narrow.drop("length"), choices, keys, "left").fillna(0, ["candidates"])
+    play_id = F.lower(F.hex("request_id"))
+    return matched.drop(*keys).distinct().withColumn("play_id", play_id).select(*UNIQUE_PLAYS.columns)
 
 
 def _nearest_songs(played: DataFrame, catalog: DataFrame) -> DataFrame:

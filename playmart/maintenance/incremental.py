@@ -8,6 +8,7 @@ from stored state alone, so after a stop at any point it is enough to run them a
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from playmart.functions.text import fingerprint
 from playmart.operators.joins import skew_join
 from playmart.plans import etl
 from playmart.plays import plays
-from playmart.scratch import cached
+from playmart.scratch import stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.tables import (
@@ -54,7 +55,7 @@ def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Seq
     loaded = warehouse.read(LOADED_FILES)
     fresh = skew_join(records, loaded, LOADED_FILES.column_names, "left_anti")
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
-    with cached(json_records.check_log(fresh, json_paths, table)) as checked:
+    with stored(json_records.check_log(fresh, json_paths, table)) as checked:
         requests = unseen_requests(json_records.good(checked), warehouse.read(STAGING_EVENTS))
         rejects = json_records.rejects(checked).join(
             warehouse.read(LOG_REJECTS), ["file_path", "line_no", "raw"], "left_anti"
@@ -136,9 +137,9 @@ def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     affected = warehouse.read(STAGING_EVENTS).where(clock.in_periods("ts", days, clock.MILLIS_PER_DAY))
     warehouse.overwrite_partitions(DAILY_TOTALS, daily_totals(affected).select(*DAILY_TOTALS.columns))
     for load_id in pending:
-        numbers = F.lit([row.day for row in touched if row[LOAD_ID] == load_id]).cast("array<int>")
-        record = warehouse.spark.range(1, numPartitions=1).select(F.explode(numbers).alias("day"))
-        warehouse.append(REFRESHED_DAYS, record.select(F.date_from_unix_date("day")), load_id)
+        own_days = pa.array([row.day for row in touched if row[LOAD_ID] == load_id], pa.date32())
+        record = warehouse.spark.createDataFrame(pa.table({"day": own_days}))
+        warehouse.append(REFRESHED_DAYS, record.coalesce(1), load_id)
     return [_EPOCH_DATE + timedelta(days=number) for number in days]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.scratch import cached, materialize
+from playmart.scratch import materialize, stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.tables import CATALOG_REJECTS, LOG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
@@ -61,7 +61,7 @@ def stage_clean_log_files(
     """Load each log file all or nothing, keeping origins, and return one status row per file."""
     table = STAGING_EVENTS.with_origin()
     bad = json_records.is_bad()
-    with cached(json_records.check_log(records, json_paths).drop("raw")) as checked:
+    with stored(json_records.check_log(records, json_paths).drop("raw")) as checked:
         files = materialize(
             checked.groupBy("file_path").agg(
                 F.count_if(F.col("verdict") != json_records.BLANK).alias("records"),
@@ -73,8 +73,8 @@ def stage_clean_log_files(
         failed_files = files.where(failed).select("file_path")
         clean = skew_join(json_records.good(checked), failed_files, ["file_path"], "left_anti")
         warehouse.append(table, clean.select(*table.columns), load_id)
-    stored = warehouse.read(table, [load_id]).groupBy("file_path").count()
-    return files.join(stored, "file_path", "left").select(
+    staged = warehouse.read(table, [load_id]).groupBy("file_path").count()
+    return files.join(staged, "file_path", "left").select(
         *files.columns,
         F.when(failed, "failed").otherwise("loaded").alias("status"),
         F.coalesce("count", F.lit(0)).alias("stored_rows"),
@@ -115,15 +115,16 @@ def _stage(
     load_id: str,
     strict: bool,
 ) -> None:
-    # Only bad records need their text after parsing, which halves what is cached.
-    slim = checked.withColumn("raw", F.when(json_records.is_bad(), F.col("raw")))
-    with cached(slim) as parsed:
+    targets = [table] if strict else [table, quarantine]
+    if all(load_id in warehouse.loads(target) for target in targets):
+        return
+    with stored(checked) as parsed:
         rows = json_records.good(parsed).select(*table.columns)
         rejects = json_records.rejects(parsed)
         if not strict:
             append_with_quarantine(warehouse, table, rows, quarantine, rejects, load_id)
-        elif load_id not in warehouse.loads(table):
-            for bad in rejects.orderBy("file_path", "line_no").take(1):
-                where = f" in {bad.column_name}" if bad.column_name else ""
-                raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
+        elif bad := rejects.orderBy("file_path", "line_no").first():
+            where = f" in {bad.column_name}" if bad.column_name else ""
+            raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
+        else:
             warehouse.append(table, rows, load_id)

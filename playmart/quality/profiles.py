@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.scratch import materialize
-from playmart.sources.records import parse_object, split_path
+from playmart.sources.records import split_path, with_object
 from playmart.tables import Table
 
 
@@ -34,7 +34,7 @@ def column_profile(table: Table, rows: DataFrame) -> DataFrame:
         F.col("id").cast("int"), no_text, no_number, F.lit(0)
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     is_null = F.col("text").isNull() & F.col("number").isNull()
@@ -63,9 +63,16 @@ def schema_drift(records: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     `is_mapped` tells whether the path list reads the key. Lines that are no JSON object do not count.
     """
     mapped_keys = [key for key, rest in map(split_path, json_paths) if not rest]
-    members = parse_object("raw", T.MapType(T.StringType(), T.VariantType()))
+    # Lines with the same keys and types are counted first, so only one of them is taken apart.
+    shape = F.coalesce(F.schema_of_variant("object"), "raw")
+    samples = (
+        with_object(records, T.VariantType())
+        .groupBy(F.col("landed_at").cast("date").alias("landed_date"), shape)
+        .agg(F.min("raw").alias("raw"), F.count("*").alias("lines"))
+        .select("landed_date", "raw", "lines")
+    )
     typed_keys = F.transform(
-        F.map_entries(members),
+        F.map_entries("object"),
         lambda member: F.struct(
             member["key"].alias("json_key"), _json_type(member["value"]).alias("json_type")
         ),
@@ -73,9 +80,10 @@ def schema_drift(records: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     # The null entry counts the line itself, which saves parsing everything again for the totals.
     entries = F.array_append(F.array_distinct(typed_keys), F.lit(None))
     counts = materialize(
-        records.select(F.col("landed_at").cast("date").alias("landed_date"), F.inline(entries))
+        with_object(samples, T.MapType(T.StringType(), T.VariantType()))
+        .select("landed_date", "lines", F.inline(entries))
         .groupBy("landed_date", "json_key", "json_type")
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("lines").alias("records"))
     )
     is_total = F.col("json_key").isNull()
     lines_per_day = counts.where(is_total).select("landed_date", F.col("records").alias("lines"))
@@ -90,7 +98,7 @@ def schema_drift(records: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _json_type(value):
+def _json_type(value: Column) -> Column:
     sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
     names = F.expr(
         "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', "

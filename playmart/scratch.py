@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).store(rows)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store `rows` in the shared folder for a block. For wide rows this is faster than a cache."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block. They keep their lineage, so lost blocks are computed again."""

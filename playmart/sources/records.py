@@ -38,35 +38,42 @@ def check_records(records: DataFrame, table: Table, json_paths: Sequence[str]) -
 
     Keys match case-sensitively. Missing keys and blank numbers give null, and extra keys are
     ignored. The verdict is one of this module's constants, for the first column that offends.
+    Only bad records keep their `raw` text.
     """
-    steps = dict(zip(table.columns, split_paths(table, json_paths)))
-    kept = records.columns
-    parsed = records.select("*", _parse_members(table, steps).alias("record"))
+    texts = _with_column_texts(records, table, json_paths)
+    typed = texts.withColumns({name: _typed(table, name) for name in table.columns})
+
+    offences = [
+        ("trim(raw) = ''", BLANK, "NULL"),
+        ("object IS NULL", NOT_ONE_OBJECT, "NULL"),
+    ]
+    for name in table.columns:
+        if not table.is_text(name):
+            offences.append((f"{name}_text IS NOT NULL AND {name} IS NULL", BAD_NUMBER, f"'{name}'"))
+        elif limit := table.max_length(name):
+            offences.append((f"length({name}) > {limit}", TOO_LONG, f"'{name}'"))
+    cases = " ".join(f"WHEN {test} THEN array('{why}', {where})" for test, why, where in offences)
+    judged = typed.withColumn("outcome", F.expr(f"CASE {cases} ELSE array('{GOOD}', NULL) END"))
 
-    position = {member: index for index, member in enumerate(_member_types(table, steps))}
-    texts = {}
-    for name, (member, rest) in steps.items():
-        text = F.try_variant_get(F.col(f"record.m{position[member]}"), f"${rest}", "string")
-        if _member_types(table, steps)[member] == T.StringType():
-            text = F.col(f"record.m{position[member]}")
-        texts[name] = text if table.is_text(name) else F.nullif(F.trim(text), F.lit(""))
-    extracted = parsed.select(
-        *kept,
-        F.col("record").isNull().alias("unreadable"),
-        *(text.alias(f"{name}_text") for name, text in texts.items()),
-    )
-    typed = extracted.withColumns({name: _typed(table, name) for name in table.columns})
+    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
+    results = f"{', '.join(table.columns)}, outcome[0] AS verdict, outcome[1] AS column_name"
+    checked = judged.selectExpr(*records.columns, f"inline(array(struct({results})))")
+    return checked.withColumn("raw", F.when(is_bad(), F.col("raw")))
+
+
+def good(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("verdict") == GOOD)
+
+
+def is_bad() -> Column:
+    return ~F.col("verdict").isin(GOOD, BLANK)
 
-    offence = F.coalesce(
-        F.when(is_blank("raw"), _verdict(BLANK)),
-        F.when(F.col("unreadable"), _verdict(NOT_ONE_OBJECT)),
-        *(found for name in table.columns if (found := _offence(table, name)) is not None),
-        _verdict(GOOD),
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """The bad records with their place, reason and unchanged text."""
+    return checked.where(is_bad()).select(
+        "file_path", "line_no", F.col("verdict").alias("reason"), "column_name", "raw"
     )
-    judged = typed.select(*kept, *table.columns, offence.alias("offence"))
-    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    outcome = F.struct(*table.columns, "offence.verdict", "offence.column_name")
-    return judged.select(*kept, F.inline(F.array(outcome)))
 
 
 def split_paths(table: Table, json_paths: Sequence[str]) -> list[tuple[str, str]]:
@@ -87,77 +94,48 @@ def split_path(json_path: str) -> tuple[str, str]:
     return next(key for key in spellings if key is not None), rest
 
 
-def good(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("verdict") == GOOD)
-
-
-def is_bad() -> Column:
-    return ~F.col("verdict").isin(GOOD, BLANK)
-
-
-def rejects(checked: DataFrame) -> DataFrame:
-    """The bad records with their place, reason and unchanged text."""
-    return checked.where(is_bad()).select(
-        "file_path", "line_no", F.col("verdict").alias("reason"), "column_name", "raw"
-    )
-
-
-def is_blank(raw: str) -> Column:
-    return F.trim(raw) == ""
-
-
-def parse_object(raw: str, object_type: T.StructType | T.MapType) -> Column:
-    """The text in column `raw` as a struct or map, or null unless it is exactly one JSON object.
+def with_object(records: DataFrame, object_type: T.DataType) -> DataFrame:
+    """Add `object`: `raw` as a struct, map or variant, or null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second must be an end mark, which the text itself cannot contain.
+    A struct gets one more field than `object_type` has, for that mark.
     """
-    mark = F.xxhash64(raw).cast("string")
     if isinstance(object_type, T.StructType):
         object_type = T.StructType([*object_type, T.StructField(_END_MARK, T.StringType())])
-    wrapped = F.concat(F.lit("["), raw, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    values = F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON)
-
-    def sole_object(parsed: Column) -> Column:
-        ends_with_mark = F.get(parsed, 1)[_END_MARK].cast("string") == mark
-        return F.when((F.size(parsed) == 2) & ends_with_mark, F.get(parsed, 0))
-
-    return F.transform(F.array(values), sole_object)[0]
-
-
-def _member_types(table: Table, steps: dict[str, tuple[str, str]]) -> dict[str, T.DataType]:
-    """Numbers and nested values are read as variants, which keep decimal digits exactly."""
-    types = {member: T.StringType() for member, _ in steps.values()}
-    for name, (member, rest) in steps.items():
+    mark = F.xxhash64("raw").cast("string")
+    wrapped = F.concat(F.lit("["), "raw", F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = records.withColumn("values", F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON))
+    last = F.get("values", 1)
+    if isinstance(object_type, T.VariantType):
+        last = last.try_cast("map<string,string>")
+    is_alone = (F.size("values") == 2) & (last[_END_MARK].cast("string") == mark)
+    return parsed.select(*records.columns, F.when(is_alone, F.get("values", 0)).alias("object"))
+
+
+def _with_column_texts(records: DataFrame, table: Table, json_paths: Sequence[str]) -> DataFrame:
+    """Add `object`, and for each column of `table` the text at its path as `<column>_text`."""
+    steps = dict(zip(table.columns, split_paths(table, json_paths)))
+    # Numbers and nested values are read as variants, which keep decimal digits exactly.
+    types = {key: T.StringType() for key, _ in steps.values()}
+    for name, (key, rest) in steps.items():
         if rest or not table.is_text(name):
-            types[member] = T.VariantType()
-    return types
-
+            types[key] = T.VariantType()
+    parsed = with_object(records, T.StructType([T.StructField(*member) for member in types.items()]))
 
-def _parse_members(table: Table, steps: dict[str, tuple[str, str]]) -> Column:
-    """The members that the paths name, renamed by position because keys may differ only in case."""
-    types = _member_types(table, steps)
-    declared = T.StructType([T.StructField(member, kind) for member, kind in types.items()])
+    # Members go by position from here on, because keys may differ in nothing but case.
+    fields = [f"member_{index}" for index in range(len(types) + 1)]
     kinds = [*types.values(), T.StringType()]
-    renamed = T.StructType([T.StructField(f"m{index}", kind) for index, kind in enumerate(kinds)])
-    return parse_object("raw", declared).cast(renamed)
+    by_position = F.col("object").cast(T.StructType(list(map(T.StructField, fields, kinds))))
+    texts = {}
+    for name, (key, rest) in steps.items():
+        text = F.col(f"object.{fields[list(types).index(key)]}")
+        if types[key] == T.VariantType():
+            text = F.try_variant_get(text, f"${rest}", "string")
+        texts[f"{name}_text"] = text if table.is_text(name) else F.nullif(F.trim(text), F.lit(""))
+    return parsed.withColumn("object", by_position).withColumns(texts)
 
 
 def _typed(table: Table, name: str) -> Column:
-    text = F.col(f"{name}_text")
-    return text if table.is_text(name) else parse_number(text, table.columns[name])
-
-
-def _offence(table: Table, name: str) -> Column | None:
-    if not table.is_text(name):
-        unusable = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
-        return F.when(unusable, _verdict(BAD_NUMBER, name))
-    if limit := table.max_length(name):
-        return F.when(F.length(name) > limit, _verdict(TOO_LONG, name))
-    return None
-
-
-def _verdict(verdict: str, column_name: str | None = None) -> Column:
-    return F.struct(
-        F.lit(verdict).alias("verdict"), F.lit(column_name).cast("string").alias("column_name")
-    )
+    text = f"{name}_text"
+    return F.col(text) if table.is_text(name) else parse_number(text, table.columns[name])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.maintenance.incremental import request_id, unseen_requests
 from playmart.plans import etl
 from playmart.plays import LOGGED_SONG, play_requests
-from playmart.scratch import cached
+from playmart.scratch import stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.sources.files import read_json_lines
@@ -71,7 +71,7 @@ def ingest_log(
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
 
     def stage(batch: DataFrame, load_id: str) -> None:
-        with cached(json_records.check_log(read_records(batch), json_paths, table)) as checked:
+        with stored(json_records.check_log(read_records(batch), json_paths, table)) as checked:
             is_good = F.col("verdict") == json_records.GOOD
             loads = {
                 table: unseen_requests(json_records.good(checked), warehouse.read(table)),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions import clock
 from playmart.operators.ordered import top_k
 from playmart.plays import LOGGED_SONG, named, plays
-from playmart.scratch import Scratch, cached
+from playmart.scratch import stored
 from playmart.sources import records as json_records
 from playmart.streaming import batches
 from playmart.streaming.batches import Changelog
@@ -45,7 +45,7 @@ def track_hourly_plays(
 
     def update(batch: DataFrame, load_id: str) -> None:
         keys = HOURLY_LISTENERS.column_names
-        with cached(batch.groupBy(*keys).agg(F.count("*").alias("plays"))) as arrived:
+        with stored(batch.groupBy(*keys).agg(F.count("*").alias("plays"))) as arrived:
             hours = batches.distinct_values(arrived, "hour")
             earlier = batches.earlier_loads(warehouse, HOURLY_LISTENERS, load_id)
             counted = warehouse.read(HOURLY_LISTENERS, earlier).where(clock.in_periods("hour", hours, 1))
@@ -57,7 +57,7 @@ def track_hourly_plays(
             gains = arrived.select(hour_start, "level", "plays", F.lit(0).alias("listeners")).union(
                 warehouse.read(HOURLY_LISTENERS, [load_id]).select(hour_start, "level", F.lit(0), F.lit(1))
             )
-            touched = clock.hour_number(clock.epoch_millis("hour_start")).isin(hours)
+            touched = F.col("hour_start") >= clock.time_at(F.lit(min(hours, default=None)), "HOUR")
             totals = (
                 gains.union(HOURLY_PLAYS.current(warehouse, touched, before=load_id))
                 .groupBy(*HOURLY_PLAYS.key)
@@ -86,9 +86,8 @@ def track_trending_songs(
     order = [F.desc("plays"), "artist", "song"]
 
     def update(changed: DataFrame, load_id: str) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            # Storing also reads the whole batch on a replay, which the stream's state relies on.
-            risers = scratch.store(top_k(changed, ["window_start"], order, k))
+        # Storing also reads the whole batch on a replay, which the stream's state relies on.
+        with stored(top_k(changed, ["window_start"], order, k)) as risers:
             leaders = TRENDING_SONGS.current(warehouse, before=load_id).join(
                 risers, "window_start", "left_semi"
             )
@@ -129,7 +128,7 @@ def track_late_plays(
     is_late = landed >= day_end + grace_hours * clock.MILLIS_PER_HOUR
 
     def update(batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as arrived:
+        with stored(batch) as arrived:
             warehouse.append(LATE_PLAYS, arrived.where(is_late), load_id)
             gains = arrived.select(
                 clock.day_of().alias("day"),

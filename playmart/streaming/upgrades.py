@@ -8,7 +8,7 @@ from playmart.functions import clock
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_running
 from playmart.plays import PLAY_PAGE, SUBMIT_UPGRADE_PAGE, has_play_key
-from playmart.scratch import Scratch
+from playmart.scratch import stored
 from playmart.streaming import batches
 from playmart.streaming.batches import Changelog
 from playmart.tables import TEXT, Table
@@ -46,16 +46,16 @@ def track_upgrade_contexts(
         warehouse.append(PLAYS_AND_UPGRADES, batch, load_id)
         arrived = warehouse.read(PLAYS_AND_UPGRADES, [load_id])
         periods = batches.distinct_values(arrived, _period("ts"))
-        stored = warehouse.read(PLAYS_AND_UPGRADES)
+        everything = warehouse.read(PLAYS_AND_UPGRADES)
 
         def within(steps: list[int]) -> DataFrame:
-            reached = [period + step for period in periods for step in steps]
-            return stored.where(clock.in_periods("ts", reached, CONTEXT_MILLIS))
+            shifted = [period + step for period in periods for step in steps]
+            return everything.where(clock.in_periods("ts", shifted, CONTEXT_MILLIS))
 
-        with Scratch(warehouse.spark) as scratch:
-            upgrades = within([0, 1]).where("is_upgrade").select("user_id", "ts").distinct()
-            played = within([-1, 0, 1]).where(~F.col("is_upgrade"))
-            UPGRADE_CONTEXTS.apply(warehouse, upgrade_contexts(scratch.store(upgrades), played), load_id)
+        reached = within([0, 1]).where("is_upgrade").select("user_id", "ts").distinct()
+        played = within([-1, 0, 1]).where(~F.col("is_upgrade"))
+        with stored(reached) as upgrades:
+            UPGRADE_CONTEXTS.apply(warehouse, upgrade_contexts(upgrades, played), load_id)
 
     is_upgrade = F.col("page") == SUBMIT_UPGRADE_PAGE
     is_play = (F.col("page") == PLAY_PAGE) & has_play_key()

@@ -108,8 +108,8 @@ class Warehouse:
 
         Naming the loads pins the result against later appends, and tells Spark its true size.
         """
-        wanted = self.loads(table) if loads is None else list(loads)
-        return self._scan(table).where(F.col(LOAD_ID).isin(wanted))
+        wanted = ", ".join(map(_quoted, self.loads(table) if loads is None else loads))
+        return self._scan(table).where(f"{LOAD_ID} IN ({wanted})" if wanted else "false")
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """`table_name` and `row_count` for each of the tables."""
