@@ -80,7 +80,7 @@ def load_catalog_precise(spark: SparkSession, data_dir: str, places: int = 5) ->
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all five star tables, and tell what each one stored and refused."""
-    return etl.star_summary(filled_star(spark, data_dir, *STAR_TABLES))
+    return etl.star_summary(_filled_star(spark, data_dir, *STAR_TABLES))
 
 
 def strict_etl_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +124,22 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the song-play fact."""
-    return filled_star(spark, data_dir, SONGPLAYS).read(SONGPLAYS)
+    return _filled_star(spark, data_dir, SONGPLAYS).read(SONGPLAYS)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user dimension."""
-    return filled_star(spark, data_dir, USERS).read(USERS)
+    return _filled_star(spark, data_dir, USERS).read(USERS)
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the song dimension."""
-    return filled_star(spark, data_dir, SONGS).read(SONGS)
+    return _filled_star(spark, data_dir, SONGS).read(SONGS)
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the artist dimension."""
-    return filled_star(spark, data_dir, ARTISTS).read(ARTISTS)
+    return _filled_star(spark, data_dir, ARTISTS).read(ARTISTS)
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact and the songs once, and answer the five headline questions from them."""
-    return etl.stored_report(filled_star(spark, data_dir, SONGPLAYS, SONGS))
+    return etl.stored_report(_filled_star(spark, data_dir, SONGPLAYS, SONGS))
 
 
 def most_played_song(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def mean_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.mean_return_gap(star.with_fact_columns(plays(Dataset(spark, data_dir).events)))
 
 
-def filled_star(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def _filled_star(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A scratch warehouse in which the given star tables are filled from the folder's staging."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     etl.fill_star(warehouse, data.events, data.catalog, new_load_id(), tables)

@@ -139,7 +139,7 @@ class Warehouse:
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and leave the others untouched."""
         self.create(table)
-        self._insert(table, rows.hint("rebalance", *table.partitioned_by))
+        self._insert(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in `rows`, which may be computed from the table, as its whole content.
@@ -151,8 +151,6 @@ class Warehouse:
         incoming, outgoing = _incoming(table), _outgoing(table)
         self.drop(incoming, outgoing)
         self.create(incoming)
-        if table.partitioned_by and not table.grows_by_loads:
-            rows = rows.hint("rebalance", *table.partitioned_by)
         self._insert(table, rows, into=incoming)
         if table.grows_by_loads:
             self._record_loads(incoming, self.loads(table))
@@ -168,6 +166,9 @@ class Warehouse:
 
     def _insert(self, table: Table, rows: DataFrame, into: Table | None = None) -> None:
         rows = rows.toDF(*_stored_columns(table))
+        if table.partitioned_by and not table.grows_by_loads:
+            # Few files per partition, while a partition that is too large is still split.
+            rows = rows.hint("rebalance", *table.partitioned_by)
         refusal = NullKeyError(table)
         if table.key:
             checked = F.coalesce(F.col(table.key), F.raise_error(F.lit(str(refusal))))
