@@ -42,7 +42,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def add_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the log files not loaded yet to staging, the fact and the daily totals."""
     warehouse, paths = _warehouse(spark, options), read_path_file(spark, options.paths)
-    incremental.stage_new_requests(warehouse, read_json_lines(spark, options.log), paths)
+    incremental.stage_new_files(warehouse, options.log, paths)
     loads = incremental.extend_fact(warehouse)
     incremental.refresh_daily_totals(warehouse)
     return incremental.fact_growth(warehouse, loads).where("rows_added > 0").orderBy("day")

@@ -17,9 +17,9 @@ from playmart.functions.text import fingerprint
 from playmart.operators.joins import skew_join
 from playmart.plans import etl
 from playmart.plays import plays
-from playmart.scratch import stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
+from playmart.sources.files import list_files, read_listed_lines
 from playmart.tables import (
     LOAD_ID,
     LOG_REJECTS,
@@ -48,14 +48,19 @@ def request_id() -> Column:
     return fingerprint(STAGING_EVENTS.column_names).alias("request_id")
 
 
+def stage_new_files(warehouse: Warehouse, uri: str, json_paths: Sequence[str]) -> str:
+    """`stage_new_requests` for a folder of log files. Those loaded before are not even opened."""
+    fresh = _not_loaded(warehouse, list_files(warehouse.spark, uri))
+    return stage_new_requests(warehouse, read_listed_lines(fresh), json_paths)
+
+
 def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
     """Stage the unseen requests of the log files not loaded yet, and return the new load's id."""
     load_id = new_load_id()
-    warehouse.create(STAGING_EVENTS, LOG_REJECTS, LOADED_FILES)
-    loaded = warehouse.read(LOADED_FILES)
-    fresh = skew_join(records, loaded, LOADED_FILES.column_names, "left_anti")
+    warehouse.create(STAGING_EVENTS, LOG_REJECTS)
+    fresh = _not_loaded(warehouse, records)
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
-    with stored(json_records.check_log(fresh, json_paths, table)) as checked:
+    with json_records.parsed_once(json_records.check_log(fresh, json_paths, table)) as checked:
         requests = unseen_requests(json_records.good(checked), warehouse.read(STAGING_EVENTS))
         rejects = json_records.rejects(checked).join(
             warehouse.read(LOG_REJECTS), ["file_path", "line_no", "raw"], "left_anti"
@@ -143,6 +148,12 @@ def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     return [_EPOCH_DATE + timedelta(days=number) for number in days]
 
 
+def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows of new files. A file that lands again under its old name is new."""
+    warehouse.create(LOADED_FILES)
+    return skew_join(rows, warehouse.read(LOADED_FILES), LOADED_FILES.column_names, "left_anti")
+
+
 def _pending_loads(warehouse: Warehouse, table: Table) -> list[str]:
     done = set(warehouse.loads(table))
     return [load_id for load_id in warehouse.loads(STAGING_EVENTS) if load_id not in done]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.scratch import materialize, stored
+from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.tables import CATALOG_REJECTS, LOG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
@@ -61,7 +61,7 @@ def stage_clean_log_files(
     """Load each log file all or nothing, keeping origins, and return one status row per file."""
     table = STAGING_EVENTS.with_origin()
     bad = json_records.is_bad()
-    with stored(json_records.check_log(records, json_paths).drop("raw")) as checked:
+    with json_records.parsed_once(json_records.check_log(records, json_paths)) as checked:
         files = materialize(
             checked.groupBy("file_path").agg(
                 F.count_if(F.col("verdict") != json_records.BLANK).alias("records"),
@@ -118,7 +118,7 @@ def _stage(
     targets = [table] if strict else [table, quarantine]
     if all(load_id in warehouse.loads(target) for target in targets):
         return
-    with stored(checked) as parsed:
+    with json_records.parsed_once(checked) as parsed:
         rows = json_records.good(parsed).select(*table.columns)
         rejects = json_records.rejects(parsed)
         if not strict:

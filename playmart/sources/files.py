@@ -1,46 +1,94 @@
 """Raw records from JSON files in nested folders, on any file system that Spark can read.
 
-Raw records have the columns `file_path`, `line_no`, `landed_at` and `raw`. They are not parsed yet,
-so that a bad one can be set aside unchanged, with its place.
+Raw records have the columns `file_path`, `landed_at` and `raw`, and a place in their file. They are
+not parsed yet, so that a bad one can be set aside unchanged.
 """
 
 import json
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions import clock
-from playmart.scratch import materialize
+from playmart.scratch import Scratch
 
 MAX_PATH_FILE_BYTES = 1 << 20
+SPLITS_OF_SMALL_FILES_PER_TASK = 32
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_SPLIT = ["file_path", "split_start"]
 
 
 def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
     """One raw record per line of every file below `uri`.
 
-    Large files are split among tasks as usual. A first pass counts the lines of each split, and that
-    small table turns positions within a split into line numbers without sorting any text.
+    Large files are split among tasks, so a line's number is not known while it is read. Its place is
+    given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
+    """
+    paths = uri if isinstance(uri, str) else list(uri)
+    lines = spark.read.schema("value STRING").text(paths, recursiveFileLookup=True)
+    return lines.select(
+        *_origin(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("raw"),
+    )
+
+
+def read_json_files(spark: SparkSession, uri: str) -> DataFrame:
+    """One raw record per file below `uri`, for feeds of uncompressed files with one object each."""
+    records = _whole_files(spark.read, uri).select(
+        *_origin(),
+        F.lit(1).cast("long").alias("line_no"),
+        F.col("content").cast("string").alias("raw"),
+    )
+    # Spark gives a task only a few dozen files, however small, and each task writes a file itself.
+    tasks = records.rdd.getNumPartitions() // SPLITS_OF_SMALL_FILES_PER_TASK
+    return records.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def with_line_numbers(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """`lines`, which must be stored and hold whole files, with `line_no` if they lack it.
+
+    The numbers come from a table with one row per split. It is joined so that Spark drops the join
+    from every plan that does not ask for them, such as the one that stages the good records.
     """
-    lines = _read_text(spark, uri, whole_files=False)
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    split = ["file_path", "split_start"]
+    if "line_no" in lines.columns:
+        return lines
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = (
-        lines.groupBy(*split)
+    offsets = scratch.store(
+        lines.groupBy(*_SPLIT)
         .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("lines"))
-        .select(*split, (lines_so_far - F.col("last_row_id")).alias("offset"))
+        .select(*_SPLIT, (lines_so_far - F.col("last_row_id")).alias("offset"))
     )
-    return lines.join(materialize(offsets), split).select(
-        "file_path", (F.col("row_id") + F.col("offset")).alias("line_no"), "landed_at", "raw"
+    one_per_split = offsets.groupBy(*_SPLIT).agg(F.max("offset").alias("offset"))
+    return (
+        lines.join(one_per_split, _SPLIT, "left")
+        .withColumn("line_no", F.col("row_id") + F.col("offset"))
+        .drop("split_start", "row_id", "offset")
     )
 
 
-def read_json_files(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
-    """One raw record per file below `uri`, for feeds that hold one object in each file."""
-    return _read_text(spark, uri, whole_files=True).select(
-        "file_path", F.lit(1).cast("long").alias("line_no"), "landed_at", "raw"
-    )
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """`file_path` and `landed_at` of the files below `uri`, without opening any."""
+    return _whole_files(spark.read, uri).select(*_origin())
+
+
+def stream_new_files(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame:
+    """Like `list_files`, as a stream of the files that arrive."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _whole_files(reader, uri).select(*_origin())
+
+
+def read_listed_lines(files: DataFrame) -> DataFrame:
+    """`read_json_lines` for the files in a listing. Spark plans a scan from their names anyway."""
+    paths = [unquote(path) for (path,) in files.select("file_path").collect()]
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return read_json_lines(files.sparkSession, patterns)
 
 
 def read_path_file(spark: SparkSession, uri: str) -> list[str]:
@@ -55,14 +103,13 @@ def read_path_file(spark: SparkSession, uri: str) -> list[str]:
     return paths
 
 
-def _read_text(spark: SparkSession, uri: str | Sequence[str], whole_files: bool) -> DataFrame:
-    files = spark.read.schema("value STRING").text(
-        uri if isinstance(uri, str) else list(uri), wholetext=whole_files, recursiveFileLookup=True
-    )
+def _whole_files(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(uri, recursiveFileLookup=True)
+
+
+def _origin() -> list[Column]:
     modified = F.unix_micros("_metadata.file_modification_time")
-    return files.select(
+    return [
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
         clock.time_at(modified, "MICROSECOND").alias("landed_at"),
-        F.col("value").alias("raw"),
-    )
+    ]

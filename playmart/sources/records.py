@@ -1,13 +1,16 @@
-"""Turning raw JSON records into typed rows, with a verdict on each. Nothing here shuffles."""
+"""Turning raw JSON records into typed rows, with a verdict on each."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.numbers import parse_number
+from playmart.scratch import Scratch
+from playmart.sources.files import with_line_numbers
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
 GOOD = "good"
@@ -61,6 +64,13 @@ def check_records(records: DataFrame, table: Table, json_paths: Sequence[str]) -
     return checked.withColumn("raw", F.when(is_bad(), F.col("raw")))
 
 
+@contextmanager
+def parsed_once(checked: DataFrame) -> Iterator[DataFrame]:
+    """Checked records with line numbers, stored for a block in which several outputs need them."""
+    with Scratch(checked.sparkSession) as scratch:
+        yield with_line_numbers(scratch.store(checked), scratch)
+
+
 def good(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") == GOOD)
 

@@ -1,6 +1,5 @@
 """Streams that load: raw log files into staging, and requests into the fact."""
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.maintenance.incremental import request_id, unseen_requests
 from playmart.plans import etl
 from playmart.plays import LOGGED_SONG, play_requests
-from playmart.scratch import stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
-from playmart.sources.files import read_json_lines
+from playmart.sources.files import read_listed_lines, stream_new_files
 from playmart.streaming import batches
 from playmart.tables import LOG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TEXT, TIME, Table
 from playmart.warehouse import Warehouse
@@ -30,8 +28,6 @@ RECEIPTS = Table(
     },
 )
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def ingest_log_files(
     warehouse: Warehouse,
@@ -44,15 +40,8 @@ def ingest_log_files(
 
     The stream carries only file names. Their text is read per batch, so that large files are split.
     """
-    spark = warehouse.spark
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    arrivals = arrivals.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-
-    def read_records(files: DataFrame) -> DataFrame:
-        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.collect()]
-        return read_json_lines(spark, patterns)
-
-    return ingest_log(arrivals.load(uri).select("path"), warehouse, json_paths, every, read_records)
+    arrivals = stream_new_files(warehouse.spark, uri, files_per_batch)
+    return ingest_log(arrivals, warehouse, json_paths, every, read_listed_lines)
 
 
 def ingest_log(
@@ -71,7 +60,8 @@ def ingest_log(
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
 
     def stage(batch: DataFrame, load_id: str) -> None:
-        with stored(json_records.check_log(read_records(batch), json_paths, table)) as checked:
+        records = read_records(batch)
+        with json_records.parsed_once(json_records.check_log(records, json_paths, table)) as checked:
             is_good = F.col("verdict") == json_records.GOOD
             loads = {
                 table: unseen_requests(json_records.good(checked), warehouse.read(table)),

@@ -1,5 +1,6 @@
 """Deliveries give the same tables in any order, when repeated, and after a stop."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -63,6 +64,18 @@ def test_only_days_with_new_plays_are_rewritten(spark, warehouse):
     assert warehouse.read(SONGPLAYS).count() == 4
 
 
+def test_a_loaded_file_is_read_again_only_if_it_lands_again(warehouse, tmp_path):
+    file = tmp_path / "50% [a].json"
+
+    def staged_after(user: int, landed: int) -> int:
+        file.write_text(samples.as_line(play(userid=user)))
+        os.utime(file, (landed, landed))
+        incremental.stage_new_files(warehouse, str(tmp_path), JSON_PATHS)
+        return warehouse.read(STAGING_EVENTS).count()
+
+    assert [staged_after(1, 1000), staged_after(2, 1000), staged_after(2, 2000)] == [1, 1, 2]
+
+
 def test_late_profiles_never_win_and_merging_again_changes_nothing(spark, warehouse):
     def merge(*rows):
         merged = dimensions.merge_users(warehouse, samples.events(spark, list(rows)))

@@ -10,6 +10,8 @@ from playmart.plans import report, star
 from playmart.registry import QUERIES
 from playmart.sources import records as json_records
 from playmart.sources.dataset import Dataset
+from playmart.sources.files import read_json_lines
+from playmart.tables import STAGING_EVENTS
 from tests.samples import JSON_PATHS
 from tests.support import assert_same_rows, defined_rows
 
@@ -76,6 +78,13 @@ def test_a_record_is_parsed_once_and_never_shuffled(spark, awkward_dir):
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
+def test_good_records_are_staged_without_the_join_for_line_numbers(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    checked = json_records.check_log(read_json_lines(spark, str(tmp_path)), JSON_PATHS)
+    with json_records.parsed_once(checked) as parsed:
+        assert "Join" not in plan_of(json_records.good(parsed).select(*STAGING_EVENTS.columns))
+
+
 def test_top_rows_per_group_are_limited_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(QUERIES["next_song_transitions"](spark, awkward_dir), "simple")
     assert re.search(r"Exchange hashpartitioning\(src.*\n.*WindowGroupLimit.*Partial", plan)

@@ -143,13 +143,13 @@ def test_line_numbers_hold_across_splits_folders_and_compression(spark, setting,
         text = "\r\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
     setting("spark.sql.files.maxPartitionBytes", "5000")
-    read = read_json_lines(spark, str(tmp_path)).select("file_path", "line_no", "raw")
     expected = [
         ((tmp_path / name).as_uri().replace("///", "/"), number, line)
         for name, lines in files.items()
         for number, line in enumerate(lines, start=1)
     ]
-    assert_same_rows(read, expected)
+    with json_records.parsed_once(read_json_lines(spark, str(tmp_path))) as read:
+        assert_same_rows(read.select("file_path", "line_no", "raw"), expected)
 
 
 def test_whole_files_are_single_records(spark, tmp_path):
