@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.functions.ordering import most_frequent
+from playmart.functions.ordering import top_entry
 from playmart.functions.text import user_agent_parts
 from playmart.operators.joins import skew_join
 from playmart.plays import (
@@ -42,9 +42,10 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     """
     by_user = Window.partitionBy("user_id").orderBy("day")
     latest_for = F.least(F.lead("day").over(by_user) - F.col("day"), F.lit(MONTH_DAYS))
+    is_new = F.lag("day").over(by_user).isNull()
     spells = (
         active_days(events)
-        .select("day", latest_for.alias("days"), F.lag("day").over(by_user).isNull().alias("is_new"))
+        .select("day", latest_for.alias("days"), is_new.alias("is_new"))
         .groupBy("day", "days", "is_new")
         .count()
     )
@@ -68,7 +69,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """For listeners grouped by the week of their first play, the share active in each later week."""
+    """Of the listeners who first played in each week, the share active in each later week."""
     played = listener_plays(events)
     cohorts = (
         played.select("userid", clock.week_of().alias("week"))
@@ -99,13 +100,17 @@ def _weeks_between(monday: str, day: Column) -> Column:
 
 
 def listening_streaks(events: DataFrame) -> DataFrame:
-    """Each listener's runs of consecutive listening days: how many, the longest, and the current."""
+    """Each listener's runs of consecutive listening days: how many, the longest, the current."""
     streak = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
     streaks = (
         active_days(events)
         .withColumn("streak", streak)
         .groupBy("user_id", "streak")
-        .agg(F.count("*").cast("int").alias("days"), F.min("day").alias("start"), F.max("day").alias("end"))
+        .agg(
+            F.count("*").cast("int").alias("days"),
+            F.min("day").alias("start"),
+            F.max("day").alias("end"),
+        )
     )
     last_day = day_range(listener_plays(events)).select("last_day").scalar()
     return (
@@ -113,7 +118,7 @@ def listening_streaks(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("streaks"),
-            most_frequent("days", "start", "end").alias("longest"),
+            top_entry("days", "start", "end").alias("longest"),
             F.max(F.when(F.col("is_current"), F.col("days")).otherwise(0)).alias("current_days"),
         )
         .select(
@@ -152,9 +157,8 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
 
     viewed = materialize(next_step(listeners, "first_free", UPGRADE_PAGE, "viewed_at"))
     submitted = next_step(viewed, "viewed_at", SUBMIT_UPGRADE_PAGE, "submitted_at")
-    steps = listeners.unionByName(viewed, allowMissingColumns=True).unionByName(
-        submitted, allowMissingColumns=True
-    )
+    steps = listeners.unionByName(viewed, allowMissingColumns=True)
+    steps = steps.unionByName(submitted, allowMissingColumns=True)
     wait = F.col("submitted_at") - F.col("first_free")
     return steps.groupBy(clock.month_of("first_free").alias("month")).agg(
         F.count_if(F.coalesce("viewed_at", "submitted_at").isNull()).alias("free_users"),
@@ -175,7 +179,9 @@ def listener_profile(events: DataFrame) -> DataFrame:
     }
     facets = [
         F.struct(
-            F.lit(facet).alias("facet"), value.cast("long").alias("number"), F.lit(None).alias("artist")
+            F.lit(facet).alias("facet"),
+            value.cast("long").alias("number"),
+            F.lit(None).alias("artist"),
         )
         for facet, value in numbers.items()
     ]
@@ -188,7 +194,9 @@ def listener_profile(events: DataFrame) -> DataFrame:
     )
     facet, has_artist = F.col("facet"), F.col("artist").isNotNull()
     total = F.sum(F.when(facet == "paid", F.col("count")))
-    top_artist = most_frequent("count", "artist", among=has_artist)
+    paid = F.sum(F.when(facet == "paid", F.col("number") * F.col("count")))
+    top_artist = top_entry("count", "artist", among=has_artist)
+    top_hour = top_entry("count", "number", among=facet == "hour")
     return tallies.groupBy("user_id").agg(
         total.alias("plays"),
         F.count_if(facet == "session").alias("sessions"),
@@ -196,8 +204,8 @@ def listener_profile(events: DataFrame) -> DataFrame:
         F.count_if(has_artist).alias("artists"),
         top_artist["artist"].alias("top_artist"),
         (top_artist["count"] / total).alias("top_artist_share"),
-        most_frequent("count", "number", among=facet == "hour")["number"].cast("int").alias("top_hour"),
-        (F.sum(F.when(facet == "paid", F.col("number") * F.col("count"))) / total).alias("paid_share"),
+        top_hour["number"].cast("int").alias("top_hour"),
+        (paid / total).alias("paid_share"),
     )
 
 
@@ -208,9 +216,8 @@ def demographic_cube(events: DataFrame) -> DataFrame:
     from a real null. Plays are reduced to sessions before the cube multiplies them.
     """
     axes = ["gender", "level", "month"]
-    sessions = (
-        plays(events).withColumn("month", clock.month_of()).groupBy(*axes, "userid", "sessionid").count()
-    )
+    played = plays(events).withColumn("month", clock.month_of())
+    sessions = played.groupBy(*axes, "userid", "sessionid").count()
     return (
         sessions.cube(*axes)
         .agg(

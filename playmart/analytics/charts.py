@@ -72,7 +72,8 @@ def top_artists_by_location(events: DataFrame, catalog: DataFrame, k: int = 3) -
     )
     everyone = audiences.where(everywhere & all_artists).select("listeners").scalar()
 
-    leaders = top_k(local, ["location"], [F.desc("listeners"), "artist_id"], k).join(by_location, "location")
+    leaders = top_k(local, ["location"], [F.desc("listeners"), "artist_id"], k)
+    leaders = leaders.join(by_location, "location")
     local_share = F.col("listeners") / F.col("in_location")
     return skew_join(leaders, by_artist, ["artist_id"], keys_from=local).select(
         "location",
@@ -102,10 +103,11 @@ def artist_monthly_summary(events: DataFrame, catalog: DataFrame) -> DataFrame:
     month_totals = monthly.groupBy("month").agg(F.sum("total_plays").alias("month_plays"))
     history = Window.partitionBy("artist_id").orderBy("month")
     follows_on = F.lag("month").over(history) == F.add_months("month", -1)
+    plays_before = F.when(follows_on, F.lag("total_plays").over(history))
     return monthly.join(F.broadcast(month_totals), "month").select(
         *monthly.columns,
         (F.col("total_plays") / F.col("month_plays")).alias("play_share"),
-        F.when(follows_on, F.col("total_plays") / F.lag("total_plays").over(history)).alias("growth"),
+        (F.col("total_plays") / plays_before).alias("growth"),
     )
 
 
@@ -136,27 +138,31 @@ def catalog_by_decade(events: DataFrame, catalog: DataFrame) -> DataFrame:
             F.avg(F.col("duration").cast("double")).alias("mean_duration"),
         )
     )
-    return decades.withColumn("play_share", F.try_divide("plays", decades.agg(F.sum("plays")).scalar()))
+    all_plays = decades.agg(F.sum("plays")).scalar()
+    return decades.withColumn("play_share", F.try_divide("plays", all_plays))
 
 
 def artist_origin_grid(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Artists and their fact rows and listeners per ten-degree cell; a null cell has no place."""
     identified = catalog.where(F.col("artist_id").isNotNull())
-    degrees = {"cell_latitude": "artist_latitude", "cell_longitude": "artist_longitude"}
-    has_place = F.col("artist_latitude").isNotNull() & F.col("artist_longitude").isNotNull()
-    place = F.min(F.when(has_place, F.struct(*degrees.values())))
-    homes = identified.groupBy("artist_id").agg(
-        *((F.floor(place[name] / GRID_DEGREES) * GRID_DEGREES).cast("long").alias(cell) for cell, name in degrees.items())
+    latitude, longitude = F.col("artist_latitude"), F.col("artist_longitude")
+    has_place = latitude.isNotNull() & longitude.isNotNull()
+    place = F.min(F.when(has_place, F.array(latitude, longitude)))
+    corner = F.transform(
+        place, lambda degrees: (degrees - F.pmod(degrees, GRID_DEGREES)).cast("long")
     )
+    cell = ["cell_latitude", "cell_longitude"]
+    homes = identified.groupBy("artist_id").agg(corner[0].alias(cell[0]), corner[1].alias(cell[1]))
     cells_by_title = materialize(
         skew_join(listings(identified), homes, ["artist_id"])
-        .groupBy(*LOGGED_SONG, *degrees)
+        .groupBy(*LOGGED_SONG, *cell)
         .agg(F.count("*").alias("fact_rows"))
     )
-    listening = skew_join(plays(events), cells_by_title, LOGGED_SONG).select(*degrees, "userid", "fact_rows")
     return (
-        listening.unionByName(homes, allowMissingColumns=True)
-        .groupBy(*degrees)
+        skew_join(plays(events), cells_by_title, LOGGED_SONG)
+        .select(*cell, "userid", "fact_rows")
+        .unionByName(homes, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
             F.count("artist_id").alias("artists"),
             F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("total_plays"),

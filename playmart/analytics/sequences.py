@@ -88,5 +88,7 @@ def song_flow_rank(events: DataFrame, catalog: DataFrame, iterations: int = 20)
 
 def similar_songs(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Each song's `k` closest songs: the sessions with both over the sessions with either."""
-    nearest = nearest_by_jaccard(with_song_id(listener_plays(events), catalog), SESSION, "song_id", k)
+    nearest = nearest_by_jaccard(
+        with_song_id(listener_plays(events), catalog), SESSION, "song_id", k
+    )
     return nearest.toDF("song_id", "position", "other_song_id", "shared_sessions", "similarity")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.functions.ordering import top_entry
 from playmart.operators.ordered import exact_percentiles, with_previous, with_running
 from playmart.plays import SESSION, listener_plays
 from playmart.scratch import materialize
@@ -93,9 +94,8 @@ def return_gap_by_user(events: DataFrame) -> DataFrame:
 
 def start_gaps(events: DataFrame) -> DataFrame:
     """The `gap` in seconds from each session's start back to the listener's previous start."""
-    starts = (
-        listener_plays(events).groupBy(*SESSION).agg(clock.whole_seconds(F.min("ts")).alias("start"))
-    )
+    start = clock.whole_seconds(F.min("ts")).alias("start")
+    starts = listener_plays(events).groupBy(*SESSION).agg(start)
     neighbours = with_previous(
         starts.select("userid", "start"),
         ["start"],
@@ -114,7 +114,8 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
     """
     played = listener_plays(events)
     sessions = played.groupBy(*SESSION).agg(
-        clock.whole_seconds(F.min("ts")).alias("start"), clock.whole_seconds(F.max("ts")).alias("end")
+        clock.whole_seconds(F.min("ts")).alias("start"),
+        clock.whole_seconds(F.max("ts")).alias("end"),
     )
     days = F.sequence(*(clock.floor_div(edge, clock.SECONDS_PER_DAY) for edge in ("start", "end")))
     midnight = F.col("day") * clock.SECONDS_PER_DAY
@@ -131,11 +132,11 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("running", running)
         .groupBy("day")
-        .agg(F.max("running").alias("peak"), F.min(F.struct(-F.col("running"), "second")).alias("at"))
+        .agg(top_entry("running", "second").alias("peak"))
     )
     played_days = played.select(clock.day_number().cast("long").alias("day")).distinct()
     return peaks.join(played_days, "day").select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
-        F.col("peak").alias("peak_sessions"),
-        clock.time_at("at.second", "SECOND").alias("peak_time"),
+        F.col("peak.running").alias("peak_sessions"),
+        clock.time_at("peak.second", "SECOND").alias("peak_time"),
     )

@@ -29,7 +29,10 @@ def daily_listener_sketches(events: DataFrame) -> DataFrame:
     return (
         listener_plays(events)
         .groupBy("location", clock.day_of().alias("day"))
-        .agg(F.count("*").alias("plays"), F.hll_sketch_agg("userid", SKETCH_LOG_SIZE).alias("listeners"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.hll_sketch_agg("userid", SKETCH_LOG_SIZE).alias("listeners"),
+        )
     )
 
 
@@ -49,9 +52,9 @@ def listeners_by_location(sketches: DataFrame) -> DataFrame:
 def heavy_songs(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """All logged songs with at least one in `one_in` plays, and none with under half of that.
 
-    Each group of input partitions reports its top songs from a frequent-items sketch. At these sizes,
-    what a group misses or adds stays under a quarter of its part of the threshold. So does the sum
-    over all groups, which makes three quarters of the threshold a safe cut.
+    Each group of input partitions reports its top songs from a frequent-items sketch. At these
+    sizes, what a group misses or adds stays under a quarter of its part of the threshold. So does
+    the sum over all groups, which makes three quarters of the threshold a safe cut.
     """
     reported, tracked = 12 * one_in, 24 * one_in
     songs = named(plays(events)).select(
@@ -78,7 +81,7 @@ def heavy_songs(events: DataFrame, one_in: int = 1_000) -> DataFrame:
 def return_gap_quantiles(
     events: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
-    """Quantiles of the seconds between a listener's session starts, to a rank error of 1/`accuracy`."""
+    """Quantiles of the seconds between a listener's session starts, off by 1/`accuracy` in rank."""
     shares = [percent / 100 for percent in percents]
     summary = start_gaps(events).agg(
         F.percentile_approx("gap", shares, accuracy).alias("quantiles"), F.count("*").alias("gaps")
@@ -104,10 +107,14 @@ def audience_overlap(events: DataFrame, artists: int = 50) -> DataFrame:
     pairs = (
         audiences.agg(F.sort_array(F.collect_list("artist")).alias("names"))
         .select(names, F.posexplode(names).alias("index", "artist_a"))
-        .select("artist_a", F.explode(F.slice(names, F.col("index") + 2, artists)).alias("artist_b"))
+        .select(
+            "artist_a", F.explode(F.slice(names, F.col("index") + 2, artists)).alias("artist_b")
+        )
     )
     for side in "ab":
         pairs = pairs.join(F.broadcast(audiences.toDF(f"artist_{side}", side)), f"artist_{side}")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return pairs.select("artist_a", "artist_b", either.alias("either"), F.least(both, either).alias("shared"))
+    return pairs.select(
+        "artist_a", "artist_b", either.alias("either"), F.least(both, either).alias("shared")
+    )

@@ -1,6 +1,7 @@
 WITH kept AS (
     SELECT artist_id, user_id, date_trunc('month', start_time)::DATE AS month,
-           date_trunc('month', min(start_time) OVER (PARTITION BY artist_id, user_id))::DATE AS first_month
+           date_trunc('month', min(start_time) OVER (PARTITION BY artist_id, user_id))::DATE
+               AS first_month
     FROM build_songplays
     WHERE artist_id IS NOT NULL
 ), monthly AS (
@@ -12,4 +13,5 @@ WITH kept AS (
 )
 SELECT this.*, this.total_plays / before.total_plays AS growth
 FROM monthly AS this
-LEFT JOIN monthly AS before ON before.artist_id = this.artist_id AND before.month + INTERVAL 1 MONTH = this.month
+LEFT JOIN monthly AS before
+    ON before.artist_id = this.artist_id AND before.month + INTERVAL 1 MONTH = this.month

@@ -4,7 +4,8 @@ WITH homes AS (
     FROM build_artists
     GROUP BY artist_id
 )
-SELECT (floor(place[1] / 10) * 10)::BIGINT AS cell_latitude, (floor(place[2] / 10) * 10)::BIGINT AS cell_longitude,
+SELECT (floor(place[1] / 10) * 10)::BIGINT AS cell_latitude,
+       (floor(place[2] / 10) * 10)::BIGINT AS cell_longitude,
        count(DISTINCT artist_id) AS artists, count(songplay_id) AS total_plays,
        count(DISTINCT user_id) AS listeners
 FROM homes LEFT JOIN build_songplays USING (artist_id)

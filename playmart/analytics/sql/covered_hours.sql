@@ -1,7 +1,8 @@
 -- Every hour of the dates from the first play's to the last's, with its plays.
 SELECT hour_start, count(ts) AS plays
 FROM (
-    SELECT unnest(range(min(day)::TIMESTAMP, (max(day) + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS hour_start
+    SELECT unnest(range(min(day)::TIMESTAMP, (max(day) + 1)::TIMESTAMP, INTERVAL 1 HOUR))
+           AS hour_start
     FROM all_plays
 )
 LEFT JOIN all_plays ON date_trunc('hour', moment) = hour_start

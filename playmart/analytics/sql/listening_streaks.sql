@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT userid, count(*)::INT AS days, min(day) AS first_day, max(day) AS last_day
     FROM (
-        SELECT userid, day, day - dense_rank() OVER (PARTITION BY userid ORDER BY day)::INT AS streak
+        SELECT userid, day,
+               day - dense_rank() OVER (PARTITION BY userid ORDER BY day)::INT AS streak
         FROM listener_plays
         GROUP BY userid, day
     )

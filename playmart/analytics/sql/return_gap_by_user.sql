@@ -1,6 +1,7 @@
 WITH differences AS (
     SELECT userid, min(second) - max(max(second + greatest(coalesce(length, 0), 0)::BIGINT)) OVER (
-        PARTITION BY userid ORDER BY min(second), sessionid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY userid ORDER BY min(second), sessionid
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS difference
     FROM listener_plays
     GROUP BY userid, sessionid

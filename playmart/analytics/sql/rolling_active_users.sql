@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT DISTINCT userid, day AS visited, min(day) OVER (PARTITION BY userid) AS first_day FROM listener_plays
+    SELECT DISTINCT userid, day AS visited, min(day) OVER (PARTITION BY userid) AS first_day
+    FROM listener_plays
 )
 SELECT day, count(*) FILTER (visited = day) AS daily_users,
        count(DISTINCT userid) FILTER (visited > day - 7) AS weekly_users,

@@ -8,7 +8,8 @@ WITH first_step AS (
     FROM first_step AS s
 ), third_step AS (
     SELECT *, (SELECT min(ts) FROM staging_events AS e
-               WHERE e.userid = s.userid AND page = 'Submit Upgrade' AND ts > viewed_at) AS submitted_at
+               WHERE e.userid = s.userid AND page = 'Submit Upgrade' AND ts > viewed_at)
+                   AS submitted_at
     FROM second_step AS s
 ), fourth_step AS (
     SELECT *, (SELECT min(ts) FROM song_requests AS e

@@ -30,7 +30,13 @@ def weekday_hour_profile(events: DataFrame) -> DataFrame:
     return (
         grid.join(F.broadcast(cells), ["weekday", "hour"], "left")
         .fillna(0, ["plays", "listeners"])
-        .select("weekday", "hour", "plays", "listeners", F.try_divide("plays", "dates").alias("mean_plays"))
+        .select(
+            "weekday",
+            "hour",
+            "plays",
+            "listeners",
+            F.try_divide("plays", "dates").alias("mean_plays"),
+        )
     )
 
 
@@ -58,7 +64,9 @@ def hourly_plays_vs_baseline(events: DataFrame) -> DataFrame:
         .rowsBetween(-BASELINE_WEEKS, -1)
     )
     earlier = F.col("earlier")
-    middle = [F.get(earlier, clock.floor_div(F.size(earlier) - step, 2).cast("int")) for step in (0, 1)]
+    middle = [
+        F.get(earlier, clock.floor_div(F.size(earlier) - step, 2).cast("int")) for step in (0, 1)
+    ]
     return (
         hourly_plays(events)
         .withColumn("earlier", F.sort_array(F.collect_list("plays").over(earlier_weeks)))

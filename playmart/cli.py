@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.maintenance import facts, incremental
+from playmart.maintenance import backfill, incremental
 from playmart.plans import etl, staging
 from playmart.registry import QUERIES
 from playmart.session import get_session
@@ -18,8 +18,9 @@ SHOWN_ROWS = 50
 
 
 def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Drop the seven tables and create them empty."""
+    """Drop the seven tables and create them empty. Daily totals go with them."""
     warehouse = _warehouse(spark, options)
+    incremental.drop_daily_totals(warehouse)
     etl.reset_warehouse(warehouse)
     return warehouse.row_counts(CORE_TABLES)
 
@@ -40,10 +41,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def add_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add the log files not loaded yet to staging, the fact and the daily totals."""
+    """Add the log files not loaded yet to staging, the star and the daily totals."""
     warehouse, paths = _warehouse(spark, options), read_path_file(spark, options.paths)
     incremental.stage_new_files(warehouse, options.log, paths)
-    loads = incremental.extend_fact(warehouse)
+    loads = incremental.extend_star(warehouse)
     incremental.refresh_daily_totals(warehouse)
     return incremental.fact_growth(warehouse, loads).where("rows_added > 0").orderBy("day")
 
@@ -53,7 +54,8 @@ def add_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, load_id = _warehouse(spark, options), options.load_id or new_load_id()
     read = read_json_lines if options.catalog_has_lines else read_json_files
     staging.stage_catalog(warehouse, read(spark, options.catalog), load_id)
-    repaired = facts.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
+    incremental.extend_star(warehouse)
+    repaired = backfill.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
     return repaired.selectExpr("count(*) AS repaired_plays")
 
 
@@ -86,7 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="write the result to this new Parquet folder")
     stored.add_argument("--database", default="playmart")
     stored.add_argument("--location", help="the database's folder, if the catalog does not know it")
-    stored.add_argument("--decimal-places", type=int, default=0, help="of durations and coordinates")
+    stored.add_argument(
+        "--decimal-places", type=int, default=0, help="of durations and coordinates"
+    )
     log.add_argument("--log", required=True, help="folder of JSON Lines activity files")
     log.add_argument("--paths", required=True, help="file with the log's list of JSON paths")
     catalog.add_argument("--catalog", required=True, help="folder of JSON song files")
@@ -98,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command, *parents: argparse.ArgumentParser, **details) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=command.__doc__, parents=[common, *parents], **details)
+        added = commands.add_parser(
+            name, help=command.__doc__, parents=[common, *parents], **details
+        )
         added.set_defaults(command=command)
         return added
 

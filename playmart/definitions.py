@@ -1,8 +1,8 @@
 """What the queries return, stated in plain SQL for DuckDB.
 
 Each package keeps one `.sql` file per result in its `sql` folder. They are written for reading, not
-for scale, and the tests hold the Spark jobs to them. A file may select from the input tables and from
-any other file, by its name.
+for scale, and the tests hold the Spark jobs to them. A file may select from the input tables and
+from any other file, by its name.
 """
 
 import re

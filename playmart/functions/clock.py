@@ -14,6 +14,8 @@ MILLIS_PER_HOUR = 1_000 * SECONDS_PER_HOUR
 MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
 HOURS_PER_WEEK = 7 * 24
 
+# Timestamps overflow a little beyond this many milliseconds from the epoch.
+MAX_MILLIS = 9 * 10**15
 MAX_PUSHED_RANGES = 16
 _LONG_MAX = 2**63 - 1
 
@@ -32,6 +34,11 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 
+def is_time(millis: Column | str = "ts") -> Column:
+    """Whether a value is neither null nor too large to be a timestamp."""
+    return _column(millis).isNotNull() & _column(millis).between(-MAX_MILLIS, MAX_MILLIS)
+
+
 def whole_seconds(millis: Column | str = "ts") -> Column:
     """Epoch seconds, with the milliseconds cut off toward zero."""
     return F.call_function("div", _column(millis), F.lit(1_000))

@@ -15,7 +15,7 @@ def nulls_last(*columns: str) -> Column:
     return F.struct(*fields)
 
 
-def most_frequent(count: str, *values: str, among: Column | None = None) -> Column:
-    """The struct of `values` and `count` with the greatest count; ties go to the least values."""
-    entry = F.struct((-F.col(count)).alias("_rank"), *values, count)
+def top_entry(measure: str, *values: str, among: Column | None = None) -> Column:
+    """The struct of `values` and `measure` where that is greatest; ties go to the least values."""
+    entry = F.struct((-F.col(measure)).alias("_rank"), *values, measure)
     return F.min(entry if among is None else F.when(among, entry))

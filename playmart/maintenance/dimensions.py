@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.functions.ordering import most_frequent
+from playmart.functions.ordering import top_entry
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_run_number
 from playmart.plays import play_requests
@@ -47,6 +47,8 @@ LEVEL_HISTORY = Table(
 _USER_PRECEDENCE = ["last_ts", "level", "last_name", "first_name", "gender"]
 _SONG_PRECEDENCE = ["landed_at", "file_path", "line_no", "year", "duration", "title", "artist_id"]
 
+_BALLOT_SLOTS = ["text", "latitude", "longitude"]
+
 
 def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Merge each listener's latest profile into `current_users`. Late requests never win.
@@ -114,37 +116,32 @@ def _merge(
 
 def resolved_artists(catalog: DataFrame) -> DataFrame:
     """One row per artist id, with the name, location and coordinates that most records agree on."""
-    nothing = F.lit(None)
-
-    def ballot(field: str, valid: Column, text=nothing, latitude=nothing, longitude=nothing) -> Column:
-        vote = F.struct(
-            F.lit(field).alias("field"),
-            text.alias("text"),
-            latitude.alias("latitude"),
-            longitude.alias("longitude"),
-        )
-        return F.when(valid, vote)
+
+    def ballot(field: str, is_valid: Column, **values: Column) -> Column:
+        slots = [values.get(slot, F.lit(None)).alias(slot) for slot in _BALLOT_SLOTS]
+        return F.when(is_valid, F.struct(F.lit(field).alias("field"), *slots))
 
     name, location, song = F.col("artist_name"), F.col("artist_location"), F.col("song_id")
     latitude, longitude = F.col("artist_latitude"), F.col("artist_longitude")
+    has_place = latitude.isNotNull() & longitude.isNotNull()
     # An invalid ballot is null. It counts for no field, but keeps an artist who has no others.
     ballots = F.array(
-        ballot("name", name != "", name),
-        ballot("location", location != "", location),
-        ballot("song", song.isNotNull(), song),
-        ballot("place", latitude.isNotNull() & longitude.isNotNull(), nothing, latitude, longitude),
+        ballot("name", name != "", text=name),
+        ballot("location", location != "", text=location),
+        ballot("song", song.isNotNull(), text=song),
+        ballot("place", has_place, latitude=latitude, longitude=longitude),
     )
     votes = (
         catalog.where(F.col("artist_id").isNotNull())
         .select("artist_id", F.inline(ballots))
-        .groupBy("artist_id", "field", "text", "latitude", "longitude")
+        .groupBy("artist_id", "field", *_BALLOT_SLOTS)
         .count()
     )
     field = F.col("field")
-    place = most_frequent("count", "latitude", "longitude", among=field == "place")
+    place = top_entry("count", "latitude", "longitude", among=field == "place")
     return votes.groupBy("artist_id").agg(
-        most_frequent("count", "text", among=field == "name")["text"].alias("name"),
-        most_frequent("count", "text", among=field == "location")["text"].alias("location"),
+        top_entry("count", "text", among=field == "name")["text"].alias("name"),
+        top_entry("count", "text", among=field == "location")["text"].alias("location"),
         place["latitude"].alias("latitude"),
         place["longitude"].alias("longitude"),
         F.count_if(field == "name").alias("names"),

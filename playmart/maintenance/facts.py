@@ -1,4 +1,4 @@
-"""Corrected and exported forms of the fact, and filling in songs that the catalog got later."""
+"""Other forms of the fact: one with exactly a row per play, and a wide one for export."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,21 +7,9 @@ from playmart.functions import clock
 from playmart.functions.ordering import nulls_last
 from playmart.maintenance.incremental import request_id
 from playmart.operators.joins import skew_join
-from playmart.plans import star
 from playmart.plays import LOGGED_SONG, listings, named, plays
 from playmart.scratch import materialize
-from playmart.tables import (
-    ID_TEXT,
-    LOAD_ID,
-    SHORT_TEXT,
-    SONGPLAYS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    TEXT,
-    TIME,
-    Table,
-)
-from playmart.warehouse import Warehouse, new_load_id
+from playmart.tables import ID_TEXT, TEXT, TIME, Table
 
 UNIQUE_PLAYS = Table(
     "unique_plays",
@@ -64,13 +52,6 @@ WIDE_PLAYS = Table(
     partitioned_by=("year", "month"),
 )
 
-# The ids with which unmatched plays of a title are repaired. The first choice for a title is final.
-SONG_FILLS = Table(
-    "song_fills",
-    {"song": SHORT_TEXT, "artist": SHORT_TEXT, "song_id": ID_TEXT, "artist_id": ID_TEXT},
-)
-
-_REPAIRED = "repaired-"
 _IDS = ["song_id", "artist_id"]
 
 
@@ -91,8 +72,8 @@ def unique_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     choices = materialize(_nearest_songs(named(narrow), catalog))
     matched = skew_join(narrow.drop("length"), choices, keys, "left").fillna(0, ["candidates"])
-    play_id = F.lower(F.hex("request_id"))
-    return matched.drop(*keys).distinct().withColumn("play_id", play_id).select(*UNIQUE_PLAYS.columns)
+    unique = matched.drop(*keys).distinct()
+    return unique.withColumn("play_id", F.lower(F.hex("request_id"))).select(*UNIQUE_PLAYS.columns)
 
 
 def _nearest_songs(played: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,10 +99,8 @@ def _nearest_songs(played: DataFrame, catalog: DataFrame) -> DataFrame:
     for direction in (F.asc_nulls_first, F.desc_nulls_first):
         so_far = Window.partitionBy(*LOGGED_SONG).orderBy(direction("length"))
         found = F.last(offer, ignorenulls=True).over(so_far)
-        distance = F.abs(found["length"] - F.col("length"))
-        neighbours.append(
-            F.when(found.isNotNull(), F.struct(distance.alias("distance"), found["ids"].alias("ids")))
-        )
+        distance = F.abs(found["length"] - F.col("length")).alias("distance")
+        neighbours.append(F.when(found.isNotNull(), F.struct(distance, found["ids"].alias("ids"))))
     return (
         wishes.unionByName(offers, allowMissingColumns=True)
         .withColumn("nearest", F.least(*neighbours))
@@ -154,65 +133,3 @@ def wide_plays(
         "month": F.month("start_time"),
     }
     return wide.withColumns(calendar).select(*WIDE_PLAYS.columns)
-
-
-def backfill_song_ids(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Give unmatched fact rows the ids of `delivered` catalog rows, and return the repaired rows.
-
-    The fact is swapped as a whole and keeps its row count. Repaired rows move to a load of their
-    own, which is how a later run knows that they are done.
-    """
-    _record_fills(warehouse, delivered)
-    repaired = materialize(_open_repairs(warehouse))
-    if repaired.isEmpty():
-        return repaired
-
-    fact = warehouse.read_by_load(SONGPLAYS)
-    is_blank = F.col("song_id").isNull() & F.col("artist_id").isNull()
-    blanks, touched = fact.where(is_blank), repaired.select("songplay_id").distinct()
-    untouched_blanks = skew_join(blanks, touched, ["songplay_id"], "left_anti")
-    touched_blanks = skew_join(blanks, touched, ["songplay_id"], "left_semi").drop(LOAD_ID)
-    # Plays can share an id and even all their columns, so blanks are replaced by count.
-    replaced = repaired.withColumns({name: F.lit(None).cast("string") for name in _IDS})
-    if not replaced.exceptAll(touched_blanks).isEmpty():
-        raise ValueError("The fact lacks unmatched rows that staging says it has; nothing was changed")
-    rewritten = touched_blanks.exceptAll(replaced).union(repaired)
-    warehouse.replace(
-        SONGPLAYS,
-        fact.where(~is_blank)
-        .unionByName(untouched_blanks)
-        .union(rewritten.withColumn(LOAD_ID, F.lit(_REPAIRED + new_load_id()))),
-    )
-    return repaired
-
-
-def _record_fills(warehouse: Warehouse, delivered: DataFrame) -> None:
-    warehouse.create(SONG_FILLS)
-    new_fills = (
-        listings(delivered)
-        .where(F.col("song_id").isNotNull())
-        .groupBy(*LOGGED_SONG)
-        .agg(F.min(nulls_last(*_IDS)).alias("least"))
-        .join(warehouse.read(SONG_FILLS), LOGGED_SONG, "left_anti")
-        .select(*LOGGED_SONG, "least.song_id", "least.artist_id")
-    )
-    warehouse.append(SONG_FILLS, new_fills, new_load_id())
-
-
-def _open_repairs(warehouse: Warehouse) -> DataFrame:
-    """The fact rows still to be repaired, as they will be afterwards.
-
-    The fact holds no titles, so staging tells which plays went unmatched: those of a load that came
-    before the first catalog load with their title.
-    """
-    first_listed = (
-        listings(warehouse.read_by_load(STAGING_SONGS))
-        .groupBy(*LOGGED_SONG)
-        .agg(F.min(LOAD_ID).alias("first_listed"))
-    )
-    fills = materialize(warehouse.read(SONG_FILLS).join(first_listed, LOGGED_SONG, "left"))
-    loads = warehouse.loads(SONGPLAYS)
-    filled = skew_join(plays(warehouse.read_by_load(STAGING_EVENTS, loads)), fills, LOGGED_SONG)
-    unmatched = filled.where(F.col("first_listed").isNull() | (F.col("first_listed") > F.col(LOAD_ID)))
-    done = warehouse.read(SONGPLAYS, [load for load in loads if load.startswith(_REPAIRED)])
-    return star.with_fact_columns(unmatched).select(*SONGPLAYS.columns).exceptAll(done)

@@ -1,12 +1,13 @@
-"""Adding log deliveries exactly once, although requests come late or again.
+"""Adding deliveries exactly once, although requests come late or again.
 
-`stage_new_requests` appends only requests that staging lacks. `extend_fact` and
-`refresh_daily_totals` then catch up with the staged loads that they have not seen. Each step decides
-from stored state alone, so after a stop at any point it is enough to run them all again.
+`stage_new_requests` appends only requests that staging lacks. `extend_star` and
+`refresh_daily_totals` then catch up with the staged loads that they have not seen. Each step
+decides from stored state alone, so after a stop at any point it is enough to run them all again.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,19 +16,24 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.text import fingerprint
 from playmart.operators.joins import skew_join
-from playmart.plans import etl
+from playmart.plans import etl, star
+from playmart.plans.staging import append_with_quarantine
 from playmart.plays import plays
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.sources.files import list_files, read_listed_lines
 from playmart.tables import (
+    ARTISTS,
     LOAD_ID,
     LOG_REJECTS,
     SONGPLAYS,
+    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     TEXT,
     TIME,
+    TIMES,
+    USERS,
     Table,
 )
 from playmart.warehouse import Warehouse, new_load_id
@@ -51,27 +57,27 @@ def request_id() -> Column:
 def stage_new_files(warehouse: Warehouse, uri: str, json_paths: Sequence[str]) -> str:
     """`stage_new_requests` for a folder of log files. Those loaded before are not even opened."""
     fresh = _not_loaded(warehouse, list_files(warehouse.spark, uri))
-    return stage_new_requests(warehouse, read_listed_lines(fresh), json_paths)
+    return _stage_unseen(warehouse, read_listed_lines(fresh), json_paths)
 
 
 def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
     """Stage the unseen requests of the log files not loaded yet, and return the new load's id."""
+    return _stage_unseen(warehouse, _not_loaded(warehouse, records), json_paths)
+
+
+def _stage_unseen(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
+    """Files are recorded last. Until then a retry reads them again, and finds nothing new."""
     load_id = new_load_id()
-    warehouse.create(STAGING_EVENTS, LOG_REJECTS)
-    fresh = _not_loaded(warehouse, records)
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
-    with json_records.parsed_once(json_records.check_log(fresh, json_paths, table)) as checked:
-        requests = unseen_requests(json_records.good(checked), warehouse.read(STAGING_EVENTS))
-        rejects = json_records.rejects(checked).join(
-            warehouse.read(LOG_REJECTS), ["file_path", "line_no", "raw"], "left_anti"
-        )
-        run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.append(STAGING_EVENTS, requests, load_id),
-                lambda: warehouse.append(LOG_REJECTS, rejects.select(*LOG_REJECTS.columns), load_id),
-            ],
+    warehouse.create(table, LOG_REJECTS)
+    with json_records.parsed_once(json_records.check_log(records, json_paths, table)) as checked:
+        requests = unseen_requests(json_records.good(checked), warehouse.read(table))
+        rejects = (
+            json_records.rejects(checked)
+            .join(warehouse.read(LOG_REJECTS), ["file_path", "line_no", "raw"], "left_anti")
+            .select(*LOG_REJECTS.columns)
         )
+        warehouse.append_together({table: requests, LOG_REJECTS: rejects}, load_id)
         warehouse.append(LOADED_FILES, checked.select(*LOADED_FILES.columns).distinct(), load_id)
     return load_id
 
@@ -89,19 +95,35 @@ def unseen_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def extend_fact(warehouse: Warehouse) -> list[str]:
-    """Append the plays of each staged load that the fact lacks, and return those loads.
-
-    Plays are looked up in the catalog as it was when they were staged, however late this runs.
-    """
-    pending = _pending_loads(warehouse, SONGPLAYS)
+    """Append the plays of each staged load that the fact lacks, and return those loads."""
+    pending = _pending_loads(warehouse, STAGING_EVENTS, SONGPLAYS)
     for load_id in pending:
-        events = warehouse.read(STAGING_EVENTS, [load_id])
-        catalog_loads = [load for load in warehouse.loads(STAGING_SONGS) if load <= load_id]
-        catalog = warehouse.read(STAGING_SONGS, catalog_loads)
-        etl.fill_star(warehouse, events, catalog, load_id, [SONGPLAYS])
+        etl.fill_star(warehouse, *_staged_at(warehouse, load_id), load_id, [SONGPLAYS])
     return pending
 
 
+def extend_star(warehouse: Warehouse) -> list[str]:
+    """`extend_fact`, while the four dimensions gain the rows that they lack."""
+
+    def extend_times() -> None:
+        for load_id in _pending_loads(warehouse, STAGING_EVENTS, TIMES):
+            fact = star.songplays(*_staged_at(warehouse, load_id))
+            warehouse.append(TIMES, star.times(fact), load_id)
+
+    def extend_dimension(table: Table, source: Table) -> None:
+        warehouse.create(table)
+        for load_id in _pending_loads(warehouse, source, table):
+            staged = warehouse.read(source, [load_id])
+            keyed, keyless = etl.star_rows(table, events=staged, catalog=staged)
+            new_rows = keyed.subtract(warehouse.read(table))
+            append_with_quarantine(warehouse, table, new_rows, table.quarantine(), keyless, load_id)
+
+    sources = {USERS: STAGING_EVENTS, SONGS: STAGING_SONGS, ARTISTS: STAGING_SONGS}
+    dimensions = [partial(extend_dimension, *pair) for pair in sources.items()]
+    jobs = [partial(extend_fact, warehouse), extend_times, *dimensions]
+    return run_together(warehouse.spark, jobs)[0]
+
+
 def fact_growth(warehouse: Warehouse, loads: Sequence[str]) -> DataFrame:
     """Per day, the fact rows that `loads` added to those of all other loads."""
     is_added = F.col(LOAD_ID).isin(list(loads))
@@ -134,13 +156,16 @@ def daily_totals(events: DataFrame) -> DataFrame:
 
 def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     """Rewrite the totals of the days that gained plays since the last refresh, and return those."""
-    pending = _pending_loads(warehouse, REFRESHED_DAYS)
+    if not set(warehouse.loads(REFRESHED_DAYS)) <= set(warehouse.loads(STAGING_EVENTS)):
+        raise ValueError("The totals count loads that staging no longer holds; drop them first")
+    pending = _pending_loads(warehouse, STAGING_EVENTS, REFRESHED_DAYS)
     arrived = plays(warehouse.read_by_load(STAGING_EVENTS, pending))
     touched = arrived.select(LOAD_ID, clock.day_number().alias("day")).distinct().collect()
     days = sorted({row.day for row in touched})
 
-    affected = warehouse.read(STAGING_EVENTS).where(clock.in_periods("ts", days, clock.MILLIS_PER_DAY))
-    warehouse.overwrite_partitions(DAILY_TOTALS, daily_totals(affected).select(*DAILY_TOTALS.columns))
+    on_those_days = clock.in_periods("ts", days, clock.MILLIS_PER_DAY)
+    totals = daily_totals(warehouse.read(STAGING_EVENTS).where(on_those_days))
+    warehouse.overwrite_partitions(DAILY_TOTALS, totals.select(*DAILY_TOTALS.columns))
     for load_id in pending:
         own_days = pa.array([row.day for row in touched if row[LOAD_ID] == load_id], pa.date32())
         record = warehouse.spark.createDataFrame(pa.table({"day": own_days}))
@@ -148,12 +173,25 @@ def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     return [_EPOCH_DATE + timedelta(days=number) for number in days]
 
 
+def drop_daily_totals(warehouse: Warehouse) -> None:
+    """Forget the totals, so that the next refresh builds them from all of staging."""
+    warehouse.drop(REFRESHED_DAYS, DAILY_TOTALS)
+
+
 def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows of new files. A file that lands again under its old name is new."""
+    """The rows of new files. A file is new again if it lands again, or if staging was reset."""
     warehouse.create(LOADED_FILES)
-    return skew_join(rows, warehouse.read(LOADED_FILES), LOADED_FILES.column_names, "left_anti")
+    loaded = warehouse.read(LOADED_FILES, warehouse.loads(STAGING_EVENTS))
+    return skew_join(rows, loaded, LOADED_FILES.column_names, "left_anti")
+
+
+def _staged_at(warehouse: Warehouse, load_id: str) -> tuple[DataFrame, DataFrame]:
+    """A load's requests and the catalog as it was then, which is the same however late one asks."""
+    warehouse.create(STAGING_SONGS)
+    catalog_loads = [load for load in warehouse.loads(STAGING_SONGS) if load <= load_id]
+    return warehouse.read(STAGING_EVENTS, [load_id]), warehouse.read(STAGING_SONGS, catalog_loads)
 
 
-def _pending_loads(warehouse: Warehouse, table: Table) -> list[str]:
+def _pending_loads(warehouse: Warehouse, source: Table, table: Table) -> list[str]:
     done = set(warehouse.loads(table))
-    return [load_id for load_id in warehouse.loads(STAGING_EVENTS) if load_id not in done]
+    return [load_id for load_id in warehouse.loads(source) if load_id not in done]

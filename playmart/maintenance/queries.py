@@ -6,22 +6,38 @@ Each starts a scratch warehouse from the folder's staged rows, and then applies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import dimensions, facts, incremental
+from playmart.maintenance import backfill, dimensions, facts, incremental
 from playmart.plans import etl, staging, star
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
-from playmart.tables import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.tables import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
 from playmart.warehouse import Warehouse, new_load_id
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered log files to the stored fact, and count its rows per day before and after."""
+    """Add the delivered log files to the stored fact, and count its rows per day."""
     data = Dataset(spark, data_dir)
-    warehouse = _warehouse_with_fact(data)
+    warehouse = _warehouse_with(data, SONGPLAYS)
     incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
     return incremental.fact_growth(warehouse, incremental.extend_fact(warehouse))
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered catalog and log files to all five star tables, and count their gains."""
+    data = Dataset(spark, data_dir)
+    warehouse = _warehouse_with(data, *STAR_TABLES)
+    before = warehouse.row_counts(STAR_TABLES).withColumnRenamed("row_count", "rows_before")
+    staging.stage_catalog(warehouse, data.catalog_records, new_load_id())
+    incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
+    incremental.extend_star(warehouse)
+    return before.join(warehouse.row_counts(STAR_TABLES), "table_name").select(
+        "table_name",
+        "rows_before",
+        (F.col("row_count") - F.col("rows_before")).alias("rows_added"),
+        F.col("row_count").alias("rows_after"),
+    )
+
+
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals after the delivered log files, marking the days that had to be rewritten."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -70,10 +86,12 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays that the delivered catalog files identify."""
     data = Dataset(spark, data_dir)
-    warehouse, load_id = _warehouse_with_fact(data), new_load_id()
+    warehouse, load_id = _warehouse_with(data, SONGPLAYS), new_load_id()
     staging.stage_catalog(warehouse, data.catalog_records, load_id)
-    repaired = facts.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
-    return repaired.select("songplay_id", "start_time", "user_id", "session_id", "song_id", "artist_id")
+    repaired = backfill.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
+    return repaired.select(
+        "songplay_id", "start_time", "user_id", "session_id", "song_id", "artist_id"
+    )
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +132,14 @@ def _written(table: Table, rows: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
-def _warehouse_with_fact(data: Dataset) -> Warehouse:
+def _warehouse_with(data: Dataset, *star_tables: Table) -> Warehouse:
     warehouse, load_id = Warehouse.scratch(data.spark), new_load_id()
     run_together(
         data.spark,
         [
             lambda: warehouse.append(STAGING_EVENTS, data.events, load_id),
             lambda: warehouse.append(STAGING_SONGS, data.catalog, load_id),
-            lambda: etl.fill_star(warehouse, data.events, data.catalog, load_id, [SONGPLAYS]),
+            lambda: etl.fill_star(warehouse, data.events, data.catalog, load_id, star_tables),
         ],
     )
     return warehouse

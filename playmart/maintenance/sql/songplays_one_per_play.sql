@@ -1,6 +1,8 @@
 -- The id hashes the request as JSON, in which null fields are left out.
 WITH distinct_plays AS (
-    SELECT DISTINCT *, sha256(json_merge_patch('{}', to_json(struct_update(e, length := length::BIGINT)))) AS play_id
+    SELECT DISTINCT *,
+           sha256(json_merge_patch('{}', to_json(struct_update(e, length := length::BIGINT))))
+               AS play_id
     FROM staging_events AS e
     WHERE page = 'NextSong' AND ts IS NOT NULL AND sessionid IS NOT NULL
 )

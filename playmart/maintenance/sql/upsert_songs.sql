@@ -1,5 +1,6 @@
 WITH starting AS (
-    SELECT song_id, {'title': title, 'artist_id': artist_id, 'year': year, 'duration': duration} AS old
+    SELECT song_id,
+           {'title': title, 'artist_id': artist_id, 'year': year, 'duration': duration} AS old
     FROM build_songs
     QUALIFY row_number() OVER (
         PARTITION BY song_id
@@ -7,7 +8,8 @@ WITH starting AS (
                  artist_id DESC NULLS LAST
     ) = 1
 ), latest AS (
-    SELECT song_id, {'title': title, 'artist_id': artist_id, 'year': year, 'duration': duration} AS new
+    SELECT song_id,
+           {'title': title, 'artist_id': artist_id, 'year': year, 'duration': duration} AS new
     FROM delivered_songs
     WHERE song_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY landed_at DESC, file_path DESC) = 1

@@ -10,51 +10,66 @@ from playmart.plays import day_range, plays
 # What a week weighs against the one after it: the weekly shape changes slowly, the level fast.
 SHAPE_DECAY = 0.85
 LEVEL_DECAY = 0.4
+# The part of the shape that comes from an hour's own history, which is noisy.
+OWN_HISTORY_SHARE = 1 / 3
 
 
 def forecast_last_week(events: DataFrame) -> DataFrame:
     """The log's last 168 hours with their `actual` plays, those a `week_before`, and a `forecast`.
 
-    The forecast is a weekly shape times the recent level, from earlier weeks only. The shape averages
+    The forecast is a weekly shape times the recent level, from earlier weeks only. The shape blends
     each hour's own history with the smoother product of its hour of the day and its weekday.
     """
+    # These windows hold the 24 hours of a day and the 7 days of an hour, so in turn the whole week.
+    same_day = Window.partitionBy(clock.floor_div("test_hour", 24))
+    same_hour = Window.partitionBy(F.pmod("test_hour", 24))
+    hours = _hour_histories(events).withColumns(
+        {
+            "usual_of_day": F.avg("usual").over(same_day),
+            "recent_of_day": F.avg("recent").over(same_day),
+        }
+    )
+    usual_of_week = F.avg("usual_of_day").over(same_hour)
+    recent_of_week = F.avg("recent_of_day").over(same_hour)
+    weekday_factor = F.coalesce(F.try_divide("usual_of_day", usual_of_week), F.lit(1))
+    smooth = F.avg("usual").over(same_hour) * weekday_factor
+    shape = smooth + OWN_HISTORY_SHARE * (F.coalesce("usual", smooth) - smooth)
+    level = F.try_divide(recent_of_week, usual_of_week)
+    return hours.select(
+        clock.time_at("test_hour", "HOUR").alias("hour_start"),
+        "actual",
+        "week_before",
+        F.coalesce(shape * level, F.lit(0.0)).alias("forecast"),
+    )
+
+
+def _hour_histories(events: DataFrame) -> DataFrame:
+    """Each `test_hour` with its plays then and a week before, and two means over earlier weeks."""
     week = clock.HOURS_PER_WEEK
-    test = day_range(plays(events)).select(((F.col("last_day").cast("long") - 6) * 24).alias("test_start"))
+    test_start = (F.col("last_day").cast("long") + 1) * 24 - week
+    test = day_range(plays(events)).select(test_start.alias("test_start"))
     series = hourly_plays(events).withColumn("test_start", test.scalar())
     # Every hour of the test week gets a row, also if the log begins within that week.
-    blanks = test.withColumn("hour", F.explode(F.sequence("test_start", F.col("test_start") + week - 1)))
+    test_hours = F.sequence("test_start", F.col("test_start") + week - 1)
+    blanks = test.withColumn("hour", F.explode(test_hours))
+
     offset = F.col("hour") - F.col("test_start")
     weeks_ago = -clock.floor_div(offset, week)
-    is_history = (weeks_ago > 0) & F.col("plays").isNotNull()
-
-    def weighted(value: Column, decay: float) -> Column:
-        return F.sum(F.when(is_history, value * F.pow(F.lit(decay), weeks_ago)))
 
     def plays_of(week_no: int) -> Column:
         return F.coalesce(F.sum(F.when(weeks_ago == week_no, F.col("plays"))), F.lit(0))
 
-    count, one = F.col("plays"), F.lit(1)
-    cells = (
+    def earlier_mean(decay: float) -> Column:
+        weight = F.when(weeks_ago > 0, F.pow(F.lit(decay), weeks_ago))
+        return F.try_divide(F.sum(weight * F.col("plays")), F.sum(weight))
+
+    return (
         series.unionByName(blanks, allowMissingColumns=True)
         .groupBy((F.col("test_start") + F.pmod(offset, week)).alias("test_hour"))
         .agg(
             plays_of(0).alias("actual"),
             plays_of(1).alias("week_before"),
-            F.try_divide(weighted(count, SHAPE_DECAY), weighted(one, SHAPE_DECAY)).alias("usual"),
-            F.try_divide(weighted(count, LEVEL_DECAY), weighted(one, LEVEL_DECAY)).alias("recent"),
+            earlier_mean(SHAPE_DECAY).alias("usual"),
+            earlier_mean(LEVEL_DECAY).alias("recent"),
         )
     )
-    # These windows hold the 24 hours of a day and the 7 days of an hour, so in turn the whole week.
-    same_day = Window.partitionBy(clock.floor_div("test_hour", 24))
-    same_hour = Window.partitionBy(F.pmod("test_hour", 24))
-    by_day = cells.withColumns({f"{name}_of_day": F.avg(name).over(same_day) for name in ("usual", "recent")})
-    hour_mean, usual_mean = F.avg("usual").over(same_hour), F.avg("usual_of_day").over(same_hour)
-    smooth = hour_mean * F.coalesce(F.try_divide("usual_of_day", usual_mean), one)
-    shape = (F.coalesce("usual", smooth) + 2 * smooth) / 3
-    level = F.try_divide(F.avg("recent_of_day").over(same_hour), usual_mean)
-    return by_day.select(
-        clock.time_at("test_hour", "HOUR").alias("hour_start"),
-        "actual",
-        "week_before",
-        F.coalesce(shape * level, F.lit(0.0)).alias("forecast"),
-    )

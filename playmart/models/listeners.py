@@ -1,13 +1,12 @@
-"""Predicting who will lapse or subscribe, and dividing listeners into segments.
+"""Predicting which listeners will lapse, and which will subscribe.
 
-The predictions are tested on the last four weeks of the log. They are trained on earlier cut-offs,
-each with the four weeks after it as its outcome, so that nothing from the test period reaches a score.
+Predictions are made for the last four weeks of the log, so that they can be compared with what
+happened. The models learn from earlier cut-offs, each with the four weeks after it as its outcome.
+Nothing from the test period reaches a score.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,77 +19,53 @@ from playmart.plays import (
     UPGRADE_PAGE,
     day_range,
     has_play_key,
-    is_paid,
     listener_plays,
 )
-from playmart.scratch import cached, materialize
-from playmart.session import run_together
+from playmart.scratch import materialize
 
 HORIZON_DAYS = 28
 # How many days before the test period each training cut-off lies.
-TRAINING_LEADS = (28, 35, 42)
-HOURS_PER_QUARTER = 6
+TRAINING_LEADS = (28, 35, 42, 49, 56)
 
-_FEATURES = [
+LAPSE_FEATURES = [
     "idle",
-    "idle_in_own_gaps",
+    "missed_visits",
     "tenure",
     "visit_rate",
-    "days_in_week",
-    "days_in_month",
-    "plays_in_month",
+    "visits_in_week",
+    "visits_in_month",
     "plays_per_visit",
-    "paid_share",
-    "is_free",
-    "upgrade_views_in_month",
-    "upgrade_view_share",
-    "error_share",
+    "free_share",
 ]
+# Upgrades are rare, so they get only the few features that can be learned from so few.
+UPGRADE_FEATURES = ["views_per_play", "views_per_day", "missed_visits"]
 
 
 def predict_lapse(events: DataFrame) -> DataFrame:
-    """For everyone who played before the test period, whether they `lapsed` in it, and its `score`."""
-    return _predict(listener_snapshots(events), "lapsed")
+    """For everyone who played before the test period: whether they `lapsed`, and its `score`."""
+    return _predict(listener_snapshots(events), LAPSE_FEATURES, "lapsed")
 
 
 def predict_upgrade(events: DataFrame) -> DataFrame:
-    """For listeners who were last heard on the free level, whether they `upgraded`, and its `score`."""
-    return _predict(listener_snapshots(events).where("is_free"), "upgraded")
-
-
-def _predict(snapshots: DataFrame, outcome: str) -> DataFrame:
-    snapshots = materialize(snapshots)
-    tested, examples = snapshots.where(F.col("lead") == 0), snapshots.where(F.col("lead") > 0)
-    return with_probability(tested, examples, _FEATURES, outcome).select("user_id", outcome, "score")
+    """For listeners last heard on the free level: whether they `upgraded`, and its `score`."""
+    return _predict(listener_snapshots(events).where("is_free"), UPGRADE_FEATURES, "upgraded")
 
 
 def listener_snapshots(events: DataFrame) -> DataFrame:
-    """Each listener's habits before each cut-off, `lead` days ahead of the test, and what followed."""
-    page = F.col("page")
-    is_play = (page == PLAY_PAGE) & has_play_key()
+    """Each listener's habits before each cut-off, and what they did in the four weeks after it.
+
+    A cut-off lies `lead` days before the test period. Features are logarithms, and rates start from
+    small priors, so that one lucky day does not make a listener extreme.
+    """
+    last_day = day_range(listener_plays(events)).select("last_day").scalar()
     days = (
-        events.dropna(subset=["userid", "ts"])
-        .groupBy(F.col("userid").alias("user_id"), clock.day_number().alias("day"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(is_play).alias("plays"),
-            F.count_if(is_play & is_paid()).alias("paid_plays"),
-            F.count_if(page == UPGRADE_PAGE).alias("upgrade_views"),
-            F.count_if(page == SUBMIT_UPGRADE_PAGE).alias("upgrades"),
-            F.count_if(F.col("status") >= 400).alias("errors"),
-            F.max(F.when(is_play, F.col("ts"))).alias("last_play"),
-            F.max(F.when(is_play & ~F.col("level").eqNullSafe(FREE), F.col("ts"))).alias("last_other_play"),
-        )
-    )
-    test_start = day_range(listener_plays(events)).select(F.col("last_day") - HORIZON_DAYS + 1).scalar()
-    aged = (
-        days.withColumn("days_to_test", test_start - F.col("day"))
+        _daily_activity(events)
+        .withColumn("days_to_test", last_day - HORIZON_DAYS + 1 - F.col("day"))
         .withColumn("lead", F.explode(F.lit([0, *TRAINING_LEADS])))
-        .withColumn("age", F.col("days_to_test") - F.col("lead"))
     )
-    age, has_plays = F.col("age"), F.col("plays") > 0
-    is_past, in_month = age >= 1, age.between(1, HORIZON_DAYS)
-    is_outcome = age.between(1 - HORIZON_DAYS, 0)
+    age = F.col("days_to_test") - F.col("lead")
+    is_past, is_outcome = age >= 1, age.between(1 - HORIZON_DAYS, 0)
+    is_visit = is_past & (F.col("plays") > 0)
 
     def total(column: str, period: Column = is_past) -> Column:
         return F.sum(F.when(period, F.col(column)).otherwise(0))
@@ -98,68 +73,45 @@ def listener_snapshots(events: DataFrame) -> DataFrame:
     def latest(column: str) -> Column:
         return F.max(F.when(is_past, F.col(column)))
 
-    idle, tenure = (fold(F.when(is_past & has_plays, age)) for fold in (F.min, F.max))
-    visits = F.count_if(is_past & has_plays)
-    snapshots = aged.groupBy("user_id", "lead").agg(
+    idle, tenure = F.min(F.when(is_visit, age)), F.max(F.when(is_visit, age))
+    visits, views = F.count_if(is_visit), total("upgrade_views") + 0.5
+    visit_rate = visits / (tenure + 7)
+    snapshots = days.groupBy("user_id", "lead").agg(
         F.log(idle).alias("idle"),
-        F.log(idle * visits / tenure).alias("idle_in_own_gaps"),
+        F.log1p(idle * visit_rate).alias("missed_visits"),
         F.log(tenure).alias("tenure"),
-        F.log(visits / tenure).alias("visit_rate"),
-        F.log1p(F.count_if(age.between(1, 7) & has_plays)).alias("days_in_week"),
-        F.log1p(F.count_if(in_month & has_plays)).alias("days_in_month"),
-        F.log1p(total("plays", in_month)).alias("plays_in_month"),
+        F.log(visit_rate).alias("visit_rate"),
+        F.log1p(F.count_if(is_visit & (age <= 7))).alias("visits_in_week"),
+        F.log1p(F.count_if(is_visit & (age <= HORIZON_DAYS))).alias("visits_in_month"),
         F.log(F.try_divide(total("plays"), visits)).alias("plays_per_visit"),
-        F.try_divide(total("paid_plays"), total("plays")).alias("paid_share"),
-        (~latest("last_play").eqNullSafe(latest("last_other_play"))).alias("is_free"),
-        F.log1p(total("upgrade_views", in_month)).alias("upgrade_views_in_month"),
-        F.try_divide(total("upgrade_views"), total("requests")).alias("upgrade_view_share"),
-        F.try_divide(total("errors"), total("requests")).alias("error_share"),
+        F.try_divide(total("free_plays"), total("plays")).alias("free_share"),
+        F.log(views / (total("free_plays") + 40)).alias("views_per_play"),
+        F.log(views / (tenure + 7)).alias("views_per_day"),
+        (~latest("last_play").eqNullSafe(latest("last_unfree_play"))).alias("is_free"),
         (total("plays", is_outcome) == 0).alias("lapsed"),
         (total("upgrades", is_outcome) > 0).alias("upgraded"),
     )
     return snapshots.where(F.col("idle").isNotNull())
 
 
-def listener_segments(events: DataFrame, segments: int = 6, attempts: int = 3) -> DataFrame:
-    """Each listener's k-means `segment`, and their `distance` from its mean.
-
-    Listeners are described by the logarithm of their plays, their paid share and their share in each
-    quarter of the day, all standardized. The tightest of several `attempts` is kept.
-    """
-    quarter = clock.floor_div(clock.hour_of_day(), HOURS_PER_QUARTER)
-    shares = {"paid": is_paid(), **{f"quarter_{n}": quarter == n for n in range(24 // HOURS_PER_QUARTER)}}
-    features = ["volume", *shares]
-    habits = materialize(
-        listener_plays(events)
-        .groupBy(F.col("userid").alias("user_id"))
+def _daily_activity(events: DataFrame) -> DataFrame:
+    page, ts = F.col("page"), F.col("ts")
+    is_play, is_free = (page == PLAY_PAGE) & has_play_key(), F.col("level").eqNullSafe(FREE)
+    return (
+        events.dropna(subset=["userid", "ts"])
+        .groupBy(F.col("userid").alias("user_id"), clock.day_number().alias("day"))
         .agg(
-            F.count("*").alias("plays"),
-            F.log(F.count("*")).alias("volume"),
-            *((F.count_if(test) / F.count("*")).alias(name) for name, test in shares.items()),
+            F.count_if(is_play).alias("plays"),
+            F.count_if(is_play & is_free).alias("free_plays"),
+            F.count_if(page == UPGRADE_PAGE).alias("upgrade_views"),
+            F.count_if(page == SUBMIT_UPGRADE_PAGE).alias("upgrades"),
+            F.max(F.when(is_play, ts)).alias("last_play"),
+            F.max(F.when(is_play & ~is_free, ts)).alias("last_unfree_play"),
         )
     )
-    listeners, *moments = habits.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)
-    ).first()
-    standardized = [
-        (F.col(name) - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
-        for name, (mean, deviation) in zip(features, moments)
-    ]
-    points = habits.select("user_id", "plays", F.array(*standardized).alias("point"))
-
-    assigned = points.withColumn("segment", F.lit(0))
-    if listeners:
-        with cached(points.withColumn("features", array_to_vector("point"))) as vectors:
-            trainers = [
-                KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
-                for seed in range(attempts)
-            ]
-            models = run_together(events.sparkSession, [partial(trainer.fit, vectors) for trainer in trainers])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
-
-    axes = range(len(features))
-    means = assigned.groupBy("segment").agg(F.array(*(F.avg(F.col("point")[n]) for n in axes)).alias("mean"))
-    distance = F.sqrt(sum((F.col("point")[n] - F.col("mean")[n]) ** 2 for n in axes))
-    return assigned.join(F.broadcast(means), "segment").select(
-        "user_id", "plays", "segment", distance.alias("distance")
-    )
+
+
+def _predict(snapshots: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    snapshots = materialize(snapshots.select("user_id", "lead", outcome, *features))
+    tested, examples = snapshots.where(F.col("lead") == 0), snapshots.where(F.col("lead") > 0)
+    return with_probability(tested, examples, features, outcome).select("user_id", outcome, "score")

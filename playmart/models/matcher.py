@@ -17,55 +17,52 @@ _BRACKETED = r" ?[(\[][^)\]]*[)\]]"
 def score_later_labels(labels: DataFrame, catalog: DataFrame, cutoff: str) -> DataFrame:
     """Learn from the labels dated before `cutoff`, and give a `score` to each from then on.
 
-    `cutoff` is a UTC time such as "2025-03-01 00:00:00". The later labels' own verdicts are returned
-    for comparison, but never used.
+    `cutoff` is a UTC time such as "2025-03-01 00:00:00". The later labels' own verdicts are
+    returned for comparison, but never used.
     """
     compared = materialize(match_features(labels, catalog))
     is_later = F.col("reviewed_at") >= F.lit(cutoff).cast("timestamp_ntz")
     examples = compared.where(~is_later & F.col("is_match").isNotNull())
     features = [name for name in compared.columns if name not in labels.columns]
-    scored = with_probability(compared.where(is_later), examples, features, "is_match", penalty=0.002)
-    return scored.select("label_id", "is_match", "score", (F.col("score") >= 0.5).alias("predicted"))
+    scored = with_probability(
+        compared.where(is_later), examples, features, "is_match", penalty=0.002
+    )
+    return scored.select(
+        "label_id", "is_match", "score", (F.col("score") >= 0.5).alias("predicted")
+    )
 
 
 def match_features(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per label, with how well it agrees with the most similar version of its song."""
-    versions = (
-        catalog.select("song_id", "title", "artist_name", "duration")
-        .distinct()
-        .select("song_id", fold("title").alias("title"), fold("artist_name").alias("artist_name"), "duration")
-    )
-    pairs = skew_join(labels, versions, ["song_id"], "left").withColumns(
-        {"song": fold("song"), "artist": fold("artist")}
+    versions = catalog.select("song_id", "title", "artist_name", "duration").distinct()
+    pairs = skew_join(labels, versions, ["song_id"], "left")
+    folded = pairs.withColumns(
+        {text: fold(text) for text in ("song", "artist", "title", "artist_name")}
     )
-    song, title, artist, name = (F.col(column) for column in ("song", "title", "artist", "artist_name"))
+
+    song, title = F.col("song"), F.col("title")
     bare_song, bare_title = (F.regexp_replace(text, _BRACKETED, "") for text in (song, title))
+    artist, name = F.col("artist"), F.col("artist_name")
+    # Clients add guests and bands after a name.
+    extends_name = artist.startswith(name) | name.startswith(artist)
     apart = F.abs(F.col("length") - F.col("duration")).cast("double")
-    likeness = pairs.withColumns(
-        {
-            "title_likeness": _likeness(song, title),
-            "bare_title_likeness": _likeness(bare_song, bare_title),
-            # Clients add guests and bands after a name.
-            "artist_likeness": F.when(artist.startswith(name) | name.startswith(artist), 1.0).otherwise(
-                _likeness(artist, name)
-            ),
-            "nearness": 1 - F.least(apart / FAR_APART_SECONDS, F.lit(1.0)),
-            "lacks_length": apart.isNull().cast("double"),
-        }
-    )
+    measures = {
+        "title_likeness": _likeness(song, title),
+        "bare_title_likeness": _likeness(bare_song, bare_title),
+        "artist_likeness": F.when(extends_name, 1.0).otherwise(_likeness(artist, name)),
+        "nearness": 1 - F.least(apart / FAR_APART_SECONDS, F.lit(1.0)),
+        "lacks_length": apart.isNull().cast("double"),
+    }
     names_agree = F.least("bare_title_likeness", "artist_likeness") ** 2
     features = F.struct(
         (names_agree * F.col("nearness")).alias("all_agree"),
         (names_agree * F.col("title_likeness") * F.col("lacks_length")).alias("names_alone_agree"),
         names_agree.alias("names_agree"),
-        "title_likeness",
-        "bare_title_likeness",
-        "artist_likeness",
-        "nearness",
-        "lacks_length",
+        *measures,
     )
     kept = ["label_id", "reviewed_at", "is_match"]
-    return likeness.groupBy(*kept).agg(F.max(features).alias("best")).select(*kept, "best.*")
+    best = folded.withColumns(measures).groupBy(*kept).agg(F.max(features).alias("best"))
+    return best.select(*kept, "best.*")
 
 
 def _likeness(one: Column, another: Column) -> Column:

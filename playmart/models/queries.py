@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.models import forecast, listeners, matcher, tastes
+from playmart.models import forecast, listeners, matcher, recommender, segments, tastes
 from playmart.sources.dataset import Dataset
 
 
@@ -18,7 +18,7 @@ def predict_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of listeners, by volume, level and time of day."""
-    return listeners.listener_segments(Dataset(spark, data_dir).events)
+    return segments.listener_segments(Dataset(spark, data_dir).events)
 
 
 def forecast_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def learned_catalog_match(
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unheard songs for each listener, learned without the log's last two weeks."""
     data = Dataset(spark, data_dir)
-    return tastes.recommend_songs(tastes.plays_before_hold_out(data.events, data.catalog))
+    return recommender.recommend_songs(recommender.plays_before_hold_out(data.events, data.catalog))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:

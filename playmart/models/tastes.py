@@ -1,22 +1,17 @@
-"""Scenes of artists, vectors for songs, and recommendations, all from what is played together."""
+"""Scenes of artists and vectors for songs, learned from what is played one after the other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sequences import steps
-from playmart.functions import clock
+from playmart.functions import vectors
 from playmart.operators import graphs
 from playmart.operators.joins import skew_join
-from playmart.operators.ordered import first_free_positions, top_k, with_overall_position
-from playmart.plays import LOGGED_SONG, SESSION, day_range, listener_plays, listings, with_song_id
+from playmart.plays import LOGGED_SONG, listener_plays, listings, with_song_id
 from playmart.scratch import materialize
 
+# How many plays before and after a song count as its company.
 CONTEXT_PLAYS = 3
-HELD_OUT_DAYS = 14
-POPULARITY_HALF_LIFE_DAYS = 7
-SCENES_PER_LISTENER = 3
-# Every listener is treated as having heard this many songs of general popularity.
-PRIOR_SONGS = 5
 
 
 def artist_links(played: DataFrame, artist: str) -> DataFrame:
@@ -31,20 +26,22 @@ def artist_links(played: DataFrame, artist: str) -> DataFrame:
 
 
 def artist_scenes(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each linked catalog artist's scene, which is named after its best connected artist.
+    """The scene of each catalog artist who is ever played next to another.
 
-    `links` counts the pairs of listener and other artist through which an artist is connected.
+    `links` sums the weights of an artist's edges. A scene's id is that of its best linked artist.
     """
     identified = listings(catalog).where(F.col("artist_id").isNotNull())
     lookup = identified.groupBy(*LOGGED_SONG).agg(F.min("artist_id").alias("artist_id"))
     played = skew_join(listener_plays(events), lookup, LOGGED_SONG)
-    members = graphs.communities(artist_links(played, "artist_id"))
+    members = graphs.communities(artist_links(played, "artist_id")).withColumnsRenamed(
+        {"node": "artist_id", "strength": "links"}
+    )
     scenes = members.groupBy("community").agg(
-        F.min(F.struct(-F.col("strength"), "node"))["node"].alias("community_id"),
+        F.min(F.struct(-F.col("links"), "artist_id"))["artist_id"].alias("community_id"),
         F.count("*").alias("community_size"),
     )
     return skew_join(members, scenes, ["community"]).select(
-        F.col("node").alias("artist_id"), "community_id", "community_size", F.col("strength").alias("links")
+        "artist_id", "community_id", "community_size", "links"
     )
 
 
@@ -57,81 +54,23 @@ def song_embeddings(events: DataFrame, catalog: DataFrame, dimensions: int = 32)
     moves = steps(with_song_id(listener_plays(events), catalog), "song_id", CONTEXT_PLAYS)
     edges = graphs.undirected(moves.withColumn("weight", F.lit(1)))
     learned = graphs.spectral_vectors(edges.withColumn("weight", F.log1p("weight")), dimensions)
+    songs = materialize(
+        catalog.where(F.col("song_id").isNotNull())
+        .groupBy("song_id")
+        .agg(F.min("artist_id").alias("artist_id"))
+        .join(learned.toDF("song_id", "vector"), "song_id", "left")
+    )
 
-    artists = catalog.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
-    songs = materialize(artists.join(learned.toDF("song_id", "vector"), "song_id", "left"))
     is_learned = F.col("vector").isNotNull()
-    sums = F.expr(f"array({', '.join(f'sum(vector[{axis}])' for axis in range(dimensions))})")
-    by_artist = graphs.with_unit_length(
-        songs.where(is_learned).groupBy("artist_id").agg(sums.alias("fallback")), "fallback"
+    artist_sums = (
+        songs.where(is_learned)
+        .groupBy("artist_id")
+        .agg(vectors.vector_sum("vector", dimensions).alias("fallback"))
     )
-    return skew_join(songs, by_artist, ["artist_id"], "left").select(
+    fallbacks = vectors.with_unit_length(artist_sums, "fallback")
+    source = F.when(is_learned, "plays").when(F.col("fallback").isNotNull(), "artist")
+    return skew_join(songs, fallbacks, ["artist_id"], "left").select(
         "song_id",
         F.coalesce("vector", "fallback").cast("array<float>").alias("vector"),
-        F.when(is_learned, "plays").when(F.col("fallback").isNotNull(), "artist").alias("learned_from"),
-    )
-
-
-def plays_before_hold_out(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog plays before the last two weeks, which are kept back to test recommendations."""
-    played = materialize(with_song_id(listener_plays(events), catalog).select(*SESSION, "ts", "song_id", "artist"))
-    last_day = day_range(played).first().last_day
-    return played.where(clock.day_number() <= F.lit(last_day).cast("int") - HELD_OUT_DAYS)
-
-
-def recommend_songs(played: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` best songs for each listener of `played` among those that they have not played.
-
-    Songs stand on shelves, ordered by recent listeners: one shelf per scene of artists, and one with
-    every song. A song's `score` is the chance of picking its shelf, by the listener's history, times
-    its share of that shelf. Only the first unheard songs of a listener's few shelves are looked at,
-    and the shelf of every song guarantees `k` of them for as long as any are left.
-    """
-    scenes = graphs.communities(artist_links(played, "artist"), sweeps=5)
-    heard = materialize(
-        played.groupBy("userid", "song_id").agg(F.max("ts").alias("last_ts"), F.min("artist").alias("artist"))
-    )
-    places = _shelve(heard, scenes.select(F.col("node").alias("artist"), "community"))
-    shelves = places.groupBy("shelf").agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("weight").alias("shelf_weight")
-    )
-    taken = materialize(skew_join(heard, places, ["song_id"]).select("userid", "shelf", "position"))
-
-    is_general = F.col("shelf.is_general")
-    interest = taken.groupBy("userid", "shelf").agg(F.count("*").alias("songs"))
-    favourites = top_k(interest, ["userid"], [is_general.desc(), F.desc("songs"), "shelf"], SCENES_PER_LISTENER + 1)
-    songs_heard = F.max("songs").over(Window.partitionBy("userid"))
-    chance = F.when(is_general, PRIOR_SONGS).otherwise(F.col("songs")) / (songs_heard + PRIOR_SONGS)
-    browsed = materialize(
-        skew_join(favourites.select("userid", "shelf", chance.alias("chance")), shelves, ["shelf"], keys_from=taken)
-    )
-
-    keys = ["userid", "shelf"]
-    on_browsed = skew_join(taken, browsed.select(*keys), keys, "left_semi")
-    unheard = materialize(first_free_positions(browsed, on_browsed, keys, k).join(browsed, keys))
-    offers = skew_join(unheard, places.select(F.col("position").alias("free"), "song_id", "weight"), ["free"])
-    scores = offers.groupBy(F.col("userid").alias("user_id"), "song_id").agg(
-        F.sum(F.col("chance") * F.col("weight") / F.col("shelf_weight")).alias("score")
-    )
-    best = top_k(scores, ["user_id"], [F.desc("score"), "song_id"], k)
-    return best.select("user_id", "position", "song_id", "score")
-
-
-def _shelve(heard: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Each song's `shelf`, `weight` and `position`, which runs on from one shelf to the next."""
-    days_ago = (heard.agg(F.max("last_ts")).scalar() - F.col("last_ts")) / clock.MILLIS_PER_DAY
-    # Whole numbers add up to the same total in any order, and the 1 keeps old songs above nothing.
-    recency = (F.pow(0.5, days_ago / POPULARITY_HALF_LIFE_DAYS) * 10_000).cast("long") + 1
-    songs = (
-        heard.withColumn("recency", recency)
-        .groupBy("song_id")
-        .agg(F.sum("recency").alias("weight"), F.min("artist").alias("artist"))
-    )
-    shelves = F.array(
-        F.struct(F.lit(True).alias("is_general"), F.lit(0).cast("long").alias("scene")),
-        F.struct(F.lit(False).alias("is_general"), F.coalesce("community", F.xxhash64("artist")).alias("scene")),
-    )
-    shelved = skew_join(songs, scenes, ["artist"], "left", keys_from=heard).select(
-        F.explode(shelves).alias("shelf"), "song_id", "weight"
+        source.alias("learned_from"),
     )
-    return materialize(with_overall_position(shelved, ["shelf", F.desc("weight"), "song_id"]))

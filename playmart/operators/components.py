@@ -10,8 +10,8 @@ from playmart.scratch import Scratch, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, its least node, for the nodes of the undirected edges `src`, `dst`.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). The passes grow with
-    the logarithm of a chain's length, and no node's neighbours are ever gathered in one task.
+    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). The passes grow
+    with the logarithm of a chain's length, and no node's neighbours are ever gathered in one task.
     Nodes that only link to themselves are left out.
     """
     with Scratch(edges.sparkSession) as scratch:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = scratch.store(links.distinct())
         while not _is_star_forest(links):
             links = scratch.store(_small_star(scratch.store(_large_star(links))))
-        members = links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
+        members = links.select(
+            F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")
+        )
         return materialize(members.distinct())
 
 

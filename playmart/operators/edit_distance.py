@@ -1,8 +1,8 @@
 """Joining texts that are a few edits apart, without comparing all pairs.
 
 This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2012). If two texts are at
-most k edits apart and one is cut into k + 1 pieces, the other contains one piece unchanged, at nearly
-the same place. Only texts that share such a piece are compared, and no match is missed.
+most k edits apart and one is cut into k + 1 pieces, the other contains one piece unchanged, at
+nearly the same place. Only texts that share such a piece are compared, and no match is missed.
 """
 
 from collections.abc import Sequence

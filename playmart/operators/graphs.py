@@ -1,10 +1,9 @@
 """Algorithms that pass values along the weighted edges `src`, `dst`, `weight` of a graph.
 
-Every step is a join and an aggregation that combines before the shuffle. Each is stored in the shared
-folder, so losing an executor costs one step at most.
+Every step is a join and an aggregation that combines before the shuffle. Each is stored in the
+shared folder, so losing an executor costs one step at most.
 """
 
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions import vectors
 from playmart.operators.joins import skew_join
 from playmart.scratch import Scratch, cached, materialize
 
@@ -23,7 +23,7 @@ MOVING_PERCENT = 80
 
 @dataclass(frozen=True)
 class _Graph:
-    """`nodes` with their `outflow` and `chunks`, and their edges in lists of bounded length.
+    """`nodes` with their `outflow` and number of `chunks`, and their edges in those chunks.
 
     A hub's edges make many chunks, each of which gets its own copy of what the hub sends.
     """
@@ -35,30 +35,31 @@ class _Graph:
     def send(self, states: DataFrame, *values: str) -> DataFrame:
         """A row per edge with its target `node`, its `weight` and the sender's `values`.
 
-        Each node also gets a row from itself, the only one with `outflow` and `chunks` but no weight.
+        Each node also gets a row from itself, which has its `outflow` and `chunks` but no weight.
         """
-        copies = states.select(
-            "node", *values, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-        )
+        chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+        copies = states.select("node", chunk.alias("chunk"), *values)
         sent = self.chunks.join(copies, ["node", "chunk"]).select(F.inline("edges"), *values)
-        return sent.unionByName(states.select(*self.nodes.columns, *values), allowMissingColumns=True)
+        own = states.select(*self.nodes.columns, *values)
+        return sent.unionByName(own, allowMissingColumns=True)
 
     def gather(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
-        """The next stored state: the columns of `nodes`, and `aggregates` of each node's messages."""
-        fixed = [F.max(name).alias(name) for name in ("outflow", "chunks")]
-        return self.scratch.store(messages.groupBy("node").agg(*fixed, *aggregates))
+        """The next state, stored: the columns of `nodes` and `aggregates` of their messages."""
+        return self.scratch.store(messages.groupBy("node").agg(*_own_columns(), *aggregates))
+
+
+def _own_columns() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("outflow", "chunks")]
 
 
 @contextmanager
 def _graph(edges: DataFrame) -> Iterator[_Graph]:
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.store(edges)
-        ends = F.array(
-            F.struct(F.col("src").alias("node"), "weight"),
-            F.struct(F.col("dst").alias("node"), F.lit(None).alias("weight")),
-        )
+        edges = scratch.store(edges.withColumnRenamed("src", "node"))
+        targets = edges.select(F.col("dst").alias("node"), F.lit(None).alias("weight"))
         nodes = scratch.store(
-            edges.select(F.inline(ends))
+            edges.select("node", "weight")
+            .union(targets)
             .groupBy("node")
             .agg(
                 F.sum("weight").alias("outflow"),
@@ -66,21 +67,19 @@ def _graph(edges: DataFrame) -> Iterator[_Graph]:
             )
         )
         chunks = (
-            skew_join(edges.withColumnRenamed("src", "node"), nodes, ["node"])
+            skew_join(edges, nodes, ["node"])
             .groupBy("node", F.pmod(F.xxhash64("dst"), F.col("chunks")).alias("chunk"))
             .agg(F.collect_list(F.struct(F.col("dst").alias("node"), "weight")).alias("edges"))
         )
-        # The cache keeps its partitioning, so the steps shuffle nodes but never edges.
+        # The cache keeps its partitioning, so the steps never shuffle the chunks again.
         with cached(chunks) as chunks:
             yield _Graph(scratch, nodes, chunks)
 
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Every edge in both directions. Weights of edges between the same two nodes add up."""
-    both_ways = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    directed = edges.select(F.inline(both_ways), "weight")
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    directed = edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), "weight")
     return directed.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
@@ -92,10 +91,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     with _graph(edges) as graph:
         node_count = graph.nodes.count()
         scores = graph.nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+        rate = F.col("score") / F.col("outflow")
+        inflow = F.coalesce(F.sum(F.col("rate") * F.col("weight")), F.lit(0.0)).alias("inflow")
         for _ in range(iterations if node_count else 0):
-            sent = graph.send(scores.withColumn("rate", F.col("score") / F.col("outflow")), "rate")
-            inflow = F.coalesce(F.sum(F.col("rate") * F.col("weight")), F.lit(0.0))
-            received = graph.gather(sent, inflow.alias("inflow"))
+            received = graph.gather(graph.send(scores.withColumn("rate", rate), "rate"), inflow)
             stranded = 1 - received.agg(F.sum("inflow")).first()[0]
             even_part = (1 - damping + damping * stranded) / node_count
             scores = received.withColumn("score", even_part + damping * F.col("inflow"))
@@ -111,80 +110,63 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     with _graph(edges) as graph:
         all_weight = graph.nodes.agg(F.sum("outflow")).first()[0]
+        strengths = graph.nodes.select("node", F.col("outflow").alias("strength"))
+        is_home = F.col("outflow").isNotNull()
+        volume_of_others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+        gain = F.col("weight") - F.col("strength") * (volume_of_others / all_weight)
+
         states = graph.nodes.withColumn("community", F.xxhash64("node"))
         for sweep in range(sweeps if all_weight else 0):
-            volumes = states.groupBy("community").agg(F.sum("outflow").alias("volume"))
-            sent = graph.send(skew_join(states, volumes, ["community"]), "community", "volume")
-            options = sent.groupBy("node", "community", "volume").agg(
-                F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-                F.max("outflow").alias("outflow"),
-                F.max("chunks").alias("chunks"),
-            )
-            is_home = F.col("outflow").isNotNull()
-            options = skew_join(
-                options, graph.nodes.select("node", F.col("outflow").alias("strength")), ["node"]
-            )
-            others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-            gain = F.col("weight") - F.col("strength") * (others / all_weight)
+            options = skew_join(_community_options(graph, states), strengths, ["node"])
             may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 100) < MOVING_PERCENT
             best = F.max(F.when(is_home | may_move, F.struct(gain, is_home, "community")))
             states = graph.gather(options, best["community"].alias("community"))
         return materialize(states.select("node", "community", F.col("outflow").alias("strength")))
 
 
+def _community_options(graph: _Graph, states: DataFrame) -> DataFrame:
+    """Each node's own and neighbouring communities, with their `volume` and its `weight` there."""
+    volumes = states.groupBy("community").agg(F.sum("outflow").alias("volume"))
+    sent = graph.send(skew_join(states, volumes, ["community"]), "community", "volume")
+    weight = F.coalesce(F.sum("weight"), F.lit(0)).alias("weight")
+    return sent.groupBy("node", "community", "volume").agg(weight, *_own_columns())
+
+
 def spectral_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
     """`node` and a `vector` of length 1, for edges that are given in both directions.
 
-    Approximates the leading eigenvectors of the regularized, degree-normalized adjacency matrix by a
-    randomized power method (Halko, Martinsson and Tropp 2011; Qin and Rohe 2013). Nodes with similar
-    neighbourhoods get similar directions. Only a square matrix of `dimensions` is ever collected.
+    Approximates the leading eigenvectors of the regularized, degree-normalized adjacency matrix by
+    a randomized power method (Halko, Martinsson and Tropp 2011; Qin and Rohe 2013). Nodes with
+    similar neighbourhoods get similar directions. Only one small square matrix is ever collected.
     """
-    axes = range(dimensions)
     with _graph(edges) as graph:
         mean_degree = graph.nodes.agg(F.avg("outflow")).first()[0] or 0.0
-        damping = F.lit(1) / F.sqrt(F.col("outflow") + mean_degree)
-        signs = F.expr(f"transform(sequence(1, {dimensions}), axis -> sign(xxhash64(axis, node)))")
-        states = graph.nodes.withColumn("vector", _scaled(signs, F.sqrt("outflow")))
-        sums = F.expr(f"array({', '.join(f'sum(weight * sent[{axis}])' for axis in axes)})")
+        damped = vectors.scaled("vector", 1 / F.sqrt(F.col("outflow") + mean_degree))
+        received = vectors.vector_sum("vector", dimensions, "weight").alias("vector")
+        axes = F.sequence(F.lit(1), F.lit(dimensions))
+        signs = F.transform(axes, lambda axis: F.signum(F.xxhash64(axis, "node")))
+
+        states = graph.nodes.withColumn("vector", vectors.scaled(signs, F.sqrt("outflow")))
         for _ in range(steps):
             before = states
-            sent = graph.send(states.withColumn("sent", _scaled(F.col("vector"), damping)), "sent")
-            states = graph.gather(sent, sums.alias("vector"))
-            states = states.withColumn("vector", _scaled(F.col("vector"), damping))
+            sent = graph.send(states.withColumn("vector", damped), "vector")
+            states = graph.gather(sent, received).withColumn("vector", damped)
         # Whitening the last step's input weights each direction by its eigenvalue, just once.
-        rotation = F.from_json(F.lit(json.dumps(_whitening(before, dimensions))), "array<array<double>>")
-        rotated = F.transform(rotation, lambda row: dot(row, F.col("vector")))
-        vectors = graph.scratch.store(states.select("node", rotated.alias("vector")))
-        return materialize(with_unit_length(vectors, "vector"))
-
-
-def dot(one: Column, another: Column) -> Column:
-    return F.aggregate(F.zip_with(one, another, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-
-def with_unit_length(rows: DataFrame, vector: str) -> DataFrame:
-    """Scales the array column `vector` to length 1. A zero vector stays as it is."""
-    length = F.sqrt(dot(F.col(vector), F.col(vector)))
-    factor = F.coalesce(F.try_divide(F.lit(1.0), length), F.lit(0.0))
-    scaled = rows.withColumn("_factor", factor).withColumn(vector, _scaled(F.col(vector), F.col("_factor")))
-    return scaled.drop("_factor")
-
-
-def _scaled(vector: Column, factor: Column) -> Column:
-    return F.transform(vector, lambda value: value * factor)
+        rotated = vectors.multiplied(_whitening(before, dimensions), "vector")
+        final = graph.scratch.store(states.select("node", rotated.alias("vector")))
+        return materialize(vectors.with_unit_length(final, "vector"))
 
 
-def _whitening(states: DataFrame, dimensions: int) -> list[list[float]]:
-    """The matrix whose rows turn the components of `vector` into orthonormal ones."""
+def _whitening(states: DataFrame, dimensions: int) -> np.ndarray:
+    """The matrix that turns the components of `vector` into orthonormal ones, strongest first."""
     products = (
         states.select("vector", F.posexplode("vector").alias("axis", "value"))
         .groupBy("axis")
-        .agg(*(F.expr(f"sum(value * vector[{axis}])") for axis in range(dimensions)))
+        .agg(vectors.vector_sum("vector", dimensions, "value"))
     )
     gram = np.zeros((dimensions, dimensions))
-    for axis, *row in products.collect():
+    for axis, row in products.collect():
         gram[axis] = row
     values, directions = np.linalg.eigh(gram)
-    is_real = values > 1e-12 * values.max()
-    scales = np.where(is_real, 1 / np.sqrt(np.where(is_real, values, 1)), 0)
-    return (directions * scales).T[::-1].tolist()
+    values[values <= 1e-12 * values.max()] = np.inf
+    return (directions / np.sqrt(values)).T[::-1]

@@ -1,12 +1,13 @@
 """Exact nearest neighbours by Jaccard similarity, for items that occur together in groups.
 
-Pairing up a group's items costs the square of its size, so groups are treated by size:
+Pairing up a group's items costs the square of its size, so groups are treated by size.
 
-- The few giant groups are never paired up. Each item carries one bit per giant, and two items' shared
-  giants are read off their bits. Among the items that share nothing but a given set of giants with
-  an item, the rarest are the most similar, so k + 1 of them per set are all that can matter.
-- Every other group is cut into tiles of bounded size, which are counted in parallel and summed before
-  the shuffle. Items that occur in one group only cannot qualify, and are left out.
+The few giant groups are never paired up. Each item carries one bit per giant, and two items' shared
+giants are read off their bits. Among the items that share nothing but a given set of giants with an
+item, the rarest are the most similar, so k + 1 of them per set are all that can matter.
+
+Every other group is cut into tiles of bounded size, which are counted in parallel and summed before
+the shuffle. Items that occur in one group only cannot qualify, and are left out.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import shuffle_partitions, skew_join
 from playmart.operators.ordered import top_k
 from playmart.scratch import materialize
 
@@ -29,28 +30,24 @@ def nearest_by_jaccard(
 ) -> DataFrame:
     """For each `item`, the `k` most similar among those that share at least two groups with it.
 
-    Returns `item`, `position`, `other`, `shared` and `similarity`, the shared groups over the groups
-    that hold either. Ties go to the least `other`. Repeated rows do not count, and none may be null.
+    Returns `item`, `position`, `other`, `shared` and `similarity`, the shared groups over the
+    groups that hold either. Ties go to the least `other`. Repeated rows do not count, and no value
+    may be null.
     """
     group = list(group)
     members = materialize(rows.select(*group, F.col(item).alias("item")).distinct())
     large = materialize(members.groupBy(*group).count().where(F.col("count") > tile_size))
     giants = large.orderBy(F.desc("count"), *group).select(*group).take(MAX_GIANTS)
     giant_bit = _giant_bit(group, giants)
+    items = materialize(_coded_items(members, giant_bit))
 
-    # Pairs are counted on a numeric code: a unique number, followed by the item's giant bits.
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("groups"), F.bit_or(giant_bit).alias("giants"))
-        .where(F.col("groups") >= MIN_SHARED)
-        .withColumn("code", F.shiftleft(F.monotonically_increasing_id(), MAX_GIANTS) + F.col("giants"))
-    )
     ordinary = members.where(giant_bit == 0)
     coded = skew_join(ordinary, items.select("item", "code"), ["item"])
     sized = skew_join(coded, large, group, "left", keys_from=ordinary)
     meetings = _tile_meetings(sized, group, tile_size).withColumn("groups", F.lit(1))
     if len(giants) >= MIN_SHARED:
-        meetings = meetings.union(_giant_candidates(items, len(giants), k).withColumn("groups", F.lit(0)))
+        candidates = _giant_candidates(items, len(giants), k)
+        meetings = meetings.union(candidates.withColumn("groups", F.lit(0)))
 
     shared_giants = F.bit_count(F.col("low").bitwiseAND(F.col("high")) % (1 << MAX_GIANTS))
     pairs = materialize(
@@ -58,17 +55,7 @@ def nearest_by_jaccard(
         .agg((F.sum("groups") + shared_giants).alias("shared"))
         .where(F.col("shared") >= MIN_SHARED)
     )
-    named = pairs
-    for side in ("low", "high"):
-        details = items.select(F.col("code").alias(side), F.struct("item", "groups").alias(f"{side}_item"))
-        named = skew_join(named, details, [side], keys_from=pairs)
-    either = F.col("low_item.groups") + F.col("high_item.groups") - F.col("shared")
-    directions = F.array(
-        F.struct(F.col("low_item.item").alias("item"), F.col("high_item.item").alias("other")),
-        F.struct(F.col("high_item.item").alias("item"), F.col("low_item.item").alias("other")),
-    )
-    scored = named.select(F.inline(directions), "shared", (F.col("shared") / either).alias("similarity"))
-    nearest = top_k(scored, ["item"], [F.desc("similarity"), "other"], k)
+    nearest = top_k(_similarities(pairs, items), ["item"], [F.desc("similarity"), "other"], k)
     return nearest.select("item", "position", "other", "shared", "similarity")
 
 
@@ -81,25 +68,40 @@ def _giant_bit(group: list[str], giants: Sequence[Sequence]) -> Column:
     return F.coalesce(*bits, F.lit(0))
 
 
+def _coded_items(members: DataFrame, giant_bit: Column) -> DataFrame:
+    """Each item with its number of `groups` and a `code`: a unique number, then its giant bits."""
+    code = F.shiftleft(F.monotonically_increasing_id(), MAX_GIANTS) + F.col("giants")
+    return (
+        members.groupBy("item")
+        .agg(F.count("*").alias("groups"), F.bit_or(giant_bit).alias("giants"))
+        .where(F.col("groups") >= MIN_SHARED)
+        .withColumn("code", code)
+    )
+
+
 def _tile_meetings(members: DataFrame, group: list[str], tile_size: int) -> DataFrame:
-    """`low` and `high` codes, once for each group in which two items meet."""
-    strips = (
+    """`low` and `high` codes, once for each group in which two items meet.
+
+    A group is cut into strips of about `tile_size` items. A tile is one strip, or a pair of them.
+    """
+    strips = materialize(
         members.withColumn("strips", F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1)))
         .groupBy(*group, "strips", F.pmod(F.xxhash64("code"), F.col("strips")).alias("strip"))
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .where((F.size("codes") > 1) | (F.col("strips") > 1))
     )
-    strips = materialize(strips.where((F.size("codes") > 1) | (F.col("strips") > 1)))
     # Tiles are small but their work is not, so they are spread by hand and not by their bytes.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members)
 
+    higher_codes = F.slice("codes", F.col("index") + 2, F.size("codes"))
     within_strip = (
         strips.repartition(tasks, *group, "strip")
         .select("codes", F.posexplode("codes").alias("index", "low"))
-        .select("low", F.explode(F.slice("codes", F.col("index") + 2, F.size("codes"))).alias("high"))
+        .select("low", F.explode(higher_codes).alias("high"))
     )
-    later = strips.where(F.col("strip") > 0)
     across_strips = (
-        later.select(
+        strips.where(F.col("strip") > 0)
+        .select(
             *group,
             F.col("strip").alias("later_strip"),
             F.col("codes").alias("later_codes"),
@@ -110,23 +112,42 @@ def _tile_meetings(members: DataFrame, group: list[str], tile_size: int) -> Data
         .select("later_codes", F.explode("codes").alias("one"))
         .select("one", F.explode("later_codes").alias("another"))
     )
-    return within_strip.union(_ordered(across_strips))
+    return within_strip.union(_low_and_high(across_strips))
 
 
 def _giant_candidates(items: DataFrame, giant_count: int, k: int) -> DataFrame:
     """Pairs each item with the rarest items of every set of giants that it is in."""
     subsets = [bits for bits in range(1 << giant_count) if bits.bit_count() >= MIN_SHARED]
-    holders = items.withColumn("subset", F.explode(F.lit(subsets))).where(
-        F.col("giants").bitwiseAND(F.col("subset")) == F.col("subset")
+    holders = (
+        items.where(F.bit_count("giants") >= MIN_SHARED)
+        .withColumn("subset", F.explode(F.lit(subsets)))
+        .where(F.col("giants").bitwiseAND(F.col("subset")) == F.col("subset"))
     )
     rarest = top_k(holders, ["subset"], ["groups", "item"], k + 1)
     candidates = holders.select("subset", F.col("code").alias("one")).join(
         F.broadcast(rarest.select("subset", F.col("code").alias("another"))), "subset"
     )
-    return _ordered(candidates.where(F.col("one") != F.col("another")))
+    return _low_and_high(candidates.where(F.col("one") != F.col("another")))
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
+def _low_and_high(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         F.least("one", "another").alias("low"), F.greatest("one", "another").alias("high")
     )
+
+
+def _similarities(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The coded pairs as `item` and `other`, in both directions, with their `similarity`."""
+    named = pairs
+    for side in ("low", "high"):
+        details = items.select("code", "item", "groups").toDF(
+            side, f"{side}_item", f"{side}_groups"
+        )
+        named = skew_join(named, details, [side], keys_from=pairs)
+    either = F.col("low_groups") + F.col("high_groups") - F.col("shared")
+    directions = [
+        F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
+        for item, other in [("low_item", "high_item"), ("high_item", "low_item")]
+    ]
+    similarity = (F.col("shared") / either).alias("similarity")
+    return named.select(F.inline(F.array(*directions)), "shared", similarity)

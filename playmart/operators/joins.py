@@ -1,4 +1,4 @@
-"""An equi-join for a large left side in which a few keys hold much of the data."""
+"""Joining and subtracting tables in which a few keys or rows make up much of the data."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.02
+COPIES_PER_CHUNK = 100_000
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 _SALT = "_salt"
@@ -54,10 +55,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """How many tasks each hot key needs, by the hash of the key.
 
-    A key is hot if it would fill over half a shuffle partition, which bounds the result by twice the
-    number of partitions. The sample only steers rows to tasks; it never changes a result.
+    A key is hot if it would fill over half a shuffle partition, which bounds the result by twice
+    the number of partitions. The sample only steers rows to tasks; it never changes a result.
     """
-    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 2 * shuffle_partitions(rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -71,3 +72,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     (_, total), *candidates = largest
     tasks = {key: math.ceil(slots * count / total) for key, count in candidates}
     return {key: count for key, count in tasks.items() if count > 1}
+
+
+def except_all(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of `rows.exceptAll(others)`, without writing out all copies of one in one task."""
+    columns, copies = rows.columns, F.col("_copies")
+    left_over = (
+        rows.withColumn("_copies", F.lit(1))
+        .union(others.withColumn("_copies", F.lit(-1)))
+        .groupBy(*columns)
+        .agg(F.sum(copies).alias("_copies"))
+        .where(copies > 0)
+    )
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
+    chunk_size = F.least(copies - F.col("_start"), F.lit(COPIES_PER_CHUNK))
+    return (
+        left_over.withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows), *columns, "_start")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
+        .select(*columns)
+    )
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,8 @@
 """Window functions over keys whose rows are too many for one task.
 
-A plain window sorts all rows of a key in one task. These operators cut each key's rows into buckets,
-such as hours, work on the buckets in parallel, and pass only a row or two per bucket through a second
-window to carry values across. `bucket` must never fall as the rows go on in `order`.
+A plain window sorts all rows of a key in one task. These operators cut each key's rows into
+buckets, such as hours, work on the buckets in parallel, and pass only a row or two per bucket
+through a second window to carry values across. `bucket` must never fall along `order`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -43,7 +43,8 @@ def with_previous(
 ) -> DataFrame:
     """Add a struct of `columns` from the key's row before, or null where there is none.
 
-    With several `names`, the second looks two rows back, and so on.
+    With several `names`, the second looks two rows back, and so on. Rows of a key that tie in
+    `order` must be equal.
     """
     current, reach = F.struct(*columns), len(names)
 
@@ -129,14 +130,13 @@ def with_run_number(
     current = F.struct(*columns)
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows_break = F.col("_previous").isNotNull() & breaks(F.col("_previous"), current)
     numbered = (
         rows.withColumn(_BUCKET, bucket)
         .withColumn("_previous", F.lag(current).over(within))
         .withColumns(
             {
-                "_breaks": F.count_if(
-                    F.col("_previous").isNotNull() & breaks(F.col("_previous"), current)
-                ).over(so_far),
+                "_breaks": F.count_if(follows_break).over(so_far),
                 "_first": F.first(current).over(so_far),
                 "_is_last": F.lead(_BUCKET).over(within).isNull(),
             }
@@ -164,7 +164,9 @@ def with_overall_position(
     cut into sorted ranges, and only one total per range is collected.
     """
     weights = F.col(weight) if weight else F.lit(0)
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(_BUCKET, F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn(_BUCKET, F.spark_partition_id())
+    )
     sizes = ranged.groupBy(_BUCKET).agg(F.count("*").alias("rows"), F.sum(weights).alias("total"))
     sizes = sizes.toArrow().sort_by(_BUCKET)
     offsets = {
@@ -186,21 +188,24 @@ def with_overall_position(
 def first_free_positions(
     ranges: DataFrame, taken: DataFrame, keys: Sequence[str], k: int, bucket_width: int = 65_536
 ) -> DataFrame:
-    """For each key of `ranges`, its `k` least positions from `first` to `last` that are not `taken`.
+    """For each key of `ranges`, its `k` least positions from `first` to `last` not yet `taken`.
 
-    Returns the keys and `free`. Only the gaps between taken positions are looked at, so the cost does
-    not depend on how wide a range is. `taken` has `keys` and distinct values of `position`.
+    Returns the keys and `free`. Only the gaps between taken positions are looked at, so the cost
+    does not depend on how wide a range is. `taken` has `keys` and distinct values of `position`.
     """
     fences = ranges.select(
         *keys, F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("position")
     )
-    gaps = with_previous(
+    neighbours = with_previous(
         fences.union(taken.select(*keys, "position")),
         ["position"],
         keys=keys,
         order=["position"],
         bucket=F.floor(F.col("position") / bucket_width),
-    ).select(*keys, (F.col("previous.position") + 1).alias("low"), (F.col("position") - 1).alias("high"))
+    )
+    gaps = neighbours.withColumns(
+        {"low": F.col("previous.position") + 1, "high": F.col("position") - 1}
+    ).select(*keys, "low", "high")
     first_gaps = top_k(gaps.where(F.col("low") <= F.col("high")), keys, ["low"], k)
     inside = F.sequence("low", F.least("high", F.col("low") + k - 1))
     free = first_gaps.select(*keys, F.explode(inside).alias("free"))

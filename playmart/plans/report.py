@@ -114,7 +114,10 @@ def report_section(section: str, answer: DataFrame, **cells: Column | str) -> Da
     filled = {name: F.col(cell) if isinstance(cell, str) else cell for name, cell in cells.items()}
     filled["section"] = F.lit(section)
     return answer.select(
-        [filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in REPORT_COLUMNS.items()]
+        [
+            filled.get(name, F.lit(None)).cast(kind).alias(name)
+            for name, kind in REPORT_COLUMNS.items()
+        ]
     )
 
 

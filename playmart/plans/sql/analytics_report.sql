@@ -4,7 +4,8 @@ FROM most_played_song
 UNION ALL
 SELECT 'peak_hour', printf('%02d:00', hour), NULL, total_plays, NULL, NULL FROM peak_hour
 UNION ALL
-SELECT 'top_locations', location, NULL, total_plays, active_users, avg_plays_per_user FROM top_locations
+SELECT 'top_locations', location, NULL, total_plays, active_users, avg_plays_per_user
+FROM top_locations
 UNION ALL
 SELECT 'plays_per_session_by_level', level, NULL, NULL, NULL, avg_plays_per_session
 FROM plays_per_session_by_level

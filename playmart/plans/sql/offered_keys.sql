@@ -4,7 +4,8 @@ UNION ALL
 SELECT 'users', userid::VARCHAR
 FROM (SELECT DISTINCT userid, firstname, lastname, gender, level FROM song_requests)
 UNION ALL
-SELECT 'songs', song_id FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staging_songs)
+SELECT 'songs', song_id
+FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staging_songs)
 UNION ALL
 SELECT 'artists', artist_id
 FROM (

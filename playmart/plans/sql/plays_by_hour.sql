@@ -1,3 +1,4 @@
-SELECT hour, count(*) AS total_plays, row_number() OVER (ORDER BY count(*) DESC, hour)::INT AS position
+SELECT hour, count(*) AS total_plays,
+       row_number() OVER (ORDER BY count(*) DESC, hour)::INT AS position
 FROM build_time
 GROUP BY hour

@@ -1,4 +1,5 @@
-SELECT table_name, column_names, key_column, rows_before::BIGINT AS rows_before, 0::BIGINT AS rows_after
+SELECT table_name, column_names, key_column, rows_before::BIGINT AS rows_before,
+       0::BIGINT AS rows_after
 FROM (VALUES
     ('staging_events',
      'artist,auth,firstname,gender,iteminsession,lastname,length,level,location,method,page,'
@@ -8,7 +9,8 @@ FROM (VALUES
      'num_songs,artist_id,artist_latitude,artist_longitude,artist_location,artist_name,song_id,'
          || 'title,duration,year',
      NULL, (SELECT count(*) FROM staging_songs)),
-    ('songplays', 'songplay_id,start_time,user_id,level,song_id,artist_id,session_id,location,useragent',
+    ('songplays',
+        'songplay_id,start_time,user_id,level,song_id,artist_id,session_id,location,useragent',
      'songplay_id', NULL),
     ('users', 'user_id,first_name,last_name,gender,level', 'user_id', NULL),
     ('songs', 'song_id,title,artist_id,year,duration', 'song_id', NULL),

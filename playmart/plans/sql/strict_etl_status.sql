@@ -1,5 +1,6 @@
 WITH outcomes AS (
-    SELECT *, coalesce(min(step_no) FILTER (refused_rows > 0) OVER (), 8) AS failed_step FROM table_sizes
+    SELECT *, coalesce(min(step_no) FILTER (refused_rows > 0) OVER (), 8) AS failed_step
+    FROM table_sizes
 )
 SELECT step_no, table_name,
        CASE WHEN step_no < failed_step THEN 'committed'

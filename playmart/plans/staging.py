@@ -1,14 +1,12 @@
 """Loading raw records of the two feeds into their staging tables."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
-from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.tables import CATALOG_REJECTS, LOG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.warehouse import Warehouse
@@ -103,8 +101,7 @@ def append_with_quarantine(
     if load_id not in warehouse.loads(table) and load_id in warehouse.loads(quarantine):
         # Left by a stopped attempt, or from before the table was reset.
         warehouse.drop_loads(quarantine, [load_id])
-    writes = [(table, rows), (quarantine, refused)]
-    run_together(warehouse.spark, [partial(warehouse.append, *write, load_id) for write in writes])
+    warehouse.append_together({table: rows, quarantine: refused}, load_id)
 
 
 def _stage(

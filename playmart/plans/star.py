@@ -5,23 +5,23 @@ rows, and dimensions are distinct by row, not by key. `playmart.quality` measure
 `playmart.maintenance` builds variants whose keys are unique.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.joins import skew_join
-from playmart.plays import LOGGED_SONG, has_play_key, listings, play_requests, plays
+from playmart.plays import LOGGED_SONG, listings, play_requests
 from playmart.tables import SONGPLAYS
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and matching catalog row, or one with null ids if nothing matches."""
-    return fact_rows(plays(events), catalog)
+    return fact_rows(play_requests(events).where(_has_key()), catalog)
 
 
 def keyless_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fact rows of song requests that lack the time or session to make a key from."""
-    return fact_rows(play_requests(events).where(~has_play_key()), catalog)
+    """The fact rows of song requests that lack a usable time or session to make a key from."""
+    return fact_rows(play_requests(events).where(~_has_key()), catalog)
 
 
 def fact_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def with_fact_columns(requests: DataFrame) -> DataFrame:
     """Add the fact columns that need no catalog. The id hashes the session and the second."""
     key_text = F.concat(F.col("sessionid").cast("string"), F.col("start_time").cast("string"))
     return (
-        requests.withColumn("start_time", clock.start_time())
+        requests.withColumn("start_time", F.when(clock.is_time(), clock.start_time()))
         .withColumn("songplay_id", F.md5(key_text))
         .withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
     )
@@ -80,3 +80,7 @@ def times(fact: DataFrame) -> DataFrame:
         F.year("start_time").alias("year"),
         clock.weekday_of("start_time").alias("weekday"),
     )
+
+
+def _has_key() -> Column:
+    return clock.is_time() & F.col("sessionid").isNotNull()

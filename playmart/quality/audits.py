@@ -18,7 +18,16 @@ from playmart.plays import (
     plays,
     plays_per_logged_song,
 )
-from playmart.tables import Table
+from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIMES, USERS, Table
+
+# Each table that points to another, through a column named like that table's key.
+STAR_LINKS = [
+    (SONGPLAYS, USERS),
+    (SONGPLAYS, SONGS),
+    (SONGPLAYS, ARTISTS),
+    (SONGPLAYS, TIMES),
+    (SONGS, ARTISTS),
+]
 
 ITEMS_PER_WORD = 64
 ITEMS_PER_BUCKET = 1 << 20
@@ -41,6 +50,40 @@ def duplicate_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, repeated)
 
 
+def join_integrity(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """What an inner join along each link of the star would do to the rows of its first table.
+
+    It loses those with a null key and the orphans, and multiplies those whose key repeats in the
+    dimension. Both sides are only counted per key, so the audit never builds the join that it
+    sizes.
+    """
+    audits = []
+    for table, dimension in STAR_LINKS:
+        key, own, theirs = dimension.key, F.col("own"), F.col("theirs")
+        pointing = tables[table].select(key, F.lit(True).alias("is_own"))
+        pointed_to = tables[dimension].where(F.col(key).isNotNull()).select(key, F.lit(False))
+        per_key = (
+            pointing.union(pointed_to)
+            .groupBy(key)
+            .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("theirs"))
+        )
+        measures = {
+            "row_count": own,
+            "null_keys": F.when(F.col(key).isNull(), own),
+            "orphans": F.when(F.col(key).isNotNull() & (theirs == 0), own),
+            "multiplied": F.when(theirs > 1, own),
+            "joined_rows": own * theirs,
+        }
+        audits.append(
+            per_key.agg(
+                F.lit(table.name).alias("table_name"),
+                F.lit(dimension.name).alias("dimension"),
+                *(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in measures.items()),
+            )
+        )
+    return reduce(DataFrame.union, audits)
+
+
 def fact_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day, how logged song requests become fact rows: refused, unmatched or multiplied."""
     listed = listings(catalog).groupBy(*LOGGED_SONG).agg(F.count("*").alias("matches"))
@@ -58,7 +101,7 @@ def fact_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def ambiguous_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Titles and artists that the catalog lists several times, and the extra fact rows they cause."""
+    """Titles and artists that the catalog lists several times, and the fact rows that adds."""
     ambiguous = (
         listings(catalog)
         .groupBy(*LOGGED_SONG)
@@ -104,7 +147,9 @@ def lost_requests(events: DataFrame) -> DataFrame:
     item = F.col("iteminsession")
     words = (
         events.where(F.col("sessionid").isNotNull() & (item >= 0))
-        .groupBy(F.col("sessionid").alias("session_id"), (item - item % ITEMS_PER_WORD).alias("base"))
+        .groupBy(
+            F.col("sessionid").alias("session_id"), (item - item % ITEMS_PER_WORD).alias("base")
+        )
         .agg(F.bit_or(F.expr(f"shiftleft(1L, iteminsession % {ITEMS_PER_WORD})")).alias("seen"))
     )
     seen = F.col("seen")

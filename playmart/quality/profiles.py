@@ -60,7 +60,8 @@ def column_profile(table: Table, rows: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     """Which top-level keys the raw log delivers each day, with which JSON types, and how often.
 
-    `is_mapped` tells whether the path list reads the key. Lines that are no JSON object do not count.
+    `is_mapped` tells whether the path list reads the key. Lines that are no JSON object do not
+    count.
     """
     mapped_keys = [key for key, rest in map(split_path, json_paths) if not rest]
     # Lines with the same keys and types are counted first, so only one of them is taken apart.

@@ -2,18 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import star
+from playmart.plans import etl, star
 from playmart.quality import audits, identities, matching, profiles
 from playmart.sources.dataset import Dataset
-from playmart.tables import (
-    ARTISTS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    TIMES,
-    USERS,
-)
+from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIMES, Table
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +23,12 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared keys that repeat in the five star tables."""
-    data = Dataset(spark, data_dir)
-    fact = star.songplays(data.events, data.catalog)
-    return audits.duplicate_keys(
-        {
-            SONGPLAYS: fact,
-            USERS: star.users(data.events),
-            SONGS: star.songs(data.catalog),
-            ARTISTS: star.artists(data.catalog),
-            TIMES: star.times(fact),
-        }
-    )
+    return audits.duplicate_keys(_star_tables(Dataset(spark, data_dir)))
+
+
+def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each join within the star loses or multiplies."""
+    return audits.join_integrity(_star_tables(Dataset(spark, data_dir)))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +69,12 @@ def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids that are linked through shared names."""
     return identities.artist_identity_groups(Dataset(spark, data_dir).catalog)
+
+
+def _star_tables(data: Dataset) -> dict[Table, DataFrame]:
+    tables = {
+        table: etl.star_rows(table, data.events, data.catalog)[0]
+        for table in STAR_TABLES
+        if table != TIMES
+    }
+    return {**tables, TIMES: star.times(tables[SONGPLAYS])}

@@ -1,6 +1,7 @@
 WITH matched AS (
     SELECT *, ts IS NOT NULL AND sessionid IS NOT NULL AS is_play,
-           (SELECT count(*) FROM staging_songs WHERE title = song AND artist_name = artist) AS matches
+           (SELECT count(*) FROM staging_songs WHERE title = song AND artist_name = artist)
+               AS matches
     FROM song_requests
 )
 SELECT day, count(*) AS logged, count(*) FILTER (NOT is_play) AS refused,

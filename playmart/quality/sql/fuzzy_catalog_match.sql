@@ -1,4 +1,5 @@
--- DuckDB counts edits in bytes, so each pair is first respelt in an alphabet of one-byte characters.
+-- DuckDB counts edits in bytes, so each pair is first respelt in an alphabet of one-byte
+-- characters.
 WITH pairs AS (
     SELECT *, array_to_string(list_distinct(string_split(song || title, '')), '') AS alphabet,
            array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes
@@ -6,7 +7,8 @@ WITH pairs AS (
     JOIN staging_songs ON artist_name = artist
     WHERE song_id IS NOT NULL AND abs(length(song) - length(title)) <= 2
 ), measured AS (
-    SELECT *, levenshtein(translate(song, alphabet, bytes), translate(title, alphabet, bytes))::INT AS edits
+    SELECT *, levenshtein(translate(song, alphabet, bytes), translate(title, alphabet, bytes))::INT
+           AS edits
     FROM pairs
 )
 SELECT song, artist, song_id, title, edits, plays

@@ -1,5 +1,6 @@
 WITH objects AS (
-    SELECT landed_at::DATE AS landed_date, object, count(*) OVER (PARTITION BY landed_at::DATE) AS lines
+    SELECT landed_at::DATE AS landed_date, object,
+           count(*) OVER (PARTITION BY landed_at::DATE) AS lines
     FROM raw_records
     WHERE feed = 'log' AND object IS NOT NULL
 ), members AS (

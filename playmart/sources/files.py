@@ -26,8 +26,8 @@ _SPLIT = ["file_path", "split_start"]
 def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
     """One raw record per line of every file below `uri`.
 
-    Large files are split among tasks, so a line's number is not known while it is read. Its place is
-    given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
+    Large files are split among tasks, so a line's number is not known while it is read. Its place
+    is given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
     """
     paths = uri if isinstance(uri, str) else list(uri)
     lines = spark.read.schema("value STRING").text(paths, recursiveFileLookup=True)

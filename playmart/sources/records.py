@@ -52,7 +52,9 @@ def check_records(records: DataFrame, table: Table, json_paths: Sequence[str]) -
     ]
     for name in table.columns:
         if not table.is_text(name):
-            offences.append((f"{name}_text IS NOT NULL AND {name} IS NULL", BAD_NUMBER, f"'{name}'"))
+            offences.append(
+                (f"{name}_text IS NOT NULL AND {name} IS NULL", BAD_NUMBER, f"'{name}'")
+            )
         elif limit := table.max_length(name):
             offences.append((f"length({name}) > {limit}", TOO_LONG, f"'{name}'"))
     cases = " ".join(f"WHEN {test} THEN array('{why}', {where})" for test, why, where in offences)
@@ -115,7 +117,9 @@ def with_object(records: DataFrame, object_type: T.DataType) -> DataFrame:
         object_type = T.StructType([*object_type, T.StructField(_END_MARK, T.StringType())])
     mark = F.xxhash64("raw").cast("string")
     wrapped = F.concat(F.lit("["), "raw", F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = records.withColumn("values", F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON))
+    parsed = records.withColumn(
+        "values", F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON)
+    )
     last = F.get("values", 1)
     if isinstance(object_type, T.VariantType):
         last = last.try_cast("map<string,string>")
@@ -131,7 +135,9 @@ def _with_column_texts(records: DataFrame, table: Table, json_paths: Sequence[st
     for name, (key, rest) in steps.items():
         if rest or not table.is_text(name):
             types[key] = T.VariantType()
-    parsed = with_object(records, T.StructType([T.StructField(*member) for member in types.items()]))
+    parsed = with_object(
+        records, T.StructType([T.StructField(*member) for member in types.items()])
+    )
 
     # Members go by position from here on, because keys may differ in nothing but case.
     fields = [f"member_{index}" for index in range(len(types) + 1)]

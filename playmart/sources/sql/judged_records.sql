@@ -19,7 +19,8 @@ WITH cells AS (
     FROM trimmed
 )
 SELECT feed, file_path, line_no, landed_at, raw,
-       CASE WHEN object IS NULL THEN 'not_one_object' ELSE arg_min(offence, column_no) END AS reason,
+       CASE WHEN object IS NULL THEN 'not_one_object' ELSE arg_min(offence, column_no) END
+           AS reason,
        arg_min(name, column_no) FILTER (offence IS NOT NULL) AS column_name,
        map(list(name ORDER BY column_no), list(value ORDER BY column_no)) AS texts,
        map(list(name ORDER BY column_no), list(number ORDER BY column_no)) AS numbers

@@ -1,4 +1,4 @@
-"""Running a stream into a warehouse exactly once, and keeping updated rows in append-only tables."""
+"""Running a stream into a warehouse exactly once, and updating rows in append-only tables."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -27,16 +27,15 @@ def start(
     """Call `handle(batch, load_id)` for each batch, which writes that load to `tables`.
 
     A batch that is replayed after a stop gets the load id of its first attempt, so the appends that
-    had finished are skipped. Progress is kept under `name` in the warehouse's folder. The stream stops
-    when it has caught up, unless `every` gives an interval such as "1 minute".
+    had finished are skipped. Progress is kept under `name` in the warehouse's folder. The stream
+    stops when it has caught up, unless `every` gives an interval such as "1 minute".
     """
     warehouse.create(*tables)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        suffix = f"-{stream_id[:8]}-{batch_id}"
-        begun = (load for table in tables for load in warehouse.loads(table) if load.endswith(suffix))
-        handle(batch, next(begun, None) or new_load_id() + suffix)
+        loads = [load for table in tables for load in warehouse.loads(table)]
+        handle(batch, _load_id(stream_id[:8], batch_id, loads))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -48,6 +47,16 @@ def start(
     )
 
 
+def _load_id(stream: str, batch_id: int, loads: Sequence[str]) -> str:
+    """The id under which a batch was begun, or a new one that sorts after the stream's others."""
+    suffix = f"-{stream}-{batch_id:010d}"
+    own = [load for load in loads if f"-{stream}-" in load]
+    begun = [load for load in own if load.endswith(suffix)]
+    # The greatest time keeps the order after a restart on a machine whose clock is behind.
+    time = max(load.partition("-")[0] for load in [new_load_id(), *own])
+    return begun[0] if begun else time + suffix
+
+
 def earlier_loads(warehouse: Warehouse, table: Table, load_id: str) -> list[str]:
     return [load for load in warehouse.loads(table) if load < load_id]
 
@@ -59,9 +68,9 @@ def distinct_values(rows: DataFrame, period: Column | str) -> list:
 
 @dataclass(frozen=True)
 class Changelog:
-    """A result whose rows change: each batch appends the changed rows, and a key's newest row counts.
+    """A result whose rows change, stored as their versions, of which a key's newest counts.
 
-    So a batch writes no more than it changes, and does so in one atomic append.
+    A batch writes no more than it changes, and does so in one atomic append.
     """
 
     result: Table
@@ -78,7 +87,7 @@ class Changelog:
 
         `where` reaches the scan. It must hold for all later versions of any row that it holds for.
         """
-        loads = earlier_loads(warehouse, self.table, before) if before else warehouse.loads(self.table)
+        loads = [load for load in warehouse.loads(self.table) if before is None or load < before]
         versions = warehouse.read_by_load(self.table, loads)
         if where is not None:
             versions = versions.where(where)

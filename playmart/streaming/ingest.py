@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.maintenance.incremental import request_id, unseen_requests
 from playmart.plans import etl
 from playmart.plays import LOGGED_SONG, play_requests
-from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.sources.files import read_listed_lines, stream_new_files
 from playmart.streaming import batches
@@ -53,25 +52,22 @@ def ingest_log(
 ) -> StreamingQuery:
     """Stage a stream of raw log records, each request once, and set the bad ones aside.
 
-    Repeats are recognized against the staged days that a batch touches, not in stream state, so they
-    may come any time later.
+    Repeats are recognized against the staged days that a batch touches, not in stream state, so
+    they may come any time later.
     """
     json_records.split_paths(STAGING_EVENTS, json_paths)
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
 
     def stage(batch: DataFrame, load_id: str) -> None:
-        records = read_records(batch)
-        with json_records.parsed_once(json_records.check_log(records, json_paths, table)) as checked:
-            is_good = F.col("verdict") == json_records.GOOD
+        checked = json_records.check_log(read_records(batch), json_paths, table)
+        with json_records.parsed_once(checked) as parsed:
+            id_if_good = F.when(F.col("verdict") == json_records.GOOD, request_id())
             loads = {
-                table: unseen_requests(json_records.good(checked), warehouse.read(table)),
-                LOG_REJECTS: json_records.rejects(checked),
-                RECEIPTS: checked.select(*RECEIPTS.column_names[:-1], F.when(is_good, request_id())),
+                table: unseen_requests(json_records.good(parsed), warehouse.read(table)),
+                LOG_REJECTS: json_records.rejects(parsed),
+                RECEIPTS: parsed.withColumn("request_id", id_if_good).select(*RECEIPTS.columns),
             }
-            run_together(
-                warehouse.spark,
-                [lambda load=load: warehouse.append(*load, load_id) for load in loads.items()],
-            )
+            warehouse.append_together(loads, load_id)
 
     return batches.start(stream, warehouse, "log", [table, LOG_REJECTS, RECEIPTS], stage, every)
 
@@ -92,11 +88,9 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
     verdicts = receipts.groupBy("file_path").agg(
         F.count("request_id").alias("good"), F.count_if(json_records.is_bad()).alias("rejected")
     )
-    return (
-        verdicts.join(firsts, "file_path", "left")
-        .fillna(0, ["stored"])
-        .select("file_path", "stored", (F.col("good") - F.col("stored")).alias("repeats"), "rejected")
-    )
+    files = verdicts.join(firsts, "file_path", "left").fillna(0, ["stored"])
+    repeats = F.col("good") - F.col("stored")
+    return files.select("file_path", "stored", repeats.alias("repeats"), "rejected")
 
 
 def grow_fact(
@@ -115,5 +109,6 @@ def grow_fact(
         etl.fill_star(warehouse, batch, songs, load_id, [SONGPLAYS])
 
     needed = ["page", "ts", "sessionid", "userid", "level", "location", "useragent", *LOGGED_SONG]
+    stream = play_requests(events).select(*needed)
     tables = [SONGPLAYS, SONGPLAYS.quarantine()]
-    return batches.start(play_requests(events).select(*needed), warehouse, "fact", tables, append, every)
+    return batches.start(stream, warehouse, "fact", tables, append, every)

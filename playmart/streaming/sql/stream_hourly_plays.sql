@@ -1,3 +1,4 @@
-SELECT date_trunc('hour', moment) AS hour_start, level, count(*) AS plays, count(DISTINCT userid) AS listeners
+SELECT date_trunc('hour', moment) AS hour_start, level, count(*) AS plays,
+       count(DISTINCT userid) AS listeners
 FROM all_plays
 GROUP BY 1, 2

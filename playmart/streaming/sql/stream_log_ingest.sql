@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT file_path, line_no, row_number() OVER (
-        PARTITION BY artist, auth, firstname, gender, iteminsession, lastname, length, level, location, method,
+        PARTITION BY artist, auth, firstname, gender, iteminsession, lastname, length, level,
+        location, method,
                      page, registration, sessionid, song, status, ts, useragent, userid
         ORDER BY landed_at, file_path, line_no
     ) AS copy_no

@@ -1,10 +1,10 @@
 """Cutting each listener's plays into stretches, wherever they fall silent for over half an hour.
 
-A play may come any time later and join two stretches, which a watermark would rule out. So plays are
-stored as fragments, and each batch cuts anew only from the first stretch that it can reach.
+A play may come any time later and join two stretches, which a watermark would rule out. So plays
+are stored as fragments, and each batch cuts anew only from the first stretch that it can reach.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,7 +52,9 @@ def fragments(played: DataFrame) -> DataFrame:
 
 def stretches(parts: DataFrame) -> DataFrame:
     """The stretches that the fragments `parts` make up."""
-    slots = parts.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slots = parts.groupBy("user_id", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
     numbered = with_run_number(
         slots,
         ["first", "last"],
@@ -74,7 +76,9 @@ def stretches(parts: DataFrame) -> DataFrame:
     )
 
 
-def track_stretches(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_stretches(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep every listener's stretches, the unfinished last one included, in `STRETCHES`."""
 
     def update(batch: DataFrame, load_id: str) -> None:
@@ -87,32 +91,35 @@ def track_stretches(events: DataFrame, warehouse: Warehouse, every: str | None =
             STRETCHES.apply(warehouse, _changes(warehouse, scratch, arrived, load_id), load_id)
 
     stream = listener_plays(events).select("userid", "sessionid", "ts")
-    return batches.start(stream, warehouse, "stretches", [FRAGMENTS, STRETCHES.table], update, every)
+    tables = [FRAGMENTS, STRETCHES.table]
+    return batches.start(stream, warehouse, "stretches", tables, update, every)
 
 
 def _changes(warehouse: Warehouse, scratch: Scratch, arrived: DataFrame, load_id: str) -> DataFrame:
     """The stretches that new fragments lead to, and removals of those that they swallowed."""
-
-    def earliest(starts: DataFrame):
-        return F.lit(starts.agg(F.min("since")).first()[0]).cast("long")
-
-    def reach(since):
-        return clock.time_at(since - SILENCE_SECONDS, "SECOND")
-
+    since = F.col("since")
     news = scratch.store(arrived.groupBy("user_id").agg(F.min("first").alias("since")))
-    recent = STRETCHES.current(warehouse, F.col("last_play") >= reach(earliest(news)), before=load_id)
-    reopened = scratch.store(
-        skew_join(recent, news, ["user_id"], keys_from=arrived)
-        .where(F.col("last_play") >= reach(F.col("since")))
-        .select(*recent.columns)
-    )
+    recent = STRETCHES.current(warehouse, _is_within_reach(_earliest(news)), before=load_id)
+    of_active_users = skew_join(recent, news, ["user_id"], keys_from=arrived)
+    reopened = scratch.store(of_active_users.where(_is_within_reach(since)).drop("since"))
+
     starts = scratch.store(
         news.union(reopened.select("user_id", clock.epoch_seconds("first_play")))
         .groupBy("user_id")
-        .agg(F.min("since").alias("since"))
+        .agg(F.min(since).alias("since"))
     )
-    parts = warehouse.read(FRAGMENTS).where(F.col("first") >= earliest(starts))
-    parts = scratch.store(skew_join(parts, starts, ["user_id"]).where(F.col("first") >= F.col("since")))
-    recut = scratch.store(stretches(parts))
+    parts = warehouse.read(FRAGMENTS).where(F.col("first") >= _earliest(starts))
+    parts = scratch.store(skew_join(parts, starts, ["user_id"]).where(F.col("first") >= since))
+    recut = scratch.store(stretches(parts)).withColumn(REMOVED, F.lit(False))
     swallowed = reopened.join(recut, list(STRETCHES.key), "left_anti")
-    return recut.withColumn(REMOVED, F.lit(False)).unionByName(swallowed.withColumn(REMOVED, F.lit(True)))
+    return recut.unionByName(swallowed.withColumn(REMOVED, F.lit(True)))
+
+
+def _is_within_reach(second: Column) -> Column:
+    """Whether a play from `second` on could extend or join a stretch."""
+    return F.col("last_play") >= clock.time_at(second - SILENCE_SECONDS, "SECOND")
+
+
+def _earliest(starts: DataFrame) -> Column:
+    """The least `since` as a constant, which a scan can skip files by."""
+    return F.lit(starts.agg(F.min("since")).first()[0]).cast("long")

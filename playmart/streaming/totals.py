@@ -18,7 +18,10 @@ from playmart.warehouse import Warehouse
 
 HOURLY_LISTENERS = Table("hourly_listeners", {"hour": "BIGINT", "level": TEXT, "userid": "BIGINT"})
 HOURLY_PLAYS = Changelog(
-    Table("hourly_plays", {"hour_start": TIME, "level": TEXT, "plays": "BIGINT", "listeners": "BIGINT"}),
+    Table(
+        "hourly_plays",
+        {"hour_start": TIME, "level": TEXT, "plays": "BIGINT", "listeners": "BIGINT"},
+    ),
     key=("hour_start", "level"),
 )
 TRENDING_SONGS = Changelog(
@@ -30,7 +33,10 @@ TRENDING_SONGS = Changelog(
 )
 LATE_PLAYS = Table("late_plays", STAGING_EVENTS.with_origin().columns)
 DAILY_PLAYS = Changelog(
-    Table("daily_plays", {"day": "DATE", "on_time": "BIGINT", "late": "BIGINT", "max_delay_ms": "BIGINT"}),
+    Table(
+        "daily_plays",
+        {"day": "DATE", "on_time": "BIGINT", "late": "BIGINT", "max_delay_ms": "BIGINT"},
+    ),
     key=("day",),
 )
 
@@ -44,22 +50,18 @@ def track_hourly_plays(
     """
 
     def update(batch: DataFrame, load_id: str) -> None:
-        keys = HOURLY_LISTENERS.column_names
-        with stored(batch.groupBy(*keys).agg(F.count("*").alias("plays"))) as arrived:
+        counts = batch.groupBy(*HOURLY_LISTENERS.columns).agg(F.count("*").alias("plays"))
+        with stored(counts) as arrived:
             hours = batches.distinct_values(arrived, "hour")
-            earlier = batches.earlier_loads(warehouse, HOURLY_LISTENERS, load_id)
-            counted = warehouse.read(HOURLY_LISTENERS, earlier).where(clock.in_periods("hour", hours, 1))
-            same_listener = [arrived[key].eqNullSafe(counted[key]) for key in keys]
-            newcomers = arrived.where(F.col("userid").isNotNull()).join(counted, same_listener, "left_anti")
-            warehouse.append(HOURLY_LISTENERS, newcomers.select(*keys), load_id)
-
+            newcomers = _record_newcomers(warehouse, arrived, hours, load_id)
             hour_start = clock.time_at("hour", "HOUR").alias("hour_start")
-            gains = arrived.select(hour_start, "level", "plays", F.lit(0).alias("listeners")).union(
-                warehouse.read(HOURLY_LISTENERS, [load_id]).select(hour_start, "level", F.lit(0), F.lit(1))
-            )
-            touched = F.col("hour_start") >= clock.time_at(F.lit(min(hours, default=None)), "HOUR")
+            new_plays = arrived.select(hour_start, "level", "plays", F.lit(0).alias("listeners"))
+            new_listeners = newcomers.select(hour_start, "level", F.lit(0), F.lit(1))
+            since = clock.time_at(F.lit(min(hours, default=None)), "HOUR")
+            so_far = HOURLY_PLAYS.current(warehouse, F.col("hour_start") >= since, before=load_id)
             totals = (
-                gains.union(HOURLY_PLAYS.current(warehouse, touched, before=load_id))
+                so_far.union(new_plays)
+                .union(new_listeners)
                 .groupBy(*HOURLY_PLAYS.key)
                 .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners"))
             )
@@ -70,6 +72,17 @@ def track_hourly_plays(
     return batches.start(stream, warehouse, "hourly_plays", tables, update, every)
 
 
+def _record_newcomers(
+    warehouse: Warehouse, arrived: DataFrame, hours: list[int], load_id: str
+) -> DataFrame:
+    """Store and return the listeners whom no earlier batch has counted for their hour and level."""
+    earlier = batches.earlier_loads(warehouse, HOURLY_LISTENERS, load_id)
+    counted = warehouse.read(HOURLY_LISTENERS, earlier).where(clock.in_periods("hour", hours, 1))
+    listeners = arrived.where(F.col("userid").isNotNull()).select(*HOURLY_LISTENERS.columns)
+    warehouse.append(HOURLY_LISTENERS, listeners.subtract(counted), load_id)
+    return warehouse.read(HOURLY_LISTENERS, [load_id])
+
+
 def track_trending_songs(
     events: DataFrame,
     warehouse: Warehouse,
@@ -80,19 +93,18 @@ def track_trending_songs(
     """Keep the `k` most played songs of each 24 hours, starting every six, in `TRENDING_SONGS`.
 
     Counts only grow, so a window's new leaders are among its old ones and the songs that a batch
-    changed. Every count stays in stream state unless `max_lateness`, such as "30 days", allows Spark
-    to forget older windows and ignore plays for them.
+    changed. Every count stays in stream state unless `max_lateness`, such as "30 days", allows
+    Spark to forget older windows and ignore plays for them.
     """
     order = [F.desc("plays"), "artist", "song"]
 
     def update(changed: DataFrame, load_id: str) -> None:
         # Storing also reads the whole batch on a replay, which the stream's state relies on.
         with stored(top_k(changed, ["window_start"], order, k)) as risers:
-            leaders = TRENDING_SONGS.current(warehouse, before=load_id).join(
-                risers, "window_start", "left_semi"
-            )
+            leaders = TRENDING_SONGS.current(warehouse, before=load_id)
             contenders = (
-                risers.unionByName(leaders)
+                leaders.join(risers, "window_start", "left_semi")
+                .unionByName(risers)
                 .groupBy("window_start", *LOGGED_SONG)
                 .agg(F.max("plays").alias("plays"))
             )
@@ -120,8 +132,8 @@ def track_late_plays(
 ) -> StreamingQuery:
     """Count each day's plays in `DAILY_PLAYS`, and divert late ones to `LATE_PLAYS`.
 
-    A day closes `grace_hours` after it ends. Lateness goes by when a record's file landed and not by
-    a watermark, so it does not depend on how the stream is cut into batches.
+    A day closes `grace_hours` after it ends. Lateness goes by when a record's file landed and not
+    by a watermark, so it does not depend on how the stream is cut into batches.
     """
     landed = clock.epoch_millis("landed_at")
     day_end = (clock.day_number().cast("long") + 1) * clock.MILLIS_PER_DAY
@@ -150,4 +162,5 @@ def track_late_plays(
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
     requests = json_records.good(json_records.check_log(records, json_paths, table))
     stream = plays(requests).select(*LATE_PLAYS.columns)
-    return batches.start(stream, warehouse, "late_plays", [LATE_PLAYS, DAILY_PLAYS.table], update, every)
+    tables = [LATE_PLAYS, DAILY_PLAYS.table]
+    return batches.start(stream, warehouse, "late_plays", tables, update, every)

@@ -1,6 +1,6 @@
 """What listeners heard in the hour before they subscribed, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ UPGRADE_CONTEXTS = Changelog(
 def track_upgrade_contexts(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per upgrade in `UPGRADE_CONTEXTS`. A batch reads only the hours around its own."""
+    """Keep one row per upgrade in `UPGRADE_CONTEXTS`. A batch reads only nearby hours."""
 
     def update(batch: DataFrame, load_id: str) -> None:
         warehouse.append(PLAYS_AND_UPGRADES, batch, load_id)
@@ -62,7 +62,9 @@ def track_upgrade_contexts(
     stream = (
         events.dropna(subset=["userid", "ts"])
         .where(is_upgrade | is_play)
-        .select(F.col("userid").alias("user_id"), "ts", is_upgrade.alias("is_upgrade"), "artist", "song")
+        .select(
+            F.col("userid").alias("user_id"), "ts", is_upgrade.alias("is_upgrade"), "artist", "song"
+        )
     )
     tables = [PLAYS_AND_UPGRADES, UPGRADE_CONTEXTS.table]
     return batches.start(stream, warehouse, "upgrade_contexts", tables, update, every)
@@ -79,7 +81,9 @@ def upgrade_contexts(upgrades: DataFrame, played: DataFrame) -> DataFrame:
         "user_id", F.col("ts").alias("upgrade_ts"), F.posexplode(ends).alias("is_end", "ts")
     )
     wanted = probes.select("user_id", _period("ts")).distinct()
-    nearby = skew_join(played.select("*", _period("ts")), wanted, ["user_id", "period"], "left_semi")
+    nearby = skew_join(
+        played.select("*", _period("ts")), wanted, ["user_id", "period"], "left_semi"
+    )
     moments = nearby.groupBy("user_id", "ts").agg(
         F.count("*").alias("plays"), F.max(F.struct("ts", "artist", "song")).alias("play")
     )
@@ -104,5 +108,5 @@ def upgrade_contexts(upgrades: DataFrame, played: DataFrame) -> DataFrame:
     )
 
 
-def _period(millis: str):
+def _period(millis: str) -> Column:
     return clock.floor_div(millis, CONTEXT_MILLIS).alias("period")

@@ -9,19 +9,22 @@ load id is all it takes to neither lose nor double rows. One job writes a table
 import re
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
+from playmart.session import run_together
 from playmart.tables import LOAD_ID, TEXT, Table
 
 # Taking over a table's folder moves the database's location for a moment.
 _DEFINITION_LOCK = threading.RLock()
+# An empty folder, which says that everything beside it was written by a warehouse.
+_OWN_MARK = "_playmart"
 
 
 class NullKeyError(ValueError):
@@ -37,12 +40,6 @@ def new_load_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _plain(name: str, pattern: str) -> str:
-    if not re.fullmatch(pattern, name):
-        raise ValueError(f"{name!r} must match {pattern}")
-    return name
-
-
 class Warehouse:
     """The tables of one database, which is created at `location` if the catalog lacks it.
 
@@ -62,6 +59,11 @@ class Warehouse:
         place = f"LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.location = spark.catalog.getDatabase(f"`{database}`").locationUri.rstrip("/")
+        files, folder = hadoop_path(spark, self.location)
+        _, mark = hadoop_path(spark, f"{self.location}/{_OWN_MARK}")
+        if not files.exists(folder) or len(files.listStatus(folder)) == 0:
+            files.mkdirs(mark)
+        self._owns_folder = files.exists(mark)
 
     @classmethod
     def scratch(cls, spark: SparkSession, decimal_places: int = 0) -> "Warehouse":
@@ -114,13 +116,15 @@ class Warehouse:
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """`table_name` and `row_count` for each of the tables."""
         counts = [
-            self.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+            self.read(table).agg(
+                F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
+            )
             for table in tables
         ]
         return reduce(DataFrame.union, counts)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> bool:
-        """Add `rows` by column position as one load. Returns False if that load is there already."""
+        """Add `rows` by column position as one load, or return False if it is there already."""
         _plain(load_id, r"[A-Za-z0-9_-]+")
         self.create(table)
         if load_id in self.loads(table):
@@ -129,6 +133,11 @@ class Warehouse:
         self._record_loads(table, [load_id])
         return True
 
+    def append_together(self, rows_by_table: Mapping[Table, DataFrame], load_id: str) -> None:
+        """Append to several tables at once. Each commits alone, and a retry completes the set."""
+        appends = [partial(self.append, *load, load_id) for load in rows_by_table.items()]
+        run_together(self.spark, appends)
+
     def drop_loads(self, table: Table, load_ids: Iterable[str]) -> None:
         """Take loads out of the table again, in the order given."""
         for load_id in load_ids:
@@ -192,7 +201,7 @@ class Warehouse:
         layout = ""
         if table.partitioned_by:
             layout = (
-                f"OPTIONS (partitionOverwriteMode 'dynamic') "
+                "OPTIONS (partitionOverwriteMode 'dynamic') "
                 f"PARTITIONED BY ({', '.join(table.partitioned_by)})"
             )
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({declared}) USING parquet {layout}")
@@ -201,17 +210,18 @@ class Warehouse:
         """Whether the table exists, in the catalog or as the folder of an earlier session.
 
         Without a metastore, Spark forgets tables when a session ends. Their folders are taken over
-        here. A managed table must be created on an empty folder, hence the detour.
+        here, but only in a location that was empty when a warehouse first used it. A managed table
+        must be created on an empty folder, hence the detour.
         """
         name, folder = self.qualified(table), f"{self.location}/{table.name}"
         with _DEFINITION_LOCK:
             if self.spark.catalog.tableExists(name):
                 return True
             files, path = hadoop_path(self.spark, folder)
-            if not files.exists(path):
+            if not (self._owns_folder and files.exists(path)):
                 return False
             move_database = f"ALTER DATABASE `{self.database}` SET LOCATION "
-            self.spark.sql(move_database + _quoted(f"{self.location}/_empty"))
+            self.spark.sql(move_database + _quoted(f"{self.location}/{_OWN_MARK}"))
             try:
                 self._define(table)
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
@@ -249,5 +259,11 @@ def _partition(load_id: str) -> str:
     return f"PARTITION ({LOAD_ID} = {_quoted(load_id)})"
 
 
+def _plain(name: str, pattern: str) -> str:
+    if not re.fullmatch(pattern, name):
+        raise ValueError(f"{name!r} must match {pattern}")
+    return name
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -50,7 +50,9 @@ def as_line(event: dict) -> str:
     return json.dumps({key: event[key.lower()] for key in JSON_KEYS if key.lower() in event})
 
 
-def log_file(path: str, lines: list[str], landed_at: datetime = datetime(2025, 3, 20)) -> list[dict]:
+def log_file(
+    path: str, lines: list[str], landed_at: datetime = datetime(2025, 3, 20)
+) -> list[dict]:
     return [
         {"file_path": path, "line_no": number, "landed_at": landed_at, "line": line}
         for number, line in enumerate(lines, start=1)
@@ -185,10 +187,21 @@ def _awkward_lines(draw: random.Random, requests: list[dict]) -> list[dict]:
 
 
 def _awkward_files(draw: random.Random) -> list[dict]:
-    songs = [_awkward_song(draw, _TITLES) | {"duration": draw.randint(1, 999) / 2} for _ in range(50)]
+    songs = [
+        _awkward_song(draw, _TITLES) | {"duration": draw.randint(1, 999) / 2} for _ in range(50)
+    ]
     contents = [json.dumps(record, indent=draw.choice([None, 2])) for record in songs]
-    contents += ["", contents[0][:30], contents[1] * 2, '{"year":"soon"}', '{"year":"","Title":"x"}']
-    contents += [json.dumps({"song_id": "S" * 256}), '{"song_id":"S99","artist_latitude":"-0.123455"}']
+    contents += [
+        "",
+        contents[0][:30],
+        contents[1] * 2,
+        '{"year":"soon"}',
+        '{"year":"","Title":"x"}',
+    ]
+    contents += [
+        json.dumps({"song_id": "S" * 256}),
+        '{"song_id":"S99","artist_latitude":"-0.123455"}',
+    ]
     return [
         {
             "file_path": f"songs/{number % 3}/{number}.json",

@@ -22,7 +22,9 @@ def results(request, spark, folders):
         result = QUERIES[name](spark, folders[dataset])
         return result.columns, rows_of(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     jobs = {(case["name"], case["dataset"]): partial(run, **case) for case in selected}
     with running_ahead(jobs) as futures:
         yield futures

@@ -55,7 +55,9 @@ ANSWERS = [
 def write_feeds(folder, extra_lines=()) -> tuple[str, str]:
     lines = [*map(samples.as_line, EVENTS), *extra_lines]
     files = {"log/2018/11/a.json": "\n".join(lines[:4]), "log/2018/b.json": "\n".join(lines[4:])}
-    files |= {f"songs/{no % 2}/{no}.json": json.dumps(row, indent=1) for no, row in enumerate(CATALOG)}
+    files |= {
+        f"songs/{no % 2}/{no}.json": json.dumps(row, indent=1) for no, row in enumerate(CATALOG)
+    }
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text)
@@ -88,8 +90,13 @@ def test_star_tables(loaded):
     first_id = "63d26fc77916bbafae532cdc79ee5308"
     assert tables[SONGPLAYS].where(f"songplay_id = '{first_id}'").count() == 2
     assert tables[SONGPLAYS].where("song_id IS NULL").count() == 3
-    assert_same_rows(tables[USERS].select("user_id", "level"), [(1, "free"), (1, "paid"), (2, "free"), (3, "paid")])
-    assert_same_rows(tables[SONGS].select("duration"), [(Decimal(n),) for n in (201, 180, 181, 100, 300)])
+    assert_same_rows(
+        tables[USERS].select("user_id", "level"),
+        [(1, "free"), (1, "paid"), (2, "free"), (3, "paid")],
+    )
+    assert_same_rows(
+        tables[SONGS].select("duration"), [(Decimal(n),) for n in (201, 180, 181, 100, 300)]
+    )
     assert {
         (datetime(2018, 11, 4, 16), 16, 4, 44, 11, 2018, 0),
         (datetime(2018, 12, 31, 9), 9, 31, 1, 12, 2018, 1),
@@ -110,7 +117,9 @@ def test_a_second_run_without_reset_appends(warehouse, feeds):
     assert list(sizes(warehouse).values()) == [20, 12, 39, 8, 10, 8, 48]
 
 
-@pytest.mark.parametrize("stop_at", ["staging_songs", "log_rejects", "users", "songplays_refused", "time"])
+@pytest.mark.parametrize(
+    "stop_at", ["staging_songs", "log_rejects", "users", "songplays_refused", "time"]
+)
 def test_a_stopped_run_resumes_without_loss_or_doubles(warehouse, tmp_path, stop_at):
     # The cut-off line is made up for the test.
     feeds = write_feeds(tmp_path, ['{"song": "cut', samples.as_line(play(ts=None, **IDA))])
@@ -158,7 +167,9 @@ def test_a_reset_lets_a_load_id_be_used_again(spark, warehouse):
     ],
 )
 def test_return_gap_runs_from_start_to_start_and_rounds_half_up(spark, starts, days):
-    rows = [play(sessionid=no, ts=at("2025-03-08") + ts) for no, times in starts.items() for ts in times]
+    rows = [
+        play(sessionid=no, ts=at("2025-03-08") + ts) for no, times in starts.items() for ts in times
+    ]
     fact = star.with_fact_columns(samples.events(spark, rows))
     assert report.mean_return_gap(fact).first().gap_in_days == days
 
@@ -170,6 +181,12 @@ def test_start_time_is_cut_toward_zero_in_utc(spark):
     assert_same_rows(fact.select("start_time"), expected)
 
 
+def test_a_time_beyond_all_calendars_is_set_aside(spark, warehouse):
+    events = samples.events(spark, [play(), play(ts=2**63 - 1), play(ts=-(2**63))])
+    etl.load_typed_rows(warehouse, events, samples.catalog(spark, []), "first")
+    assert ("songplays", 1, 1, 2) in rows_of(etl.star_summary(warehouse))
+
+
 def test_ties_go_to_the_least_location_and_no_users_give_no_ratio(spark):
     rows = [play(location=place, userid=None) for place in (None, "b", "B", "")]
     fact = star.songplays(samples.events(spark, rows), samples.catalog(spark, []))
@@ -188,7 +205,9 @@ def test_command_line(spark, warehouse, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), ANSWERS)
 
     (tmp_path / "log" / "later.json").write_text(samples.as_line(play(song="Delta", artist="Dee")))
-    (tmp_path / "new.json").write_text(json.dumps(song(song_id="S6", title="Delta", artist_name="Dee")))
+    (tmp_path / "new.json").write_text(
+        json.dumps(song(song_id="S6", title="Delta", artist_name="Dee"))
+    )
     cli.main(["add-log", *target, *log_options])
     cli.main(["add-catalog", *target, "--catalog", str(tmp_path / "new.json")])
     fact = warehouse.read(SONGPLAYS)

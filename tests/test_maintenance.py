@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.maintenance import dimensions, facts, incremental
+from playmart.maintenance.backfill import backfill_song_ids
 from playmart.plans import etl, star
 from playmart.sources.dataset import Dataset
 from playmart.tables import LOG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
@@ -33,20 +34,29 @@ def deliver(warehouse, records) -> list[date]:
     return incremental.refresh_daily_totals(warehouse)
 
 
-@pytest.mark.parametrize("stop_at", ["staging_events", "loaded_files", "songplays", "refreshed_days"])
+@pytest.mark.parametrize(
+    "stop_at", ["staging_events", "loaded_files", "songplays", "refreshed_days"]
+)
 def test_split_repeated_and_stopped_deliveries_equal_one(spark, warehouse, awkward_dir, stop_at):
     data = Dataset(spark, awkward_dir)
     first_load = start(warehouse, data.events, data.catalog)
     with pytest.raises(Stop):
-        deliver(StoppingWarehouse(warehouse, stop_at), data.log_records.where("file_path > '2025/01'"))
+        deliver(
+            StoppingWarehouse(warehouse, stop_at), data.log_records.where("file_path > '2025/01'")
+        )
     deliver(warehouse, data.log_records)
 
     expected = partial(defined_rows, awkward_dir)
     added = [load for load in warehouse.loads(SONGPLAYS) if load != first_load]
     assert_same_rows(incremental.fact_growth(warehouse, added), expected("incremental_fact_load"))
-    totals = warehouse.read(incremental.DAILY_TOTALS).select("day", "level", "plays", "listeners", "sessions")
+    totals = warehouse.read(incremental.DAILY_TOTALS).select(
+        "day", "level", "plays", "listeners", "sessions"
+    )
     assert_same_rows(totals, [row[:-1] for row in expected("refresh_daily_totals")])
-    assert_same_rows(warehouse.read(LOG_REJECTS), [row[1:] for row in expected("load_rejects") if row[0] == "log"])
+    assert_same_rows(
+        warehouse.read(LOG_REJECTS),
+        [row[1:] for row in expected("load_rejects") if row[0] == "log"],
+    )
 
 
 def test_only_days_with_new_plays_are_rewritten(spark, warehouse):
@@ -56,14 +66,32 @@ def test_only_days_with_new_plays_are_rewritten(spark, warehouse):
     folder = Path(urlparse(warehouse.location).path) / "daily_totals"
     before = set(folder.rglob("*.parquet"))
 
-    lines = [samples.as_line(event) for event in (known[0], known[1] | {"userid": 2}, play(page="Home"))]
+    lines = [
+        samples.as_line(event) for event in (known[0], known[1] | {"userid": 2}, play(page="Home"))
+    ]
     records = samples.records(spark, samples.log_file("a.json", lines))
     assert deliver(warehouse, records) == [date(2025, 1, 7)]
-    assert {file.parent.name for file in before ^ set(folder.rglob("*.parquet"))} == {"day=2025-01-07"}
+    assert {
+        file.parent.name for file in before ^ set(folder.rglob("*.parquet"))
+    } == {"day=2025-01-07"}
     assert deliver(warehouse, records) == []
     assert warehouse.read(SONGPLAYS).count() == 4
 
 
+def test_after_a_reset_files_load_again_and_old_totals_are_gone(spark, warehouse):
+    def file(day: str):
+        lines = samples.log_file(f"{day}.json", [samples.as_line(play(ts=at(day)))])
+        return samples.records(spark, lines)
+
+    deliver(warehouse, file("2025-01-06").union(file("2025-01-07")))
+    etl.reset_warehouse(warehouse)
+    with pytest.raises(ValueError, match="no longer holds"):
+        incremental.refresh_daily_totals(warehouse)
+    incremental.drop_daily_totals(warehouse)
+    assert deliver(warehouse, file("2025-01-07")) == [date(2025, 1, 7)]
+    assert warehouse.read(incremental.DAILY_TOTALS).count() == 1
+
+
 def test_a_loaded_file_is_read_again_only_if_it_lands_again(warehouse, tmp_path):
     file = tmp_path / "50% [a].json"
 
@@ -81,9 +109,20 @@ def test_late_profiles_never_win_and_merging_again_changes_nothing(spark, wareho
         merged = dimensions.merge_users(warehouse, samples.events(spark, list(rows)))
         return rows_of(merged.select("user_id", "level", "last_ts", "action"))
 
-    newer = [play(ts=30, level="paid"), play(userid=2, ts=5, level="paid"), play(userid=3, ts=1, level=None)]
-    assert merge(play(ts=20), play(userid=2, ts=10)) == [(1, "free", 20, "inserted"), (2, "free", 10, "inserted")]
-    assert merge(*newer) == [(1, "paid", 30, "updated"), (2, "free", 10, "unchanged"), (3, None, 1, "inserted")]
+    newer = [
+        play(ts=30, level="paid"),
+        play(userid=2, ts=5, level="paid"),
+        play(userid=3, ts=1, level=None),
+    ]
+    assert merge(play(ts=20), play(userid=2, ts=10)) == [
+        (1, "free", 20, "inserted"),
+        (2, "free", 10, "inserted"),
+    ]
+    assert merge(*newer) == [
+        (1, "paid", 30, "updated"),
+        (2, "free", 10, "unchanged"),
+        (3, None, 1, "inserted"),
+    ]
     stored = rows_of(warehouse.read(dimensions.CURRENT_USERS))
     assert {row[-1] for row in merge(*newer)} == {"unchanged"}
     assert rows_of(warehouse.read(dimensions.CURRENT_USERS)) == stored
@@ -103,7 +142,9 @@ def test_the_latest_song_file_wins_in_any_order_of_merges(spark, warehouse):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, warehouse):
     dimensions.merge_users(warehouse, samples.events(spark, [play()]))
     with pytest.raises(Stop):
-        dimensions.merge_users(StoppingWarehouse(warehouse, "current_users"), samples.events(spark, [play(userid=2)]))
+        dimensions.merge_users(
+            StoppingWarehouse(warehouse, "current_users"), samples.events(spark, [play(userid=2)])
+        )
     assert_same_rows(warehouse.read(dimensions.CURRENT_USERS).select("user_id"), [(1,)])
 
 
@@ -111,16 +152,24 @@ def test_backfill_tells_apart_plays_that_share_a_fact_row(spark, warehouse):
     # All five plays fall in one second of one session, so their unmatched fact rows are equal.
     titles = ["Alpha", "Beta", "Beta", "Gamma", "No ids"]
     listed = [song(), song(title="No ids", song_id=None, artist_id=None)]
-    start(warehouse, samples.events(spark, [play(song=title) for title in titles]), samples.catalog(spark, listed))
+    start(
+        warehouse,
+        samples.events(spark, [play(song=title) for title in titles]),
+        samples.catalog(spark, listed),
+    )
 
     def backfill(target, *rows) -> list:
-        repaired = facts.backfill_song_ids(target, samples.catalog(spark, list(rows)))
+        repaired = backfill_song_ids(target, samples.catalog(spark, list(rows)))
         return [song_id for (song_id,) in rows_of(repaired.select("song_id"))]
 
     def stored_ids() -> list:
         return [song_id for (song_id,) in rows_of(warehouse.read(SONGPLAYS).select("song_id"))]
 
-    beta = [song(title="Beta", song_id="S3"), song(title="Beta", song_id="S2"), song(title="No ids", song_id="S8")]
+    beta = [
+        song(title="Beta", song_id="S3"),
+        song(title="Beta", song_id="S2"),
+        song(title="No ids", song_id="S8"),
+    ]
     with pytest.raises(Stop):
         backfill(StoppingWarehouse(warehouse, "songplays"), *beta)
     assert stored_ids() == ["S1", None, None, None, None]
@@ -135,7 +184,7 @@ def test_backfill_changes_nothing_but_the_ids(spark, warehouse, awkward_dir):
     start(warehouse, data.events, data.catalog)
     before = rows_of(warehouse.read(SONGPLAYS).drop("song_id", "artist_id"))
     delivered = samples.catalog(spark, [song(title="Gamma", song_id="New"), song(song_id="Known")])
-    repaired = facts.backfill_song_ids(warehouse, delivered).count()
+    repaired = backfill_song_ids(warehouse, delivered).count()
     fact = warehouse.read(SONGPLAYS)
     assert_same_rows(fact.drop("song_id", "artist_id"), before)
     assert fact.where("song_id IN ('New', 'Known')").count() == repaired > 0
@@ -144,7 +193,9 @@ def test_backfill_changes_nothing_but_the_ids(spark, warehouse, awkward_dir):
 def test_play_ids_do_not_depend_on_repeats_or_partitions(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     once = rows_of(facts.unique_plays(data.events, data.catalog))
-    doubled = facts.unique_plays(data.events.union(data.events).repartition(5), data.catalog.union(data.catalog))
+    doubled = facts.unique_plays(
+        data.events.union(data.events).repartition(5), data.catalog.union(data.catalog)
+    )
     assert_same_rows(doubled, once)
     assert len({row[0] for row in once}) == len(once)
 
@@ -153,7 +204,9 @@ def test_a_repeated_export_replaces_the_earlier_folders(spark, warehouse):
     catalog = samples.catalog(spark, [song()])
     for day in ("2024-12-31", "2025-01-01"):
         events = samples.events(spark, [play(ts=at(day))])
-        parts = star.songplays(events, catalog), star.users(events), star.songs(catalog), star.artists(catalog)
+        parts = star.songplays(events, catalog), star.users(events), star.songs(
+            catalog
+        ), star.artists(catalog)
         warehouse.replace(facts.WIDE_PLAYS, facts.wide_plays(*parts))
     files = warehouse.read(facts.WIDE_PLAYS).inputFiles()
     assert len(files) == 1 and "/wide_plays/year=2025/month=1/" in files[0]

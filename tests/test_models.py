@@ -30,7 +30,12 @@ def genres_dir(tmp_path_factory) -> str:
     """Listeners who mostly keep to one genre, a hit that everyone plays, and one unplayed song."""
     draw = random.Random(11)
     songs = [
-        song(song_id=f"{genre}-{no}-{track}", title=f"T{track}", artist_id=f"{genre}-{no}", artist_name=f"{genre}-{no}")
+        song(
+            song_id=f"{genre}-{no}-{track}",
+            title=f"T{track}",
+            artist_id=f"{genre}-{no}",
+            artist_name=f"{genre}-{no}",
+        )
         for genre in range(GENRES)
         for no in range(ARTISTS_PER_GENRE)
         for track in range(SONGS_PER_ARTIST)
@@ -40,11 +45,26 @@ def genres_dir(tmp_path_factory) -> str:
     for session in range(900):
         user = draw.randrange(150)
         for step in range(6):
-            chosen = draw.choice(draw.choices([by_genre[user % GENRES], songs, songs[:1]], [16, 1, 3])[0])
+            chosen = draw.choice(
+                draw.choices([by_genre[user % GENRES], songs, songs[:1]], [16, 1, 3])[0]
+            )
             ts = at("2025-01-01") + session * 60 * DAY // 900 + step * 4 * MINUTE
-            rows.append(play(userid=user, sessionid=session, ts=ts, song=chosen["title"], artist=chosen["artist_name"]))
-    unplayed = [song(song_id="1-0-new", title="New", artist_id="1-0"), song(song_id="lone", artist_id="nobody")]
-    return samples.write_dataset(tmp_path_factory.mktemp("genres"), staging_events=rows, staging_songs=songs + unplayed)
+            rows.append(
+                play(
+                    userid=user,
+                    sessionid=session,
+                    ts=ts,
+                    song=chosen["title"],
+                    artist=chosen["artist_name"],
+                )
+            )
+    unplayed = [
+        song(song_id="1-0-new", title="New", artist_id="1-0"),
+        song(song_id="lone", artist_id="nobody"),
+    ]
+    return samples.write_dataset(
+        tmp_path_factory.mktemp("genres"), staging_events=rows, staging_songs=songs + unplayed
+    )
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +98,8 @@ def test_upgrades_are_predicted(result, sample_dir):
 
 def test_forecast_beats_repeating_the_week_before(result, sample_dir):
     week = result("forecast_hourly_plays", sample_dir)
-    assert (week.forecast - week.actual).abs().mean() < (week.week_before - week.actual).abs().mean()
+    error, naive_error = week[["forecast", "week_before"]].sub(week.actual, axis=0).abs().mean()
+    assert error < naive_error
 
 
 def test_later_labels_are_predicted(result, sample_dir):
@@ -106,7 +127,9 @@ def test_segments_are_tight_and_settled(result, sample_dir):
 def test_scenes_are_the_genres(result, genres_dir):
     members = result("artist_communities", genres_dir)
     scenes = {frozenset(rows.artist_id) for _, rows in members.groupby("community_id")}
-    assert scenes == {frozenset(f"{genre}-{no}" for no in range(ARTISTS_PER_GENRE)) for genre in range(GENRES)}
+    assert scenes == {
+        frozenset(f"{genre}-{no}" for no in range(ARTISTS_PER_GENRE)) for genre in range(GENRES)
+    }
     assert set(members.community_size) == {ARTISTS_PER_GENRE}
 
 
@@ -123,7 +146,9 @@ def test_nearest_vectors_share_a_genre(result, genres_dir):
 def split_history(folder: str) -> tuple[dict, dict]:
     """Each listener's songs before the last two weeks, and within them."""
     earlier, later = defaultdict(set), defaultdict(set)
-    plays = "SELECT userid, song_id, day > max(day) OVER () - 14 FROM listener_plays JOIN song_lookup USING (song, artist)"
+    plays = """
+        SELECT userid, song_id, day > max(day) OVER () - 14
+        FROM listener_plays JOIN song_lookup USING (song, artist)"""
     for user, song_id, is_later in sql_rows(folder, plays):
         (later if is_later else earlier)[user].add(song_id)
     return earlier, later
@@ -133,7 +158,10 @@ def test_recommendations_beat_popularity(result, genres_dir):
     earlier, later = split_history(genres_dir)
     listeners_of = Counter(song_id for songs in earlier.values() for song_id in songs)
     ranking = sorted(listeners_of, key=lambda song_id: (-listeners_of[song_id], song_id))
-    popular = sum(len(later[user] & set([s for s in ranking if s not in heard][:10])) for user, heard in earlier.items())
+    popular = sum(
+        len(later[user] & set([s for s in ranking if s not in heard][:10]))
+        for user, heard in earlier.items()
+    )
     recommended = result("recommend_songs", genres_dir)
     assert sum(row.song_id in later[row.user_id] for row in recommended.itertuples()) > 2 * popular
 
@@ -155,21 +183,27 @@ def test_recommendations_are_ten_unheard_songs_while_any_are_left(result, reques
 TEST_START = "(SELECT max(day) - 27 FROM listener_plays)"
 KNOWN_PARTS = {
     "predict_lapse": f"""
-        SELECT userid, max(day) < {TEST_START} FROM listener_plays GROUP BY userid HAVING min(day) < {TEST_START}""",
+        SELECT userid, max(day) < {TEST_START} FROM listener_plays
+        GROUP BY userid HAVING min(day) < {TEST_START}""",
     "predict_upgrade": f"""
         SELECT userid, userid IN (
             SELECT userid FROM staging_events
             WHERE page = 'Submit Upgrade' AND userid IS NOT NULL
               AND make_timestamp(ts * 1000)::DATE - {TEST_START} BETWEEN 0 AND 27
         )
-        FROM (SELECT * FROM listener_plays WHERE day < {TEST_START} QUALIFY ts = max(ts) OVER (PARTITION BY userid))
+        FROM (
+            SELECT * FROM listener_plays WHERE day < {TEST_START}
+            QUALIFY ts = max(ts) OVER (PARTITION BY userid)
+        )
         GROUP BY userid
         HAVING bool_and(level IS NOT DISTINCT FROM 'free')""",
     "listener_segments": "SELECT user_id, plays FROM listener_profile",
     "forecast_hourly_plays": """
         SELECT hour_start, plays, coalesce(lag(plays, 168) OVER (ORDER BY hour_start), 0)
         FROM covered_hours ORDER BY hour_start DESC LIMIT 168""",
-    "learned_catalog_match": "SELECT label_id, is_match FROM match_labels WHERE reviewed_at >= '2025-03-01'",
+    "learned_catalog_match": """
+        SELECT label_id, is_match FROM match_labels WHERE reviewed_at >= '2025-03-01'
+    """,
 }
 
 
@@ -209,9 +243,15 @@ def test_the_test_period_never_affects_an_estimate(spark, data_root, model, held
 def test_later_verdicts_never_affect_a_match_score(spark, data_root):
     data, cutoff = Dataset(spark, str(data_root / "sf0.01")), "2025-03-01 00:00:00"
     labels = data.table("match_labels")
-    flipped = labels.withColumn("is_match", F.expr(f"is_match <> (reviewed_at >= TIMESTAMP_NTZ '{cutoff}')"))
+    flipped = labels.withColumn(
+        "is_match", F.expr(f"is_match <> (reviewed_at >= TIMESTAMP_NTZ '{cutoff}')")
+    )
     expected, actual = (
-        dict(rows_of(matcher.score_later_labels(rows, data.catalog, cutoff).select("label_id", "score")))
+        dict(
+            rows_of(
+                matcher.score_later_labels(rows, data.catalog, cutoff).select("label_id", "score")
+            )
+        )
         for rows in (labels, flipped)
     )
     assert actual == pytest.approx(expected, abs=1e-9)

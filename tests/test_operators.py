@@ -31,7 +31,12 @@ def series(table):
     """`key`, `at`, a `tie` breaker and a `value` with nulls. Buckets of 10 are often empty."""
     draw = random.Random(1)
     rows = [
-        (draw.choice([0, 0, draw.randrange(30)]), draw.randrange(-200, 200), tie, draw.choice([None, 1, 2, 7]))
+        (
+            draw.choice([0, 0, draw.randrange(30)]),
+            draw.randrange(-200, 200),
+            tie,
+            draw.choice([None, 1, 2, 7]),
+        )
         for tie in range(600)
     ]
     return table("key at tie value", rows)
@@ -44,13 +49,19 @@ def scan_order() -> dict:
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 5 != 0, F.col("id") % 1000)
-    return spark.range(30_000, numPartitions=16).select(key.alias("key"), (F.col("id") % 4).alias("payload"))
+    return spark.range(30_000, numPartitions=16).select(
+        key.alias("key"), (F.col("id") % 4).alias("payload")
+    )
 
 
 @pytest.mark.parametrize("how", joins.SALTABLE_JOINS)
 def test_skew_join_equals_a_plain_join(table, skewed, no_broadcast, how):
-    right = table("key label", [(7, "a"), (7, "b"), (None, "null"), *((n, "c") for n in range(8, 500))])
-    assert_same_rows(joins.skew_join(skewed, right, ["key"], how), rows_of(skewed.join(right, "key", how)))
+    right = table(
+        "key label", [(7, "a"), (7, "b"), (None, "null"), *((n, "c") for n in range(8, 500))]
+    )
+    assert_same_rows(
+        joins.skew_join(skewed, right, ["key"], how), rows_of(skewed.join(right, "key", how))
+    )
 
 
 def test_skew_join_spreads_the_hot_key(table, skewed, no_broadcast, setting):
@@ -60,6 +71,12 @@ def test_skew_join_spreads_the_hot_key(table, skewed, no_broadcast, setting):
     assert tasks.count() >= 3
 
 
+def test_except_all(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 700)
+    others = skewed.selectExpr("key", "payload DIV 2").where("payload > 0")
+    assert_same_rows(joins.except_all(skewed, others), rows_of(skewed.exceptAll(others)))
+
+
 def test_with_previous_equals_lag(series):
     window = Window.partitionBy("key").orderBy("at", "tie")
     names = ["one", "two", "three"]
@@ -76,7 +93,11 @@ def test_with_running_folds_strictly_earlier_rows(series, order):
     rows, place = rows_of(series), slice(1, 1 + len(order))
     expected = []
     for row in rows:
-        earlier = [other[3] for other in rows if other[0] == row[0] and other[place] < row[place] and other[3]]
+        earlier = [
+            other[3]
+            for other in rows
+            if other[0] == row[0] and other[place] < row[place] and other[3]
+        ]
         expected.append((*row, sum(earlier) or None, max(earlier, default=None)))
     assert_same_rows(actual, expected)
 
@@ -84,7 +105,9 @@ def test_with_running_folds_strictly_earlier_rows(series, order):
 def test_with_run_number(series):
     actual = ordered.with_run_number(series, ["value"], lambda a, b: a != b, **scan_order())
     expected = []
-    for _, rows in itertools.groupby(sorted(rows_of(series), key=lambda row: row[:3]), lambda row: row[0]):
+    for _, rows in itertools.groupby(
+        sorted(rows_of(series), key=lambda row: row[:3]), lambda row: row[0]
+    ):
         for run, (_, members) in enumerate(itertools.groupby(rows, lambda row: row[3]), start=1):
             expected += [(*row, run) for row in members]
     assert_same_rows(actual, expected)
@@ -95,30 +118,46 @@ def test_with_overall_position(series, setting):
     actual = ordered.with_overall_position(series, [F.desc("key"), "tie"], weight="tie")
     rows = sorted(rows_of(series), key=lambda row: (-row[0], row[2]))
     totals = list(itertools.accumulate(row[2] for row in rows))
-    assert_same_rows(actual, [(*row, no + 1, totals[no], totals[-1]) for no, row in enumerate(rows)])
+    assert_same_rows(
+        actual, [(*row, no + 1, totals[no], totals[-1]) for no, row in enumerate(rows)]
+    )
 
 
 def test_exact_percentiles(series):
-    histogram = series.groupBy(F.nullif("key", F.lit(0)).alias("key"), F.col("at").alias("value")).count()
+    histogram = series.groupBy(
+        F.nullif("key", F.lit(0)).alias("key"), F.col("at").alias("value")
+    ).count()
     shares = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
     actual = ordered.exact_percentiles(histogram, ["key"], shares, bucket_width=16)
     values = defaultdict(list)
     for key, at, *_ in rows_of(series):
         values[key or None].append(at)
-    expected = [(key, *map(float, np.quantile(ats, list(shares.values())))) for key, ats in values.items()]
+    expected = [
+        (key, *map(float, np.quantile(ats, list(shares.values())))) for key, ats in values.items()
+    ]
     assert_same_rows(actual, expected)
 
 
 def test_first_free_positions(table):
     draw = random.Random(2)
-    taken = {key: set(draw.sample(range(10, 40), count)) for key, count in enumerate([0, 5, 27, 29, 30])}
+    taken = {
+        key: set(draw.sample(range(10, 40), count)) for key, count in enumerate([0, 5, 27, 29, 30])
+    }
     ranges = table("key first last", [(key, 10, 39) for key in taken])
-    places = table("key position", [(key, place) for key, found in taken.items() for place in found])
-    expected = [(key, free) for key in taken for free in sorted(set(range(10, 40)) - taken[key])[:4]]
-    assert_same_rows(ordered.first_free_positions(ranges, places, ["key"], 4, bucket_width=7), expected)
+    places = table(
+        "key position", [(key, place) for key, found in taken.items() for place in found]
+    )
+    expected = [
+        (key, free) for key in taken for free in sorted(set(range(10, 40)) - taken[key])[:4]
+    ]
+    assert_same_rows(
+        ordered.first_free_positions(ranges, places, ["key"], 4, bucket_width=7), expected
+    )
 
 
-@pytest.mark.parametrize("periods", [[], [None], [-3, -2, 5], [*range(-40, 40, 2), None], [2**63 // 10]])
+@pytest.mark.parametrize(
+    "periods", [[], [None], [-3, -2, 5], [*range(-40, 40, 2), None], [2**63 // 10]]
+)
 def test_in_periods(table, periods):
     values = [None, 2**63 - 1, *range(-420, 420, 3)]
     kept = table("at", [(value,) for value in values]).where(clock.in_periods("at", periods, 10))
@@ -130,7 +169,9 @@ def edits_between(one: str, another: str) -> int:
     for letter in one:
         before, costs = costs, [costs[0] + 1]
         for place, other in enumerate(another):
-            costs.append(min(costs[-1] + 1, before[place + 1] + 1, before[place] + (letter != other)))
+            costs.append(
+                min(costs[-1] + 1, before[place + 1] + 1, before[place] + (letter != other))
+            )
     return costs[-1]
 
 
@@ -139,10 +180,17 @@ def test_join_within_edits_misses_nothing(table, max_edits):
     draw = random.Random(max_edits)
 
     def texts():
-        return sorted({(draw.randrange(2), "".join(draw.choices("aé😀", k=draw.randrange(10)))) for _ in range(300)})
+        return sorted(
+            {
+                (draw.randrange(2), "".join(draw.choices("aé😀", k=draw.randrange(10))))
+                for _ in range(300)
+            }
+        )
 
     left, right = texts(), texts()
-    near = join_within_edits(table("block one", left), table("block other", right), "one", "other", ["block"], max_edits)
+    near = join_within_edits(
+        table("block one", left), table("block other", right), "one", "other", ["block"], max_edits
+    )
     expected = [
         (block, one, other, edits)
         for (block, one), (other_block, other) in itertools.product(left, right)
@@ -154,9 +202,17 @@ def test_join_within_edits_misses_nothing(table, max_edits):
 @pytest.mark.parametrize("large_groups", [0, 1, 3, 12])
 def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
     draw = random.Random(large_groups)
-    sizes = [draw.randrange(1, 6) for _ in range(80)] + [draw.randrange(30, 110) for _ in range(large_groups)]
-    rows = [(group, f"i{item}") for group, size in enumerate(sizes) for item in draw.sample(range(120), size)]
-    actual = nearest_by_jaccard(table("group song", rows + rows[:50]), ["group"], "song", k=4, tile_size=8)
+    sizes = [draw.randrange(1, 6) for _ in range(80)] + [
+        draw.randrange(30, 110) for _ in range(large_groups)
+    ]
+    rows = [
+        (group, f"i{item}")
+        for group, size in enumerate(sizes)
+        for item in draw.sample(range(120), size)
+    ]
+    actual = nearest_by_jaccard(
+        table("group song", rows + rows[:50]), ["group"], "song", k=4, tile_size=8
+    )
 
     groups = defaultdict(set)
     for group, item in rows:
@@ -169,23 +225,37 @@ def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
             if other != item and len(own & theirs) >= 2
         ]
         best = enumerate(sorted(others)[:4], start=1)
-        expected += [(item, position, other, shared, -score) for position, (score, other, shared) in best]
+        expected += [
+            (item, position, other, shared, -score) for position, (score, other, shared) in best
+        ]
     assert_same_rows(actual, expected)
 
 
 def test_connected_components_of_a_long_chain_a_hub_and_a_cycle(table):
     chain = random.Random(3).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (800, 801), (801, 802), (802, 800)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((999, n) for n in range(500, 700)),
+        (800, 801),
+        (801, 802),
+        (802, 800),
+    ]
     components = connected_components(table("src dst", edges + [(900, 900), (801, 800)]))
     members = {0: range(200), 500: [*range(500, 700), 999], 800: range(800, 803)}
-    assert_same_rows(components, [(node, least) for least, nodes in members.items() for node in nodes])
+    assert_same_rows(
+        components, [(node, least) for least, nodes in members.items() for node in nodes]
+    )
 
 
 def test_page_rank_equals_matrix_powers_when_hubs_are_cut_into_chunks(table, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 4)
     draw = random.Random(4)
-    weights = Counter((draw.choice([0, draw.randrange(25)]), draw.randrange(30)) for _ in range(200))
-    scores = graphs.page_rank(table("src dst weight", [(*ends, w) for ends, w in weights.items()]), iterations=5)
+    weights = Counter(
+        (draw.choice([0, draw.randrange(25)]), draw.randrange(30)) for _ in range(200)
+    )
+    scores = graphs.page_rank(
+        table("src dst weight", [(*ends, w) for ends, w in weights.items()]), iterations=5
+    )
 
     nodes = sorted({node for ends in weights for node in ends})
     moves = np.array([[weights[src, dst] for dst in nodes] for src in nodes], dtype=float)

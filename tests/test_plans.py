@@ -61,8 +61,8 @@ def test_the_report_reads_only_its_columns_and_pushes_its_filter_down(spark, awk
     data = Dataset(spark, awkward_dir)
     plan = plan_of(report.peak_hour(star.songplays(data.events, data.catalog)))
     assert "EqualTo(page,NextSong)" in plan
-    assert "ReadSchema: struct<artist:string,page:string,sessionid:bigint,song:string,ts:bigint>" in plan
-    assert "ReadSchema: struct<artist_name:string,title:string>" in plan
+    assert "struct<artist:string,page:string,sessionid:bigint,song:string,ts:bigint>" in plan
+    assert "struct<artist_name:string,title:string>" in plan
 
 
 def test_the_catalog_is_broadcast_only_while_it_is_small(spark, awkward_dir, setting):

@@ -86,7 +86,9 @@ REFUSED = [(line, "not_one_object", None) for line in NOT_OBJECTS] + [
 def checked(spark):
     lines = [case[0] for case in LOADED + REFUSED] + ["", "   "]
     raw = samples.records(spark, samples.log_file("a.json", lines))
-    return {lines[row.line_no - 1]: row for row in json_records.check_log(raw, JSON_PATHS).collect()}
+    return {
+        lines[row.line_no - 1]: row for row in json_records.check_log(raw, JSON_PATHS).collect()
+    }
 
 
 @pytest.mark.parametrize("line, column, value", LOADED, ids=lambda value: str(value)[:30])
@@ -107,20 +109,27 @@ def test_blank_lines_are_no_records(checked):
 def test_paths_fill_columns_by_position_and_reach_nested_values(spark):
     table = Table("t", {"first": "INT", "second": "STRING", "third": "STRING", "fourth": "STRING"})
     paths = ["$['user'].ids[1]", "$.user['full name']", '$["A"]', "$.a"]
-    lines = ['{"a": "low", "A": "high", "user": {"ids": [1, "2"], "full name": "Ida Ek"}}', '{"user": 3}']
+    lines = [
+        '{"a": "low", "A": "high", "user": {"ids": [1, "2"], "full name": "Ida Ek"}}',
+        '{"user": 3}',
+    ]
     raw = samples.records(spark, samples.log_file("a.json", lines))
     loaded = json_records.good(json_records.check_records(raw, table, paths)).select(*table.columns)
     assert_same_rows(loaded, [(2, "Ida Ek", "high", "low"), (None, None, None, None)])
 
 
-@pytest.mark.parametrize("paths", [JSON_PATHS[:-1], JSON_PATHS + ["$.x"], ["artist", *JSON_PATHS[1:]]])
+@pytest.mark.parametrize(
+    "paths", [JSON_PATHS[:-1], JSON_PATHS + ["$.x"], ["artist", *JSON_PATHS[1:]]]
+)
 def test_path_list_needs_one_path_per_column(spark, paths):
     with pytest.raises(ValueError):
         json_records.check_log(samples.records(spark, []), paths)
 
 
 def test_path_table_with_a_gap_is_refused(spark, tmp_path):
-    paths = [{"column_no": no + (no > 5), "json_path": path} for no, path in enumerate(JSON_PATHS, 1)]
+    paths = [
+        {"column_no": no + (no > 5), "json_path": path} for no, path in enumerate(JSON_PATHS, 1)
+    ]
     with pytest.raises(ValueError, match="one path for each"):
         Dataset(spark, samples.write_dataset(tmp_path, log_paths=paths)).json_paths
 
@@ -157,7 +166,9 @@ def test_whole_files_are_single_records(spark, tmp_path):
     (tmp_path / "A" / "B" / "one.json").write_text('{\n  "song_id": "S1"\n}\n')
     (tmp_path / "two.json").write_text('{"song_id": "S2"}\n{"song_id": "S3"}')
     checked = json_records.check_catalog(read_json_files(spark, str(tmp_path)))
-    assert_same_rows(checked.select("song_id", "verdict"), [("S1", "good"), (None, "not_one_object")])
+    assert_same_rows(
+        checked.select("song_id", "verdict"), [("S1", "good"), (None, "not_one_object")]
+    )
 
 
 def test_path_file(spark, tmp_path):

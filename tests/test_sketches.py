@@ -11,9 +11,13 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """400,000 plays by 90,000 listeners. A third are of one song, and most songs are played once."""
+    """400,000 plays by 90,000 listeners. A third are of one song; most songs are played once."""
     number, scatter = F.col("id"), F.pmod(F.xxhash64("id"), 1_000_000)
-    title = F.when(number % 3 == 0, 0).when(number % 3 == 1, F.floor(1_000_000 / (scatter + 1))).otherwise(number)
+    title = (
+        F.when(number % 3 == 0, 0)
+        .when(number % 3 == 1, F.floor(1_000_000 / (scatter + 1)))
+        .otherwise(number)
+    )
     return spark.range(400_000, numPartitions=12).select(
         F.lit("NextSong").alias("page"),
         (at("2025-01-01") + F.pmod(F.xxhash64("id", F.lit(1)), 60 * DAY)).alias("ts"),
@@ -26,22 +30,34 @@ def crowd(spark):
 
 
 def test_listeners_by_location_merge_from_daily_sketches(crowd):
-    halves = [sketches.daily_listener_sketches(crowd.where(f"sessionid % 7 {side} 3")) for side in ("<", ">=")]
-    estimates = {row[:2]: row[2:] for row in rows_of(sketches.listeners_by_location(halves[0].union(halves[1])))}
+    halves = [
+        sketches.daily_listener_sketches(crowd.where(f"sessionid % 7 {side} 3"))
+        for side in ("<", ">=")
+    ]
+    estimates = {
+        row[:2]: row[2:]
+        for row in rows_of(sketches.listeners_by_location(halves[0].union(halves[1])))
+    }
     month = F.expr("trunc(date_from_unix_date(int(ts div 86400000)), 'month')")
     exact = (
         crowd.withColumn("month", F.explode(F.array(month, F.lit(None))))
         .groupBy("location", "month")
         .agg(F.count("*"), F.count_distinct("userid"))
     )
-    assert_same_rows([(*key, plays) for key, (plays, _) in estimates.items()], [row[:3] for row in rows_of(exact)])
+    assert_same_rows(
+        [(*key, plays) for key, (plays, _) in estimates.items()],
+        [row[:3] for row in rows_of(exact)],
+    )
     for location, month, _, listeners in rows_of(exact):
         assert estimates[location, month][1] == pytest.approx(listeners, rel=0.05)
 
 
 @pytest.mark.parametrize("one_in", [100, 1_000])
 def test_heavy_songs_keep_their_bounds(crowd, one_in):
-    counts = {row[:2]: row[2] for row in rows_of(crowd.groupBy("song", "artist").count().where("count > 5"))}
+    counts = {
+        row[:2]: row[2]
+        for row in rows_of(crowd.groupBy("song", "artist").count().where("count > 5"))
+    }
     found = {row[:2]: row[2:] for row in rows_of(sketches.heavy_songs(crowd, one_in))}
     threshold = 400_000 / one_in
     assert {song for song, plays in counts.items() if plays >= threshold} <= set(found)
@@ -71,7 +87,9 @@ def test_audience_overlap(crowd):
     for one, other, either, shared in pairs:
         exact_either = len(audiences[one] | audiences[other])
         assert either == pytest.approx(exact_either, rel=0.05)
-        assert shared == pytest.approx(len(audiences[one] & audiences[other]), abs=0.05 * exact_either)
+        assert shared == pytest.approx(
+            len(audiences[one] & audiences[other]), abs=0.05 * exact_either
+        )
 
 
 EXACT_WHEN_SMALL = {
@@ -83,16 +101,20 @@ EXACT_WHEN_SMALL = {
         SELECT song, artist, plays, (sum(plays) OVER ())::BIGINT FROM popularity_concentration""",
     "approx_audience_overlap": """
         WITH fans AS (
-            SELECT artist, list(DISTINCT userid) AS ids FROM listener_plays WHERE artist IS NOT NULL GROUP BY 1
+            SELECT artist, list(DISTINCT userid) AS ids
+            FROM listener_plays WHERE artist IS NOT NULL GROUP BY 1
         )
-        SELECT a.artist, b.artist, len(list_distinct(a.ids || b.ids)), len(list_intersect(a.ids, b.ids))
+        SELECT a.artist, b.artist,
+               len(list_distinct(a.ids || b.ids)), len(list_intersect(a.ids, b.ids))
         FROM fans AS a JOIN fans AS b ON a.artist < b.artist""",
 }
 
 
 @pytest.mark.parametrize("name", EXACT_WHEN_SMALL)
 def test_few_awkward_rows_are_counted_exactly(spark, awkward_dir, name):
-    assert_same_rows(getattr(queries, name)(spark, awkward_dir), sql_rows(awkward_dir, EXACT_WHEN_SMALL[name]))
+    assert_same_rows(
+        getattr(queries, name)(spark, awkward_dir), sql_rows(awkward_dir, EXACT_WHEN_SMALL[name])
+    )
 
 
 @pytest.mark.parametrize("name", [*EXACT_WHEN_SMALL, "approx_return_gap_quantiles"])

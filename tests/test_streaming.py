@@ -103,7 +103,9 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
         start(feed.stream(), warehouse).awaitTermination()
         return warehouse
 
-    with running_ahead({name: partial(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}) as futures:
+    with running_ahead(
+        {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+    ) as futures:
         yield futures
 
 
@@ -140,7 +142,9 @@ def test_a_late_play_joins_two_stretches(spark, warehouse, tmp_path):
     feed, midnight = Feed(spark, tmp_path), at("2025-01-06")
 
     def stretches_after(*minutes: int) -> list[tuple]:
-        feed.arrive([play(ts=midnight + minute * MINUTE, sessionid=minute % 7) for minute in minutes])
+        feed.arrive(
+            [play(ts=midnight + minute * MINUTE, sessionid=minute % 7) for minute in minutes]
+        )
         stretches.track_stretches(feed.stream(), warehouse).awaitTermination()
         return rows_of(stretches.STRETCHES.current(warehouse).drop("user_id", "last_play"))
 
@@ -149,22 +153,32 @@ def test_a_late_play_joins_two_stretches(spark, warehouse, tmp_path):
         (datetime(2025, 1, 6, 0, 30), 1, 1),
         (datetime(2025, 1, 6, 10), 1, 1),
     ]
-    assert stretches_after(0, 37) == [(datetime(2025, 1, 5, 23, 30), 4, 3), (datetime(2025, 1, 6, 10), 1, 1)]
+    assert stretches_after(0, 37) == [
+        (datetime(2025, 1, 5, 23, 30), 4, 3),
+        (datetime(2025, 1, 6, 10), 1, 1),
+    ]
 
 
 def test_trending_forgets_old_windows_only_when_asked(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path)
     for day, title in [(10, "Recent"), (11, "Recent"), (0, "Too late")]:
         feed.arrive([play(ts=at("2025-01-06") + day * DAY, song=title)])
-        totals.track_trending_songs(feed.stream(), warehouse, max_lateness="2 days").awaitTermination()
-    assert rows_of(totals.TRENDING_SONGS.current(warehouse).select("song").distinct()) == [("Recent",)]
+        totals.track_trending_songs(
+            feed.stream(), warehouse, max_lateness="2 days"
+        ).awaitTermination()
+    assert rows_of(
+        totals.TRENDING_SONGS.current(warehouse).select("song").distinct()
+    ) == [("Recent",)]
 
 
 def test_raw_files_are_ingested_as_they_arrive(warehouse, tmp_path):
     first, second = samples.as_line(play()), samples.as_line(play(userid=2))
     (tmp_path / "03").mkdir()
     # The line of plain text is made up for the test.
-    for name, lines in [("03/a [1].json", [first, "", "restarted"]), ("again.json", [first, second])]:
+    for name, lines in [
+        ("03/a [1].json", [first, "", "restarted"]),
+        ("again.json", [first, second]),
+    ]:
         (tmp_path / name).write_text("\n".join(lines))
         ingest.ingest_log_files(warehouse, str(tmp_path), JSON_PATHS).awaitTermination()
     assert_same_rows(ingest.ingest_summary(warehouse).drop("file_path"), [(1, 0, 1), (1, 1, 0)])
@@ -174,8 +188,15 @@ def test_raw_files_are_ingested_as_they_arrive(warehouse, tmp_path):
 def test_compaction_keeps_the_current_rows_and_their_removals(spark, warehouse, monkeypatch):
     monkeypatch.setattr(batches, "COMPACT_AFTER_LOADS", 3)
     log = batches.Changelog(Table("scores", {"id": "INT", "score": "INT"}), key=("id",))
-    changes = ["(1, 1, false), (2, 1, false), (3, 1, false)", "(1, 2, false)", "(2, 1, true)", "(4, 1, false)"]
+    changes = [
+        "(1, 1, false), (2, 1, false), (3, 1, false)",
+        "(1, 2, false)",
+        "(2, 1, true)",
+        "(4, 1, false)",
+    ]
     for number, rows in [*enumerate(changes), (3, changes[3])]:
-        log.apply(warehouse, spark.sql(f"VALUES {rows} AS t (id, score, is_removed)"), f"batch-{number}")
+        log.apply(
+            warehouse, spark.sql(f"VALUES {rows} AS t (id, score, is_removed)"), f"batch-{number}"
+        )
     assert warehouse.loads(log.table) == ["batch-3", "batch-3-all"]
     assert_same_rows(log.current(warehouse), [(1, 2), (3, 1), (4, 1)])

@@ -82,7 +82,8 @@ def test_replace_may_read_the_table_and_keeps_it_on_failure(warehouse, notes):
 
 def test_replace_stopped_between_its_renames_is_undone(spark, warehouse, notes):
     warehouse.replace(SNAPSHOT, notes((1, "a")))
-    spark.sql(f"ALTER TABLE {warehouse.qualified(SNAPSHOT)} RENAME TO {warehouse.database}.snapshot__outgoing")
+    name = f"{warehouse.database}.snapshot"
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name}__outgoing")
     assert_same_rows(warehouse.read(SNAPSHOT), [(1, "a")])
 
 
@@ -112,6 +113,14 @@ def test_a_catalog_that_never_saw_the_tables_takes_their_folders_over(spark, war
     assert not list(folder_of(warehouse).rglob("*.parquet"))
 
 
+def test_folders_that_no_warehouse_made_are_never_taken_over(spark, tmp_path):
+    (tmp_path / "users").mkdir()
+    (tmp_path / "users" / "theirs.txt").write_text("not a table")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        reset_warehouse(Warehouse(spark, "in_a_used_folder", str(tmp_path)))
+    assert (tmp_path / "users" / "theirs.txt").exists()
+
+
 def test_create_keeps_rows_and_reset_drops_only_the_seven_tables(spark, warehouse, notes):
     warehouse.append(NOTES, notes((1, "a")), "first")
     warehouse.append(USERS, spark.sql("SELECT 1, 'Ida', 'Ek', 'F', 'free'"), "first")
