@@ -3,16 +3,24 @@
 This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2012). If two texts are at
 most k edits apart and one is cut into k + 1 pieces, the other contains one piece unchanged, at
 nearly the same place. Only texts that share such a piece are compared, and no match is missed.
+
+Numbered titles share a piece by the thousand. Taking the shared piece out of two texts leaves them
+at most k edits apart, so such a crowd is filtered again on what remains of its texts.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.scratch import materialize
+
+# Each refinement can triple a crowd's rows. What is still crowded after the last is compared as is.
+MAX_REFINEMENTS = 5
 
-_PIECE = "_piece"
+_KEY, _REST = "_key", "_rest"
 
 
 def join_within_edits(
@@ -22,38 +30,58 @@ def join_within_edits(
     right_text: str,
     on: Sequence[str],
     max_edits: int,
+    crowd_size: int = 256,
 ) -> DataFrame:
     """Pairs of rows that are equal in `on` and whose texts are `edits` apart, up to `max_edits`.
 
-    An edit inserts, deletes or replaces one code point. A pair comes once per shared piece, so at
-    most a few times; aggregate the result or make it distinct.
+    An edit inserts, deletes or replaces one code point. A pair comes once per shared piece, so
+    aggregate the result or make it distinct.
     """
     pieces = range(max_edits + 1)
-
-    def piece_key(text: str, surplus: Column, piece: Column, shift: Column) -> Column:
-        """Hashes what would be a piece of a text that is `surplus` code points shorter."""
-        length = F.length(text) - surplus
-        start, end = (F.floor((piece + step) * length / len(pieces)).cast("int") for step in (0, 1))
-        return F.xxhash64(length, piece, F.substr(text, start + shift + 1, end - start))
-
-    indexed = right.withColumn(_PIECE, F.explode(F.lit(list(pieces)))).withColumn(
-        _PIECE, piece_key(right_text, F.lit(0), F.col(_PIECE), F.lit(0))
-    )
+    own_cuts = [(0, piece, 0) for piece in pieces]
     # Some piece has at most one edit per piece before it, and at most one per piece after it.
-    probes = [
-        f"array({surplus}, {piece}, {shift})"
+    possible_cuts = [
+        (surplus, piece, shift)
         for surplus in range(-max_edits, max_edits + 1)
         for piece in pieces
         for shift in range(-piece, piece + 1)
         if abs(surplus - shift) <= max_edits - piece
     ]
-    probe = F.col(_PIECE)
-    probing = left.withColumn(_PIECE, F.explode(F.expr(f"array({', '.join(probes)})"))).withColumn(
-        _PIECE, piece_key(left_text, probe[0], probe[1], probe[2])
-    )
+    keys = [*on, _KEY]
+    probing = left.withColumns({_KEY: F.lit(0), _REST: F.col(left_text)})
+    indexed = right.withColumns({_KEY: F.lit(0), _REST: F.col(right_text)})
+
+    candidates = []
+    for refinement in range(MAX_REFINEMENTS + 1):
+        probing = _cut(probing, possible_cuts, len(pieces))
+        indexed = _cut(indexed, own_cuts, len(pieces))
+        divisible = indexed.where(F.length(_REST) > max_edits).groupBy(*keys).count()
+        crowds = materialize(divisible.where(F.col("count") > crowd_size).select(*keys))
+        is_last = refinement == MAX_REFINEMENTS or crowds.isEmpty()
+        settled = indexed if is_last else skew_join(indexed, crowds, keys, "left_anti")
+        candidates.append(skew_join(probing.drop(_REST), settled.drop(_REST), keys))
+        if is_last:
+            break
+        probing = materialize(skew_join(probing, crowds, keys, "left_semi").distinct())
+        indexed = materialize(skew_join(indexed, crowds, keys, "left_semi"))
     return (
-        skew_join(probing, indexed, [*on, _PIECE])
+        reduce(DataFrame.unionByName, candidates)
         .withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("edits") >= 0)
-        .drop(_PIECE)
+        .drop(_KEY)
     )
+
+
+def _cut(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], pieces: int) -> DataFrame:
+    """A row per cut, with its piece taken out of the remaining text and hashed into the key.
+
+    A cut takes the `piece` that a text `surplus` code points shorter would have, moved by `shift`.
+    """
+    listed = ", ".join(f"array{cut}" for cut in cuts)
+    surplus, piece, shift = (F.col("_cut")[index] for index in range(3))
+    length = F.length(_REST) - surplus
+    start, end = (F.floor((piece + step) * length / pieces).cast("int") + shift for step in (0, 1))
+    key = F.xxhash64(_KEY, length, piece, F.substr(_REST, start + 1, end - start))
+    rest = F.concat(F.left(_REST, start), F.substr(_REST, end + 1))
+    exploded = rows.withColumn("_cut", F.explode(F.expr(f"array({listed})")))
+    return exploded.withColumns({_KEY: key, _REST: rest}).drop("_cut")

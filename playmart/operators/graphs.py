@@ -9,14 +9,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions import vectors
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import shuffle_partitions, skew_join
 from playmart.scratch import Scratch, cached, materialize
 
 EDGES_PER_CHUNK = 10_000
+EDGES_PER_TASK = 1_000_000
 # If all nodes moved at once, neighbours would keep swapping communities.
 MOVING_PERCENT = 80
 
@@ -43,9 +44,17 @@ class _Graph:
         own = states.select(*self.nodes.columns, *values)
         return sent.unionByName(own, allowMissingColumns=True)
 
-    def gather(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
-        """The next state, stored: the columns of `nodes` and `aggregates` of their messages."""
-        return self.scratch.store(messages.groupBy("node").agg(*_own_columns(), *aggregates))
+    def gather(
+        self, messages: DataFrame, value: Column, total: Observation | None = None
+    ) -> DataFrame:
+        """The next state, stored: the columns of `nodes` and the aggregate `value` of messages.
+
+        `total` observes the sum of that value over all nodes, without another pass.
+        """
+        state = messages.groupBy("node").agg(*_own_columns(), value)
+        if total:
+            state = state.observe(total, F.sum(state.columns[-1]).alias("total"))
+        return self.scratch.store(state)
 
 
 def _own_columns() -> list[Column]:
@@ -66,9 +75,14 @@ def _graph(edges: DataFrame) -> Iterator[_Graph]:
                 (F.floor(F.count("weight") / EDGES_PER_CHUNK) + 1).alias("chunks"),
             )
         )
+        # A cache is not coalesced, so a small graph would pay for every partition in every step.
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(edges.count() // EDGES_PER_TASK, cores), shuffle_partitions(edges))
         chunks = (
             skew_join(edges, nodes, ["node"])
-            .groupBy("node", F.pmod(F.xxhash64("dst"), F.col("chunks")).alias("chunk"))
+            .withColumn("chunk", F.pmod(F.xxhash64("dst"), F.col("chunks")))
+            .repartition(tasks, "node", "chunk")
+            .groupBy("node", "chunk")
             .agg(F.collect_list(F.struct(F.col("dst").alias("node"), "weight")).alias("edges"))
         )
         # The cache keeps its partitioning, so the steps never shuffle the chunks again.
@@ -94,8 +108,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         rate = F.col("score") / F.col("outflow")
         inflow = F.coalesce(F.sum(F.col("rate") * F.col("weight")), F.lit(0.0)).alias("inflow")
         for _ in range(iterations if node_count else 0):
-            received = graph.gather(graph.send(scores.withColumn("rate", rate), "rate"), inflow)
-            stranded = 1 - received.agg(F.sum("inflow")).first()[0]
+            sent, passed_on = graph.send(scores.withColumn("rate", rate), "rate"), Observation()
+            received = graph.gather(sent, inflow, passed_on)
+            stranded = 1 - passed_on.get["total"]
             even_part = (1 - damping + damping * stranded) / node_count
             scores = received.withColumn("score", even_part + damping * F.col("inflow"))
         return materialize(scores.select("node", "score"))

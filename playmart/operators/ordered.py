@@ -46,13 +46,13 @@ def with_previous(
     With several `names`, the second looks two rows back, and so on. Rows of a key that tie in
     `order` must be equal.
     """
-    current, reach = F.struct(*columns), len(names)
+    reach = len(names)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(current, back).over(window) for back, name in enumerate(names, start=1)}
+        return {name: F.lag("_row", back).over(window) for back, name in enumerate(names, start=1)}
 
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    marked = rows.withColumn(_BUCKET, bucket).withColumns(
+    marked = rows.withColumns({_BUCKET: bucket, "_row": F.struct(*columns)}).withColumns(
         {
             **lags(within),
             "_place": F.row_number().over(within),
@@ -61,6 +61,7 @@ def with_previous(
     )
     is_head = F.col("_place") <= reach
     across = Window.partitionBy(*keys).orderBy(_BUCKET, "_place")
+    # Both branches read the same columns of `marked`, so they share its one shuffle.
     heads = marked.where(is_head | F.col("_is_tail")).withColumns(lags(across)).where(is_head)
     return marked.where(~is_head).union(heads).select(*rows.columns, *names)
 

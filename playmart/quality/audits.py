@@ -155,9 +155,12 @@ def lost_requests(events: DataFrame) -> DataFrame:
     seen = F.col("seen")
     firsts = _items_of(seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1))))
     lasts = _items_of(seen.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(seen, 1))))
-    present = words.select(
-        "session_id", F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last")))
-    )
+    runs = F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+    # A shortcut for the usual word, whose items run from its base without a hole.
+    has_no_hole = F.shiftrightunsigned(seen, 1).bitwiseAND(F.bitwise_not(seen)) == 0
+    last_item = F.col("base") + (F.bit_count(seen) - 1)
+    only_run = F.array(F.struct(F.col("base").alias("first"), last_item.alias("last")))
+    present = words.select("session_id", F.inline(F.when(has_no_hole, only_run).otherwise(runs)))
     neighbours = with_previous(
         present,
         ["last"],

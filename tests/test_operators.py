@@ -175,22 +175,19 @@ def edits_between(one: str, another: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_join_within_edits_misses_nothing(table, max_edits):
+@pytest.mark.parametrize(
+    "max_edits, stem, crowd_size", [(1, "", 999), (2, "", 999), (3, "", 999), (2, "Track no ", 3)]
+)
+def test_join_within_edits_misses_nothing(table, max_edits, stem, crowd_size):
     draw = random.Random(max_edits)
 
-    def texts():
-        return sorted(
-            {
-                (draw.randrange(2), "".join(draw.choices("aé😀", k=draw.randrange(10))))
-                for _ in range(300)
-            }
-        )
+    def text() -> str:
+        misspelt_stem = "".join(letter * draw.choice([0, 2, *[1] * 20]) for letter in stem)
+        return misspelt_stem + "".join(draw.choices("aé😀", k=draw.randrange(10)))
 
-    left, right = texts(), texts()
-    near = join_within_edits(
-        table("block one", left), table("block other", right), "one", "other", ["block"], max_edits
-    )
+    left, right = ({(draw.randrange(2), text()) for _ in range(300)} for _ in range(2))
+    sides = table("block one", left), table("block other", right)
+    near = join_within_edits(*sides, "one", "other", ["block"], max_edits, crowd_size)
     expected = [
         (block, one, other, edits)
         for (block, one), (other_block, other) in itertools.product(left, right)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from playmart.analytics.sequences import song_transitions
 from playmart.plans import report, star
 from playmart.registry import QUERIES
 from playmart.sources import records as json_records
@@ -85,6 +86,14 @@ def test_good_records_are_staged_without_the_join_for_line_numbers(spark, tmp_pa
         assert "Join" not in plan_of(json_records.good(parsed).select(*STAGING_EVENTS.columns))
 
 
+def test_the_two_windows_of_a_lag_share_the_shuffle_of_all_rows(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    transitions = song_transitions(data.events, data.catalog)
+    transitions.collect()
+    final_plan = plan_of(transitions, "simple").partition("== Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(userid.*_bucket", final_plan)) == 1
+
+
 def test_top_rows_per_group_are_limited_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(QUERIES["next_song_transitions"](spark, awkward_dir), "simple")
     assert re.search(r"Exchange hashpartitioning\(src.*\n.*WindowGroupLimit.*Partial", plan)
