@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,14 @@ def with_probability(
     positives, total = examples.agg(F.count_if(label), F.count(label)).first()
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + NO_EVIDENCE) / (total + 1)))
-    inputs = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features))
-    vector = array_to_vector(inputs).alias("features")
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(
-        examples.select(vector, F.col(label).cast("double").alias("label"))
+    inputs = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features]
+    training = examples.select(
+        array_to_vector(F.array(*inputs)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
-    scored = model.transform(rows.select("*", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(training)
+    # Not `model.transform`: that ships the model with its session, which Spark 4.1 cannot serialize
+    # once anything in the session has used an Observation.
+    terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))

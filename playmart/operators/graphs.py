@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import vectors
@@ -44,17 +44,9 @@ class _Graph:
         own = states.select(*self.nodes.columns, *values)
         return sent.unionByName(own, allowMissingColumns=True)
 
-    def gather(
-        self, messages: DataFrame, value: Column, total: Observation | None = None
-    ) -> DataFrame:
-        """The next state, stored: the columns of `nodes` and the aggregate `value` of messages.
-
-        `total` observes the sum of that value over all nodes, without another pass.
-        """
-        state = messages.groupBy("node").agg(*_own_columns(), value)
-        if total:
-            state = state.observe(total, F.sum(state.columns[-1]).alias("total"))
-        return self.scratch.store(state)
+    def gather(self, messages: DataFrame, value: Column) -> DataFrame:
+        """The next state, stored: the columns of `nodes` and the aggregate `value` of messages."""
+        return self.scratch.store(messages.groupBy("node").agg(*_own_columns(), value))
 
 
 def _own_columns() -> list[Column]:
@@ -108,9 +100,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         rate = F.col("score") / F.col("outflow")
         inflow = F.coalesce(F.sum(F.col("rate") * F.col("weight")), F.lit(0.0)).alias("inflow")
         for _ in range(iterations if node_count else 0):
-            sent, passed_on = graph.send(scores.withColumn("rate", rate), "rate"), Observation()
-            received = graph.gather(sent, inflow, passed_on)
-            stranded = 1 - passed_on.get["total"]
+            received = graph.gather(graph.send(scores.withColumn("rate", rate), "rate"), inflow)
+            stranded = 1 - received.agg(F.sum("inflow")).first()[0]
             even_part = (1 - damping + damping * stranded) / node_count
             scores = received.withColumn("score", even_part + damping * F.col("inflow"))
         return materialize(scores.select("node", "score"))

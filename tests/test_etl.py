@@ -1,4 +1,7 @@
-"""The whole job on ten requests and six songs, whose results were worked out by hand."""
+"""The whole job on ten requests and six songs, whose results were worked out by hand.
+
+The listeners, the songs and the damaged lines are made up for the test.
+"""
 
 import json
 from datetime import datetime

@@ -6,9 +6,11 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.models import forecast, listeners, matcher
+from playmart.models.classifier import with_probability
 from playmart.plays import listener_plays
 from playmart.registry import QUERIES
 from playmart.sources.dataset import Dataset
@@ -255,3 +257,10 @@ def test_later_verdicts_never_affect_a_match_score(spark, data_root):
         for rows in (labels, flipped)
     )
     assert actual == pytest.approx(expected, abs=1e-9)
+
+
+def test_scoring_works_in_a_session_that_has_observed_something(spark):
+    rows = spark.newSession().range(40).selectExpr("id", "id >= 20 AS is_high")
+    rows.observe(Observation(), F.count("*")).collect()
+    scored = with_probability(rows, rows, ["id"], "is_high")
+    assert scored.where("is_high <> (score >= 0.5)").count() == 0
