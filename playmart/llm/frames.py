@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skew_join
 from playmart.scratch import Scratch
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # A stored step is never computed again, so its shuffle files can go as soon as it is written.
 STEP_SETTINGS = {
@@ -48,6 +49,13 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored, narrow `table`: by broadcast if it is short, or else with hot keys split."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return skew_join(rows, table, [key], how)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with a column of the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -5,14 +5,17 @@
 2. Similar documents share most of their sketches, so it is enough to list each document under its
    rarest retained values. That keeps boilerplate out of the inverted lists.
 3. Each document is first compared with one hub of its lists, which ties up a crowd of near copies
-   in linear work. Only documents that are still apart are then paired within the lists.
-4. Every pair must pass the estimate from its union sketch, and then the exact Jaccard similarity.
+   in linear work.
+4. Documents that still share a list with strangers are sketched again, this time completely. With
+   no sampling error to allow for, those that merely have a passage in common drop out of the lists
+   or fail a count of what is left to share. The rest are paired within their lists.
+5. Every pair must pass the estimate from its union sketch, and then the exact Jaccard similarity.
 """
 
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import GOLDEN_RATIO, LOWER_WORDS, Texts, lists, mix, owners
-from playmart.llm.frames import Steps, attach, broadcast_if_few, keep, one_per_id
+from playmart.llm.frames import Steps, broadcast_if_few, keep, look_up, one_per_id
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, sketch array<long>"
+COMPLETE_SKETCH = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -75,19 +79,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     with Steps(documents.sparkSession) as steps:
-        sketches = steps.store(
-            texts.mapInArrow(lambda batches: _sketch(batches, similarity), SKETCH_SCHEMA)
-        )
+        sketches = steps.store(_sketches(texts, similarity))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copies = steps.store(_copies(linkable, steps))
         originals = linkable.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
         components = connected_components(_links(originals, texts, similarity, steps))
 
-        members = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-        members = steps.store(members.withColumn("node", F.coalesce("original", "doc_id")))
+        members = look_up(sketches.select("doc_id", "n_shingles"), copies, "doc_id", "left")
+        members = members.withColumn("node", F.coalesce("original", "doc_id"))
         component = F.coalesce("component", "node")
         return keep(
-            skew_join(members, components, ["node"], "left").select(
+            look_up(members, components, "node", "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -96,19 +98,25 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).chunks():
-            sets = _shingle_hashes(texts, similarity.shingle_words)
-            sketches = [hashes[: similarity.sketch_size] for hashes in sets]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "digest": [hashlib.blake2b(hashes, digest_size=16).digest() for hashes in sets],
-                    "sketch": lists(np.concatenate(sketches), list(map(len, sketches))),
-                }
-            )
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's number of shingles, a `digest` of their set, and its `sketch`."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, chunk in Texts.of(batch["text"]).chunks():
+                sets = _shingle_hashes(chunk, similarity.shingle_words)
+                least = [hashes[: similarity.sketch_size] for hashes in sets]
+                digests = [hashlib.blake2b(hashes, digest_size=16).digest() for hashes in sets]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows],
+                        "n_shingles": pa.array(map(len, sets), pa.int64()),
+                        "digest": digests,
+                        "sketch": lists(np.concatenate(least), list(map(len, least))),
+                    }
+                )
+
+    return texts.mapInArrow(sketch, SKETCH_SCHEMA)
 
 
 def _shingle_hashes(texts: Texts, width: int) -> list[np.ndarray]:
@@ -135,7 +143,7 @@ def _copies(sketches: DataFrame, steps: Steps) -> DataFrame:
     """`doc_id` and `original` for each document whose shingle set an earlier one has too."""
     sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     repeated = steps.store(sets.where(F.col("n") > 1).drop("n"))
-    copies = skew_join(sketches.select("doc_id", "digest"), repeated, ["digest"])
+    copies = look_up(sketches.select("doc_id", "digest"), repeated, "digest")
     return copies.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
 
@@ -151,9 +159,11 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity, steps:
         return steps.store(_exact_links(likely, texts, similarity))
 
     spokes = confirmed(_pairs_with_hubs(listed, steps))
-    stars = attach(listed, spokes.toDF("doc_id", "star"), {"doc_id": F.col("doc_id")})
-    stars = steps.store(stars.withColumn("star", F.coalesce("star", "doc_id")))
-    return spokes.union(confirmed(_pairs_across_stars(stars, similarity, steps)))
+    contested = steps.store(_mixed_lists(listed, spokes, steps).select("doc_id").distinct())
+    complete = replace(similarity, sketch_size=COMPLETE_SKETCH)
+    sets = steps.store(_sketches(look_up(texts, contested, "doc_id", "left_semi"), complete))
+    members = _mixed_lists(steps.store(_listed_values(sets, complete, steps)), spokes, steps)
+    return spokes.union(confirmed(_pairs_across_stars(steps.store(members), complete)))
 
 
 def _listed_values(sketches: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -167,7 +177,7 @@ def _listed_values(sketches: DataFrame, similarity: Similarity, steps: Steps) ->
     shared = steps.store(retained.groupBy("value").count().where(F.col("count") > 1))
     size = F.col("n_shingles")
     by_rarity = (
-        skew_join(retained, shared, ["value"])
+        look_up(retained, shared, "value")
         .groupBy("doc_id", "n_shingles")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"),
@@ -190,7 +200,7 @@ def _pairs_with_hubs(listed: DataFrame, steps: Steps) -> DataFrame:
     hubs = postings.groupBy("value").agg(
         F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("hub")
     )
-    votes = skew_join(postings.drop("typicality"), steps.store(hubs), ["value"])
+    votes = look_up(postings.drop("typicality"), steps.store(hubs), "value")
     return (
         votes.groupBy("doc_id", "hub")
         .count()
@@ -200,8 +210,10 @@ def _pairs_with_hubs(listed: DataFrame, steps: Steps) -> DataFrame:
     )
 
 
-def _pairs_across_stars(stars: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """The pairs that meet in a list, are not tied to the same hub, and can still overlap enough."""
+def _mixed_lists(listed: DataFrame, spokes: DataFrame, steps: Steps) -> DataFrame:
+    """The members of the lists that hold more than one `star`: a hub and those linked to it."""
+    stars = look_up(listed, spokes.toDF("doc_id", "star"), "doc_id", "left")
+    stars = stars.withColumn("star", F.coalesce("star", "doc_id"))
     postings = stars.select("*", F.posexplode("values").alias("place", "value")).select(
         "value",
         "doc_id",
@@ -218,7 +230,11 @@ def _pairs_across_stars(stars: DataFrame, similarity: Similarity, steps: Steps)
         .where(F.col("n") > 1)
         .drop("n")
     )
-    members = steps.store(skew_join(postings, steps.store(mixed_lists), ["value"]))
+    return look_up(postings, steps.store(mixed_lists), "value")
+
+
+def _pairs_across_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that meet in a list, are not of the same star, and can still overlap enough."""
     # The largest star of a list stays on one side, so its members never meet each other.
     outsiders = members.where(F.col("star") != F.col("largest")).select(
         "value", F.struct("doc_id", "star", "n_shingles", "n_left", "previous").alias("other")
