@@ -22,6 +22,7 @@ from playmart.llm.frames import Steps, attach, broadcast_if_few, keep, literal_a
 
 BUCKETS = 4096
 EVIDENCE_WORDS = 10
+PRIOR_WORDS = 1000
 MAX_DOMAINS = 256
 KEY = ["doc_id", "row_hash"]
 
@@ -59,11 +60,15 @@ def fit_classifier(labelled: DataFrame, label: str, examples: int = 1000) -> Dom
     counts = keep(words.groupBy("index", _bucket(F.col("word")).alias("bucket")).count())
     totals = dict(counts.groupBy("index").agg(F.sum("count")).collect())
 
+    # Smoothing toward all domains together, unlike adding one, does not favour the large ones.
+    pooled = F.sum("count") / max(sum(totals.values()), 1)
+
     def log_probability(index: int) -> Column:
         count = F.coalesce(F.sum(F.when(F.col("index") == index, F.col("count"))), F.lit(0))
-        return F.log((count + 1) / (totals.get(index, 0) + BUCKETS)).alias(f"log_{index}")
+        smoothed = (count + PRIOR_WORDS * pooled) / (totals.get(index, 0) + PRIOR_WORDS)
+        return F.log(smoothed).alias(f"log_{index}")
 
-    columns = [F.count("*").alias("seen_in"), *map(log_probability, range(len(domains)))]
+    columns = [pooled.alias("pooled"), *map(log_probability, range(len(domains)))]
     return DomainClassifier(domains, keep(counts.groupBy("bucket").agg(*columns)))
 
 
