@@ -57,6 +57,7 @@ def fit_classifier(labelled: DataFrame, label: str, examples: int = 1000) -> Dom
     shares = literal_array([examples / sizes[domain] for domain in domains], "double")
     sample = rows.where(_uniform("domain", "text") < F.get(shares, index.cast("int")))
     words = sample.select(index.alias("index"), F.explode(_words()).alias("word"))
+    words = words.where(F.col("word") != "")
     counts = keep(words.groupBy("index", _bucket(F.col("word")).alias("bucket")).count())
     totals = dict(counts.groupBy("index").agg(F.sum("count")).collect())
 
@@ -86,16 +87,17 @@ def memberships(
     words = documents.select(
         *(key.alias(name) for name, key in _key(source).items()),
         F.array_position(F.lit(domains).cast("array<string>"), named).alias("named"),
-        F.posexplode_outer(_words()).alias("place", "word"),
+        _words().alias("words"),
     )
-    bucket = F.when(F.col("word").isNotNull(), _bucket(F.col("word")))
+    # Beside the generator, the keys would be computed again for every word.
     evidence = (
-        words.withColumn("bucket", bucket)
+        words.select(*KEY, "named", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("bucket", F.when(F.col("word") != "", _bucket(F.col("word"))))
         .join(F.broadcast(classifier.table), "bucket", "left")
         .groupBy(*KEY, "named")
         .agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
-            F.count("place").alias("n_words"),
+            F.count("bucket").alias("n_words"),
             *(F.sum(f"log_{index}").alias(f"log_{index}") for index in indexes),
         )
         .withColumn("n_tokens", (F.col("n_words") / F.col("n_rows")).cast("long"))
@@ -198,7 +200,11 @@ def _key(source: str | None) -> dict[str, Column]:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    """The words, and empty strings between them. A split at one character needs no regex engine."""
+    spaced = F.col("text")
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _bucket(word: Column) -> Column:
