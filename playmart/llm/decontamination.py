@@ -103,7 +103,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
 def winnow(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The rows of `texts`, once for each `fingerprint` that winnowing selects from their `words`.
 
-    `first` is the first window with that selection, which lasts at most `window - gram + 1` windows.
+    `first` is the first window with that selection, which lasts `window - gram + 1` at most.
     """
     width = window - gram + 1
 
@@ -133,7 +133,9 @@ def _candidates(
     width = window - gram + 1
     wanted = steps.store(winnow(items, window, gram).select("fingerprint").distinct())
     context = F.slice("words", F.col("first") + 1, width - 1 + max(lengths))
-    selected = winnow(texts, window, gram).select(*KEY, "first", "fingerprint", context.alias("context"))
+    selected = winnow(texts, window, gram).select(
+        *KEY, "first", "fingerprint", context.alias("context")
+    )
     hits = selected.join(broadcast_if_few(wanted), "fingerprint", "left_semi")
     return (
         hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))

@@ -216,7 +216,7 @@ def _opened(name: str, source: str, parent: _Element) -> _Element:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
-    """The text before each tag, and the tag's name, whether it is an end tag, and its attributes."""
+    """The text before each tag, the tag's name, whether it is an end tag, and its attributes."""
     position = 0
     while tag := _MARKUP.search(page, position):
         text, position = page[position : tag.start()], tag.end()

@@ -50,7 +50,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a stored, narrow `table`: by broadcast if it is short, or else with hot keys split."""
+    """Join to a stored, narrow `table`: by broadcast if it is short, else with hot keys split."""
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     return skew_join(rows, table, [key], how)

@@ -39,7 +39,7 @@ class LanguageProfiles:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of all texts by `lang`. Rows with a null or undetermined one are ignored."""
+    """Count the n-grams of all texts by `lang`. Rows whose `lang` is null or `und` are ignored."""
     texts = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = dict(texts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

@@ -206,15 +206,15 @@ def _answer(requests: pa.Table) -> pa.Table:
     everything = np.bincount(gram, counts * np.repeat(roles != UNSEEN, sizes)).astype(np.int64)
     retained = np.bincount(gram, counts * np.repeat(roles == RETAINED, sizes)).astype(np.int64)
     asked = np.split(gram, offsets(sizes)[1:-1])
+    for_deleted = [
+        _pack(retained[part]) if role == DELETED else None for part, role in zip(asked, roles)
+    ]
     once = np.arange(len(asked)) == 0
     return pa.table(
         {
             **{name: requests[name] for name in ("shard", "block", "role")},
             "counts": [_pack(everything[part]) for part in asked],
-            "retained_counts": pa.array(
-                (_pack(retained[part]) if role == DELETED else None for part, role in zip(asked, roles)),
-                pa.binary(),
-            ),
+            "retained_counts": pa.array(for_deleted, pa.binary()),
             "n_types": once * np.count_nonzero(everything),
             "n_retained_types": once * np.count_nonzero(retained),
         }

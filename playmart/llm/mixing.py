@@ -46,7 +46,7 @@ class Mixture:
 
 
 def fit_classifier(labelled: DataFrame, label: str, examples: int = 1000) -> DomainClassifier:
-    """Fit to about `examples` texts of each domain in the column `label`. Null labels are ignored."""
+    """Fit to about `examples` texts of each domain in the column `label`, ignoring nulls."""
     rows = labelled.select(F.col(label).cast("string").alias("domain"), "text")
     rows = rows.where(F.col("domain").isNotNull())
     sizes = dict(rows.groupBy("domain").count().take(MAX_DOMAINS + 1))
@@ -109,7 +109,9 @@ def memberships(
         + F.when(F.col("named") == index + 1, bonus).otherwise(0.0)
         for index in indexes
     ]
-    scored = evidence.select(*KEY, "n_rows", "n_tokens", F.array(*logits).cast("array<double>").alias("logits"))
+    scored = evidence.select(
+        *KEY, "n_rows", "n_tokens", F.array(*logits).cast("array<double>").alias("logits")
+    )
     scored = scored.withColumn("top", F.array_max("logits"))
     scored = scored.withColumn("odds", F.transform("logits", lambda x: F.exp(x - F.col("top"))))
     scored = scored.withColumn("total", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
@@ -145,8 +147,9 @@ def fit_mixture(
     tokens = F.col("n_rows") * F.col("n_tokens")
     spark = documents.sparkSession
     with ExitStack() as files:
-        rows = memberships(documents, classifier, source, trust)
-        rows = files.enter_context(Steps(spark)).store(rows.withColumn("rate", F.lit(min(max_rate, 1.0))))
+        start = min(float(max_rate), 1.0)
+        rows = memberships(documents, classifier, source, trust).withColumn("rate", F.lit(start))
+        rows = files.enter_context(Steps(spark)).store(rows)
         gram = _gram_matrix(rows, tokens, posteriors)
         available = gram.sum(axis=1)
         if budget is None:
@@ -155,7 +158,7 @@ def fit_mixture(
         targets = wanted * budget
         # Measuring the error in this metric makes 1 the longest safe step.
         metric = np.linalg.pinv(gram, rcond=1e-9, hermitian=True) if domains else gram
-        expected, error = min(max_rate, 1.0) * available, math.inf
+        expected, error = start * available, math.inf
         for _ in range(max_steps):
             residual = targets - expected
             error, previous = residual @ metric @ residual, error

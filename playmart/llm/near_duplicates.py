@@ -73,7 +73,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that `duplicate_groups` keeps, with all their columns."""
     documents = one_per_id(documents)
     dropped = _groups(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return documents.join(broadcast_if_few(dropped), "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(broadcast_if_few(dropped), "doc_id", "left_anti")
+    return kept.select(documents.columns)
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,13 +142,17 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _copies(sketches: DataFrame, steps: Steps) -> DataFrame:
     """`doc_id` and `original` for each document whose shingle set an earlier one has too."""
-    sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    sets = sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     repeated = steps.store(sets.where(F.col("n") > 1).drop("n"))
     copies = look_up(sketches.select("doc_id", "digest"), repeated, "digest")
     return copies.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
 
 
-def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+def _links(
+    sketches: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps
+) -> DataFrame:
     """Confirmed links `src`, `dst`, which connect whatever all links together would."""
     listed = steps.store(_listed_values(sketches, similarity, steps))
     ids = broadcast_if_few(listed.select("doc_id"))

@@ -68,9 +68,9 @@ def fit_neighbourhood(
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks():
                 packed = [terms.tobytes() for terms in _term_frequencies(texts).astype(np.float16)]
-                yield batch.select(["doc_id", "label"])[rows].append_column("terms", pa.array(packed))
+                yield batch.drop_columns("text")[rows].append_column("terms", pa.array(packed))
 
-    schema = f"doc_id {examples.schema['doc_id'].dataType.simpleString()}, label double, terms binary"
+    schema = f"{examples.drop('text').schema.toDDL()}, terms binary"
     table = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
     terms = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float16).reshape(-1, TERMS)
     terms = terms.astype(np.float32)

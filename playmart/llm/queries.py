@@ -64,7 +64,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = quality.score_quality(documents, quality.fit_neighbourhood(documents, labels))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +110,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
     profiles = language_id.fit_languages(documents.where(~held_out))
     return language_id.identify_languages(documents, profiles).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("languages")
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.to_json("languages").alias("languages"),
     )
 
 

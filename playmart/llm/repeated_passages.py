@@ -47,8 +47,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
                 index.add(_with_ids_in(documents, start, end))
             matches = steps.store(_by_segment(index.matches()))
         pieces = steps.store(_pieces(matches, documents, length))
-        spans = repeated_spans(pieces, length, steps)
-        spans = keep(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        spans = repeated_spans(pieces, length, steps).groupBy("doc_id")
+        spans = keep(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     marked = attach(documents, spans, {"doc_id": F.col("doc_id")})
     cut = F.arrow_udf(_cut, "spans array<struct<start: int, end: int>>, kept binary")
     return with_fields(marked, cut(F.col("text").cast("binary"), F.sort_array("spans")))

@@ -43,7 +43,10 @@ def _preferences(shard: int, slots: int) -> Iterator[int]:
 
 
 def assign_shards(
-    documents: DataFrame, shards: Iterable[int], key: Sequence[str] = ("doc_id",), slots: int = SLOTS
+    documents: DataFrame,
+    shards: Iterable[int],
+    key: Sequence[str] = ("doc_id",),
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Add each row's `shard`, replacing a column of that name.
 
@@ -58,7 +61,7 @@ def assign_shards(
 
 
 def grouped_by_shard(placed: DataFrame) -> DataFrame:
-    """The rows of each shard brought together. Spark splits a shard that is too large for a task."""
+    """The rows of each shard brought together. Spark splits a shard too large for a task."""
     return placed.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 

@@ -85,7 +85,9 @@ class ApproximationFile:
                 bounds = np.ceil(middle - margin), np.floor(middle + margin)
                 yield query_id, *self._refine(query_id, query, *bounds, k)
 
-    def _refine(self, query_id: int, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int):
+    def _refine(
+        self, query_id: int, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    ):
         others = self.ids != query_id
         floors = lower[others]
         certain = np.partition(floors, -k)[-k] if len(floors) >= k else -np.inf
