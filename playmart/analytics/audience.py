@@ -16,6 +16,7 @@ from playmart.plays import (
     PLAY_PAGE,
     SUBMIT_UPGRADE_PAGE,
     UPGRADE_PAGE,
+    dated,
     day_range,
     is_paid,
     listener_plays,
@@ -29,7 +30,7 @@ MONTH_DAYS = 28
 
 def active_days(events: DataFrame) -> DataFrame:
     """Each `user_id` with each `day` number on which they played something."""
-    days = listener_plays(events).select(
+    days = listener_plays(dated(events)).select(
         F.col("userid").alias("user_id"), clock.day_number().alias("day")
     )
     return days.distinct()
@@ -70,7 +71,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Of the listeners who first played in each week, the share active in each later week."""
-    played = listener_plays(events)
+    played = listener_plays(dated(events))
     cohorts = (
         played.select("userid", clock.week_of().alias("week"))
         .distinct()
@@ -112,7 +113,7 @@ def listening_streaks(events: DataFrame) -> DataFrame:
             F.max("day").alias("end"),
         )
     )
-    last_day = day_range(listener_plays(events)).select("last_day").scalar()
+    last_day = day_range(listener_plays(dated(events))).select("last_day").scalar()
     return (
         streaks.withColumn("is_current", F.col("end") == last_day)
         .groupBy("user_id")
@@ -138,7 +139,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     Listeners are grouped by the month of their first free play. Each step is an aggregate, and only
     the few upgrade requests are joined.
     """
-    requests = events.dropna(subset=["userid", "ts"])
+    requests = dated(events).dropna(subset=["userid"])
     level, ts = F.col("level"), F.col("ts")
     listeners = materialize(
         requests.where(F.col("page") == PLAY_PAGE)
@@ -169,11 +170,52 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_movement(events: DataFrame) -> DataFrame:
+    """How the number of paying listeners changes in each month, and through whom.
+
+    A listener keeps the level of their latest request through any silence, with ties to paid. Only
+    the ends of months are compared. `silent` counts the payers at the end who made no request.
+    """
+    requests = events.where(
+        F.col("userid").isNotNull()
+        & F.col("level").isin(FREE, PAID)
+        & F.col("ts").between(clock.FIRST_MILLIS_OF_YEAR_1, clock.LAST_MILLIS_OF_YEAR_9999)
+    )
+    # The last bit makes the greatest value the latest request, and a paid one on a tie.
+    latest = F.max(2 * F.col("ts") + is_paid().cast("long"))
+    pays, paid_before = F.col("pays"), F.col("paid_before")
+    flows = (
+        requests.groupBy("userid", clock.month_of().alias("month"))
+        .agg((F.pmod(latest, 2) == 1).alias("pays"))
+        .withColumn("paid_before", F.lag(pays).over(Window.partitionBy("userid").orderBy("month")))
+        .groupBy("month")
+        .agg(
+            F.count_if(pays & paid_before.isNull()).alias("new_paid"),
+            F.count_if(pays & ~paid_before).alias("upgraded"),
+            F.count_if(~pays & paid_before).alias("downgraded"),
+            F.count_if(pays).alias("active"),
+        )
+    )
+    # This window holds one row per month.
+    change = F.col("new_paid") + F.col("upgraded") - F.col("downgraded")
+    closing = F.sum(change).over(Window.orderBy("month"))
+    return flows.withColumn("closing", closing).select(
+        "month",
+        (F.col("closing") - change).alias("opening"),
+        "new_paid",
+        "upgraded",
+        "downgraded",
+        "closing",
+        (F.col("closing") - F.col("active")).alias("silent"),
+        F.try_divide("downgraded", F.col("closing") - change).alias("churn_rate"),
+    )
+
+
 def listener_profile(events: DataFrame) -> DataFrame:
     """Each listener's volume, variety, favourite artist and favourite hour, in one scan."""
     numbers = {
         "session": F.col("sessionid"),
-        "day": clock.day_number(),
+        "day": clock.floor_div("ts", clock.MILLIS_PER_DAY),
         "hour": clock.hour_of_day(),
         "paid": is_paid(),
     }
@@ -216,7 +258,7 @@ def demographic_cube(events: DataFrame) -> DataFrame:
     from a real null. Plays are reduced to sessions before the cube multiplies them.
     """
     axes = ["gender", "level", "month"]
-    played = plays(events).withColumn("month", clock.month_of())
+    played = plays(dated(events)).withColumn("month", clock.month_of())
     sessions = played.groupBy(*axes, "userid", "sessionid").count()
     return (
         sessions.cube(*axes)

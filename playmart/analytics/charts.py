@@ -8,6 +8,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.ordered import top_k, with_overall_position
 from playmart.plays import (
     LOGGED_SONG,
+    dated,
     listener_plays,
     listings,
     named,
@@ -27,7 +28,7 @@ def weekly_song_chart(events: DataFrame, catalog: DataFrame, size: int = 40) ->
     Songs are ranked from plain counts. Listeners, which cost far more, are counted in a second scan
     for the charted songs only.
     """
-    played = named(plays(events)).withColumn("week", clock.week_of())
+    played = named(plays(dated(events))).withColumn("week", clock.week_of())
     lookup = song_lookup(catalog)
     counts = (
         played.groupBy("week", *LOGGED_SONG)
@@ -89,7 +90,7 @@ def artist_monthly_summary(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each artist's fact rows, audience, first-time listeners, share and growth per month."""
     first_month = F.min("month").over(Window.partitionBy("artist_id", "userid"))
     monthly = materialize(
-        with_artist_id(plays(events), catalog)
+        with_artist_id(plays(dated(events)), catalog)
         .groupBy("artist_id", "userid", clock.month_of().alias("month"))
         .agg(F.sum("fact_rows").alias("fact_rows"))
         .withColumn("is_new", F.col("userid").isNotNull() & (F.col("month") == first_month))

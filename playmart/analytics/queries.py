@@ -42,6 +42,11 @@ def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.listening_streaks(Dataset(spark, data_dir).events)
 
 
+def subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying listeners at the start and end of each month, and the moves between."""
+    return audience.subscriber_movement(Dataset(spark, data_dir).events)
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The way from a first free play to playing as a paid user."""
     return audience.upgrade_funnel(Dataset(spark, data_dir).events)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.ordering import top_entry
 from playmart.operators.ordered import exact_percentiles, with_previous, with_running
-from playmart.plays import SESSION, listener_plays
+from playmart.plays import SESSION, dated, listener_plays
 from playmart.scratch import materialize
 
 
@@ -14,7 +14,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     """When each session ran, how much was played in it, and at which level it began and ended."""
     sighting = F.when(F.col("level").isNotNull(), F.struct("ts", "level"))
     return (
-        listener_plays(events)
+        listener_plays(dated(events))
         .groupBy(F.col("userid").alias("user_id"), F.col("sessionid").alias("session_id"))
         .agg(
             clock.start_time(F.min("ts")).alias("session_start"),
@@ -112,7 +112,7 @@ def concurrent_sessions(events: DataFrame) -> DataFrame:
 
     Sessions are cut at midnight, so each day is swept on its own, with at most a row per second.
     """
-    played = listener_plays(events)
+    played = listener_plays(dated(events))
     sessions = played.groupBy(*SESSION).agg(
         clock.whole_seconds(F.min("ts")).alias("start"),
         clock.whole_seconds(F.max("ts")).alias("end"),

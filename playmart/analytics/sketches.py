@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import start_gaps
 from playmart.functions import clock
-from playmart.plays import LOGGED_SONG, listener_plays, named, plays
+from playmart.plays import LOGGED_SONG, dated, listener_plays, named, plays
 from playmart.scratch import materialize
 from playmart.tables import TEXT, Table
 
@@ -27,7 +27,7 @@ def daily_listener_sketches(events: DataFrame) -> DataFrame:
     Sketches merge, so late plays can be appended as further rows for their day.
     """
     return (
-        listener_plays(events)
+        listener_plays(dated(events))
         .groupBy("location", clock.day_of().alias("day"))
         .agg(
             F.count("*").alias("plays"),

@@ -6,7 +6,7 @@ WITH homes AS (
 )
 SELECT (floor(place[1] / 10) * 10)::BIGINT AS cell_latitude,
        (floor(place[2] / 10) * 10)::BIGINT AS cell_longitude,
-       count(DISTINCT artist_id) AS artists, count(songplay_id) AS total_plays,
+       count(DISTINCT artist_id) AS artists, count(session_id) AS total_plays,
        count(DISTINCT user_id) AS listeners
-FROM homes LEFT JOIN build_songplays USING (artist_id)
+FROM homes LEFT JOIN counted_plays USING (artist_id)
 GROUP BY 1, 2

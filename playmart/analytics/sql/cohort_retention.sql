@@ -1,7 +1,7 @@
 WITH visits AS (
     SELECT DISTINCT userid, date_trunc('week', day)::DATE AS week,
            date_trunc('week', min(day) OVER (PARTITION BY userid))::DATE AS cohort_week
-    FROM listener_plays
+    FROM dated_listener_plays
 ), grid AS (
     SELECT cohort_week, count(DISTINCT userid) AS cohort_users,
            unnest(range(((SELECT max(week) FROM visits) - cohort_week) // 7 + 1))::INT

@@ -3,7 +3,7 @@ SELECT hour_start, count(ts) AS plays
 FROM (
     SELECT unnest(range(min(day)::TIMESTAMP, (max(day) + 1)::TIMESTAMP, INTERVAL 1 HOUR))
            AS hour_start
-    FROM all_plays
+    FROM dated_plays
 )
-LEFT JOIN all_plays ON date_trunc('hour', moment) = hour_start
+LEFT JOIN dated_plays ON date_trunc('hour', moment) = hour_start
 GROUP BY hour_start

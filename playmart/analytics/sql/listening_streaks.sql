@@ -3,7 +3,7 @@ WITH runs AS (
     FROM (
         SELECT userid, day,
                day - dense_rank() OVER (PARTITION BY userid ORDER BY day)::INT AS streak
-        FROM listener_plays
+        FROM dated_listener_plays
         GROUP BY userid, day
     )
     GROUP BY userid, streak

@@ -4,5 +4,5 @@ SELECT userid AS user_id, sessionid AS session_id, min(start_time) AS session_st
        sum(coalesce(length, 0))::BIGINT AS song_seconds,
        first(level ORDER BY ts, level) FILTER (level IS NOT NULL) AS first_level,
        last(level ORDER BY ts, level) FILTER (level IS NOT NULL) AS last_level
-FROM listener_plays
+FROM dated_listener_plays
 GROUP BY userid, sessionid

@@ -3,7 +3,7 @@ WITH kept AS (
            count(DISTINCT user_id) OVER (PARTITION BY location) AS in_location,
            count(DISTINCT user_id) OVER (PARTITION BY artist_id) / count(DISTINCT user_id)
                OVER () AS overall
-    FROM build_songplays
+    FROM counted_plays
     WHERE user_id IS NOT NULL AND artist_id IS NOT NULL AND location IS NOT NULL
 )
 SELECT location,

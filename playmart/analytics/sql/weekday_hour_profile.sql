@@ -3,5 +3,5 @@ SELECT (cell // 24)::INT AS weekday, (cell % 24)::INT AS hour, count(ts) AS play
        (SELECT avg(plays) FROM covered_hours
         WHERE dayofweek(hour_start) * 24 + hour(hour_start) = cell) AS mean_plays
 FROM range(168) AS cells (cell)
-LEFT JOIN all_plays ON dayofweek(moment) * 24 + hour(moment) = cell
+LEFT JOIN dated_plays ON dayofweek(moment) * 24 + hour(moment) = cell
 GROUP BY cell

@@ -2,7 +2,7 @@ WITH chart AS (
     SELECT week, row_number()
            OVER (PARTITION BY week ORDER BY count(*) DESC, song_id)::INT AS position,
            song_id, count(*) AS plays, count(DISTINCT userid) AS listeners
-    FROM (SELECT *, date_trunc('week', day)::DATE AS week FROM all_plays)
+    FROM (SELECT *, date_trunc('week', day)::DATE AS week FROM dated_plays)
     JOIN song_lookup USING (song, artist)
     GROUP BY week, song_id
     QUALIFY position <= 40

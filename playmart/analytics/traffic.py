@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.plays import day_range, plays
+from playmart.operators.joins import shuffle_partitions
+from playmart.plays import dated, day_range, plays
+from playmart.scratch import materialize
 
 BASELINE_WEEKS = 4
+CALENDAR_CHUNK_HOURS = 1 << 16
 
 
 def weekday_hour_profile(events: DataFrame) -> DataFrame:
@@ -14,7 +17,7 @@ def weekday_hour_profile(events: DataFrame) -> DataFrame:
 
     `mean_plays` divides by the dates of that weekday between the first and the last play.
     """
-    played = plays(events)
+    played = plays(dated(events))
     cells = played.groupBy(
         clock.weekday_of(clock.day_of()).alias("weekday"), clock.hour_of_day().alias("hour")
     ).agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
@@ -40,17 +43,20 @@ def weekday_hour_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def played_hours(events: DataFrame) -> tuple[DataFrame, range]:
+    """`plays` for each `hour` number that has any, and all hours of the dates they span."""
+    counts = plays(dated(events)).groupBy(clock.hour_number().alias("hour"))
+    counts = materialize(counts.agg(F.count("*").alias("plays")))
+    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+    return counts, range(0) if first is None else range(first // 24 * 24, (last // 24 + 1) * 24)
+
+
 def hourly_plays(events: DataFrame) -> DataFrame:
     """`plays` for each `hour` number of every date from the first play's to the last's, also 0."""
-    played = plays(events)
-    counts = played.groupBy(clock.hour_number().alias("hour")).agg(F.count("*").alias("plays"))
-    first_hour = F.col("day").cast("long") * 24
-    every_hour = (
-        day_range(played)
-        .select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
-        .select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
-    )
-    return every_hour.join(counts, "hour", "left").fillna(0, ["plays"])
+    counts, hours = played_hours(events)
+    tasks = min(len(hours) // CALENDAR_CHUNK_HOURS + 1, shuffle_partitions(events))
+    every_hour = events.sparkSession.range(hours.start, hours.stop, numPartitions=tasks)
+    return every_hour.toDF("hour").join(counts, "hour", "left").fillna(0, ["plays"])
 
 
 def hourly_plays_vs_baseline(events: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.maintenance import backfill, incremental
-from playmart.plans import etl, staging
+from playmart.maintenance import backfill, compaction, incremental, removal
+from playmart.plans import etl
 from playmart.registry import QUERIES
 from playmart.session import get_session
 from playmart.sources.files import read_json_files, read_json_lines, read_path_file
-from playmart.tables import CORE_TABLES, STAGING_SONGS
-from playmart.warehouse import Warehouse, new_load_id
+from playmart.tables import CORE_TABLES
+from playmart.warehouse import Warehouse
 
 SHOWN_ROWS = 50
 
@@ -26,17 +27,15 @@ def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Stage both feeds, fill the star tables and show the report."""
-    load_id = options.load_id or new_load_id()
-    print(f"Load {load_id}; pass it as --load-id to resume this run after a stop.")
+    """Stage both feeds, fill the star tables and show the report. Finishes a stopped run."""
     return etl.run_etl(
         _warehouse(spark, options),
         options.log,
         options.catalog,
         read_path_file(spark, options.paths),
-        load_id=load_id,
         strict=options.strict,
         catalog_has_lines=options.catalog_has_lines,
+        keep_origin=options.keep_origin,
     )
 
 
@@ -50,13 +49,34 @@ def add_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def add_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Stage a catalog delivery, and fill its songs into the plays that lacked them."""
-    warehouse, load_id = _warehouse(spark, options), options.load_id or new_load_id()
+    """Add the catalog files not loaded yet, and fill their songs into plays that lacked them."""
+    warehouse = _warehouse(spark, options)
     read = read_json_lines if options.catalog_has_lines else read_json_files
-    staging.stage_catalog(warehouse, read(spark, options.catalog), load_id)
+    incremental.stage_new_songs(warehouse, read(spark, options.catalog))
     incremental.extend_star(warehouse)
-    repaired = backfill.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
-    return repaired.selectExpr("count(*) AS repaired_plays")
+    return backfill.backfill_song_ids(warehouse).selectExpr("count(*) AS repaired_plays")
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove listeners from staging, the star and the quarantines."""
+    warehouse = _warehouse(spark, options)
+    removal.erase_listeners(warehouse, spark.read.parquet(options.requests))
+    return warehouse.row_counts(CORE_TABLES)
+
+
+def retract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take log files back out of staging and the star."""
+    warehouse = _warehouse(spark, options)
+    files = spark.range(1).select(F.explode(F.lit(options.file_path)).alias("file_path"))
+    removal.retract_log_files(warehouse, files)
+    return warehouse.row_counts(CORE_TABLES)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the seven tables."""
+    warehouse = _warehouse(spark, options)
+    compaction.compact(warehouse, CORE_TABLES, options.target_bytes)
+    return warehouse.row_counts(CORE_TABLES)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -95,7 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--paths", required=True, help="file with the log's list of JSON paths")
     catalog.add_argument("--catalog", required=True, help="folder of JSON song files")
     catalog.add_argument("--catalog-has-lines", action="store_true", help="one song per line")
-    catalog.add_argument("--load-id", help="that of a stopped run, to finish it")
 
     parser = argparse.ArgumentParser(prog="playmart", description="A listening warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -109,11 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(reset, stored)
-    add(run, stored, log, catalog).add_argument(
-        "--strict", action="store_true", help="stop at the first bad record or null key"
-    )
+    whole_job = add(run, stored, log, catalog)
+    whole_job.add_argument("--strict", action="store_true", help="stop at the first bad record")
+    whole_job.add_argument("--keep-origin", action="store_true", help="allow retracting files")
     add(add_log, stored, log)
     add(add_catalog, stored, catalog)
+    add(erase, stored).add_argument("requests", help="Parquet table with a userid column")
+    add(retract, stored).add_argument("file_path", nargs="+", help="as staging records it")
+    add(compact, stored).add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
     add(report, stored)
     listing = "\n".join(f"  {name}: {inspect.getdoc(job)}" for name, job in QUERIES.items())
     named = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)

@@ -16,6 +16,8 @@ HOURS_PER_WEEK = 7 * 24
 
 # Timestamps overflow a little beyond this many milliseconds from the epoch.
 MAX_MILLIS = 9 * 10**15
+FIRST_MILLIS_OF_YEAR_1 = -62_135_596_800_000
+LAST_MILLIS_OF_YEAR_9999 = 253_402_300_799_999
 MAX_PUSHED_RANGES = 16
 _LONG_MAX = 2**63 - 1
 
@@ -31,7 +33,7 @@ def _epoch() -> Column:
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds down, also below zero."""
     value = _column(value)
-    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def is_time(millis: Column | str = "ts") -> Column:

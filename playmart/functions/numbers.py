@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal notation with an optional exponent. Casts alone would also take "NaN" or a leading tab.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 PLAIN_INTEGER_PATTERN = r"^[0-9]{1,18}(\.0)?\z"
 
 
@@ -15,11 +15,19 @@ def parse_number(column: str, sql_type: str) -> Column:
     """
     text = f"`{column}`"
     is_number = f"{text} RLIKE r'{NUMBER_PATTERN}'"
+    # Casts refuse a zero with a large exponent, and labour over a long one. Beyond four digits, an
+    # exponent only decides between too large and next to nothing.
+    short = f"regexp_replace({text}, r'([eE][+-]?)0*[1-9][0-9]{{4,}}', '$19999')"
+    castable = f"""CASE
+        WHEN NOT {text} RLIKE '[eE]' THEN {text}
+        WHEN {text} RLIKE r'^[+-]?[0.]*[eE]' THEN '0'
+        ELSE {short}
+    END"""
     if sql_type.startswith("DECIMAL"):
-        return F.expr(f"CASE WHEN {is_number} THEN try_cast({text} AS {sql_type}) END")
+        return F.expr(f"CASE WHEN {is_number} THEN try_cast({castable} AS {sql_type}) END")
 
     # Rounding changes the significant digits exactly if it drops a fraction, however small.
-    nearest = f"try_cast(try_cast({text} AS DECIMAL(20,0)) AS {sql_type})"
+    nearest = f"try_cast(try_cast({castable} AS DECIMAL(20,0)) AS {sql_type})"
     mantissa = f"replace(substring_index(upper({text}), 'E', 1), '.')"
     is_whole = f"btrim({mantissa}, '+-0') = btrim(string({nearest}), '-0')"
     # The first case is only a shortcut, for the form that nearly all values have.

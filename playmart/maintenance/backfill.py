@@ -1,92 +1,87 @@
 """Filling in the song and artist of stored plays, once the catalog delivers their songs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import clock
 from playmart.functions.ordering import nulls_last
-from playmart.operators.joins import except_all, skew_join
+from playmart.maintenance.rewrites import exchanging
+from playmart.operators.joins import skew_join
 from playmart.plans import star
-from playmart.plays import LOGGED_SONG, listings, plays
-from playmart.scratch import materialize, stored
-from playmart.tables import (
-    ID_TEXT,
-    LOAD_ID,
-    SHORT_TEXT,
-    SONGPLAYS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    Table,
-)
-from playmart.warehouse import Warehouse, new_load_id
-
-# The ids with which unmatched plays of a title are repaired. The first choice for a title is final.
-SONG_FILLS = Table(
-    "song_fills",
-    {"song": SHORT_TEXT, "artist": SHORT_TEXT, "song_id": ID_TEXT, "artist_id": ID_TEXT},
-)
+from playmart.plays import LOGGED_SONG, dated, listings, plays
+from playmart.scratch import Scratch, materialize
+from playmart.tables import LOAD_ID, SONG_FILLS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse import Rewrite, Warehouse
 
-_REPAIRED = "repaired-"
 _IDS = ["song_id", "artist_id"]
 
 
-def backfill_song_ids(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Give unmatched fact rows the ids of `delivered` catalog rows, and return the repaired rows.
+def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
+    """Give unmatched fact rows the ids that newly staged catalog loads bring, and return them.
 
-    The fact is swapped as a whole and keeps its row count. Repaired rows move to a load of their
-    own, which is how a later run knows that they are done. Only plays that came through staging can
-    be repaired.
+    A title gets the least ids of the first load that has any, and that choice is final. The choices
+    are stored under their catalog load, in the same commit that rewrites the affected loads of the
+    fact. So each catalog load is applied once, and none outlives a reset. Only plays that came
+    through staging can be repaired.
     """
-    _record_fills(warehouse, delivered)
-    repaired = materialize(_open_repairs(warehouse))
-    if repaired.isEmpty():
-        return repaired
+    warehouse.create(SONG_FILLS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS)
+    done, staged = warehouse.loads(SONG_FILLS), warehouse.loads(STAGING_SONGS)
+    pending = [load for load in staged if load not in done]
+    earlier = [load for load in warehouse.loads(STAGING_EVENTS) if load < max(pending, default="")]
+    if not set(earlier) <= set(warehouse.loads(SONGPLAYS)):
+        raise ValueError("Staging holds plays that the fact lacks; extend the fact first")
+    useful = [load for load in pending if earlier and load > earlier[0]]
 
-    fact = warehouse.read_by_load(SONGPLAYS)
-    is_blank = F.col("song_id").isNull() & F.col("artist_id").isNull()
-    blanks, touched = fact.where(is_blank), repaired.select("songplay_id").distinct()
-    untouched_blanks = skew_join(blanks, touched, ["songplay_id"], "left_anti")
-    # Plays can share an id and even all their columns, so blanks are replaced by count.
-    replaced = repaired.withColumns({name: F.lit(None).cast("string") for name in _IDS})
-    with stored(skew_join(blanks, touched, ["songplay_id"], "left_semi").drop(LOAD_ID)) as opened:
-        if not except_all(replaced, opened).isEmpty():
-            raise ValueError("The fact lacks unmatched rows that staging says it has")
-        rewritten = except_all(opened, replaced).union(repaired)
-        rewritten = rewritten.withColumn(LOAD_ID, F.lit(_REPAIRED + new_load_id()))
-        kept = fact.where(~is_blank).unionByName(untouched_blanks)
-        warehouse.replace(SONGPLAYS, kept.union(rewritten))
+    with Scratch(warehouse.spark) as scratch:
+        fills = scratch.store(_new_fills(warehouse, useful))
+        # The fact holds no titles, so staging tells which plays went unmatched: those of a load
+        # that came before the first catalog load with their title.
+        played = plays(dated(warehouse.read_by_load(STAGING_EVENTS, earlier)))
+        filled = skew_join(played, fills, LOGGED_SONG).where(F.col("first_listed") > F.col(LOAD_ID))
+        repairs = star.with_fact_columns(filled)
+        repairs = materialize(repairs.select(*SONGPLAYS.columns, *LOGGED_SONG, "delivery"))
+        repaired = repairs.select(*SONGPLAYS.columns)
+        blank = repaired.withColumns({name: F.lit(None).cast("string") for name in _IDS})
+        used_fills = repairs.select(*SONG_FILLS.columns, "delivery").distinct()
+        warehouse.rewrite(
+            exchanging(warehouse, scratch, SONGPLAYS, old=blank, new=repaired),
+            Rewrite(SONG_FILLS, pending, used_fills),
+        )
     return repaired
 
 
-def _record_fills(warehouse: Warehouse, delivered: DataFrame) -> None:
+def repaired_catalog(warehouse: Warehouse, catalog_loads: Sequence[str]) -> DataFrame:
+    """The ids by title that plays now have which were first looked up in the given loads."""
     warehouse.create(SONG_FILLS)
-    new_fills = (
-        listings(delivered)
-        .where(F.col("song_id").isNotNull())
-        .groupBy(*LOGGED_SONG)
-        .agg(F.min(nulls_last(*_IDS)).alias("least"))
-        .join(warehouse.read(SONG_FILLS), LOGGED_SONG, "left_anti")
-        .select(*LOGGED_SONG, "least.song_id", "least.artist_id")
-    )
-    warehouse.append(SONG_FILLS, new_fills, new_load_id())
+    listed = listings(warehouse.read(STAGING_SONGS, catalog_loads)).select(*SONG_FILLS.columns)
+    fills = _fills(warehouse).join(listed.select(*LOGGED_SONG).distinct(), LOGGED_SONG, "left_anti")
+    return listed.union(fills).withColumnsRenamed({"song": "title", "artist": "artist_name"})
 
 
-def _open_repairs(warehouse: Warehouse) -> DataFrame:
-    """The fact rows still to be repaired, as they will be afterwards.
+def _fills(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(SONG_FILLS, warehouse.loads(STAGING_SONGS))
 
-    The fact holds no titles, so staging tells which plays went unmatched: those of a load that came
-    before the first catalog load with their title.
-    """
+
+def _new_fills(warehouse: Warehouse, catalog_loads: Sequence[str]) -> DataFrame:
+    """Ids for each title that has none yet, their `delivery`, and when it was `first_listed`."""
     first_listed = (
         listings(warehouse.read_by_load(STAGING_SONGS))
         .groupBy(*LOGGED_SONG)
         .agg(F.min(LOAD_ID).alias("first_listed"))
     )
-    fills = materialize(warehouse.read(SONG_FILLS).join(first_listed, LOGGED_SONG, "left"))
-    loads = warehouse.loads(SONGPLAYS)
-    filled = skew_join(plays(warehouse.read_by_load(STAGING_EVENTS, loads)), fills, LOGGED_SONG)
-    was_unlisted = F.col("first_listed").isNull() | (F.col("first_listed") > F.col(LOAD_ID))
-    repairs = star.with_fact_columns(filled.where(was_unlisted & clock.is_time()))
-    repairs = repairs.select(*SONGPLAYS.columns)
-    done = [load for load in loads if load.startswith(_REPAIRED)]
-    return except_all(repairs, warehouse.read(SONGPLAYS, done)) if done else repairs
+    return (
+        listings(warehouse.read_by_load(STAGING_SONGS, catalog_loads))
+        .where(F.col("song_id").isNotNull())
+        .groupBy(*LOGGED_SONG)
+        .agg(F.min(nulls_last(LOAD_ID, *_IDS)).alias("least"))
+        .join(_fills(warehouse), LOGGED_SONG, "left_anti")
+        .join(first_listed, LOGGED_SONG)
+        .select(
+            *LOGGED_SONG,
+            "least.song_id",
+            "least.artist_id",
+            F.col("least")[LOAD_ID].alias("delivery"),
+            "first_listed",
+        )
+    )

@@ -13,11 +13,14 @@ from playmart.functions import clock
 from playmart.functions.ordering import top_entry
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_run_number
-from playmart.plays import play_requests
+from playmart.plays import dated, play_requests
 from playmart.scratch import materialize
 from playmart.tables import ARTISTS, SONGS, TEXT, TIME, USERS, Table
 from playmart.warehouse import Warehouse
 
+# A listener's plays are sorted a minute at a time, so that a shared account's day is spread too.
+LEVEL_BUCKET_MILLIS = 60_000
+
 CURRENT_USERS = Table("current_users", {**USERS.columns, "last_ts": "BIGINT"}, "user_id", ())
 CURRENT_SONGS = Table(
     "current_songs",
@@ -157,7 +160,7 @@ def level_history(events: DataFrame) -> DataFrame:
         lambda before, after: before != after,
         keys=["user_id"],
         order=["ts", "level"],
-        bucket=clock.day_number(),
+        bucket=clock.floor_div("ts", LEVEL_BUCKET_MILLIS),
     )
     # Every row also reports to the version before its own, which ends at the earliest such row.
     versions = numbered.select(
@@ -182,8 +185,8 @@ def _level_sightings(events: DataFrame) -> DataFrame:
     """
     day = ["user_id", "day"]
     requests = (
-        play_requests(events)
-        .dropna(subset=["userid", "ts", "level"])
+        play_requests(dated(events))
+        .dropna(subset=["userid", "level"])
         .select(F.col("userid").alias("user_id"), clock.day_number().alias("day"), "ts", "level")
     )
     days = materialize(

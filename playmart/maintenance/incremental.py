@@ -1,11 +1,13 @@
 """Adding deliveries exactly once, although requests come late or again.
 
-`stage_new_requests` appends only requests that staging lacks. `extend_star` and
-`refresh_daily_totals` then catch up with the staged loads that they have not seen. Each step
-decides from stored state alone, so after a stop at any point it is enough to run them all again.
+`stage_new_requests` appends only requests that staging lacks, and `stage_new_songs` only catalog
+files that it has not loaded. `extend_star` and `refresh_daily_totals` then catch up with the staged
+loads that they have not seen. Each step decides from stored state alone, so after a stop at any
+point it is enough to run them all again.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -17,28 +19,32 @@ from playmart.functions import clock
 from playmart.functions.text import fingerprint
 from playmart.operators.joins import skew_join
 from playmart.plans import etl, star
-from playmart.plans.staging import append_with_quarantine
-from playmart.plays import plays
+from playmart.plans.staging import append_with_quarantine, stage_catalog
+from playmart.plays import dated, plays
+from playmart.scratch import stored
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.sources.files import list_files, read_listed_lines
 from playmart.tables import (
     ARTISTS,
+    CATALOG_REJECTS,
     LOAD_ID,
+    LOADED_CATALOG_FILES,
+    LOADED_FILES,
     LOG_REJECTS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     TEXT,
-    TIME,
     TIMES,
     USERS,
     Table,
 )
 from playmart.warehouse import Warehouse, new_load_id
 
-LOADED_FILES = Table("loaded_files", {"file_path": TEXT, "landed_at": TIME})
+FILES_PER_LOAD = 100_000
+
 REFRESHED_DAYS = Table("refreshed_days", {"day": "DATE"})
 DAILY_TOTALS = Table(
     "daily_totals",
@@ -54,15 +60,39 @@ def request_id() -> Column:
     return fingerprint(STAGING_EVENTS.column_names).alias("request_id")
 
 
-def stage_new_files(warehouse: Warehouse, uri: str, json_paths: Sequence[str]) -> str:
-    """`stage_new_requests` for a folder of log files. Those loaded before are not even opened."""
-    fresh = _not_loaded(warehouse, list_files(warehouse.spark, uri))
-    return _stage_unseen(warehouse, read_listed_lines(fresh), json_paths)
+def stage_new_files(
+    warehouse: Warehouse, uri: str, json_paths: Sequence[str], files_per_load: int = FILES_PER_LOAD
+) -> list[str]:
+    """`stage_new_requests` for a folder of log files, in loads of about `files_per_load` files.
+
+    Files loaded before are not even opened. Returns the ids of the new loads.
+    """
+    listing = list_files(warehouse.spark, uri)
+    with stored(_not_loaded(warehouse, listing, LOADED_FILES, STAGING_EVENTS)) as fresh:
+        loads = math.ceil(fresh.count() / files_per_load)
+        load = F.pmod(F.xxhash64("file_path"), F.lit(loads))
+        return [
+            _stage_unseen(warehouse, read_listed_lines(fresh.where(load == number)), json_paths)
+            for number in range(loads)
+        ]
+
+
+def stage_new_songs(warehouse: Warehouse, records: DataFrame) -> str:
+    """Stage the records of the catalog files not loaded yet, and return the new load's id."""
+    # An attempt that was stopped before it had staged anything leaves these behind.
+    abandoned = _pending_loads(warehouse, LOADED_CATALOG_FILES, STAGING_SONGS)
+    for table in filter(warehouse.exists, (CATALOG_REJECTS, LOADED_CATALOG_FILES)):
+        warehouse.drop_loads(table, abandoned)
+    load_id = new_load_id()
+    fresh = _not_loaded(warehouse, records, LOADED_CATALOG_FILES, STAGING_SONGS)
+    stage_catalog(warehouse, fresh, load_id)
+    return load_id
 
 
 def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
     """Stage the unseen requests of the log files not loaded yet, and return the new load's id."""
-    return _stage_unseen(warehouse, _not_loaded(warehouse, records), json_paths)
+    fresh = _not_loaded(warehouse, records, LOADED_FILES, STAGING_EVENTS)
+    return _stage_unseen(warehouse, fresh, json_paths)
 
 
 def _stage_unseen(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
@@ -70,6 +100,8 @@ def _stage_unseen(warehouse: Warehouse, records: DataFrame, json_paths: Sequence
     load_id = new_load_id()
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
     warehouse.create(table, LOG_REJECTS)
+    if warehouse.as_stored(table) != table:
+        raise ValueError("Staging keeps every request with its origin; add files with stage_log")
     with json_records.parsed_once(json_records.check_log(records, json_paths, table)) as checked:
         requests = unseen_requests(json_records.good(checked), warehouse.read(table))
         rejects = (
@@ -105,10 +137,11 @@ def extend_fact(warehouse: Warehouse) -> list[str]:
 def extend_star(warehouse: Warehouse) -> list[str]:
     """`extend_fact`, while the four dimensions gain the rows that they lack."""
 
-    def extend_times() -> None:
-        for load_id in _pending_loads(warehouse, STAGING_EVENTS, TIMES):
-            fact = star.songplays(*_staged_at(warehouse, load_id))
-            warehouse.append(TIMES, star.times(fact), load_id)
+    def extend_fact_and_times() -> list[str]:
+        added = extend_fact(warehouse)
+        for load_id in _pending_loads(warehouse, SONGPLAYS, TIMES):
+            warehouse.append(TIMES, star.times(warehouse.read(SONGPLAYS, [load_id])), load_id)
+        return added
 
     def extend_dimension(table: Table, source: Table) -> None:
         warehouse.create(table)
@@ -120,8 +153,7 @@ def extend_star(warehouse: Warehouse) -> list[str]:
 
     sources = {USERS: STAGING_EVENTS, SONGS: STAGING_SONGS, ARTISTS: STAGING_SONGS}
     dimensions = [partial(extend_dimension, *pair) for pair in sources.items()]
-    jobs = [partial(extend_fact, warehouse), extend_times, *dimensions]
-    return run_together(warehouse.spark, jobs)[0]
+    return run_together(warehouse.spark, [extend_fact_and_times, *dimensions])[0]
 
 
 def fact_growth(warehouse: Warehouse, loads: Sequence[str]) -> DataFrame:
@@ -143,7 +175,7 @@ def daily_totals(events: DataFrame) -> DataFrame:
     """Plays, listeners and sessions per day and level. A repeated request counts once."""
     keys = ["day", "level"]
     distinct_plays = (
-        plays(events)
+        plays(dated(events))
         .select(clock.day_of().alias("day"), "level", "userid", "sessionid", request_id())
         .distinct()
     )
@@ -159,7 +191,7 @@ def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     if not set(warehouse.loads(REFRESHED_DAYS)) <= set(warehouse.loads(STAGING_EVENTS)):
         raise ValueError("The totals count loads that staging no longer holds; drop them first")
     pending = _pending_loads(warehouse, STAGING_EVENTS, REFRESHED_DAYS)
-    arrived = plays(warehouse.read_by_load(STAGING_EVENTS, pending))
+    arrived = plays(dated(warehouse.read_by_load(STAGING_EVENTS, pending)))
     touched = arrived.select(LOAD_ID, clock.day_number().alias("day")).distinct().collect()
     days = sorted({row.day for row in touched})
 
@@ -178,17 +210,26 @@ def drop_daily_totals(warehouse: Warehouse) -> None:
     warehouse.drop(REFRESHED_DAYS, DAILY_TOTALS)
 
 
-def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def by_catalog(warehouse: Warehouse, loads: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+    """Loads of requests, grouped by the catalog loads that their plays are looked up in."""
+    catalog_loads, groups = warehouse.loads(STAGING_SONGS), {}
+    for load_id in loads:
+        known = tuple(load for load in catalog_loads if load <= load_id)
+        groups.setdefault(known, []).append(load_id)
+    return groups
+
+
+def _not_loaded(warehouse: Warehouse, rows: DataFrame, files: Table, staged: Table) -> DataFrame:
     """The rows of new files. A file is new again if it lands again, or if staging was reset."""
-    warehouse.create(LOADED_FILES)
-    loaded = warehouse.read(LOADED_FILES, warehouse.loads(STAGING_EVENTS))
-    return skew_join(rows, loaded, LOADED_FILES.column_names, "left_anti")
+    warehouse.create(files)
+    loaded = warehouse.read(files, warehouse.loads(staged))
+    return skew_join(rows, loaded, files.column_names, "left_anti")
 
 
 def _staged_at(warehouse: Warehouse, load_id: str) -> tuple[DataFrame, DataFrame]:
     """A load's requests and the catalog as it was then, which is the same however late one asks."""
     warehouse.create(STAGING_SONGS)
-    catalog_loads = [load for load in warehouse.loads(STAGING_SONGS) if load <= load_id]
+    (catalog_loads,) = by_catalog(warehouse, [load_id])
     return warehouse.read(STAGING_EVENTS, [load_id]), warehouse.read(STAGING_SONGS, catalog_loads)
 
 

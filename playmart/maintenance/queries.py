@@ -3,14 +3,28 @@
 Each starts a scratch warehouse from the folder's staged rows, and then applies its deliveries.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import backfill, dimensions, facts, incremental
+from playmart.maintenance import backfill, compaction, dimensions, facts, incremental, removal
 from playmart.plans import etl, staging, star
+from playmart.scratch import materialize
 from playmart.session import run_together
+from playmart.sources import records as json_records
 from playmart.sources.dataset import Dataset
-from playmart.tables import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, Table
+from playmart.tables import (
+    CORE_TABLES,
+    LOG_REJECTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    Table,
+)
 from playmart.warehouse import Warehouse, new_load_id
 
 
@@ -27,7 +41,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, *STAR_TABLES)
     before = warehouse.row_counts(STAR_TABLES).withColumnRenamed("row_count", "rows_before")
-    staging.stage_catalog(warehouse, data.catalog_records, new_load_id())
+    incremental.stage_new_songs(warehouse, data.catalog_records)
     incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
     incremental.extend_star(warehouse)
     return before.join(warehouse.row_counts(STAR_TABLES), "table_name").select(
@@ -86,14 +100,67 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays that the delivered catalog files identify."""
     data = Dataset(spark, data_dir)
-    warehouse, load_id = _warehouse_with(data, SONGPLAYS), new_load_id()
-    staging.stage_catalog(warehouse, data.catalog_records, load_id)
-    repaired = backfill.backfill_song_ids(warehouse, warehouse.read(STAGING_SONGS, [load_id]))
-    return repaired.select(
+    warehouse = _warehouse_with(data, SONGPLAYS)
+    incremental.stage_new_songs(warehouse, data.catalog_records)
+    return backfill.backfill_song_ids(warehouse).select(
         "songplay_id", "start_time", "user_id", "session_id", "song_id", "artist_id"
     )
 
 
+def erase_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the listeners who ask for it from a warehouse, and count what each table loses."""
+    data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
+    warehouse.append_together({STAGING_EVENTS: data.events, STAGING_SONGS: data.catalog}, load_id)
+    load_id = new_load_id()
+    staging.stage_log(warehouse, data.log_records, data.json_paths, load_id)
+    etl.fill_star_from_staging(warehouse, load_id)
+    tables = {table.name: table for table in CORE_TABLES}
+    tables |= {"refused_plays": SONGPLAYS.quarantine(), "rejected_lines": LOG_REJECTS}
+    before = _row_counts(warehouse, tables)
+    removal.erase_listeners(warehouse, data.table("erasure_requests"))
+    return _losses(before, _row_counts(warehouse, tables), "rows_erased")
+
+
+def retract_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log, take back every file with a bad record, and count what each table loses."""
+    data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
+    warehouse.append(STAGING_SONGS, data.catalog, load_id)
+    staging.stage_log(warehouse, data.log_records, data.json_paths, load_id, keep_origin=True)
+    etl.fill_star_from_staging(warehouse, load_id)
+    tables = {table.name: table for table in CORE_TABLES}
+    before = _row_counts(warehouse, tables)
+    removal.retract_log_files(warehouse, warehouse.read(LOG_REJECTS))
+    return _losses(before, _row_counts(warehouse, tables), "rows_removed")
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log day by day, compact staging and the fact, and count their rows and files."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    tables = [STAGING_EVENTS, SONGPLAYS]
+    warehouse.create(*tables)
+    day = F.col("landed_at").cast("date").cast("string")
+    with json_records.parsed_once(json_records.check_log(data.log_records, data.json_paths)) as log:
+        for (date,) in log.select(day).distinct().orderBy(day).collect():
+            events = json_records.good(log).where(day == date).select(*STAGING_EVENTS.columns)
+            loads = {STAGING_EVENTS: events, SONGPLAYS: star.songplays(events, data.catalog)}
+            warehouse.append_together(loads, new_load_id())
+
+    def size(table: Table) -> list[int]:
+        sizes = [warehouse.load_size(table, load_id) for load_id in warehouse.loads(table)]
+        return [sum(measure) for measure in zip((0, 0), *sizes)]
+
+    files_before = {table: size(table)[0] for table in tables}
+    compaction.compact(warehouse, tables)
+
+    def describe(table: Table) -> DataFrame:
+        names = ["files_before", "files_after", "bytes_after", "partitions"]
+        figures = zip(names, [files_before[table], *size(table), 1])
+        counted = warehouse.row_counts([table])
+        return counted.withColumns({name: F.lit(value).cast("long") for name, value in figures})
+
+    return reduce(DataFrame.union, map(describe, tables))
+
+
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each listener's subscription level as dated versions."""
     history = dimensions.level_history(Dataset(spark, data_dir).events)
@@ -126,6 +193,21 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(facts.WIDE_PLAYS, wide).select(*others, *calendar)
 
 
+def _row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
+    """Each table's rows, counted now and under the given name."""
+    counts = [
+        warehouse.row_counts([table]).withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+    ]
+    return materialize(reduce(DataFrame.union, counts))
+
+
+def _losses(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    both = before.toDF("table_name", "rows_before").join(after, "table_name")
+    lost = (F.col("rows_before") - F.col("row_count")).alias(name)
+    return both.select("table_name", "rows_before", lost, F.col("row_count").alias("rows_after"))
+
+
 def _written(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.replace(table, rows)

@@ -7,5 +7,5 @@ WITH chosen AS (
 )
 SELECT md5(sessionid::VARCHAR || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
        start_time, userid AS user_id, sessionid AS session_id, song_id, artist_id
-FROM all_plays JOIN chosen USING (song, artist)
+FROM dated_plays JOIN chosen USING (song, artist)
 WHERE NOT EXISTS (SELECT 1 FROM staging_songs WHERE title = song AND artist_name = artist)

@@ -5,6 +5,6 @@ FROM (
     UNION ALL
     SELECT make_timestamp(ts * 1000)::DATE, true
     FROM new_requests LEFT JOIN staging_songs ON song = title AND artist = artist_name
-    WHERE page = 'NextSong' AND ts IS NOT NULL AND sessionid IS NOT NULL
+    WHERE page = 'NextSong' AND abs(ts) <= 9e15 AND sessionid IS NOT NULL
 )
 GROUP BY day

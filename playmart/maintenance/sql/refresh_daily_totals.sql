@@ -2,7 +2,7 @@ WITH distinct_plays AS (
     SELECT *, make_timestamp(ts * 1000)::DATE AS day
     FROM (SELECT DISTINCT *, false AS is_new FROM staging_events UNION ALL SELECT *, true
         FROM new_requests)
-    WHERE page = 'NextSong' AND ts IS NOT NULL AND sessionid IS NOT NULL
+    WHERE page = 'NextSong' AND abs(ts) <= 9e15 AND sessionid IS NOT NULL
 )
 SELECT day, level, count(*) AS plays, count(DISTINCT userid) AS listeners,
        count(DISTINCT sessionid) AS sessions,

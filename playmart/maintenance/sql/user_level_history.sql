@@ -3,7 +3,7 @@ WITH sightings AS (
            level IS DISTINCT FROM lag(level)
                OVER (PARTITION BY userid ORDER BY ts, level) AS is_change
     FROM song_requests
-    WHERE userid IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+    WHERE userid IS NOT NULL AND moment IS NOT NULL AND level IS NOT NULL
     GROUP BY userid, ts, moment, level
 ), numbered AS (
     SELECT *, sum(is_change::INT) OVER (PARTITION BY userid ORDER BY ts, level)::INT AS version

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.analytics.traffic import hourly_plays
+from playmart.analytics.traffic import played_hours
 from playmart.functions import clock
-from playmart.plays import day_range, plays
 
 # What a week weighs against the one after it: the weekly shape changes slowly, the level fast.
 SHAPE_DECAY = 0.85
@@ -46,26 +45,28 @@ def forecast_last_week(events: DataFrame) -> DataFrame:
 def _hour_histories(events: DataFrame) -> DataFrame:
     """Each `test_hour` with its plays then and a week before, and two means over earlier weeks."""
     week = clock.HOURS_PER_WEEK
-    test_start = (F.col("last_day").cast("long") + 1) * 24 - week
-    test = day_range(plays(events)).select(test_start.alias("test_start"))
-    series = hourly_plays(events).withColumn("test_start", test.scalar())
+    counts, hours = played_hours(events)
+    test_start = hours.stop - week
     # Every hour of the test week gets a row, also if the log begins within that week.
-    test_hours = F.sequence("test_start", F.col("test_start") + week - 1)
-    blanks = test.withColumn("hour", F.explode(test_hours))
+    blanks = events.sparkSession.range(test_start if hours else 0, hours.stop, numPartitions=1)
 
-    offset = F.col("hour") - F.col("test_start")
+    offset = F.col("hour") - test_start
     weeks_ago = -clock.floor_div(offset, week)
+    earlier_weeks = clock.floor_div(F.col("test_hour") - hours.start, week)
 
     def plays_of(week_no: int) -> Column:
         return F.coalesce(F.sum(F.when(weeks_ago == week_no, F.col("plays"))), F.lit(0))
 
     def earlier_mean(decay: float) -> Column:
-        weight = F.when(weeks_ago > 0, F.pow(F.lit(decay), weeks_ago))
-        return F.try_divide(F.sum(weight * F.col("plays")), F.sum(weight))
+        """Silent hours have no row but count as 0, so the weights add up to a geometric series."""
+        total = F.sum(F.when(weeks_ago > 0, F.pow(F.lit(decay), weeks_ago) * F.col("plays")))
+        weights = decay * (1 - F.pow(F.lit(decay), earlier_weeks)) / (1 - decay)
+        return F.when(earlier_weeks > 0, F.coalesce(total, F.lit(0.0)) / weights)
 
     return (
-        series.unionByName(blanks, allowMissingColumns=True)
-        .groupBy((F.col("test_start") + F.pmod(offset, week)).alias("test_hour"))
+        counts.unionByName(blanks.toDF("hour"), allowMissingColumns=True)
+        .withColumn("test_hour", test_start + F.pmod(offset, week))
+        .groupBy("test_hour")
         .agg(
             plays_of(0).alias("actual"),
             plays_of(1).alias("week_before"),

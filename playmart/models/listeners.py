@@ -17,6 +17,7 @@ from playmart.plays import (
     PLAY_PAGE,
     SUBMIT_UPGRADE_PAGE,
     UPGRADE_PAGE,
+    dated,
     day_range,
     has_play_key,
     listener_plays,
@@ -57,7 +58,7 @@ def listener_snapshots(events: DataFrame) -> DataFrame:
     A cut-off lies `lead` days before the test period. Features are logarithms, and rates start from
     small priors, so that one lucky day does not make a listener extreme.
     """
-    last_day = day_range(listener_plays(events)).select("last_day").scalar()
+    last_day = day_range(listener_plays(dated(events))).select("last_day").scalar()
     days = (
         _daily_activity(events)
         .withColumn("days_to_test", last_day - HORIZON_DAYS + 1 - F.col("day"))
@@ -98,7 +99,8 @@ def _daily_activity(events: DataFrame) -> DataFrame:
     page, ts = F.col("page"), F.col("ts")
     is_play, is_free = (page == PLAY_PAGE) & has_play_key(), F.col("level").eqNullSafe(FREE)
     return (
-        events.dropna(subset=["userid", "ts"])
+        dated(events)
+        .dropna(subset=["userid"])
         .groupBy(F.col("userid").alias("user_id"), clock.day_number().alias("day"))
         .agg(
             F.count_if(is_play).alias("plays"),

@@ -1,7 +1,7 @@
 """Joining and subtracting tables in which a few keys or rows make up much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +19,21 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, without sending a hot key to one task.
 
     If `right` is below the session's broadcast threshold, Spark broadcasts it and no key is hot.
     Otherwise the hot keys of `left` are spread over several tasks, each of which gets a copy of
     their rows in `right`. Finding them takes a pass over the keys. If `left` is costly to compute,
-    give `keys_from` a cheaper frame in which the same keys are hot.
+    give `keys_from` a cheaper frame in which the same keys are hot. Several joins on the same keys
+    can share one pass, by giving its result from `keys_to_spread` as `hot`.
     """
     if how not in SALTABLE_JOINS:
         raise ValueError(f"Cannot salt a {how} join; use one of {SALTABLE_JOINS}")
     on = list(on)
     probed = left if keys_from is None else keys_from
-    tasks_by_key = {} if fits_broadcast(right) else hot_keys(probed, on)
+    tasks_by_key = keys_to_spread(probed, right, on) if hot is None else hot
     if not tasks_by_key:
         return left.join(right, on, how)
 
@@ -45,6 +47,11 @@ def skew_join(
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def keys_to_spread(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The `hot_keys` of `left`, or none if Spark will broadcast `right`."""
+    return {} if fits_broadcast(right) else hot_keys(left, on)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate for `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

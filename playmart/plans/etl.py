@@ -2,7 +2,7 @@
 
 Loads append and never clear: each run builds the star from everything staged so far. For a clean
 rebuild, reset the warehouse first; to add only what is new, see `playmart.maintenance.incremental`.
-A run that was stopped finishes its remaining tables when it is started again with its load id.
+If the last run was stopped, starting the job again finishes that run instead of beginning another.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,12 +11,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.plans import report, staging, star
+from playmart.plans import report, runs, staging, star
 from playmart.session import run_together
 from playmart.sources.files import read_json_files, read_json_lines
 from playmart.sources.records import split_paths
 from playmart.tables import (
     ARTISTS,
+    BOOKKEEPING_TABLES,
     CORE_TABLES,
     SONGPLAYS,
     SONGS,
@@ -27,12 +28,12 @@ from playmart.tables import (
     USERS,
     Table,
 )
-from playmart.warehouse import Warehouse, new_load_id
+from playmart.warehouse import Warehouse
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop the two staging and five star tables with their data, and create them empty."""
-    warehouse.drop(*CORE_TABLES)
+    warehouse.drop(*BOOKKEEPING_TABLES, *CORE_TABLES)
     warehouse.create(*CORE_TABLES)
 
 
@@ -45,24 +46,31 @@ def run_etl(
     load_id: str | None = None,
     strict: bool = False,
     catalog_has_lines: bool = False,
+    keep_origin: bool = False,
 ) -> DataFrame:
     """Run the whole job, and return the report followed by the size of each table.
 
     `log_uri` holds JSON Lines files. `catalog_uri` holds one JSON object per file, or JSON Lines if
     `catalog_has_lines`. Bad records and rows with a null key are set aside. With `strict`, tables
-    are written one by one instead, and the first such record or row stops the job.
+    are written one by one instead, and the first such record or row stops the job. With
+    `keep_origin`, staged requests remember their file, so that it can be retracted later.
     """
     split_paths(STAGING_EVENTS, json_paths)
-    spark, load_id = warehouse.spark, load_id or new_load_id()
+    spark = warehouse.spark
+    load_id = runs.begin_attempt(warehouse, f"{log_uri} and {catalog_uri}", load_id)
     read_catalog = read_json_lines if catalog_has_lines else read_json_files
 
     def stage_log() -> None:
         records = read_json_lines(spark, log_uri)
-        staging.stage_log(warehouse, records, json_paths, load_id, strict=strict)
+        staging.stage_log(
+            warehouse, records, json_paths, load_id, strict=strict, keep_origin=keep_origin
+        )
 
     def stage_catalog() -> None:
         staging.stage_catalog(warehouse, read_catalog(spark, catalog_uri), load_id, strict=strict)
 
+    if keep_origin:
+        _keep_origins(warehouse)
     warehouse.create(*CORE_TABLES)
     if strict:
         stage_log()
@@ -80,12 +88,19 @@ def load_typed_rows(
     warehouse: Warehouse,
     events: DataFrame,
     catalog: DataFrame,
-    load_id: str,
+    load_id: str | None = None,
     *,
     strict: bool = False,
     in_order: bool = False,
+    resume_only: bool = False,
 ) -> None:
-    """The job for rows that are typed already: append them to staging, then fill the star."""
+    """The job for rows that are typed already: append them to staging, then fill the star.
+
+    With `resume_only`, nothing is done unless a run is unfinished.
+    """
+    load_id = runs.begin_attempt(warehouse, load_id=load_id, resume_only=resume_only)
+    if load_id is None:
+        return
     warehouse.create(*CORE_TABLES)
     warehouse.append(STAGING_EVENTS, events, load_id)
     warehouse.append(STAGING_SONGS, catalog, load_id)
@@ -116,9 +131,12 @@ def fill_star(
     """
 
     def fill(table: Table) -> None:
+        targets = [table] if strict else [table, table.quarantine()]
+        if all(load_id in warehouse.loads(target) for target in targets):
+            return
         keyed, keyless = star_rows(table, events, catalog)
         if strict:
-            warehouse.append(table, keyless.union(keyed), load_id)
+            warehouse.append(table, keyless.select(*table.columns).union(keyed), load_id)
         else:
             staging.append_with_quarantine(
                 warehouse, table, keyed, table.quarantine(), keyless, load_id
@@ -140,7 +158,7 @@ def star_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that staging yields for a star table: those with a key, and those without."""
     if table == SONGPLAYS:
-        return star.songplays(events, catalog), star.keyless_songplays(events, catalog)
+        return star.offered_songplays(events, catalog)
     build, source = {
         USERS: (star.users, events),
         SONGS: (star.songs, catalog),
@@ -152,7 +170,11 @@ def star_rows(
 
 def stored_report(warehouse: Warehouse) -> DataFrame:
     """The five headline answers from the stored star tables."""
-    return report.full_report(warehouse.read(SONGPLAYS), warehouse.read(SONGS))
+    refused = None
+    if warehouse.exists(SONGPLAYS.quarantine()):
+        refused = warehouse.read(SONGPLAYS.quarantine(), warehouse.loads(SONGPLAYS))
+    tallies = report.stored_tallies(warehouse.read(SONGPLAYS), refused)
+    return report.full_report(tallies, warehouse.read(SONGS))
 
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
@@ -173,3 +195,10 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
             parts.append(refused.agg(name, F.lit(0), F.lit(0), F.count("*")))
     measures = [F.sum(column).alias(column) for column in parts[0].columns[1:]]
     return reduce(DataFrame.union, parts).groupBy("table_name").agg(*measures)
+
+
+def _keep_origins(warehouse: Warehouse) -> None:
+    """Declare staging with its origin columns, which only an empty table can still be given."""
+    if not warehouse.loads(STAGING_EVENTS):
+        warehouse.drop(STAGING_EVENTS)
+    warehouse.create(STAGING_EVENTS.with_origin())

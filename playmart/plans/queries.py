@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import etl, report, staging, star
-from playmart.plays import plays
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
 from playmart.tables import (
@@ -35,10 +34,9 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.reset_warehouse(warehouse)
 
     def describe(table: Table) -> DataFrame:
-        stored = warehouse.read(table)
-        return stored.agg(
+        return warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(",".join(stored.columns)).alias("column_names"),
+            F.lit(",".join(warehouse.declared_columns(table))).alias("column_names"),
             F.lit(table.key).cast("string").alias("key_column"),
             F.lit(rows_before.get(table.name)).cast("long").alias("rows_before"),
             F.count("*").alias("rows_after"),
@@ -117,7 +115,7 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     counts = []
     for run_no in (1, 2):
-        etl.load_typed_rows(warehouse, data.events, data.catalog, new_load_id())
+        etl.load_typed_rows(warehouse, data.events, data.catalog)
         counts.append(warehouse.row_counts(CORE_TABLES).select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.union, counts)
 
@@ -145,7 +143,8 @@ def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time dimension."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(TIMES, star.times(_fact(spark, data_dir)), new_load_id())
+    fact = star.songplays(*_staged(spark, data_dir))
+    warehouse.append(TIMES, star.times(fact), new_load_id())
     return warehouse.read(TIMES)
 
 
@@ -156,39 +155,39 @@ def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_played_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most played catalog song."""
-    songs = star.songs(Dataset(spark, data_dir).catalog)
-    return report.most_played_song(_fact(spark, data_dir), songs)
+    events, catalog = _staged(spark, data_dir)
+    return report.most_played_song(report.song_tallies(events, catalog), star.songs(catalog))
 
 
 def most_played_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most played title, across the songs that share it."""
-    songs = star.songs(Dataset(spark, data_dir).catalog)
-    return report.most_played_title(_fact(spark, data_dir), songs)
+    events, catalog = _staged(spark, data_dir)
+    return report.most_played_title(report.song_tallies(events, catalog), star.songs(catalog))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest hour of the day."""
-    return report.peak_hour(_fact(spark, data_dir))
+    return report.peak_hour(report.hour_tallies(*_staged(spark, data_dir)))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour of the day, busiest first."""
-    return report.plays_by_hour(_fact(spark, data_dir))
+    return report.plays_by_hour(report.hour_tallies(*_staged(spark, data_dir)))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five listener locations with the most plays."""
-    return report.top_locations(_fact(spark, data_dir))
+    return report.top_locations(report.listener_tallies(*_staged(spark, data_dir)))
 
 
 def plays_per_session_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per session for each subscription level."""
-    return report.plays_per_session_by_level(_fact(spark, data_dir))
+    return report.plays_per_session_by_level(report.listener_tallies(*_staged(spark, data_dir)))
 
 
 def mean_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days between a user's session starts. Catalog matches cannot change it."""
-    return report.mean_return_gap(star.with_fact_columns(plays(Dataset(spark, data_dir).events)))
+    return report.mean_return_gap(report.session_tallies(Dataset(spark, data_dir).events))
 
 
 def _filled_star(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
@@ -198,6 +197,6 @@ def _filled_star(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     return warehouse
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, data_dir)
-    return star.songplays(data.events, data.catalog)
+    return data.events, data.catalog

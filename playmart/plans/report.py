@@ -1,4 +1,7 @@
-"""The standing questions about listening, asked of the fact and the song dimension.
+"""The standing questions about listening, asked of tallies of the fact and the song dimension.
+
+A tally stands for `fact_rows` rows of the fact, and has only the columns that its question needs.
+Tallies come from the stored fact or, without building it, straight from staging.
 
 Ties go to the least group, nulls last, so that every answer is repeatable.
 """
@@ -9,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.joins import fits_broadcast, skew_join
+from playmart.plays import LOGGED_SONG, listing_counts, plays, plays_per_logged_song
+from playmart.scratch import materialize
 
 REPORT_COLUMNS = {
     "section": "string",
@@ -20,79 +26,125 @@ REPORT_COLUMNS = {
 }
 
 
-def most_played_song(fact: DataFrame, songs: DataFrame, k: int = 1) -> DataFrame:
+def stored_tallies(fact: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """Tallies for every question. Of the `refused` rows, plays beyond the calendar count too."""
+    shared = ["user_id", "session_id", "level", "location", "song_id"]
+    tallies = fact.select(
+        *shared,
+        F.hour("start_time").alias("hour"),
+        clock.epoch_seconds("start_time").alias("second"),
+    )
+    if refused is not None:
+        undated = refused.dropna(subset=["ts", "session_id"])
+        tallies = tallies.union(undated.select(*shared, clock.hour_of_day(), clock.whole_seconds()))
+    return tallies.withColumn("fact_rows", F.lit(1))
+
+
+def song_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Tallies by `song_id`. Plays are counted before the join, so no hit can skew it."""
+    matched = plays_per_logged_song(events).join(listing_counts(catalog, "song_id"), LOGGED_SONG)
+    return matched.select("song_id", (F.col("plays") * F.col("matches")).alias("fact_rows"))
+
+
+def hour_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Tallies by `hour`. Counting first leaves at most 24 rows of any song to join."""
+    counts = plays(events).groupBy(*LOGGED_SONG, clock.hour_of_day().alias("hour")).count()
+    matched = counts.join(_listed_repeatedly(catalog), LOGGED_SONG, "left")
+    return matched.select("hour", (F.col("count") * _rows_per_play()).alias("fact_rows"))
+
+
+def listener_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A tally per play, for the questions about listeners and their sessions.
+
+    Only songs that are listed repeatedly change a count. They are few, so with their size known,
+    they can be broadcast long after the catalog cannot.
+    """
+    repeated = _listed_repeatedly(catalog)
+    repeated = repeated if fits_broadcast(repeated) else materialize(repeated)
+    return skew_join(session_tallies(events), repeated, LOGGED_SONG, "left").withColumn(
+        "fact_rows", _rows_per_play()
+    )
+
+
+def session_tallies(events: DataFrame) -> DataFrame:
+    """The plays with their `second`, which is all that `mean_return_gap` needs."""
+    renamed = plays(events).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
+    return renamed.withColumn("second", clock.whole_seconds())
+
+
+def most_played_song(tallies: DataFrame, songs: DataFrame, k: int = 1) -> DataFrame:
     """The `k` songs with the most plays, among plays that match the catalog."""
-    return _top(_plays_by(fact, songs, ["song_id", "title"], "songs_played"), "songs_played", k)
+    return _top(_plays_by(tallies, songs, ["song_id", "title"], "songs_played"), "songs_played", k)
 
 
-def most_played_title(fact: DataFrame, songs: DataFrame, k: int = 1) -> DataFrame:
+def most_played_title(tallies: DataFrame, songs: DataFrame, k: int = 1) -> DataFrame:
     """The `k` titles with the most plays, merging different songs that share one."""
-    return _top(_plays_by(fact, songs, ["title"], "play_count"), "play_count", k)
+    return _top(_plays_by(tallies, songs, ["title"], "play_count"), "play_count", k)
 
 
-def peak_hour(fact: DataFrame) -> DataFrame:
+def peak_hour(tallies: DataFrame) -> DataFrame:
     """The UTC hour of the day with the most plays, over all dates."""
-    return _top(_hourly_totals(fact), "total_plays", 1)
+    return _top(_hourly_totals(tallies), "total_plays", 1)
 
 
-def plays_by_hour(fact: DataFrame) -> DataFrame:
+def plays_by_hour(tallies: DataFrame) -> DataFrame:
     """Plays for each UTC hour of the day that has any, with its `position` from the busiest."""
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("total_plays"), "hour", "total_plays")))
     # At most 24 rows are gathered into the array.
-    ranked = _hourly_totals(fact).select(F.posexplode(ranking).alias("index", "entry"))
+    ranked = _hourly_totals(tallies).select(F.posexplode(ranking).alias("index", "entry"))
     return ranked.select("entry.hour", "entry.total_plays", (F.col("index") + 1).alias("position"))
 
 
-def top_locations(fact: DataFrame, k: int = 5) -> DataFrame:
+def top_locations(tallies: DataFrame, k: int = 5) -> DataFrame:
     """The `k` listener locations with the most plays, with their users and plays per user."""
-    totals = fact.groupBy("location").agg(
-        F.count_distinct("user_id").alias("active_users"), F.count("*").alias("total_plays")
+    totals = tallies.groupBy("location").agg(
+        F.count_distinct("user_id").alias("active_users"), F.sum("fact_rows").alias("total_plays")
     )
     busiest = totals.orderBy(F.desc("total_plays"), F.asc_nulls_last("location")).limit(k)
     return busiest.withColumn("avg_plays_per_user", F.try_divide("total_plays", "active_users"))
 
 
-def plays_per_session_by_level(fact: DataFrame) -> DataFrame:
+def plays_per_session_by_level(tallies: DataFrame) -> DataFrame:
     """Plays per session id at each level. A session that changes level counts in both."""
-    ratio = F.try_divide(F.count("*"), F.count_distinct("session_id"))
-    return fact.groupBy("level").agg(ratio.alias("avg_plays_per_session"))
+    ratio = F.try_divide(F.sum("fact_rows"), F.count_distinct("session_id"))
+    return tallies.groupBy("level").agg(ratio.alias("avg_plays_per_session"))
 
 
-def mean_return_gap(fact: DataFrame) -> DataFrame:
+def mean_return_gap(tallies: DataFrame) -> DataFrame:
     """Mean days from one session's start to the user's next, to two places; null without gaps.
 
     A user's gaps add up to their last start minus their first, so no sorting is needed.
     """
-    starts = fact.groupBy("user_id", "session_id").agg(F.min("start_time").alias("start"))
+    starts = tallies.groupBy("user_id", "session_id").agg(F.min("second").alias("start"))
     per_user = starts.groupBy("user_id").agg(
-        (F.max("start") - F.min("start")).cast("long").alias("seconds"),
+        (F.max("start") - F.min("start")).cast("decimal(20,0)").alias("seconds"),
         (F.count("*") - 1).alias("gaps"),
     )
-    # Decimals, because a double can fall on the wrong side of a half.
-    seconds = F.sum(F.col("seconds").cast("decimal(14,0)"))
-    mean_days = F.try_divide(seconds, F.sum("gaps") * clock.SECONDS_PER_DAY)
-    return per_user.agg(F.round(mean_days, 2).cast("double").alias("gap_in_days"))
+    # Whole hundredths of a day, because a double can fall on the wrong side of a half.
+    unit = F.nullif(F.sum("gaps"), F.lit(0)) * (clock.SECONDS_PER_DAY // 100)
+    hundredths = F.call_function("div", 2 * F.sum("seconds") + unit, 2 * unit)
+    return per_user.agg((hundredths / 100).alias("gap_in_days"))
 
 
-def full_report(fact: DataFrame, songs: DataFrame) -> DataFrame:
+def full_report(tallies: DataFrame, songs: DataFrame) -> DataFrame:
     """The five headline answers as one result, with a `section` for each."""
     sections = [
         report_section(
             "most_played_song",
-            most_played_song(fact, songs),
+            most_played_song(tallies, songs),
             subject="song_id",
             title="title",
             row_count="songs_played",
         ),
         report_section(
             "peak_hour",
-            peak_hour(fact),
+            peak_hour(tallies),
             subject=F.format_string("%02d:00", "hour"),
             row_count="total_plays",
         ),
         report_section(
             "top_locations",
-            top_locations(fact),
+            top_locations(tallies),
             subject="location",
             row_count="total_plays",
             active_users="active_users",
@@ -100,11 +152,11 @@ def full_report(fact: DataFrame, songs: DataFrame) -> DataFrame:
         ),
         report_section(
             "plays_per_session_by_level",
-            plays_per_session_by_level(fact),
+            plays_per_session_by_level(tallies),
             subject="level",
             value="avg_plays_per_session",
         ),
-        report_section("mean_return_gap", mean_return_gap(fact), value="gap_in_days"),
+        report_section("mean_return_gap", mean_return_gap(tallies), value="gap_in_days"),
     ]
     return reduce(DataFrame.union, sections)
 
@@ -121,14 +173,23 @@ def report_section(section: str, answer: DataFrame, **cells: Column | str) -> Da
     )
 
 
-def _plays_by(fact: DataFrame, songs: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _plays_by(tallies: DataFrame, songs: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Counting before the join leaves one row of even the biggest hit."""
-    counts = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").count()
+    counts = tallies.dropna(subset=["song_id"]).groupBy("song_id")
+    counts = counts.agg(F.sum("fact_rows").alias("count"))
     return counts.join(songs, "song_id").groupBy(*keys).agg(F.sum("count").alias(name))
 
 
-def _hourly_totals(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(F.hour("start_time").alias("hour")).agg(F.count("*").alias("total_plays"))
+def _hourly_totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("hour").agg(F.sum("fact_rows").alias("total_plays"))
+
+
+def _listed_repeatedly(catalog: DataFrame) -> DataFrame:
+    return listing_counts(catalog).where(F.col("matches") > 1)
+
+
+def _rows_per_play() -> Column:
+    return F.coalesce("matches", F.lit(1))
 
 
 def _top(totals: DataFrame, measure: str, k: int) -> DataFrame:

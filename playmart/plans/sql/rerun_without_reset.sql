@@ -1,7 +1,7 @@
 -- The second run joins two copies of the log with two copies of the catalog.
 WITH second_fact AS (
     SELECT count(*) AS added
-    FROM (SELECT song, artist FROM all_plays UNION ALL SELECT song, artist FROM all_plays)
+    FROM (SELECT song, artist FROM dated_plays UNION ALL SELECT song, artist FROM dated_plays)
     LEFT JOIN (SELECT * FROM staging_songs UNION ALL SELECT * FROM staging_songs)
         ON song = title AND artist = artist_name
 )

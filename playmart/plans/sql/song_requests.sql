@@ -1,5 +1,6 @@
--- Every request for a song, with its time to the second and its day.
-SELECT *, ts // 1000 AS second, make_timestamp((ts // 1000) * 1000000) AS start_time,
-       make_timestamp(ts * 1000) AS moment, make_timestamp(ts * 1000)::DATE AS day
+-- Every request for a song, with its time to the second and, if the calendar holds it, its day.
+SELECT *, ts // 1000 AS second, (ts % 86400000 + 86400000) % 86400000 // 3600000 AS hour_of_day,
+       CASE WHEN abs(ts) <= 9e15 THEN make_timestamp((ts // 1000) * 1000000) END AS start_time,
+       CASE WHEN abs(ts) <= 9e15 THEN make_timestamp(ts * 1000) END AS moment, moment::DATE AS day
 FROM staging_events
 WHERE page = 'NextSong'

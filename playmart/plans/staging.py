@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
 from playmart.sources import records as json_records
-from playmart.tables import CATALOG_REJECTS, LOG_REJECTS, STAGING_EVENTS, STAGING_SONGS, Table
+from playmart.tables import (
+    CATALOG_REJECTS,
+    LOADED_CATALOG_FILES,
+    LOG_REJECTS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    Table,
+)
 from playmart.warehouse import Warehouse
 
 
@@ -45,11 +52,14 @@ def stage_catalog(
     strict: bool = False,
     keep_origin: bool = False,
 ) -> Table:
-    """Append the good catalog records to staging, with the options of `stage_log`."""
+    """Append the good catalog records to staging, with the options of `stage_log`.
+
+    The load also records which files it read.
+    """
     table = STAGING_SONGS.with_decimal_places(warehouse.decimal_places)
     checked = json_records.check_catalog(records, table)
     table = table.with_origin() if keep_origin else table
-    _stage(warehouse, checked, table, CATALOG_REJECTS, load_id, strict)
+    _stage(warehouse, checked, table, CATALOG_REJECTS, load_id, strict, LOADED_CATALOG_FILES)
     return table
 
 
@@ -111,17 +121,22 @@ def _stage(
     quarantine: Table,
     load_id: str,
     strict: bool,
+    files: Table | None = None,
 ) -> None:
-    targets = [table] if strict else [table, quarantine]
-    if all(load_id in warehouse.loads(target) for target in targets):
+    """The staged rows commit last, so a load that staging holds is complete."""
+    if load_id in warehouse.loads(table):
         return
     with json_records.parsed_once(checked) as parsed:
-        rows = json_records.good(parsed).select(*table.columns)
         rejects = json_records.rejects(parsed)
-        if not strict:
-            append_with_quarantine(warehouse, table, rows, quarantine, rejects, load_id)
-        elif bad := rejects.orderBy("file_path", "line_no").first():
+        if strict and (bad := rejects.orderBy("file_path", "line_no").first()):
             where = f" in {bad.column_name}" if bad.column_name else ""
             raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
-        else:
-            warehouse.append(table, rows, load_id)
+        steps = {files: parsed.select(*files.columns).distinct()} if files else {}
+        if not strict:
+            steps[quarantine] = rejects
+        steps[table] = json_records.good(parsed).select(*table.columns)
+        for target, rows in steps.items():
+            if load_id in warehouse.loads(target):
+                # Left by a stopped attempt, or from before the table was reset.
+                warehouse.drop_loads(target, [load_id])
+            warehouse.append(target, rows, load_id)

@@ -9,25 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import keys_to_spread, skew_join
 from playmart.plays import LOGGED_SONG, listings, play_requests
-from playmart.tables import SONGPLAYS
+from playmart.tables import SONGPLAYS, Table
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and matching catalog row, or one with null ids if nothing matches."""
-    return fact_rows(play_requests(events).where(_has_key()), catalog)
+    return offered_songplays(events, catalog)[0]
 
 
-def keyless_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The fact rows of song requests that lack a usable time or session to make a key from."""
-    return fact_rows(play_requests(events).where(~_has_key()), catalog)
+def offered_songplays(events: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`songplays`, and the rows of requests that lack a usable time or session to make a key from.
 
-
-def fact_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    The two share one search for hot songs, and their filters both reach the scan.
+    """
+    requests = play_requests(events)
     ids = listings(catalog).select(*LOGGED_SONG, "song_id", "artist_id")
-    matched = skew_join(requests, ids, LOGGED_SONG, "left")
-    return with_fact_columns(matched).select(*SONGPLAYS.columns)
+    hot = keys_to_spread(requests, ids, LOGGED_SONG)
+
+    def rows(condition: Column, table: Table) -> DataFrame:
+        matched = skew_join(requests.where(condition), ids, LOGGED_SONG, "left", hot=hot)
+        return with_fact_columns(matched).select(*table.columns)
+
+    return rows(has_fact_key(), SONGPLAYS), rows(~has_fact_key(), SONGPLAYS.quarantine())
 
 
 def with_fact_columns(requests: DataFrame) -> DataFrame:
@@ -82,5 +87,5 @@ def times(fact: DataFrame) -> DataFrame:
     )
 
 
-def _has_key() -> Column:
+def has_fact_key() -> Column:
     return clock.is_time() & F.col("sessionid").isNotNull()

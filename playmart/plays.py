@@ -1,4 +1,9 @@
-"""What counts as a play, and how a play finds its song in the catalog."""
+"""What counts as a play, and how a play finds its song in the catalog.
+
+A client with a broken clock can log a `ts`, such as one in nanoseconds, that no date or timestamp
+can hold. Such a play counts in every result that needs neither. Results that do start from `dated`
+requests. The fact sets it aside in its quarantine, and `fact_reconciliation` reports it as refused.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +31,11 @@ def is_paid() -> Column:
     return F.col("level").eqNullSafe(PAID)
 
 
+def dated(events: DataFrame) -> DataFrame:
+    """The requests whose `ts` a date or timestamp can hold."""
+    return events.where(clock.is_time())
+
+
 def play_requests(events: DataFrame) -> DataFrame:
     """Every request for a song, also those too incomplete to count as a play."""
     return events.where(F.col("page") == PLAY_PAGE)
@@ -64,6 +74,11 @@ def listings(catalog: DataFrame) -> DataFrame:
     return named(catalog.withColumnsRenamed({"title": "song", "artist_name": "artist"}))
 
 
+def listing_counts(catalog: DataFrame, *columns: str) -> DataFrame:
+    """How many catalog rows, as `matches`, have each title, artist name and value of `columns`."""
+    return listings(catalog).groupBy(*LOGGED_SONG, *columns).agg(F.count("*").alias("matches"))
+
+
 def song_lookup(catalog: DataFrame) -> DataFrame:
     """One `song_id` per title and artist name: the least, where the catalog lists several."""
     identified = listings(catalog).where(F.col("song_id").isNotNull())

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_previous
+from playmart.plans.star import has_fact_key
 from playmart.plays import (
     LOGGED_SONG,
-    has_play_key,
+    dated,
+    listing_counts,
     listings,
     named,
     play_requests,
@@ -85,17 +87,19 @@ def join_integrity(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def fact_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per day, how logged song requests become fact rows: refused, unmatched or multiplied."""
-    listed = listings(catalog).groupBy(*LOGGED_SONG).agg(F.count("*").alias("matches"))
-    requests = skew_join(play_requests(events), listed, LOGGED_SONG, "left")
-    is_play, matches = has_play_key(), F.coalesce("matches", F.lit(0))
-    return requests.groupBy(clock.day_of().alias("day")).agg(
+    """Per day, how logged song requests become fact rows: refused, unmatched or multiplied.
+
+    Requests whose `ts` is null or beyond the calendar are refused, under a null day.
+    """
+    requests = skew_join(play_requests(events), listing_counts(catalog), LOGGED_SONG, "left")
+    is_play, matches = has_fact_key(), F.coalesce("matches", F.lit(0))
+    return requests.groupBy(F.when(clock.is_time(), clock.day_of()).alias("day")).agg(
         F.count("*").alias("logged"),
         F.count_if(~is_play).alias("refused"),
         F.count_if(is_play & (matches == 0)).alias("unmatched"),
         F.count_if(is_play & (matches > 1)).alias("multiplied"),
         F.sum(F.when(is_play, F.greatest(matches, F.lit(1))).otherwise(0)).alias("fact_rows"),
-        F.count_distinct("sessionid", clock.whole_seconds()).alias("distinct_ids"),
+        F.count_distinct("sessionid", F.when(is_play, clock.whole_seconds())).alias("distinct_ids"),
         F.try_divide(F.count_if(is_play & (matches > 0)), F.count_if(is_play)).alias("match_rate"),
     )
 
@@ -121,7 +125,7 @@ def ambiguous_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Songs that are played but not in the catalog, with their demand."""
-    played = named(plays(events))
+    played = named(plays(dated(events)))
     listed = listings(catalog).select(*LOGGED_SONG).distinct()
     demand = (
         skew_join(played, listed, LOGGED_SONG, "left_anti")

@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import etl, star
 from playmart.quality import audits, identities, matching, profiles
+from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
-from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIMES, Table
+from playmart.tables import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIMES,
+    USERS,
+    Table,
+)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +83,14 @@ def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star_tables(data: Dataset) -> dict[Table, DataFrame]:
-    tables = {
-        table: etl.star_rows(table, data.events, data.catalog)[0]
-        for table in STAR_TABLES
-        if table != TIMES
+    """The fact is joined once, and stored with only the keys that the audits read."""
+    keys = [table.key for table in STAR_TABLES]
+    fact = materialize(star.songplays(data.events, data.catalog).select(*keys))
+    dimensions = {
+        table: etl.star_rows(table, data.events, data.catalog)[0] for table in (
+            USERS,
+            SONGS,
+            ARTISTS,
+        )
     }
-    return {**tables, TIMES: star.times(tables[SONGPLAYS])}
+    return {SONGPLAYS: fact, **dimensions, TIMES: star.times(fact)}

@@ -1,5 +1,5 @@
 WITH matched AS (
-    SELECT *, ts IS NOT NULL AND sessionid IS NOT NULL AS is_play,
+    SELECT *, moment IS NOT NULL AND sessionid IS NOT NULL AS is_play,
            (SELECT count(*) FROM staging_songs WHERE title = song AND artist_name = artist)
                AS matches
     FROM song_requests

@@ -17,6 +17,7 @@ SCHEMAS = {
         "label_id BIGINT, reviewed_at TIMESTAMP_NTZ, song STRING, artist STRING, "
         "length DECIMAL(18,0), song_id STRING, is_match BOOLEAN"
     ),
+    "erasure_requests": "userid BIGINT, requested_at TIMESTAMP_NTZ",
 }
 
 DEFAULT_BATCH_BYTES = 256 << 30

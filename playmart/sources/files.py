@@ -4,6 +4,7 @@ Raw records have the columns `file_path`, `landed_at` and `raw`, and a place in
 not parsed yet, so that a bad one can be set aside unchanged.
 """
 
+import itertools
 import json
 import re
 from collections.abc import Sequence
@@ -14,13 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions import clock
-from playmart.scratch import Scratch
+from playmart.scratch import Scratch, hadoop_path
 
 MAX_PATH_FILE_BYTES = 1 << 20
 SPLITS_OF_SMALL_FILES_PER_TASK = 32
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _SPLIT = ["file_path", "split_start"]
+# What writers and file systems leave beside the data, or while it is still being written.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.DS_Store|.*\.(crc|tmp)"
+)
+
+
+class HiddenFileError(ValueError):
+    """A feed holds a file or folder that Spark would skip for its name."""
+
+
+def refuse_hidden_files(spark: SparkSession, uri: str) -> None:
+    """Raise if a name below `uri` starts with `_` or `.` and is no known marker.
+
+    Spark's readers pass over such names without a word, which would lose their records.
+    """
+    for depth in itertools.count():
+        folders = uri.rstrip("/") + "/*" * depth
+        files, everything = hadoop_path(spark, f"{folders}/*")
+        if not files.globStatus(everything):
+            return
+        for hidden in files.globStatus(hadoop_path(spark, f"{folders}/[_.]*")[1]):
+            if not _MARKER.fullmatch(hidden.getPath().getName()):
+                raise HiddenFileError(f"Spark cannot read {hidden.getPath()}; please rename it")
 
 
 def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
@@ -29,6 +53,8 @@ def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
     Large files are split among tasks, so a line's number is not known while it is read. Its place
     is given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
     """
+    if isinstance(uri, str):
+        refuse_hidden_files(spark, uri)
     paths = uri if isinstance(uri, str) else list(uri)
     lines = spark.read.schema("value STRING").text(paths, recursiveFileLookup=True)
     return lines.select(
@@ -41,7 +67,7 @@ def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
 
 def read_json_files(spark: SparkSession, uri: str) -> DataFrame:
     """One raw record per file below `uri`, for feeds of uncompressed files with one object each."""
-    records = _whole_files(spark.read, uri).select(
+    records = _whole_files(spark, spark.read, uri).select(
         *_origin(),
         F.lit(1).cast("long").alias("line_no"),
         F.col("content").cast("string").alias("raw"),
@@ -75,17 +101,17 @@ def with_line_numbers(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 def list_files(spark: SparkSession, uri: str) -> DataFrame:
     """`file_path` and `landed_at` of the files below `uri`, without opening any."""
-    return _whole_files(spark.read, uri).select(*_origin())
+    return _whole_files(spark, spark.read, uri).select(*_origin())
 
 
 def stream_new_files(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame:
     """Like `list_files`, as a stream of the files that arrive."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _whole_files(reader, uri).select(*_origin())
+    return _whole_files(spark, reader, uri).select(*_origin())
 
 
 def read_listed_lines(files: DataFrame) -> DataFrame:
-    """`read_json_lines` for the files in a listing. Spark plans a scan from their names anyway."""
+    """`read_json_lines` for the files in a listing, whose size the caller must bound."""
     paths = [unquote(path) for (path,) in files.select("file_path").collect()]
     patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     return read_json_lines(files.sparkSession, patterns)
@@ -103,7 +129,10 @@ def read_path_file(spark: SparkSession, uri: str) -> list[str]:
     return paths
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+def _whole_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, uri: str
+) -> DataFrame:
+    refuse_hidden_files(spark, uri)
     return reader.format("binaryFile").schema(_FILE_SCHEMA).load(uri, recursiveFileLookup=True)
 
 

@@ -21,6 +21,15 @@ BAD_NUMBER = "bad_number"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of record"
+# Spark's JSON parser passes a number through a double if it has an exponent or very many digits.
+# This matches the next such number outside of strings, after all that precedes it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DIGITS = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+_INEXACT_START = r"[-0-9.]{20}|[-0-9.]++[eE]"
+_NEXT_INEXACT = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_INEXACT_START}){_DIGITS})*+)'
+    rf"({_DIGITS}(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
 _PATH = re.compile(r"""\$(?:\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[]+))((?:[.\[].*)?)""")
 
 
@@ -106,8 +115,10 @@ def split_path(json_path: str) -> tuple[str, str]:
     return next(key for key in spellings if key is not None), rest
 
 
-def with_object(records: DataFrame, object_type: T.DataType) -> DataFrame:
-    """Add `object`: `raw` as a struct, map or variant, or null unless it is exactly one JSON value.
+def with_object(
+    records: DataFrame, object_type: T.DataType, text: Column | str = "raw"
+) -> DataFrame:
+    """Add `object`: `text` as a struct, map or variant, or null unless it is exactly one value.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second must be an end mark, which the text itself cannot contain.
@@ -116,7 +127,7 @@ def with_object(records: DataFrame, object_type: T.DataType) -> DataFrame:
     if isinstance(object_type, T.StructType):
         object_type = T.StructType([*object_type, T.StructField(_END_MARK, T.StringType())])
     mark = F.xxhash64("raw").cast("string")
-    wrapped = F.concat(F.lit("["), "raw", F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
     parsed = records.withColumn(
         "values", F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON)
     )
@@ -130,14 +141,15 @@ def with_object(records: DataFrame, object_type: T.DataType) -> DataFrame:
 def _with_column_texts(records: DataFrame, table: Table, json_paths: Sequence[str]) -> DataFrame:
     """Add `object`, and for each column of `table` the text at its path as `<column>_text`."""
     steps = dict(zip(table.columns, split_paths(table, json_paths)))
-    # Numbers and nested values are read as variants, which keep decimal digits exactly.
+    # Numbers and nested values are read as variants, which keep plain decimals exactly. All other
+    # numbers are put in quotes first, so that they keep their own text.
+    exact = F.regexp_replace("raw", _NEXT_INEXACT, '$1"$2"')
     types = {key: T.StringType() for key, _ in steps.values()}
     for name, (key, rest) in steps.items():
         if rest or not table.is_text(name):
             types[key] = T.VariantType()
-    parsed = with_object(
-        records, T.StructType([T.StructField(*member) for member in types.items()])
-    )
+    members = T.StructType([T.StructField(*member) for member in types.items()])
+    parsed = with_object(records, members, exact)
 
     # Members go by position from here on, because keys may differ in nothing but case.
     fields = [f"member_{index}" for index in range(len(types) + 1)]

@@ -18,12 +18,14 @@ class Table:
 
     `key` may never be null, which every write checks. It may repeat: see the duplicate key audit.
     Tables that grow by appending are partitioned by `LOAD_ID`, which is not among `columns`.
+    The table's quarantine has the `evidence` columns too.
     """
 
     name: str
     columns: Mapping[str, str] = field(hash=False)
     key: str | None = None
     partitioned_by: tuple[str, ...] = (LOAD_ID,)
+    evidence: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def column_names(self) -> list[str]:
@@ -66,7 +68,8 @@ class Table:
 
     def quarantine(self) -> "Table":
         """The table that receives the rows which this one refuses for their null key."""
-        return replace(self, name=f"{self.name}_refused", key=None)
+        columns = {**self.columns, **self.evidence}
+        return replace(self, name=f"{self.name}_refused", columns=columns, key=None, evidence={})
 
 
 # Column order matters: JSON path lists and inserts both go by position.
@@ -124,6 +127,7 @@ SONGPLAYS = Table(
         "useragent": TEXT,
     },
     key="songplay_id",
+    evidence={"ts": "BIGINT"},
 )
 
 USERS = Table(
@@ -184,3 +188,16 @@ _REJECT_COLUMNS = {
 }
 LOG_REJECTS = Table("log_rejects", _REJECT_COLUMNS)
 CATALOG_REJECTS = Table("catalog_rejects", _REJECT_COLUMNS)
+
+# What the jobs remember about the seven tables. A reset forgets it along with their rows.
+_FILE_COLUMNS = {"file_path": TEXT, "landed_at": TIME}
+LOADED_FILES = Table("loaded_files", _FILE_COLUMNS)
+LOADED_CATALOG_FILES = Table("loaded_catalog_files", _FILE_COLUMNS)
+RUN_ATTEMPTS = Table(
+    "run_attempts", {"run_id": TEXT, "attempt": "INT", "inputs": TEXT, "to_do": "ARRAY<STRING>"}
+)
+SONG_FILLS = Table(
+    "song_fills",
+    {"song": SHORT_TEXT, "artist": SHORT_TEXT, "song_id": ID_TEXT, "artist_id": ID_TEXT},
+)
+BOOKKEEPING_TABLES = (RUN_ATTEMPTS, LOADED_FILES, LOADED_CATALOG_FILES, SONG_FILLS)

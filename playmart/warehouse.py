@@ -4,13 +4,16 @@ An append writes one `load_id` partition by dynamic overwrite: Spark stages the
 renames the finished folder into place. So a partition exists only when it is complete, and the list
 of partitions is the durable record of the loads that a table has received. Giving a retry the same
 load id is all it takes to neither lose nor double rows. One job writes a table at a time.
+
+Changing stored rows is a `rewrite` of the loads that hold them. It can span several tables, and
+needs them to itself.
 """
 
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -19,12 +22,16 @@ from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
 from playmart.session import run_together
-from playmart.tables import LOAD_ID, TEXT, Table
+from playmart.tables import LOAD_ID, STAGING_TABLES, TEXT, Table
 
 # Taking over a table's folder moves the database's location for a moment.
 _DEFINITION_LOCK = threading.RLock()
 # An empty folder, which says that everything beside it was written by a warehouse.
 _OWN_MARK = "_playmart"
+# A rewrite is committed once this table has an empty load of its name.
+_REWRITES = Table("rewrites", {"unused": TEXT})
+# Empty loads of a rewritten table's next version, which name the rewrite and the loads to forget.
+_REWRITE, _FORGET = "__rewrite-", "__forget-"
 
 
 class NullKeyError(ValueError):
@@ -35,6 +42,19 @@ class NullKeyError(ValueError):
         self.table = table
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """New content for some `loads` of a table: `rows`, which end with their load id.
+
+    Loads that get no rows stay on record as empty, unless they are `forgotten`.
+    """
+
+    table: Table
+    loads: Sequence[str]
+    rows: DataFrame
+    forgotten: Sequence[str] = ()
+
+
 def new_load_id() -> str:
     """A unique load id that sorts after those made earlier."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -64,6 +84,7 @@ class Warehouse:
         if not files.exists(folder) or len(files.listStatus(folder)) == 0:
             files.mkdirs(mark)
         self._owns_folder = files.exists(mark)
+        self._up_to_date: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, decimal_places: int = 0) -> "Warehouse":
@@ -76,7 +97,20 @@ class Warehouse:
         return f"`{self.database}`.`{table.name}`"
 
     def exists(self, table: Table) -> bool:
-        return self._find(table) or self._undo_swap(table)
+        found = self._find(table) or self._undo_swap(table)
+        with _DEFINITION_LOCK:
+            if found and table.name not in self._up_to_date:
+                self._finish_rewrite(table)
+                self._up_to_date.add(table.name)
+        return found
+
+    def declared_columns(self, table: Table) -> list[str]:
+        """The table's columns according to the catalog, apart from its record of loads."""
+        return [name for name in self._scan(table).columns if name != LOAD_ID]
+
+    def as_stored(self, table: Table) -> Table:
+        """The declaration of `table`, with the origin columns if it was created with them."""
+        return _matching(table, self.declared_columns(table))
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. Those that exist keep their rows."""
@@ -88,16 +122,19 @@ class Warehouse:
     def drop(self, *tables: Table) -> None:
         """Drop the tables with their data. Absent ones are no error."""
         for table in tables:
-            for version in (_outgoing(table), _incoming(table), table):
+            for version in (*_leftovers(table), table):
                 if self._find(version):
                     self.spark.sql(f"DROP TABLE {self.qualified(version)}")
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the loads that the table has received, in order."""
-        if not self.exists(table):
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return sorted(partition.removeprefix(f"{LOAD_ID}=") for (partition,) in partitions)
+        return self._partitions(table) if self.exists(table) else []
+
+    def load_size(self, table: Table, load_id: str) -> tuple[int, int]:
+        """How many data files hold a load, and their bytes."""
+        files, folder = self._folder(table, load_id)
+        summary = files.getContentSummary(folder)
+        return summary.getFileCount(), summary.getLength()
 
     def read(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
         """The table's declared columns, from the given loads or all that are committed now."""
@@ -168,6 +205,62 @@ class Warehouse:
             self._rename(incoming, table)
         self.drop(outgoing)
 
+    def rewrite(self, *changes: Rewrite) -> None:
+        """Change loads of several tables together, all or nothing, and delete their old files.
+
+        The new loads are written beside the tables, committed by one record, and then moved in. If
+        a stop interrupts the moves, whoever next uses a table completes its part.
+        """
+        name = _REWRITE + new_load_id()
+        for change in changes:
+            self.create(change.table)
+            self.drop(*_leftovers(change.table))
+        changes = [change for change in changes if change.loads or change.forgotten]
+        if not changes:
+            return
+
+        def prepare(change: Rewrite) -> None:
+            version = _next(change.table)
+            self.create(version)
+            self._insert(change.table, change.rows, into=version)
+            forgotten = [_FORGET + load_id for load_id in change.forgotten]
+            self._record_loads(version, [*change.loads, *forgotten, name])
+
+        run_together(self.spark, [partial(prepare, change) for change in changes])
+        self.create(_REWRITES)
+        self._up_to_date -= {change.table.name for change in changes}
+        self._record_loads(_REWRITES, [name])
+        for change in changes:
+            self.exists(change.table)
+        self.drop_loads(_REWRITES, [name])
+
+    def _finish_rewrite(self, table: Table) -> None:
+        """Move the loads of a committed rewrite in. A stop at any point leaves this repeatable."""
+        version = _next(table)
+        if not (self._find(version) and self._find(_REWRITES)):
+            return
+        entries = self._partitions(version)
+        if set(entries).isdisjoint(self._partitions(_REWRITES)):
+            return
+        loads = [entry for entry in entries if not entry.startswith((_REWRITE, _FORGET))]
+        for load_id in loads:
+            files, source = self._folder(version, load_id)
+            if files.exists(source):
+                self.drop_loads(table, [load_id])
+                if not files.rename(source, self._folder(table, load_id)[1]):
+                    raise OSError(f"Could not move load {load_id} into {table.name}")
+        self._record_loads(table, loads)
+        forgotten = (entry.removeprefix(_FORGET) for entry in entries if entry.startswith(_FORGET))
+        self.drop_loads(table, forgotten)
+        self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+
+    def _partitions(self, table: Table) -> list[str]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return sorted(partition.removeprefix(f"{LOAD_ID}=") for (partition,) in partitions)
+
+    def _folder(self, table: Table, load_id: str):
+        return hadoop_path(self.spark, f"{self.location}/{table.name}/{LOAD_ID}={load_id}")
+
     def _scan(self, table: Table) -> DataFrame:
         if self.exists(table):
             self.spark.catalog.refreshTable(self.qualified(table))
@@ -211,7 +304,8 @@ class Warehouse:
 
         Without a metastore, Spark forgets tables when a session ends. Their folders are taken over
         here, but only in a location that was empty when a warehouse first used it. A managed table
-        must be created on an empty folder, hence the detour.
+        must be created on an empty folder, hence the detour. It is taken only in the in-memory
+        catalog, which no other job sees and which a crash erases.
         """
         name, folder = self.qualified(table), f"{self.location}/{table.name}"
         with _DEFINITION_LOCK:
@@ -220,6 +314,10 @@ class Warehouse:
             files, path = hadoop_path(self.spark, folder)
             if not (self._owns_folder and files.exists(path)):
                 return False
+            if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+                return False
+            if table in STAGING_TABLES:
+                table = _matching(table, self._columns_on_disk(folder))
             move_database = f"ALTER DATABASE `{self.database}` SET LOCATION "
             self.spark.sql(move_database + _quoted(f"{self.location}/{_OWN_MARK}"))
             try:
@@ -231,6 +329,11 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             return True
 
+    def _columns_on_disk(self, folder: str) -> list[str]:
+        files, pattern = hadoop_path(self.spark, f"{folder}/{LOAD_ID}=*/*.parquet")
+        found = files.globStatus(pattern)
+        return self.spark.read.parquet(found[0].getPath().toString()).columns if found else []
+
     def _undo_swap(self, table: Table) -> bool:
         """Bring the old rows back if `replace` was stopped between its two renames."""
         with _DEFINITION_LOCK:
@@ -247,6 +350,20 @@ def _stored_columns(table: Table) -> dict[str, str]:
     return {**table.columns, LOAD_ID: TEXT} if table.grows_by_loads else dict(table.columns)
 
 
+def _matching(table: Table, columns: Sequence[str]) -> Table:
+    has_origin = "file_path" in columns and "file_path" not in table.columns
+    return table.with_origin() if has_origin else table
+
+
+def _leftovers(table: Table) -> list[Table]:
+    """The versions of a table that a stopped swap or rewrite can leave behind."""
+    return [_outgoing(table), _incoming(table), _next(table)]
+
+
+def _next(table: Table) -> Table:
+    return replace(table, name=f"{table.name}__next")
+
+
 def _incoming(table: Table) -> Table:
     return replace(table, name=f"{table.name}__incoming")
 

@@ -101,12 +101,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     requests = _awkward_events(draw, 900)
     staged, delivered = requests[:700], requests[650:]
+    # Clients whose clocks count nanoseconds.
+    broken = [
+        dict.fromkeys(STAGING_EVENTS.columns) | play(ts=at("2025-01-02") * 10**6, **values)
+        for values in ({"sessionid": 8}, {"userid": 2, "page": "Submit Upgrade"}, {"userid": 3})
+    ]
+    staged, delivered = staged + broken[:2], delivered + broken[2:]
     return {
         "staging_events": staged + draw.sample(staged, 40),
         "staging_songs": [_awkward_song(draw, _TITLES[:8]) for _ in range(70)],
         "log_lines": _awkward_lines(draw, delivered),
         "song_files": _awkward_files(draw),
         "match_labels": _awkward_labels(draw),
+        "erasure_requests": [{"userid": user} for user in (2, 2, 7, 999, None, 2**35)],
     }
 
 

@@ -10,9 +10,11 @@ from decimal import Decimal
 import pytest
 
 from playmart import Warehouse, cli, run_etl
-from playmart.plans import etl, report, staging, star
+from playmart.plans import etl, report, runs, staging, star
 from playmart.plans.staging import BadRecordError
 from playmart.quality.audits import duplicate_keys
+from playmart.registry import QUERIES
+from playmart.sources.files import HiddenFileError, read_json_files, read_json_lines
 from playmart.tables import CORE_TABLES, SONGPLAYS, SONGS, STAR_TABLES, TIMES, USERS
 from playmart.warehouse import NullKeyError
 from tests import samples
@@ -109,7 +111,7 @@ def test_star_tables(loaded):
 
 
 def test_titles_merge_songs_and_hours_are_ranked(loaded):
-    fact, songs = loaded[0].read(SONGPLAYS), loaded[0].read(SONGS)
+    fact, songs = report.stored_tallies(loaded[0].read(SONGPLAYS)), loaded[0].read(SONGS)
     assert_same_rows(report.most_played_title(fact, songs), [("Alpha", 4)])
     assert_same_rows(report.plays_by_hour(fact), [(16, 5, 1), (9, 3, 2), (4, 1, 3)])
 
@@ -127,13 +129,58 @@ def test_a_stopped_run_resumes_without_loss_or_doubles(warehouse, tmp_path, stop
     # The cut-off line is made up for the test.
     feeds = write_feeds(tmp_path, ['{"song": "cut', samples.as_line(play(ts=None, **IDA))])
     with pytest.raises(Stop):
-        run_etl(StoppingWarehouse(warehouse, stop_at), *feeds, JSON_PATHS, load_id="day-1")
-    run_etl(warehouse, *feeds, JSON_PATHS, load_id="day-1")
+        run_etl(StoppingWarehouse(warehouse, stop_at), *feeds, JSON_PATHS)
+    run_etl(Warehouse(warehouse.spark, warehouse.database), *feeds, JSON_PATHS)
     assert sizes(warehouse) == SIZES | {"staging_events": 11}
     assert staging.rejected_records(warehouse).count() == 1
     assert warehouse.read(SONGPLAYS.quarantine()).count() == 1
 
 
+def test_attempts_are_told_apart_from_stored_state_alone(spark, warehouse):
+    inputs = samples.events(spark, [play()]), samples.catalog(spark, [song()])
+    with pytest.raises(Stop):
+        etl.load_typed_rows(StoppingWarehouse(warehouse, "users"), *inputs, in_order=True)
+    for _ in range(2):
+        restarted = Warehouse(spark, warehouse.database)
+        etl.load_typed_rows(restarted, *inputs, in_order=True, resume_only=True)
+    assert set(sizes(warehouse).values()) == {1}
+    assert_same_rows(runs.committing_attempts(warehouse), zip(SIZES, [1, 1, 1, 2, 2, 2, 2]))
+
+
+def test_a_stopped_run_is_not_finished_with_other_inputs(warehouse, feeds, tmp_path):
+    with pytest.raises(Stop):
+        run_etl(StoppingWarehouse(warehouse, "time"), *feeds, JSON_PATHS)
+    with pytest.raises(runs.UnfinishedRunError, match="time"):
+        run_etl(warehouse, *write_feeds(tmp_path), JSON_PATHS)
+
+
+@pytest.mark.parametrize("name", ["log/_eu/a.json", "log/2018/11/_b.json", "songs/0/.c.json"])
+def test_files_that_spark_would_skip_are_refused_loudly(warehouse, tmp_path, name):
+    feeds = write_feeds(tmp_path)
+    (tmp_path / "log/_SUCCESS").touch()
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("{}")
+    with pytest.raises(HiddenFileError, match="_eu|_b.json|.c.json"):
+        run_etl(warehouse, *feeds, JSON_PATHS)
+
+
+def test_both_loads_keep_each_good_record_with_its_origin(spark, warehouse, feeds):
+    log = read_json_lines(spark, feeds[0])
+    events = staging.stage_log(warehouse, log, JSON_PATHS, "first", keep_origin=True)
+    songs = staging.stage_catalog(
+        warehouse, read_json_files(spark, feeds[1]), "first", keep_origin=True
+    )
+    name = "substring_index(file_path, '/', -1)"
+    assert_same_rows(
+        warehouse.read(events).where("userid = 2").selectExpr(name, "line_no", "song"),
+        [("b.json", 2, "Alpha"), ("b.json", 3, "Delta")],
+    )
+    assert_same_rows(
+        warehouse.read(songs).where("artist_id = 'A2'").selectExpr(name, "song_id", "year"),
+        [("1.json", "S2", 0), ("2.json", "S3", 2005)],
+    )
+
+
 def test_strict_run_stops_at_a_bad_record(warehouse, tmp_path):
     with pytest.raises(BadRecordError, match=r"b\.json, line 7: bad_number in userid"):
         run_etl(warehouse, *write_feeds(tmp_path, ['{"userId": "abc"}']), JSON_PATHS, strict=True)
@@ -173,8 +220,8 @@ def test_return_gap_runs_from_start_to_start_and_rounds_half_up(spark, starts, d
     rows = [
         play(sessionid=no, ts=at("2025-03-08") + ts) for no, times in starts.items() for ts in times
     ]
-    fact = star.with_fact_columns(samples.events(spark, rows))
-    assert report.mean_return_gap(fact).first().gap_in_days == days
+    tallies = report.session_tallies(samples.events(spark, rows))
+    assert report.mean_return_gap(tallies).first().gap_in_days == days
 
 
 def test_start_time_is_cut_toward_zero_in_utc(spark):
@@ -190,10 +237,34 @@ def test_a_time_beyond_all_calendars_is_set_aside(spark, warehouse):
     assert ("songplays", 1, 1, 2) in rows_of(etl.star_summary(warehouse))
 
 
+def test_a_play_beyond_all_calendars_counts_where_no_date_is_needed(spark, tmp_path):
+    times = [0, 2 * DAY, 20_000_000_000 * DAY + 5 * HOUR]
+    rows = [play(ts=ts, sessionid=number) for number, ts in enumerate(times)]
+    folder = samples.write_dataset(tmp_path, staging_events=rows, staging_songs=[song()])
+
+    def result(name: str):
+        return QUERIES[name](spark, folder)
+
+    assert_same_rows(result("plays_by_hour"), [(0, 2, 1), (5, 1, 2)])
+    assert_same_rows(result("mean_return_gap"), [(10_000_000_000.1,)])
+    answers = {row.section: row for row in result("analytics_report").collect()}
+    assert answers["mean_return_gap"].value == 10_000_000_000.1
+    assert answers["most_played_song"].row_count == 3
+    refused = result("fact_reconciliation").where("day IS NULL").select("logged", "refused")
+    assert_same_rows(refused, [(1, 1)])
+
+
+def test_the_hour_is_that_of_the_logged_time_also_before_1970(spark):
+    tallies = report.hour_tallies(
+        samples.events(spark, [play(ts=-500)]), samples.catalog(spark, [])
+    )
+    assert_same_rows(report.peak_hour(tallies), [(23, 1)])
+
+
 def test_ties_go_to_the_least_location_and_no_users_give_no_ratio(spark):
     rows = [play(location=place, userid=None) for place in (None, "b", "B", "")]
-    fact = star.songplays(samples.events(spark, rows), samples.catalog(spark, []))
-    assert_same_rows(report.top_locations(fact, k=2), [("", 0, 1, None), ("B", 0, 1, None)])
+    tallies = report.listener_tallies(samples.events(spark, rows), samples.catalog(spark, []))
+    assert_same_rows(report.top_locations(tallies, k=2), [("", 0, 1, None), ("B", 0, 1, None)])
 
 
 def test_command_line(spark, warehouse, tmp_path, capsys):
@@ -212,6 +283,13 @@ def test_command_line(spark, warehouse, tmp_path, capsys):
         json.dumps(song(song_id="S6", title="Delta", artist_name="Dee"))
     )
     cli.main(["add-log", *target, *log_options])
-    cli.main(["add-catalog", *target, "--catalog", str(tmp_path / "new.json")])
+    for delivery in (tmp_path / "new.json", tmp_path / "new.json", songs):
+        cli.main(["add-catalog", *target, "--catalog", str(delivery)])
+    cli.main(["compact", *target])
     fact = warehouse.read(SONGPLAYS)
     assert (fact.count(), fact.where("song_id = 'S6'").count()) == (10, 2)
+    assert sizes(warehouse)["staging_songs"] == 7
+
+    spark.sql("SELECT 2 AS userid").write.parquet(str(tmp_path / "requests"))
+    cli.main(["erase", *target, str(tmp_path / "requests")])
+    assert list(sizes(warehouse).values()) == [9, 7, 8, 4, 6, 5, 8]

@@ -1,5 +1,6 @@
 """Deliveries give the same tables in any order, when repeated, and after a stop."""
 
+import json
 import os
 from datetime import date, datetime
 from functools import partial
@@ -13,7 +14,14 @@ from playmart.maintenance import dimensions, facts, incremental
 from playmart.maintenance.backfill import backfill_song_ids
 from playmart.plans import etl, star
 from playmart.sources.dataset import Dataset
-from playmart.tables import LOG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.tables import (
+    CATALOG_REJECTS,
+    CORE_TABLES,
+    LOG_REJECTS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+)
 from playmart.warehouse import new_load_id
 from tests import samples
 from tests.samples import DAY, JSON_PATHS, at, play, song
@@ -159,7 +167,8 @@ def test_backfill_tells_apart_plays_that_share_a_fact_row(spark, warehouse):
     )
 
     def backfill(target, *rows) -> list:
-        repaired = backfill_song_ids(target, samples.catalog(spark, list(rows)))
+        warehouse.append(STAGING_SONGS, samples.catalog(spark, list(rows)), new_load_id())
+        repaired = backfill_song_ids(target)
         return [song_id for (song_id,) in rows_of(repaired.select("song_id"))]
 
     def stored_ids() -> list:
@@ -173,7 +182,7 @@ def test_backfill_tells_apart_plays_that_share_a_fact_row(spark, warehouse):
     with pytest.raises(Stop):
         backfill(StoppingWarehouse(warehouse, "songplays"), *beta)
     assert stored_ids() == ["S1", None, None, None, None]
-    assert backfill(warehouse, *beta) == ["S2", "S2"]
+    assert backfill(warehouse) == ["S2", "S2"]
     assert backfill(warehouse, *beta, song(title="Beta", song_id="S0")) == []
     assert backfill(warehouse, song(title="Gamma", song_id="S1")) == ["S1"]
     assert stored_ids() == ["S1", "S1", "S2", "S2", None]
@@ -184,12 +193,69 @@ def test_backfill_changes_nothing_but_the_ids(spark, warehouse, awkward_dir):
     start(warehouse, data.events, data.catalog)
     before = rows_of(warehouse.read(SONGPLAYS).drop("song_id", "artist_id"))
     delivered = samples.catalog(spark, [song(title="Gamma", song_id="New"), song(song_id="Known")])
-    repaired = backfill_song_ids(warehouse, delivered).count()
+    warehouse.append(STAGING_SONGS, delivered, new_load_id())
+    repaired = backfill_song_ids(warehouse).count()
     fact = warehouse.read(SONGPLAYS)
     assert_same_rows(fact.drop("song_id", "artist_id"), before)
     assert fact.where("song_id IN ('New', 'Known')").count() == repaired > 0
 
 
+def test_backfill_rewrites_only_affected_loads_and_forgets_ids_at_a_reset(spark, warehouse):
+    def backfill_with(song_id: str) -> list[tuple]:
+        for number, title in enumerate(["Other", "Alpha"]):
+            events = samples.events(spark, [play(song=title, sessionid=number)])
+            start(warehouse, events, samples.catalog(spark, []))
+        before = set(warehouse.read(SONGPLAYS).inputFiles())
+        warehouse.append(
+            STAGING_SONGS, samples.catalog(spark, [song(song_id=song_id)]), new_load_id()
+        )
+        backfill_song_ids(warehouse)
+        assert len(before & set(warehouse.read(SONGPLAYS).inputFiles())) == 1
+        return rows_of(warehouse.read(SONGPLAYS).select("session_id", "song_id"))
+
+    assert backfill_with("OLD") == [(0, None), (1, "OLD")]
+    etl.reset_warehouse(warehouse)
+    assert backfill_with("NEW") == [(0, None), (1, "NEW")]
+
+
+@pytest.mark.parametrize("stop_at", ["loaded_catalog_files", "staging_songs", "songs"])
+def test_a_catalog_delivery_counts_once_however_often_it_is_tried(spark, warehouse, stop_at):
+    # The cut-off file is made up for the test.
+    files = samples.log_file("a.json", [json.dumps(song())]) + samples.log_file("b.json", ['{"ti'])
+
+    def add_catalog(target) -> None:
+        incremental.stage_new_songs(target, samples.records(spark, files))
+        incremental.extend_star(target)
+
+    with pytest.raises(Stop):
+        add_catalog(StoppingWarehouse(warehouse, stop_at))
+    add_catalog(warehouse)
+    incremental.stage_new_songs(warehouse, samples.records(spark, files))
+    line = samples.log_file("log.json", [samples.as_line(play())])
+    incremental.stage_new_requests(warehouse, samples.records(spark, line), JSON_PATHS)
+    incremental.extend_star(warehouse)
+    counts = dict(rows_of(warehouse.row_counts([*CORE_TABLES, CATALOG_REJECTS])))
+    assert set(counts.values()) == {1}, counts
+
+
+def test_many_new_files_are_staged_in_several_loads(warehouse, tmp_path):
+    for user in range(5):
+        (tmp_path / f"{user}.json").write_text(samples.as_line(play(userid=user)))
+    assert len(incremental.stage_new_files(warehouse, str(tmp_path), JSON_PATHS, 3)) == 2
+    assert warehouse.read(STAGING_EVENTS).count() == 5
+
+
+def test_a_busy_day_of_changing_levels_is_cut_into_buckets(spark):
+    levels = ["free", "free", "paid"] * 100
+    rows = [play(ts=at("2025-01-06") + 25_000 * n, level=level) for n, level in enumerate(levels)]
+    history = dimensions.level_history(samples.events(spark, rows))
+    assert "60000" in history._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(
+        history.select("version", "level", "plays"),
+        [(n, "free" if n % 2 else "paid", 1 + n % 2) for n in range(1, 201)],
+    )
+
+
 def test_play_ids_do_not_depend_on_repeats_or_partitions(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     once = rows_of(facts.unique_plays(data.events, data.catalog))

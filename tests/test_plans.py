@@ -7,7 +7,8 @@ import re
 import pytest
 
 from playmart.analytics.sequences import song_transitions
-from playmart.plans import report, star
+from playmart.operators import joins
+from playmart.plans import star
 from playmart.registry import QUERIES
 from playmart.sources import records as json_records
 from playmart.sources.dataset import Dataset
@@ -58,9 +59,39 @@ def test_no_cross_join_python_or_window_over_everything(spark, awkward_dir, no_b
     assert not re.search(r"Window \[.*\], \[[^\]]*\]\n.*Sort.*\n.*SinglePartition", plan)
 
 
+@pytest.fixture
+def probes(monkeypatch, no_broadcast) -> list:
+    """The keys of every search for hot keys."""
+    searches, search = [], joins.hot_keys
+    monkeypatch.setattr(
+        joins, "hot_keys", lambda rows, keys: searches.append(keys) or search(rows, keys)
+    )
+    return searches
+
+
+@pytest.mark.parametrize("name", ["build_songplays", "build_star_schema"])
+def test_building_the_fact_looks_for_hot_songs_once(spark, awkward_dir, probes, name):
+    QUERIES[name](spark, awkward_dir)
+    assert len(probes) == 1
+
+
+@pytest.mark.parametrize("name", ["duplicate_key_audit", "star_join_audit"])
+def test_audits_join_the_fact_once(spark, awkward_dir, probes, name):
+    assert "Join" not in plan_of(QUERIES[name](spark, awkward_dir), "simple")
+    assert len(probes) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["most_played_song", "most_played_title", "peak_hour", "plays_by_hour"]
+)
+def test_plays_are_counted_before_they_are_joined(spark, awkward_dir, probes, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir), "simple")
+    above_the_scan = plan.partition("NextSong")[0].rpartition("Join")[2]
+    assert "partial_count" in above_the_scan and not probes
+
+
 def test_the_report_reads_only_its_columns_and_pushes_its_filter_down(spark, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    plan = plan_of(report.peak_hour(star.songplays(data.events, data.catalog)))
+    plan = plan_of(QUERIES["peak_hour"](spark, awkward_dir))
     assert "EqualTo(page,NextSong)" in plan
     assert "struct<artist:string,page:string,sessionid:bigint,song:string,ts:bigint>" in plan
     assert "struct<artist_name:string,title:string>" in plan

@@ -35,6 +35,15 @@ LOADED = [
     ('{"length": 200.5}', "length", Decimal(201)),
     ('{"length": -200.5}', "length", Decimal(-201)),
     ('{"length": 0.49999999999999999999}', "length", Decimal(0)),
+    ('{"length": 2.4999999999999999999E0}', "length", Decimal(2)),
+    ('{"length": 0.4' + "9" * 50 + "}", "length", Decimal(0)),
+    ('{"length": 1e-123456789012}', "length", Decimal(0)),
+    ('{"userId": 9.007199254740993E15}', "userid", 9_007_199_254_740_993),
+    ('{"status": 2E2, "song": "1e5 \\" 2e5", "userId": 3e0}', "song", '1e5 " 2e5'),
+    ('{"status": 2E2, "song": "1e5 \\" 2e5", "userId": 3e0}', "userid", 3),
+    ('{"userId": "0e00000"}', "userid", 0),
+    ('{"userId": 0e99999}', "userid", 0),
+    ('{"userId": 12e000001}', "userid", 120),
     ('{"song": 1999}', "song", "1999"),
     ('{"song": " a\\"\\\\ "}', "song", ' a"\\ '),
     ('{"song": ""}', "song", ""),
@@ -56,6 +65,8 @@ NOT_OBJECTS = [
     "{'song': 'a'}",
     '{"song": "a",}',
     '{"length": NaN}',
+    '{"length": 01e5}',
+    "{1e5: 2}",
     "writer restarted",
     "null",
     "12",
@@ -72,6 +83,9 @@ REFUSED = [(line, "not_one_object", None) for line in NOT_OBJECTS] + [
     ('{"ts": 1.5}', "bad_number", "ts"),
     ('{"ts": 12.00000000000000000000001}', "bad_number", "ts"),
     ('{"ts": 1E-30}', "bad_number", "ts"),
+    ('{"ts": 1.00000000000000000001E1}', "bad_number", "ts"),
+    ('{"ts": 1e-400}', "bad_number", "ts"),
+    ('{"length": 1e123456789012}', "bad_number", "length"),
     ('{"ts": 9223372036854775808}', "bad_number", "ts"),
     ('{"status": 2147483648}', "bad_number", "status"),
     ('{"length": "NaN"}', "bad_number", "length"),
