@@ -1,6 +1,6 @@
 """Running a stream into a warehouse exactly once, and updating rows in append-only tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.maintenance.compaction import merge_small_loads
 from playmart.tables import LOAD_ID, Table
 from playmart.warehouse import Warehouse, new_load_id
 
@@ -22,25 +23,39 @@ def start(
     tables: Sequence[Table],
     handle: Callable[[DataFrame, str], None],
     every: str | None = None,
-    output_mode: str = "append",
+    history: Mapping[Table, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle(batch, load_id)` for each batch, which writes that load to `tables`.
 
     A batch that is replayed after a stop gets the load id of its first attempt, so the appends that
     had finished are skipped. Progress is kept under `name` in the warehouse's folder. The stream
     stops when it has caught up, unless `every` gives an interval such as "1 minute".
+
+    `history` names tables that only the stream reads, each with the column that it searches them
+    by. Their small loads are merged from time to time, so that their lists of loads stay short.
     """
     warehouse.create(*tables)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         loads = [load for table in tables for load in warehouse.loads(table)]
-        handle(batch, _load_id(stream_id[:8], batch_id, loads))
+        load_id = _load_id(stream_id[:8], batch_id, loads)
+        for table, order in (history or {}).items():
+            earlier = earlier_loads(warehouse, table, load_id)
+            if len(earlier) >= COMPACT_AFTER_LOADS:
+                merge_small_loads(
+                    warehouse,
+                    table,
+                    earlier,
+                    order=order,
+                    forget=True,
+                    at_least=COMPACT_AFTER_LOADS,
+                )
+        handle(batch, load_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -10,7 +10,7 @@ from playmart.maintenance.incremental import request_id, unseen_requests
 from playmart.plans import etl
 from playmart.plays import LOGGED_SONG, play_requests
 from playmart.sources import records as json_records
-from playmart.sources.files import read_listed_lines, stream_new_files
+from playmart.sources.files import read_listed_lines, refuse_hidden_files, stream_new_files
 from playmart.streaming import batches
 from playmart.tables import LOG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TEXT, TIME, Table
 from playmart.warehouse import Warehouse
@@ -39,8 +39,13 @@ def ingest_log_files(
 
     The stream carries only file names. Their text is read per batch, so that large files are split.
     """
+
+    def read_records(files: DataFrame) -> DataFrame:
+        refuse_hidden_files(warehouse.spark, uri)
+        return read_listed_lines(files)
+
     arrivals = stream_new_files(warehouse.spark, uri, files_per_batch)
-    return ingest_log(arrivals, warehouse, json_paths, every, read_listed_lines)
+    return ingest_log(arrivals, warehouse, json_paths, every, read_records)
 
 
 def ingest_log(
@@ -69,7 +74,8 @@ def ingest_log(
             }
             warehouse.append_together(loads, load_id)
 
-    return batches.start(stream, warehouse, "log", [table, LOG_REJECTS, RECEIPTS], stage, every)
+    tables, history = [table, LOG_REJECTS, RECEIPTS], {RECEIPTS: "landed_at"}
+    return batches.start(stream, warehouse, "log", tables, stage, every, history)
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:

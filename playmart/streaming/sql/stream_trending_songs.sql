@@ -5,7 +5,7 @@ SELECT window_start,
 FROM (
     SELECT song, artist,
            time_bucket(INTERVAL 6 HOUR, moment) - to_hours(unnest([0, 6, 12, 18])) AS window_start
-    FROM all_plays
+    FROM dated_plays
     WHERE song IS NOT NULL AND artist IS NOT NULL
 )
 GROUP BY window_start, song, artist

@@ -1,17 +1,18 @@
 """Cutting each listener's plays into stretches, wherever they fall silent for over half an hour.
 
-A play may come any time later and join two stretches, which a watermark would rule out. So plays
-are stored as fragments, and each batch cuts anew only from the first stretch that it can reach.
+A play may come any time later and join two stretches, which a watermark would rule out. So each
+batch is cut by itself, and its stretches are merged with the stored ones that they reach. Only the
+count of sessions needs history, and for that a batch looks up just its own session ids.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import with_run_number
-from playmart.plays import listener_plays
+from playmart.plays import dated, listener_plays
 from playmart.scratch import Scratch
 from playmart.streaming import batches
 from playmart.streaming.batches import REMOVED, Changelog
@@ -90,36 +91,102 @@ def track_stretches(
         with Scratch(warehouse.spark) as scratch:
             STRETCHES.apply(warehouse, _changes(warehouse, scratch, arrived, load_id), load_id)
 
-    stream = listener_plays(events).select("userid", "sessionid", "ts")
-    tables = [FRAGMENTS, STRETCHES.table]
-    return batches.start(stream, warehouse, "stretches", tables, update, every)
+    stream = listener_plays(dated(events)).select("userid", "sessionid", "ts")
+    tables, history = [FRAGMENTS, STRETCHES.table], {FRAGMENTS: "session_id"}
+    return batches.start(stream, warehouse, "stretches", tables, update, every, history)
 
 
 def _changes(warehouse: Warehouse, scratch: Scratch, arrived: DataFrame, load_id: str) -> DataFrame:
-    """The stretches that new fragments lead to, and removals of those that they swallowed."""
-    since = F.col("since")
-    news = scratch.store(arrived.groupBy("user_id").agg(F.min("first").alias("since")))
-    recent = STRETCHES.current(warehouse, _is_within_reach(_earliest(news)), before=load_id)
-    of_active_users = skew_join(recent, news, ["user_id"], keys_from=arrived)
-    reopened = scratch.store(of_active_users.where(_is_within_reach(since)).drop("since"))
-
-    starts = scratch.store(
-        news.union(reopened.select("user_id", clock.epoch_seconds("first_play")))
-        .groupBy("user_id")
-        .agg(F.min(since).alias("since"))
+    """The stretches that new fragments lead to, and removals of those that they swallowed.
+
+    Each merged stretch builds on its `base`, the stored part with the most sessions. It gains the
+    sessions of its other parts that the base lacks.
+    """
+    parts = scratch.store(_parts_by_stretch(warehouse, arrived, load_id))
+    stored_part = F.when(F.col("is_stored"), F.struct("app_sessions", "first", "last"))
+    merged = scratch.store(
+        parts.groupBy("user_id", "stretch").agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("plays").alias("plays"),
+            F.max(stored_part).alias("base"),
+        )
+    )
+    stored = parts.where("is_stored").join(
+        merged.select("user_id", "stretch", "base", F.col("first").alias("merged_first")),
+        ["user_id", "stretch"],
+    )
+    history = warehouse.read(FRAGMENTS, batches.earlier_loads(warehouse, FRAGMENTS, load_id))
+
+    absorbed = stored.where(F.col("first") != F.col("base.first"))
+    in_absorbed = history.where(_between("first", absorbed, "first", "last"))
+    joining = _sessions_in(arrived, merged).union(_sessions_in(in_absorbed, absorbed))
+    joining = scratch.store(joining.distinct())
+    bases = merged.where(F.col("base").isNotNull()).select("user_id", "stretch", "base.*")
+    seen = history.where(_between("session_id", joining, "session_id", "session_id"))
+    gains = joining.subtract(_sessions_in(seen, bases)).groupBy("user_id", "stretch").count()
+
+    sessions = F.coalesce("base.app_sessions", F.lit(0)) + F.coalesce("count", F.lit(0))
+    grown = merged.join(gains, ["user_id", "stretch"], "left").withColumn("app_sessions", sessions)
+    swallowed = stored.where(F.col("first") != F.col("merged_first"))
+    return _as_changes(grown, removed=False).union(_as_changes(swallowed, removed=True))
+
+
+def _parts_by_stretch(warehouse: Warehouse, arrived: DataFrame, load_id: str) -> DataFrame:
+    """The batch's own stretches and the stored ones that they reach, numbered by merged `stretch`.
+
+    Stretches lie half an hour apart, so the calendar bounds the rows of a listener's window.
+    """
+    earliest, latest = (F.lit(second).cast("long") for second in _span(arrived, "first", "last"))
+    in_reach = (F.col("last_play") >= clock.time_at(earliest - SILENCE_SECONDS, "SECOND")) & (
+        F.col("first_play") <= clock.time_at(latest + SILENCE_SECONDS, "SECOND")
+    )
+    stored = STRETCHES.current(warehouse, in_reach, before=load_id)
+    stored = stored.withColumn("is_stored", F.lit(True))
+    parts = stored.union(stretches(arrived).withColumn("is_stored", F.lit(False))).withColumns(
+        {"first": clock.epoch_seconds("first_play"), "last": clock.epoch_seconds("last_play")}
+    )
+    in_order = Window.partitionBy("user_id").orderBy("first", "is_stored")
+    heard_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_touched = F.bool_or(~F.col("is_stored")).over(Window.partitionBy("user_id", "stretch"))
+    return (
+        parts.withColumn("follows_silence", F.col("first") - heard_until > SILENCE_SECONDS)
+        .withColumn("stretch", F.count_if("follows_silence").over(in_order))
+        .withColumn("is_touched", is_touched)
+        .where("is_touched")
     )
-    parts = warehouse.read(FRAGMENTS).where(F.col("first") >= _earliest(starts))
-    parts = scratch.store(skew_join(parts, starts, ["user_id"]).where(F.col("first") >= since))
-    recut = scratch.store(stretches(parts)).withColumn(REMOVED, F.lit(False))
-    swallowed = reopened.join(recut, list(STRETCHES.key), "left_anti")
-    return recut.unionByName(swallowed.withColumn(REMOVED, F.lit(True)))
 
 
-def _is_within_reach(second: Column) -> Column:
-    """Whether a play from `second` on could extend or join a stretch."""
-    return F.col("last_play") >= clock.time_at(second - SILENCE_SECONDS, "SECOND")
+def _sessions_in(parts: DataFrame, spans: DataFrame) -> DataFrame:
+    """`user_id`, `stretch` and `session_id` of the fragments within one of their user's spans."""
+    days = F.sequence(*(clock.floor_div(end, clock.SECONDS_PER_DAY) for end in ("first", "last")))
+    by_day = spans.select("user_id", "stretch", "first", "last", F.explode(days).alias("day"))
+    sightings = parts.select(
+        "user_id",
+        "session_id",
+        F.col("first").alias("second"),
+        clock.floor_div("first", clock.SECONDS_PER_DAY).alias("day"),
+    )
+    placed = skew_join(sightings, by_day, ["user_id", "day"])
+    placed = placed.where(F.col("second").between(F.col("first"), F.col("last")))
+    return placed.select("user_id", "stretch", "session_id")
+
+
+def _span(rows: DataFrame, low: str, high: str) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min(low), F.max(high)).first())
 
 
-def _earliest(starts: DataFrame) -> Column:
-    """The least `since` as a constant, which a scan can skip files by."""
-    return F.lit(starts.agg(F.min("since")).first()[0]).cast("long")
+def _between(column: str, rows: DataFrame, low: str, high: str) -> Column:
+    """Whether `column` is within the span of `rows`, as constants that a scan can skip files by."""
+    return F.col(column).between(*(F.lit(end).cast("long") for end in _span(rows, low, high)))
+
+
+def _as_changes(rows: DataFrame, removed: bool) -> DataFrame:
+    return rows.select(
+        "user_id",
+        clock.time_at("first", "SECOND").alias("first_play"),
+        clock.time_at("last", "SECOND").alias("last_play"),
+        "plays",
+        "app_sessions",
+        F.lit(removed).alias(REMOVED),
+    )

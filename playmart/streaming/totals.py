@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
 from playmart.operators.ordered import top_k
-from playmart.plays import LOGGED_SONG, named, plays
+from playmart.plays import LOGGED_SONG, dated, named, plays
 from playmart.scratch import stored
 from playmart.sources import records as json_records
 from playmart.streaming import batches
@@ -16,6 +16,9 @@ from playmart.streaming.batches import Changelog
 from playmart.tables import STAGING_EVENTS, TEXT, TIME, Table
 from playmart.warehouse import Warehouse
 
+SLOT_HOURS = 6
+SLOTS_PER_WINDOW = 4
+
 HOURLY_LISTENERS = Table("hourly_listeners", {"hour": "BIGINT", "level": TEXT, "userid": "BIGINT"})
 HOURLY_PLAYS = Changelog(
     Table(
@@ -24,6 +27,9 @@ HOURLY_PLAYS = Changelog(
     ),
     key=("hour_start", "level"),
 )
+SLOT_PLAYS = Table(
+    "slot_plays", {"slot": "BIGINT", "song": TEXT, "artist": TEXT, "plays": "BIGINT"}
+)
 TRENDING_SONGS = Changelog(
     Table(
         "trending_songs",
@@ -67,9 +73,10 @@ def track_hourly_plays(
             )
             HOURLY_PLAYS.apply(warehouse, totals, load_id)
 
-    stream = plays(events).select(clock.hour_number().alias("hour"), "level", "userid")
+    stream = plays(dated(events)).select(clock.hour_number().alias("hour"), "level", "userid")
     tables = [HOURLY_LISTENERS, HOURLY_PLAYS.table]
-    return batches.start(stream, warehouse, "hourly_plays", tables, update, every)
+    history = {HOURLY_LISTENERS: "hour"}
+    return batches.start(stream, warehouse, "hourly_plays", tables, update, every, history)
 
 
 def _record_newcomers(
@@ -84,43 +91,36 @@ def _record_newcomers(
 
 
 def track_trending_songs(
-    events: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    k: int = 5,
-    max_lateness: str | None = None,
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, k: int = 5
 ) -> StreamingQuery:
     """Keep the `k` most played songs of each 24 hours, starting every six, in `TRENDING_SONGS`.
 
-    Counts only grow, so a window's new leaders are among its old ones and the songs that a batch
-    changed. Every count stays in stream state unless `max_lateness`, such as "30 days", allows
-    Spark to forget older windows and ignore plays for them.
+    Plays are counted per six-hour slot in a table. A batch ranks only the windows that it touches,
+    from their slots, so a play counts however late it comes and no state grows on the executors.
     """
-    order = [F.desc("plays"), "artist", "song"]
-
-    def update(changed: DataFrame, load_id: str) -> None:
-        # Storing also reads the whole batch on a replay, which the stream's state relies on.
-        with stored(top_k(changed, ["window_start"], order, k)) as risers:
-            leaders = TRENDING_SONGS.current(warehouse, before=load_id)
-            contenders = (
-                leaders.join(risers, "window_start", "left_semi")
-                .unionByName(risers)
-                .groupBy("window_start", *LOGGED_SONG)
-                .agg(F.max("plays").alias("plays"))
-            )
-            TRENDING_SONGS.apply(warehouse, top_k(contenders, ["window_start"], order, k), load_id)
+    shifts = range(SLOTS_PER_WINDOW)
 
-    timed = named(plays(events)).withColumn("time", F.timestamp_millis("ts"))
-    if max_lateness:
-        timed = timed.withWatermark("time", max_lateness)
-    counts = (
-        timed.groupBy(F.window("time", "24 hours", "6 hours"), *LOGGED_SONG)
-        .agg(F.count("*").alias("plays"))
-        .withColumn("window_start", clock.time_at(F.unix_seconds("window.start"), "SECOND"))
-        .drop("window")
-    )
-    tables = [TRENDING_SONGS.table]
-    return batches.start(counts, warehouse, "trending_songs", tables, update, every, "update")
+    def update(batch: DataFrame, load_id: str) -> None:
+        warehouse.append(SLOT_PLAYS, batch.groupBy(*batch.columns).count(), load_id)
+        slots = batches.distinct_values(warehouse.read(SLOT_PLAYS, [load_id]), "slot")
+        windows = {slot - shift for slot in slots for shift in shifts}
+        covered = {window + shift for window in windows for shift in shifts}
+        counts = (
+            warehouse.read(SLOT_PLAYS)
+            .where(clock.in_periods("slot", covered, 1))
+            .withColumn("first_slot", F.explode(F.array(*(F.col("slot") - n for n in shifts))))
+            .where(clock.in_periods("first_slot", windows, 1))
+            .groupBy("first_slot", *LOGGED_SONG)
+            .agg(F.sum("plays").alias("plays"))
+            .withColumn("window_start", clock.time_at(F.col("first_slot") * SLOT_HOURS, "HOUR"))
+        )
+        leaders = top_k(counts, ["window_start"], [F.desc("plays"), "artist", "song"], k)
+        TRENDING_SONGS.apply(warehouse, leaders, load_id)
+
+    slot = clock.floor_div("ts", SLOT_HOURS * clock.MILLIS_PER_HOUR).alias("slot")
+    stream = named(plays(dated(events))).select(slot, *LOGGED_SONG)
+    tables, history = [SLOT_PLAYS, TRENDING_SONGS.table], {SLOT_PLAYS: "slot"}
+    return batches.start(stream, warehouse, "trending_songs", tables, update, every, history)
 
 
 def track_late_plays(
@@ -161,6 +161,6 @@ def track_late_plays(
 
     table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
     requests = json_records.good(json_records.check_log(records, json_paths, table))
-    stream = plays(requests).select(*LATE_PLAYS.columns)
+    stream = plays(dated(requests)).select(*LATE_PLAYS.columns)
     tables = [LATE_PLAYS, DAILY_PLAYS.table]
     return batches.start(stream, warehouse, "late_plays", tables, update, every)

@@ -67,7 +67,8 @@ def track_upgrade_contexts(
         )
     )
     tables = [PLAYS_AND_UPGRADES, UPGRADE_CONTEXTS.table]
-    return batches.start(stream, warehouse, "upgrade_contexts", tables, update, every)
+    history = {PLAYS_AND_UPGRADES: "ts"}
+    return batches.start(stream, warehouse, "upgrade_contexts", tables, update, every, history)
 
 
 def upgrade_contexts(upgrades: DataFrame, played: DataFrame) -> DataFrame:

@@ -159,16 +159,48 @@ def test_a_late_play_joins_two_stretches(spark, warehouse, tmp_path):
     ]
 
 
-def test_trending_forgets_old_windows_only_when_asked(spark, warehouse, tmp_path):
+def rows_scanned(spark, action) -> int:
+    """How many rows the tasks of `action` read from files."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+
+    def total() -> dict[int, int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = store.stageList(None, False, False, getattr(store, "stageList$default$4")(), None)
+        fresh = (stages.apply(index) for index in range(stages.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in fresh}
+
+    before = total()
+    action()
+    return sum(rows for stage, rows in total().items() if stage > max(before))
+
+
+@pytest.mark.parametrize("track", [stretches.track_stretches, totals.track_trending_songs])
+def test_a_late_batch_reads_about_as_much_as_an_early_one(spark, warehouse, tmp_path, track):
+    feed = Feed(spark, tmp_path)
+
+    def play_on(first_day: int, days: int) -> None:
+        """One account that never falls silent."""
+        minutes = range(first_day * 1440, (first_day + days) * 1440, 10)
+        feed.arrive([play(ts=n * MINUTE, sessionid=n // 60, song=str(n % 500)) for n in minutes])
+        track(feed.stream(), warehouse).awaitTermination()
+
+    play_on(0, 2)
+    early = rows_scanned(spark, partial(play_on, 2, 1))
+    play_on(3, 100)
+    play_on(103, 2)
+    assert rows_scanned(spark, partial(play_on, 105, 1)) < 1.5 * early
+
+
+def test_history_is_merged_and_a_late_play_counts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_LOADS", 3)
     feed = Feed(spark, tmp_path)
-    for day, title in [(10, "Recent"), (11, "Recent"), (0, "Too late")]:
-        feed.arrive([play(ts=at("2025-01-06") + day * DAY, song=title)])
-        totals.track_trending_songs(
-            feed.stream(), warehouse, max_lateness="2 days"
-        ).awaitTermination()
-    assert rows_of(
-        totals.TRENDING_SONGS.current(warehouse).select("song").distinct()
-    ) == [("Recent",)]
+    for day in (0, 10, 20, 30, 0):
+        feed.arrive([play(ts=at("2025-01-06") + day * DAY)])
+    totals.track_trending_songs(feed.stream(), warehouse).awaitTermination()
+    assert len(warehouse.loads(totals.SLOT_PLAYS)) == 3
+    assert_same_rows(
+        totals.TRENDING_SONGS.current(warehouse).select("plays"), [(1,)] * 12 + [(2,)] * 4
+    )
 
 
 def test_raw_files_are_ingested_as_they_arrive(warehouse, tmp_path):
