@@ -1,4 +1,4 @@
-"""Text folding, user agents and row fingerprints."""
+"""User agents and row fingerprints."""
 
 from collections.abc import Sequence
 
@@ -9,22 +9,6 @@ from pyspark.sql import functions as F
 USER_AGENT_PATTERN = r'^"?([A-Za-z]+)/[0-9.]+ \(([A-Za-z]+) [0-9.]+; ([A-Za-z]+)\)'
 
 
-def fold(text: Column | str) -> Column:
-    """Text without its differences in Unicode form, case and spacing. Accents stay."""
-
-    # Spark has no built-in for NFC. Being local, the helper is shipped to executors by value.
-    @F.arrow_udf("string")
-    def composed_lower(texts):
-        import unicodedata
-
-        import pyarrow
-
-        folded = [text and unicodedata.normalize("NFC", text).lower() for text in texts.to_pylist()]
-        return pyarrow.array(folded, pyarrow.string())
-
-    return F.regexp_replace(F.trim(composed_lower(text)), " {2,}", " ")
-
-
 def user_agent_parts(user_agent: Column | str) -> list[Column]:
     """The `app`, `system` and `device` of a user agent; all null unless it is well formed."""
     return [

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import fold
+from playmart.functions.text import fingerprint
 from playmart.models.classifier import with_probability
+from playmart.operators.folding import with_folded
 from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
 
 # Durations further apart than this are all equally unlike.
 FAR_APART_SECONDS = 12
 
+_QUESTION = ["song", "artist", "length", "song_id"]
 _BRACKETED = r" ?[(\[][^)\]]*[)\]]"
 
 
@@ -33,12 +35,16 @@ def score_later_labels(labels: DataFrame, catalog: DataFrame, cutoff: str) -> Da
 
 
 def match_features(labels: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per label, with how well it agrees with the most similar version of its song."""
-    versions = catalog.select("song_id", "title", "artist_name", "duration").distinct()
-    pairs = skew_join(labels, versions, ["song_id"], "left")
-    folded = pairs.withColumns(
-        {text: fold(text) for text in ("song", "artist", "title", "artist_name")}
-    )
+    """One row per label, with how well it agrees with the most similar version of its song.
+
+    Both sides are folded and made distinct first, so each question meets each version once.
+    """
+    asked = with_folded(labels, {"song": "song", "artist": "artist"})
+    asked = materialize(asked.withColumn("question", fingerprint(_QUESTION)))
+    versions = catalog.select("song_id", "title", "artist_name", "duration")
+    versions = with_folded(versions, {"title": "title", "artist_name": "artist_name"}).distinct()
+    questions = asked.select("question", *_QUESTION).distinct()
+    pairs = skew_join(questions, versions, ["song_id"], "left")
 
     song, title = F.col("song"), F.col("title")
     bare_song, bare_title = (F.regexp_replace(text, _BRACKETED, "") for text in (song, title))
@@ -60,9 +66,10 @@ def match_features(labels: DataFrame, catalog: DataFrame) -> DataFrame:
         names_agree.alias("names_agree"),
         *measures,
     )
-    kept = ["label_id", "reviewed_at", "is_match"]
-    best = folded.withColumns(measures).groupBy(*kept).agg(F.max(features).alias("best"))
-    return best.select(*kept, "best.*")
+    best = pairs.withColumns(measures).groupBy("question").agg(F.max(features).alias("best"))
+    return skew_join(asked, best, ["question"]).select(
+        "label_id", "reviewed_at", "is_match", "best.*"
+    )
 
 
 def _likeness(one: Column, another: Column) -> Column:

@@ -1,42 +1,75 @@
-"""Joining texts that are a few edits apart, without comparing all pairs.
+"""Finding the nearest text within a few edits, without comparing all pairs.
 
 This is the partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2012). If two texts are at
 most k edits apart and one is cut into k + 1 pieces, the other contains one piece unchanged, at
 nearly the same place. Only texts that share such a piece are compared, and no match is missed.
 
 Numbered titles share a piece by the thousand. Taking the shared piece out of two texts leaves them
-at most k edits apart, so such a crowd is filtered again on what remains of its texts.
+at most k edits apart, so such a crowd is filtered again on what remains of its texts. Once that is
+short, deletion keys take over: deleting at most k characters from each of two near texts leaves the
+same text. Members of a crowd that differ only in the deleted places are equally good answers, so
+each key keeps one of them, and no text is ever compared with a whole crowd.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skew_join
-from playmart.scratch import materialize
+from playmart.operators.joins import shuffle_partitions, skew_join
+from playmart.scratch import Scratch, materialize
 
-# Each refinement can triple a crowd's rows. What is still crowded after the last is compared as is.
-MAX_REFINEMENTS = 5
+SHORT_REST = 8
 
-_KEY, _REST = "_key", "_rest"
+_KEY, _REST, _DELETED = "_key", "_rest", "_deleted"
 
 
-def join_within_edits(
+def nearest_within_edits(
     left: DataFrame,
     right: DataFrame,
     left_text: str,
     right_text: str,
     on: Sequence[str],
+    prefer: Sequence[str],
     max_edits: int,
-    crowd_size: int = 256,
+    crowd_size: int = 64,
 ) -> DataFrame:
-    """Pairs of rows that are equal in `on` and whose texts are `edits` apart, up to `max_edits`.
+    """Each distinct row of `left` with its nearest row of `right`, if within `max_edits` `edits`.
 
-    An edit inserts, deletes or replaces one code point. A pair comes once per shared piece, so
-    aggregate the result or make it distinct.
+    The two are equal in `on`. An edit inserts, deletes or replaces one code point. Ties go to the
+    least `prefer` columns, which are returned and must include `right_text`. Each further edit
+    costs more, so it is only tried for the rows that fewer edits left without a match.
     """
+    columns, found = left.columns, []
+    right = right.select(*on, *prefer)
+    for edits in range(1, max_edits + 1):
+        with Scratch(left.sparkSession) as scratch:
+            probing = left.withColumns({_KEY: F.xxhash64(*on), _REST: F.col(left_text)})
+            indexed = right.withColumns({_KEY: F.xxhash64(*on), _REST: F.col(right_text)})
+            near = (
+                _candidates(probing, indexed, [*on, _KEY], prefer, edits, crowd_size, scratch)
+                .withColumn("edits", F.levenshtein(left_text, right_text, edits))
+                .where(F.col("edits") >= 0)
+            )
+            best = near.groupBy(*columns).agg(F.min(F.struct("edits", *prefer)).alias("best"))
+            found.append(materialize(best.select(*columns, "best.*")))
+        if edits < max_edits:
+            left = materialize(left.subtract(found[-1].select(*columns)))
+    return reduce(DataFrame.union, found)
+
+
+def _candidates(
+    probing: DataFrame,
+    indexed: DataFrame,
+    keys: list[str],
+    prefer: Sequence[str],
+    max_edits: int,
+    crowd_size: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Pairs among which each probing row has its best match. Every pass shortens the crowds."""
     pieces = range(max_edits + 1)
     own_cuts = [(0, piece, 0) for piece in pieces]
     # Some piece has at most one edit per piece before it, and at most one per piece after it.
@@ -47,28 +80,61 @@ def join_within_edits(
         for shift in range(-piece, piece + 1)
         if abs(surplus - shift) <= max_edits - piece
     ]
-    keys = [*on, _KEY]
-    probing = left.withColumns({_KEY: F.lit(0), _REST: F.col(left_text)})
-    indexed = right.withColumns({_KEY: F.lit(0), _REST: F.col(right_text)})
+    short = max(SHORT_REST, max_edits)
+    tasks = shuffle_partitions(probing)
+
+    def among(rows: DataFrame, crowds: DataFrame, how: str = "left_semi") -> DataFrame:
+        return skew_join(rows, crowds.select(*keys), keys, how)
 
-    candidates = []
-    for refinement in range(MAX_REFINEMENTS + 1):
+    pairs = []
+    while True:
         probing = _cut(probing, possible_cuts, len(pieces))
         indexed = _cut(indexed, own_cuts, len(pieces))
-        divisible = indexed.where(F.length(_REST) > max_edits).groupBy(*keys).count()
-        crowds = materialize(divisible.where(F.col("count") > crowd_size).select(*keys))
-        is_last = refinement == MAX_REFINEMENTS or crowds.isEmpty()
-        settled = indexed if is_last else skew_join(indexed, crowds, keys, "left_anti")
-        candidates.append(skew_join(probing.drop(_REST), settled.drop(_REST), keys))
-        if is_last:
-            break
-        probing = materialize(skew_join(probing, crowds, keys, "left_semi").distinct())
-        indexed = materialize(skew_join(indexed, crowds, keys, "left_semi"))
+        sizes = indexed.groupBy(*keys).agg(
+            F.count("*").alias("size"), F.max(F.length(_REST)).alias("rest")
+        )
+        crowds = scratch.store(sizes.where(F.col("size") > crowd_size))
+        if crowds.isEmpty():
+            pairs.append(skew_join(probing.drop(_REST), indexed.drop(_REST), keys))
+            return reduce(DataFrame.unionByName, pairs)
+        # Few bytes here become much work later, so they are spread by hand and stored.
+        probing = scratch.store(probing.repartition(tasks, *probing.columns).distinct())
+        settled = among(indexed, crowds, "left_anti")
+        pairs.append(skew_join(probing.drop(_REST), settled.drop(_REST), keys))
+
+        wanted = scratch.store(crowds.join(probing.select(*keys).distinct(), keys, "left_semi"))
+        probing = scratch.store(among(probing, wanted).repartition(tasks, *probing.columns))
+        indexed = scratch.store(among(indexed, wanted).repartition(tasks, *indexed.columns))
+        ready = wanted.where(F.col("rest") <= short)
+        if not ready.isEmpty():
+            asked = _deletions(among(probing, ready), short + max_edits, max_edits)
+            best = (
+                _deletions(among(indexed, ready), short, max_edits)
+                .groupBy(*keys, _DELETED)
+                .agg(F.min(F.struct(*prefer)).alias("best"))
+                .select(*keys, "best.*")
+            )
+            pairs.append(skew_join(asked.drop(_DELETED), scratch.store(best), keys))
+            probing, indexed = (among(rows, ready, "left_anti") for rows in (probing, indexed))
+
+
+def _deletions(rows: DataFrame, longest: int, max_edits: int) -> DataFrame:
+    """A row for each choice of places to delete from the remaining text, keyed by what is left."""
+    choices = [
+        sum(1 << place for place in places)
+        for count in range(max_edits + 1)
+        for places in combinations(range(longest), count)
+    ]
+    deleted = F.col(_DELETED)
+    kept = (
+        F.when(F.getbit(deleted, F.lit(place)) == 0, F.substring(_REST, place + 1, 1))
+        for place in range(longest)
+    )
     return (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
-        .where(F.col("edits") >= 0)
-        .drop(_KEY)
+        rows.withColumn(_DELETED, F.explode(F.expr(f"array{tuple(choices)}")))
+        .where(deleted < F.expr(f"shiftleft(1, length({_REST}))"))
+        .withColumn(_KEY, F.xxhash64(_KEY, F.concat_ws("", *kept)))
+        .drop(_REST)
     )
 
 

@@ -2,18 +2,22 @@
 
 Pairing up a group's items costs the square of its size, so groups are treated by size.
 
-The few giant groups are never paired up. Each item carries one bit per giant, and two items' shared
-giants are read off their bits. Among the items that share nothing but a given set of giants with an
-item, the rarest are the most similar, so k + 1 of them per set are all that can matter.
-
-Every other group is cut into tiles of bounded size, which are counted in parallel and summed before
-the shuffle. Items that occur in one group only cannot qualify, and are left out.
+The items of small groups are paired, and the pairs counted. Items that occur in one group only
+cannot qualify, and are left out.
+
+No pairs are listed for a giant group, however many giants there are. Each item carries the set of
+its giants instead, from which two items' shared giants are read off. Items with the same set and
+the same number of groups are alike to anyone who shares only giants with them, so they search as
+one class. And among the items with a given set, the rarest are the most similar, so k + 1 of them
+are all that can be found. Classes meet these in tiles, each a matrix product that yields k + 1 rows
+per class.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +26,17 @@ from playmart.operators.ordered import top_k
 from playmart.scratch import materialize
 
 MIN_SHARED = 2
-MAX_GIANTS = 8
+# An item's code ends in bits that summarize its giants. Without a common bit, no giant is shared.
+SIGNATURE_BITS = 10
 
 
 def nearest_by_jaccard(
-    rows: DataFrame, group: Sequence[str], item: str, k: int, tile_size: int = 256
+    rows: DataFrame,
+    group: Sequence[str],
+    item: str,
+    k: int,
+    giant_size: int = 256,
+    tile_size: int = 2048,
 ) -> DataFrame:
     """For each `item`, the `k` most similar among those that share at least two groups with it.
 
@@ -36,114 +46,143 @@ def nearest_by_jaccard(
     """
     group = list(group)
     members = materialize(rows.select(*group, F.col(item).alias("item")).distinct())
-    large = materialize(members.groupBy(*group).count().where(F.col("count") > tile_size))
-    giants = large.orderBy(F.desc("count"), *group).select(*group).take(MAX_GIANTS)
-    giant_bit = _giant_bit(group, giants)
-    items = materialize(_coded_items(members, giant_bit))
-
-    ordinary = members.where(giant_bit == 0)
-    coded = skew_join(ordinary, items.select("item", "code"), ["item"])
-    sized = skew_join(coded, large, group, "left", keys_from=ordinary)
-    meetings = _tile_meetings(sized, group, tile_size).withColumn("groups", F.lit(1))
-    if len(giants) >= MIN_SHARED:
-        candidates = _giant_candidates(items, len(giants), k)
+    giants = members.groupBy(*group).count().where(F.col("count") > giant_size)
+    giants = materialize(giants.select(*group, F.monotonically_increasing_id().alias("giant")))
+    members = skew_join(members, giants, group, "left")
+    items = materialize(_coded_items(members))
+
+    small = members.where(F.col("giant").isNull())
+    coded = skew_join(small, items.select("item", "code"), ["item"])
+    meetings = _meetings(coded, group).withColumn("groups", F.lit(1))
+    if giants.count() >= MIN_SHARED:
+        candidates = _giant_candidates(items, k, tile_size)
         meetings = meetings.union(candidates.withColumn("groups", F.lit(0)))
 
-    shared_giants = F.bit_count(F.col("low").bitwiseAND(F.col("high")) % (1 << MAX_GIANTS))
+    may_share_giant = F.col("low").bitwiseAND(F.col("high")) % (1 << SIGNATURE_BITS) != 0
     pairs = materialize(
         meetings.groupBy("low", "high")
-        .agg((F.sum("groups") + shared_giants).alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
+        .agg(F.sum("groups").alias("small_groups"))
+        .where((F.col("small_groups") >= MIN_SHARED) | may_share_giant)
     )
     nearest = top_k(_similarities(pairs, items), ["item"], [F.desc("similarity"), "other"], k)
     return nearest.select("item", "position", "other", "shared", "similarity")
 
 
-def _giant_bit(group: list[str], giants: Sequence[Sequence]) -> Column:
-    """The bit of the giant group that a row belongs to, or 0."""
-    bits = []
-    for index, key in enumerate(giants):
-        in_group = reduce(and_, [F.col(name) == value for name, value in zip(group, key)])
-        bits.append(F.when(in_group, 1 << index))
-    return F.coalesce(*bits, F.lit(0))
-
-
-def _coded_items(members: DataFrame, giant_bit: Column) -> DataFrame:
-    """Each item with its number of `groups` and a `code`: a unique number, then its giant bits."""
-    code = F.shiftleft(F.monotonically_increasing_id(), MAX_GIANTS) + F.col("giants")
+def _coded_items(members: DataFrame) -> DataFrame:
+    """Each item with its number of `groups`, its `giants` and a unique `code`."""
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64(giant), {SIGNATURE_BITS})))")
+    signature = F.coalesce(F.bit_or(F.when(F.col("giant").isNotNull(), bit)), F.lit(0))
+    code = F.shiftleft(F.monotonically_increasing_id(), SIGNATURE_BITS) + F.col("signature")
     return (
         members.groupBy("item")
-        .agg(F.count("*").alias("groups"), F.bit_or(giant_bit).alias("giants"))
+        .agg(
+            F.count("*").alias("groups"),
+            F.sort_array(F.collect_list("giant")).alias("giants"),
+            signature.alias("signature"),
+        )
         .where(F.col("groups") >= MIN_SHARED)
-        .withColumn("code", code)
+        .select("item", "groups", "giants", code.alias("code"))
     )
 
 
-def _tile_meetings(members: DataFrame, group: list[str], tile_size: int) -> DataFrame:
-    """`low` and `high` codes, once for each group in which two items meet.
-
-    A group is cut into strips of about `tile_size` items. A tile is one strip, or a pair of them.
-    """
-    strips = materialize(
-        members.withColumn("strips", F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1)))
-        .groupBy(*group, "strips", F.pmod(F.xxhash64("code"), F.col("strips")).alias("strip"))
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .where((F.size("codes") > 1) | (F.col("strips") > 1))
-    )
-    # Tiles are small but their work is not, so they are spread by hand and not by their bytes.
-    tasks = shuffle_partitions(members)
-
+def _meetings(members: DataFrame, group: list[str]) -> DataFrame:
+    """`low` and `high` codes, once for each small group in which two items meet."""
     higher_codes = F.slice("codes", F.col("index") + 2, F.size("codes"))
-    within_strip = (
-        strips.repartition(tasks, *group, "strip")
+    # Groups are small but their work is not, so they are spread by hand and not by their bytes.
+    return (
+        members.repartition(shuffle_partitions(members), *group)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .select("codes", F.posexplode("codes").alias("index", "low"))
         .select("low", F.explode(higher_codes).alias("high"))
     )
-    across_strips = (
-        strips.where(F.col("strip") > 0)
-        .select(
-            *group,
-            F.col("strip").alias("later_strip"),
-            F.col("codes").alias("later_codes"),
-            F.explode(F.sequence(F.lit(0), F.col("strip") - 1)).alias("strip"),
-        )
-        .join(strips.where(F.col("strips") > 1), [*group, "strip"])
-        .repartition(tasks, *group, "strip", "later_strip")
-        .select("later_codes", F.explode("codes").alias("one"))
-        .select("one", F.explode("later_codes").alias("another"))
-    )
-    return within_strip.union(_low_and_high(across_strips))
 
 
-def _giant_candidates(items: DataFrame, giant_count: int, k: int) -> DataFrame:
-    """Pairs each item with the rarest items of every set of giants that it is in."""
-    subsets = [bits for bits in range(1 << giant_count) if bits.bit_count() >= MIN_SHARED]
-    holders = (
-        items.where(F.bit_count("giants") >= MIN_SHARED)
-        .withColumn("subset", F.explode(F.lit(subsets)))
-        .where(F.col("giants").bitwiseAND(F.col("subset")) == F.col("subset"))
+def _giant_candidates(items: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """Pairs each item with the k + 1 items that are nearest if only giants count as shared."""
+    holders = items.where(F.size("giants") >= MIN_SHARED)
+    classes = holders.select("giants", "groups").distinct()
+    classes = materialize(classes.withColumn("id", F.monotonically_increasing_id()))
+    rarest = materialize(top_k(holders, ["giants"], ["groups", "item"], k + 1).drop("position"))
+
+    def listed(rows: DataFrame) -> DataFrame:
+        # Two items that share two giants share one that is not the last of either.
+        return rows.withColumn("giant", F.explode(F.slice("giants", 1, F.size("giants") - 1)))
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return listed(rows).groupBy("giant").agg(F.ceil(F.count("*") / tile_size).alias(name))
+
+    grid = materialize(strips(classes, "rows").join(strips(rarest, "columns"), "giant"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    tile, tasks = ["giant", "row", "column"], shuffle_partitions(items)
+    seekers = skew_join(listed(classes), grid, ["giant"]).withColumn("column", every("columns"))
+    seekers = seekers.withColumn("row", F.pmod(F.xxhash64("id"), "rows")).drop("rows", "columns")
+    sought = skew_join(listed(rarest), grid, ["giant"]).withColumn("row", every("rows"))
+    sought = sought.withColumn("column", F.pmod(F.xxhash64("code"), "columns"))
+    sought = sought.drop("rows", "columns")
+    item_type = items.schema["item"].dataType.simpleString()
+    found = (
+        seekers.repartition(tasks, *tile)
+        .groupBy(*tile)
+        .cogroup(sought.repartition(tasks, *tile).groupBy(*tile))
+        .applyInArrow(_tile_search(k + 1), f"id long, other long, item {item_type}, score double")
     )
-    rarest = top_k(holders, ["subset"], ["groups", "item"], k + 1)
-    candidates = holders.select("subset", F.col("code").alias("one")).join(
-        F.broadcast(rarest.select("subset", F.col("code").alias("another"))), "subset"
+    best = materialize(top_k(found.distinct(), ["id"], [F.desc("score"), "item"], k + 1))
+    own = skew_join(holders, classes, ["giants", "groups"]).select("id", "code")
+    pairs = skew_join(own, best, ["id"]).where(F.col("code") != F.col("other"))
+    return pairs.select(
+        F.least("code", "other").alias("low"), F.greatest("code", "other").alias("high")
     )
-    return _low_and_high(candidates.where(F.col("one") != F.col("another")))
 
 
-def _low_and_high(pairs: DataFrame) -> DataFrame:
-    return pairs.select(
-        F.least("one", "another").alias("low"), F.greatest("one", "another").alias("high")
-    )
+def _tile_search(k: int):
+    """The search within one tile. Being local, it is shipped to executors by value."""
+
+    def incidence(rows: pa.Table, giants: np.ndarray) -> np.ndarray:
+        own = pc.list_flatten(rows["giants"]).to_numpy()
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["giants"]).to_numpy())
+        common = np.isin(own, giants)
+        matrix = np.zeros((len(rows), len(giants)), np.float32)
+        matrix[row[common], np.searchsorted(giants, own[common])] = 1
+        return matrix
+
+    def search(classes: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("item")
+        giants = np.intersect1d(
+            *(pc.list_flatten(t["giants"]).to_numpy() for t in (classes, items))
+        )
+        shared = incidence(classes, giants) @ incidence(items, giants).T
+        either = classes["groups"].to_numpy()[:, None] + items["groups"].to_numpy() - shared
+        scores = np.where(shared >= MIN_SHARED, shared / either, 0.0)
+        chosen = scores > 0
+        if len(items) > k:
+            last = np.partition(scores, -k, axis=1)[:, [-k]]
+            better, ties = scores > last, scores == last
+            room = k - better.sum(axis=1, keepdims=True)
+            chosen &= better | (ties & (ties.cumsum(axis=1, dtype=np.int32) <= room))
+        row, column = np.nonzero(chosen)
+        found = items.take(column)
+        return pa.table(
+            [classes["id"].take(row), found["code"], found["item"], scores[row, column]],
+            names=["id", "other", "item", "score"],
+        )
+
+    return search
 
 
 def _similarities(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """The coded pairs as `item` and `other`, in both directions, with their `similarity`."""
     named = pairs
     for side in ("low", "high"):
-        details = items.select("code", "item", "groups").toDF(
-            side, f"{side}_item", f"{side}_groups"
+        details = items.select("code", "item", "groups", "giants").toDF(
+            side, f"{side}_item", f"{side}_groups", f"{side}_giants"
         )
         named = skew_join(named, details, [side], keys_from=pairs)
+    shared = F.col("small_groups") + F.size(F.array_intersect("low_giants", "high_giants"))
+    named = named.withColumn("shared", shared).where(F.col("shared") >= MIN_SHARED)
     either = F.col("low_groups") + F.col("high_groups") - F.col("shared")
     directions = [
         F.struct(F.col(item).alias("item"), F.col(other).alias("other"))

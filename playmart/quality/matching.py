@@ -6,8 +6,8 @@ Both matchers work on distinct spellings, so their cost follows the catalog and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import fold
-from playmart.operators.edit_distance import join_within_edits
+from playmart.operators.edit_distance import nearest_within_edits
+from playmart.operators.folding import with_folded
 from playmart.operators.joins import skew_join
 from playmart.plays import LOGGED_SONG, listings, plays_per_logged_song, song_lookup
 from playmart.scratch import materialize
@@ -21,14 +21,14 @@ def unmatched_spellings(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def match_by_folding(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unmatched spellings that differ from the catalog only in case, spacing or Unicode form."""
-    folded = {"folded_song": fold("song"), "folded_artist": fold("artist")}
+    folded = {"folded_song": "song", "folded_artist": "artist"}
     identified = listings(catalog).where(F.col("song_id").isNotNull())
     candidates = (
-        identified.withColumns(folded)
+        with_folded(identified, folded)
         .groupBy(*folded)
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    spellings = materialize(unmatched_spellings(events, catalog)).withColumns(folded)
+    spellings = with_folded(materialize(unmatched_spellings(events, catalog)), folded)
     return skew_join(spellings, candidates, list(folded)).select(
         *LOGGED_SONG, "song_id", "candidates", "plays"
     )
@@ -37,10 +37,8 @@ def match_by_folding(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def match_by_edits(events: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     """For unmatched spellings, the same artist's title that is the fewest edits away."""
     spellings = materialize(unmatched_spellings(events, catalog))
-    titles = song_lookup(catalog).withColumnRenamed("song", "title")
-    near = join_within_edits(spellings, titles, "song", "title", ["artist"], max_edits)
-    return (
-        near.groupBy(*LOGGED_SONG, "plays")
-        .agg(F.min(F.struct("edits", "song_id", "title")).alias("best"))
-        .select(*LOGGED_SONG, "best.song_id", "best.title", "best.edits", "plays")
+    titles = materialize(song_lookup(catalog).withColumnRenamed("song", "title"))
+    nearest = nearest_within_edits(
+        spellings, titles, "song", "title", ["artist"], ["song_id", "title"], max_edits
     )
+    return nearest.select(*LOGGED_SONG, "song_id", "title", "edits", "plays")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.operators import graphs, joins, ordered
 from playmart.operators.components import connected_components
-from playmart.operators.edit_distance import join_within_edits
+from playmart.operators.edit_distance import nearest_within_edits
 from playmart.operators.jaccard import nearest_by_jaccard
 from tests.support import assert_same_rows, rows_of
 
@@ -176,9 +176,9 @@ def edits_between(one: str, another: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "max_edits, stem, crowd_size", [(1, "", 999), (2, "", 999), (3, "", 999), (2, "Track no ", 3)]
+    "max_edits, stem, crowd_size", [(1, "", 999), (3, "", 999), (2, "", 1), (2, "Track no ", 3)]
 )
-def test_join_within_edits_misses_nothing(table, max_edits, stem, crowd_size):
+def test_nearest_within_edits_misses_nothing(table, max_edits, stem, crowd_size):
     draw = random.Random(max_edits)
 
     def text() -> str:
@@ -187,16 +187,15 @@ def test_join_within_edits_misses_nothing(table, max_edits, stem, crowd_size):
 
     left, right = ({(draw.randrange(2), text()) for _ in range(300)} for _ in range(2))
     sides = table("block one", left), table("block other", right)
-    near = join_within_edits(*sides, "one", "other", ["block"], max_edits, crowd_size)
-    expected = [
-        (block, one, other, edits)
-        for (block, one), (other_block, other) in itertools.product(left, right)
-        if block == other_block and (edits := edits_between(one, other)) <= max_edits
+    near = nearest_within_edits(*sides, "one", "other", ["block"], ["other"], max_edits, crowd_size)
+    nearest = [
+        (block, one, *min((edits_between(one, text), text) for at, text in right if at == block))
+        for block, one in left
     ]
-    assert_same_rows(near.distinct(), expected)
+    assert_same_rows(near, [row for row in nearest if row[2] <= max_edits])
 
 
-@pytest.mark.parametrize("large_groups", [0, 1, 3, 12])
+@pytest.mark.parametrize("large_groups", [0, 1, 3, 20])
 def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
     draw = random.Random(large_groups)
     sizes = [draw.randrange(1, 6) for _ in range(80)] + [
@@ -208,7 +207,7 @@ def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
         for item in draw.sample(range(120), size)
     ]
     actual = nearest_by_jaccard(
-        table("group song", rows + rows[:50]), ["group"], "song", k=4, tile_size=8
+        table("group song", rows + rows[:50]), ["group"], "song", k=4, giant_size=8, tile_size=32
     )
 
     groups = defaultdict(set)
