@@ -23,7 +23,7 @@ class Steps(Scratch):
     """Intermediate results in the shared folder, at the least cost in disk space."""
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with _settings(rows.sparkSession, STEP_SETTINGS):
+        with _step_settings(rows.sparkSession):
             return super().store(rows)
 
 
@@ -33,15 +33,17 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STEP_SETTINGS` for a block. Only the thread that changed a setting restores it."""
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    changed = [name for name, value in STEP_SETTINGS.items() if before[name] != value]
+    for name in changed:
+        spark.conf.set(name, STEP_SETTINGS[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A naive Bayes classifier, fitted to a labelled table, gives each document a post
 domains, and the document's tokens count toward each domain in that proportion. Projected gradient
 descent then finds a rate for each document, the expected number of its copies, that brings the
 expected token totals as near to the targets as the limits on rates allow. Everything that touches
-documents is built-in Spark expressions; the driver holds only one number for each pair of domains.
+documents is built-in Spark expressions; only one number for each pair of domains is collected.
 """
 
 import math

@@ -64,7 +64,6 @@ def test_main_texts_are_the_declared_articles(spark, sample):
     [
         (queries.quality_scores, "labels", "predicted = quality"),
         (queries.predicted_languages, "documents", "lang_pred = lang"),
-        (queries.language_model_scores, "documents", "score > base_score"),
     ],
 )
 def test_models_hold_on_held_out_documents(spark, sample, query, truth, is_right):
@@ -73,6 +72,14 @@ def test_models_hold_on_held_out_documents(spark, sample, query, truth, is_right
     assert judged.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] > 0.95
 
 
+def test_trigrams_predict_held_out_documents_better_than_unigrams(spark, sample):
+    held_out = queries.language_model_scores(spark, str(sample)).where("held_out")
+    gain = "score - base_score"
+    gains = held_out.selectExpr(f"sum({gain}) / sum(n_tokens)", f"median(({gain}) / n_tokens)")
+    overall, typical = gains.first()
+    assert overall > 0.5 and typical > 0.1
+
+
 @pytest.mark.parametrize("query", NATIVE)
 def test_native_operators_run_no_python(spark, sample, query):
     executions = spark._jsparkSession.sharedState().statusStore()
