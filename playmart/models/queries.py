@@ -34,19 +34,22 @@ def learned_catalog_match(
     return matcher.score_later_labels(data.table("match_labels"), data.catalog, cutoff)
 
 
-def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_songs(spark: SparkSession, data_dir: str, favourite_scenes: int = 3) -> DataFrame:
     """Ten unheard songs for each listener, learned without the log's last two weeks."""
     data = Dataset(spark, data_dir)
-    return recommender.recommend_songs(recommender.plays_before_hold_out(data.events, data.catalog))
+    played = recommender.plays_before_hold_out(data.events, data.catalog)
+    return recommender.recommend_songs(played, favourite_scenes=favourite_scenes)
 
 
-def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.005) -> DataFrame:
     """Scenes of artists whom the same listeners play together."""
     data = Dataset(spark, data_dir)
-    return tastes.artist_scenes(data.events, data.catalog)
+    return tastes.artist_scenes(data.events, data.catalog, min_gain)
 
 
-def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_embeddings(
+    spark: SparkSession, data_dir: str, dimensions: int = 32, power_steps: int = 4
+) -> DataFrame:
     """A vector for each catalog song, for radio and similar-song search."""
     data = Dataset(spark, data_dir)
-    return tastes.song_embeddings(data.events, data.catalog)
+    return tastes.song_embeddings(data.events, data.catalog, dimensions, power_steps)

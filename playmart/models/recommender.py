@@ -13,13 +13,11 @@ from playmart.models.tastes import artist_links
 from playmart.operators import graphs
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import first_free_positions, top_k, with_overall_position
-from playmart.plays import SESSION, day_range, listener_plays, with_song_id
+from playmart.plays import SESSION, dated, day_range, listener_plays, with_song_id
 from playmart.scratch import materialize
 
 HELD_OUT_DAYS = 14
 POPULARITY_HALF_LIFE_DAYS = 7
-SCENE_SWEEPS = 5
-SCENES_PER_LISTENER = 3
 # The general shelf draws a listener as much as a scene from which they have heard this many songs.
 GENERAL_INTEREST = 5
 
@@ -28,18 +26,19 @@ _VISIT = ["userid", "shelf"]
 
 def plays_before_hold_out(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog plays before the last two weeks, which are kept back to test recommendations."""
-    played = with_song_id(listener_plays(events), catalog)
+    played = with_song_id(listener_plays(dated(events)), catalog)
     played = materialize(played.select(*SESSION, "ts", "song_id", "artist"))
     last_day = F.lit(day_range(played).first().last_day).cast("int")
     return played.where(clock.day_number() <= last_day - HELD_OUT_DAYS)
 
 
-def recommend_songs(played: DataFrame, k: int = 10) -> DataFrame:
+def recommend_songs(played: DataFrame, k: int = 10, favourite_scenes: int = 3) -> DataFrame:
     """For each listener in `played`, `k` songs that others played and they did not, best first.
 
-    The general shelf guarantees `k` songs for as long as any are left.
+    A listener visits the shelves of their `favourite_scenes`, and the general one, which guarantees
+    `k` songs for as long as any are left.
     """
-    scenes = graphs.communities(artist_links(played, "artist"), SCENE_SWEEPS)
+    scenes = graphs.communities(artist_links(played, "artist"))
     heard = materialize(
         played.groupBy("userid", "song_id").agg(
             F.max("ts").alias("last_ts"), F.min("artist").alias("artist")
@@ -47,7 +46,7 @@ def recommend_songs(played: DataFrame, k: int = 10) -> DataFrame:
     )
     places = materialize(_shelve(heard, scenes.select(F.col("node").alias("artist"), "community")))
     taken = materialize(skew_join(heard, places, ["song_id"]).select(*_VISIT, "position"))
-    visits = materialize(_shelves_to_visit(taken, places))
+    visits = materialize(_shelves_to_visit(taken, places, favourite_scenes))
 
     passed_over = skew_join(taken, visits.select(*_VISIT), _VISIT, "left_semi")
     unheard = materialize(first_free_positions(visits, passed_over, _VISIT, k).join(visits, _VISIT))
@@ -81,12 +80,12 @@ def _shelve(heard: DataFrame, scenes: DataFrame) -> DataFrame:
     return with_overall_position(shelved, ["shelf", F.desc("weight"), "song_id"])
 
 
-def _shelves_to_visit(taken: DataFrame, places: DataFrame) -> DataFrame:
+def _shelves_to_visit(taken: DataFrame, places: DataFrame, scenes: int) -> DataFrame:
     """The general shelf and the favourite scenes of each listener, with the `chance` of each."""
     is_general = F.col("shelf.scene").isNull()
     interest = taken.groupBy(*_VISIT).agg(F.count("*").alias("songs"))
     order = [is_general.desc(), F.desc("songs"), "shelf"]
-    favourites = top_k(interest, ["userid"], order, SCENES_PER_LISTENER + 1)
+    favourites = top_k(interest, ["userid"], order, scenes + 1)
     all_songs = F.max("songs").over(Window.partitionBy("userid"))
     draw = F.when(is_general, GENERAL_INTEREST).otherwise(F.col("songs"))
     chances = favourites.select(*_VISIT, (draw / (all_songs + GENERAL_INTEREST)).alias("chance"))

@@ -1,5 +1,6 @@
 """Scenes of artists and vectors for songs, learned from what is played one after the other."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +26,22 @@ def artist_links(played: DataFrame, artist: str) -> DataFrame:
     return graphs.undirected(pairs.distinct().withColumn("weight", F.lit(1)))
 
 
-def artist_scenes(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The scene of each catalog artist who is ever played next to another.
+def artist_scenes(events: DataFrame, catalog: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """The scene of each catalog artist. One never played next to another is a scene of their own.
 
     `links` sums the weights of an artist's edges. A scene's id is that of its best linked artist.
     """
     identified = listings(catalog).where(F.col("artist_id").isNotNull())
     lookup = identified.groupBy(*LOGGED_SONG).agg(F.min("artist_id").alias("artist_id"))
     played = skew_join(listener_plays(events), lookup, LOGGED_SONG)
-    members = graphs.communities(artist_links(played, "artist_id")).withColumnsRenamed(
-        {"node": "artist_id", "strength": "links"}
+    linked = graphs.communities(artist_links(played, "artist_id"), min_gain)
+    members = materialize(
+        catalog.select("artist_id")
+        .dropna()
+        .distinct()
+        .join(linked.toDF("artist_id", "community", "links"), "artist_id", "left")
+        .withColumn("community", F.coalesce("community", F.xxhash64("artist_id")))
+        .fillna(0, ["links"])
     )
     scenes = members.groupBy("community").agg(
         F.min(F.struct(-F.col("links"), "artist_id"))["artist_id"].alias("community_id"),
@@ -45,15 +52,19 @@ def artist_scenes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def song_embeddings(events: DataFrame, catalog: DataFrame, dimensions: int = 32) -> DataFrame:
+def song_embeddings(
+    events: DataFrame, catalog: DataFrame, dimensions: int = 32, power_steps: int = 4
+) -> DataFrame:
     """A unit `vector` for each catalog song, close to those of the songs played around it.
 
     `learned_from` is "plays", or "artist" for a song that was never played next to another and gets
-    the mean direction of its artist's songs. If there are none, both columns are null.
+    the mean direction of its artist's songs. If there are none, it is "catalog", and the song gets
+    the mean direction of all songs.
     """
     moves = steps(with_song_id(listener_plays(events), catalog), "song_id", CONTEXT_PLAYS)
     edges = graphs.undirected(moves.withColumn("weight", F.lit(1)))
-    learned = graphs.spectral_vectors(edges.withColumn("weight", F.log1p("weight")), dimensions)
+    edges = edges.withColumn("weight", F.log1p("weight"))
+    learned = graphs.spectral_vectors(edges, dimensions, power_steps)
     songs = materialize(
         catalog.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
@@ -69,8 +80,12 @@ def song_embeddings(events: DataFrame, catalog: DataFrame, dimensions: int = 32)
     )
     fallbacks = vectors.with_unit_length(artist_sums, "fallback")
     source = F.when(is_learned, "plays").when(F.col("fallback").isNotNull(), "artist")
+    (sums,) = songs.agg(vectors.vector_sum("vector", dimensions)).first()
+    total = np.array([value or 0.0 for value in sums])
+    total = total if total.any() else np.ones(dimensions)
+    typical = F.lit((total / np.linalg.norm(total)).tolist())
     return skew_join(songs, fallbacks, ["artist_id"], "left").select(
         "song_id",
-        F.coalesce("vector", "fallback").cast("array<float>").alias("vector"),
-        source.alias("learned_from"),
+        F.coalesce("vector", "fallback", typical).cast("array<float>").alias("vector"),
+        source.otherwise("catalog").alias("learned_from"),
     )

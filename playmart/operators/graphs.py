@@ -4,6 +4,7 @@ Every step is a join and an aggregation that combines before the shuffle. Each i
 shared folder, so losing an executor costs one step at most.
 """
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import vectors
-from playmart.operators.joins import shuffle_partitions, skew_join
+from playmart.operators.joins import keys_to_spread, shuffle_partitions, skew_join
 from playmart.scratch import Scratch, cached, materialize
 
 EDGES_PER_CHUNK = 10_000
@@ -44,9 +45,9 @@ class _Graph:
         own = states.select(*self.nodes.columns, *values)
         return sent.unionByName(own, allowMissingColumns=True)
 
-    def gather(self, messages: DataFrame, value: Column) -> DataFrame:
-        """The next state, stored: the columns of `nodes` and the aggregate `value` of messages."""
-        return self.scratch.store(messages.groupBy("node").agg(*_own_columns(), value))
+    def gather(self, messages: DataFrame, *values: Column) -> DataFrame:
+        """The next state, stored: the columns of `nodes` and the aggregate `values` of messages."""
+        return self.scratch.store(messages.groupBy("node").agg(*_own_columns(), *values))
 
 
 def _own_columns() -> list[Column]:
@@ -107,13 +108,17 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return materialize(scores.select("node", "score"))
 
 
-def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """`node`, its `community` and its `strength`, for edges that are given in both directions.
 
     In each sweep most nodes join the neighbouring community that raises modularity the most, as in
     the first phase of the Louvain method. Modularity discounts the links that popularity alone
     explains, so a hub does not pull everything into one community. Communities are opaque numbers.
+
+    The sweeps end with the first that raises modularity by less than `min_gain`.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     with _graph(edges) as graph:
         all_weight = graph.nodes.agg(F.sum("outflow")).first()[0]
         strengths = graph.nodes.select("node", F.col("outflow").alias("strength"))
@@ -121,12 +126,21 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
         volume_of_others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
         gain = F.col("weight") - F.col("strength") * (volume_of_others / all_weight)
 
-        states = graph.nodes.withColumn("community", F.xxhash64("node"))
-        for sweep in range(sweeps if all_weight else 0):
-            options = skew_join(_community_options(graph, states), strengths, ["node"])
+        hubs = keys_to_spread(graph.chunks.select(F.inline("edges")), strengths, ["node"])
+        states = earlier = graph.nodes.withColumn("community", F.xxhash64("node"))
+        modularity = -1.0
+        for sweep in itertools.count() if all_weight else []:
+            options = skew_join(_community_options(graph, states), strengths, ["node"], hot=hubs)
             may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), 100) < MOVING_PERCENT
             best = F.max(F.when(is_home | may_move, F.struct(gain, is_home, "community")))
-            states = graph.gather(options, best["community"].alias("community"))
+            at_home = F.max(F.when(is_home, gain)).alias("at_home")
+            moved = graph.gather(options, best["community"].alias("community"), at_home)
+            # Up to a constant, the gains of staying add up to the modularity before the moves.
+            improvement = moved.agg(F.sum("at_home")).first()[0] / all_weight - modularity
+            if improvement < min_gain:
+                states = states if improvement >= 0 else earlier
+                break
+            earlier, states, modularity = states, moved, modularity + improvement
         return materialize(states.select("node", "community", F.col("outflow").alias("strength")))
 
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from playmart.models import forecast, listeners, matcher
+from playmart.analytics.sequences import song_transitions
+from playmart.models import forecast, listeners, matcher, tastes
 from playmart.models.classifier import with_probability
-from playmart.plays import listener_plays
+from playmart.plays import listener_plays, listings
 from playmart.registry import QUERIES
 from playmart.sources.dataset import Dataset
 from tests import samples
@@ -114,7 +115,7 @@ def test_segments_are_tight_and_settled(result, sample_dir):
     habits = sql_rows(
         sample_dir,
         f"""SELECT ln(count(*)), avg(coalesce(level = 'paid', false)::INT), {quarters}
-            FROM listener_plays GROUP BY userid ORDER BY userid""",
+            FROM dated_listener_plays GROUP BY userid ORDER BY userid""",
     )
     points = (np.array(habits) - np.mean(habits, axis=0)) / np.std(habits, axis=0)
     segments = result("listener_segments", sample_dir).sort_values("user_id")
@@ -128,6 +129,8 @@ def test_segments_are_tight_and_settled(result, sample_dir):
 
 def test_scenes_are_the_genres(result, genres_dir):
     members = result("artist_communities", genres_dir)
+    alone, members = members[members.links == 0], members[members.links > 0]
+    assert list(alone.community_size) == [1] and list(alone.community_id) == list(alone.artist_id)
     scenes = {frozenset(rows.artist_id) for _, rows in members.groupby("community_id")}
     assert scenes == {
         frozenset(f"{genre}-{no}" for no in range(ARTISTS_PER_GENRE)) for genre in range(GENRES)
@@ -137,7 +140,8 @@ def test_scenes_are_the_genres(result, genres_dir):
 
 def test_nearest_vectors_share_a_genre(result, genres_dir):
     songs = result("song_embeddings", genres_dir).set_index("song_id")
-    assert songs.learned_from["1-0-new"] == "artist" and songs.vector["lone"] is None
+    assert songs.learned_from["1-0-new"] == "artist" and songs.learned_from["lone"] == "catalog"
+    assert np.linalg.norm(songs.vector["lone"]) == pytest.approx(1)
     songs = songs.drop("lone")
     vectors, genres = np.stack(songs.vector), np.array([song_id[0] for song_id in songs.index])
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5)
@@ -145,12 +149,38 @@ def test_nearest_vectors_share_a_genre(result, genres_dir):
     assert (genres[nearest] == genres[:, None]).mean() >= 0.95
 
 
+def test_every_artist_has_a_scene_and_the_scenes_are_modular(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    members = tastes.artist_scenes(data.events, data.catalog).toPandas()
+    scene = members.set_index("artist_id").community_id
+    assert set(scene.index) == {row.artist_id for row in data.catalog.collect()} - {None}
+    lookup = listings(data.catalog).groupBy("song", "artist").agg(F.min("artist_id").alias("id"))
+    played = listener_plays(data.events).join(lookup.dropna(), ["song", "artist"])
+    links = tastes.artist_links(played, "id").toPandas()
+    own, other = links.src.map(scene), links.dst.map(scene)
+    shares = links.weight / links.weight.sum()
+    assert shares[own == other].sum() - (shares.groupby(own).sum() ** 2).sum() > 0.1
+
+
+def test_vectors_tell_unseen_successors_from_random_songs(spark, data_root):
+    data, is_unseen = Dataset(spark, str(data_root / "sf0.01")), F.col("sessionid") % 5 == 0
+    songs = tastes.song_embeddings(data.events.where(~is_unseen), data.catalog).toPandas()
+    vectors = dict(zip(songs.song_id, map(np.array, songs.vector)))
+    moves = song_transitions(data.events.where(is_unseen), data.catalog).collect()
+    strangers = random.Random(0).choices([move.dst for move in moves], k=len(moves))
+    nearer = [
+        vectors[move.src] @ vectors[move.dst] > vectors[move.src] @ vectors[stranger]
+        for move, stranger in zip(moves, strangers)
+    ]
+    assert np.mean(nearer) > 0.55
+
+
 def split_history(folder: str) -> tuple[dict, dict]:
     """Each listener's songs before the last two weeks, and within them."""
     earlier, later = defaultdict(set), defaultdict(set)
     plays = """
         SELECT userid, song_id, day > max(day) OVER () - 14
-        FROM listener_plays JOIN song_lookup USING (song, artist)"""
+        FROM dated_listener_plays JOIN song_lookup USING (song, artist)"""
     for user, song_id, is_later in sql_rows(folder, plays):
         (later if is_later else earlier)[user].add(song_id)
     return earlier, later
@@ -182,19 +212,20 @@ def test_recommendations_are_ten_unheard_songs_while_any_are_left(result, reques
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
-TEST_START = "(SELECT max(day) - 27 FROM listener_plays)"
+TEST_START = "(SELECT max(day) - 27 FROM dated_listener_plays)"
 KNOWN_PARTS = {
     "predict_lapse": f"""
-        SELECT userid, max(day) < {TEST_START} FROM listener_plays
+        SELECT userid, max(day) < {TEST_START} FROM dated_listener_plays
         GROUP BY userid HAVING min(day) < {TEST_START}""",
     "predict_upgrade": f"""
         SELECT userid, userid IN (
             SELECT userid FROM staging_events
             WHERE page = 'Submit Upgrade' AND userid IS NOT NULL
-              AND make_timestamp(ts * 1000)::DATE - {TEST_START} BETWEEN 0 AND 27
+              AND DATE '1970-01-01' + (least(ts, 9e15)::BIGINT // 86400000)::INT - {TEST_START}
+                  BETWEEN 0 AND 27
         )
         FROM (
-            SELECT * FROM listener_plays WHERE day < {TEST_START}
+            SELECT * FROM dated_listener_plays WHERE day < {TEST_START}
             QUALIFY ts = max(ts) OVER (PARTITION BY userid)
         )
         GROUP BY userid
