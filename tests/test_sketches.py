@@ -95,7 +95,7 @@ def test_audience_overlap(crowd):
 EXACT_WHEN_SMALL = {
     "approx_listeners_by_location": """
         SELECT location, month, count(*), count(DISTINCT userid)
-        FROM (SELECT *, unnest([date_trunc('month', day)::DATE, NULL]) AS month FROM listener_plays)
+        FROM (SELECT *, unnest([date_trunc('month', day)::DATE, NULL]) AS month FROM dated_listener_plays)
         GROUP BY ALL""",
     "approx_heavy_songs": """
         SELECT song, artist, plays, (sum(plays) OVER ())::BIGINT FROM popularity_concentration""",
