@@ -8,7 +8,8 @@
    in linear work.
 4. Documents that still share a list with strangers are sketched again, this time completely. With
    no sampling error to allow for, those that merely have a passage in common drop out of the lists
-   or fail a count of what is left to share. The rest are paired within their lists.
+   or fail a count of what is left to share. A crowd that was offered the wrong hub gets one of its
+   own. The rest are paired within their lists.
 5. Every pair must pass the estimate from its union sketch, and then the exact Jaccard similarity.
 """
 
@@ -29,6 +30,9 @@ from playmart.operators.joins import skew_join
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, sketch array<long>"
 COMPLETE_SKETCH = 2**31 - 1
+# These only decide between another round of hubs and pairing, which find the same groups.
+CROWD_SIZE = 512
+LEAST_GAIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -163,12 +167,25 @@ def _links(
         likely = steps.store(_estimated_links(steps.store(pairs), sketches, similarity))
         return steps.store(_exact_links(likely, texts, similarity))
 
-    spokes = confirmed(_pairs_with_hubs(listed, steps))
+    postings = listed.select("doc_id", "typicality", F.explode("values").alias("value"))
+    spokes = confirmed(_pairs_with_hubs(postings, steps))
     contested = steps.store(_mixed_lists(listed, spokes, steps).select("doc_id").distinct())
     complete = replace(similarity, sketch_size=COMPLETE_SKETCH)
     sets = steps.store(_sketches(look_up(texts, contested, "doc_id", "left_semi"), complete))
-    members = _mixed_lists(steps.store(_listed_values(sets, complete, steps)), spokes, steps)
-    return spokes.union(confirmed(_pairs_across_stars(steps.store(members), complete)))
+    listed = steps.store(_listed_values(sets, complete, steps))
+
+    gaining = True
+    while True:
+        members = steps.store(_within_reach(_mixed_lists(listed, spokes, steps), similarity))
+        loners = members.where(F.col("ample") & (F.col("star") == F.col("doc_id")))
+        crowded = loners.groupBy("value").count().where(F.col("count") > CROWD_SIZE)
+        if not gaining or not crowded.count():
+            return spokes.union(confirmed(_pairs_across_stars(members)))
+        crowds = look_up(loners.select("doc_id", "value"), steps.store(crowded), "value")
+        postings = steps.store(look_up(crowds, listed.select("doc_id", "typicality"), "doc_id"))
+        found = confirmed(_pairs_with_hubs(postings.drop("count"), steps))
+        gaining = found.count() >= LEAST_GAIN * postings.select("doc_id").distinct().count()
+        spokes = spokes.union(found)
 
 
 def _listed_values(sketches: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -199,9 +216,8 @@ def _listed_values(sketches: DataFrame, similarity: Similarity, steps: Steps) ->
     )
 
 
-def _pairs_with_hubs(listed: DataFrame, steps: Steps) -> DataFrame:
+def _pairs_with_hubs(postings: DataFrame, steps: Steps) -> DataFrame:
     """Pair each document with the hub that heads most of its lists: their most typical member."""
-    postings = listed.select("doc_id", "typicality", F.explode("values").alias("value"))
     hubs = postings.groupBy("value").agg(
         F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("hub")
     )
@@ -229,28 +245,46 @@ def _mixed_lists(listed: DataFrame, spokes: DataFrame, steps: Steps) -> DataFram
     )
     mixed_lists = (
         postings.groupBy("value", "star")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("least_size"))
         .groupBy("value")
-        .agg(F.max_by("star", F.struct("count", "star")).alias("largest"), F.count("*").alias("n"))
+        .agg(
+            F.max_by("star", F.struct("count", "star")).alias("largest"),
+            F.min("least_size").alias("least_size"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") > 1)
         .drop("n")
     )
     return look_up(postings, steps.store(mixed_lists), "value")
 
 
-def _pairs_across_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that meet in a list, are not of the same star, and can still overlap enough."""
-    # The largest star of a list stays on one side, so its members never meet each other.
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of complete lists that have enough values left for some partner in their list.
+
+    `reach` is the size of the largest such partner. It is `ample` if the member's own size is
+    within it, which holds for the smaller document of any link.
+    """
+    size, percent = F.col("n_shingles"), similarity.percent
+    reach = F.floor(F.col("n_left").cast("long") * (100 + percent) / percent) - size
+    members = members.withColumns({"reach": reach, "ample": reach >= size})
+    return members.where(F.col("reach") >= F.col("least_size")).drop("n_left", "least_size")
+
+
+def _pairs_across_stars(members: DataFrame) -> DataFrame:
+    """The pairs that meet in a list, are not of the same star, and are in each other's reach."""
+    # The largest star of a list stays on one side, so its members never meet each other. Neither do
+    # two members without an ample reach, as the join key shows.
     outsiders = members.where(F.col("star") != F.col("largest")).select(
-        "value", F.struct("doc_id", "star", "n_shingles", "n_left", "previous").alias("other")
+        "value",
+        F.struct("doc_id", "star", "n_shingles", "reach", "previous").alias("other"),
+        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("ample")))).alias("ample"),
     )
-    sizes = F.col("n_shingles"), F.col("other.n_shingles")
     met_before = F.coalesce(F.col("previous") == F.col("other.previous"), F.lit(False))
     return (
-        skew_join(members, outsiders, ["value"])
+        skew_join(members, outsiders, ["value", "ample"])
         .where((F.col("star") == F.col("largest")) | (F.col("star") < F.col("other.star")))
-        .where(~met_before & (100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)))
-        .where(F.least("n_left", "other.n_left") >= similarity.pair_overlap(*sizes))
+        .where(~met_before & (F.col("n_shingles") <= F.col("other.reach")))
+        .where(F.col("other.n_shingles") <= F.col("reach"))
         .select(
             F.least("doc_id", "other.doc_id").alias("src"),
             F.greatest("doc_id", "other.doc_id").alias("dst"),

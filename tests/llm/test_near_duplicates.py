@@ -42,15 +42,21 @@ def test_groups_equal_brute_force_around_the_threshold(spark, no_broadcast):
     assert_same_rows(duplicate_groups(numbered(spark, texts)), expected)
 
 
-def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
-    compared = []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each round of comparisons takes on."""
+    counts = []
     estimate = near_duplicates._estimated_links
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return estimate(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_estimated_links", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, compared):
     base = prose(1, 200)
     texts = [edited(base, seed, 2) for seed in range(1500)] + [base] * 500
     groups = duplicate_groups(numbered(spark, texts))
@@ -58,6 +64,17 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
     assert sum(compared) < 2 * len(texts)
 
 
+def test_crowds_that_are_not_quite_alike_are_not_paired_up(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_duplicates, "CROWD_SIZE", 32)
+    # The two originals have a similarity of 0.71. The last texts are the fringe of the first crowd.
+    one, other = (f"{prose(1, 167)} {prose(seed, 33)}" for seed in (2, 3))
+    texts = [edited(one, seed, 1) for seed in range(150)]
+    texts += [edited(other, seed, 1) for seed in range(150, 270)]
+    texts += [edited(one, seed, 8) for seed in range(270, 330)]
+    assert_same_rows(duplicate_groups(numbered(spark, texts)), brute_force(texts))
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
     text = prose(1, 30)
     rows = [(7, text), (7, text), (7, None), (9, text), (None, text), (None, None), (3, "other")]
