@@ -68,6 +68,7 @@ class LineBlocks:
 class _Element:
     name: str
     parent: "_Element | None" = None
+    block: str = ""
     furniture: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -141,7 +142,7 @@ def strip_markup(page: str) -> list[str]:
         line.text and line.element.in_article and not line.element.furniture for line in lines
     )
 
-    stripped = []
+    stripped, previous = [], ""
     for line in lines:
         element = line.element
         mostly_links = 2 * line.linked > len(line.text)
@@ -150,11 +151,19 @@ def strip_markup(page: str) -> list[str]:
             only_links = element.name == "li" and line.linked >= len(line.text)
             if line.text and not element.furniture and not only_links:
                 stripped.append(line.text)
+        elif has_article or element.furniture or mostly_links or not line.text:
+            stripped.append("")
         else:
-            stripped.append("" if has_article or element.furniture or mostly_links else line.text)
+            stripped += ["", line.text] if _changes_style(previous, element.block) else [line.text]
+            previous = element.block
     return stripped
 
 
+def _changes_style(before: str, after: str) -> bool:
+    """Whether loose text meets marked-up prose. That widens the gap, as an article keeps to one."""
+    return before in LAYOUT and after in ("p", "h1") or before == "p" and after in LAYOUT
+
+
 def _read(page: str) -> tuple[list[_Line], list[_Element]]:
     """The raw lines of a page, and its elements with each parent before its children."""
     current = _Element("page")
@@ -207,6 +216,7 @@ def _opened(name: str, source: str, parent: _Element) -> _Element:
     return _Element(
         name,
         parent,
+        block=name if name in BLOCKS else parent.block,
         furniture=name in FURNITURE or declared or page_header,
         in_article=parent.in_article or is_article,
         in_link=parent.in_link and name not in BLOCKS or name == "a" and "href" in attributes,

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from playmart.llm.extraction import LineBlocks, extract_main_text, main_text, text_regions
-from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.corpus import frame, prose, read_column, with_clashing_columns
 from tests.support import assert_same_rows
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 50), prose(3, 40)
@@ -22,6 +24,11 @@ PAGES = {
         f"{prose(4, 14)}</div></div></div><div><a href=/a>About</a> | <a href=/b>Terms</a></div>",
         ["Title", FIRST, "Short.", SECOND],
     ),
+    "loose text beside paragraphs": (
+        f"<div>{prose(5, 9)}</div><div><h1>Title</h1><p><b>{FIRST}</b></p><div>Quote.</div>"
+        f"<p>{SECOND}</p></div><div>{prose(6, 14)}</div>",
+        ["Title", FIRST, "Quote.", SECOND],
+    ),
     "furniture by class": (
         f"<div class='siteHeader'>{ASIDE}</div><div class='cookie-notice'>{ASIDE}</div><table><tr>"
         f"<td class=sidebar>{ASIDE}<td><p>{FIRST}<p>{SECOND}</table><form><label>Mail</label>"
@@ -55,6 +62,15 @@ def test_article_is_found(name):
     assert main_text(page) == "\n\n".join(paragraphs)
 
 
+def test_line_blocks_find_articles_that_nothing_declares(data_root):
+    pages = read_column(data_root / "sf0.01", "pages", "html")
+    telling = re.compile(r"<(/?)(nav|article|footer|div)\b[^>]*>")
+    anonymous = (telling.sub(r"<\1div>", page) for page in pages)
+    pairs = list(zip(map(main_text, pages), map(main_text, anonymous)))
+    assert sum(article in found for article, found in pairs) > 0.95 * len(pages)
+    assert sum(article == found for article, found in pairs) > 0.8 * len(pages)
+
+
 def test_a_region_runs_from_the_rise_before_a_surge_to_the_dive():
     lengths = [9, 0, 0, 0, 5, 90, 0, 0, 7, 0, 0, 0, 30, 30, 0, 0, 0, 200]
     assert list(text_regions(lengths, LineBlocks())) == [(2, 9), (15, 18)]
