@@ -42,12 +42,24 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def chunks(self, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, "Texts"]]:
+    def to_arrow(self) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self.bounds.astype(np.int64)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
+    def cut(self, before: np.ndarray) -> "Texts":
+        """The same bytes, cut wherever a text starts or the mask is true. No part is empty."""
+        cuts = np.append(before, True)
+        cuts[self.bounds] = True
+        return Texts(self.data, np.flatnonzero(cuts))
+
+    def chunks(
+        self, size: int = CHUNK_BYTES, rows: int = CHUNK_ROWS
+    ) -> Iterator[tuple[slice, "Texts"]]:
         """Runs of whole texts of about `size` bytes, each with the rows that it covers."""
         first = 0
         while first < len(self):
             fitting = np.searchsorted(self.bounds, self.bounds[first] + size, "right") - 1
-            end = min(max(fitting, first + 1), first + CHUNK_ROWS)
+            end = min(max(fitting, first + 1), first + rows)
             bounds = self.bounds[first : end + 1]
             yield slice(first, end), Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
             first = end
@@ -76,6 +88,9 @@ class Words:
     def per_text(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def to_arrow(self) -> pa.LargeBinaryArray:
+        return Texts(self.data[self.data != SPACE], offsets(self.lengths)).to_arrow()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, over all its bytes."""
         eights = overlapping_eights(self.data)

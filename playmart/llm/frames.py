@@ -1,16 +1,21 @@
 """DataFrame helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmart.operators.joins import skew_join
 from playmart.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 500_000
+STREAMED_ROWS = 2048
 
 # A stored step is never computed again, so its shuffle files can go as soon as it is written.
 STEP_SETTINGS = {
@@ -71,6 +76,44 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def with_computed(
+    rows: DataFrame,
+    source: str,
+    compute: Callable[[pa.Array], Iterable[tuple[slice, Sequence[pa.Array]]]],
+    columns: str,
+) -> DataFrame:
+    """`rows` and the declared `columns`, which replace any columns of the same names.
+
+    `compute` gets batches of the column `source`, and yields its results for a few rows at a time.
+    Unlike with a UDF, results that are much larger than their input never pile up.
+    """
+    added = StructType.fromDDL(columns)
+    staying = [field for field in rows.schema if field.name.lower() not in added.names]
+    schema = StructType([*staying, *added])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, results in compute(batch[source]):
+                own = [batch[field.name][part] for field in staying]
+                yield pa.record_batch([*own, *results], schema.names)
+
+    return rows.mapInArrow(extend, schema)
+
+
+def streamed(
+    rows: DataFrame, scan: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """The tuples that the generator `scan` makes of each partition's rows, taken in their order."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = scan(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(results, STREAMED_ROWS)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+    return rows.mapInArrow(run, columns)
+
+
 def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """`rows` and the other columns of `results`, which replace any columns of the same names.
 

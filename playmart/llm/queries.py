@@ -1,9 +1,12 @@
 """Each corpus operator applied to its whole table in a folder, with production settings."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
+    collocations,
     decontamination,
     extraction,
     language_id,
@@ -12,6 +15,7 @@ from playmart.llm import (
     near_duplicates,
     quality,
     repeated_passages,
+    sentence_pieces,
     sharding,
     vector_search,
 )
@@ -20,6 +24,7 @@ from playmart.scratch import new_folder
 
 SHARDS = range(64)
 QUALITY_THRESHOLD = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +136,35 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
         "rate",
         "copies",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    found = collocations.find_collocations(read_table(spark, folder, "documents"))
+    return collocations.strongest(found, 2000).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+def piece_round_trips(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode(texts, path, add_end=True)
+    encoded = encoded.select("doc_id", "ids", F.element_at("ends", -1).alias("n_bytes"))
+    return sentence_pieces.decode(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("n_bytes").cast("long"),
+    )

@@ -25,6 +25,9 @@ SCHEMAS = {
     "embeddings": pa.schema(
         [("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())]
     ),
+    "conversations": pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    ),
 }
 
 # Syllables of three invented languages.

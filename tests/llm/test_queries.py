@@ -26,7 +26,9 @@ def sample(data_root) -> Path:
     return data_root / "sf0.01"
 
 
-@pytest.mark.parametrize("name", ["duplicate_groups", "nearest_vectors", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_groups", "nearest_vectors", "benchmark_overlap", "top_collocations"]
+)
 def test_query_equals_its_sql(spark, sample, name):
     with duckdb.connect() as connection:
         for table in corpus.SCHEMAS:
@@ -96,7 +98,8 @@ def test_native_operators_run_no_python(spark, sample, query):
 def test_every_query_takes_empty_tables(spark, tmp_path):
     every = [*NATIVE, queries.main_texts, queries.duplicate_groups, queries.nearest_vectors]
     every += [queries.removed_repeats, queries.quality_scores, queries.language_model_scores]
-    every += [queries.predicted_languages, corpus_pipeline.run]
+    every += [queries.predicted_languages, queries.top_collocations, queries.piece_round_trips]
+    every.append(corpus_pipeline.run)
     folder = write_folder(tmp_path)
     jobs = {query: partial(lambda job: job(spark, folder).count(), query) for query in every}
     with running_ahead(jobs) as counts:
