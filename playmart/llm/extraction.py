@@ -1,88 +1,48 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-Stripping the markup leaves a page as lines: one for each paragraph, and blank ones where there was
-only layout, links or declared page furniture. Text lengths are summed over a sliding window of
-lines. The sum surges where an article starts and dives to nothing where it ends, and the text
-between is kept.
+Stripping the markup leaves a page as lines: one for each paragraph, and blank ones for the layout
+between them. Text lengths are summed over a sliding window of lines. The sum surges where an
+article starts and dives to nothing where it ends, and the text between is kept.
+
+Markup removes no visible text. It only arranges the lines: what looks like an inset, such as a
+menu, an advert or a comment, is moved behind the text that it interrupts. There it forms a run of
+its own, and causes no dive. The strongest run is the article, whatever its elements are called.
 """
 
-import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HTML elements, by what they mean for the flow of text.
-RAW_TEXT = set("script style title textarea noscript iframe xmp".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = set(
-    "p h1 h2 h3 h4 h5 h6 li dt dd ul ol dl pre blockquote table thead tbody tfoot tr td th "
-    "caption figure figcaption address summary details hr".split()
-)
-LAYOUT = set("html body div section article main center fieldset header hgroup".split())
-FURNITURE = set("nav aside footer form menu dialog".split())
-CONTROLS = set("button select label svg canvas template object audio video".split())
-BLOCKS = PARAGRAPHS | LAYOUT | FURNITURE
-# Elements that need no end tag before the next of their kind.
-SELF_ENDING = set("p li dt dd td th tr a".split())
-
-# Words by which classes, ids and roles commonly declare page furniture.
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar "
-    "masthead footer contentinfo sidebar aside complementary widget related recommended "
-    "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup "
-    "login search share sharing social comment comments reply replies respond copyright".split()
-)
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)
-         (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
-      | <[!?/][^>]*(?:>|\Z)""",
-    re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+from playmart.llm.markup import HEADINGS, LAYOUT, Element, Line, read_page
+
+# Each degree of doubt divides the strength of a run by this.
+DAMPING = 8
+
+_NOTICE = re.compile(r"^(copyright )?©|all rights reserved\W*$", re.IGNORECASE)
+_SEPARATOR = re.compile(r" \W ")
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """`window` lines are summed, and a sum of `surge` characters starts a region of text.
-
-    Regions with under `least_share` of the text of the largest are stray text, not the article.
-    """
+    """`window` lines are summed, and a sum of `surge` characters is a surge."""
 
     window: int = 3
-    surge: int = 80
-    least_share: float = 0.25
+    surge: int = 200
 
 
-@dataclass
-class _Element:
-    name: str
-    parent: "_Element | None" = None
-    block: str = ""
-    furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
-    hidden: bool = False
-    has_headline: bool = False
-    characters: int = 0
-
+@dataclass(frozen=True)
+class _Run:
+    """The lines from a rise to the next dive, their highest window sum, and the doubt on them."""
 
-@dataclass
-class _Line:
-    element: _Element
-    parts: list[str] = field(default_factory=list)
-    linked: int = 0
-    text: str = ""
+    lines: list[Line]
+    peak: int
+    doubt: int
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -90,7 +50,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
     Character references are decoded, white space within a paragraph becomes one space, and
     paragraphs are joined by a blank line. A null page, or one without an article, gives an empty
-    text. Broken markup is read as far as it goes. Each row is handled by itself, with no shuffle.
+    text. Broken markup is read as far as it goes, and a very long page whole, in linear time. Each
+    row is handled by itself, with no shuffle, and no rows give none.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -100,63 +61,90 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    lines = strip_markup(page)
-    regions = [lines[start:end] for start, end in text_regions(list(map(len, lines)), blocks)]
-    sizes = [sum(map(len, region)) for region in regions]
-    least = blocks.least_share * max(sizes, default=0)
-    kept = (region for region, size in zip(regions, sizes) if size >= least)
-    return "\n\n".join(line for region in kept for line in region if line)
-
-
-def text_regions(lengths: list[int], blocks: LineBlocks) -> Iterator[tuple[int, int]]:
-    """The ranges of lines over which the window sum rises to a surge and then dives to nothing.
-
-    A range starts where the rise does, so a short heading stays with its text. On a page that never
-    reaches a surge, the highest sum counts as one.
+    """The strongest run, the first of equals, with the others that surge or that resume it."""
+    lines, elements = read_page(page)
+    runs = _runs(lines, elements, set(), blocks)
+    main = max(runs, key=lambda run: _strength(run, blocks), default=None)
+    if main is None or not _strength(main, blocks):
+        return ""
+
+    # What holds the article is no inset after all, so the text around it may join it.
+    core = max(main.lines, key=_length).element
+    boxes, kept = {line.element.box for line in main.lines}, set(main.lines)
+    for run in _runs(lines, elements, set(_ancestry(core)), blocks):
+        belongs = not run.doubt and run.lines[-1].element.article is core.article
+        resumes = any(line.element.box in boxes for line in run.lines)
+        if belongs and (run.peak >= blocks.surge or resumes):
+            kept.update(run.lines)
+    return "\n\n".join(line.text for line in lines if line in kept)
+
+
+def text_regions(lengths: list[int], window: int) -> Iterator[tuple[int, int, int]]:
+    """The lines at which the window sum rises and dives to nothing again, and its peak between."""
+    before = list(accumulate([*lengths, *[0] * window], initial=0))
+    rise = peak = 0
+    for line in range(len(lengths) + 1):
+        if total := before[line + window] - before[line]:
+            peak = max(peak, total)
+            continue
+        if peak:
+            yield rise, line, peak
+        rise, peak = line + 1, 0
+
+
+def _strength(run: _Run, blocks: LineBlocks) -> float:
+    """Its text, and a surge's worth for a headline over it. One in doubt has to earn its place."""
+    has_headline = any(line.element.block == "h1" for line in run.lines[:-1])
+    has_heading = any(line.element.block in HEADINGS for line in run.lines[:-1])
+    if run.doubt > (run.peak >= blocks.surge) + has_heading:
+        return 0
+    return (sum(map(_length, run.lines)) + blocks.surge * has_headline) / DAMPING**run.doubt
+
+
+def _runs(
+    lines: list[Line], elements: list[Element], holders: set[Element], blocks: LineBlocks
+) -> list[_Run]:
+    """Lay the page out with each inset apart from the rest, and cut it at its dives.
+
+    Article elements stand apart too, since they may be teasers. The `holders` are never insets.
     """
-    sums = [sum(lengths[line : line + blocks.window]) for line in range(len(lengths) + 1)]
-    surge = max(min(blocks.surge, max(sums)), 1)
-    rise, surged = 0, False
-    for line, total in enumerate(sums):
-        surged = surged or total >= surge
-        if total == 0:
-            if surged:
-                yield rise, line
-            rise, surged = line + 1, False
-
-
-def strip_markup(page: str) -> list[str]:
-    """The page as lines. Layout, furniture and lines of links are left as blank ones."""
-    lines, elements = _read(page)
+    insets, doubts = {None: None}, {None: 0}
+    for element in elements:
+        is_other_article = element.article is element and element not in holders
+        doubt = 0 if element in holders else element.doubt
+        insets[element] = element if doubt or is_other_article else insets[element.parent]
+        doubts[element] = doubt + doubts[element.parent]
+
+    flows = defaultdict(list)
     for line in lines:
-        line.text = " ".join(html.unescape(_LONG_NUMBER.sub(r"&#\1", "".join(line.parts))).split())
-        line.element.characters += len(line.text)
-    for element in reversed(elements[1:]):
-        element.parent.characters += element.characters
-        element.parent.has_headline |= element.has_headline
-    for element in elements[1:]:
-        # Whatever wraps the headline and most of the text is not furniture, whatever it is called.
-        wraps_page = element.has_headline and 2 * element.characters > elements[0].characters
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
-    has_article = any(
-        line.text and line.element.in_article and not line.element.furniture for line in lines
-    )
-
-    stripped, previous = [], ""
-    for line in lines:
-        element = line.element
-        mostly_links = 2 * line.linked > len(line.text)
-        if element.in_article:
-            # A declared article is continuous: what is stripped within it leaves no gap.
-            only_links = element.name == "li" and line.linked >= len(line.text)
-            if line.text and not element.furniture and not only_links:
-                stripped.append(line.text)
-        elif has_article or element.furniture or mostly_links or not line.text:
-            stripped.append("")
-        else:
-            stripped += ["", line.text] if _changes_style(previous, element.block) else [line.text]
-            previous = element.block
-    return stripped
+        stands_out = _is_menu(line) or _is_notice(line, blocks)
+        flows[line if stands_out else insets[line.element]].append(line)
+        doubts[line] = doubts[line.element] + stands_out
+    laid_out: list[Line | None] = []
+    for flow in flows.values():
+        laid_out += [*[None] * blocks.window, flow[0]]
+        for before, line in zip(flow, flow[1:]):
+            laid_out += [*[None] * _gap(before.element, line.element, blocks.window), line]
+
+    runs = []
+    for rise, dive, peak in text_regions(list(map(_length, laid_out)), blocks.window):
+        own = list(filter(None, laid_out[rise:dive]))
+        runs.append(_Run(own, peak, doubts[own[0]]))
+    return runs
+
+
+def _gap(before: Element, after: Element, window: int) -> int:
+    """The blank lines between two texts: one for each layout element that holds only one."""
+    if before.box is after.box or before.article and before.article is after.article:
+        return 0
+    left, entered = (_boxes(element, 2 * window) for element in (before, after))
+    if before.block in HEADINGS and after.block != "h1" and before.box in entered:
+        return 0
+    if before.article is not after.article:
+        return window
+    # Sections that are built alike belong together, however deeply each is wrapped.
+    steps = window - 1 if before.box.path == after.box.path else len(left ^ entered)
+    return steps + _changes_style(before.block, after.block)
 
 
 def _changes_style(before: str, after: str) -> bool:
@@ -164,77 +152,35 @@ def _changes_style(before: str, after: str) -> bool:
     return before in LAYOUT and after in ("p", "h1") or before == "p" and after in LAYOUT
 
 
-def _read(page: str) -> tuple[list[_Line], list[_Element]]:
-    """The raw lines of a page, and its elements with each parent before its children."""
-    current = _Element("page")
-    elements, lines, open_names = [current], [], Counter()
-    line = None
-
-    def close(name: str) -> None:
-        nonlocal current
-        while open_names[name]:
-            closed, current = current, current.parent
-            open_names[closed.name] -= 1
-            if closed.name == name:
-                return
-
-    for text, name, is_end, attributes in _tokens(page):
-        if not current.hidden and (line or text.strip()):
-            if line is None:
-                lines.append(line := _Line(current))
-            line.parts.append(text)
-            line.linked += len(text.strip()) * current.in_link
-        if name == "br" and line:
-            # One break is white space, and two in a row end the paragraph.
-            doubled = line.parts[-2:-1] == ["\n"] and not text.strip()
-            line.parts.append("\n")
-            line = None if doubled else line
-        if name in BLOCKS and not current.hidden:
-            line = None
-        if is_end:
-            close(name)
-        elif name and name not in VOID and not (name == "svg" and attributes.endswith("/")):
-            if name in SELF_ENDING and current.name == name or name in BLOCKS and open_names["p"]:
-                close(name if current.name == name else "p")
-            current = _opened(name, attributes, current)
-            elements.append(current)
-            open_names[name] += 1
-        if name in LAYOUT or name in FURNITURE:
-            lines.append(_Line(current))
-    return lines, elements
-
-
-def _opened(name: str, source: str, parent: _Element) -> _Element:
-    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_PART.findall(labels)}
-    is_heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
-    declared = bool(words & FURNITURE_WORDS) and name not in ("html", "body") and not is_heading
-    page_header = not parent.in_article and (name == "header" or "header" in words)
-    invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    is_article = name in ("article", "main") or attributes.get("role") in ("article", "main")
-    return _Element(
-        name,
-        parent,
-        block=name if name in BLOCKS else parent.block,
-        furniture=name in FURNITURE or declared or page_header,
-        in_article=parent.in_article or is_article,
-        in_link=parent.in_link and name not in BLOCKS or name == "a" and "href" in attributes,
-        hidden=parent.hidden or invisible or name in CONTROLS,
-        has_headline=name in ("h1", "main"),
-    )
-
-
-def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
-    """The text before each tag, the tag's name, whether it is an end tag, and its attributes."""
-    position = 0
-    while tag := _MARKUP.search(page, position):
-        text, position = page[position : tag.start()], tag.end()
-        name = (tag["name"] or "").lower()
-        if name in RAW_TEXT:
-            if not tag["end"]:
-                end = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(page, position)
-                position = end.start() if end else len(page)
-            name = ""
-        yield text, name, bool(name and tag["end"]), tag["attributes"] or ""
-    yield page[position:], "", False, ""
+def _is_menu(line: Line) -> bool:
+    block, in_article = line.element.block, line.element.article is not None
+    is_prose = block in HEADINGS or block in ("p", "pre", "blockquote")
+    if block == "h1" or is_prose and in_article:
+        return False
+    share = 0.8 if is_prose or in_article else 0.5
+    return bool(line.linked) and line.linked > share * len(_SEPARATOR.sub("", line.text))
+
+
+def _is_notice(line: Line, blocks: LineBlocks) -> bool:
+    is_loose = line.element.article is None and len(line.text) < blocks.surge
+    return is_loose and bool(_NOTICE.search(line.text))
+
+
+def _length(line: Line | None) -> int:
+    """Links do not count toward a surge, but a line of them is no dive either."""
+    return max(len(line.text) - line.linked, 1) if line else 0
+
+
+def _boxes(element: Element, most: int) -> set[Element]:
+    """The innermost layout elements around an element."""
+    boxes = set()
+    while element and len(boxes) < most:
+        boxes.add(element.box)
+        element = element.box.parent
+    return boxes
+
+
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent

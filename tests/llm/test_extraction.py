@@ -1,8 +1,11 @@
+import itertools
+import random
 import re
 
 import pytest
 
-from playmart.llm.extraction import LineBlocks, extract_main_text, main_text, text_regions
+from playmart.llm import extraction
+from playmart.llm.extraction import extract_main_text, main_text, text_regions
 from tests.llm.corpus import frame, prose, read_column, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -40,6 +43,38 @@ PAGES = {
         f"<p>{FIRST}</div></form>",
         ["Title", FIRST],
     ),
+    "a furniture word in the article's class": (
+        f"<article class='post tag-social'><h2>Title</h2><p>{FIRST}</article><div>Imprint</div>",
+        ["Title", FIRST],
+    ),
+    "an article named like furniture, under its headline": (
+        f"<h1>Title</h1><article class='social-post has-comments'><p>{FIRST}<p>{SECOND}</article>"
+        f"<div id=comments><div class=comment>{ASIDE * 9}</div></div>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a teaser is the only article element": (
+        f"<div><h2>Title</h2><div>{FIRST}</div><div>{SECOND}</div></div>"
+        f"<article><h3>Read next</h3><p>{ASIDE}</article>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a form around the page": (
+        f"Skip<form><ul>{MENU}</ul><div><div><h2>Title</h2><p>{FIRST}</div></div></form>",
+        ["Title", FIRST],
+    ),
+    "a main element around everything": (
+        "<main><div><a href=/>Home</a> | <a href=/n>News</a></div>"
+        f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>Site 2025. All rights reserved.</main>",
+        ["Title", FIRST, SECOND],
+    ),
+    "short paragraphs after adverts": (
+        f"<div><p>{FIRST}<p>{SECOND}</p><div class=ad><div><p>{ASIDE}</div></div><p>So.</p>"
+        "<div><div><div>Buy now!</div></div></div><p>End.</p></div>",
+        [FIRST, SECOND, "So.", "End."],
+    ),
+    "deeply wrapped sections": (
+        "".join(f"<section><div><div><p>{text}</div></div></section>" for text in (FIRST, "End.")),
+        [FIRST, "End."],
+    ),
     "references and white space": (
         "<ARTICLE><P title='a>b'>\n a&amp;b &lt;i&gt;\t&#233;&#x1F3B5; 1 < 2 un<i>bro</i>ken<br>x "
         "<!-- <p>no</p> --><span hidden>no</span>y<br> <br>z &amp;amp;</ARTICLE>",
@@ -67,13 +102,26 @@ def test_line_blocks_find_articles_that_nothing_declares(data_root):
     telling = re.compile(r"<(/?)(nav|article|footer|div)\b[^>]*>")
     anonymous = (telling.sub(r"<\1div>", page) for page in pages)
     pairs = list(zip(map(main_text, pages), map(main_text, anonymous)))
-    assert sum(article in found for article, found in pairs) > 0.95 * len(pages)
-    assert sum(article == found for article, found in pairs) > 0.8 * len(pages)
+    assert sum(article in found for article, found in pairs) > 0.99 * len(pages)
+    assert sum(article == found for article, found in pairs) > 0.97 * len(pages)
+
+
+def test_without_surges_and_dives_no_page_comes_out_right(data_root, monkeypatch):
+    pages = read_column(data_root / "sf0.01", "pages", "html")
+    articles = list(map(main_text, pages))
+    monkeypatch.setattr(extraction, "text_regions", lambda sizes, _: [(0, len(sizes), sum(sizes))])
+    assert not any(main_text(page) == article for page, article in zip(pages, articles))
 
 
-def test_a_region_runs_from_the_rise_before_a_surge_to_the_dive():
-    lengths = [9, 0, 0, 0, 5, 90, 0, 0, 7, 0, 0, 0, 30, 30, 0, 0, 0, 200]
-    assert list(text_regions(lengths, LineBlocks())) == [(2, 9), (15, 18)]
+@pytest.mark.parametrize("window", [1, 3, 5])
+def test_regions_equal_those_of_plain_window_sums(window):
+    draw = random.Random(window)
+    for size in range(200):
+        lengths = draw.choices([0, 0, 0, 0, 1, 30, 400], k=size)
+        sums = enumerate(sum(lengths[line : line + window]) for line in range(size))
+        runs = [list(run) for full, run in itertools.groupby(sums, lambda s: s[1] > 0) if full]
+        expected = [(run[0][0], run[-1][0] + 1, max(total for _, total in run)) for run in runs]
+        assert list(text_regions(lengths, window)) == expected
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<a b='", "<!--", "<", "</x>", "<a b=\"'>", "<p><b>"])
