@@ -5,169 +5,261 @@ cells alone bounds every score from both sides. Exact vectors are then read in o
 bounds, until no unread vector can enter the result. Ranking by greatest inner product is ranking by
 least negated product, so a score's upper bound plays the part of a distance's lower bound.
 
-Queries and vectors are both cut into blocks. A task searches one block of each, and returns only k
-rows for each query, however many vectors tie.
+Only the cells travel to every block of queries. The scan gives each query a score that k vectors
+certainly reach, and the few blocks in which one might. The query then goes to those blocks, whose
+exact vectors are shuffled once. Either step returns k values at most for a query and a block,
+however many vectors tie.
 """
 
 import io
 import math
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm.arrays import owners, ranks
-from playmart.llm.frames import keep
+from playmart.llm.frames import Steps, keep, look_up
 
 BLOCK_COMPONENTS = 1 << 20
 SCAN_PRODUCTS = 1 << 21
-MAX_SQUARED_NORM = float(1 << 62)
+
+_LONG_MAX = 2**63 - 1
+# Enough for any sum of products of two doubles.
+_SCORE_BYTES = 264
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
-    """Each component x as the integer floor(scale * x).
+    """Each component x as the whole number floor(scale * x), in a double, which holds it exactly.
 
-    Null for a vector that is null, holds a null or non-finite component, or is so long that its
-    scores might not fit in 64 bits.
+    Null for a vector that is null, or that holds a null or non-finite component.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_norm < MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
+    floors = F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("double"))
+    return F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), floors)
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """A block of vectors. In dimension d, cell c spans `lows[c, d]` to `highs[c, d]`."""
+    """A block of vectors as cells. In dimension d, cell c spans `lows[c, d]` to `highs[c, d]`."""
 
     ids: np.ndarray
     cells: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> "ApproximationFile":
         """Cut each dimension into 2 ** `bits` cells that hold about equally many vectors."""
-        order = np.argsort(ids, kind="stable")
-        ids, vectors = ids[order], vectors[order]
         ascending = np.sort(vectors, axis=0)
         edges = np.arange((1 << bits) + 1) * len(ids) >> bits
         lows, highs = ascending[edges[:-1]], ascending[np.maximum(edges[1:] - 1, edges[:-1])]
         cells = np.empty(vectors.shape, np.uint8)
         for dimension, values in enumerate(vectors.T):
             cells[:, dimension] = np.searchsorted(highs[:, dimension], values)
-        return cls(ids, cells, lows, highs, vectors)
-
-    def to_bytes(self) -> bytes:
-        buffer = io.BytesIO()
-        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
-        return buffer.getvalue()
+        return cls(ids, cells, lows, highs)
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> "ApproximationFile":
-        return cls(**np.load(io.BytesIO(data)))
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        """For each query: its id, its best k ids and scores, and how many exact vectors it read."""
-        lows = np.take_along_axis(self.lows, self.cells, 0).astype(np.float64)
-        highs = np.take_along_axis(self.highs, self.cells, 0).astype(np.float64)
+    def scan(self, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
+        """For each query: the places of the other vectors, and both bounds of their scores."""
+        lows, highs = (np.take_along_axis(ends, self.cells, 0) for ends in (self.lows, self.highs))
         centres = (lows + highs) / 2
         # The second term covers the rounding of the floating-point products.
-        radii = (highs - lows) / 2 + 1e-12 * np.abs(centres)
+        radii = (highs - lows) / 2 + 1e-12 * np.maximum(-lows, highs)
         step = max(SCAN_PRODUCTS // len(self.ids), 1)
         for first in range(0, len(queries), step):
             some = queries[first : first + step]
             middles, margins = some @ centres.T, np.abs(some) @ radii.T
-            for query_id, query, middle, margin in zip(query_ids[first:], some, middles, margins):
-                bounds = np.ceil(middle - margin), np.floor(middle + margin)
-                yield query_id, *self._refine(query_id, query, *bounds, k)
-
-    def _refine(
-        self, query_id: int, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-    ):
-        others = self.ids != query_id
-        floors = lower[others]
-        certain = np.partition(floors, -k)[-k] if len(floors) >= k else -np.inf
-        candidates = np.flatnonzero(others & (upper >= certain))
-        candidates = candidates[np.argsort(-upper[candidates], kind="stable")]
-        best, scores, read = candidates[:0], np.empty(0, np.int64), 0
-        while read < len(candidates) and (len(best) < k or upper[candidates[read]] >= scores[-1]):
-            more = candidates[read : 2 * read + k]
+            for query_id, middle, margin in zip(query_ids[first:], middles, margins):
+                others = np.flatnonzero(self.ids != query_id)
+                lower, upper = np.fmax(middle - margin, -np.inf), np.fmin(middle + margin, np.inf)
+                yield others, np.ceil(lower[others]), np.floor(upper[others])
+
+    def refine(
+        self, vectors: np.ndarray, query: np.ndarray, places: np.ndarray, upper: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best k ids and scores among `places`, and how many exact `vectors` had to be read."""
+        order = np.argsort(-upper, kind="stable")
+        ids, scores, read = self.ids[:0], np.empty(0, np.int64), 0
+        while read < len(order) and (len(ids) < k or upper[order[read]].item() >= int(scores[-1])):
+            more = places[order[read : 2 * read + k]]
             read += len(more)
-            best = np.concatenate([best, more])
-            scores = np.concatenate([scores, self.vectors[more] @ query])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-        return self.ids[best], scores, read
+            ids = np.concatenate([ids, self.ids[more]])
+            scores = np.concatenate([scores, _exact_products(vectors[more], query)])
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
+        return ids, scores, read
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, bits: int = 6) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the k highest inner products of each query.
 
-    Both frames have `vec_id` and a `vector` of integers, as from `fixed_point`. A query does not
-    match its own id, and ties go to the smaller id. Rows with a null id or vector take no part, and
-    of rows that share an id, the greatest vector counts. Shorter vectors are padded with zeros.
-    Other columns are ignored.
+    Both frames have `vec_id` and a `vector` of whole numbers that doubles hold, as `fixed_point`
+    gives. A query does not match its own id, and ties go to the smaller id. A score beyond 64 bits
+    is ranked exactly, and shown as null.
+
+    Rows with a null id or vector take no part, and of rows that share an id, the greatest vector
+    counts. Shorter vectors are padded with zeros. Other columns are ignored, and if either frame
+    has no rows, neither has the result.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and bits from 1 to 8")
-    queries, vectors = keep(_one_per_id(queries)), keep(_one_per_id(vectors))
-    (n_queries, query_width), (n_vectors, vector_width) = (
-        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)
-    )
-    width = max(query_width or 1, vector_width or 1)
-    query_blocks, vector_blocks = (
-        max(math.ceil(count * width / BLOCK_COMPONENTS), 1) for count in (n_queries, n_vectors)
-    )
+    with Steps(vectors.sparkSession) as steps:
+        queries, vectors = steps.store(_one_per_id(queries)), steps.store(_one_per_id(vectors))
+        (n_queries, query_width), (n_vectors, vector_width) = (
+            rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)
+        )
+        width = max(query_width or 1, vector_width or 1)
+        block_rows = max(BLOCK_COMPONENTS // width, 1)
+        grid = [max(math.ceil(count / block_rows), 1) for count in (n_queries, n_vectors)]
+        files = steps.store(_files(vectors, grid[1], width, bits))
+        bounds = steps.store(_bounds(queries, files.drop("exact"), *grid, width, k))
+        requests = steps.store(_requests(bounds, k).join(queries, "vec_id"))
+        found = _refined(requests, files, block_rows, width, k, steps)
+
+        order = [F.desc("score"), F.desc("whole_score"), "vec_id"]
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order)).alias("rank")
+        score = F.when(F.col("fits"), F.col("score")).alias("score")
+        return keep(found.select("query_id", rank, "vec_id", score).where(F.col("rank") <= k))
+
+
+def _files(vectors: DataFrame, blocks: int, width: int, bits: int) -> DataFrame:
+    """A row for each block of vectors, with their `cells` and their `exact` values."""
 
     def approximate(key: tuple, rows: pa.Table) -> pa.Table:
-        built = ApproximationFile.build(rows["vec_id"].to_numpy(), _matrix(rows, width), bits)
-        return pa.table({"vector_block": [key[0].as_py()], "file": [built.to_bytes()]})
-
-    def search(asked: pa.Table, files: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        for file in files["file"].to_pylist():
-            block = ApproximationFile.from_bytes(file)
-            results = block.search(asked["vec_id"].to_numpy(), _matrix(asked, width), k)
-            found += [[np.full(len(ids), query), ids, scores] for query, ids, scores, _ in results]
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], np.hstack(found))))
-
-    files = (
-        vectors.withColumn("vector_block", _block(vector_blocks))
-        .groupBy("vector_block")
-        .applyInArrow(approximate, "vector_block long, file binary")
-        .withColumn("query_block", _each_block(query_blocks))
+        exact = _matrix(rows, width)
+        cells = asdict(ApproximationFile.build(rows["vec_id"].to_numpy(), exact, bits))
+        files = {"cells": [_packed(**cells)], "exact": [_packed(vectors=exact)]}
+        return pa.table({"vector_block": [key[0].as_py()], **files})
+
+    grouped = vectors.withColumn("vector_block", _block(blocks)).groupBy("vector_block")
+    return grouped.applyInArrow(approximate, "vector_block long, cells binary, exact binary")
+
+
+def _bounds(
+    queries: DataFrame, files: DataFrame, query_blocks: int, vector_blocks: int, width: int, k: int
+) -> DataFrame:
+    """For each query and block of vectors, its k highest `floors` and its highest `ceiling`."""
+    schema = pa.schema(
+        {
+            "vec_id": pa.int64(),
+            "vector_block": pa.int64(),
+            "floors": pa.list_(pa.float64()),
+            "ceiling": pa.float64(),
+        }
     )
+
+    def scan(asked: pa.Table, files: pa.Table) -> pa.Table:
+        found, query_ids = [], asked["vec_id"].to_numpy()
+        for file in files.to_pylist():
+            block = ApproximationFile(**_unpacked(file["cells"]))
+            scanned = block.scan(query_ids, _matrix(asked, width))
+            for query_id, (others, lower, upper) in zip(query_ids, scanned):
+                if len(others):
+                    floors = np.partition(lower, -min(k, len(lower)))[-k:]
+                    found.append((query_id, file["vector_block"], floors, upper.max()))
+        return _table(found, schema)
+
     asked = queries.withColumn("query_block", _block(query_blocks))
     asked = asked.withColumn("vector_block", _each_block(vector_blocks))
-    tile = ["query_block", "vector_block"]
-    found = (
-        asked.groupBy(*tile)
-        .cogroup(files.groupBy(*tile))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+    tiles = _tiles(asked, files.withColumn("query_block", _each_block(query_blocks)))
+    return tiles.applyInArrow(scan, from_arrow_schema(schema))
+
+
+def _requests(bounds: DataFrame, k: int) -> DataFrame:
+    """The blocks that each query has to read, and the score that is `certain` for k vectors."""
+    floors = bounds.select("vec_id", F.explode("floors").alias("certain"))
+    place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("certain")))
+    kth = floors.withColumn("place", place).where(F.col("place") == k).drop("place")
+    asking = bounds.drop("floors").join(kth, "vec_id", "left").fillna(-math.inf, ["certain"])
+    return asking.where(F.col("ceiling") >= F.col("certain")).drop("ceiling")
+
+
+def _refined(
+    requests: DataFrame, files: DataFrame, block_rows: int, width: int, k: int, steps: Steps
+) -> DataFrame:
+    """Each request's best k vectors. A block that very many queries ask for is read in parts.
+
+    `score` is cut off at the limits of a long. There, `whole_score` has bytes that sort as it does.
+    """
+    numbers = dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())
+    schema = pa.schema(numbers | {"fits": pa.bool_(), "whole_score": pa.binary()})
+
+    def refine(asked: pa.Table, files: pa.Table) -> pa.Table:
+        (file,), found = files.to_pylist(), []
+        block = ApproximationFile(**_unpacked(file["cells"]))
+        vectors, queries = _unpacked(file["exact"])["vectors"], _matrix(asked, width)
+        query_ids, certain = asked["vec_id"].to_numpy(), asked["certain"].to_numpy()
+        for row, (others, _, upper) in enumerate(block.scan(query_ids, queries)):
+            hopeful = upper >= certain[row]
+            ids, scores, _ = block.refine(vectors, queries[row], others[hopeful], upper[hopeful], k)
+            found += [(query_ids[row], *match) for match in map(_match, ids, scores.tolist())]
+        return _table(found, schema)
+
+    parts = F.ceil(F.count("*") / block_rows).alias("parts")
+    demand = steps.store(requests.groupBy("vector_block").agg(parts))
+    asked, wanted = (look_up(rows, demand, "vector_block") for rows in (requests, files))
+    tiles = _tiles(
+        asked.withColumn("query_block", _block(F.col("parts"))).drop("parts"),
+        wanted.withColumn("query_block", _each_block(F.col("parts"))).drop("parts"),
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return tiles.applyInArrow(refine, from_arrow_schema(schema))
+
+
+def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Doubles are exact while all sums stay below 2 ** 53. Beyond, Python's integers take over."""
+    if (np.abs(vectors) @ np.abs(query)).max() < 2.0**52:
+        return (vectors @ query).astype(np.int64)
+    whole = np.vectorize(int, otypes=[object])
+    return whole(vectors) @ whole(query)
+
+
+def _match(vec_id: int, score: int) -> tuple:
+    limited = min(max(score, -_LONG_MAX - 1), _LONG_MAX)
+    if abs(limited) < _LONG_MAX:
+        return vec_id, score, True, None
+    shifted = score + 256**_SCORE_BYTES // 2
+    return vec_id, limited, limited == score, shifted.to_bytes(_SCORE_BYTES, "big")
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
-    usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    return typed.dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _block(blocks: int) -> Column:
+def _tiles(asked: DataFrame, files: DataFrame):
+    tile = ["query_block", "vector_block"]
+    return asked.groupBy(*tile).cogroup(files.groupBy(*tile))
+
+
+def _block(blocks: int | Column) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
 
 
-def _each_block(blocks: int) -> Column:
+def _each_block(blocks: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     sizes = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), width), np.int64)
+    matrix = np.zeros((len(rows), width))
     matrix[owners(sizes), ranks(sizes)] = pc.list_flatten(rows["vector"]).to_numpy()
     return matrix
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table(list(map(list, zip(*rows))), schema=schema) if rows else schema.empty_table()
+
+
+def _packed(**arrays: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def _unpacked(data: bytes) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(data)))

@@ -29,15 +29,44 @@ def test_equals_brute_force_across_blocks_and_ties(spark, monkeypatch, bits, spr
 
 
 def test_few_exact_vectors_are_read():
-    vectors = np.random.default_rng(0).normal(0, 32, (8000, 64)).astype(np.int64)
+    vectors = np.random.default_rng(0).normal(0, 32, (8000, 64)).round()
     file = ApproximationFile.build(np.arange(8000), vectors, bits=6)
-    reads = [read for *_, read in file.search(np.arange(50), vectors[:50], k=5)]
+    reads = [
+        file.refine(vectors, query, others, upper, k=5)[2]
+        for query, (others, _, upper) in zip(vectors, file.scan(np.arange(50), vectors[:50]))
+    ]
     assert 5 <= np.mean(reads) < 0.02 * len(vectors)
 
 
+def test_the_scan_gets_only_cells_and_a_query_visits_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 800)
+    tiles, join = [], vector_search._tiles
+
+    def recording(asked, files):
+        tiles.append((asked.count(), files.count(), "exact" in files.columns))
+        return join(asked, files)
+
+    monkeypatch.setattr(vector_search, "_tiles", recording)
+    vectors = np.random.default_rng(1).integers(-1000, 1000, (4000, 8))
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<long>")
+    found = top_k(rows.where("vec_id % 20 = 0"), rows, k=2)
+    assert_same_rows(found, brute_force(vectors, range(0, 4000, 20), 2))
+    scan, (visits, exact_blocks, _) = tiles
+    assert scan == (200 * 40, 2 * 40, False) and visits < 200 * 4 and exact_blocks <= 40
+
+
+def test_huge_vectors_take_part_and_are_ranked_exactly(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1e7, 0.0]), (2, [1e30, 0.0]), (3, [1e30, 0.5]), (4, [2.0, 0.0])]
+    rows += [(5, [-3e38, 0.0]), (6, [-3e38, 1.0])]
+    vectors = frame(spark, rows, "embeddings").withColumn("vector", fixed_point(F.col("embedding")))
+    ranked = top_k(vectors.where("vec_id = 0"), vectors).orderBy("rank").select("vec_id", "score")
+    expected = [(3, None), (2, None), (1, 65536 * 10**7), (4, 65536 * 2), (6, None)]
+    assert list(map(tuple, ranked.collect())) == expected
+
+
 def test_odd_vectors_and_clashing_columns(spark):
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, None), (None, [9.0])]
-    rows += [(4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf")]), (7, [1e30, 0.0])]
+    rows += [(4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf")])]
     vectors = with_clashing_columns(frame(spark, rows, "embeddings"))
     vectors = vectors.withColumn("vector", fixed_point(F.col("embedding")))
     found = top_k(vectors.where("vec_id IN (0, 3)"), vectors)
