@@ -4,11 +4,11 @@ Each window of words is fingerprinted by the least hash of the k-grams in it. A
 document shares with a benchmark item has the same fingerprint on both sides, so joining the
 fingerprints misses none. Neighbouring windows mostly share their fingerprint, so only a third of
 them are joined. Each hit is then extended to the windows around it, which are compared word for
-word. Everything here is built-in Spark expressions.
+word. An item shorter than a window is a single k-gram of its own length, and so its own
+fingerprint. Everything here is built-in Spark expressions.
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ def find_contamination(
 
     Adds `n_words`, `hit_words` (positions from 0), `item_ids` and `contaminated`, replacing columns
     of these names. A null text has no words. Each row is judged by itself, also if it is repeated
-    or has no id. An item without an id marks words but is not listed.
+    or has no id, and however long it is. An item without an id marks words but is not listed. No
+    documents give no rows, and an empty benchmark marks nothing.
     """
-    marked = attach(documents, _hits(documents, benchmark, window, gram), _key())
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    counted = documents.withColumn("n_words", n_words)
+    marked = attach(counted, _hits(documents, benchmark, window, gram), _key())
     no_items = F.array().cast(marked.schema["item_ids"].dataType)
     return marked.withColumns(
         {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
             "contaminated": F.col("hit_words").isNotNull(),
             "hit_words": F.coalesce("hit_words", F.array().cast("array<int>")),
             "item_ids": F.coalesce("item_ids", no_items),
@@ -72,15 +74,11 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         items = benchmark.select("item_id", _words().alias("words"))
         items = steps.store(items.withColumn("length", F.least(F.size("words"), F.lit(window))))
         items = items.where(F.col("length") > 0)
-        lengths = sorted(row.length for row in items.select("length").distinct().collect())
-        # Short items get a pass of their own, with windows that fit the shortest.
-        passes = [[window], [length for length in lengths if length < window]]
-        candidates = [
-            _candidates(texts, items.where(F.col("length").isin(some)), some, gram, steps)
-            for some in passes
-            if some
-        ]
-        candidates = steps.store(reduce(DataFrame.union, candidates))
+        is_short = F.col("length") < window
+        candidates = _candidates(texts, items.where(~is_short), window, gram, steps)
+        if not items.where(is_short).isEmpty():
+            candidates = candidates.union(_short_candidates(texts, items.where(is_short), steps))
+        candidates = steps.store(candidates)
 
         starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
         phrases = items.withColumn("start", F.explode(starts)).select(
@@ -125,26 +123,45 @@ def winnow(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _candidates(
-    texts: DataFrame, items: DataFrame, lengths: list[int], gram: int, steps: Steps
+    texts: DataFrame, items: DataFrame, window: int, gram: int, steps: Steps
 ) -> DataFrame:
-    """Each `phrase` of the given lengths that starts at a window with an item's fingerprint."""
-    window = min(lengths)
+    """Each window that has an item's fingerprint, as its `start`, `length` and `phrase`."""
     gram = min(gram, window)
     width = window - gram + 1
     wanted = steps.store(winnow(items, window, gram).select("fingerprint").distinct())
-    context = F.slice("words", F.col("first") + 1, width - 1 + max(lengths))
+    context = F.slice("words", F.col("first") + 1, width - 1 + window)
     selected = winnow(texts, window, gram).select(
         *KEY, "first", "fingerprint", context.alias("context")
     )
     hits = selected.join(broadcast_if_few(wanted), "fingerprint", "left_semi")
     return (
         hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(F.col("shift") + F.col("length") <= F.size("context"))
+        .where(F.col("shift") + window <= F.size("context"))
         .select(
             *KEY,
             (F.col("first") + F.col("shift")).alias("start"),
-            "length",
-            F.array_join(F.slice("context", F.col("shift") + 1, "length"), " ").alias("phrase"),
+            F.lit(window).alias("length"),
+            F.array_join(F.slice("context", F.col("shift") + 1, window), " ").alias("phrase"),
         )
     )
+
+
+def _short_candidates(texts: DataFrame, items: DataFrame, steps: Steps) -> DataFrame:
+    """Like `_candidates`, for items of any lesser length, in one pass.
+
+    A place in a text is fingerprinted only at the lengths of the items that begin with its word.
+    """
+    length = F.size("words").alias("length")
+    openings = steps.store(items.select(F.col("words")[0].alias("word"), length).distinct())
+    wanted = steps.store(items.select(F.xxhash64("words").alias("fingerprint")).distinct())
+    places = texts.select("*", F.posexplode("words").alias("start", "word"))
+    ahead = F.slice("words", F.col("start") + 1, openings.agg(F.max("length")).first()[0])
+    return (
+        places.select(*KEY, "start", "word", ahead.alias("ahead"))
+        .join(broadcast_if_few(openings), "word")
+        .where(F.size("ahead") >= F.col("length"))
+        .withColumn("run", F.slice("ahead", 1, F.col("length")))
+        .withColumn("fingerprint", F.xxhash64("run"))
+        .join(broadcast_if_few(wanted), "fingerprint", "left_semi")
+        .select(*KEY, "start", "length", F.array_join("run", " ").alias("phrase"))
+    )

@@ -118,13 +118,16 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
     """`rows` and the other columns of `results`, which replace any columns of the same names.
 
     `keys` says how to compute each key column of `results` from `rows`. Null keys match each other,
-    and a row without a result gets nulls.
+    and a row without a result gets nulls. They are computed before the join, so a text that is only
+    needed for its key is not shuffled.
     """
     hidden = {name: unused_name() for name in results.columns}
-    condition = [key.eqNullSafe(F.col(hidden[name])) for name, key in keys.items()]
+    own = {name: unused_name() for name in keys}
+    condition = [F.col(own[name]).eqNullSafe(F.col(hidden[name])) for name in keys]
     added = {name: F.col(hidden[name]) for name in results.columns if name not in keys}
-    joined = rows.join(results.withColumnsRenamed(hidden), condition, "left")
-    return joined.withColumns(added).drop(*hidden.values())
+    keyed = rows.withColumns({own[name]: key for name, key in keys.items()})
+    joined = keyed.join(results.withColumnsRenamed(hidden), condition, "left")
+    return joined.withColumns(added).drop(*hidden.values(), *own.values())
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:

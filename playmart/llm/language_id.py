@@ -4,6 +4,9 @@ Each language is a distribution over hashed byte n-grams, which gives every word
 every language. Expectation-maximisation estimates the share of a text's words that each language
 has. Starting from the best single language, the next largest is admitted for as long as it raises
 the likelihood by more than a penalty.
+
+Some scripts have no spaces. So a very long word counts as many short ones, and a very long text is
+inferred in parts, whose shares are averaged.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import CHUNK_BYTES, LOWER_LETTERS, SPACE, Texts, offsets
+from playmart.llm.arrays import CHUNK_BYTES, LOWER_LETTERS, SPACE, Texts, offsets, ranks
 from playmart.llm.frames import with_fields
 
 UNDETERMINED = "und"
@@ -26,7 +29,9 @@ SMOOTHING = 0.001
 # No single word, such as a name, may count against a language by more than this factor.
 LEAST_WORD_LIKELIHOOD = 1e-4
 TOLERANCE = 0.005
-MAX_ITERATIONS = 50
+LONGEST_WORD_BYTES = 32
+WORD_PIECE_BYTES = 8
+PART_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,10 @@ class LanguageProfiles:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of all texts by `lang`. Rows whose `lang` is null or `und` are ignored."""
+    """Count the n-grams of all texts by `lang`. Rows whose `lang` is null or `und` are ignored.
+
+    The profiles are broadcast, so more than `MAX_LANGUAGES` are refused.
+    """
     texts = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = dict(texts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -82,7 +90,7 @@ def identify_languages(
     the number of words.
 
     A null text, one without a letter, and any text if no language was learned, is `und` with score
-    0. Only `text` is read, so each row is judged by itself.
+    0. Only `text` is read, so each row is judged by itself, whole. No rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(profiles))
 
@@ -91,8 +99,7 @@ def identify_languages(
         shares = np.zeros((len(texts), len(known.languages)))
         scores = np.zeros(len(texts))
         if known.languages:
-            for rows, chunk in Texts.of(texts).chunks(CHUNK_BYTES // len(known.languages)):
-                shares[rows], scores[rows] = _infer(chunk, known, penalty)
+            shares, scores = _infer_in_parts(Texts.of(texts), known, penalty)
         names = np.array([UNDETERMINED, *known.languages], object)
         largest = np.column_stack([np.zeros(len(texts)), shares]).argmax(axis=1)
         text, language = np.nonzero(shares)
@@ -129,15 +136,32 @@ def _word_grams(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]
         (fours >> np.uint32(32 - 8 * length)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
         for length in GRAM_LENGTHS
     ]
-    return buckets, starts, words.per_text
+    pieces = np.where(words.lengths > LONGEST_WORD_BYTES, words.lengths // WORD_PIECE_BYTES, 1)
+    starts = np.repeat(starts, pieces) + WORD_PIECE_BYTES * ranks(pieces)
+    return buckets, starts, np.diff(offsets(pieces)[words.bounds])
 
 
-def _infer(texts: Texts, profiles: LanguageProfiles, penalty: float):
+def _infer_in_parts(texts: Texts, profiles: LanguageProfiles, penalty: float):
     """Each text's shares of the selected languages, and its score."""
+    sizes = np.maximum(-(-np.diff(texts.bounds) // PART_BYTES), 1)
+    starts = np.repeat(texts.bounds[:-1], sizes) + PART_BYTES * ranks(sizes)
+    parts = Texts(texts.data, np.append(starts, len(texts.data)))
+    words, certainty = np.zeros((len(parts), len(profiles.languages))), np.zeros(len(parts))
+    for rows, chunk in parts.chunks(CHUNK_BYTES // len(profiles.languages)):
+        words[rows], certainty[rows] = _infer(chunk, profiles, penalty)
+
+    firsts = offsets(sizes)[:-1]
+    words, sure = (np.add.reduceat(some, firsts) for some in (words, words * certainty[:, None]))
+    totals = np.maximum(words.sum(axis=1), 1)
+    return words / totals[:, None], sure[np.arange(len(texts)), words.argmax(axis=1)] / totals
+
+
+def _infer(texts: Texts, profiles: LanguageProfiles, penalty: float):
+    """Each text's words in each selected language, and how certain a single language is."""
     buckets, starts, sizes = _word_grams(texts)
-    all_shares, scores = np.zeros((len(texts), len(profiles.languages))), np.zeros(len(texts))
+    words, certainty = np.zeros((len(texts), len(profiles.languages))), np.zeros(len(texts))
     if not len(starts):
-        return all_shares, scores
+        return words, certainty
     by_byte = sum(profiles.log_grams.take(grams, axis=0) for grams in buckets)
     by_word = np.ascontiguousarray(np.add.reduceat(by_byte, starts).T) / len(GRAM_LENGTHS)
     likelihoods = np.exp(by_word - by_word.max(axis=0)) + np.float32(LEAST_WORD_LIKELIHOOD)
@@ -168,29 +192,28 @@ def _infer(texts: Texts, profiles: LanguageProfiles, penalty: float):
         selected[:, growing], shares[:, growing] = allowed[:, better], trial[:, better]
         fit[growing] = trial_fit[better]
 
-    single = selected.sum(axis=0) == 1
-    all_shares[worded] = (shares / shares.sum(axis=0)).T
-    scores[worded] = np.where(single, 1 / posteriors.sum(axis=0), all_shares[worded].max(axis=1))
-    return all_shares, scores
+    words[worded] = (sizes * shares / shares.sum(axis=0)).T
+    certainty[worded] = np.where(selected.sum(axis=0) == 1, 1 / posteriors.sum(axis=0), 1)
+    return words, certainty
 
 
 def mixture_shares(likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Expectation-maximisation of the shares of each text's `allowed` languages.
 
     `likelihoods` has a row for each language and a column for each word, and `sizes` says how many
-    words each text has. A text drops out once its shares have settled.
+    words each text has. A text drops out once its shares have settled. All do, since a step that
+    moves them raises the likelihood by a least amount, and the likelihood is bounded.
     """
     shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
     active = np.arange(len(sizes))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         joint = likelihoods * np.repeat(shares[:, active], sizes, axis=1)
         joint /= joint.sum(axis=0)
         updated = np.add.reduceat(joint, offsets(sizes)[:-1], axis=1) / sizes
         moving = np.abs(updated - shares[:, active]).max(axis=0) > TOLERANCE
         shares[:, active] = updated
         if not moving.any():
-            break
+            return shares
         if not moving.all():
             likelihoods = likelihoods.compress(np.repeat(moving, sizes), axis=1)
             active, sizes = active[moving], sizes[moving]
-    return shares

@@ -9,10 +9,11 @@ documents is built-in Spark expressions; only one number for each pair of domain
 
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ BUCKETS = 4096
 EVIDENCE_WORDS = 10
 PRIOR_WORDS = 1000
 MAX_DOMAINS = 256
+# A domain is too scarce to set the size of a mix if it has under this part of its share of the
+# corpus, or could fill under this part of what the median domain can.
+STRAY_SHARE = 0.05
+SCARCE_SHARE = 0.5
 KEY = ["doc_id", "row_hash"]
 
 
@@ -37,16 +42,25 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted `rates`, with the token totals that were asked for and those that they give."""
+    """Fitted `rates`, with the token totals that were aimed at and those that they give.
+
+    `converged` tells whether all are within the tolerance. The `scarce` domains could not fill
+    their shares, and give all that they have.
+    """
 
     rates: DataFrame
     source: str | None
     targets: dict[str, float]
     expected: dict[str, float]
+    converged: bool
+    scarce: list[str]
 
 
 def fit_classifier(labelled: DataFrame, label: str, examples: int = 1000) -> DomainClassifier:
-    """Fit to about `examples` texts of each domain in the column `label`, ignoring nulls."""
+    """Fit to about `examples` texts of each domain in the column `label`, ignoring nulls.
+
+    Every document gets a posterior for each domain, so more than `MAX_DOMAINS` are refused.
+    """
     rows = labelled.select(F.col(label).cast("string").alias("domain"), "text")
     rows = rows.where(F.col("domain").isNotNull())
     sizes = dict(rows.groupBy("domain").count().take(MAX_DOMAINS + 1))
@@ -133,13 +147,17 @@ def fit_mixture(
     """Fit rates from 0 to `max_rate` so that each domain gets its weight of `budget` tokens.
 
     Weights are equal by default, and 0 for a domain that `weights` omits. The default budget is the
-    corpus's size, or less if some domain could not fill its share. The descent stops when every
-    total is within `tolerance` of its target, when it no longer gains, or after `max_steps`;
-    compare `expected` with `targets` to see how near it came.
+    corpus's size, or less if a domain could not fill its share. But a domain that is far scarcer
+    than most, such as a misspelt source, does not shrink the mix: its documents get `max_rate`, its
+    target is what that gives, and the others share the rest.
+
+    The descent stops when every total is within `tolerance` of its target, when it no longer gains,
+    or after `max_steps`. The result says whether it converged.
 
-    Tokens are words between ASCII white space. A null or blank text has none, and takes its
-    posterior from `source` alone; a null `source` leaves it to the text. Repeated rows each count,
-    and share a rate. Without any domain, every rate is 1.
+    Tokens are words between ASCII white space, of texts of any length. A null or blank text has
+    none, and takes its posterior from `source` alone; a null `source` leaves it to the text.
+    Repeated rows each count, and share a rate. Without any domain, every rate is 1, and no
+    documents give no rates.
     """
     domains = classifier.domains
     wanted = _normalised(weights, domains)
@@ -150,33 +168,45 @@ def fit_mixture(
         start = min(float(max_rate), 1.0)
         rows = memberships(documents, classifier, source, trust).withColumn("rate", F.lit(start))
         rows = files.enter_context(Steps(spark)).store(rows)
-        gram = _gram_matrix(rows, tokens, posteriors)
-        available = gram.sum(axis=1)
+        available, *own = _supplies(rows, tokens, posteriors)
+        scarce = np.zeros(len(domains), bool)
         if budget is None:
-            limits = max_rate * available[wanted > 0] / wanted[wanted > 0]
-            budget = limits.min(initial=available.sum())
-        targets = wanted * budget
+            scarce, budget = _default_budget(wanted, max_rate, available, *own)
+        targets, fitted = wanted * budget, list(compress(posteriors, ~scarce))
+        is_pinned = F.lit(False)
+        if scarce.any():
+            is_pinned = _greatest(compress(posteriors, scarce)) > _greatest(fitted)
+        gram = _gram_matrix(rows.where(~is_pinned), tokens, fitted)
         # Measuring the error in this metric makes 1 the longest safe step.
         metric = np.linalg.pinv(gram, rcond=1e-9, hermitian=True) if domains else gram
+
+        def with_rate(rate: Column) -> tuple[DataFrame, np.ndarray]:
+            rate = F.when(is_pinned, float(max_rate)).otherwise(rate)
+            with files.pop_all():
+                rated = files.enter_context(Steps(spark)).store(rows.withColumn("rate", rate))
+            totals = rated.agg(*(F.sum(tokens * F.col("rate") * p) for p in posteriors))
+            return rated, np.array(totals.first())
+
         expected, error = start * available, math.inf
-        for _ in range(max_steps):
-            residual = targets - expected
+        if scarce.any() and max_rate > start:
+            rows, expected = with_rate(F.col("rate"))
+        allowed = tolerance * np.where(wanted > 0, targets, budget)[~scarce]
+        for step in range(max_steps + 1):
+            residual = (targets - expected)[~scarce]
             error, previous = residual @ metric @ residual, error
-            allowed = tolerance * np.where(wanted > 0, targets, budget)
-            if np.all(np.abs(residual) <= allowed) or error >= previous * 0.98:
+            converged = bool(np.all(np.abs(residual) <= allowed))
+            if converged or error >= previous * 0.98 or step == max_steps:
                 break
-            moved = F.col("rate") + _dot(posteriors, metric @ residual)
+            moved = F.col("rate") + _dot(fitted, metric @ residual)
             projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
-            with files.pop_all():
-                rows = files.enter_context(Steps(spark)).store(rows.withColumn("rate", projected))
-            totals = rows.agg(*(F.sum(tokens * F.col("rate") * p) for p in posteriors))
-            expected = np.array(totals.first())
+            rows, expected = with_rate(projected)
         posterior = F.map_from_arrays(
             F.lit(domains).cast("array<string>"), F.array(*posteriors).cast("array<double>")
         )
         rates = keep(rows.select(*KEY, "n_tokens", posterior.alias("posterior"), "rate"))
-    by_domain = (dict(zip(domains, values.tolist())) for values in (targets, expected))
-    return Mixture(rates, source, *by_domain)
+    totals = (np.where(scarce, expected, targets), expected)
+    by_domain = (dict(zip(domains, values.tolist())) for values in totals)
+    return Mixture(rates, source, *by_domain, converged, list(compress(domains, scarce)))
 
 
 def with_rates(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -234,6 +264,43 @@ def _normalised(weights: Mapping[str, float] | None, domains: Sequence[str]) ->
     return values / values.sum()
 
 
+def _supplies(rows: DataFrame, tokens: Column, posteriors: Sequence[Column]) -> np.ndarray:
+    """Each domain's expected tokens, those in the documents most likely its, and all of theirs."""
+    supplies = np.zeros((len(posteriors), 3))
+    if posteriors:
+        likeliest = rows.withColumn("top", _greatest(posteriors))
+        spread = likeliest.select("*", F.posexplode(F.array(*posteriors)).alias("index", "p"))
+        is_own = (F.col("p") == F.col("top")).cast("int")
+        shares = (F.col("p"), F.col("p") * is_own, is_own)
+        totals = spread.groupBy("index").agg(*(F.sum(tokens * share) for share in shares))
+        for index, *sums in totals.collect():
+            supplies[index] = sums
+    return supplies.T
+
+
+def _default_budget(
+    wanted: np.ndarray, max_rate: float, available: np.ndarray, at_home: np.ndarray, own: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Which domains are scarce, and the budget of which all others can fill their shares."""
+    total, weighted = available.sum(), wanted > 0
+    ample = weighted & (own >= STRAY_SHARE * wanted * own[weighted].sum())
+    if not ample.any():
+        return ample, total
+    sizes = own[ample] / wanted[ample]
+    ample[ample] = sizes >= SCARCE_SHARE * np.quantile(sizes, 0.5, method="lower")
+    scarce, shared = weighted & ~ample, wanted[ample].sum()
+
+    # Part of a domain's share comes from the documents of the others, at whatever rate they get.
+    abroad = (available - at_home) / np.maximum(total - own, 1)
+    needed = np.maximum(wanted - abroad * (shared - wanted), 1e-12)
+    rest = max(total - max_rate * own[scarce].sum(), shared * own[ample].sum())
+    return scarce, (max_rate * at_home / needed)[ample].min(initial=rest / shared)
+
+
+def _greatest(columns: Iterable[Column]) -> Column:
+    return F.array_max(F.array(*columns))
+
+
 def _dot(columns: Sequence[Column], values: np.ndarray) -> Column:
     return reduce(operator.add, map(operator.mul, columns, values.tolist()))
 

@@ -1,8 +1,9 @@
 """Each corpus operator applied to its whole table in a folder, with production settings."""
 
+import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
@@ -124,10 +125,18 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's rate and copies in a mix that gives each source the same weight."""
+    """Every document's rate and copies in a mix that gives each source the same weight.
+
+    Each row also has its source's target and expected tokens, and whether the fit converged.
+    """
     documents = read_table(spark, folder, "documents")
     classifier = mixing.fit_classifier(documents, "source")
     mixture = mixing.fit_mixture(documents, classifier, source="source")
+
+    def of_source(totals: dict[str, float]) -> Column:
+        by_name = F.from_json(F.lit(json.dumps(totals)), "map<string, double>")
+        return F.try_element_at(by_name, F.col("source"))
+
     return mixing.with_rates(documents, mixture).select(
         "doc_id",
         "source",
@@ -135,6 +144,9 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
         F.try_element_at("posterior", F.col("source")).alias("source_posterior"),
         "rate",
         "copies",
+        of_source(mixture.targets).alias("source_target"),
+        of_source(mixture.expected).alias("source_expected"),
+        F.lit(mixture.converged).alias("converged"),
     )
 
 

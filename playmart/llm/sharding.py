@@ -52,6 +52,7 @@ def assign_shards(
 
     Placement depends on the `key` columns alone, so repeated rows stay together, and so do all rows
     with a null key. Texts are not looked at, and a hot source or text is spread like any other.
+    So their length does not matter, and no rows give none.
     """
     owners = literal_array(lookup_table(shards, slots), "int")
     table = documents.sparkSession.range(1, numPartitions=1)

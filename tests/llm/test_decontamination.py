@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from playmart.llm import decontamination, frames
 from playmart.llm.decontamination import drop_contaminated, find_contamination, winnow
 from tests.llm.corpus import frame, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -51,6 +52,19 @@ def test_equals_brute_force(spark, short_items):
     assert_same_rows(summary(marked), brute_force(texts, items))
 
 
+def test_a_one_word_item_without_a_match_adds_no_candidates(spark, monkeypatch):
+    counts, join = [], decontamination.skew_join
+    monkeypatch.setattr(
+        decontamination,
+        "skew_join",
+        lambda candidates, *rest: counts.append(candidates.count()) or join(candidates, *rest),
+    )
+    items = ["of the day", "the of of the", "of of", "the end", "nowhere"]
+    benchmark = frame(spark, list(enumerate(items)), "benchmark")
+    marked = find_contamination(numbered(spark, ["of the " * 2000 + "end"]), benchmark)
+    assert counts == [1] and marked.first().hit_words == [3999, 4000]
+
+
 def test_winnowing_keeps_a_fingerprint_in_every_window_but_few_in_all(spark):
     texts = spark.createDataFrame([(prose(1, 5000).split(),)], "words array<string>")
     firsts = sorted(row.first for row in winnow(texts, 10, 6).select("first").collect())
@@ -58,7 +72,11 @@ def test_winnowing_keeps_a_fingerprint_in_every_window_but_few_in_all(spark):
     assert len(firsts) == pytest.approx(5000 / 3, rel=0.1)
 
 
-def test_repeated_and_missing_ids_and_clashing_columns(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+def test_repeated_and_missing_ids_and_clashing_columns(
+    spark, monkeypatch, no_broadcast, broadcast_rows
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     leak = prose(1, 10)
     rows = [(1, leak), (1, leak), (1, "clean"), (None, leak), (None, None)]
     documents = with_clashing_columns(frame(spark, rows))

@@ -1,6 +1,9 @@
+import random
+
+import numpy as np
 import pytest
 
-from playmart.llm.language_id import fit_languages, identify_languages
+from playmart.llm.language_id import fit_languages, identify_languages, mixture_shares
 from tests.llm.corpus import SYLLABLES, frame, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -26,6 +29,27 @@ def test_proportions_and_language_sets_are_recovered(spark, profiles):
     assert rows[2].languages == pytest.approx({"ka": 0.5, "sch": 0.3, "é": 0.2}, abs=0.02)
 
 
+def test_a_script_without_spaces_outweighs_a_few_words(spark):
+    def ideographs(seed: int, count: int) -> str:
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=count)))
+
+    rows = [(n, ideographs(n, 400), "zh") for n in range(9)] + [(9, prose(0, 900), "ka")]
+    texts = [f"{ideographs(10, count)} {prose(1, 3)}" for count in (2000, 400_000)]
+    found = identify_languages(numbered(spark, texts), fit_languages(frame(spark, rows)))
+    assert_same_rows(found.selectExpr("lang_pred", "score > 0.99"), [("zh", True)] * 2)
+
+
+def test_shares_are_those_that_a_grid_search_finds():
+    sizes, grid = np.array([60, 300, 2000]), np.linspace(0, 1, 1001)[:, None]
+    draw = np.random.default_rng(0)
+    is_first = draw.random(sizes.sum()) < np.repeat([0.5, 0.9, 0.2], sizes)
+    likelihoods = np.where([is_first, ~is_first], 1, draw.random(sizes.sum()) / 5)
+    shares = mixture_shares(likelihoods, sizes, np.ones((2, 3), bool))
+    for found, (first, second) in zip(shares[0], np.split(likelihoods, sizes.cumsum(), axis=1)):
+        best = np.log(grid * first + (1 - grid) * second).sum(axis=1).argmax()
+        assert found == pytest.approx(grid[best, 0], abs=0.01)
+
+
 def test_odd_rows_and_clashing_columns(spark, profiles):
     rows = [(1, None), (2, ""), (3, "12 € … 🎵"), (None, "kaki"), (None, "kaki"), (4, "é")]
     found = identify_languages(with_clashing_columns(frame(spark, rows)), profiles)

@@ -1,3 +1,6 @@
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +48,7 @@ def test_limits_on_rates_hold_when_targets_are_out_of_reach(lopsided, classifier
     mixture = fit_mixture(lopsided, classifier, {"sch": 1, "é": 9}, budget=90_000, max_rate=2)
     rates = dict(with_rates(lopsided, mixture).groupBy("lang").agg(F.avg("rate")).collect())
     assert [rates[name] for name in SYLLABLES] == pytest.approx([0, 0.5, 2], abs=0.02)
-    assert mixture.expected["é"] < mixture.targets["é"]
+    assert mixture.expected["é"] < mixture.targets["é"] and not mixture.converged
 
 
 def test_sources_with_the_same_kind_of_text_are_balanced_by_their_names(spark):
@@ -58,6 +61,41 @@ def test_sources_with_the_same_kind_of_text_are_balanced_by_their_names(spark):
     assert kept == pytest.approx({"hot": 200, "b": 200, "c": 200}, rel=0.05)
 
 
+@pytest.mark.parametrize("max_rate", [1, 4])
+def test_stray_sources_are_kept_whole_and_do_not_shrink_the_mix(spark, max_rate):
+    def mix(sources: list[str]):
+        rows = [(n, topical(n, "ka"), None, name) for n, name in enumerate(sources)]
+        documents = frame(spark, rows)
+        classifier = fit_classifier(documents, "source")
+        mixture = fit_mixture(documents, classifier, max_rate=max_rate, source="source")
+        kept = with_rates(documents, mixture).groupBy("source").agg(F.sum("rate"))
+        return mixture, dict(kept.collect())
+
+    usual = ["hot"] * 600 + ["b"] * 220 + ["c"] * 180
+    (_, before), (mixture, after) = mix(usual), mix([*usual, "hto", *["rare"] * 15])
+    assert sum(after.values()) == pytest.approx(sum(before.values()), rel=0.05)
+    assert (after["hto"], after["rare"]) == (max_rate, 15 * max_rate)
+    assert mixture.converged and mixture.scarce == ["hto", "rare"]
+    assert mixture.expected == pytest.approx(mixture.targets, rel=0.002)
+
+
+def test_rates_within_their_limits_are_the_least_squares_solution(lopsided, classifier):
+    mixture = fit_mixture(lopsided, classifier, {"ka": 6, "sch": 2, "é": 1}, budget=90_000)
+    rows = with_rates(lopsided, mixture).collect()
+    roots = np.sqrt([len(row.text.split()) for row in rows])
+    design = np.array([[row.posterior[name] for row in rows] for name in mixture.targets]) * roots
+    lacking = np.array(list(mixture.targets.values())) - design @ roots
+    solved = 1 + np.linalg.lstsq(design, lacking)[0] / roots
+    assert [row.rate for row in rows] == pytest.approx(solved, abs=1e-6)
+
+
+def test_rates_are_attached_without_shuffling_a_text(lopsided, classifier, no_broadcast, capsys):
+    rated = with_rates(lopsided, fit_mixture(lopsided, classifier, max_steps=0))
+    rated.select("doc_id", "rate").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_odd_rows_and_clashing_columns(spark, classifier):
     rows = [(1, None), (2, ""), (None, "ka"), (None, "ka"), (3, topical(1, "é", 200_000), "", "é")]
     documents = with_clashing_columns(frame(spark, rows))

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -13,6 +14,18 @@ def test_shards_own_equally_many_slots_whatever_their_order():
     assert table == lookup_table(reversed(range(64)))
 
 
+def test_the_table_equals_turns_taken_on_written_out_preferences():
+    slots, wishes = 101, {}
+    for shard in (3, 5, 8, 13):
+        offset, stride = divmod(int(hashlib.sha256(b"%d" % shard).hexdigest()[:32], 16), 2**64)
+        wishes[shard] = [(offset + n * (stride % (slots - 1) + 1)) % slots for n in range(slots)]
+        assert sorted(wishes[shard]) == list(range(slots))
+    owners = {}
+    for shard in (list(wishes) * slots)[:slots]:
+        owners[[slot for slot in wishes[shard] if slot not in owners][0]] = shard
+    assert dict(enumerate(lookup_table(wishes, slots))) == owners
+
+
 @pytest.mark.parametrize("changed", [range(65), [n for n in range(64) if n != 20]])
 def test_one_shard_more_or_less_moves_few_slots(changed):
     moved = sum(a != b for a, b in zip(lookup_table(range(64)), lookup_table(changed)))
