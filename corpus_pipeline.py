@@ -18,7 +18,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents without letters, and those in which no learned language clearly leads.
 
     Languages are learned from the rows that have a `lang`. If none has, nothing can be judged and
-    all rows stay.
+    all rows stay. Repeated rows share their fate, and other columns pass unchanged, whatever their
+    names.
     """
     profiles = language_id.fit_languages(docs)
     if not profiles.languages:
@@ -34,14 +35,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a passage with the benchmark. A null text shares none."""
+    """Drop documents that share a passage with the benchmark. A null text shares none.
+
+    Repeated rows share their fate, and other columns pass unchanged, whatever their names.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources until all weigh the same. No document is repeated.
 
-    A row without a source is placed by its text, and if no row has one, all stay.
+    A source that is far smaller than most is kept whole, and does not thin out the others. A row
+    without a source is placed by its text, and if no row has one, all stay. Rows that come repeated
+    each count and share their fate, and other columns pass unchanged, whatever their names.
     """
     classifier = mixing.fit_classifier(docs, "source")
     return mixing.resample(docs, mixing.fit_mixture(docs, classifier, max_rate=1, source="source"))

@@ -1,6 +1,6 @@
 """The rhythm of listening over the week, and hours that break it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
@@ -9,6 +9,7 @@ from playmart.plays import dated, day_range, plays
 from playmart.scratch import materialize
 
 BASELINE_WEEKS = 4
+WEEKDAY_OF_EPOCH = 4
 CALENDAR_CHUNK_HOURS = 1 << 16
 
 
@@ -17,15 +18,18 @@ def weekday_hour_profile(events: DataFrame) -> DataFrame:
 
     `mean_plays` divides by the dates of that weekday between the first and the last play.
     """
-    played = plays(dated(events))
+
+    def weekday(day: Column) -> Column:
+        return F.pmod(day + WEEKDAY_OF_EPOCH, 7).cast("int")
+
+    played = plays(events).withColumn("day", clock.floor_div("ts", clock.MILLIS_PER_DAY))
     cells = played.groupBy(
-        clock.weekday_of(clock.day_of()).alias("weekday"), clock.hour_of_day().alias("hour")
+        weekday(F.col("day")).alias("weekday"), clock.hour_of_day().alias("hour")
     ).agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
 
-    first_weekday = clock.weekday_of(F.date_from_unix_date("first_day"))
-    first_date = F.col("first_day") + F.pmod(F.col("weekday") - first_weekday, 7)
+    first_date = F.col("first_day") + F.pmod(F.col("weekday") - weekday(F.col("first_day")), 7)
     grid = (
-        day_range(played)
+        played.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .withColumn("dates", clock.floor_div(F.col("last_day") - first_date, 7) + 1)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))

@@ -3,16 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import backfill, compaction, incremental, removal
-from playmart.plans import etl
+from playmart.maintenance import backfill, columns, compaction, incremental, removal
+from playmart.maintenance.replay import replay_rejects
+from playmart.plans import deliveries, etl
 from playmart.registry import QUERIES
 from playmart.session import get_session
-from playmart.sources.files import read_json_files, read_json_lines, read_path_file
-from playmart.tables import CORE_TABLES
+from playmart.sources.files import read_path_file
+from playmart.streaming import ingest
+from playmart.tables import ADDED_COLUMNS, CORE_TABLES
 from playmart.warehouse import Warehouse
 
 SHOWN_ROWS = 50
@@ -35,7 +38,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         read_path_file(spark, options.paths),
         strict=options.strict,
         catalog_has_lines=options.catalog_has_lines,
-        keep_origin=options.keep_origin,
     )
 
 
@@ -51,12 +53,41 @@ def add_log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def add_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the catalog files not loaded yet, and fill their songs into plays that lacked them."""
     warehouse = _warehouse(spark, options)
-    read = read_json_lines if options.catalog_has_lines else read_json_files
-    incremental.stage_new_songs(warehouse, read(spark, options.catalog))
+    incremental.stage_new_song_files(warehouse, options.catalog, options.catalog_has_lines)
     incremental.extend_star(warehouse)
     return backfill.backfill_song_ids(warehouse).selectExpr("count(*) AS repaired_plays")
 
 
+def watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Stage log files as they arrive, listing only the folders that change."""
+    warehouse, paths = _warehouse(spark, options), read_path_file(spark, options.paths)
+    days = options.closed_after_days
+    closed_after = None if days is None else timedelta(days=days)
+    ingest.ingest_log_files(
+        warehouse, options.log, paths, options.every, closed_after=closed_after
+    ).awaitTermination()
+    return ingest.ingest_summary(warehouse)
+
+
+def add_column(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give staging and the fact a column for a new log key, which later loads fill."""
+    warehouse = _warehouse(spark, options)
+    columns.add_log_column(warehouse, options.name, options.type, options.json_path)
+    return warehouse.read(ADDED_COLUMNS)
+
+
+def replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the rejected records that null values can repair."""
+    warehouse = _warehouse(spark, options)
+    replay_rejects(warehouse, read_path_file(spark, options.paths))
+    return warehouse.row_counts(CORE_TABLES)
+
+
+def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the loaded log files, and how many requests only each of them delivered."""
+    return deliveries.file_provenance(_warehouse(spark, options)).orderBy("file_path")
+
+
 def erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Remove listeners from staging, the star and the quarantines."""
     warehouse = _warehouse(spark, options)
@@ -67,15 +98,15 @@ def erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def retract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take log files back out of staging and the star."""
     warehouse = _warehouse(spark, options)
-    files = spark.range(1).select(F.explode(F.lit(options.file_path)).alias("file_path"))
-    removal.retract_log_files(warehouse, files)
+    paths = spark.range(1).select(F.explode(F.lit(options.file_path)).alias("file_path"))
+    removal.retract_log_files(warehouse, paths)
     return warehouse.row_counts(CORE_TABLES)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the small files of the seven tables."""
+    """Merge the small files of the seven tables, and of the records of their deliveries."""
     warehouse = _warehouse(spark, options)
-    compaction.compact(warehouse, CORE_TABLES, options.target_bytes)
+    compaction.compact(warehouse, [*CORE_TABLES, *compaction.RECORDS], options.target_bytes)
     return warehouse.row_counts(CORE_TABLES)
 
 
@@ -95,7 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=200)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -103,7 +134,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, stored, log, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, stored, paths, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--master", help="such as local[*]; by default spark-submit decides")
     common.add_argument("--output", help="write the result to this new Parquet folder")
     stored.add_argument("--database", default="playmart")
@@ -111,8 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument(
         "--decimal-places", type=int, default=0, help="of durations and coordinates"
     )
+    paths.add_argument("--paths", required=True, help="file with the log's list of JSON paths")
+    log = argparse.ArgumentParser(add_help=False, parents=[paths])
     log.add_argument("--log", required=True, help="folder of JSON Lines activity files")
-    log.add_argument("--paths", required=True, help="file with the log's list of JSON paths")
     catalog.add_argument("--catalog", required=True, help="folder of JSON song files")
     catalog.add_argument("--catalog-has-lines", action="store_true", help="one song per line")
 
@@ -130,11 +162,21 @@ def _parser() -> argparse.ArgumentParser:
     add(reset, stored)
     whole_job = add(run, stored, log, catalog)
     whole_job.add_argument("--strict", action="store_true", help="stop at the first bad record")
-    whole_job.add_argument("--keep-origin", action="store_true", help="allow retracting files")
     add(add_log, stored, log)
     add(add_catalog, stored, catalog)
+    watching = add(watch, stored, log)
+    watching.add_argument("--every", help='such as "1 minute"; by default it looks once')
+    watching.add_argument(
+        "--closed-after-days", type=float, help="skip folders whose newest file is this old"
+    )
+    widening = add(add_column, stored)
+    widening.add_argument("name")
+    widening.add_argument("type", help="STRING, VARCHAR(n), INT, BIGINT or DECIMAL(p,s)")
+    widening.add_argument("json_path", help="such as $['bitRate']")
+    add(replay, stored, paths)
+    add(files, stored)
     add(erase, stored).add_argument("requests", help="Parquet table with a userid column")
-    add(retract, stored).add_argument("file_path", nargs="+", help="as staging records it")
+    add(retract, stored).add_argument("file_path", nargs="+", help="as `files` shows it")
     add(compact, stored).add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
     add(report, stored)
     listing = "\n".join(f"  {name}: {inspect.getdoc(job)}" for name, job in QUERIES.items())

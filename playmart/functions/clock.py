@@ -14,8 +14,10 @@ MILLIS_PER_HOUR = 1_000 * SECONDS_PER_HOUR
 MILLIS_PER_DAY = 1_000 * SECONDS_PER_DAY
 HOURS_PER_WEEK = 7 * 24
 
-# Timestamps overflow a little beyond this many milliseconds from the epoch.
-MAX_MILLIS = 9 * 10**15
+# No timestamp holds the second of a time further from the epoch than this.
+MAX_MILLIS = 9_223_372_036_854_999
+# Up to here, timestamps also hold the hours, weeks and windows around a time.
+CALENDAR_MILLIS = 9 * 10**15
 FIRST_MILLIS_OF_YEAR_1 = -62_135_596_800_000
 LAST_MILLIS_OF_YEAR_9999 = 253_402_300_799_999
 MAX_PUSHED_RANGES = 16
@@ -36,9 +38,9 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
-def is_time(millis: Column | str = "ts") -> Column:
+def is_time(millis: Column | str = "ts", limit: int = MAX_MILLIS) -> Column:
     """Whether a value is neither null nor too large to be a timestamp."""
-    return _column(millis).isNotNull() & _column(millis).between(-MAX_MILLIS, MAX_MILLIS)
+    return _column(millis).isNotNull() & _column(millis).between(-limit, limit)
 
 
 def whole_seconds(millis: Column | str = "ts") -> Column:
@@ -60,6 +62,11 @@ def hour_of_day(millis: Column | str = "ts") -> Column:
     return F.pmod(hour_number(millis), 24).cast("int")
 
 
+def start_hour(millis: Column | str = "ts") -> Column:
+    """The hour of the day of `start_time`, also for a time that no timestamp holds."""
+    return F.pmod(floor_div(whole_seconds(millis), SECONDS_PER_HOUR), 24).cast("int")
+
+
 def day_of(millis: Column | str = "ts") -> Column:
     return F.date_from_unix_date(day_number(millis))
 

@@ -6,82 +6,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.ordering import nulls_last
-from playmart.maintenance.rewrites import exchanging
-from playmart.operators.joins import skew_join
-from playmart.plans import star
-from playmart.plays import LOGGED_SONG, dated, listings, plays
+from playmart.maintenance.rewrites import applying
+from playmart.operators.joins import COPIES, skew_join
+from playmart.plans import lineage, star
+from playmart.plays import LOGGED_SONG, listings, play_requests
 from playmart.scratch import Scratch, materialize
 from playmart.tables import LOAD_ID, SONG_FILLS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse import Rewrite, Warehouse
 
-_IDS = ["song_id", "artist_id"]
+IDS = ["song_id", "artist_id"]
 
 
 def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
     """Give unmatched fact rows the ids that newly staged catalog loads bring, and return them.
 
     A title gets the least ids of the first load that has any, and that choice is final. The choices
-    are stored under their catalog load, in the same commit that rewrites the affected loads of the
+    are stored under their catalog load, in the same commit that rewrites the affected files of the
     fact. So each catalog load is applied once, and none outlives a reset. Only plays that came
     through staging can be repaired.
     """
     warehouse.create(SONG_FILLS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS)
-    done, staged = warehouse.loads(SONG_FILLS), warehouse.loads(STAGING_SONGS)
-    pending = [load for load in staged if load not in done]
-    earlier = [load for load in warehouse.loads(STAGING_EVENTS) if load < max(pending, default="")]
-    if not set(earlier) <= set(warehouse.loads(SONGPLAYS)):
+    pending = sorted(set(warehouse.loads(STAGING_SONGS)) - set(warehouse.loads(SONG_FILLS)))
+    earlier = [load for load in warehouse.loads(STAGING_EVENTS) if pending and load < pending[-1]]
+    if set(earlier) & set(lineage.pending_loads(warehouse, STAGING_EVENTS, SONGPLAYS)):
         raise ValueError("Staging holds plays that the fact lacks; extend the fact first")
     useful = [load for load in pending if earlier and load > earlier[0]]
+    fact = warehouse.as_stored(SONGPLAYS)
 
     with Scratch(warehouse.spark) as scratch:
-        fills = scratch.store(_new_fills(warehouse, useful))
-        # The fact holds no titles, so staging tells which plays went unmatched: those of a load
+        fills = song_fills(warehouse, warehouse.read_by_load(STAGING_SONGS), useful)
+        fills = scratch.store(fills.where("_is_new"))
+        # The fact holds no titles, so staging tells which plays went unmatched: those of a build
         # that came before the first catalog load with their title.
-        played = plays(dated(warehouse.read_by_load(STAGING_EVENTS, earlier)))
-        filled = skew_join(played, fills, LOGGED_SONG).where(F.col("first_listed") > F.col(LOAD_ID))
-        repairs = star.with_fact_columns(filled)
-        repairs = materialize(repairs.select(*SONGPLAYS.columns, *LOGGED_SONG, "delivery"))
-        repaired = repairs.select(*SONGPLAYS.columns)
-        blank = repaired.withColumns({name: F.lit(None).cast("string") for name in _IDS})
-        used_fills = repairs.select(*SONG_FILLS.columns, "delivery").distinct()
+        played = play_requests(warehouse.read_by_load(STAGING_EVENTS, earlier))
+        filled = skew_join(played.where(star.has_fact_key()), fills, LOGGED_SONG)
+        filled = lineage.in_each_build(warehouse, filled, STAGING_EVENTS, SONGPLAYS)
+        repairs = star.with_fact_columns(filled.where(F.col(LOAD_ID) < F.col("_first_listed")))
+        repairs = materialize(repairs.select(*fact.columns, LOAD_ID, *LOGGED_SONG, "_delivery"))
+        blank = repairs.withColumns(dict.fromkeys(IDS, F.lit(None)) | {COPIES: F.lit(-1)})
+        change = repairs.withColumn(COPIES, F.lit(1)).union(blank)
+        used_fills = repairs.select(*SONG_FILLS.columns, "_delivery").distinct()
         warehouse.rewrite(
-            exchanging(warehouse, scratch, SONGPLAYS, old=blank, new=repaired),
+            applying(warehouse, scratch, SONGPLAYS, change),
             Rewrite(SONG_FILLS, pending, used_fills),
         )
-    return repaired
+    return repairs.select(*fact.columns)
 
 
-def repaired_catalog(warehouse: Warehouse, catalog_loads: Sequence[str]) -> DataFrame:
-    """The ids by title that plays now have which were first looked up in the given loads."""
-    warehouse.create(SONG_FILLS)
-    listed = listings(warehouse.read(STAGING_SONGS, catalog_loads)).select(*SONG_FILLS.columns)
-    fills = _fills(warehouse).join(listed.select(*LOGGED_SONG).distinct(), LOGGED_SONG, "left_anti")
-    return listed.union(fills).withColumnsRenamed({"song": "title", "artist": "artist_name"})
+def song_fills(warehouse: Warehouse, catalog: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """The ids for plays that came before their title was `_first_listed` in the staged `catalog`.
 
-
-def _fills(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(SONG_FILLS, warehouse.loads(STAGING_SONGS))
-
-
-def _new_fills(warehouse: Warehouse, catalog_loads: Sequence[str]) -> DataFrame:
-    """Ids for each title that has none yet, their `delivery`, and when it was `first_listed`."""
-    first_listed = (
-        listings(warehouse.read_by_load(STAGING_SONGS))
-        .groupBy(*LOGGED_SONG)
-        .agg(F.min(LOAD_ID).alias("first_listed"))
-    )
+    They are the ones chosen earlier, or else a choice that `_is_new`, from the given `loads`.
+    `_delivery` is the load that brought them.
+    """
+    listed = listings(catalog).select(*SONG_FILLS.columns, LOAD_ID)
+    chosen = warehouse.read_by_load(SONG_FILLS, warehouse.loads(STAGING_SONGS))
+    offered = listed.where(warehouse.in_loads(STAGING_SONGS, loads) & F.isnotnull("song_id"))
+    first_listed = listed.groupBy(*LOGGED_SONG).agg(F.min(LOAD_ID).alias("_first_listed"))
     return (
-        listings(warehouse.read_by_load(STAGING_SONGS, catalog_loads))
-        .where(F.col("song_id").isNotNull())
+        chosen.withColumn("_is_new", F.lit(False))
+        .union(offered.withColumn("_is_new", F.lit(True)))
+        .withColumnRenamed(LOAD_ID, "_delivery")
         .groupBy(*LOGGED_SONG)
-        .agg(F.min(nulls_last(LOAD_ID, *_IDS)).alias("least"))
-        .join(_fills(warehouse), LOGGED_SONG, "left_anti")
+        .agg(F.min(nulls_last("_is_new", "_delivery", *IDS)).alias("least"))
+        .select(*LOGGED_SONG, *(f"least.{name}" for name in [*IDS, "_is_new", "_delivery"]))
         .join(first_listed, LOGGED_SONG)
-        .select(
-            *LOGGED_SONG,
-            "least.song_id",
-            "least.artist_id",
-            F.col("least")[LOAD_ID].alias("delivery"),
-            "first_listed",
-        )
     )

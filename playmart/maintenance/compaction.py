@@ -5,18 +5,20 @@ job takes them for missing.
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from playmart.maintenance.incremental import REFRESHED_DAYS, by_catalog
+from playmart.maintenance.incremental import REFRESHED_DAYS
+from playmart.plans import lineage
 from playmart.session import run_together
 from playmart.tables import (
     ARTISTS,
+    DELIVERIES,
     LOAD_ID,
+    LOADED_CATALOG_FILES,
+    LOADED_FILES,
     SONG_FILLS,
     SONGPLAYS,
     SONGS,
@@ -36,6 +38,12 @@ FOLLOWERS = {
     STAGING_SONGS.name: (SONGS, ARTISTS, SONG_FILLS),
     SONGPLAYS.name: (TIMES,),
 }
+# Records whose loads count only once a staging table has them too.
+RECORDS = {
+    DELIVERIES: STAGING_EVENTS,
+    LOADED_FILES: STAGING_EVENTS,
+    LOADED_CATALOG_FILES: STAGING_SONGS,
+}
 
 
 def compact(
@@ -94,14 +102,13 @@ def merge_small_loads(
 
 
 def _mergeable(warehouse: Warehouse, table: Table) -> list[list[str]]:
-    """Groups of loads that can be merged without changing which catalog a play was looked up in."""
+    """Groups of loads that can be merged without changing what is built from their rows."""
     loads = warehouse.loads(table)
+    if table in RECORDS:
+        return [sorted(set(loads) & set(warehouse.loads(RECORDS[table])))]
     for follower in FOLLOWERS.get(table.name, ()):
         if seen := set(warehouse.loads(follower)):
             loads = [load_id for load_id in loads if load_id in seen]
-    if table.name == STAGING_EVENTS.name:
-        return list(by_catalog(warehouse, loads).values())
-    if table.name == STAGING_SONGS.name:
-        requests_before = partial(bisect_left, warehouse.loads(STAGING_EVENTS))
-        return [list(group) for _, group in groupby(loads, requests_before)]
+    if table.name in (STAGING_EVENTS.name, STAGING_SONGS.name):
+        return lineage.eras(warehouse, table, loads)
     return [loads]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.ordering import nulls_last
-from playmart.maintenance.incremental import request_id
 from playmart.operators.joins import skew_join
+from playmart.plans.deliveries import request_id
 from playmart.plays import LOGGED_SONG, listings, named, plays
 from playmart.scratch import materialize
 from playmart.tables import ID_TEXT, TEXT, TIME, Table

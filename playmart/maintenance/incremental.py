@@ -7,131 +7,110 @@ point it is enough to run them all again.
 """
 
 import math
-from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.functions.text import fingerprint
-from playmart.operators.joins import skew_join
-from playmart.plans import etl, star
-from playmart.plans.staging import append_with_quarantine, stage_catalog
+from playmart.operators.joins import lookup_join
+from playmart.plans import etl, lineage, staging, star
+from playmart.plans.deliveries import request_id
 from playmart.plays import dated, plays
-from playmart.scratch import stored
+from playmart.scratch import Scratch, stored
 from playmart.session import run_together
-from playmart.sources import records as json_records
-from playmart.sources.files import list_files, read_listed_lines
+from playmart.sources.files import contents_of, lines_of
+from playmart.sources.listing import Listing, list_feed
 from playmart.tables import (
-    ARTISTS,
     CATALOG_REJECTS,
+    FULL_BUILDS,
     LOAD_ID,
     LOADED_CATALOG_FILES,
     LOADED_FILES,
-    LOG_REJECTS,
     SONGPLAYS,
-    SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     TEXT,
     TIMES,
-    USERS,
     Table,
 )
-from playmart.warehouse import Warehouse, new_load_id
+from playmart.warehouse import Rewrite, Warehouse, new_load_id
 
 FILES_PER_LOAD = 100_000
 
 REFRESHED_DAYS = Table("refreshed_days", {"day": "DATE"})
+OUTDATED_DAYS = Table("outdated_days", {"day": "DATE"})
 DAILY_TOTALS = Table(
     "daily_totals",
     {"level": TEXT, "plays": "BIGINT", "listeners": "BIGINT", "sessions": "BIGINT", "day": "DATE"},
     partitioned_by=("day",),
 )
 
-_EPOCH_DATE = date(1970, 1, 1)
-
-
-def request_id() -> Column:
-    """Requests that are equal in all columns, nulls included, are one request."""
-    return fingerprint(STAGING_EVENTS.column_names).alias("request_id")
+_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
 
 def stage_new_files(
     warehouse: Warehouse, uri: str, json_paths: Sequence[str], files_per_load: int = FILES_PER_LOAD
 ) -> list[str]:
-    """`stage_new_requests` for a folder of log files, in loads of about `files_per_load` files.
+    """`stage_listed_files` for everything below a folder."""
+    with Scratch(warehouse.spark) as scratch:
+        listing = list_feed(warehouse.spark, uri, scratch)
+        return stage_listed_files(warehouse, listing, json_paths, files_per_load)
+
+
+def stage_listed_files(
+    warehouse: Warehouse,
+    listing: Listing,
+    json_paths: Sequence[str],
+    files_per_load: int = FILES_PER_LOAD,
+    receipts: bool = False,
+) -> list[str]:
+    """`stage_new_requests` for listed log files, in loads of about `files_per_load` files.
 
     Files loaded before are not even opened. Returns the ids of the new loads.
     """
-    listing = list_files(warehouse.spark, uri)
-    with stored(_not_loaded(warehouse, listing, LOADED_FILES, STAGING_EVENTS)) as fresh:
+    load_ids = []
+    with stored(_not_loaded(warehouse, listing.files, LOADED_FILES, STAGING_EVENTS)) as fresh:
         loads = math.ceil(fresh.count() / files_per_load)
-        load = F.pmod(F.xxhash64("file_path"), F.lit(loads))
-        return [
-            _stage_unseen(warehouse, read_listed_lines(fresh.where(load == number)), json_paths)
-            for number in range(loads)
-        ]
-
-
-def stage_new_songs(warehouse: Warehouse, records: DataFrame) -> str:
-    """Stage the records of the catalog files not loaded yet, and return the new load's id."""
-    # An attempt that was stopped before it had staged anything leaves these behind.
-    abandoned = _pending_loads(warehouse, LOADED_CATALOG_FILES, STAGING_SONGS)
-    for table in filter(warehouse.exists, (CATALOG_REJECTS, LOADED_CATALOG_FILES)):
-        warehouse.drop_loads(table, abandoned)
-    load_id = new_load_id()
-    fresh = _not_loaded(warehouse, records, LOADED_CATALOG_FILES, STAGING_SONGS)
-    stage_catalog(warehouse, fresh, load_id)
-    return load_id
+        for number in range(loads):
+            files = fresh.where(F.pmod(F.xxhash64("file_path"), F.lit(loads)) == number)
+            records = lines_of(replace(listing, files=files))
+            load_ids.append(new_load_id())
+            staging.stage_unseen(warehouse, records, json_paths, load_ids[-1], receipts=receipts)
+    return load_ids
 
 
 def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
     """Stage the unseen requests of the log files not loaded yet, and return the new load's id."""
-    fresh = _not_loaded(warehouse, records, LOADED_FILES, STAGING_EVENTS)
-    return _stage_unseen(warehouse, fresh, json_paths)
-
-
-def _stage_unseen(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
-    """Files are recorded last. Until then a retry reads them again, and finds nothing new."""
-    load_id = new_load_id()
-    table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
-    warehouse.create(table, LOG_REJECTS)
-    if warehouse.as_stored(table) != table:
-        raise ValueError("Staging keeps every request with its origin; add files with stage_log")
-    with json_records.parsed_once(json_records.check_log(records, json_paths, table)) as checked:
-        requests = unseen_requests(json_records.good(checked), warehouse.read(table))
-        rejects = (
-            json_records.rejects(checked)
-            .join(warehouse.read(LOG_REJECTS), ["file_path", "line_no", "raw"], "left_anti")
-            .select(*LOG_REJECTS.columns)
-        )
-        warehouse.append_together({table: requests, LOG_REJECTS: rejects}, load_id)
-        warehouse.append(LOADED_FILES, checked.select(*LOADED_FILES.columns).distinct(), load_id)
+    fresh, load_id = _not_loaded(warehouse, records, LOADED_FILES, STAGING_EVENTS), new_load_id()
+    staging.stage_unseen(warehouse, fresh, json_paths, load_id)
     return load_id
 
 
-def unseen_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
-    """The distinct `requests` that `staged` lacks.
+def stage_new_song_files(warehouse: Warehouse, uri: str, has_lines: bool = False) -> str | None:
+    """`stage_new_songs` for a folder, opening only new files. Without any, there is no load."""
+    with Scratch(warehouse.spark) as scratch:
+        listing = list_feed(warehouse.spark, uri, scratch)
+        fresh = _not_loaded(warehouse, listing.files, LOADED_CATALOG_FILES, STAGING_SONGS)
+        listing = replace(listing, files=scratch.store(fresh))
+        if listing.files.isEmpty():
+            return None
+        return _stage_songs(warehouse, lines_of(listing) if has_lines else contents_of(listing))
 
-    Only the staged days on which the requests fall are read, and only fingerprints leave that scan.
-    """
-    day = clock.floor_div("ts", clock.MILLIS_PER_DAY)
-    days = [number for (number,) in requests.select(day).distinct().collect()]
-    known = staged.where(clock.in_periods("ts", days, clock.MILLIS_PER_DAY)).select(request_id())
-    candidates = requests.select(*STAGING_EVENTS.columns).distinct().select("*", request_id())
-    return candidates.join(known.distinct(), "request_id", "left_anti").drop("request_id")
+
+def stage_new_songs(warehouse: Warehouse, records: DataFrame) -> str:
+    """Stage the records of the catalog files not loaded yet, and return the new load's id."""
+    fresh = _not_loaded(warehouse, records, LOADED_CATALOG_FILES, STAGING_SONGS)
+    return _stage_songs(warehouse, fresh)
 
 
 def extend_fact(warehouse: Warehouse) -> list[str]:
     """Append the plays of each staged load that the fact lacks, and return those loads."""
-    pending = _pending_loads(warehouse, STAGING_EVENTS, SONGPLAYS)
-    for load_id in pending:
-        etl.fill_star(warehouse, *_staged_at(warehouse, load_id), load_id, [SONGPLAYS])
-    return pending
+    return _extend(warehouse, STAGING_EVENTS, SONGPLAYS)
 
 
 def extend_star(warehouse: Warehouse) -> list[str]:
@@ -139,20 +118,12 @@ def extend_star(warehouse: Warehouse) -> list[str]:
 
     def extend_fact_and_times() -> list[str]:
         added = extend_fact(warehouse)
-        for load_id in _pending_loads(warehouse, SONGPLAYS, TIMES):
-            warehouse.append(TIMES, star.times(warehouse.read(SONGPLAYS, [load_id])), load_id)
+        _extend(warehouse, SONGPLAYS, TIMES)
         return added
 
-    def extend_dimension(table: Table, source: Table) -> None:
-        warehouse.create(table)
-        for load_id in _pending_loads(warehouse, source, table):
-            staged = warehouse.read(source, [load_id])
-            keyed, keyless = etl.star_rows(table, events=staged, catalog=staged)
-            new_rows = keyed.subtract(warehouse.read(table))
-            append_with_quarantine(warehouse, table, new_rows, table.quarantine(), keyless, load_id)
-
-    sources = {USERS: STAGING_EVENTS, SONGS: STAGING_SONGS, ARTISTS: STAGING_SONGS}
-    dimensions = [partial(extend_dimension, *pair) for pair in sources.items()]
+    dimensions = [
+        partial(_extend, warehouse, source, table) for table, (source, _) in star.DIMENSIONS.items()
+    ]
     return run_together(warehouse.spark, [extend_fact_and_times, *dimensions])[0]
 
 
@@ -187,52 +158,87 @@ def daily_totals(events: DataFrame) -> DataFrame:
 
 
 def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
-    """Rewrite the totals of the days that gained plays since the last refresh, and return those."""
-    if not set(warehouse.loads(REFRESHED_DAYS)) <= set(warehouse.loads(STAGING_EVENTS)):
+    """Rewrite the totals of the days whose plays have changed since the last refresh.
+
+    Returns those days, as far as Python's dates reach.
+    """
+    staged, counted = warehouse.loads(STAGING_EVENTS), set(warehouse.loads(REFRESHED_DAYS))
+    if not counted <= set(staged):
         raise ValueError("The totals count loads that staging no longer holds; drop them first")
-    pending = _pending_loads(warehouse, STAGING_EVENTS, REFRESHED_DAYS)
+    pending = [load_id for load_id in staged if load_id not in counted]
     arrived = plays(dated(warehouse.read_by_load(STAGING_EVENTS, pending)))
     touched = arrived.select(LOAD_ID, clock.day_number().alias("day")).distinct().collect()
-    days = sorted({row.day for row in touched})
+    days = {row.day for row in touched}
+    if outdated := warehouse.loads(OUTDATED_DAYS):
+        names = warehouse.read(OUTDATED_DAYS).selectExpr("unix_date(day)", "string(day)").collect()
+        # These may have no play left, and then nothing would overwrite them.
+        warehouse.drop_partitions(DAILY_TOTALS, {name for _, name in names})
+        days |= {number for number, _ in names}
 
     on_those_days = clock.in_periods("ts", days, clock.MILLIS_PER_DAY)
     totals = daily_totals(warehouse.read(STAGING_EVENTS).where(on_those_days))
     warehouse.overwrite_partitions(DAILY_TOTALS, totals.select(*DAILY_TOTALS.columns))
+    warehouse.drop_loads(OUTDATED_DAYS, outdated)
     for load_id in pending:
         own_days = pa.array([row.day for row in touched if row[LOAD_ID] == load_id], pa.date32())
         record = warehouse.spark.createDataFrame(pa.table({"day": own_days}))
         warehouse.append(REFRESHED_DAYS, record.coalesce(1), load_id)
-    return [_EPOCH_DATE + timedelta(days=number) for number in days]
+    ordinals = (_EPOCH_ORDINAL + number for number in sorted(days))
+    return [date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal()]
+
+
+def outdating_totals(warehouse: Warehouse, requests: DataFrame) -> list[Rewrite]:
+    """A note of the days of changed `requests`, to commit with the change, if totals are kept."""
+    if not warehouse.exists(DAILY_TOTALS):
+        return []
+    load_id = new_load_id()
+    days = plays(dated(requests)).select(clock.day_of(), F.lit(load_id)).distinct()
+    return [Rewrite(OUTDATED_DAYS, [load_id], days)]
+
+
+def refresh_outdated_totals(warehouse: Warehouse) -> None:
+    if warehouse.loads(OUTDATED_DAYS):
+        refresh_daily_totals(warehouse)
 
 
 def drop_daily_totals(warehouse: Warehouse) -> None:
     """Forget the totals, so that the next refresh builds them from all of staging."""
-    warehouse.drop(REFRESHED_DAYS, DAILY_TOTALS)
+    warehouse.drop(REFRESHED_DAYS, OUTDATED_DAYS, DAILY_TOTALS)
 
 
-def by_catalog(warehouse: Warehouse, loads: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
-    """Loads of requests, grouped by the catalog loads that their plays are looked up in."""
-    catalog_loads, groups = warehouse.loads(STAGING_SONGS), {}
-    for load_id in loads:
-        known = tuple(load for load in catalog_loads if load <= load_id)
-        groups.setdefault(known, []).append(load_id)
-    return groups
+def _stage_songs(warehouse: Warehouse, records: DataFrame) -> str:
+    staging.drop_abandoned(warehouse, STAGING_SONGS, [CATALOG_REJECTS, LOADED_CATALOG_FILES])
+    load_id = new_load_id()
+    # Whatever a stop leaves of this load is then known to be abandoned.
+    warehouse.mark(LOADED_CATALOG_FILES, load_id)
+    staging.stage_catalog(warehouse, records, load_id)
+    return load_id
 
 
 def _not_loaded(warehouse: Warehouse, rows: DataFrame, files: Table, staged: Table) -> DataFrame:
     """The rows of new files. A file is new again if it lands again, or if staging was reset."""
     warehouse.create(files)
     loaded = warehouse.read(files, warehouse.loads(staged))
-    return skew_join(rows, loaded, files.column_names, "left_anti")
-
-
-def _staged_at(warehouse: Warehouse, load_id: str) -> tuple[DataFrame, DataFrame]:
-    """A load's requests and the catalog as it was then, which is the same however late one asks."""
-    warehouse.create(STAGING_SONGS)
-    (catalog_loads,) = by_catalog(warehouse, [load_id])
-    return warehouse.read(STAGING_EVENTS, [load_id]), warehouse.read(STAGING_SONGS, catalog_loads)
-
-
-def _pending_loads(warehouse: Warehouse, source: Table, table: Table) -> list[str]:
-    done = set(warehouse.loads(table))
-    return [load_id for load_id in warehouse.loads(source) if load_id not in done]
+    return lookup_join(rows, loaded, files.column_names, "left_anti")
+
+
+def _extend(warehouse: Warehouse, source: Table, table: Table) -> list[str]:
+    """Build a star table from each load of its source that it lacks, and return those loads."""
+    warehouse.create(table)
+    pending, full = lineage.pending_loads(warehouse, source, table), warehouse.loads(FULL_BUILDS)
+    # A run that was stopped is finished as it was begun, which covers all loads before it.
+    for load_id in sorted(set(pending) & set(full)):
+        etl.fill_star_from_staging(warehouse, load_id, [table])
+    for load_id in lineage.pending_loads(warehouse, source, table):
+        rows = warehouse.read(source, [load_id])
+        if table == TIMES:
+            warehouse.append(TIMES, star.times(rows), load_id)
+        elif table == SONGPLAYS:
+            catalog = lineage.as_of(warehouse, STAGING_SONGS, load_id)
+            etl.fill_star(warehouse, rows, catalog, load_id, [SONGPLAYS])
+        else:
+            warehouse.create(table.quarantine())
+            refused = warehouse.read(table.quarantine(), warehouse.loads(table))
+            unknown = star.versions(table, rows).distinct().subtract(warehouse.read(table))
+            warehouse.append_routed(table, unknown.subtract(refused), load_id)
+    return pending

@@ -9,20 +9,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import backfill, compaction, dimensions, facts, incremental, removal
-from playmart.plans import etl, staging, star
+from playmart.functions.text import fingerprint
+from playmart.maintenance import (
+    backfill,
+    columns,
+    compaction,
+    dimensions,
+    facts,
+    incremental,
+    removal,
+    replay,
+)
+from playmart.plans import deliveries, etl, staging, star
 from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.sources.dataset import Dataset
 from playmart.tables import (
     CORE_TABLES,
+    LOAD_ID,
     LOG_REJECTS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAR_TABLES,
+    TIMES,
+    USERS,
     Table,
 )
 from playmart.warehouse import Warehouse, new_load_id
@@ -125,7 +138,7 @@ def retract_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log, take back every file with a bad record, and count what each table loses."""
     data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
     warehouse.append(STAGING_SONGS, data.catalog, load_id)
-    staging.stage_log(warehouse, data.log_records, data.json_paths, load_id, keep_origin=True)
+    staging.stage_log(warehouse, data.log_records, data.json_paths, load_id)
     etl.fill_star_from_staging(warehouse, load_id)
     tables = {table.name: table for table in CORE_TABLES}
     before = _row_counts(warehouse, tables)
@@ -133,6 +146,100 @@ def retract_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _losses(before, _row_counts(warehouse, tables), "rows_removed")
 
 
+def retract_daily_loads(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-03-23"
+) -> DataFrame:
+    """Add the log in two loads, take back every file with a bad record, and add the log again."""
+    data, tables = Dataset(spark, data_dir), [SONGPLAYS, USERS, TIMES]
+    warehouse = _warehouse_with(data, *tables)
+    named = {table.name: table for table in [STAGING_EVENTS, *tables]}
+
+    def add_log(*parts: DataFrame) -> DataFrame:
+        for records in parts:
+            incremental.stage_new_requests(warehouse, records, data.json_paths)
+        incremental.extend_star(warehouse)
+        return _row_counts(warehouse, named)
+
+    before = add_log(*_split_at(data.log_records, cutoff))
+    removal.retract_log_files(warehouse, warehouse.read(LOG_REJECTS))
+    losses = _losses(before, _row_counts(warehouse, named), "rows_removed")
+    return losses.join(add_log(data.log_records).toDF("table_name", "rows_reloaded"), "table_name")
+
+
+def log_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered log files, and tell for each which requests came by no other way."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.append(STAGING_EVENTS, data.events, new_load_id())
+    incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
+    return deliveries.file_provenance(warehouse)
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds, replay the records that can be repaired, and count each table's changes."""
+    data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
+    paths = data.json_paths
+    run_together(
+        spark,
+        [
+            lambda: staging.stage_log(warehouse, data.log_records, paths, load_id),
+            lambda: staging.stage_catalog(warehouse, data.catalog_records, load_id),
+        ],
+    )
+    etl.fill_star_from_staging(warehouse, load_id)
+
+    def snapshot(sign: int) -> DataFrame:
+        tables = {table.name: warehouse.read(table) for table in CORE_TABLES}
+        tables["rejects"] = staging.rejected_records(warehouse)
+        parts = [
+            rows.select(F.lit(name), fingerprint(rows.columns), F.lit(sign))
+            for name, rows in tables.items()
+        ]
+        # A row that counts for nothing, so that empty tables are reported too.
+        parts.append(spark.range(1).select(F.explode(F.lit(list(tables))), F.lit(None), F.lit(0)))
+        return reduce(DataFrame.union, parts).toDF("table_name", "content", "sign")
+
+    before = materialize(snapshot(-1))
+    replay.replay_rejects(warehouse, paths)
+    each_row = before.union(snapshot(1)).groupBy("table_name", "content")
+    counts = each_row.agg(F.expr("count_if(sign < 0) AS copies"), F.sum("sign").alias("gain"))
+    return counts.groupBy("table_name").agg(
+        F.expr("sum(copies) AS rows_before"),
+        F.expr("sum(greatest(gain, 0)) AS rows_added"),
+        F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
+        F.expr("sum(copies + gain) AS rows_after"),
+    )
+
+
+def add_log_column(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "bitrate",
+    sql_type: str = "int",
+    json_path: str = "$['bitRate']",
+    cutoff: str = "2025-03-27",
+) -> DataFrame:
+    """Load the log, adding a column at `cutoff`, and count its values in old and new rows."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+
+    def load(records: DataFrame) -> str:
+        load_id = new_load_id()
+        staged = staging.stage_log(warehouse, records, data.json_paths, load_id)
+        events = warehouse.read(staged, [load_id])
+        etl.fill_star(warehouse, events, data.catalog, load_id, [SONGPLAYS])
+        return load_id
+
+    earlier, later = _split_at(data.log_records, cutoff)
+    load(earlier)
+    columns.add_log_column(warehouse, name, sql_type, json_path)
+    is_new = F.col(LOAD_ID) == load(later)
+    stored = (
+        warehouse.read_by_load(table).select(F.lit(table.name).alias("table_name"), name, LOAD_ID)
+        for table in (STAGING_EVENTS, SONGPLAYS)
+    )
+    by_value = reduce(DataFrame.union, stored).groupBy("table_name", name)
+    return by_value.agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
+
+
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log day by day, compact staging and the fact, and count their rows and files."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -193,6 +300,12 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(facts.WIDE_PLAYS, wide).select(*others, *calendar)
 
 
+def _split_at(records: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The records that landed before a time, and the others."""
+    is_early = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return records.where(is_early), records.where(~is_early)
+
+
 def _row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
     """Each table's rows, counted now and under the given name."""
     counts = [

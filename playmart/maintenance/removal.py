@@ -4,25 +4,27 @@ Each job changes all its tables in one rewrite, so it happens completely or not
 files that held the rows are deleted. After a stop, run it again.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import fingerprint
-from playmart.maintenance.backfill import repaired_catalog
-from playmart.maintenance.incremental import by_catalog
-from playmart.maintenance.rewrites import exchanging, loads_of, without_matches
-from playmart.operators.joins import skew_join
-from playmart.plans import star
+from playmart.maintenance import incremental
+from playmart.maintenance.restatement import restate
+from playmart.maintenance.rewrites import applying, without_matches
+from playmart.operators.joins import COPIES, skew_join
+from playmart.plans import deliveries, lineage, star
 from playmart.scratch import Scratch
 from playmart.session import run_together
 from playmart.tables import (
+    DELIVERIES,
+    FEED_FOLDERS,
     LOAD_ID,
+    LOADED_FILES,
     LOG_REJECTS,
+    RECEIPTS,
     SONGPLAYS,
     STAGING_EVENTS,
-    STAGING_SONGS,
     TIMES,
     USERS,
 )
@@ -35,19 +37,22 @@ USER_IN_LINE = r'"userId":[ "]*(-?[0-9]+)'
 def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
     """Remove all rows of each `userid` in `requests`. Null, repeated and unknown ids do no harm.
 
-    This covers staging, the star, the refused plays and the rejected log lines that name the
-    listener. Each erased play takes one row of the time dimension along. Tables derived from these,
-    such as totals or the streams' results, are not touched and must be rebuilt.
+    This covers staging and the notes on its deliveries, the star, the refused plays, the rejected
+    log lines that name the listener, and the daily totals. Each erased play takes its rows of the
+    time dimension along. Exports and the streams' results are not touched, and must be rebuilt.
     """
-    warehouse.create(SONGPLAYS, LOG_REJECTS)
+    warehouse.create(STAGING_EVENTS, SONGPLAYS, LOG_REJECTS)
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.store(requests.select(F.col("userid").cast("long")).dropna().distinct())
         user_ids = ids.toDF("user_id")
+        theirs = skew_join(warehouse.read(STAGING_EVENTS), ids, ["userid"], "left_semi")
 
         def erased_times() -> Rewrite:
-            played = skew_join(warehouse.read(SONGPLAYS), user_ids, ["user_id"], "left_semi")
-            old = scratch.store(star.times(played))
-            return exchanging(warehouse, scratch, TIMES, old, missing_ok=True)
+            fact = warehouse.read_by_load(SONGPLAYS)
+            times = star.times(skew_join(fact, user_ids, ["user_id"], "left_semi"), LOAD_ID)
+            lost = lineage.in_each_build(warehouse, times, SONGPLAYS, TIMES)
+            lost = lost.withColumn(COPIES, F.lit(-1))
+            return applying(warehouse, scratch, TIMES, lost, missing_ok=True)
 
         def erased_lines() -> Rewrite:
             named = F.explode(F.regexp_extract_all("raw", F.lit(USER_IN_LINE))).alias("userid")
@@ -56,53 +61,37 @@ def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
             lines = skew_join(mentions, as_text, ["userid"], "left_semi").select("raw").distinct()
             return without_matches(warehouse, LOG_REJECTS, scratch.store(lines))
 
+        def erased_notes() -> Rewrite:
+            erased = scratch.store(theirs.select(deliveries.request_id()).distinct())
+            return without_matches(warehouse, DELIVERIES, erased)
+
         by_user = {STAGING_EVENTS: ids} | dict.fromkeys(
             [SONGPLAYS, SONGPLAYS.quarantine(), USERS], user_ids
         )
         changes = [partial(without_matches, warehouse, *pair) for pair in by_user.items()]
-        warehouse.rewrite(*run_together(warehouse.spark, [*changes, erased_times, erased_lines]))
+        warehouse.rewrite(
+            *run_together(warehouse.spark, [*changes, erased_times, erased_lines, erased_notes]),
+            *incremental.outdating_totals(warehouse, theirs),
+        )
+    incremental.refresh_outdated_totals(warehouse)
 
 
 def retract_log_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Leave the warehouse as if no `file_path` in `files` had been loaded. Unknown ones do no harm.
 
-    The deliveries are not read again, so staging must have kept each request's origin, and the star
-    must have been built from each staged load once. The files can be loaded anew afterwards.
+    That holds for any mix of runs, daily loads and streams into staging, without reading a delivery
+    again. A request that a later file repeated stays, now as that file's. The files count as new
+    afterwards, so remove or correct them before the next load.
     """
-    warehouse.create(STAGING_EVENTS, STAGING_SONGS)
-    if "file_path" not in warehouse.declared_columns(STAGING_EVENTS):
-        raise ValueError("Staging does not know which file a request came from; use keep_origin")
+
+    def forgetting_folders() -> Rewrite:
+        warehouse.create(FEED_FOLDERS)
+        nothing = warehouse.read_by_load(FEED_FOLDERS, [])
+        return Rewrite(FEED_FOLDERS, [], nothing, forgotten=warehouse.loads(FEED_FOLDERS))
+
     with Scratch(warehouse.spark) as scratch:
         paths = scratch.store(files.select("file_path").distinct())
-        staged = warehouse.read_by_load(STAGING_EVENTS)
-        retracted = scratch.store(skew_join(staged, paths, ["file_path"], "left_semi"))
-        kept = skew_join(staged, paths, ["file_path"], "left_anti")
-        facts, refused = (scratch.store(rows) for rows in _fact_rows(warehouse, retracted))
-
-        profile = fingerprint(USERS.column_names).alias("profile")
-        gone = scratch.store(star.users(retracted).subtract(star.users(kept)).select(profile))
-
-        def with_profile(users: DataFrame) -> DataFrame:
-            return users.select("*", profile)
-
-        exchange = partial(exchanging, warehouse, scratch)
-        changes = [
-            partial(without_matches, warehouse, STAGING_EVENTS, paths),
-            partial(without_matches, warehouse, LOG_REJECTS, paths),
-            partial(without_matches, warehouse, USERS, gone, with_profile),
-            partial(without_matches, warehouse, USERS.quarantine(), gone, with_profile),
-            partial(exchange, SONGPLAYS, facts),
-            partial(exchange, SONGPLAYS.quarantine(), refused),
-            partial(exchange, TIMES, star.times(facts)),
-        ]
-        warehouse.rewrite(*run_together(warehouse.spark, changes))
-
-
-def _fact_rows(warehouse: Warehouse, requests: DataFrame) -> list[DataFrame]:
-    """The rows that staged requests have in the fact, and in its quarantine."""
-    keyed, keyless = [], []
-    for catalog_loads, loads in (by_catalog(warehouse, loads_of(requests)) or {(): []}).items():
-        own = requests.where(F.col(LOAD_ID).isin(loads))
-        keyed.append(star.songplays(own, repaired_catalog(warehouse, catalog_loads)))
-        keyless.append(star.offered_songplays(own, warehouse.read(STAGING_SONGS, catalog_loads))[1])
-    return [reduce(DataFrame.union, parts) for parts in (keyed, keyless)]
+        by_file = filter(warehouse.exists, [DELIVERIES, LOADED_FILES, LOG_REJECTS, RECEIPTS])
+        records = [partial(without_matches, warehouse, table, paths) for table in by_file]
+        change = deliveries.without_files(warehouse, scratch, paths)
+        restate(warehouse, scratch, change, also=[*records, forgetting_folders])

@@ -1,64 +1,111 @@
-"""Describing changes to stored rows so that only the loads which hold them are rewritten."""
+"""Describing changes to stored rows so that only the files which hold them are rewritten.
 
-from collections.abc import Callable
+A change is a frame of a table's columns, a load id and `COPIES`: how many such rows that load gains
+or, below zero, loses. Stored rows can be equal in all columns, so they come and go by count.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import except_all, skew_join
+from playmart.operators.joins import COPIES, repeated, skew_join
 from playmart.scratch import Scratch
 from playmart.tables import LOAD_ID, Table
 from playmart.warehouse import Rewrite, Warehouse
 
-_ROW_KEY = "_row_key"
+# A change that touches more files than this rewrites their loads as a whole.
+MAX_NAMED_FILES = 50_000
 
+_ROW_KEY, _FILE, _LEFT, _BALANCE = "_row_key", "_file", "_left", "_balance"
 
-def without_matches(
-    warehouse: Warehouse,
-    table: Table,
-    unwanted: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Rewrite:
-    """Remove the rows that equal one of `unwanted` in its columns, which `prepare` may compute."""
-    warehouse.create(table)
-    table, keys = warehouse.as_stored(table), unwanted.columns
-    found = skew_join(prepare(warehouse.read_by_load(table)), unwanted, keys, "left_semi")
-    loads = loads_of(found)
-    kept = skew_join(prepare(warehouse.read_by_load(table, loads)), unwanted, keys, "left_anti")
-    return Rewrite(table, loads, kept.select(*table.columns, LOAD_ID))
 
+def without_matches(warehouse: Warehouse, table: Table, unwanted: DataFrame) -> Rewrite:
+    """Remove the rows that equal one of the stored `unwanted` rows in their columns."""
+    rows, keys = _with_files(warehouse, table), unwanted.columns
+    table = warehouse.as_stored(table)
+    loads, files = _places(skew_join(rows, unwanted, keys, "left_semi"))
+    touched = rows.where(_lies_in(warehouse, table, loads, files))
+    kept = skew_join(touched, unwanted, keys, "left_anti")
+    return Rewrite(table, loads, kept.select(*table.columns, LOAD_ID), files=files)
 
-def exchanging(
+
+def applying(
     warehouse: Warehouse,
     scratch: Scratch,
     table: Table,
-    old: DataFrame,
-    new: DataFrame | None = None,
+    change: DataFrame,
     missing_ok: bool = False,
 ) -> Rewrite:
-    """Remove one equal stored row for each row of `old`, and add the rows of `new`.
+    """Carry out a change. It is an error if the table lacks rows to remove, unless `missing_ok`."""
+    rows, copies = _with_files(warehouse, table), F.col(COPIES)
+    table = warehouse.as_stored(table)
+    columns, types = [*table.columns, LOAD_ID], dict(rows.dtypes)
+    net = change.groupBy(*(F.col(name).cast(types[name]).alias(name) for name in columns))
+    net = scratch.store(net.agg(F.sum(copies).alias(COPIES)).where(copies != 0))
+    directions = net.select(LOAD_ID, copies > 0).distinct().collect()
+    gaining = [load_id for load_id, gains in directions if gains]
+    if len(gaining) == len(directions):
+        return Rewrite(table, gaining, repeated(net), files=[])
+
+    lost, row_key = net.where(copies < 0), F.xxhash64(*table.columns).alias(_ROW_KEY)
 
-    Stored rows can be equal in all columns, so they are exchanged by count. Only those that share a
-    key with `old` are compared, and what is left of them goes to the last of their loads.
+    def matching(some: DataFrame, how: str) -> DataFrame:
+        return skew_join(some.select("*", row_key), lost.select(row_key), [_ROW_KEY], how)
+
+    held = matching(rows, "left_semi").groupBy(*columns, _FILE).agg(F.count("*").alias(COPIES))
+    held = scratch.store(_with_copies_left(held, lost, table))
+    if not missing_ok and not held.where(F.col(_BALANCE) < 0).isEmpty():
+        raise ValueError(f"{table.name} lacks rows that staging says it has")
+    loads, files = _places(held.where(F.col(_LEFT) < copies), gaining)
+    is_touched = _lies_in(warehouse, table, loads, files)
+    counted = held.where(is_touched).select(*columns, F.col(_LEFT).alias(COPIES))
+    others = matching(rows.where(is_touched), "left_anti").select(*columns)
+    return Rewrite(table, loads, others.union(repeated(counted.union(net))), files=files)
+
+
+def rows_after(warehouse: Warehouse, rewrite: Rewrite) -> DataFrame:
+    """The table with its load ids, as a rewrite that is yet to be committed will leave it."""
+    is_touched = _lies_in(warehouse, rewrite.table, rewrite.loads, rewrite.files)
+    return _with_files(warehouse, rewrite.table).where(~is_touched).drop(_FILE).union(rewrite.rows)
+
+
+def _with_copies_left(held: DataFrame, lost: DataFrame, table: Table) -> DataFrame:
+    """How many of the copies `held` by each file are left, and each row's overall balance.
+
+    A loss is taken from its own load, else from the next ones, which is where compaction moves
+    rows, and else from those before. Both sides are counts, so no window is larger than the number
+    of files.
     """
+    each_row = Window.partitionBy(*table.columns)
+    so_far = each_row.orderBy(LOAD_ID, _FILE)
+    entries = held.unionByName(lost, allowMissingColumns=True).withColumns(
+        {_BALANCE: F.sum(COPIES).over(each_row), _LEFT: F.sum(COPIES).over(so_far)}
+    )
+    left_so_far = F.greatest(F.least(F.max(_LEFT).over(so_far), F.col(_BALANCE)), F.lit(0))
+    entries = entries.withColumn(_LEFT, left_so_far)
+    return entries.withColumn(_LEFT, F.col(_LEFT) - F.lag(_LEFT, default=0).over(so_far))
+
+
+def _with_files(warehouse: Warehouse, table: Table) -> DataFrame:
     warehouse.create(table)
-    old = old.select(*table.columns)
-    row_key = F.xxhash64(*([table.key] if table.key else table.columns)).alias(_ROW_KEY)
-    keys = scratch.store(old.select(row_key).distinct())
+    return warehouse.read_by_load(table).withColumn(_FILE, F.col("_metadata.file_name"))
 
-    def matching(rows: DataFrame, how: str) -> DataFrame:
-        return skew_join(rows.select("*", row_key), keys, [_ROW_KEY], how).drop(_ROW_KEY)
 
-    touched = scratch.store(matching(warehouse.read_by_load(table), "left_semi"))
-    loads, touched = loads_of(touched), touched.drop(LOAD_ID)
-    if not missing_ok and not except_all(old, touched).isEmpty():
-        raise ValueError(f"{table.name} lacks rows that staging says it has")
-    rest = except_all(touched, old)
-    rest = rest if new is None else rest.unionByName(new)
-    untouched = matching(warehouse.read_by_load(table, loads), "left_anti")
-    rest = rest.withColumn(LOAD_ID, F.lit(max(loads, default="")))
-    return Rewrite(table, loads, untouched.unionByName(rest))
+def _places(rows: DataFrame, more_loads: Iterable[str] = ()) -> tuple[list[str], list[str] | None]:
+    """The loads that hold `rows`, and the names of their files unless those are too many."""
+    places = rows.select(LOAD_ID, _FILE).distinct().take(MAX_NAMED_FILES + 1)
+    files = sorted({name for _, name in places})
+    if len(places) > MAX_NAMED_FILES:
+        places, files = rows.select(LOAD_ID).distinct().collect(), None
+    return sorted({*(place[0] for place in places), *more_loads}), files
 
 
-def loads_of(rows: DataFrame) -> list[str]:
-    return sorted(load_id for (load_id,) in rows.select(LOAD_ID).distinct().collect())
+def _lies_in(
+    warehouse: Warehouse, table: Table, loads: Iterable[str], files: Iterable[str] | None
+) -> Column:
+    in_loads = warehouse.in_loads(table, loads)
+    if files is None:
+        return in_loads
+    names = "', r'".join(files)
+    return in_loads & F.expr(f"{_FILE} IN (r'{names}')")

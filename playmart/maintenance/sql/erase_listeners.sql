@@ -7,7 +7,8 @@ WITH asked AS (
 ), stored AS (
     SELECT 'staging_events' AS table_name, is_erased FROM all_events
     UNION ALL
-    SELECT unnest(CASE WHEN abs(ts) <= 9e15 AND sessionid IS NOT NULL THEN ['songplays', 'time']
+    SELECT unnest(CASE WHEN abs(ts) <= 9223372036854999 AND sessionid IS NOT NULL
+                       THEN ['songplays', 'time']
                        ELSE ['refused_plays'] END), is_erased
     FROM all_events LEFT JOIN staging_songs ON song = title AND artist = artist_name
     WHERE page = 'NextSong'

@@ -8,7 +8,7 @@ WITH all_songs AS (
 ), added AS (
     SELECT unnest(['songplays', 'time']) AS table_name, count(*) AS rows_added
     FROM new_plays LEFT JOIN all_songs ON song = title AND artist = artist_name
-    WHERE abs(ts) <= 9e15 AND sessionid IS NOT NULL
+    WHERE abs(ts) <= 9223372036854999 AND sessionid IS NOT NULL
     UNION ALL
     SELECT 'users', count(userid) FROM (
         SELECT userid, firstname, lastname, gender, level FROM new_plays

@@ -6,7 +6,7 @@ WITH loaded AS (
     UNION ALL
     SELECT unnest(['songplays', 'time']), is_removed
     FROM loaded LEFT JOIN staging_songs ON song = title AND artist = artist_name
-    WHERE page = 'NextSong' AND abs(ts) <= 9e15 AND sessionid IS NOT NULL
+    WHERE page = 'NextSong' AND abs(ts) <= 9223372036854999 AND sessionid IS NOT NULL
     UNION ALL
     SELECT 'users', bool_and(is_removed) FROM loaded
     WHERE page = 'NextSong' AND userid IS NOT NULL

@@ -1,4 +1,4 @@
-"""Joining and subtracting tables in which a few keys or rows make up much of the data."""
+"""Joins in which a few keys make up much of the data, or few rows of one side are wanted."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,6 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.bloom import may_be_among
+from playmart.scratch import stored
+
+COPIES = "_copies"
 SAMPLE_FRACTION = 0.02
 COPIES_PER_CHUNK = 100_000
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -47,6 +51,23 @@ def skew_join(
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def lookup_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`skew_join` against a table that may be far larger than the rows looked up in it.
+
+    If `right` is too large to broadcast and outweighs the keys of `left`, a Bloom filter of those
+    keys drops its other rows in the scan, so that they are never shuffled. The filter and the hot
+    keys come from one pass over `left`.
+    """
+    keys = left.select(*on)
+    if fits_broadcast(right) or _estimated_bytes(keys) > _estimated_bytes(right):
+        return skew_join(left, right, on, how)
+    with stored(keys) as asked:
+        wanted, hot = right.where(may_be_among(asked, on)), hot_keys(asked, on)
+    return skew_join(left, wanted, on, how, hot=hot)
+
+
 def keys_to_spread(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The `hot_keys` of `left`, or none if Spark will broadcast `right`."""
     return {} if fits_broadcast(right) else hot_keys(left, on)
@@ -54,9 +75,7 @@ def keys_to_spread(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -81,25 +100,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in tasks.items() if count > 1}
 
 
-def except_all(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows of `rows.exceptAll(others)`, without writing out all copies of one in one task."""
-    columns, copies = rows.columns, F.col("_copies")
-    left_over = (
-        rows.withColumn("_copies", F.lit(1))
-        .union(others.withColumn("_copies", F.lit(-1)))
-        .groupBy(*columns)
-        .agg(F.sum(copies).alias("_copies"))
-        .where(copies > 0)
-    )
+def repeated(rows: DataFrame) -> DataFrame:
+    """Each of the stored `rows` as often as its `COPIES` say. Many copies are split among tasks."""
+    copies = F.col(COPIES)
     starts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))
-    chunk_size = F.least(copies - F.col("_start"), F.lit(COPIES_PER_CHUNK))
-    return (
-        left_over.withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(rows), *columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*columns)
+    chunks = (
+        rows.where(copies > COPIES_PER_CHUNK)
+        .withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows), *rows.columns, "_start")
+        .withColumn(COPIES, F.least(copies - F.col("_start"), F.lit(COPIES_PER_CHUNK)))
+        .drop("_start")
     )
+    few = rows.where(copies.between(1, COPIES_PER_CHUNK)).union(chunks)
+    return few.withColumn(COPIES, F.explode(F.sequence(F.lit(1), copies))).drop(COPIES)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,21 +11,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.plans import report, runs, staging, star
+from playmart.plans import lineage, report, runs, staging, star
 from playmart.session import run_together
 from playmart.sources.files import read_json_files, read_json_lines
 from playmart.sources.records import split_paths
 from playmart.tables import (
-    ARTISTS,
     BOOKKEEPING_TABLES,
     CORE_TABLES,
+    FULL_BUILDS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     STAR_TABLES,
     TIMES,
-    USERS,
     Table,
 )
 from playmart.warehouse import Warehouse
@@ -46,14 +46,12 @@ def run_etl(
     load_id: str | None = None,
     strict: bool = False,
     catalog_has_lines: bool = False,
-    keep_origin: bool = False,
 ) -> DataFrame:
     """Run the whole job, and return the report followed by the size of each table.
 
     `log_uri` holds JSON Lines files. `catalog_uri` holds one JSON object per file, or JSON Lines if
     `catalog_has_lines`. Bad records and rows with a null key are set aside. With `strict`, tables
-    are written one by one instead, and the first such record or row stops the job. With
-    `keep_origin`, staged requests remember their file, so that it can be retracted later.
+    are written one by one instead, and the first such record or row stops the job.
     """
     split_paths(STAGING_EVENTS, json_paths)
     spark = warehouse.spark
@@ -62,15 +60,11 @@ def run_etl(
 
     def stage_log() -> None:
         records = read_json_lines(spark, log_uri)
-        staging.stage_log(
-            warehouse, records, json_paths, load_id, strict=strict, keep_origin=keep_origin
-        )
+        staging.stage_log(warehouse, records, json_paths, load_id, strict=strict)
 
     def stage_catalog() -> None:
         staging.stage_catalog(warehouse, read_catalog(spark, catalog_uri), load_id, strict=strict)
 
-    if keep_origin:
-        _keep_origins(warehouse)
     warehouse.create(*CORE_TABLES)
     if strict:
         stage_log()
@@ -108,10 +102,17 @@ def load_typed_rows(
 
 
 def fill_star_from_staging(
-    warehouse: Warehouse, load_id: str, *, strict: bool = False, in_order: bool = False
+    warehouse: Warehouse,
+    load_id: str,
+    tables: Iterable[Table] = STAR_TABLES,
+    *,
+    strict: bool = False,
+    in_order: bool = False,
 ) -> None:
-    events, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
-    fill_star(warehouse, events, catalog, load_id, strict=strict, in_order=in_order)
+    """`fill_star` from everything staged up to the load, which is marked as a full build."""
+    warehouse.mark(FULL_BUILDS, load_id)
+    staged = [lineage.as_of(warehouse, table, load_id) for table in STAGING_TABLES]
+    fill_star(warehouse, *staged, load_id, tables, strict=strict, in_order=in_order)
 
 
 def fill_star(
@@ -126,46 +127,51 @@ def fill_star(
 ) -> None:
     """Append one load to each of the star `tables` that lacks it.
 
-    Rows with a null key go to the table's quarantine, or with `strict` raise `NullKeyError`. Tables
-    are written side by side unless `in_order`. The time dimension comes last, from the stored fact.
+    Rows with a null key go to the table's quarantine in the same pass, or with `strict` raise
+    `NullKeyError`. Tables are written side by side unless `in_order`. The time dimension follows
+    the fact, and is made from all that the fact holds by then.
     """
 
     def fill(table: Table) -> None:
-        targets = [table] if strict else [table, table.quarantine()]
-        if all(load_id in warehouse.loads(target) for target in targets):
+        if load_id in warehouse.loads(table):
+            return
+        if table == TIMES:
+            fact = lineage.as_of(warehouse, SONGPLAYS, load_id)
+            warehouse.append(TIMES, star.times(fact), load_id)
             return
-        keyed, keyless = star_rows(table, events, catalog)
+        stored = warehouse.as_stored(table)
+        added = [name for name in stored.columns if name not in table.columns]
+        rows = offered_rows(table, events, catalog, added)
         if strict:
-            warehouse.append(table, keyless.select(*table.columns).union(keyed), load_id)
+            warehouse.append(stored, rows.select(*stored.columns), load_id)
         else:
-            staging.append_with_quarantine(
-                warehouse, table, keyed, table.quarantine(), keyless, load_id
-            )
+            warehouse.append_routed(table, rows, load_id)
+
+    def fill_in_turn(*chain: Table) -> None:
+        for table in chain:
+            fill(table)
 
-    tables = list(tables)
-    steps = [partial(fill, table) for table in tables if table != TIMES]
+    tables = sorted(tables, key=STAR_TABLES.index)
     if in_order:
-        for step in steps:
-            step()
+        fill_in_turn(*tables)
     else:
-        run_together(warehouse.spark, steps)
-    if TIMES in tables:
-        warehouse.append(TIMES, star.times(warehouse.read(SONGPLAYS)), load_id)
+        chains = [[table] for table in tables if table in star.DIMENSIONS]
+        chains.insert(0, [table for table in tables if table not in star.DIMENSIONS])
+        run_together(warehouse.spark, [partial(fill_in_turn, *chain) for chain in chains])
 
 
-def star_rows(
-    table: Table, events: DataFrame | None, catalog: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that staging yields for a star table: those with a key, and those without."""
+def offered_rows(
+    table: Table, events: DataFrame | None, catalog: DataFrame | None, added: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that staging yields for a star table, also those with a null key.
+
+    Fact rows take the `added` columns from their request, or null if the requests lack them.
+    """
     if table == SONGPLAYS:
-        return star.offered_songplays(events, catalog)
-    build, source = {
-        USERS: (star.users, events),
-        SONGS: (star.songs, catalog),
-        ARTISTS: (star.artists, catalog),
-    }[table]
-    rows, key = build(source), F.col(table.key)
-    return rows.where(key.isNotNull()), rows.where(key.isNull())
+        lacking = {name: F.lit(None) for name in added if name not in events.columns}
+        return star.offered_songplays(events.withColumns(lacking), catalog, added)
+    source, _ = star.DIMENSIONS[table]
+    return star.versions(table, events if source == STAGING_EVENTS else catalog).distinct()
 
 
 def stored_report(warehouse: Warehouse) -> DataFrame:
@@ -195,10 +201,3 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
             parts.append(refused.agg(name, F.lit(0), F.lit(0), F.count("*")))
     measures = [F.sum(column).alias(column) for column in parts[0].columns[1:]]
     return reduce(DataFrame.union, parts).groupBy("table_name").agg(*measures)
-
-
-def _keep_origins(warehouse: Warehouse) -> None:
-    """Declare staging with its origin columns, which only an empty table can still be given."""
-    if not warehouse.loads(STAGING_EVENTS):
-        warehouse.drop(STAGING_EVENTS)
-    warehouse.create(STAGING_EVENTS.with_origin())

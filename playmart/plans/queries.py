@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions import clock
 from playmart.plans import etl, report, staging, star
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
@@ -96,8 +97,8 @@ def strict_etl_status(spark: SparkSession, data_dir: str) -> DataFrame:
             status = "committed"
         tallies = warehouse.read(table).select(F.lit(True).alias("is_stored"))
         if table not in (*STAGING_TABLES, TIMES):
-            _, keyless = etl.star_rows(table, data.events, data.catalog)
-            tallies = tallies.union(keyless.select(F.lit(False)))
+            offered = etl.offered_rows(table, data.events, data.catalog)
+            tallies = tallies.union(offered.where(F.isnull(table.key)).select(F.lit(False)))
         return tallies.agg(
             F.lit(step_no).alias("step_no"),
             F.lit(table.name).alias("table_name"),
@@ -166,13 +167,13 @@ def most_played_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest hour of the day."""
-    return report.peak_hour(report.hour_tallies(*_staged(spark, data_dir)))
+    """The busiest hour of the day, by the fact's start times."""
+    return report.peak_hour(report.hour_tallies(*_staged(spark, data_dir), clock.start_hour()))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour of the day, busiest first."""
-    return report.plays_by_hour(report.hour_tallies(*_staged(spark, data_dir)))
+    return report.plays_by_hour(report.hour_tallies(*_staged(spark, data_dir), clock.hour_of_day()))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:

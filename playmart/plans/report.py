@@ -36,7 +36,7 @@ def stored_tallies(fact: DataFrame, refused: DataFrame | None = None) -> DataFra
     )
     if refused is not None:
         undated = refused.dropna(subset=["ts", "session_id"])
-        tallies = tallies.union(undated.select(*shared, clock.hour_of_day(), clock.whole_seconds()))
+        tallies = tallies.union(undated.select(*shared, clock.start_hour(), clock.whole_seconds()))
     return tallies.withColumn("fact_rows", F.lit(1))
 
 
@@ -46,24 +46,27 @@ def song_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.select("song_id", (F.col("plays") * F.col("matches")).alias("fact_rows"))
 
 
-def hour_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Tallies by `hour`. Counting first leaves at most 24 rows of any song to join."""
-    counts = plays(events).groupBy(*LOGGED_SONG, clock.hour_of_day().alias("hour")).count()
-    matched = counts.join(_listed_repeatedly(catalog), LOGGED_SONG, "left")
+def hour_tallies(events: DataFrame, catalog: DataFrame, hour: Column) -> DataFrame:
+    """Tallies by the given `hour` of a request.
+
+    While the songs that are listed repeatedly can be broadcast, plays are summed in the task that
+    scans them, which shuffles 24 rows at most. Beyond that they are counted before the join, which
+    leaves at most 24 rows of any song.
+    """
+    repeated = _listed_repeatedly(catalog)
+    played = plays(events).select(*LOGGED_SONG, hour.alias("hour"))
+    if fits_broadcast(repeated):
+        counts = played.withColumn("count", F.lit(1))
+    else:
+        counts = played.groupBy(*played.columns).count()
+    matched = counts.join(repeated, LOGGED_SONG, "left")
     return matched.select("hour", (F.col("count") * _rows_per_play()).alias("fact_rows"))
 
 
 def listener_tallies(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A tally per play, for the questions about listeners and their sessions.
-
-    Only songs that are listed repeatedly change a count. They are few, so with their size known,
-    they can be broadcast long after the catalog cannot.
-    """
-    repeated = _listed_repeatedly(catalog)
-    repeated = repeated if fits_broadcast(repeated) else materialize(repeated)
-    return skew_join(session_tallies(events), repeated, LOGGED_SONG, "left").withColumn(
-        "fact_rows", _rows_per_play()
-    )
+    """A tally per play, for the questions about listeners and their sessions."""
+    matched = skew_join(session_tallies(events), _listed_repeatedly(catalog), LOGGED_SONG, "left")
+    return matched.withColumn("fact_rows", _rows_per_play())
 
 
 def session_tallies(events: DataFrame) -> DataFrame:
@@ -185,7 +188,12 @@ def _hourly_totals(tallies: DataFrame) -> DataFrame:
 
 
 def _listed_repeatedly(catalog: DataFrame) -> DataFrame:
-    return listing_counts(catalog).where(F.col("matches") > 1)
+    """The only songs that change a count of plays.
+
+    They are few, so with their size known, they can be broadcast long after the catalog cannot.
+    """
+    repeated = listing_counts(catalog).where(F.col("matches") > 1)
+    return repeated if fits_broadcast(repeated) else materialize(repeated)
 
 
 def _rows_per_play() -> Column:

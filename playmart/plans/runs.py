@@ -21,6 +21,7 @@ def begin_attempt(
     """Record an attempt and return its run's load id: that of the unfinished run, or a new one.
 
     With `resume_only`, None is returned instead of a new id. A given `load_id` is always used.
+    Runs build on the loads whose ids sort before theirs, so a new id must sort last.
     """
     last = _last_attempt(warehouse)
     if load_id is None:
@@ -28,6 +29,8 @@ def begin_attempt(
         if load_id is None and resume_only:
             return None
         load_id = load_id or new_load_id()
+    if last and load_id < last.run_id and load_id not in warehouse.loads(CORE_TABLES[0]):
+        raise ValueError(f"The load id {load_id} must sort after the last run's, {last.run_id}")
     record = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(load_id).alias("run_id"),
         F.lit(last.attempt + 1 if last and last.run_id == load_id else 1).alias("attempt"),

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.plans import deliveries
 from playmart.scratch import materialize
 from playmart.sources import records as json_records
 from playmart.tables import (
     CATALOG_REJECTS,
+    DEDUPLICATED_LOADS,
+    DELIVERIES,
     LOADED_CATALOG_FILES,
+    LOADED_FILES,
     LOG_REJECTS,
+    RECEIPTS,
     STAGING_EVENTS,
     STAGING_SONGS,
     Table,
@@ -23,6 +28,15 @@ class BadRecordError(ValueError):
     """A strict load met a record that it cannot load, and stored nothing."""
 
 
+def log_format(warehouse: Warehouse, json_paths: Sequence[str]) -> tuple[Table, list[str]]:
+    """The columns that a log record fills and their paths: the declared ones, then those added."""
+    json_records.split_paths(STAGING_EVENTS, json_paths)
+    added = warehouse.added_columns()
+    table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
+    table = table.with_columns({column.name: column.sql_type for column in added})
+    return table, [*json_paths, *(column.json_path for column in added)]
+
+
 def stage_log(
     warehouse: Warehouse,
     records: DataFrame,
@@ -32,18 +46,60 @@ def stage_log(
     strict: bool = False,
     keep_origin: bool = False,
 ) -> Table:
-    """Append the good activity records to staging and set the bad ones aside.
+    """Append the good activity records to staging, note their files, and set the bad ones aside.
 
-    With `strict`, one bad record fails the whole load. With `keep_origin`, the staging table, which
-    is returned, also holds each row's file and line.
+    With `strict`, one bad record fails the whole load. With `keep_origin`, a new staging table also
+    shows each row's file and line. The table is returned. Its rows commit last, so a load that
+    staging holds is complete.
     """
-    table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
-    checked = json_records.check_log(records, json_paths, table)
-    table = table.with_origin() if keep_origin else table
-    _stage(warehouse, checked, table, LOG_REJECTS, load_id, strict)
+    table = warehouse.as_stored(STAGING_EVENTS.with_origin() if keep_origin else STAGING_EVENTS)
+    if load_id in warehouse.loads(table):
+        return table
+    checked = json_records.check_records(records, *log_format(warehouse, json_paths))
+    with json_records.parsed_once(checked) as parsed:
+        good = json_records.good(parsed)
+        first = _paperwork(parsed, LOADED_FILES, LOG_REJECTS, strict)
+        if not table.has_origin:
+            first[DELIVERIES] = deliveries.notes(good, table, F.lit(load_id))
+        warehouse.append_last(table, good.select(*table.columns), load_id, first)
     return table
 
 
+def stage_unseen(
+    warehouse: Warehouse,
+    records: DataFrame,
+    json_paths: Sequence[str],
+    load_id: str,
+    *,
+    receipts: bool = False,
+) -> None:
+    """Like `stage_log`, for only the requests and the bad records that the warehouse lacks.
+
+    With `receipts`, what became of each line is recorded too. After a stop, the next load of this
+    kind clears away what is left, whatever its id.
+    """
+    table, staged = warehouse.as_stored(STAGING_EVENTS), warehouse.loads(STAGING_EVENTS)
+    if load_id in staged:
+        return
+    checked = json_records.check_records(records, *log_format(warehouse, json_paths))
+    written_first = [RECEIPTS, LOG_REJECTS, LOADED_FILES, DELIVERIES, DEDUPLICATED_LOADS]
+    drop_abandoned(warehouse, table, written_first)
+    warehouse.create(table, LOG_REJECTS)
+    warehouse.mark(DEDUPLICATED_LOADS, load_id)
+    with json_records.parsed_once(checked) as parsed:
+        good = json_records.good(parsed)
+        first = _paperwork(parsed, LOADED_FILES, LOG_REJECTS)
+        known, place = warehouse.read(LOG_REJECTS, staged), ["file_path", "line_no", "raw"]
+        new_rejects = first[LOG_REJECTS].join(known, place, "left_anti")
+        first[LOG_REJECTS] = new_rejects.select(*LOG_REJECTS.columns)
+        first[DELIVERIES] = deliveries.notes(good, table, F.lit(load_id))
+        if receipts:
+            id_if_good = F.when(F.col("verdict") == json_records.GOOD, deliveries.request_id())
+            first[RECEIPTS] = parsed.withColumn("request_id", id_if_good).select(*RECEIPTS.columns)
+        unseen = deliveries.unseen_requests(good, warehouse.read(table), table)
+        warehouse.append_last(table, unseen, load_id, first)
+
+
 def stage_catalog(
     warehouse: Warehouse,
     records: DataFrame,
@@ -52,17 +108,25 @@ def stage_catalog(
     strict: bool = False,
     keep_origin: bool = False,
 ) -> Table:
-    """Append the good catalog records to staging, with the options of `stage_log`.
-
-    The load also records which files it read.
-    """
-    table = STAGING_SONGS.with_decimal_places(warehouse.decimal_places)
-    checked = json_records.check_catalog(records, table)
-    table = table.with_origin() if keep_origin else table
-    _stage(warehouse, checked, table, CATALOG_REJECTS, load_id, strict, LOADED_CATALOG_FILES)
+    """Append the good catalog records to staging, as `stage_log` does for the log."""
+    declared = STAGING_SONGS.with_decimal_places(warehouse.decimal_places)
+    table = warehouse.as_stored(declared.with_origin() if keep_origin else declared)
+    if load_id in warehouse.loads(table):
+        return table
+    with json_records.parsed_once(json_records.check_catalog(records, declared)) as parsed:
+        good = json_records.good(parsed).select(*table.columns)
+        first = _paperwork(parsed, LOADED_CATALOG_FILES, CATALOG_REJECTS, strict)
+        warehouse.append_last(table, good, load_id, first)
     return table
 
 
+def drop_abandoned(warehouse: Warehouse, staging: Table, tables: Sequence[Table]) -> None:
+    """Drop from `tables` the loads that the last of them has, but that never reached staging."""
+    if abandoned := sorted(set(warehouse.loads(tables[-1])) - set(warehouse.loads(staging))):
+        for table in filter(warehouse.exists, tables):
+            warehouse.drop_loads(table, abandoned)
+
+
 def stage_clean_log_files(
     warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str], load_id: str
 ) -> DataFrame:
@@ -99,44 +163,15 @@ def rejected_records(warehouse: Warehouse) -> DataFrame:
     return log.union(catalog)
 
 
-def append_with_quarantine(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    quarantine: Table,
-    refused: DataFrame,
-    load_id: str,
-) -> None:
-    """Append `rows` to a table and `refused` to its quarantine, as one load of each."""
-    if load_id not in warehouse.loads(table) and load_id in warehouse.loads(quarantine):
-        # Left by a stopped attempt, or from before the table was reset.
-        warehouse.drop_loads(quarantine, [load_id])
-    warehouse.append_together({table: rows, quarantine: refused}, load_id)
-
-
-def _stage(
-    warehouse: Warehouse,
-    checked: DataFrame,
-    table: Table,
-    quarantine: Table,
-    load_id: str,
-    strict: bool,
-    files: Table | None = None,
-) -> None:
-    """The staged rows commit last, so a load that staging holds is complete."""
-    if load_id in warehouse.loads(table):
-        return
-    with json_records.parsed_once(checked) as parsed:
-        rejects = json_records.rejects(parsed)
-        if strict and (bad := rejects.orderBy("file_path", "line_no").first()):
-            where = f" in {bad.column_name}" if bad.column_name else ""
-            raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
-        steps = {files: parsed.select(*files.columns).distinct()} if files else {}
-        if not strict:
-            steps[quarantine] = rejects
-        steps[table] = json_records.good(parsed).select(*table.columns)
-        for target, rows in steps.items():
-            if load_id in warehouse.loads(target):
-                # Left by a stopped attempt, or from before the table was reset.
-                warehouse.drop_loads(target, [load_id])
-            warehouse.append(target, rows, load_id)
+def _paperwork(
+    parsed: DataFrame, files: Table, quarantine: Table, strict: bool = False
+) -> dict[Table, DataFrame]:
+    """The files that a load read and the records that it refuses, by the table that takes them."""
+    paperwork = {files: parsed.select(*files.columns).distinct()}
+    rejects = json_records.rejects(parsed)
+    if not strict:
+        paperwork[quarantine] = rejects
+    elif bad := rejects.orderBy("file_path", "line_no").first():
+        where = f" in {bad.column_name}" if bad.column_name else ""
+        raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
+    return paperwork

@@ -5,34 +5,43 @@ rows, and dimensions are distinct by row, not by key. `playmart.quality` measure
 `playmart.maintenance` builds variants whose keys are unique.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import keys_to_spread, skew_join
+from playmart.operators.joins import lookup_join
 from playmart.plays import LOGGED_SONG, listings, play_requests
-from playmart.tables import SONGPLAYS, Table
+from playmart.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, Table
+
+# The staging table that each dimension is drawn from, and its columns that fill the dimension's.
+DIMENSIONS = {
+    USERS: (STAGING_EVENTS, ["userid", "firstname", "lastname", "gender", "level"]),
+    SONGS: (STAGING_SONGS, ["song_id", "title", "artist_id", "year", "duration"]),
+    ARTISTS: (
+        STAGING_SONGS,
+        ["artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"],
+    ),
+}
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play and matching catalog row, or one with null ids if nothing matches."""
-    return offered_songplays(events, catalog)[0]
+    return offered_songplays(events.where(has_fact_key()), catalog).select(*SONGPLAYS.columns)
 
 
-def offered_songplays(events: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`songplays`, and the rows of requests that lack a usable time or session to make a key from.
+def offered_songplays(
+    events: DataFrame, catalog: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """`songplays` with the `ts` and the `carried` columns of their requests.
 
-    The two share one search for hot songs, and their filters both reach the scan.
+    Requests that lack a usable time or session are among them, with a null key. A small load brings
+    only those rows of a large catalog to the join that it can match.
     """
-    requests = play_requests(events)
     ids = listings(catalog).select(*LOGGED_SONG, "song_id", "artist_id")
-    hot = keys_to_spread(requests, ids, LOGGED_SONG)
-
-    def rows(condition: Column, table: Table) -> DataFrame:
-        matched = skew_join(requests.where(condition), ids, LOGGED_SONG, "left", hot=hot)
-        return with_fact_columns(matched).select(*table.columns)
-
-    return rows(has_fact_key(), SONGPLAYS), rows(~has_fact_key(), SONGPLAYS.quarantine())
+    matched = lookup_join(play_requests(events), ids, LOGGED_SONG, "left")
+    return with_fact_columns(matched).select(*SONGPLAYS.quarantine().columns, *carried)
 
 
 def with_fact_columns(requests: DataFrame) -> DataFrame:
@@ -47,34 +56,27 @@ def with_fact_columns(requests: DataFrame) -> DataFrame:
 
 def users(events: DataFrame) -> DataFrame:
     """Each profile seen on a song request. A listener who changed level or name has several."""
-    profiles = play_requests(events).select(
-        F.col("userid").alias("user_id"),
-        F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"),
-        "gender",
-        "level",
-    )
-    return profiles.distinct()
+    return versions(USERS, events).distinct()
 
 
 def songs(catalog: DataFrame) -> DataFrame:
     """Each version of a song that the catalog holds."""
-    return catalog.select("song_id", "title", "artist_id", "year", "duration").distinct()
+    return versions(SONGS, catalog).distinct()
 
 
 def artists(catalog: DataFrame) -> DataFrame:
     """Each version of an artist that the catalog holds."""
-    versions = catalog.select(
-        "artist_id",
-        F.col("artist_name").alias("name"),
-        F.col("artist_location").alias("location"),
-        F.col("artist_latitude").alias("latitude"),
-        F.col("artist_longitude").alias("longitude"),
-    )
-    return versions.distinct()
+    return versions(ARTISTS, catalog).distinct()
+
+
+def versions(dimension: Table, staged: DataFrame, *carried: str) -> DataFrame:
+    """The row of a dimension that each staged row shows, with the `carried` columns."""
+    source, columns = DIMENSIONS[dimension]
+    rows = play_requests(staged) if source == STAGING_EVENTS else staged
+    return rows.select(*columns, *carried).toDF(*dimension.columns, *carried)
 
 
-def times(fact: DataFrame) -> DataFrame:
+def times(fact: DataFrame, *carried: str) -> DataFrame:
     """One row per fact row with its calendar fields: ISO week, but calendar year."""
     return fact.select(
         "start_time",
@@ -84,6 +86,7 @@ def times(fact: DataFrame) -> DataFrame:
         F.month("start_time").alias("month"),
         F.year("start_time").alias("year"),
         clock.weekday_of("start_time").alias("weekday"),
+        *carried,
     )
 
 

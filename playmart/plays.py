@@ -32,8 +32,8 @@ def is_paid() -> Column:
 
 
 def dated(events: DataFrame) -> DataFrame:
-    """The requests whose `ts` a date or timestamp can hold."""
-    return events.where(clock.is_time())
+    """The requests whose `ts` a date or timestamp can hold, with room for periods around it."""
+    return events.where(clock.is_time(limit=clock.CALENDAR_MILLIS))
 
 
 def play_requests(events: DataFrame) -> DataFrame:

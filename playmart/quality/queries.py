@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import etl, star
+from playmart.plans import star
 from playmart.quality import audits, identities, matching, profiles
 from playmart.scratch import materialize
 from playmart.sources.dataset import Dataset
@@ -86,11 +86,10 @@ def _star_tables(data: Dataset) -> dict[Table, DataFrame]:
     """The fact is joined once, and stored with only the keys that the audits read."""
     keys = [table.key for table in STAR_TABLES]
     fact = materialize(star.songplays(data.events, data.catalog).select(*keys))
-    dimensions = {
-        table: etl.star_rows(table, data.events, data.catalog)[0] for table in (
-            USERS,
-            SONGS,
-            ARTISTS,
-        )
+    return {
+        SONGPLAYS: fact,
+        USERS: star.users(data.events).dropna(subset=[USERS.key]),
+        SONGS: star.songs(data.catalog).dropna(subset=[SONGS.key]),
+        ARTISTS: star.artists(data.catalog).dropna(subset=[ARTISTS.key]),
+        TIMES: star.times(fact),
     }
-    return {SONGPLAYS: fact, **dimensions, TIMES: star.times(fact)}

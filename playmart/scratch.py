@@ -41,14 +41,14 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = new_folder(spark, "scratch")
-        self._files, self._path = hadoop_path(spark, self._folder)
+        self.folder = new_folder(spark, "scratch")
+        self._files, self._path = hadoop_path(spark, self.folder)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and read them back, without lineage and with a known size."""
-        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        folder = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -2,79 +2,78 @@
 
 Raw records have the columns `file_path`, `landed_at` and `raw`, and a place in their file. They are
 not parsed yet, so that a bad one can be set aside unchanged.
+
+Small files, of which there may be many millions, are opened by the executors straight from the
+listing. Only large and compressed ones are named to Spark's text reader, which splits and unpacks.
 """
 
-import itertools
+import codecs
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from playmart.functions import clock
-from playmart.scratch import Scratch, hadoop_path
+from playmart.scratch import Scratch
+from playmart.sources.listing import Listing, Store, list_feed, origin_columns
 
 MAX_PATH_FILE_BYTES = 1 << 20
-SPLITS_OF_SMALL_FILES_PER_TASK = 32
+SMALL_FILE_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
+# Opening a file counts as reading this much.
+OPENING_BYTES = 64 << 10
+# The endings by which Hadoop knows compressed files.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _SPLIT = ["file_path", "split_start"]
-# What writers and file systems leave beside the data, or while it is still being written.
-_MARKER = re.compile(
-    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.DS_Store|.*\.(crc|tmp)"
-)
-
 
-class HiddenFileError(ValueError):
-    """A feed holds a file or folder that Spark would skip for its name."""
 
+def read_json_lines(spark: SparkSession, uri: str) -> DataFrame:
+    """One raw record per line of every file below `uri`."""
+    return lines_of(list_feed(spark, uri, Scratch(spark)))
 
-def refuse_hidden_files(spark: SparkSession, uri: str) -> None:
-    """Raise if a name below `uri` starts with `_` or `.` and is no known marker.
 
-    Spark's readers pass over such names without a word, which would lose their records.
-    """
-    for depth in itertools.count():
-        folders = uri.rstrip("/") + "/*" * depth
-        files, everything = hadoop_path(spark, f"{folders}/*")
-        if not files.globStatus(everything):
-            return
-        for hidden in files.globStatus(hadoop_path(spark, f"{folders}/[_.]*")[1]):
-            if not _MARKER.fullmatch(hidden.getPath().getName()):
-                raise HiddenFileError(f"Spark cannot read {hidden.getPath()}; please rename it")
+def read_json_files(spark: SparkSession, uri: str) -> DataFrame:
+    """One raw record per file below `uri`, for feeds of uncompressed files with one object each."""
+    return contents_of(list_feed(spark, uri, Scratch(spark)))
 
 
-def read_json_lines(spark: SparkSession, uri: str | Sequence[str]) -> DataFrame:
-    """One raw record per line of every file below `uri`.
+def lines_of(listing: Listing) -> DataFrame:
+    """One raw record per line of the listed files.
 
     Large files are split among tasks, so a line's number is not known while it is read. Its place
-    is given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
+    is then given as `split_start` and `row_id`, which `with_line_numbers` turns into `line_no`.
     """
-    if isinstance(uri, str):
-        refuse_hidden_files(spark, uri)
-    paths = uri if isinstance(uri, str) else list(uri)
-    lines = spark.read.schema("value STRING").text(paths, recursiveFileLookup=True)
-    return lines.select(
-        *_origin(),
-        F.col("_metadata.file_block_start").alias("split_start"),
+    files, spark = listing.files, listing.files.sparkSession
+    is_small = (F.col("size") <= SMALL_FILE_BYTES) & ~F.col("file_path").rlike(COMPRESSED)
+    is_small &= F.lit(listing.store is not None)
+    weight, others = files.agg(F.sum(F.when(is_small, _weight())), F.count_if(~is_small)).first()
+    opened = _opened(files.where(is_small), listing.store, weight, by_line=True)
+    if not others:
+        return opened
+    split = spark.read.text(_patterns(files.where(~is_small)), recursiveFileLookup=True).select(
+        *origin_columns(),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("raw"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
+    return split.union(opened.withColumn("split_start", F.lit(0))) if weight else split
 
 
-def read_json_files(spark: SparkSession, uri: str) -> DataFrame:
-    """One raw record per file below `uri`, for feeds of uncompressed files with one object each."""
-    records = _whole_files(spark, spark.read, uri).select(
-        *_origin(),
+def contents_of(listing: Listing) -> DataFrame:
+    """One raw record per listed file."""
+    files = listing.files
+    if listing.store:
+        return _opened(files, listing.store, files.agg(F.sum(_weight())).first()[0], by_line=False)
+    reader = files.sparkSession.read.format("binaryFile")
+    return reader.load(_patterns(files), recursiveFileLookup=True).select(
+        *origin_columns(),
         F.lit(1).cast("long").alias("line_no"),
         F.col("content").cast("string").alias("raw"),
     )
-    # Spark gives a task only a few dozen files, however small, and each task writes a file itself.
-    tasks = records.rdd.getNumPartitions() // SPLITS_OF_SMALL_FILES_PER_TASK
-    return records.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def with_line_numbers(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -99,24 +98,6 @@ def with_line_numbers(lines: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """`file_path` and `landed_at` of the files below `uri`, without opening any."""
-    return _whole_files(spark, spark.read, uri).select(*_origin())
-
-
-def stream_new_files(spark: SparkSession, uri: str, files_per_batch: int) -> DataFrame:
-    """Like `list_files`, as a stream of the files that arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _whole_files(spark, reader, uri).select(*_origin())
-
-
-def read_listed_lines(files: DataFrame) -> DataFrame:
-    """`read_json_lines` for the files in a listing, whose size the caller must bound."""
-    paths = [unquote(path) for (path,) in files.select("file_path").collect()]
-    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    return read_json_lines(files.sparkSession, patterns)
-
-
 def read_path_file(spark: SparkSession, uri: str) -> list[str]:
     """The path list in a file of the form `{"jsonpaths": ["$['artist']", ...]}`."""
     files = spark.read.format("binaryFile").load(uri)
@@ -129,16 +110,43 @@ def read_path_file(spark: SparkSession, uri: str) -> list[str]:
     return paths
 
 
-def _whole_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, uri: str
-) -> DataFrame:
-    refuse_hidden_files(spark, uri)
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(uri, recursiveFileLookup=True)
+def _opened(files: DataFrame, store: Store, weight: int | None, by_line: bool) -> DataFrame:
+    """The records of `files`, read in tasks of about `TASK_BYTES`."""
+    columns = dict(file_path=pa.string(), landed_at=pa.timestamp("us"), line_no=pa.int64())
+    schema, batch_bytes = pa.schema(dict(columns, raw=pa.binary())), SMALL_FILE_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, numbers, texts, size = [], [], [], 0
+            for row, uri in enumerate(batch["file_path"].to_pylist()):
+                with store.files.open_input_stream(store.path(uri), compression=None) as file:
+                    content = file.read()
+                own = content.removeprefix(codecs.BOM_UTF8).splitlines() if by_line else [content]
+                owners += [row] * len(own)
+                numbers += range(1, len(own) + 1)
+                texts += own
+                size += len(content)
+                if size >= batch_bytes or row == len(batch) - 1:
+                    origins = batch.take(pa.array(owners, pa.int32())).columns
+                    yield pa.record_batch([*origins, numbers, texts], schema=schema)
+                    owners, numbers, texts, size = [], [], [], 0
+
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    weight = weight or OPENING_BYTES
+    tasks = max(weight // TASK_BYTES, min(weight // OPENING_BYTES, cores))
+    return (
+        files.select("file_path", "landed_at")
+        .repartition(tasks)
+        .mapInArrow(read, "file_path string, landed_at timestamp_ntz, line_no long, raw binary")
+        .withColumn("raw", F.col("raw").cast("string"))
+    )
+
+
+def _weight() -> Column:
+    return F.col("size") + OPENING_BYTES
 
 
-def _origin() -> list[Column]:
-    modified = F.unix_micros("_metadata.file_modification_time")
-    return [
-        F.col("_metadata.file_path").alias("file_path"),
-        clock.time_at(modified, "MICROSECOND").alias("landed_at"),
-    ]
+def _patterns(files: DataFrame) -> list[str]:
+    """The files as Spark's readers want them named, which plan every file on the driver."""
+    paths = (unquote(path) for (path,) in files.select("file_path").collect())
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]

@@ -62,19 +62,27 @@ def check_records(records: DataFrame, table: Table, json_paths: Sequence[str]) -
     for name in table.columns:
         if not table.is_text(name):
             offences.append(
-                (f"{name}_text IS NOT NULL AND {name} IS NULL", BAD_NUMBER, f"'{name}'")
+                (f"{name}_text IS NOT NULL AND `{name}` IS NULL", BAD_NUMBER, f"'{name}'")
             )
         elif limit := table.max_length(name):
-            offences.append((f"length({name}) > {limit}", TOO_LONG, f"'{name}'"))
+            offences.append((f"length(`{name}`) > {limit}", TOO_LONG, f"'{name}'"))
     cases = " ".join(f"WHEN {test} THEN array('{why}', {where})" for test, why, where in offences)
     judged = typed.withColumn("outcome", F.expr(f"CASE {cases} ELSE array('{GOOD}', NULL) END"))
 
     # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    results = f"{', '.join(table.columns)}, outcome[0] AS verdict, outcome[1] AS column_name"
+    results = f"`{'`, `'.join(table.columns)}`, outcome[0] AS verdict, outcome[1] AS column_name"
     checked = judged.selectExpr(*records.columns, f"inline(array(struct({results})))")
     return checked.withColumn("raw", F.when(is_bad(), F.col("raw")))
 
 
+def without_offences(checked: DataFrame, table: Table) -> DataFrame:
+    """Checked records with null for every text that is too long, as there is for a bad number."""
+    limits = {name: limit for name in table.columns if (limit := table.max_length(name))}
+    return checked.withColumns(
+        {name: F.when(F.length(name) <= limit, F.col(name)) for name, limit in limits.items()}
+    )
+
+
 @contextmanager
 def parsed_once(checked: DataFrame) -> Iterator[DataFrame]:
     """Checked records with line numbers, stored for a block in which several outputs need them."""

@@ -1,12 +1,2 @@
 -- The good records of the log feed, typed.
-SELECT file_path, line_no, landed_at,
-       texts['artist'] AS artist, texts['auth'] AS auth, texts['firstname'] AS firstname,
-       texts['gender'] AS gender, try_cast(numbers['iteminsession'] AS INT) AS iteminsession,
-       texts['lastname'] AS lastname, try_cast(numbers['length'] AS DECIMAL(18, 0)) AS length,
-       texts['level'] AS level, texts['location'] AS location, texts['method'] AS method,
-       texts['page'] AS page, try_cast(numbers['registration'] AS BIGINT) AS registration,
-       try_cast(numbers['sessionid'] AS BIGINT) AS sessionid, texts['song'] AS song,
-       try_cast(numbers['status'] AS INT) AS status, try_cast(numbers['ts'] AS BIGINT) AS ts,
-       texts['useragent'] AS useragent, try_cast(numbers['userid'] AS BIGINT) AS userid
-FROM judged_records
-WHERE feed = 'log' AND reason IS NULL
+SELECT * EXCLUDE (reason, raw) FROM typed_events WHERE reason IS NULL

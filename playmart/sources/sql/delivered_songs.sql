@@ -1,11 +1,2 @@
 -- The good records of the catalog feed, typed.
-SELECT file_path, landed_at,
-       try_cast(numbers['num_songs'] AS INT) AS num_songs, texts['artist_id'] AS artist_id,
-       try_cast(numbers['artist_latitude'] AS DECIMAL(18, 0)) AS artist_latitude,
-       try_cast(numbers['artist_longitude'] AS DECIMAL(18, 0)) AS artist_longitude,
-       texts['artist_location'] AS artist_location, texts['artist_name'] AS artist_name,
-       texts['song_id'] AS song_id, texts['title'] AS title,
-       try_cast(numbers['duration'] AS DECIMAL(18, 0)) AS duration,
-       try_cast(numbers['year'] AS INT) AS year
-FROM judged_records
-WHERE feed = 'catalog' AND reason IS NULL
+SELECT * EXCLUDE (reason) FROM typed_songs WHERE reason IS NULL

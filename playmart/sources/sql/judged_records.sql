@@ -1,4 +1,4 @@
--- Every record with its values by column name, and why it is refused, if it is.
+-- Every record with its acceptable values by column name, and why it is refused, if it is.
 WITH cells AS (
     SELECT *, json_extract_string(object, '$."' || json_key || '"') AS text
     FROM raw_records JOIN feed_columns USING (feed)
@@ -22,7 +22,7 @@ SELECT feed, file_path, line_no, landed_at, raw,
        CASE WHEN object IS NULL THEN 'not_one_object' ELSE arg_min(offence, column_no) END
            AS reason,
        arg_min(name, column_no) FILTER (offence IS NOT NULL) AS column_name,
-       map(list(name ORDER BY column_no), list(value ORDER BY column_no)) AS texts,
-       map(list(name ORDER BY column_no), list(number ORDER BY column_no)) AS numbers
+       map_from_entries(list((name, value)) FILTER (offence IS NULL)) AS texts,
+       map_from_entries(list((name, number)) FILTER (offence IS NULL)) AS numbers
 FROM offences
 GROUP BY feed, file_path, line_no, landed_at, raw, object

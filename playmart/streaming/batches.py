@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.maintenance.compaction import merge_small_loads
+from playmart.scratch import Scratch
 from playmart.tables import LOAD_ID, Table
 from playmart.warehouse import Warehouse, new_load_id
 
@@ -40,26 +41,34 @@ def start(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         loads = [load for table in tables for load in warehouse.loads(table)]
         load_id = _load_id(stream_id[:8], batch_id, loads)
-        for table, order in (history or {}).items():
-            earlier = earlier_loads(warehouse, table, load_id)
-            if len(earlier) >= COMPACT_AFTER_LOADS:
-                merge_small_loads(
-                    warehouse,
-                    table,
-                    earlier,
-                    order=order,
-                    forget=True,
-                    at_least=COMPACT_AFTER_LOADS,
-                )
+        compact_history(warehouse, history or {}, load_id)
         handle(batch, load_id)
 
+    return _started(stream, handle_batch, f"{warehouse.location}/_streams/{name}", every)
+
+
+def repeat(spark: SparkSession, job: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Run a job that keeps its own progress as a stream: once, or at the interval `every`."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _started(ticks, lambda *_: job(), Scratch(spark).folder, every)
+
+
+def compact_history(warehouse: Warehouse, history: Mapping[Table, str], before: str) -> None:
+    """Once a table has many small loads `before` the given one, merge them in a column's order."""
+    for table, order in history.items():
+        earlier = earlier_loads(warehouse, table, before)
+        if len(earlier) >= COMPACT_AFTER_LOADS:
+            merge_small_loads(
+                warehouse, table, earlier, order=order, forget=True, at_least=COMPACT_AFTER_LOADS
+            )
+
+
+def _started(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    return writer.trigger(**trigger).start()
 
 
 def _load_id(stream: str, batch_id: int, loads: Sequence[str]) -> str:

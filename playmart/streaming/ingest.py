@@ -1,31 +1,21 @@
 """Streams that load: raw log files into staging, and requests into the fact."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.maintenance.incremental import request_id, unseen_requests
-from playmart.plans import etl
+from playmart.maintenance.discovery import stage_arrivals
+from playmart.plans import etl, staging
 from playmart.plays import LOGGED_SONG, play_requests
 from playmart.sources import records as json_records
-from playmart.sources.files import read_listed_lines, refuse_hidden_files, stream_new_files
 from playmart.streaming import batches
-from playmart.tables import LOG_REJECTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TEXT, TIME, Table
+from playmart.tables import LOG_REJECTS, RECEIPTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse import Warehouse
 
-# One narrow row per line that was read. Only good records have a request id.
-RECEIPTS = Table(
-    "log_receipts",
-    {
-        "landed_at": TIME,
-        "file_path": TEXT,
-        "line_no": "BIGINT",
-        "verdict": TEXT,
-        "request_id": "BINARY",
-    },
-)
+_HISTORY = {RECEIPTS: "landed_at"}
 
 
 def ingest_log_files(
@@ -33,27 +23,27 @@ def ingest_log_files(
     uri: str,
     json_paths: Sequence[str],
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    files_per_load: int = 10_000,
+    closed_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Stage the JSON Lines files that arrive below `uri`, each request once.
 
-    The stream carries only file names. Their text is read per batch, so that large files are split.
+    Spark's file source would list the feed's whole history for every batch. Here each batch is a
+    look of `stage_arrivals`, which lists only the folders that have changed, on the executors.
     """
+    json_records.split_paths(STAGING_EVENTS, json_paths)
+    warehouse.create(STAGING_EVENTS, LOG_REJECTS, RECEIPTS)
 
-    def read_records(files: DataFrame) -> DataFrame:
-        refuse_hidden_files(warehouse.spark, uri)
-        return read_listed_lines(files)
+    def look() -> None:
+        found = stage_arrivals(warehouse, uri, json_paths, files_per_load, closed_after)
+        if found.loads:
+            batches.compact_history(warehouse, _HISTORY, found.loads[-1])
 
-    arrivals = stream_new_files(warehouse.spark, uri, files_per_batch)
-    return ingest_log(arrivals, warehouse, json_paths, every, read_records)
+    return batches.repeat(warehouse.spark, look, every)
 
 
 def ingest_log(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    json_paths: Sequence[str],
-    every: str | None = None,
-    read_records: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    records: DataFrame, warehouse: Warehouse, json_paths: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Stage a stream of raw log records, each request once, and set the bad ones aside.
 
@@ -61,21 +51,12 @@ def ingest_log(
     they may come any time later.
     """
     json_records.split_paths(STAGING_EVENTS, json_paths)
-    table = STAGING_EVENTS.with_decimal_places(warehouse.decimal_places)
 
     def stage(batch: DataFrame, load_id: str) -> None:
-        checked = json_records.check_log(read_records(batch), json_paths, table)
-        with json_records.parsed_once(checked) as parsed:
-            id_if_good = F.when(F.col("verdict") == json_records.GOOD, request_id())
-            loads = {
-                table: unseen_requests(json_records.good(parsed), warehouse.read(table)),
-                LOG_REJECTS: json_records.rejects(parsed),
-                RECEIPTS: parsed.withColumn("request_id", id_if_good).select(*RECEIPTS.columns),
-            }
-            warehouse.append_together(loads, load_id)
+        staging.stage_unseen(warehouse, batch, json_paths, load_id, receipts=True)
 
-    tables, history = [table, LOG_REJECTS, RECEIPTS], {RECEIPTS: "landed_at"}
-    return batches.start(stream, warehouse, "log", tables, stage, every, history)
+    tables = [STAGING_EVENTS, LOG_REJECTS, RECEIPTS]
+    return batches.start(records, warehouse, "log", tables, stage, every, _HISTORY)
 
 
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
@@ -115,6 +96,7 @@ def grow_fact(
         etl.fill_star(warehouse, batch, songs, load_id, [SONGPLAYS])
 
     needed = ["page", "ts", "sessionid", "userid", "level", "location", "useragent", *LOGGED_SONG]
+    needed += [column.name for column in warehouse.added_columns() if column.name in events.columns]
     stream = play_requests(events).select(*needed)
     tables = [SONGPLAYS, SONGPLAYS.quarantine()]
     return batches.start(stream, warehouse, "fact", tables, append, every)

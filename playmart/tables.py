@@ -18,7 +18,8 @@ class Table:
 
     `key` may never be null, which every write checks. It may repeat: see the duplicate key audit.
     Tables that grow by appending are partitioned by `LOAD_ID`, which is not among `columns`.
-    The table's quarantine has the `evidence` columns too.
+    The table's quarantine has the `evidence` columns too. A table that `follows_log` gains every
+    column that is added to the activity log.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     key: str | None = None
     partitioned_by: tuple[str, ...] = (LOAD_ID,)
     evidence: Mapping[str, str] = field(default_factory=dict, hash=False)
+    follows_log: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -35,6 +37,10 @@ class Table:
     def grows_by_loads(self) -> bool:
         return self.partitioned_by == (LOAD_ID,)
 
+    @property
+    def has_origin(self) -> bool:
+        return "file_path" in self.columns
+
     @property
     def schema(self) -> str:
         """The columns as DDL for a file reader, which knows no length limits."""
@@ -66,6 +72,10 @@ class Table:
         origin = {"file_path": TEXT, "line_no": "BIGINT", "landed_at": TIME}
         return replace(self, columns={**origin, **self.columns})
 
+    def with_columns(self, columns: Mapping[str, str]) -> "Table":
+        """The same table, ending with those of `columns` that it lacks."""
+        return replace(self, columns={**self.columns, **columns})
+
     def quarantine(self) -> "Table":
         """The table that receives the rows which this one refuses for their null key."""
         columns = {**self.columns, **self.evidence}
@@ -95,6 +105,7 @@ STAGING_EVENTS = Table(
         "useragent": TEXT,
         "userid": "BIGINT",
     },
+    follows_log=True,
 )
 
 STAGING_SONGS = Table(
@@ -128,6 +139,7 @@ SONGPLAYS = Table(
     },
     key="songplay_id",
     evidence={"ts": "BIGINT"},
+    follows_log=True,
 )
 
 USERS = Table(
@@ -189,6 +201,18 @@ _REJECT_COLUMNS = {
 LOG_REJECTS = Table("log_rejects", _REJECT_COLUMNS)
 CATALOG_REJECTS = Table("catalog_rejects", _REJECT_COLUMNS)
 
+# One narrow row per line that a stream has read. Only good records have a request id.
+RECEIPTS = Table(
+    "log_receipts",
+    {
+        "landed_at": TIME,
+        "file_path": TEXT,
+        "line_no": "BIGINT",
+        "verdict": TEXT,
+        "request_id": "BINARY",
+    },
+)
+
 # What the jobs remember about the seven tables. A reset forgets it along with their rows.
 _FILE_COLUMNS = {"file_path": TEXT, "landed_at": TIME}
 LOADED_FILES = Table("loaded_files", _FILE_COLUMNS)
@@ -200,4 +224,33 @@ SONG_FILLS = Table(
     "song_fills",
     {"song": SHORT_TEXT, "artist": SHORT_TEXT, "song_id": ID_TEXT, "artist_id": ID_TEXT},
 )
-BOOKKEEPING_TABLES = (RUN_ATTEMPTS, LOADED_FILES, LOADED_CATALOG_FILES, SONG_FILLS)
+# A row per good log record. `details` holds its values beyond the declared columns, as JSON.
+DELIVERIES = Table(
+    "log_deliveries",
+    {
+        "file_path": TEXT,
+        "request_id": "BINARY",
+        "ts": "BIGINT",
+        "details": TEXT,
+        "delivered_in": TEXT,
+    },
+)
+# The last load holds the folders of each watched feed, as the last look found them.
+FEED_FOLDERS = Table(
+    "feed_folders", {"feed": TEXT, "uri": TEXT, "modified": "BIGINT", "newest": "BIGINT"}
+)
+ADDED_COLUMNS = Table("added_columns", {"name": TEXT, "sql_type": TEXT, "json_path": TEXT})
+# These hold no rows. Their lists of loads mark loads of other tables.
+FULL_BUILDS = Table("full_builds", {"unused": TEXT})
+DEDUPLICATED_LOADS = Table("deduplicated_loads", {"unused": TEXT})
+BOOKKEEPING_TABLES = (
+    RUN_ATTEMPTS,
+    FEED_FOLDERS,
+    LOADED_FILES,
+    LOADED_CATALOG_FILES,
+    SONG_FILLS,
+    DELIVERIES,
+    ADDED_COLUMNS,
+    FULL_BUILDS,
+    DEDUPLICATED_LOADS,
+)

@@ -5,24 +5,32 @@ renames the finished folder into place. So a partition exists only when it is co
 of partitions is the durable record of the loads that a table has received. Giving a retry the same
 load id is all it takes to neither lose nor double rows. One job writes a table at a time.
 
-Changing stored rows is a `rewrite` of the loads that hold them. It can span several tables, and
+Changing stored rows is a `rewrite` of the files that hold them. It can span several tables, and
 needs them to itself.
+
+The database itself shows the seven core tables with their declared columns only, for anyone to
+query. The same files are written through partitioned tables in a second database, `<name>__loads`.
 """
 
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
 from playmart.session import run_together
-from playmart.tables import LOAD_ID, STAGING_TABLES, TEXT, Table
+from playmart.tables import ADDED_COLUMNS, CORE_TABLES, LOAD_ID, STAGING_TABLES, TEXT, Table
+
+# A choice of loads that falls into more runs than this is spelt out.
+MAX_LOAD_RANGES = 32
 
 # Taking over a table's folder moves the database's location for a moment.
 _DEFINITION_LOCK = threading.RLock()
@@ -32,6 +40,10 @@ _OWN_MARK = "_playmart"
 _REWRITES = Table("rewrites", {"unused": TEXT})
 # Empty loads of a rewritten table's next version, which name the rewrite and the loads to forget.
 _REWRITE, _FORGET = "__rewrite-", "__forget-"
+# A file in the folder of that version, which names the data files that it replaces.
+_REPLACED = "_replaced"
+_CORE_NAMES = {table.name for table in CORE_TABLES}
+_STAGING_NAMES = {table.name for table in STAGING_TABLES}
 
 
 class NullKeyError(ValueError):
@@ -46,13 +58,15 @@ class NullKeyError(ValueError):
 class Rewrite:
     """New content for some `loads` of a table: `rows`, which end with their load id.
 
-    Loads that get no rows stay on record as empty, unless they are `forgotten`.
+    If `files` are named, the rows replace only those, and the other files of the loads stay as they
+    are. Loads that are left without rows stay on record as empty, unless they are `forgotten`.
     """
 
     table: Table
     loads: Sequence[str]
     rows: DataFrame
     forgotten: Sequence[str] = ()
+    files: Sequence[str] | None = None
 
 
 def new_load_id() -> str:
@@ -79,12 +93,16 @@ class Warehouse:
         place = f"LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.location = spark.catalog.getDatabase(f"`{database}`").locationUri.rstrip("/")
-        files, folder = hadoop_path(spark, self.location)
-        _, mark = hadoop_path(spark, f"{self.location}/{_OWN_MARK}")
-        if not files.exists(folder) or len(files.listStatus(folder)) == 0:
-            files.mkdirs(mark)
-        self._owns_folder = files.exists(mark)
+        self._files, self._root = hadoop_path(spark, self.location)
+        mark = self._root.suffix(f"/{_OWN_MARK}")
+        if not self._files.exists(self._root) or len(self._files.listStatus(self._root)) == 0:
+            self._files.mkdirs(mark)
+        self._owns_folder = self._files.exists(mark)
         self._up_to_date: set[str] = set()
+        self._added_columns: dict[str, Row] = {}
+        self._loads_database = f"{database}__loads"
+        place = f"LOCATION {_quoted(self.location)}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._loads_database}` {place}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, decimal_places: int = 0) -> "Warehouse":
@@ -92,25 +110,38 @@ class Warehouse:
         database = f"playmart_{uuid.uuid4().hex}"
         return cls(spark, database, new_folder(spark, "warehouse"), decimal_places)
 
-    def qualified(self, table: Table) -> str:
-        """The table's name for use in SQL."""
-        return f"`{self.database}`.`{table.name}`"
-
     def exists(self, table: Table) -> bool:
         found = self._find(table) or self._undo_swap(table)
         with _DEFINITION_LOCK:
             if found and table.name not in self._up_to_date:
                 self._finish_rewrite(table)
+                self._finish_adding_columns(table)
                 self._up_to_date.add(table.name)
         return found
 
     def declared_columns(self, table: Table) -> list[str]:
-        """The table's columns according to the catalog, apart from its record of loads."""
-        return [name for name in self._scan(table).columns if name != LOAD_ID]
+        """The table's columns, as the catalog shows them to anyone."""
+        self.exists(table)
+        return [column.name for column in self.spark.catalog.listColumns(self._public(table))]
 
     def as_stored(self, table: Table) -> Table:
-        """The declaration of `table`, with the origin columns if it was created with them."""
-        return _matching(table, self.declared_columns(table))
+        """The declaration of `table` with this warehouse's decimals, origins and added columns."""
+        if table.name in _STAGING_NAMES and self.exists(table):
+            table = _matching(table, self.spark.table(self._qualified(table)).columns)
+        return self._widened(table.with_decimal_places(self.decimal_places))
+
+    def added_columns(self) -> list[Row]:
+        """The `name`, `sql_type` and `json_path` of each column that the log has gained."""
+        loads = self._partitions(ADDED_COLUMNS) if self._find(ADDED_COLUMNS) else []
+        for load_id in set(loads) - set(self._added_columns):
+            self._added_columns[load_id] = self.read(ADDED_COLUMNS, [load_id]).first()
+        return [self._added_columns[load_id] for load_id in loads]
+
+    def add_column(self, name: str, sql_type: str, json_path: str) -> None:
+        """Record a column, which each table that follows the log gains when it is next used."""
+        one_row, values = self.spark.range(1, numPartitions=1), [name, sql_type, json_path]
+        self.append(ADDED_COLUMNS, one_row.select(*map(F.lit, values)), new_load_id())
+        self._up_to_date.clear()
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. Those that exist keep their rows."""
@@ -118,13 +149,14 @@ class Warehouse:
             with _DEFINITION_LOCK:
                 if not self.exists(table):
                     self._define(table)
+                    self._up_to_date.add(table.name)
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables with their data. Absent ones are no error."""
         for table in tables:
-            for version in (*_leftovers(table), table):
-                if self._find(version):
-                    self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+            self._drop_versions(*_leftovers(table), table)
+            if table.name in _CORE_NAMES:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._public(table)}")
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the loads that the table has received, in order."""
@@ -132,8 +164,7 @@ class Warehouse:
 
     def load_size(self, table: Table, load_id: str) -> tuple[int, int]:
         """How many data files hold a load, and their bytes."""
-        files, folder = self._folder(table, load_id)
-        summary = files.getContentSummary(folder)
+        summary = self._files.getContentSummary(self._folder(table, load_id))
         return summary.getFileCount(), summary.getLength()
 
     def read(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
@@ -145,10 +176,24 @@ class Warehouse:
     def read_by_load(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
         """Like `read`, with each row's load id.
 
-        Naming the loads pins the result against later appends, and tells Spark its true size.
+        Bounding the loads pins the result against later appends, and tells Spark its true size.
+        """
+        return self._scan(table).where(self.in_loads(table, loads))
+
+    def in_loads(
+        self, table: Table, loads: Iterable[str] | None = None, column: str = LOAD_ID
+    ) -> Column:
+        """Whether `column`, which holds a load id of `table`, is one of `loads` or any by now.
+
+        Loads that follow each other make one range, so the test does not grow with their number.
         """
-        wanted = ", ".join(map(_quoted, self.loads(table) if loads is None else loads))
-        return self._scan(table).where(f"{LOAD_ID} IN ({wanted})" if wanted else "false")
+        committed = self.loads(table)
+        wanted = set(committed if loads is None else loads)
+        runs = [list(run) for chosen, run in groupby(committed, wanted.__contains__) if chosen]
+        tests = [f"{column} BETWEEN {_quoted(run[0])} AND {_quoted(run[-1])}" for run in runs]
+        if len(runs) > MAX_LOAD_RANGES:
+            tests = [f"{column} IN ({', '.join(_quoted(load) for run in runs for load in run)})"]
+        return F.expr(" OR ".join(tests) or "false")
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """`table_name` and `row_count` for each of the tables."""
@@ -161,15 +206,60 @@ class Warehouse:
         return reduce(DataFrame.union, counts)
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> bool:
-        """Add `rows` by column position as one load, or return False if it is there already."""
-        _plain(load_id, r"[A-Za-z0-9_-]+")
-        self.create(table)
-        if load_id in self.loads(table):
+        """Add `rows` by column position as one load, or return False if it is there already.
+
+        Added columns that the given declaration lacks are left null.
+        """
+        if not self._lacks(table, load_id):
             return False
         self._insert(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
         self._record_loads(table, [load_id])
         return True
 
+    def append_routed(self, table: Table, rows: DataFrame, load_id: str) -> bool:
+        """Like `append`, but rows with a null key go to the table's quarantine.
+
+        `rows` have the quarantine's columns, and are computed once: one write fills a folder for
+        each of the two. The table's is moved in last, so a load that it holds is complete.
+        """
+        if not self._lacks(table, load_id):
+            return False
+        quarantine = self._widened(table.quarantine())
+        self.create(quarantine)
+        offered = replace(quarantine, name=table.name)
+        route = F.when(F.col(table.key).isNull(), quarantine.name).otherwise(table.name)
+        with self._aside(offered) as aside:
+            self._insert(offered, rows.select(*offered.columns, route), into=aside)
+            for target in (quarantine, table):
+                self._move_in(aside, target.name, target, load_id)
+        return True
+
+    def append_last(
+        self, table: Table, rows: DataFrame, load_id: str, first: Mapping[Table, DataFrame]
+    ) -> bool:
+        """Like `append`, committing only after the same load of the `first` tables.
+
+        All are written side by side. What a stopped attempt left in the first tables is replaced.
+        """
+        if not self._lacks(table, load_id):
+            return False
+
+        def redo(other: Table) -> None:
+            if not self.append(other, first[other], load_id):
+                self.drop_loads(other, [load_id])
+                self.append(other, first[other], load_id)
+
+        with self._aside(table) as aside:
+            write = partial(self._insert, table, rows.withColumn(LOAD_ID, F.lit(load_id)), aside)
+            run_together(self.spark, [write, *(partial(redo, other) for other in first)])
+            self._move_in(aside, load_id, table, load_id)
+        return True
+
+    def mark(self, table: Table, load_id: str) -> None:
+        """Record an empty load, which costs no Spark job."""
+        if self._lacks(table, load_id):
+            self._record_loads(table, [load_id])
+
     def append_together(self, rows_by_table: Mapping[Table, DataFrame], load_id: str) -> None:
         """Append to several tables at once. Each commits alone, and a retry completes the set."""
         appends = [partial(self.append, *load, load_id) for load in rows_by_table.items()]
@@ -177,10 +267,14 @@ class Warehouse:
 
     def drop_loads(self, table: Table, load_ids: Iterable[str]) -> None:
         """Take loads out of the table again, in the order given."""
-        for load_id in load_ids:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition(load_id)}"
-            )
+        self.drop_partitions(table, load_ids)
+
+    def drop_partitions(self, table: Table, values: Iterable[str]) -> None:
+        """Drop the partitions with the given values of the table's one partition column."""
+        for value in values:
+            partition = _partition(value, *table.partitioned_by)
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP IF EXISTS {partition}")
+        self._announce(table)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and leave the others untouched."""
@@ -195,7 +289,7 @@ class Warehouse:
         """
         self.create(table)
         incoming, outgoing = _incoming(table), _outgoing(table)
-        self.drop(incoming, outgoing)
+        self._drop_versions(incoming, outgoing)
         self.create(incoming)
         self._insert(table, rows, into=incoming)
         if table.grows_by_loads:
@@ -203,7 +297,8 @@ class Warehouse:
         with _DEFINITION_LOCK:
             self._rename(table, outgoing)
             self._rename(incoming, table)
-        self.drop(outgoing)
+        self._announce(table)
+        self._drop_versions(outgoing)
 
     def rewrite(self, *changes: Rewrite) -> None:
         """Change loads of several tables together, all or nothing, and delete their old files.
@@ -214,7 +309,9 @@ class Warehouse:
         name = _REWRITE + new_load_id()
         for change in changes:
             self.create(change.table)
-            self.drop(*_leftovers(change.table))
+            self._drop_versions(*_leftovers(change.table))
+            if self._widened(change.table) != change.table:
+                raise ValueError(f"A rewrite of {change.table.name} must keep its added columns")
         changes = [change for change in changes if change.loads or change.forgotten]
         if not changes:
             return
@@ -223,6 +320,10 @@ class Warehouse:
             version = _next(change.table)
             self.create(version)
             self._insert(change.table, change.rows, into=version)
+            if change.files is not None:
+                listing = self._files.create(self._path(version, _REPLACED))
+                listing.write("\n".join(change.files).encode())
+                listing.close()
             forgotten = [_FORGET + load_id for load_id in change.forgotten]
             self._record_loads(version, [*change.loads, *forgotten, name])
 
@@ -243,31 +344,120 @@ class Warehouse:
         if set(entries).isdisjoint(self._partitions(_REWRITES)):
             return
         loads = [entry for entry in entries if not entry.startswith((_REWRITE, _FORGET))]
+        files, listing = self._files, self._path(version, _REPLACED)
+        replaced = set(self._text(listing).splitlines()) if files.exists(listing) else None
         for load_id in loads:
-            files, source = self._folder(version, load_id)
-            if files.exists(source):
-                self.drop_loads(table, [load_id])
-                if not files.rename(source, self._folder(table, load_id)[1]):
-                    raise OSError(f"Could not move load {load_id} into {table.name}")
+            new, old = self._folder(version, load_id), self._folder(table, load_id)
+            if not files.exists(new):
+                continue
+            if replaced is not None and files.exists(old):
+                for path in (status.getPath() for status in files.listStatus(old)):
+                    if path.getName() not in replaced:
+                        self._move(path, new.suffix(f"/{path.getName()}"))
+            self._move_in(version, load_id, table, load_id)
         self._record_loads(table, loads)
-        forgotten = (entry.removeprefix(_FORGET) for entry in entries if entry.startswith(_FORGET))
-        self.drop_loads(table, forgotten)
-        self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+        forgotten = [entry.removeprefix(_FORGET) for entry in entries if entry.startswith(_FORGET)]
+        if forgotten:
+            self.drop_loads(table, forgotten)
+        self._drop_versions(version)
+
+    def _finish_adding_columns(self, table: Table) -> None:
+        """Only the definition changes. Parquet gives nulls for a column that a file lacks."""
+        for name, sql_type, _ in self.added_columns() if table.follows_log else ():
+            for target in self._names(table):
+                if name not in (column.name for column in self.spark.catalog.listColumns(target)):
+                    self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS (`{name}` {sql_type})")
+
+    def _widened(self, table: Table) -> Table:
+        added = self.added_columns() if table.follows_log else ()
+        return table.with_columns({column.name: column.sql_type for column in added})
+
+    def _lacks(self, table: Table, load_id: str) -> bool:
+        """Whether a load is still to be written. The table is created if need be."""
+        _plain(load_id, r"[A-Za-z0-9_-]+")
+        self.create(table)
+        return load_id not in self._partitions(table)
+
+    @contextmanager
+    def _aside(self, table: Table) -> Iterator[Table]:
+        """An empty twin of `table`, for loads that are to be moved in once they are complete."""
+        aside = _incoming(table)
+        self._drop_versions(aside)
+        with _DEFINITION_LOCK:
+            self._define(aside)
+        try:
+            yield aside
+        finally:
+            self._drop_versions(aside)
+
+    def _move_in(self, version: Table, partition: str, table: Table, load_id: str) -> None:
+        """Make a partition of another table a load of `table`. One without a folder is empty."""
+        source, target = self._folder(version, partition), self._folder(table, load_id)
+        if self._files.exists(target):
+            self._record_loads(table, [load_id])
+            self.drop_loads(table, [load_id])
+        if self._files.exists(source):
+            self._move(source, target)
+        self._record_loads(table, [load_id])
+
+    def _move(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def _text(self, path) -> str:
+        stream = self._files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _drop_versions(self, *versions: Table) -> None:
+        for version in filter(self._find, versions):
+            self.spark.sql(f"DROP TABLE {self._qualified(version)}")
+
+    def _database_of(self, table: Table) -> str:
+        is_core = table.name.partition("__")[0] in _CORE_NAMES
+        return self._loads_database if is_core else self.database
+
+    def _qualified(self, table: Table) -> str:
+        """The name in SQL by which the table is written."""
+        return f"`{self._database_of(table)}`.`{table.name}`"
+
+    def _public(self, table: Table) -> str:
+        return f"`{self.database}`.`{table.name}`"
+
+    def _names(self, table: Table) -> list[str]:
+        return [self._qualified(table), *[self._public(table)] * (table.name in _CORE_NAMES)]
+
+    def _announce(self, table: Table) -> None:
+        """Have the session look at a core table's files again when it is next queried by name.
+
+        REFRESH TABLE would list them all right away.
+        """
+        if table.name in _CORE_NAMES:
+            state = self.spark._jsparkSession.sessionState()
+            state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self._public(table)))
 
     def _partitions(self, table: Table) -> list[str]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
         return sorted(partition.removeprefix(f"{LOAD_ID}=") for (partition,) in partitions)
 
     def _folder(self, table: Table, load_id: str):
-        return hadoop_path(self.spark, f"{self.location}/{table.name}/{LOAD_ID}={load_id}")
+        return self._path(table, f"{LOAD_ID}={load_id}")
+
+    def _path(self, table: Table, *names: str):
+        return self._root.suffix("/".join(["", table.name, *names]))
 
     def _scan(self, table: Table) -> DataFrame:
         if self.exists(table):
-            self.spark.catalog.refreshTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
+            self.spark.catalog.refreshTable(self._qualified(table))
+        return self.spark.table(self._qualified(table))
 
     def _insert(self, table: Table, rows: DataFrame, into: Table | None = None) -> None:
-        rows = rows.toDF(*_stored_columns(table))
+        given, stored = _stored_columns(table), _stored_columns(self._widened(table))
+        rows = rows.toDF(*given)
+        if given != stored:
+            rows = rows.select(*(name if name in given else F.lit(None) for name in stored))
         if table.partitioned_by and not table.grows_by_loads:
             # Few files per partition, while a partition that is too large is still split.
             rows = rows.hint("rebalance", *table.partitioned_by)
@@ -276,7 +466,7 @@ class Warehouse:
             checked = F.coalesce(F.col(table.key), F.raise_error(F.lit(str(refusal))))
             rows = rows.withColumn(table.key, checked)
         try:
-            rows.write.insertInto(self.qualified(into or table), overwrite=True)
+            rows.write.insertInto(self._qualified(into or table), overwrite=True)
         except Exception as error:
             if f"[USER_RAISED_EXCEPTION] {refusal}" in str(error):
                 raise refusal from error
@@ -286,18 +476,25 @@ class Warehouse:
         """A load without rows writes no partition, but has to count as done."""
         if load_ids:
             partitions = " ".join(map(_partition, load_ids))
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {partitions}")
+            self._announce(table)
 
-    def _define(self, table: Table) -> None:
-        columns = _stored_columns(table.with_decimal_places(self.decimal_places))
-        declared = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    def _define(self, table: Table, below: str | None = None) -> None:
+        table = self._widened(table.with_decimal_places(self.decimal_places))
         layout = ""
         if table.partitioned_by:
             layout = (
                 "OPTIONS (partitionOverwriteMode 'dynamic') "
                 f"PARTITIONED BY ({', '.join(table.partitioned_by)})"
             )
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({declared}) USING parquet {layout}")
+        stored = _declaration(_stored_columns(table))
+        self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({stored}) USING parquet {layout}")
+        if table.name in _CORE_NAMES:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._public(table)} ({_declaration(table.columns)}) "
+                "USING parquet OPTIONS (recursiveFileLookup 'true') "
+                f"LOCATION {_quoted(f'{below or self.location}/{table.name}')}"
+            )
 
     def _find(self, table: Table) -> bool:
         """Whether the table exists, in the catalog or as the folder of an earlier session.
@@ -307,22 +504,23 @@ class Warehouse:
         must be created on an empty folder, hence the detour. It is taken only in the in-memory
         catalog, which no other job sees and which a crash erases.
         """
-        name, folder = self.qualified(table), f"{self.location}/{table.name}"
+        name, folder = self._qualified(table), f"{self.location}/{table.name}"
         with _DEFINITION_LOCK:
             if self.spark.catalog.tableExists(name):
                 return True
-            files, path = hadoop_path(self.spark, folder)
-            if not (self._owns_folder and files.exists(path)):
+            if not (self._owns_folder and self._files.exists(self._path(table))):
                 return False
             if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
                 return False
-            if table in STAGING_TABLES:
+            if table.name in _STAGING_NAMES:
                 table = _matching(table, self._columns_on_disk(folder))
-            move_database = f"ALTER DATABASE `{self.database}` SET LOCATION "
-            self.spark.sql(move_database + _quoted(f"{self.location}/{_OWN_MARK}"))
+            table, elsewhere = self._widened(table), f"{self.location}/{_OWN_MARK}"
+            move_database = f"ALTER DATABASE `{self._database_of(table)}` SET LOCATION "
+            self.spark.sql(move_database + _quoted(elsewhere))
             try:
-                self._define(table)
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+                self._define(table, elsewhere)
+                for target in self._names(table):
+                    self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_quoted(folder)}")
             finally:
                 self.spark.sql(move_database + _quoted(self.location))
             if table.partitioned_by:
@@ -343,16 +541,19 @@ class Warehouse:
             return True
 
     def _rename(self, table: Table, target: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(target)}")
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} RENAME TO {self._qualified(target)}")
 
 
 def _stored_columns(table: Table) -> dict[str, str]:
     return {**table.columns, LOAD_ID: TEXT} if table.grows_by_loads else dict(table.columns)
 
 
+def _declaration(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 def _matching(table: Table, columns: Sequence[str]) -> Table:
-    has_origin = "file_path" in columns and "file_path" not in table.columns
-    return table.with_origin() if has_origin else table
+    return table.with_origin() if "file_path" in columns else table
 
 
 def _leftovers(table: Table) -> list[Table]:
@@ -372,8 +573,8 @@ def _outgoing(table: Table) -> Table:
     return replace(table, name=f"{table.name}__outgoing")
 
 
-def _partition(load_id: str) -> str:
-    return f"PARTITION ({LOAD_ID} = {_quoted(load_id)})"
+def _partition(value: str, column: str = LOAD_ID) -> str:
+    return f"PARTITION ({column} = {_quoted(value)})"
 
 
 def _plain(name: str, pattern: str) -> str:

@@ -84,7 +84,14 @@ class StoppingWarehouse(Warehouse):
         self.stopped = threading.Event()
 
     def _insert(self, table, rows, into=None):
+        self._stop_before(table)
+        super()._insert(table, rows, into)
+
+    def _move_in(self, version, partition, table, load_id):
+        self._stop_before(table)
+        super()._move_in(version, partition, table, load_id)
+
+    def _stop_before(self, table):
         if table.name == self.stop_at and not self.stopped.is_set():
             self.stopped.set()
             raise Stop(f"stopped at {table.name}")
-        super()._insert(table, rows, into)

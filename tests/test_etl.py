@@ -14,12 +14,13 @@ from playmart.plans import etl, report, runs, staging, star
 from playmart.plans.staging import BadRecordError
 from playmart.quality.audits import duplicate_keys
 from playmart.registry import QUERIES
-from playmart.sources.files import HiddenFileError, read_json_files, read_json_lines
+from playmart.sources.files import read_json_files, read_json_lines
+from playmart.sources.listing import HiddenFileError
 from playmart.tables import CORE_TABLES, SONGPLAYS, SONGS, STAR_TABLES, TIMES, USERS
 from playmart.warehouse import NullKeyError
 from tests import samples
 from tests.samples import DAY, HOUR, JSON_PATHS, at, play, song
-from tests.support import Stop, StoppingWarehouse, assert_same_rows, rows_of
+from tests.support import Stop, StoppingWarehouse, assert_same_rows, defined_rows, rows_of
 
 IDA = {"userid": "1", "firstname": "Ida", "lastname": "Ek", "gender": "F", "location": "North"}
 JO = {"userid": 2, "firstname": "Jo", "lastname": "Li", "gender": "M", "location": "South"}
@@ -254,11 +255,32 @@ def test_a_play_beyond_all_calendars_counts_where_no_date_is_needed(spark, tmp_p
     assert_same_rows(refused, [(1, 1)])
 
 
-def test_the_hour_is_that_of_the_logged_time_also_before_1970(spark):
-    tallies = report.hour_tallies(
-        samples.events(spark, [play(ts=-500)]), samples.catalog(spark, [])
+@pytest.mark.parametrize("ts, start_hour", [(-500, 0), (-1000, 23)])
+def test_the_peak_goes_by_start_times_and_the_ranking_by_logged_times(
+    spark, tmp_path, ts, start_hour
+):
+    folder = samples.write_dataset(tmp_path, staging_events=[play(ts=ts)])
+    assert_same_rows(QUERIES["peak_hour"](spark, folder), [(start_hour, 1)])
+    assert defined_rows(folder, "peak_hour") == [(start_hour, 1)]
+    peak = QUERIES["analytics_report"](spark, folder).where("section = 'peak_hour'")
+    assert peak.first().subject == f"{start_hour:02}:00"
+    assert_same_rows(QUERIES["plays_by_hour"](spark, folder), [(23, 1, 1)])
+
+
+def test_the_fact_takes_every_second_that_a_timestamp_holds(spark, tmp_path):
+    limit = 9_223_372_036_854_999
+    rows = [play(ts=ts) for ts in (-limit - 1, -limit, limit, limit + 1, 2**63 - 1)]
+    folder = samples.write_dataset(tmp_path, staging_events=rows)
+    days = QUERIES["fact_reconciliation"](spark, folder)
+    assert_same_rows(
+        days.selectExpr("unix_date(day)", "logged", "refused", "fact_rows"),
+        [(None, 3, 3, 0), (-limit // DAY, 1, 0, 1), (limit // DAY, 1, 0, 1)],
+    )
+    assert {("songplays", 2, 2, 3), ("time", 2, 2, 0)} <= set(
+        rows_of(QUERIES["build_star_schema"](spark, folder))
     )
-    assert_same_rows(report.peak_hour(tallies), [(23, 1)])
+    assert QUERIES["analytics_report"](spark, folder).where("row_count = 5").count() == 1
+    assert QUERIES["weekday_hour_profile"](spark, folder).agg({"plays": "sum"}).first()[0] == 5
 
 
 def test_ties_go_to_the_least_location_and_no_users_give_no_ratio(spark):

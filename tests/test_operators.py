@@ -71,10 +71,12 @@ def test_skew_join_spreads_the_hot_key(table, skewed, no_broadcast, setting):
     assert tasks.count() >= 3
 
 
-def test_except_all(skewed, monkeypatch):
+def test_many_copies_of_a_row_are_written_out_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 700)
-    others = skewed.selectExpr("key", "payload DIV 2").where("payload > 0")
-    assert_same_rows(joins.except_all(skewed, others), rows_of(skewed.exceptAll(others)))
+    counts = {"many": 7001, "chunk": 700, None: 2, "none": 0, "lost": -3}
+    rows = joins.repeated(spark.createDataFrame(counts.items(), f"key string, {joins.COPIES} long"))
+    assert_same_rows(rows, [(key,) for key, count in counts.items() for _ in range(count)])
+    assert rows.where("key = 'many'").select(F.spark_partition_id()).distinct().count() >= 3
 
 
 def test_with_previous_equals_lag(series):

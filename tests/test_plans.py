@@ -5,16 +5,22 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart import Warehouse
 from playmart.analytics.sequences import song_transitions
 from playmart.operators import joins
-from playmart.plans import star
+from playmart.operators.bloom import may_be_among
+from playmart.plans import etl, star
 from playmart.registry import QUERIES
+from playmart.scratch import materialize
+from playmart.sources import files
 from playmart.sources import records as json_records
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import read_json_lines
-from playmart.tables import STAGING_EVENTS
-from tests.samples import JSON_PATHS
+from playmart.tables import SONGPLAYS, STAGING_EVENTS
+from tests import samples
+from tests.samples import JSON_PATHS, play
 from tests.support import assert_same_rows, defined_rows
 
 # These build one lazy plan, so all of their work shows in it.
@@ -59,6 +65,13 @@ def test_no_cross_join_python_or_window_over_everything(spark, awkward_dir, no_b
     assert not re.search(r"Window \[.*\], \[[^\]]*\]\n.*Sort.*\n.*SinglePartition", plan)
 
 
+def shuffled_rows(result) -> list[float]:
+    """Compute the result, and tell how many rows each of its shuffles moved."""
+    result.collect()
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan_of(result))
+    return list(map(float, counts))
+
+
 @pytest.fixture
 def probes(monkeypatch, no_broadcast) -> list:
     """The keys of every search for hot keys."""
@@ -75,6 +88,50 @@ def test_building_the_fact_looks_for_hot_songs_once(spark, awkward_dir, probes,
     assert len(probes) == 1
 
 
+def test_one_pass_fills_the_fact_and_its_quarantine(spark, warehouse, awkward_dir, probes):
+    plans = []
+
+    class Recording(Warehouse):
+        def _insert(self, table, rows, into=None):
+            plans.append(plan_of(rows, "simple"))
+            super()._insert(table, rows, into)
+
+    data, recording = Dataset(spark, awkward_dir), Recording(spark, warehouse.database)
+    etl.fill_star(recording, data.events, data.catalog, "first", [SONGPLAYS])
+    (plan,) = plans
+    assert (plan.count("Join"), plan.count("FileScan"), len(probes)) == (1, 2, 1)
+    fact, refused = warehouse.read(SONGPLAYS), warehouse.read(SONGPLAYS.quarantine()).drop("ts")
+    offered = defined_rows(awkward_dir, "offered_songplays")
+    assert_same_rows(fact, [row for row in offered if row[0]])
+    assert_same_rows(refused, [row for row in offered if not row[0]])
+
+
+def test_a_small_load_shuffles_only_the_catalog_rows_that_it_matches(spark, no_broadcast):
+    columns = ["string(id div 2) title", "'Ann' artist_name", "string(id) song_id", "'A' artist_id"]
+    catalog = materialize(spark.range(300_000).selectExpr(*columns))
+    plays = [play(song=title) for title in ["7", "7", "149999", "unlisted", None]]
+    fact = star.songplays(materialize(samples.events(spark, plays)), catalog).select("song_id")
+    assert sorted(shuffled_rows(fact)) == [4, 5]
+    assert_same_rows(fact, zip(["14", "15", "14", "15", "299998", "299999", None, None]))
+
+
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(200_000).select(F.col("id").cast("string"), (F.col("id") % 5).alias("part"))
+    passing = keys.where(may_be_among(keys.where("part = 0"), ["id", "part"]))
+    own, others = passing.selectExpr("count_if(part = 0)", "count_if(part > 0)").first()
+    assert own == 40_000 and others < 160
+    assert keys.where(may_be_among(keys.limit(0), ["id"])).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["peak_hour", "plays_by_hour"])
+def test_hours_are_summed_where_they_are_scanned(spark, data_root, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "20000")
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    assert not joins.fits_broadcast(data.catalog)
+    tasks = data.events.rdd.getNumPartitions()
+    assert max(shuffled_rows(QUERIES[name](spark, data.folder))) <= 24 * tasks
+
+
 @pytest.mark.parametrize("name", ["duplicate_key_audit", "star_join_audit"])
 def test_audits_join_the_fact_once(spark, awkward_dir, probes, name):
     assert "Join" not in plan_of(QUERIES[name](spark, awkward_dir), "simple")
@@ -110,7 +167,8 @@ def test_a_record_is_parsed_once_and_never_shuffled(spark, awkward_dir):
     assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
-def test_good_records_are_staged_without_the_join_for_line_numbers(spark, tmp_path):
+def test_good_records_are_staged_without_the_join_for_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 0)
     (tmp_path / "a.json").write_text("{}")
     checked = json_records.check_log(read_json_lines(spark, str(tmp_path)), JSON_PATHS)
     with json_records.parsed_once(checked) as parsed:

@@ -155,7 +155,11 @@ def test_decimal_places(spark, places, latitude):
     assert checked.first().artist_latitude == Decimal(latitude)
 
 
-def test_line_numbers_hold_across_splits_folders_and_compression(spark, setting, tmp_path):
+@pytest.mark.parametrize("small_bytes", [100, 100_000])
+def test_line_numbers_hold_across_splits_folders_and_compression(
+    spark, setting, tmp_path, monkeypatch, small_bytes
+):
+    monkeypatch.setattr("playmart.sources.files.SMALL_FILE_BYTES", small_bytes)
     files = {
         "2025/03/big.json": [f"line {number}" * (number % 7) for number in range(3000)] + ["end"],
         "2025/04/deep/small file.json": ["", "one"],

@@ -133,9 +133,9 @@ def test_retraction_equals_never_having_loaded_and_can_be_undone(spark):
     assert contents(warehouse) == before
 
 
-def test_retraction_needs_origins(spark, warehouse):
-    with pytest.raises(ValueError, match="keep_origin"):
-        retract_log_files(warehouse, spark.sql("SELECT 'a.json' AS file_path"))
+def test_retracting_from_an_empty_warehouse_does_nothing(spark, warehouse):
+    retract_log_files(warehouse, spark.sql("SELECT 'a.json' AS file_path"))
+    assert warehouse.loads(STAGING_EVENTS) == []
 
 
 def test_compaction_survives_a_stop_and_keeps_rows_and_the_record_of_loads(spark):

@@ -112,8 +112,11 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
 class StopsAfterWriting(StoppingWarehouse):
     """Crashes once the load is in the table, but before the stream has recorded its batch."""
 
-    def _insert(self, table, rows, into=None):
-        Warehouse._insert(self, table, rows, into)
+    def _stop_before(self, table):
+        pass
+
+    def _record_loads(self, table, load_ids):
+        super()._record_loads(table, load_ids)
         if table.name == self.stop_at:
             raise RuntimeError(f"stopped after {table.name}")
 

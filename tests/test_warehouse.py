@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from playmart import Warehouse, reset_warehouse
 from playmart.scratch import Scratch, shared_folder
 from playmart.tables import CORE_TABLES, USERS, Table
-from playmart.warehouse import NullKeyError
-from tests.support import assert_same_rows
+from playmart.warehouse import NullKeyError, Rewrite
+from tests.support import Stop, StoppingWarehouse, assert_same_rows
 
 NOTES = Table("notes", {"id": "BIGINT", "text": "VARCHAR(3)"}, key="id")
 SNAPSHOT = Table("snapshot", NOTES.columns, key="id", partitioned_by=())
@@ -51,6 +51,59 @@ def test_a_read_does_not_see_later_loads(warehouse, notes):
     assert (earlier.count(), warehouse.read(NOTES).count()) == (1, 2)
 
 
+def test_a_scan_is_no_larger_after_ten_thousand_batches(spark, warehouse, notes, setting):
+    def plan_size(loads=None) -> int:
+        return len(warehouse.read(NOTES, loads)._jdf.queryExecution().analyzed().toJSON())
+
+    batches = [f"batch-{number:05}" for number in range(10_000)]
+    for number in (0, 4999, 9999):
+        warehouse.append(NOTES, notes((number, "a")), batches[number])
+    early = plan_size()
+    for batch in batches:
+        (folder_of(warehouse) / "notes" / f"load_id={batch}").mkdir(exist_ok=True)
+    setting("spark.sql.hive.gatherFastStats", "false")
+    setting("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
+    spark.sql(f"ALTER TABLE {warehouse.database}.notes RECOVER PARTITIONS")
+
+    assert warehouse.loads(NOTES) == batches
+    assert max(plan_size(), plan_size(batches[:-1])) < early + 100
+    assert_same_rows(warehouse.read(NOTES, batches[:-1]).select("id"), [(0,), (4999,)])
+    assert_same_rows(warehouse.read(NOTES, batches[99::100]).select("id"), [(4999,), (9999,)])
+
+
+@pytest.mark.parametrize("stop_at", ["notes", "notes_refused"])
+def test_a_routed_load_is_complete_in_both_tables_or_absent(spark, warehouse, notes, stop_at):
+    rows = notes((1, "a"), (None, "b")).toDF("id", "text")
+    with pytest.raises(Stop):
+        StoppingWarehouse(warehouse, stop_at).append_routed(NOTES, rows, "first")
+    assert warehouse.loads(NOTES) == []
+    warehouse.append(NOTES.quarantine(), notes((None, "old")), "first")
+    assert [warehouse.append_routed(NOTES, rows, "first") for _ in range(2)] == [True, False]
+    assert_same_rows(warehouse.read(NOTES), [(1, "a")])
+    assert_same_rows(warehouse.read(NOTES.quarantine()), [(None, "b")])
+
+
+def test_plain_sql_sees_the_declared_columns_and_the_committed_rows(spark, warehouse):
+    def user(number: int):
+        return spark.sql(f"SELECT {number}L, 'Ida', 'Ek', 'F', 'free'")
+
+    def ids_by_sql(database: str = warehouse.database) -> list[int]:
+        return sorted(row.user_id for row in spark.sql(f"TABLE {database}.users").collect())
+
+    reset_warehouse(warehouse)
+    for table in CORE_TABLES:
+        assert spark.table(f"{warehouse.database}.{table.name}").columns == table.column_names
+    assert ids_by_sql() == []
+    for number in (1, 2):
+        warehouse.append(USERS, user(number), str(number))
+    assert ids_by_sql() == [1, 2]
+    warehouse.rewrite(Rewrite(USERS, ["1"], user(3).withColumn("load_id", F.lit("1"))))
+    assert ids_by_sql() == [2, 3]
+    later = Warehouse(spark, f"{warehouse.database}_later", warehouse.location)
+    assert later.declared_columns(USERS) == USERS.column_names
+    assert ids_by_sql(later.database) == [2, 3]
+
+
 def test_one_null_key_stores_nothing(spark, warehouse):
     rows = spark.range(400, numPartitions=8).select(F.nullif("id", F.lit(399)), F.lit("a"))
     with pytest.raises(NullKeyError, match="notes.id"):
