@@ -1,7 +1,7 @@
 """Near-duplicate documents, found through bottom-k sketches of their word shingles.
 
 1. One hash function gives each document a sketch: the k smallest hashes of its shingles.
-   Documents with equal shingle sets are represented by the first of them from here on.
+   Documents with the same words are represented by the first of them from here on.
 2. Similar documents share most of their sketches, so it is enough to list each document under its
    rarest retained values. That keeps boilerplate out of the inverted lists.
 3. Each document is first compared with one hub of its lists, which ties up a crowd of near copies
@@ -9,7 +9,7 @@
 4. Documents that still share a list with strangers are sketched again, this time completely. With
    no sampling error to allow for, those that merely have a passage in common drop out of the lists
    or fail a count of what is left to share. A crowd that was offered the wrong hub gets one of its
-   own. The rest are paired within their lists.
+   own. The rest are paired within short lists, and counted in tiles in long ones.
 5. Every pair must pass the estimate from its union sketch, and then the exact Jaccard similarity.
 """
 
@@ -17,6 +17,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import GOLDEN_RATIO, LOWER_WORDS, Texts, lists, mix, owners
+from playmart.llm.crowded_lists import likely_links
 from playmart.llm.frames import Steps, broadcast_if_few, keep, look_up, one_per_id
 from playmart.operators.components import connected_components
 from playmart.operators.joins import skew_join
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, sketch array<long>"
 COMPLETE_SKETCH = 2**31 - 1
-# These only decide between another round of hubs and pairing, which find the same groups.
+# These only decide between another round of hubs, pairing and tiles, which find the same groups.
 CROWD_SIZE = 512
 LEAST_GAIN = 0.1
+PAIRS_PER_MEMBER = 16
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,8 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     component is the least id that links lead to, and that document is the one kept.
 
     Rows that share a `doc_id` are one document, with the greatest of their texts. A row without an
-    id is linked with nothing, has a null component and is kept. Other columns are ignored.
+    id is linked with nothing, has a null component and is kept. Texts of any length are compared
+    whole. Other columns are ignored, and no rows give none.
     """
     return _groups(one_per_id(documents.select("doc_id", "text")), similarity)
 
@@ -104,14 +108,15 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's number of shingles, a `digest` of their set, and its `sketch`."""
+    """Each text's number of shingles, a cryptographic `digest` of its words, and its `sketch`."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in Texts.of(batch["text"]).chunks():
                 sets = _shingle_hashes(chunk, similarity.shingle_words)
                 least = [hashes[: similarity.sketch_size] for hashes in sets]
-                digests = [hashlib.blake2b(hashes, digest_size=16).digest() for hashes in sets]
+                spelt = (b" ".join(text.lower().split()) for text in chunk.to_arrow().to_pylist())
+                digests = [hashlib.blake2b(words, digest_size=16).digest() for words in spelt]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][rows],
@@ -145,7 +150,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _copies(sketches: DataFrame, steps: Steps) -> DataFrame:
-    """`doc_id` and `original` for each document whose shingle set an earlier one has too."""
+    """`doc_id` and `original` for each document whose words an earlier one has too."""
     sets = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("n")
     )
@@ -180,7 +185,7 @@ def _links(
         loners = members.where(F.col("ample") & (F.col("star") == F.col("doc_id")))
         crowded = loners.groupBy("value").count().where(F.col("count") > CROWD_SIZE)
         if not gaining or not crowded.count():
-            return spokes.union(confirmed(_pairs_across_stars(members)))
+            return spokes.union(confirmed(_last_pairs(members, sets, similarity, steps)))
         crowds = look_up(loners.select("doc_id", "value"), steps.store(crowded), "value")
         postings = steps.store(look_up(crowds, listed.select("doc_id", "typicality"), "doc_id"))
         found = confirmed(_pairs_with_hubs(postings.drop("count"), steps))
@@ -270,6 +275,23 @@ def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     return members.where(F.col("reach") >= F.col("least_size")).drop("n_left", "least_size")
 
 
+def _last_pairs(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """The pairs of the lists that make only a few for each member, and likely links of the rest."""
+    is_outsider, size = F.col("star") != F.col("largest"), F.count("*")
+    pairs = F.count_if(is_outsider & F.col("ample")) * size
+    pairs += F.count_if(is_outsider & ~F.col("ample")) * F.count_if("ample")
+    lengths = members.groupBy("value").agg(
+        F.min("doc_id").alias("first"), (pairs > PAIRS_PER_MEMBER * size).alias("is_long")
+    )
+    long_lists = steps.store(lengths.where("is_long").drop("is_long"))
+    if long_lists.isEmpty():
+        return _pairs_across_stars(members)
+    tiled = likely_links(look_up(members, long_lists, "value"), sets, similarity.percent, steps)
+    return _pairs_across_stars(look_up(members, long_lists, "value", "left_anti")).union(tiled)
+
+
 def _pairs_across_stars(members: DataFrame) -> DataFrame:
     """The pairs that meet in a list, are not of the same star, and are in each other's reach."""
     # The largest star of a list stays on one side, so its members never meet each other. Neither do
@@ -316,8 +338,8 @@ def _exact_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """The pairs whose full sets of shingles, compared word for word, are similar enough."""
     width = similarity.shingle_words
 
-    def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().lower().split()
+    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
         return set(zip(*(words[place:] for place in range(width)))) or {tuple(words)}
 
     def is_link(one: set, other: set) -> bool:
@@ -325,8 +347,11 @@ def _exact_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A hub comes with each of its spokes.
+        recent = lru_cache(4)(shingles)
         for batch in batches:
-            linked = map(is_link, map(shingles, batch["one"]), map(shingles, batch["other"]))
+            pairs = zip(batch["one"], batch["other"])
+            linked = (is_link(recent(one.as_py()), recent(other.as_py())) for one, other in pairs)
             yield batch.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
 
     ends = [F.col(f"{name}.text").cast("binary").alias(name) for name in ("one", "other")]

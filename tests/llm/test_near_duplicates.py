@@ -1,8 +1,9 @@
 import itertools
+import random
 
 import pytest
 
-from playmart.llm import near_duplicates
+from playmart.llm import crowded_lists, frames, near_duplicates
 from playmart.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from tests.llm.corpus import edited, frame, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -36,6 +37,8 @@ def test_groups_equal_brute_force_around_the_threshold(spark, no_broadcast):
     texts += ["p q r s t u v w", "p q r s t u v", "p q r s t u v z"]
     # Boilerplate that makes up a little or nearly all of a document.
     texts += [f"{prose(200, 90)} {prose(300 + n, n)}" for n in range(1, 90, 2)]
+    # Two made-up words with the same 64-bit hash, and other words with the same shingles.
+    texts += ["z}a\x7f!~a", "e\x01\x17\x00h\x04*b", "la " * 6, "la " * 9]
     texts.append(prose(400, 150_000))
     expected = brute_force(texts)
     assert 60 < sum(kept for *_, kept in expected) < len(texts) - 60
@@ -75,7 +78,22 @@ def test_crowds_that_are_not_quite_alike_are_not_paired_up(spark, monkeypatch, c
     assert sum(compared) < 3 * len(texts)
 
 
-def test_repeated_and_missing_ids_and_clashing_columns(spark):
+def test_texts_from_one_template_are_not_paired_up(spark, monkeypatch, compared):
+    monkeypatch.setattr(crowded_lists, "BLOCK_DOCUMENTS", 300)
+    monkeypatch.setattr(crowded_lists, "COLUMNS_AT_ONCE", 100)
+    draw, words = random.Random(0), prose(1, 200).split()
+    texts = [
+        " ".join(word if n % 10 else f"{word}{draw.randrange(4)}" for n, word in enumerate(words))
+        for _ in range(1000)
+    ]
+    expected = brute_force(texts)
+    assert not all(kept for *_, kept in expected)
+    assert_same_rows(duplicate_groups(numbered(spark, texts)), expected)
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_repeated_and_missing_ids_and_clashing_columns(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     text = prose(1, 30)
     rows = [(7, text), (7, text), (7, None), (9, text), (None, text), (None, None), (3, "other")]
     documents = with_clashing_columns(frame(spark, rows))
