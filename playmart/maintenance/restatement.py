@@ -42,8 +42,11 @@ def restate(
 
     `requests` is a stored change of the staged requests, and `new_songs` are stored catalog rows to
     add, with their load ids. The rewrites that `also` returns are committed along with these. Daily
-    totals, if they are kept, are refreshed afterwards.
+    totals, if they are kept, are refreshed afterwards. A fact with loads of unknown descent is
+    refused, since changed requests might lie in them.
     """
+    if untraced := lineage.untraced_loads(warehouse):
+        raise ValueError(f"Load {untraced[0]} of the fact was not built from staging")
     warehouse.create(STAGING_EVENTS, STAGING_SONGS)
     steps = [
         partial(_staging_and_dimensions, warehouse, scratch, STAGING_EVENTS, requests),

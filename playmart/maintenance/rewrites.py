@@ -37,7 +37,10 @@ def applying(
     change: DataFrame,
     missing_ok: bool = False,
 ) -> Rewrite:
-    """Carry out a change. It is an error if the table lacks rows to remove, unless `missing_ok`."""
+    """Carry out a change. It is an error if the table lacks rows to remove, unless `missing_ok`.
+
+    Only the loads that it names are read, unless some of the rows turn out to lie elsewhere.
+    """
     rows, copies = _with_files(warehouse, table), F.col(COPIES)
     table = warehouse.as_stored(table)
     columns, types = [*table.columns, LOAD_ID], dict(rows.dtypes)
@@ -53,9 +56,13 @@ def applying(
     def matching(some: DataFrame, how: str) -> DataFrame:
         return skew_join(some.select("*", row_key), lost.select(row_key), [_ROW_KEY], how)
 
-    held = matching(rows, "left_semi").groupBy(*columns, _FILE).agg(F.count("*").alias(COPIES))
-    held = scratch.store(_with_copies_left(held, lost, table))
-    if not missing_ok and not held.where(F.col(_BALANCE) < 0).isEmpty():
+    is_named = warehouse.in_loads(table, [load_id for load_id, _ in directions])
+    for searched, alike in [(rows.where(is_named), columns), (rows, table.column_names)]:
+        held = matching(searched, "left_semi").groupBy(*columns, _FILE)
+        held = scratch.store(_with_copies_left(held.agg(F.count("*").alias(COPIES)), lost, alike))
+        if is_covered := held.where(F.col(_BALANCE) < 0).isEmpty():
+            break
+    if not (is_covered or missing_ok):
         raise ValueError(f"{table.name} lacks rows that staging says it has")
     loads, files = _places(held.where(F.col(_LEFT) < copies), gaining)
     is_touched = _lies_in(warehouse, table, loads, files)
@@ -70,14 +77,14 @@ def rows_after(warehouse: Warehouse, rewrite: Rewrite) -> DataFrame:
     return _with_files(warehouse, rewrite.table).where(~is_touched).drop(_FILE).union(rewrite.rows)
 
 
-def _with_copies_left(held: DataFrame, lost: DataFrame, table: Table) -> DataFrame:
+def _with_copies_left(held: DataFrame, lost: DataFrame, alike: list[str]) -> DataFrame:
     """How many of the copies `held` by each file are left, and each row's overall balance.
 
-    A loss is taken from its own load, else from the next ones, which is where compaction moves
-    rows, and else from those before. Both sides are counts, so no window is larger than the number
-    of files.
+    A loss is taken from rows that are `alike` in the given columns: in its own load, else in the
+    next ones, which is where compaction moves rows, and else in those before. Both sides are
+    counts, so no window is larger than the number of files.
     """
-    each_row = Window.partitionBy(*table.columns)
+    each_row = Window.partitionBy(*alike)
     so_far = each_row.orderBy(LOAD_ID, _FILE)
     entries = held.unionByName(lost, allowMissingColumns=True).withColumns(
         {_BALANCE: F.sum(COPIES).over(each_row), _LEFT: F.sum(COPIES).over(so_far)}

@@ -55,22 +55,23 @@ def run_etl(
     """
     split_paths(STAGING_EVENTS, json_paths)
     spark = warehouse.spark
-    load_id = runs.begin_attempt(warehouse, f"{log_uri} and {catalog_uri}", load_id)
-    read_catalog = read_json_lines if catalog_has_lines else read_json_files
-
-    def stage_log() -> None:
-        records = read_json_lines(spark, log_uri)
-        staging.stage_log(warehouse, records, json_paths, load_id, strict=strict)
 
-    def stage_catalog() -> None:
-        staging.stage_catalog(warehouse, read_catalog(spark, catalog_uri), load_id, strict=strict)
+    def begin() -> str:
+        warehouse.create(*CORE_TABLES)
+        return runs.begin_attempt(warehouse, f"{log_uri} and {catalog_uri}", load_id)
 
-    warehouse.create(*CORE_TABLES)
+    read_catalog = read_json_lines if catalog_has_lines else read_json_files
+    listings = [partial(read_json_lines, spark, log_uri), partial(read_catalog, spark, catalog_uri)]
+    log, catalog, load_id = run_together(spark, [*listings, begin])
+    loads = [
+        partial(staging.stage_log, warehouse, log, json_paths, load_id, strict=strict),
+        partial(staging.stage_catalog, warehouse, catalog, load_id, strict=strict),
+    ]
     if strict:
-        stage_log()
-        stage_catalog()
+        for load in loads:
+            load()
     else:
-        run_together(spark, [stage_log, stage_catalog])
+        run_together(spark, loads)
     fill_star_from_staging(warehouse, load_id, strict=strict, in_order=strict)
     sizes = report.report_section(
         "table", warehouse.row_counts(CORE_TABLES), subject="table_name", row_count="row_count"
@@ -128,15 +129,15 @@ def fill_star(
     """Append one load to each of the star `tables` that lacks it.
 
     Rows with a null key go to the table's quarantine in the same pass, or with `strict` raise
-    `NullKeyError`. Tables are written side by side unless `in_order`. The time dimension follows
-    the fact, and is made from all that the fact holds by then.
+    `NullKeyError`. Tables are written side by side unless `in_order`. The time dimension is made
+    from the stored fact: from this load of it, or in a full build from all up to it.
     """
 
     def fill(table: Table) -> None:
         if load_id in warehouse.loads(table):
             return
         if table == TIMES:
-            fact = lineage.as_of(warehouse, SONGPLAYS, load_id)
+            fact = lineage.read_by_build(warehouse, SONGPLAYS, load_id)
             warehouse.append(TIMES, star.times(fact), load_id)
             return
         stored = warehouse.as_stored(table)

@@ -31,6 +31,13 @@ def as_of(warehouse: Warehouse, table: Table, load_id: str) -> DataFrame:
     return warehouse.read(table, [load for load in warehouse.loads(table) if load <= load_id])
 
 
+def read_by_build(warehouse: Warehouse, source: Table, load_id: str) -> DataFrame:
+    """The rows of `source` that the build with this id reads."""
+    if load_id in warehouse.loads(FULL_BUILDS):
+        return as_of(warehouse, source, load_id)
+    return warehouse.read(source, [load_id])
+
+
 def full_builds(warehouse: Warehouse, table: Table) -> list[str]:
     """The loads of a star table that were built from all of its source."""
     return sorted(set(warehouse.loads(FULL_BUILDS)) & set(warehouse.loads(table)))
@@ -42,6 +49,12 @@ def pending_loads(warehouse: Warehouse, source: Table, table: Table) -> list[str
     return [load for load in warehouse.loads(source) if load not in done and load > covered]
 
 
+def untraced_loads(warehouse: Warehouse) -> list[str]:
+    """The loads of the fact that were not built from staging, such as those of a stream."""
+    known = {*warehouse.loads(STAGING_EVENTS), *warehouse.loads(FULL_BUILDS)}
+    return [load for load in warehouse.loads(SONGPLAYS) if load not in known]
+
+
 def in_each_build(warehouse: Warehouse, rows: DataFrame, source: Table, table: Table) -> DataFrame:
     """`rows` of `source` with their load id, once for each load of `table` that read them.
 

@@ -227,7 +227,9 @@ class Warehouse:
         quarantine = self._widened(table.quarantine())
         self.create(quarantine)
         offered = replace(quarantine, name=table.name)
-        route = F.when(F.col(table.key).isNull(), quarantine.name).otherwise(table.name)
+        is_refused = F.col(table.key).isNull()
+        route = F.when(is_refused, quarantine.name).otherwise(table.name)
+        rows = rows.withColumns({name: F.when(is_refused, F.col(name)) for name in table.evidence})
         with self._aside(offered) as aside:
             self._insert(offered, rows.select(*offered.columns, route), into=aside)
             for target in (quarantine, table):
@@ -427,7 +429,7 @@ class Warehouse:
         return f"`{self.database}`.`{table.name}`"
 
     def _names(self, table: Table) -> list[str]:
-        return [self._qualified(table), *[self._public(table)] * (table.name in _CORE_NAMES)]
+        return sorted({self._qualified(table), self._public(table)})
 
     def _announce(self, table: Table) -> None:
         """Have the session look at a core table's files again when it is next queried by name.
@@ -436,7 +438,8 @@ class Warehouse:
         """
         if table.name in _CORE_NAMES:
             state = self.spark._jsparkSession.sessionState()
-            state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self._public(table)))
+            name = state.sqlParser().parseTableIdentifier(self._public(table))
+            state.catalog().refreshTable(name)
 
     def _partitions(self, table: Table) -> list[str]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
@@ -490,10 +493,10 @@ class Warehouse:
         stored = _declaration(_stored_columns(table))
         self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({stored}) USING parquet {layout}")
         if table.name in _CORE_NAMES:
+            folder = f"{below or self.location}/{table.name}"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._public(table)} ({_declaration(table.columns)}) "
-                "USING parquet OPTIONS (recursiveFileLookup 'true') "
-                f"LOCATION {_quoted(f'{below or self.location}/{table.name}')}"
+                f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(folder)}"
             )
 
     def _find(self, table: Table) -> bool:

@@ -16,7 +16,7 @@ from playmart.sources.files import read_json_files, read_json_lines
 from playmart.sources.listing import LISTED, HiddenFileError, Store, list_feed, origin_columns
 from playmart.sources.records import parsed_once
 from playmart.streaming import ingest
-from playmart.tables import FEED_FOLDERS, STAGING_EVENTS
+from playmart.tables import FEED_FOLDERS, STAGING_EVENTS, TIMES
 from tests.samples import JSON_PATHS, as_line, play
 from tests.support import Stop, StoppingWarehouse, assert_same_rows, rows_of
 
@@ -64,7 +64,7 @@ def test_small_files_reach_neither_the_driver_nor_its_file_index(spark, tmp_path
     uri = write(tmp_path, {f"{n % 7}/{n}.json": "{}" for n in range(300)})
     frames, fetched = type(spark.range(0)), []
     collect = frames.collect
-    monkeypatch.setattr(frames, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+    monkeypatch.setattr(frames, "collect", lambda df: fetched.append(collect(df)) or fetched[-1])
     for reader in ("load", "text"):
         monkeypatch.delattr(DataFrameReader, reader)
     monkeypatch.delattr(listing, "_listed_by_spark")
@@ -125,6 +125,26 @@ def test_a_stream_lists_only_the_folders_that_changed(warehouse, tmp_path, monke
     assert warehouse.read(STAGING_EVENTS).count() == 93 and len(warehouse.loads(FEED_FOLDERS)) == 1
 
 
+def test_a_running_stream_carries_arrivals_through_to_the_star(warehouse, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    stream = ingest.ingest_log_files(warehouse, str(feed), JSON_PATHS, "1 second", to_star=True)
+
+    def await_looks(count: int) -> None:
+        wanted = len(stream.recentProgress) + count
+        while len(stream.recentProgress) < wanted:
+            assert not stream.awaitTermination(1)
+
+    try:
+        await_looks(1)
+        write(tmp_path, {"day/a.json": as_line(play())})
+        (tmp_path / "day").rename(feed / "day")
+        await_looks(2)
+    finally:
+        stream.stop()
+    assert warehouse.read(TIMES).count() == 1
+
+
 @pytest.mark.parametrize("stop_at", ["staging_events", "feed_folders"])
 def test_a_stopped_look_neither_loses_nor_doubles_a_line(warehouse, tmp_path, stop_at):
     # The line of plain text is made up for the test.
@@ -136,7 +156,7 @@ def test_a_stopped_look_neither_loses_nor_doubles_a_line(warehouse, tmp_path, st
     assert warehouse.read(STAGING_EVENTS).count() == 1
 
 
-def test_without_folder_times_only_closed_folders_are_skipped(spark, scratch, tmp_path, monkeypatch):
+def test_without_times_only_closed_folders_are_skipped(spark, scratch, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "_TIMED", ())
     write(tmp_path / "feed", {"old/a.json": "{}"}, days_ago=30)
     uri = write(tmp_path / "feed", {"new/b.json": "{}"}, days_ago=1)

@@ -4,6 +4,7 @@ Listeners, songs and damaged records are made up for the tests.
 """
 
 import json
+from functools import partial
 
 import pytest
 
@@ -27,7 +28,7 @@ from playmart.warehouse import new_load_id
 from tests import samples
 from tests.histories import Modelled, Played, follow, mended, rewritten
 from tests.samples import DAY, JSON_PATHS, as_line, at, song
-from tests.support import Stop, StoppingWarehouse, assert_same_rows, rows_of
+from tests.support import Stop, StoppingWarehouse, assert_same_rows, rows_of, running_ahead
 from tests.test_rewrites import StopsAfterCommit
 
 
@@ -63,6 +64,7 @@ HISTORIES = {
         ("compact",),
     ],
 }
+RELOAD = [("add_log", WRONG), ("refresh_totals",)]
 
 
 def expected(history: list[tuple], **changes) -> dict:
@@ -74,16 +76,34 @@ def retract(warehouse: Warehouse, *names: str) -> None:
     retract_log_files(warehouse, files)
 
 
-@pytest.mark.parametrize("name", HISTORIES)
-def test_a_retracted_file_might_never_have_come_and_can_come_again(warehouse, name):
-    history = HISTORIES[name]
-    played = follow(Played(warehouse), history)
-    assert played.contents() == expected(history)
-    retract(warehouse, "wrong", "unknown")
-    assert played.contents() == expected(history, without=["wrong"])
+@pytest.fixture(scope="module")
+def retracted(spark):
+    """The tables after each history, after the retraction, and after loading the file again."""
+
+    def states(history: list[tuple]) -> list[dict]:
+        played = follow(Played(Warehouse.scratch(spark)), history)
+        before = played.contents()
+        retract(played.warehouse, "wrong", "unknown")
+        return [before, played.contents(), follow(played, RELOAD).contents()]
 
-    history = [*rewritten(history, without=["wrong"]), ("add_log", WRONG), ("refresh_totals",)]
-    assert follow(played, history[-2:]).contents() == expected(history)
+    with running_ahead({name: partial(states, own) for name, own in HISTORIES.items()}) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", HISTORIES)
+def test_a_retracted_file_might_never_have_come_and_can_come_again(retracted, name):
+    before, after, reloaded = retracted[name].result()
+    without = rewritten(HISTORIES[name], without=["wrong"])
+    assert before == expected(HISTORIES[name])
+    assert after == expected(without)
+    assert reloaded == expected(without + RELOAD)
+
+
+def test_a_fact_that_did_not_come_through_staging_is_not_restated(spark, warehouse):
+    sources = samples.events(spark, [SHARED]), samples.catalog(spark, [])
+    etl.fill_star(warehouse, *sources, "streamed", [SONGPLAYS])
+    with pytest.raises(ValueError, match="not built from staging"):
+        retract(warehouse, "wrong")
 
 
 def test_replayed_records_might_always_have_been_good_and_can_be_retracted(spark, warehouse):
