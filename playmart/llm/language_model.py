@@ -67,7 +67,8 @@ def score_documents(documents: DataFrame, training: Column, order: int = 3) -> D
 
     A null text is empty, which leaves the end token. Each row counts and is scored by itself, also
     if it is repeated or has no id. Without training rows every token is the unknown word, and both
-    scores are 0. Other columns are ignored.
+    scores are 0. A very long text is a block of its own. Other columns are ignored, and no rows
+    give none.
     """
     is_deleted = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DELETED_FOLDS)) == 0
     role = F.when(training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)

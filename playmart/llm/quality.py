@@ -89,7 +89,7 @@ def score_quality(
     It is the mean label of the nearest `neighbours` and of any that tie with the last of them, each
     weighted by its cosine to the power `sharpness`. A text like no example, such as a null or blank
     one, gets the mean of all labels, or 0.5 if there are none. Only `text` is read, so each row is
-    judged by itself.
+    judged by itself, by all its words however many they are. No rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(neighbourhood))
 

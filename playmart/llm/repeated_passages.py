@@ -32,7 +32,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
     Adds `spans`, the maximal removed byte ranges with exclusive ends, and `kept`, the remaining
     UTF-8 bytes, replacing columns of these names. A null text counts as empty. Rows that share a
     `doc_id` are one document, with the greatest of their texts. A row without an id has no place in
-    the order, so it is neither cut nor matched.
+    the order, so it is neither cut nor matched. A very long text is indexed in overlapping
+    segments, and no rows give none.
     """
     documents = one_per_id(documents)
     totals = documents.agg(

@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playmart.llm import quality
+from playmart.llm.arrays import Texts
 from playmart.llm.quality import fit_neighbourhood, score_quality, vote
 from tests.llm.corpus import frame, numbered, prose, with_clashing_columns
 
@@ -42,6 +44,27 @@ def test_blocked_votes_equal_brute_force(monkeypatch):
     assert vote(vectors, examples, labels, 7, 2) == pytest.approx(expected)
 
 
+def test_scores_equal_a_plain_decomposition_and_vote_on_the_same_terms(spark):
+    texts = [prose(n, 20 + n % 50) if n % 3 else spoiled(n) for n in range(260)]
+    labels = np.arange(200) % 7 % 2
+    documents, marks = numbered(spark, texts), frame(spark, list(enumerate(labels)), "labels")
+    scored = score_quality(documents, fit_neighbourhood(documents, marks, dimensions=12), 9)
+
+    terms = quality._term_frequencies(Texts.of(pa.array(texts))).astype(float)
+    terms *= 1 + np.log(201 / (1 + (terms[:200] > 0).sum(axis=0)))
+    families = zip(np.split(terms, quality.FAMILY_STARTS[1:], axis=1), quality.FAMILY_WEIGHTS)
+    points = np.hstack([w * own / np.linalg.norm(own, axis=1)[:, None] for own, w in families])
+    points = points @ np.linalg.svd(points[:200])[2][:12].T
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    expected = [
+        np.average(labels[np.argsort(cosines)[-9:]], weights=np.sort(cosines)[-9:] ** 8)
+        for cosines in points @ points[:200].T
+    ]
+    # The library keeps terms in half precision, which can swap two neighbours that nearly tie.
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert np.isclose(scores, expected, atol=1e-3).mean() > 0.98
+
+
 def test_tied_neighbours_all_vote():
     examples, labels = np.ones((4, 1)), np.array([0.0, 1, 1, 1])
     assert vote(np.ones((1, 1)), examples, labels, 1, 8) == pytest.approx([0.75])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playmart.llm import queries
+from playmart.llm import frames, queries
 from playmart.llm.frames import keep
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose, read_column, with_clashing_columns, write_folder
@@ -106,7 +106,11 @@ def test_every_query_takes_empty_tables(spark, tmp_path):
         assert [count.result() for count in counts.values()] == [0] * len(every)
 
 
-def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+def test_each_stage_takes_out_what_it_should_and_nothing_else(
+    spark, tmp_path, monkeypatch, no_broadcast, broadcast_rows
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     leak, original = prose(1000, 12), prose(1001, 200)
     clean = [(n, prose(n, 50), "ka", "hot" if n < 300 else "small") for n in range(400)]
     clean += [(400, original, None, None), (401, prose(1002, 60_000), "ka", "hot")]

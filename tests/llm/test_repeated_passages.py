@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
-from playmart.llm import repeated_passages, suffix_index
+from playmart.llm import frames, repeated_passages, suffix_index
 from playmart.llm.repeated_passages import remove_repeats
 from playmart.llm.suffix_index import SuffixIndex
 from tests.llm.corpus import edited, frame, numbered, prose, with_clashing_columns
@@ -49,6 +49,7 @@ def test_equals_brute_force(spark, batches, length):
 
 def test_crowded_anchors_and_long_documents_give_the_same_result(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     long = prose(90, 45_000)
     seam = suffix_index.SEGMENT_BYTES
     assert len(long) > seam + 500
