@@ -34,7 +34,8 @@ def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.as_stored(SONGPLAYS)
 
     with Scratch(warehouse.spark) as scratch:
-        fills = song_fills(warehouse, warehouse.read_by_load(STAGING_SONGS), useful)
+        catalog = warehouse.read_by_load(STAGING_SONGS)
+        fills = song_fills(warehouse, catalog, useful, chosen_fills(warehouse))
         fills = scratch.store(fills.where("_is_new"))
         # The fact holds no titles, so staging tells which plays went unmatched: those of a build
         # that came before the first catalog load with their title.
@@ -53,14 +54,20 @@ def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
     return repairs.select(*fact.columns)
 
 
-def song_fills(warehouse: Warehouse, catalog: DataFrame, loads: Sequence[str]) -> DataFrame:
+def chosen_fills(warehouse: Warehouse) -> DataFrame:
+    """The ids that backfills have given to titles, each with the catalog load that brought them."""
+    return warehouse.read_by_load(SONG_FILLS, warehouse.loads(STAGING_SONGS))
+
+
+def song_fills(
+    warehouse: Warehouse, catalog: DataFrame, loads: Sequence[str], chosen: DataFrame
+) -> DataFrame:
     """The ids for plays that came before their title was `_first_listed` in the staged `catalog`.
 
-    They are the ones chosen earlier, or else a choice that `_is_new`, from the given `loads`.
-    `_delivery` is the load that brought them.
+    They are the `chosen` ones, or else a choice that `_is_new`, from the given `loads`. `_delivery`
+    is the load that brought them.
     """
     listed = listings(catalog).select(*SONG_FILLS.columns, LOAD_ID)
-    chosen = warehouse.read_by_load(SONG_FILLS, warehouse.loads(STAGING_SONGS))
     offered = listed.where(warehouse.in_loads(STAGING_SONGS, loads) & F.isnotnull("song_id"))
     first_listed = listed.groupBy(*LOGGED_SONG).agg(F.min(LOAD_ID).alias("_first_listed"))
     return (

@@ -15,6 +15,7 @@ from playmart.scratch import Scratch
 from playmart.session import run_together
 from playmart.sources import records as json_records
 from playmart.tables import (
+    ADDED_COLUMNS,
     CATALOG_REJECTS,
     DELIVERIES,
     LOAD_ID,
@@ -54,6 +55,8 @@ def replay_rejects(warehouse: Warehouse, json_paths: Sequence[str]) -> None:
 
         def repaired(checked: DataFrame, table: Table, files: Table) -> DataFrame:
             records = json_records.without_offences(checked, table)
+            if table.follows_log:
+                records = _without_later_columns(warehouse, records)
             if warehouse.as_stored(table).has_origin:
                 warehouse.create(files)
                 landings = warehouse.read(files).groupBy("file_path")
@@ -74,3 +77,11 @@ def replay_rejects(warehouse: Warehouse, json_paths: Sequence[str]) -> None:
         records = [partial(applying, warehouse, scratch, *pair) for pair in changes.items()]
         gained = deliveries.with_records(warehouse, scratch, requests)
         restate(warehouse, scratch, gained, songs, also=records)
+
+
+def _without_later_columns(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Like the other rows of its load, a record shows null in the columns that were added since."""
+    added = zip(warehouse.added_columns(), warehouse.loads(ADDED_COLUMNS))
+    return records.withColumns(
+        {column.name: F.when(F.col(LOAD_ID) > since, F.col(column.name)) for column, since in added}
+    )

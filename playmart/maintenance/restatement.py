@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.maintenance import incremental
-from playmart.maintenance.backfill import IDS, song_fills
+from playmart.maintenance.backfill import IDS, chosen_fills, song_fills
 from playmart.maintenance.rewrites import applying, rows_after
 from playmart.operators.joins import COPIES, lookup_join, skew_join
 from playmart.plans import lineage, star
@@ -101,41 +101,63 @@ def _fact_and_times(
     catalog = listings(warehouse.read_by_load(STAGING_SONGS)).select(*columns)
     gained = catalog.limit(0) if new_songs is None else listings(new_songs).select(*columns)
     titles = play_requests(requests).select(*LOGGED_SONG).union(gained.select(*LOGGED_SONG))
-    old = scratch.store(lookup_join(scratch.store(titles.distinct()), catalog, LOGGED_SONG))
-    new = old.union(gained)
+    listed = scratch.store(lookup_join(scratch.store(titles.distinct()), catalog, LOGGED_SONG))
+    old_ids, new_ids, changes = _song_ids(warehouse, listed, gained)
 
-    change = _fact_rows(warehouse, scratch, requests, new)
+    change = _fact_rows(warehouse, scratch, requests, new_ids)
     if new_songs is not None:
         played = play_requests(warehouse.read_by_load(STAGING_EVENTS))
         theirs = scratch.store(skew_join(played, gained, LOGGED_SONG, "left_semi"))
-        for listed, sign in [(new, 1), (old, -1)]:
+        for ids, sign in [(new_ids, 1), (old_ids, -1)]:
             signed = theirs.withColumn(COPIES, F.lit(sign))
-            change = change.union(_fact_rows(warehouse, scratch, signed, listed))
+            change = change.union(_fact_rows(warehouse, scratch, signed, ids))
     change = scratch.store(change)
 
-    tables = (SONGPLAYS, SONGPLAYS.quarantine())
-    changes = {table: _routed(change, SONGPLAYS, table) for table in tables}
+    for table in (SONGPLAYS, SONGPLAYS.quarantine()):
+        changes[table] = _routed(change, SONGPLAYS, table)
     times = star.times(changes[SONGPLAYS], LOAD_ID, COPIES)
     changes[TIMES] = lineage.in_each_build(warehouse, times, SONGPLAYS, TIMES)
-    if backfilled := warehouse.loads(SONG_FILLS):
-        fills = song_fills(warehouse, new, backfilled).where("_is_new")
-        fills = fills.where(F.col("_first_listed") > min(warehouse.loads(SONGPLAYS), default=""))
-        changes[SONG_FILLS] = fills.withColumns({LOAD_ID: F.col("_delivery"), COPIES: F.lit(1)})
     steps = [partial(applying, warehouse, scratch, *pair) for pair in changes.items()]
     return run_together(warehouse.spark, steps)
 
 
+def _song_ids(
+    warehouse: Warehouse, listed: DataFrame, gained: DataFrame
+) -> tuple[DataFrame, DataFrame, dict[Table, DataFrame]]:
+    """The ids by title without and with the `gained` rows, and the change of the chosen fills.
+
+    Ids hold either for the builds since they were `_listed_in` a load, or as a backfill for those
+    before their title was `_first_listed`.
+    """
+    catalogs = (listed, listed.union(gained))
+    ids = [
+        rows.selectExpr(*SONG_FILLS.columns, f"{LOAD_ID} _listed_in", "string(NULL) _first_listed")
+        for rows in catalogs
+    ]
+    if not (backfilled := warehouse.loads(SONG_FILLS)):
+        return *ids, {}
+
+    chosen = chosen_fills(warehouse)
+    standing, reopened = (chosen.join(gained, LOGGED_SONG, how) for how in ("anti", "semi"))
+    fills = [
+        song_fills(warehouse, rows, backfilled, choices)
+        for rows, choices in zip(catalogs, (chosen, standing))
+    ]
+    first_build = min(warehouse.loads(SONGPLAYS), default="")
+    made = fills[1].where(F.col("_is_new") & (F.col("_first_listed") > first_build))
+    made = made.select(*SONG_FILLS.columns, "_delivery", F.lit(1))
+    ids = [own.unionByName(more, allowMissingColumns=True) for own, more in zip(ids, fills)]
+    return *ids, {SONG_FILLS: reopened.withColumn(COPIES, F.lit(-1)).union(made)}
+
+
 def _fact_rows(
-    warehouse: Warehouse, scratch: Scratch, requests: DataFrame, listed: DataFrame
+    warehouse: Warehouse, scratch: Scratch, requests: DataFrame, ids: DataFrame
 ) -> DataFrame:
-    """A change of staged requests as one of the fact and its quarantine, with backfilled ids."""
-    load, lookup = F.col(LOAD_ID), [*LOGGED_SONG, LOAD_ID]
+    """A change of staged requests as one of the fact and its quarantine."""
+    build, lookup = F.col(LOAD_ID), [*LOGGED_SONG, LOAD_ID]
     played = lineage.in_each_build(warehouse, play_requests(requests), STAGING_EVENTS, SONGPLAYS)
-    ids, applies = listed.withColumnRenamed(LOAD_ID, "_listed_in"), load >= F.col("_listed_in")
-    if backfilled := warehouse.loads(SONG_FILLS):
-        ids = ids.unionByName(song_fills(warehouse, listed, backfilled), allowMissingColumns=True)
-        applies |= load < F.col("_first_listed")
-    found = scratch.store(played.select(*lookup).distinct().join(ids, LOGGED_SONG).where(applies))
+    holds = (build >= F.col("_listed_in")) | (build < F.col("_first_listed"))
+    found = scratch.store(played.select(*lookup).distinct().join(ids, LOGGED_SONG).where(holds))
     rows = star.with_fact_columns(skew_join(played, found, lookup, "left"))
     # A backfill leaves the quarantine alone.
     has_ids = F.isnotnull("_listed_in") | F.isnotnull(SONGPLAYS.key)

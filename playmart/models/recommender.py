@@ -13,7 +13,7 @@ from playmart.models.tastes import artist_links
 from playmart.operators import graphs
 from playmart.operators.joins import skew_join
 from playmart.operators.ordered import first_free_positions, top_k, with_overall_position
-from playmart.plays import SESSION, dated, day_range, listener_plays, with_song_id
+from playmart.plays import SESSION, listener_plays, with_song_id
 from playmart.scratch import materialize
 
 HELD_OUT_DAYS = 14
@@ -26,10 +26,11 @@ _VISIT = ["userid", "shelf"]
 
 def plays_before_hold_out(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog plays before the last two weeks, which are kept back to test recommendations."""
-    played = with_song_id(listener_plays(dated(events)), catalog)
+    played = with_song_id(listener_plays(events), catalog)
     played = materialize(played.select(*SESSION, "ts", "song_id", "artist"))
-    last_day = F.lit(day_range(played).first().last_day).cast("int")
-    return played.where(clock.day_number() <= last_day - HELD_OUT_DAYS)
+    day = clock.floor_div("ts", clock.MILLIS_PER_DAY)
+    last_day = F.lit(played.agg(F.max(day)).first()[0]).cast("long")
+    return played.where(day <= last_day - HELD_OUT_DAYS)
 
 
 def recommend_songs(played: DataFrame, k: int = 10, favourite_scenes: int = 3) -> DataFrame:
@@ -62,7 +63,8 @@ def recommend_songs(played: DataFrame, k: int = 10, favourite_scenes: int = 3) -
 
 def _shelve(heard: DataFrame, scenes: DataFrame) -> DataFrame:
     """Each song on its two shelves, with its `weight` and a `position` that runs through all."""
-    days_ago = (heard.agg(F.max("last_ts")).scalar() - F.col("last_ts")) / clock.MILLIS_PER_DAY
+    day = F.col("last_ts") / clock.MILLIS_PER_DAY
+    days_ago = heard.agg(F.max(day)).scalar() - day
     # Whole numbers add up to the same total in any order, and the 1 keeps old songs above nothing.
     recency = (F.pow(0.5, days_ago / POPULARITY_HALF_LIFE_DAYS) * 10_000).cast("long") + 1
     songs = (

@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
 from playmart.session import run_together
-from playmart.tables import ADDED_COLUMNS, CORE_TABLES, LOAD_ID, STAGING_TABLES, TEXT, Table
+from playmart.tables import (
+    ADDED_COLUMNS,
+    CORE_TABLES,
+    LOAD_ID,
+    STAGING_EVENTS,
+    STAGING_TABLES,
+    TEXT,
+    Table,
+)
 
 # A choice of loads that falls into more runs than this is spelt out.
 MAX_LOAD_RANGES = 32
@@ -138,9 +146,13 @@ class Warehouse:
         return [self._added_columns[load_id] for load_id in loads]
 
     def add_column(self, name: str, sql_type: str, json_path: str) -> None:
-        """Record a column, which each table that follows the log gains when it is next used."""
+        """Record a column, which each table that follows the log gains when it is next used.
+
+        The record's load id sorts between the staged loads without the column and those with it.
+        """
         one_row, values = self.spark.range(1, numPartitions=1), [name, sql_type, json_path]
-        self.append(ADDED_COLUMNS, one_row.select(*map(F.lit, values)), new_load_id())
+        load_id = f"{max(self.loads(STAGING_EVENTS), default='')}-{new_load_id()}"
+        self.append(ADDED_COLUMNS, one_row.select(*map(F.lit, values)), load_id)
         self._up_to_date.clear()
 
     def create(self, *tables: Table) -> None:

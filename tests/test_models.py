@@ -179,8 +179,8 @@ def split_history(folder: str) -> tuple[dict, dict]:
     """Each listener's songs before the last two weeks, and within them."""
     earlier, later = defaultdict(set), defaultdict(set)
     plays = """
-        SELECT userid, song_id, day > max(day) OVER () - 14
-        FROM dated_listener_plays JOIN song_lookup USING (song, artist)"""
+        SELECT userid, song_id, ts // 86400000 > max(ts // 86400000) OVER () - 14
+        FROM listener_plays JOIN song_lookup USING (song, artist)"""
     for user, song_id, is_later in sql_rows(folder, plays):
         (later if is_later else earlier)[user].add(song_id)
     return earlier, later

@@ -4,6 +4,7 @@ Listeners, songs and damaged records are made up for the tests.
 """
 
 import json
+import random
 from functools import partial
 
 import pytest
@@ -106,7 +107,7 @@ def test_a_fact_that_did_not_come_through_staging_is_not_restated(spark, warehou
         retract(warehouse, "wrong")
 
 
-def test_replayed_records_might_always_have_been_good_and_can_be_retracted(spark, warehouse):
+def test_replayed_records_might_always_have_been_good(spark, warehouse, no_broadcast):
     damaged = [play(userid=4, status="n/a"), play(1, userid="n/a", song="x" * 501)]
     repeats = [SHARED | {"status": "n/a"}, LATE | {"status": "n/a"}]
     gamma = {"gamma": [song(title="Gamma", song_id="S7", year="n/a")]}
@@ -114,7 +115,7 @@ def test_replayed_records_might_always_have_been_good_and_can_be_retracted(spark
         ("run", FIRST | {"damaged": damaged}, ALPHAS | gamma),
         ("add_log", {"repeats": repeats}),
         ("add_log", AGAIN),
-        ("add_catalog", {"beta": [song(title="Beta", song_id="S4", year="n/a")]}),
+        ("add_catalog", BETAS | {"demo": [song(title="Beta", song_id="S0", year="n/a")]}),
         ("refresh_totals",),
     ]
     before = follow(Played(warehouse), history).contents()
@@ -134,6 +135,35 @@ def test_replayed_records_might_always_have_been_good_and_can_be_retracted(spark
     assert Played(restarted).contents() == expected(history, change=mended, without=without)
 
 
+def test_a_random_history_is_replayed_and_retracted_like_its_model(warehouse):
+    draw = random.Random(1)
+
+    def request() -> dict:
+        user, title = draw.choice([1, 2, None]), draw.choice(["Alpha", "Beta"])
+        flaw = draw.choice([{}, {}, {}, {"status": "n/a"}, {"ts": None}, {"level": "paid"}])
+        return play(draw.randrange(2), userid=user, bitrate=user, song=title, **flaw)
+
+    def log(*names: str) -> dict:
+        return {name: [request() for _ in range(5)] for name in names}
+
+    def songs(*ids: str) -> dict:
+        titles, years = draw.choices(["Alpha", "Beta"], k=2), draw.sample([1, "n/a"], 2)
+        return {i: [song(song_id=i, title=t, year=y)] for i, t, y in zip(ids, titles, years)}
+
+    history = [
+        ("add_log", log("a", "b")),
+        ("run", log("c", "d"), songs("S3", "S4")),
+        ("add_column",),
+        ("add_log", log("e", "f")),
+        ("add_catalog", songs("S1", "S2")),
+        ("compact", draw.sample(CORE_TABLES, 4)),
+    ]
+    played = follow(Played(warehouse), history)
+    retract(warehouse, "a", "d")
+    replay_rejects(warehouse, JSON_PATHS)
+    assert played.contents() == expected(history, without=["a", "d"], change=mended)
+
+
 def test_erasing_after_two_runs_takes_every_copy_and_the_notes_too(spark, warehouse):
     history = HISTORIES["two runs"]
     played = follow(Played(warehouse), history)
