@@ -133,10 +133,18 @@ class Warehouse:
         return [column.name for column in self.spark.catalog.listColumns(self._public(table))]
 
     def as_stored(self, table: Table) -> Table:
-        """The declaration of `table` with this warehouse's decimals, origins and added columns."""
+        """The declaration of `table` with this warehouse's decimals, origins and added columns.
+
+        Files are moved into tables unread, so a staging table that was made otherwise is refused.
+        """
+        table = self._widened(table.with_decimal_places(self.decimal_places))
         if table.name in _STAGING_NAMES and self.exists(table):
-            table = _matching(table, self.spark.table(self._qualified(table)).columns)
-        return self._widened(table.with_decimal_places(self.decimal_places))
+            stored = self.spark.table(self._qualified(table)).drop(LOAD_ID)
+            table = _matching(table, stored.columns)
+            schema = ", ".join(f"`{name}` {kind.upper()}" for name, kind in stored.dtypes)
+            if schema != table.schema:
+                raise ValueError(f"{table.name} was created with other columns: {schema}")
+        return table
 
     def added_columns(self) -> list[Row]:
         """The `name`, `sql_type` and `json_path` of each column that the log has gained."""

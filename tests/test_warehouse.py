@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart import Warehouse, reset_warehouse
 from playmart.scratch import Scratch, shared_folder
-from playmart.tables import CORE_TABLES, USERS, Table
+from playmart.tables import CORE_TABLES, STAGING_SONGS, USERS, Table
 from playmart.warehouse import NullKeyError, Rewrite
 from tests.support import Stop, StoppingWarehouse, assert_same_rows
 
@@ -104,6 +104,14 @@ def test_plain_sql_sees_the_declared_columns_and_the_committed_rows(spark, wareh
     assert ids_by_sql(later.database) == [2, 3]
 
 
+def test_staging_cannot_be_given_origins_or_decimals_afterwards(spark, warehouse):
+    warehouse.create(STAGING_SONGS)
+    precise = Warehouse(spark, warehouse.database, decimal_places=3)
+    for target, table in [(warehouse, STAGING_SONGS.with_origin()), (precise, STAGING_SONGS)]:
+        with pytest.raises(ValueError, match="other columns"):
+            target.as_stored(table)
+
+
 def test_one_null_key_stores_nothing(spark, warehouse):
     rows = spark.range(400, numPartitions=8).select(F.nullif("id", F.lit(399)), F.lit("a"))
     with pytest.raises(NullKeyError, match="notes.id"):
