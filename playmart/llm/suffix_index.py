@@ -63,10 +63,11 @@ class SuffixIndex:
         self._matches: list[DataFrame] = []
 
     def add(self, documents: DataFrame) -> None:
-        """Sort a batch's suffixes, scan them against every level, and merge levels of equal size.
+        """Sort a batch's suffixes, and merge-scan them with each level that is then of equal size.
 
         The levels behave like the digits of a binary counter: after n batches there are at most
-        log2(n) + 1 of them, and no entry has been merged more often than that.
+        log2(n) + 1 of them, and no entry has been shuffled and merged more often than that. The
+        batch meets the larger levels when it merges with them, or when `matches` are asked for.
         """
         length, shards = self.length, self.shards
         heights = [level.height for level in self.levels]
@@ -74,15 +75,11 @@ class SuffixIndex:
         runs = segments(documents, length).mapInArrow(
             lambda batches: _sorted_runs(batches, length, shards), ROW_SCHEMA
         )
-        scanned = (
-            reduce(DataFrame.union, [level.rows for level in self.levels], runs)
-            .groupBy("shard")
-            .applyInArrow(lambda rows: _scan_and_merge(rows, height), ROW_SCHEMA)
-        )
+        merging = [level.rows for level in self.levels if level.height < height]
+        scanned = _merge_scan([runs, *merging], height)
         with ExitStack() as files:
             stored = files.enter_context(Steps(self.spark)).store(scanned)
-            matched = stored.where(F.col("level") == MATCHED).mapInArrow(_as_matches, MATCH_SCHEMA)
-            self._matches.append(self._steps.store(matched))
+            self._matches.append(self._steps.store(_matched(stored)))
             merged = Level(height, stored.where(F.col("level") == height), files.pop_all())
         for level in self.levels:
             if level.height < height:
@@ -93,9 +90,13 @@ class SuffixIndex:
         """Runs of `windows` windows from byte `start` on whose `anchor` occurs elsewhere too.
 
         Every occurrence of a repeated window, the first too, lies in such a run. A run can be
-        listed more than once.
+        listed more than once. Levels that have not met yet are scanned against each other for this.
         """
-        return reduce(DataFrame.union, self._matches)
+        found = list(self._matches)
+        if len(self.levels) > 1:
+            scanned = _merge_scan([level.rows for level in self.levels], height=None)
+            found.append(self._steps.store(_matched(scanned)))
+        return reduce(DataFrame.union, found)
 
     def __enter__(self) -> "SuffixIndex":
         return self
@@ -177,8 +178,18 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, shards: int):
         yield from dealt(pending)
 
 
-def _scan_and_merge(rows: pa.Table, height: int) -> pa.Table:
-    """One shard's part of `SuffixIndex.add`. The levels below `height` merge with the batch."""
+def _merge_scan(arrays: list[DataFrame], height: int | None) -> DataFrame:
+    """The matches among a batch and levels and, unless `height` is None, their merged level."""
+    by_shard = reduce(DataFrame.union, arrays).groupBy("shard")
+    return by_shard.applyInArrow(lambda rows: _scan_and_merge(rows, height), ROW_SCHEMA)
+
+
+def _matched(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.col("level") == MATCHED).mapInArrow(_as_matches, MATCH_SCHEMA)
+
+
+def _scan_and_merge(rows: pa.Table, height: int | None) -> pa.Table:
+    """One shard's part of `_merge_scan`. The batch takes up the levels from the smallest on."""
     shard = rows["shard"][0].as_py()
     rows = rows.sort_by([("level", "ascending"), ("part", "ascending")])
     levels = rows["level"].to_numpy()
@@ -188,17 +199,13 @@ def _scan_and_merge(rows: pa.Table, height: int) -> pa.Table:
     }
     batch, repeated = _suffix_array(arrays.pop(NEW))
     matched = [arrays.pop(MATCHED), repeated]
-    for array in arrays.values():
-        places = np.minimum(np.searchsorted(array["prefix"], batch["prefix"]), len(array) - 1)
-        found = array["prefix"][places] == batch["prefix"]
+    for _, array in sorted(arrays.items()):
+        places = np.searchsorted(array["prefix"], batch["prefix"])
+        found = array["prefix"][np.minimum(places, len(array) - 1)] == batch["prefix"]
         matched += [batch[found], array[places[found]]]
-        batch = batch[~found]
-    for level in range(height):
-        array = arrays.get(level, batch[:0])
-        batch = np.insert(array, np.searchsorted(array["prefix"], batch["prefix"]), batch)
-    return pa.concat_tables(
-        [_rows(height, [(shard, batch)]), _rows(MATCHED, [(shard, np.concatenate(matched))])]
-    )
+        batch = np.insert(array, places[~found], batch[~found])
+    merged = [] if height is None else [_rows(height, [(shard, batch)])]
+    return pa.concat_tables([*merged, _rows(MATCHED, [(shard, np.concatenate(matched))])])
 
 
 def _as_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

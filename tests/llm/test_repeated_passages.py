@@ -57,8 +57,14 @@ def test_crowded_anchors_and_long_documents_give_the_same_result(spark, monkeypa
     assert_same_rows(summary(remove_repeats(numbered(spark, texts))), brute_force(texts))
 
 
-def test_levels_are_sorted_and_merge_like_a_binary_counter(spark):
-    heights = []
+def test_levels_are_sorted_and_merge_like_a_binary_counter(spark, monkeypatch):
+    heights, shuffled, scan = [], [], suffix_index._merge_scan
+
+    def recording(arrays, height):
+        shuffled.append(len(arrays))
+        return scan(arrays, height)
+
+    monkeypatch.setattr(suffix_index, "_merge_scan", recording)
     with SuffixIndex(spark, 100, capacity=0) as index:
         for batch in range(6):
             index.add(frame(spark, [(batch, prose(batch % 5, 400))]))
@@ -68,6 +74,7 @@ def test_levels_are_sorted_and_merge_like_a_binary_counter(spark):
             prefixes = np.frombuffer(row.entries, suffix_index.ENTRY)["prefix"].tolist()
             assert prefixes == sorted(set(prefixes))
     assert heights == [[0], [1], [1, 0], [2], [2, 0], [2, 1]]
+    assert shuffled == [1, 2, 1, 3, 1, 2, 2]
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark):
