@@ -4,7 +4,8 @@ The cheapest edits are a shortest path through the four states of that grammar,
 decodes. So that no task has to decode all of a huge conversation, it works on two levels:
 
 1. Turns are sorted by range, without their texts, and cut into segments of bounded length. Each
-   segment is decoded from every state in which it might be entered.
+   segment is decoded from every state in which it might be entered, which for the first of a
+   conversation is only one.
 2. The same decoder runs along each conversation's segments, and picks one way through each.
 
 The chosen ways are then spelt out as edits, segment by segment, and joined back to the texts.
@@ -28,6 +29,7 @@ from playmart.llm.survivors import Move, Survivors
 SEGMENT_TURNS = 1024
 REMEMBERED_SEGMENTS = 1024
 OPENING_CHARACTERS = 64
+_IDS_PER_PARTITION = 1 << 33
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 BLANK, DUPLICATE, TRUNCATED = FAULTS = ("blank", "duplicate", "truncated")
@@ -159,7 +161,10 @@ def _id_column(rows: DataFrame) -> str:
 
 
 def _segments(turns: DataFrame, steps: Steps) -> DataFrame:
-    """Runs of a conversation's turns, named by the position of their first as `segment`."""
+    """Runs of a conversation's turns, named by the position of their first as `segment`.
+
+    One that does not begin at a cut `opens` its conversation.
+    """
     order = ["conv_id", "turn", "role", "opening", "digest", "row_id"]
     placed = steps.store(
         turns.repartitionByRange(*order)
@@ -172,11 +177,13 @@ def _segments(turns: DataFrame, steps: Steps) -> DataFrame:
     is_repeat = F.col("is_first").isNull() & ~F.col("fault").eqNullSafe(BLANK)
     fault = F.when(is_repeat, DUPLICATE).otherwise(F.col("fault")).alias("fault")
     turn = F.struct("position", "row_id", _initial(), fault)
+    opens = (F.col("segment") % SEGMENT_TURNS != 0) & (F.col("segment") % _IDS_PER_PARTITION != 0)
     return (
         placed.join(firsts, "position", "left")
         .groupBy("conv_id", F.expr(f"position div {SEGMENT_TURNS}"))
         .agg(F.min("position").alias("segment"), F.sort_array(F.collect_list(turn)).alias("turns"))
         .select("conv_id", "segment", "turns.row_id", "turns.initial", "turns.fault")
+        .withColumn("opens", opens)
     )
 
 
@@ -185,11 +192,11 @@ def _possible_ways(segments: DataFrame, costs: EditCosts) -> DataFrame:
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
         ways_through = lru_cache(REMEMBERED_SEGMENTS)(_ways_through)
-        for conv_id, segment, initials, faults in rows:
+        for conv_id, segment, initials, faults, opens in rows:
             turns = tuple(zip(initials, faults))
             yield conv_id, segment, [
                 [entry, state, cost]
-                for entry in _AWAITED
+                for entry in ([_START] if opens else _AWAITED)
                 for state, (cost, _) in ways_through(turns, entry, costs).items()
             ]
 
