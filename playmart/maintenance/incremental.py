@@ -26,6 +26,7 @@ from playmart.session import run_together
 from playmart.sources.files import contents_of, lines_of
 from playmart.sources.listing import Listing, list_feed
 from playmart.tables import (
+    BEGUN_CATALOG_LOADS,
     CATALOG_REJECTS,
     FULL_BUILDS,
     LOAD_ID,
@@ -207,10 +208,11 @@ def drop_daily_totals(warehouse: Warehouse) -> None:
 
 
 def _stage_songs(warehouse: Warehouse, records: DataFrame) -> str:
-    staging.drop_abandoned(warehouse, STAGING_SONGS, [CATALOG_REJECTS, LOADED_CATALOG_FILES])
+    written_first = [CATALOG_REJECTS, LOADED_CATALOG_FILES, BEGUN_CATALOG_LOADS]
+    staging.drop_abandoned(warehouse, STAGING_SONGS, written_first)
     load_id = new_load_id()
     # Whatever a stop leaves of this load is then known to be abandoned.
-    warehouse.mark(LOADED_CATALOG_FILES, load_id)
+    warehouse.mark(BEGUN_CATALOG_LOADS, load_id)
     staging.stage_catalog(warehouse, records, load_id)
     return load_id
 

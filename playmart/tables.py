@@ -243,6 +243,7 @@ ADDED_COLUMNS = Table("added_columns", {"name": TEXT, "sql_type": TEXT, "json_pa
 # These hold no rows. Their lists of loads mark loads of other tables.
 FULL_BUILDS = Table("full_builds", {"unused": TEXT})
 DEDUPLICATED_LOADS = Table("deduplicated_loads", {"unused": TEXT})
+BEGUN_CATALOG_LOADS = Table("begun_catalog_loads", {"unused": TEXT})
 BOOKKEEPING_TABLES = (
     RUN_ATTEMPTS,
     FEED_FOLDERS,
@@ -253,4 +254,5 @@ BOOKKEEPING_TABLES = (
     ADDED_COLUMNS,
     FULL_BUILDS,
     DEDUPLICATED_LOADS,
+    BEGUN_CATALOG_LOADS,
 )
