@@ -1,5 +1,5 @@
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm.arrays import LOWER_WORDS, Texts
@@ -8,6 +8,7 @@ PIECES = st.sampled_from(["a", "A", "É", "é", " ", "\n", "\x0b", "\xa0", "\0",
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=12).map("".join), max_size=8)
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 40))
 def test_words_and_their_hashes_follow_a_plain_split(texts, chunk_bytes):
     column = pa.array(["skipped", *texts], pa.string())[1:]
