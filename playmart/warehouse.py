@@ -21,6 +21,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial, reduce
 from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ class Warehouse:
         self.decimal_places = decimal_places
         place = f"LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
-        self.location = spark.catalog.getDatabase(f"`{database}`").locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri).rstrip("/")
         self._files, self._root = hadoop_path(spark, self.location)
         mark = self._root.suffix(f"/{_OWN_MARK}")
         if not self._files.exists(self._root) or len(self._files.listStatus(self._root)) == 0:
@@ -415,6 +416,8 @@ class Warehouse:
     def _move_in(self, version: Table, partition: str, table: Table, load_id: str) -> None:
         """Make a partition of another table a load of `table`. One without a folder is empty."""
         source, target = self._folder(version, partition), self._folder(table, load_id)
+        if not self._files.exists(source.getParent()):
+            raise OSError(f"{version.name} does not lie in {self.location}")
         if self._files.exists(target):
             self._record_loads(table, [load_id])
             self.drop_loads(table, [load_id])

@@ -174,6 +174,14 @@ def test_a_catalog_that_never_saw_the_tables_takes_their_folders_over(spark, war
     assert not list(folder_of(warehouse).rglob("*.parquet"))
 
 
+def test_a_location_may_hold_characters_that_a_uri_escapes(spark, tmp_path, notes):
+    first = Warehouse(spark, "oddly_placed", str(tmp_path / "50% é %41"))
+    first.append_routed(NOTES, notes((1, "a")).toDF("id", "text"), "first")
+    later = Warehouse(spark, "oddly_placed_later", first.location)
+    assert_same_rows(later.read(NOTES), [(1, "a")])
+    assert [path.name for path in tmp_path.iterdir()] == ["50% é %41"]
+
+
 def test_folders_that_no_warehouse_made_are_never_taken_over(spark, tmp_path):
     (tmp_path / "users").mkdir()
     (tmp_path / "users" / "theirs.txt").write_text("not a table")
