@@ -8,9 +8,14 @@ training documents, under the counts of the retained rest; scores then use the c
 
 The model is as large as the corpus, so it is never gathered anywhere. Documents are tokenised into
 blocks. Each block sends its distinct n-grams, with their counts, to the shards that own them, and
-gets the totals back in the same order. A frequent n-gram thus costs one entry for each block.
+gets the totals back in the same order.
+
+No sender addresses more than `FAN_OUT` shards. Beyond that, requests pass through levels of relays,
+each of which merges what a few senders ask about one range of hashes and asks on like a block. So
+the rows of a level grow in proportion to the corpus, and a frequent n-gram is added up on its way.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,11 +33,12 @@ from playmart.llm.frames import Steps, keep, literal_array
 
 BLOCK_BYTES = 1 << 22
 SHARD_TOKENS = 1 << 20
+FAN_OUT = 512
 DELETED_FOLDS = 10
 BUCKETS = 64
 STEPS_PER_NAT = 16
 
-UNSEEN, RETAINED, DELETED = range(3)
+UNSEEN, RETAINED, DELETED = ROLES = range(3)
 START, END = np.uint64(1), np.uint64(2)
 
 BLOCK_SCHEMA = (
@@ -58,6 +64,26 @@ class Totals:
     types: int
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way to the `fan ** levels` owning shards. Each level has as many relays."""
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def for_tokens(cls, tokens: int) -> "_Route":
+        shards = max(math.ceil(tokens / SHARD_TOKENS), 8)
+        levels = next(level for level in itertools.count(1) if FAN_OUT**level >= shards)
+        return cls(next(fan for fan in itertools.count(1) if fan**levels >= shards), levels)
+
+    def shards(self, grams: np.ndarray, level: int, origin: int) -> np.ndarray:
+        """The next stops from `origin`: each level takes one more leading digit from the owner."""
+        owners = (grams >> np.uint64(32)) * np.uint64(self.fan**self.levels) >> np.uint64(32)
+        undecided = self.fan ** (self.levels - level)
+        return (owners // undecided * undecided + origin % undecided).astype(np.int32)
+
+
 def score_documents(documents: DataFrame, training: Column, order: int = 3) -> DataFrame:
     """Learn from the rows for which `training` is true, and score every row.
 
@@ -79,9 +105,9 @@ def score_documents(documents: DataFrame, training: Column, order: int = 3) -> D
         sizes = np.zeros((3, 2), np.int64)
         for role, *size in by_role:
             sizes[role] = size
-        shards = max(math.ceil(sizes[:, 1].sum() / SHARD_TOKENS), 8)
+        route = _Route.for_tokens(sizes[:, 1].sum())
         # The highest order has the largest shuffle, so it goes first, while little else is stored.
-        counted = [steps.store(_count(blocks, n, shards)) for n in range(order, 0, -1)]
+        counted = [steps.store(_count(blocks, n, route)) for n in range(order, 0, -1)]
         types = counted[-1].agg(F.sum("n_types"), F.sum("n_retained_types")).first()
         everything = Totals(*(sizes[RETAINED] + sizes[DELETED]).tolist(), types[0] or 0)
         retained = Totals(*sizes[RETAINED].tolist(), types[1] or 0)
@@ -174,50 +200,102 @@ def _previous(values: np.ndarray, firsts: np.ndarray, at_start) -> np.ndarray:
     return shifted
 
 
-def _count(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _count(blocks: DataFrame, order: int, route: _Route) -> DataFrame:
     """For each block and shard, the training counts of the block's n-grams in order of hash."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
+            origins = mix(batch["block"].to_numpy().astype(np.uint64)).tolist()
+            for row, origin in enumerate(origins):
                 grams, counts = np.unique(_gram_hashes(batch, row, order)[-1], return_counts=True)
-                owner = (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-                asked, firsts = np.unique(owner, return_index=True)
-                yield pa.record_batch(
-                    {
-                        "shard": asked.astype(np.int32),
-                        "block": pa.repeat(batch["block"][row], len(asked)),
-                        "role": pa.repeat(batch["role"][row], len(asked)),
-                        "grams": [part.tobytes() for part in np.split(grams, firsts[1:])],
-                        "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
-                    }
-                )
+                shards = route.shards(grams, 1, origin)
+                yield _requests(batch["block"][row], batch["role"][row], shards, grams, counts)
 
     requests = blocks.drop("doc_ids").mapInArrow(ask, REQUEST_SCHEMA)
-    replies = requests.groupBy("shard").applyInArrow(_answer, REPLY_SCHEMA)
-    return replies.withColumn("order", F.lit(order))
+    return _replies_to(requests, route, 1).withColumn("order", F.lit(order))
+
+
+def _replies_to(requests: DataFrame, route: _Route, level: int) -> DataFrame:
+    """One reply to each request that reaches a level. Relays keep the roles apart."""
+    if level == route.levels:
+        return requests.groupBy("shard").applyInArrow(_answer, REPLY_SCHEMA)
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        grams, places = _merged(received)
+        counts = np.concatenate([_unpack(part) for part in received["counts"]])
+        sums = np.bincount(np.concatenate(places), counts).astype(np.int64)
+        shards = route.shards(grams, level + 1, received["shard"][0].as_py())
+        return pa.table(_requests(received["relay"][0], received["role"][0], shards, grams, sums))
+
+    relay = F.col("shard").cast("long") * len(ROLES) + F.col("role")
+    relays = requests.withColumn("relay", relay).groupBy("relay")
+    replies = _replies_to(relays.applyInArrow(ask_on, REQUEST_SCHEMA), route, level + 1)
+    return relays.cogroup(replies.groupBy("block")).applyInArrow(_pass_back, REPLY_SCHEMA)
+
+
+def _requests(
+    sender: pa.Scalar, role: pa.Scalar, shards: np.ndarray, grams: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    asked, firsts = np.unique(shards, return_index=True)
+    return pa.record_batch(
+        {
+            "shard": asked,
+            "block": pa.repeat(sender, len(asked)),
+            "role": pa.repeat(role, len(asked)),
+            "grams": [part.tobytes() for part in np.split(grams, firsts[1:])],
+            "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
+        }
+    )
+
+
+def _merged(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some requests, and for each request the places of its own."""
+    parts = [np.frombuffer(part, np.uint64) for part in requests["grams"].to_pylist()]
+    grams, places = np.unique(np.concatenate(parts), return_inverse=True)
+    return grams, np.split(places, offsets(list(map(len, parts)))[1:-1])
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    parts = [_unpack(counts) for counts in requests["counts"]]
-    sizes = np.array(list(map(len, parts)))
-    counts, roles = np.concatenate(parts), requests["role"].to_numpy()
-    grams = np.frombuffer(b"".join(requests["grams"].to_pylist()), np.uint64)
-    gram = np.unique(grams, return_inverse=True)[1]
-    everything = np.bincount(gram, counts * np.repeat(roles != UNSEEN, sizes)).astype(np.int64)
-    retained = np.bincount(gram, counts * np.repeat(roles == RETAINED, sizes)).astype(np.int64)
-    asked = np.split(gram, offsets(sizes)[1:-1])
+    grams, places = _merged(requests)
+    by_role = np.zeros((len(ROLES), len(grams)), np.int64)
+    for role, own, counts in zip(requests["role"].to_numpy(), places, requests["counts"]):
+        by_role[role, own] += _unpack(counts).astype(np.int64)
+    everything, retained = by_role[RETAINED] + by_role[DELETED], by_role[RETAINED]
+    types = np.count_nonzero(everything), np.count_nonzero(retained)
+    return _replies(requests, places, everything, retained, types)
+
+
+def _pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    """A relay's replies to its senders, from the replies that it got itself."""
+    replies = replies.sort_by("shard")
+    everything, retained = (
+        None if parts.null_count else np.concatenate([_unpack(part) for part in parts])
+        for parts in (replies["counts"], replies["retained_counts"])
+    )
+    types = pc.sum(replies["n_types"]).as_py(), pc.sum(replies["n_retained_types"]).as_py()
+    return _replies(requests, _merged(requests)[1], everything, retained, types)
+
+
+def _replies(
+    requests: pa.Table,
+    places: list[np.ndarray],
+    everything: np.ndarray,
+    retained: np.ndarray | None,
+    types: tuple[int, int],
+) -> pa.Table:
+    """Only deleted text needs the retained counts, and only one reply carries the `types`."""
     for_deleted = [
-        _pack(retained[part]) if role == DELETED else None for part, role in zip(asked, roles)
+        _pack(retained[own]) if role == DELETED else None
+        for own, role in zip(places, requests["role"].to_numpy())
     ]
-    once = np.arange(len(asked)) == 0
+    once = np.arange(len(places)) == 0
     return pa.table(
         {
             **{name: requests[name] for name in ("shard", "block", "role")},
-            "counts": [_pack(everything[part]) for part in asked],
+            "counts": [_pack(everything[own]) for own in places],
             "retained_counts": pa.array(for_deleted, pa.binary()),
-            "n_types": once * np.count_nonzero(everything),
-            "n_retained_types": once * np.count_nonzero(retained),
+            "n_types": once * types[0],
+            "n_retained_types": once * types[1],
         }
     )
 

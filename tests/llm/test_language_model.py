@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import language_model
+from playmart.llm.frames import keep
 from playmart.llm.language_model import maximise_likelihood, score_documents
 from tests.llm.corpus import frame, numbered, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 TRAINING = "doc_id % 4 != 0"
 
@@ -68,6 +69,31 @@ def test_scores_equal_brute_force_and_beat_unigrams(spark, monkeypatch):
     assert base < 1.5 * score < 0
 
 
+def test_relays_bound_every_fan_and_change_no_score(spark, monkeypatch):
+    fan_out, levels = 4, 3
+    texts = [None, "", prose(1, 3000), *(chain(seed, 20 + seed % 90) for seed in range(400))]
+    documents = keep(numbered(spark, texts).repartition(8))
+    direct = rows_of(score_documents(documents, F.expr(TRAINING), order=2))
+
+    requests, replies_to = {}, language_model._replies_to
+
+    def remembering(asked, route, level):
+        if level not in requests:
+            requests[level] = asked.select("block", "shard", "role").collect()
+        return replies_to(asked, route, level)
+
+    monkeypatch.setattr(language_model, "_replies_to", remembering)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
+    assert_same_rows(score_documents(documents, F.expr(TRAINING), order=2), direct)
+
+    assert len(requests) == levels
+    for level, rows in requests.items():
+        assert max(Counter(row.block for row in rows).values()) <= fan_out
+        # Some bigrams are in every block, yet their owners hear from only a few relays.
+        assert level == 1 or max(Counter(row[1:] for row in rows).values()) <= fan_out
+
+
 def test_expectation_maximisation_finds_the_weight_of_each_bucket():
     # With a ratio of 3 on 80% of the tokens and of 0 on the rest, the best weight is 0.7.
     buckets, ratios = np.array([2, 2, 5, 5]), np.array([3.0, 0.0, 1e9, 0.0])
