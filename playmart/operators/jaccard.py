@@ -11,6 +11,10 @@ the same number of groups are alike to anyone who shares only giants with them,
 one class. And among the items with a given set, the rarest are the most similar, so k + 1 of them
 are all that can be found. Classes meet these in tiles, each a matrix product that yields k + 1 rows
 per class.
+
+Not every tile is computed. A giant's items are cut into strips by their number of groups, and each
+class first searches the strip of its own size. What it finds there sets a floor, and it goes on to
+only those strips whose sizes and remaining giants allow a similarity that high.
 """
 
 from collections.abc import Sequence
@@ -18,7 +22,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import shuffle_partitions, skew_join
@@ -28,6 +32,9 @@ from playmart.scratch import materialize
 MIN_SHARED = 2
 # An item's code ends in bits that summarize its giants. Without a common bit, no giant is shared.
 SIGNATURE_BITS = 10
+GIANTS_PER_PRODUCT = 4096
+
+_STRIP = ["giant", "strip"]
 
 
 def nearest_by_jaccard(
@@ -104,37 +111,91 @@ def _giant_candidates(items: DataFrame, k: int, tile_size: int) -> DataFrame:
     classes = holders.select("giants", "groups").distinct()
     classes = materialize(classes.withColumn("id", F.monotonically_increasing_id()))
     rarest = materialize(top_k(holders, ["giants"], ["groups", "item"], k + 1).drop("position"))
+    best = _nearest_to_classes(_listed(classes), _listed(rarest), k + 1, tile_size)
+    own = skew_join(holders, classes, ["giants", "groups"]).select("id", "code")
+    pairs = skew_join(own, best, ["id"]).where(F.col("code") != F.col("other"))
+    return pairs.select(
+        F.least("code", "other").alias("low"), F.greatest("code", "other").alias("high")
+    )
 
-    def listed(rows: DataFrame) -> DataFrame:
-        # Two items that share two giants share one that is not the last of either.
-        return rows.withColumn("giant", F.explode(F.slice("giants", 1, F.size("giants") - 1)))
 
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return listed(rows).groupBy("giant").agg(F.ceil(F.count("*") / tile_size).alias(name))
+def _listed(rows: DataFrame) -> DataFrame:
+    """Each row under each `giant` that can be the first it shares, with the giants `remaining`."""
+    # Two items that share two giants share one that is not the last of either.
+    firsts = F.posexplode(F.slice("giants", 1, F.size("giants") - 1)).alias("passed", "giant")
+    remaining = F.size("giants") - F.col("passed")
+    return rows.select("*", firsts).withColumn("remaining", remaining).drop("passed")
 
-    grid = materialize(strips(classes, "rows").join(strips(rarest, "columns"), "giant"))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _nearest_to_classes(seekers: DataFrame, sought: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """For each `id` of the listed classes, the `k` best of the listed items."""
+
+    def best(found: DataFrame) -> DataFrame:
+        return materialize(top_k(found.distinct(), ["id"], [F.desc("score"), "item"], k))
+
+    seekers, sought = _in_strips(seekers, sought, tile_size)
+    at_home = best(_search_strips(seekers, sought, k, tile_size))
+    strips = materialize(
+        sought.groupBy(*_STRIP).agg(
+            F.min("groups").alias("least_groups"), F.max("remaining").alias("most_remaining")
+        )
+    )
+    if strips.where(F.col("strip") > 0).isEmpty():
+        return at_home
+
+    floors = at_home.where(F.col("position") == k).select("id", F.col("score").alias("floor"))
+    floor = F.coalesce("floor", F.lit(0.0))
+    hopeful = skew_join(seekers.withColumnRenamed("strip", "home"), floors, ["id"], "left")
+    hopeful = hopeful.where(F.col("remaining") / F.col("groups") >= floor)
+    shared = F.least("remaining", "most_remaining")
+    reachable = shared / (F.col("groups") + F.greatest("least_groups", shared) - shared)
+    # Reaching the floor is enough, since a tie can win by its name.
+    away = skew_join(hopeful, strips, ["giant"]).where(
+        (F.col("strip") != F.col("home")) & (reachable >= floor)
+    )
+    return best(at_home.drop("position").union(_search_strips(away, sought, k, tile_size)))
 
-    tile, tasks = ["giant", "row", "column"], shuffle_partitions(items)
-    seekers = skew_join(listed(classes), grid, ["giant"]).withColumn("column", every("columns"))
-    seekers = seekers.withColumn("row", F.pmod(F.xxhash64("id"), "rows")).drop("rows", "columns")
-    sought = skew_join(listed(rarest), grid, ["giant"]).withColumn("row", every("rows"))
-    sought = sought.withColumn("column", F.pmod(F.xxhash64("code"), "columns"))
-    sought = sought.drop("rows", "columns")
-    item_type = items.schema["item"].dataType.simpleString()
-    found = (
-        seekers.repartition(tasks, *tile)
+
+def _in_strips(
+    seekers: DataFrame, sought: DataFrame, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both with a `strip`: about `tile_size` of a giant's sought items, in order of `groups`.
+
+    The order comes from a histogram, so no task sorts a giant's items.
+    """
+    size = ["giant", "groups"]
+    both = sought.select(*size, F.lit(1).alias("one")).union(seekers.select(*size, F.lit(0)))
+    alike, by_giant = F.col("alike"), Window.partitionBy("giant")
+    histogram = materialize(
+        both.groupBy(*size)
+        .agg(F.sum("one").alias("alike"))
+        .withColumn("smaller", F.sum(alike).over(by_giant.orderBy("groups")) - alike)
+        .withColumn("last", F.sum(alike).over(by_giant) - 1)
+    )
+
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        among_alike = F.pmod(F.xxhash64(name), F.greatest(alike, F.lit(1)))
+        strip = F.floor(F.least(F.col("smaller") + among_alike, "last") / tile_size)
+        return skew_join(rows, histogram, size).select(*rows.columns, strip.alias("strip"))
+
+    return placed(seekers, "id"), placed(sought, "code")
+
+
+def _search_strips(visits: DataFrame, sought: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """The `k` best items of each strip for each class that visits it."""
+    grid = visits.groupBy(*_STRIP).agg(F.ceil(F.count("*") / tile_size).alias("rows"))
+    grid, tile, tasks = materialize(grid), [*_STRIP, "row"], shuffle_partitions(visits)
+    own_row, every_row = F.pmod(F.xxhash64("id"), "rows"), F.expr("explode(sequence(0, rows - 1))")
+    classes, items = (
+        skew_join(rows, grid, _STRIP)
+        .select(*_STRIP, row.alias("row"), "giants", "groups", *names)
+        .repartition(tasks, *tile)
         .groupBy(*tile)
-        .cogroup(sought.repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(_tile_search(k + 1), f"id long, other long, item {item_type}, score double")
+        for rows, row, names in [(visits, own_row, ["id"]), (sought, every_row, ["code", "item"])]
     )
-    best = materialize(top_k(found.distinct(), ["id"], [F.desc("score"), "item"], k + 1))
-    own = skew_join(holders, classes, ["giants", "groups"]).select("id", "code")
-    pairs = skew_join(own, best, ["id"]).where(F.col("code") != F.col("other"))
-    return pairs.select(
-        F.least("code", "other").alias("low"), F.greatest("code", "other").alias("high")
+    item_type = sought.schema["item"].dataType.simpleString()
+    return classes.cogroup(items).applyInArrow(
+        _tile_search(k), f"id long, other long, item {item_type}, score double"
     )
 
 
@@ -154,7 +215,10 @@ def _tile_search(k: int):
         giants = np.intersect1d(
             *(pc.list_flatten(t["giants"]).to_numpy() for t in (classes, items))
         )
-        shared = incidence(classes, giants) @ incidence(items, giants).T
+        shared = np.zeros((len(classes), len(items)))
+        for first in range(0, len(giants), GIANTS_PER_PRODUCT):
+            some = giants[first : first + GIANTS_PER_PRODUCT]
+            shared += incidence(classes, some) @ incidence(items, some).T
         either = classes["groups"].to_numpy()[:, None] + items["groups"].to_numpy() - shared
         scores = np.where(shared >= MIN_SHARED, shared / either, 0.0)
         chosen = scores > 0

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators import graphs, joins, ordered
+from playmart.operators import graphs, jaccard, joins, ordered
 from playmart.operators.components import connected_components
 from playmart.operators.edit_distance import nearest_within_edits
 from playmart.operators.jaccard import nearest_by_jaccard
@@ -197,6 +197,24 @@ def test_nearest_within_edits_misses_nothing(table, max_edits, stem, crowd_size)
     assert_same_rows(near, [row for row in nearest if row[2] <= max_edits])
 
 
+def nearest_by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
+    groups = defaultdict(set)
+    for group, item in rows:
+        groups[item].add(group)
+    expected = []
+    for item, own in groups.items():
+        others = [
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs))
+            for other, theirs in groups.items()
+            if other != item and len(own & theirs) >= 2
+        ]
+        best = enumerate(sorted(others)[:k], start=1)
+        expected += [
+            (item, position, other, shared, -score) for position, (score, other, shared) in best
+        ]
+    return expected
+
+
 @pytest.mark.parametrize("large_groups", [0, 1, 3, 20])
 def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
     draw = random.Random(large_groups)
@@ -211,22 +229,31 @@ def test_nearest_by_jaccard_is_exact_with_giant_groups(table, large_groups):
     actual = nearest_by_jaccard(
         table("group song", rows + rows[:50]), ["group"], "song", k=4, giant_size=8, tile_size=32
     )
+    assert_same_rows(actual, nearest_by_brute_force(rows, 4))
 
-    groups = defaultdict(set)
-    for group, item in rows:
-        groups[item].add(group)
-    expected = []
-    for item, own in groups.items():
-        others = [
-            (-len(own & theirs) / len(own | theirs), other, len(own & theirs))
-            for other, theirs in groups.items()
-            if other != item and len(own & theirs) >= 2
-        ]
-        best = enumerate(sorted(others)[:4], start=1)
-        expected += [
-            (item, position, other, shared, -score) for position, (score, other, shared) in best
-        ]
-    assert_same_rows(actual, expected)
+
+def test_strips_out_of_reach_are_not_searched(table, monkeypatch, no_broadcast):
+    # Families of alike items, from those in few groups to those in most.
+    draw, rows = random.Random(5), []
+    for family in range(30):
+        common = draw.sample(range(24), 2 + family * 2 // 3)
+        for member in range(8):
+            rows += [(group, f"i{family}-{member}") for group in {*common, draw.randrange(24)}]
+
+    visits, possible, search = [], [], jaccard._search_strips
+
+    def counting(visitors, sought, *settings):
+        visits.append(visitors.count())
+        possible.append(visitors.join(sought.select("giant", "strip").distinct(), "giant").count())
+        return search(visitors, sought, *settings)
+
+    monkeypatch.setattr(jaccard, "_search_strips", counting)
+    monkeypatch.setattr(jaccard, "GIANTS_PER_PRODUCT", 10)
+    actual = nearest_by_jaccard(
+        table("group song", rows), ["group"], "song", k=3, giant_size=8, tile_size=16
+    )
+    assert_same_rows(actual, nearest_by_brute_force(rows, 3))
+    assert sum(visits) < possible[0] / 3
 
 
 def test_connected_components_of_a_long_chain_a_hub_and_a_cycle(table):
