@@ -59,12 +59,18 @@ def add_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add log files to staging and the star as they arrive, listing only the folders that change."""
+    """Do what add-log does as files arrive, listing only the folders that change."""
     warehouse, paths = _warehouse(spark, options), read_path_file(spark, options.paths)
     days = options.closed_after_days
     closed_after = None if days is None else timedelta(days=days)
     ingest.ingest_log_files(
-        warehouse, options.log, paths, options.every, closed_after=closed_after, to_star=True
+        warehouse,
+        options.log,
+        paths,
+        options.every,
+        closed_after=closed_after,
+        to_star=True,
+        to_totals=True,
     ).awaitTermination()
     return ingest.ingest_summary(warehouse)
 

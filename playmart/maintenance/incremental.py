@@ -12,13 +12,13 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import lookup_join
-from playmart.plans import etl, lineage, staging, star
+from playmart.maintenance.backlog import catch_up
+from playmart.operators.joins import lookup_join, skew_join
+from playmart.plans import deliveries, staging, star
 from playmart.plans.deliveries import request_id
 from playmart.plays import dated, plays
 from playmart.scratch import Scratch, stored
@@ -28,7 +28,6 @@ from playmart.sources.listing import Listing, list_feed
 from playmart.tables import (
     BEGUN_CATALOG_LOADS,
     CATALOG_REJECTS,
-    FULL_BUILDS,
     LOAD_ID,
     LOADED_CATALOG_FILES,
     LOADED_FILES,
@@ -111,7 +110,7 @@ def stage_new_songs(warehouse: Warehouse, records: DataFrame) -> str:
 
 def extend_fact(warehouse: Warehouse) -> list[str]:
     """Append the plays of each staged load that the fact lacks, and return those loads."""
-    return _extend(warehouse, STAGING_EVENTS, SONGPLAYS)
+    return catch_up(warehouse, STAGING_EVENTS, SONGPLAYS)
 
 
 def extend_star(warehouse: Warehouse) -> list[str]:
@@ -119,18 +118,19 @@ def extend_star(warehouse: Warehouse) -> list[str]:
 
     def extend_fact_and_times() -> list[str]:
         added = extend_fact(warehouse)
-        _extend(warehouse, SONGPLAYS, TIMES)
+        catch_up(warehouse, SONGPLAYS, TIMES)
         return added
 
     dimensions = [
-        partial(_extend, warehouse, source, table) for table, (source, _) in star.DIMENSIONS.items()
+        partial(catch_up, warehouse, source, table)
+        for table, (source, _) in star.DIMENSIONS.items()
     ]
     return run_together(warehouse.spark, [extend_fact_and_times, *dimensions])[0]
 
 
 def fact_growth(warehouse: Warehouse, loads: Sequence[str]) -> DataFrame:
     """Per day, the fact rows that `loads` added to those of all other loads."""
-    is_added = F.col(LOAD_ID).isin(list(loads))
+    is_added = warehouse.in_loads(SONGPLAYS, loads)
     day = F.col("start_time").cast("date").alias("day")
     return (
         warehouse.read_by_load(SONGPLAYS)
@@ -161,31 +161,35 @@ def daily_totals(events: DataFrame) -> DataFrame:
 def refresh_daily_totals(warehouse: Warehouse) -> list[date]:
     """Rewrite the totals of the days whose plays have changed since the last refresh.
 
-    Returns those days, as far as Python's dates reach.
+    It is one pass however many loads have come. Returns the days, as far as Python's dates reach.
     """
     staged, counted = warehouse.loads(STAGING_EVENTS), set(warehouse.loads(REFRESHED_DAYS))
     if not counted <= set(staged):
         raise ValueError("The totals count loads that staging no longer holds; drop them first")
     pending = [load_id for load_id in staged if load_id not in counted]
+    outdated = warehouse.loads(OUTDATED_DAYS)
+    warehouse.create(DAILY_TOTALS)
+    if not (pending or outdated):
+        return []
     arrived = plays(dated(warehouse.read_by_load(STAGING_EVENTS, pending)))
-    touched = arrived.select(LOAD_ID, clock.day_number().alias("day")).distinct().collect()
-    days = {row.day for row in touched}
-    if outdated := warehouse.loads(OUTDATED_DAYS):
-        names = warehouse.read(OUTDATED_DAYS).selectExpr("unix_date(day)", "string(day)").collect()
-        # These may have no play left, and then nothing would overwrite them.
-        warehouse.drop_partitions(DAILY_TOTALS, {name for _, name in names})
-        days |= {number for number, _ in names}
-
-    on_those_days = clock.in_periods("ts", days, clock.MILLIS_PER_DAY)
-    totals = daily_totals(warehouse.read(STAGING_EVENTS).where(on_those_days))
-    warehouse.overwrite_partitions(DAILY_TOTALS, totals.select(*DAILY_TOTALS.columns))
-    warehouse.drop_loads(OUTDATED_DAYS, outdated)
-    for load_id in pending:
-        own_days = pa.array([row.day for row in touched if row[LOAD_ID] == load_id], pa.date32())
-        record = warehouse.spark.createDataFrame(pa.table({"day": own_days}))
-        warehouse.append(REFRESHED_DAYS, record.coalesce(1), load_id)
-    ordinals = (_EPOCH_ORDINAL + number for number in sorted(days))
-    return [date.fromordinal(day) for day in ordinals if 1 <= day <= date.max.toordinal()]
+    with Scratch(warehouse.spark) as scratch:
+        touched = scratch.store(arrived.select(clock.day_of().alias("day"), LOAD_ID).distinct())
+        days = touched.select("day")
+        if outdated:
+            changed = scratch.store(warehouse.read(OUTDATED_DAYS, outdated).distinct())
+            names = changed.selectExpr("string(day)").toLocalIterator()
+            # These may have no play left, and then nothing would overwrite them.
+            warehouse.drop_partitions(DAILY_TOTALS, (name for (name,) in names))
+            days = days.union(changed)
+        days = days.select(F.unix_date("day").alias("day")).distinct()
+
+        totals = daily_totals(_on_days(warehouse.read(STAGING_EVENTS), days))
+        warehouse.overwrite_partitions(DAILY_TOTALS, totals.select(*DAILY_TOTALS.columns))
+        warehouse.drop_loads(OUTDATED_DAYS, outdated)
+        warehouse.append_loads(REFRESHED_DAYS, touched, pending)
+        ordinal = F.col("day") + _EPOCH_ORDINAL
+        ordinals = days.where(ordinal.between(1, date.max.toordinal())).select(ordinal).collect()
+    return sorted(date.fromordinal(day) for (day,) in ordinals)
 
 
 def outdating_totals(warehouse: Warehouse, requests: DataFrame) -> list[Rewrite]:
@@ -207,6 +211,15 @@ def drop_daily_totals(warehouse: Warehouse) -> None:
     warehouse.drop(REFRESHED_DAYS, OUTDATED_DAYS, DAILY_TOTALS)
 
 
+def _on_days(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The events of some day numbers. Broken clocks can yield more than a scan could be told."""
+    named = [day for (day,) in days.take(deliveries.MAX_NAMED_DAYS + 1)]
+    if len(named) <= deliveries.MAX_NAMED_DAYS:
+        return events.where(clock.in_periods("ts", named, clock.MILLIS_PER_DAY))
+    numbered = dated(events).withColumn("day", clock.day_number())
+    return skew_join(numbered, days, ["day"], "left_semi").drop("day")
+
+
 def _stage_songs(warehouse: Warehouse, records: DataFrame) -> str:
     written_first = [CATALOG_REJECTS, LOADED_CATALOG_FILES, BEGUN_CATALOG_LOADS]
     staging.drop_abandoned(warehouse, STAGING_SONGS, written_first)
@@ -222,25 +235,3 @@ def _not_loaded(warehouse: Warehouse, rows: DataFrame, files: Table, staged: Tab
     warehouse.create(files)
     loaded = warehouse.read(files, warehouse.loads(staged))
     return lookup_join(rows, loaded, files.column_names, "left_anti")
-
-
-def _extend(warehouse: Warehouse, source: Table, table: Table) -> list[str]:
-    """Build a star table from each load of its source that it lacks, and return those loads."""
-    warehouse.create(table)
-    pending, full = lineage.pending_loads(warehouse, source, table), warehouse.loads(FULL_BUILDS)
-    # A run that was stopped is finished as it was begun, which covers all loads before it.
-    for load_id in sorted(set(pending) & set(full)):
-        etl.fill_star_from_staging(warehouse, load_id, [table])
-    for load_id in lineage.pending_loads(warehouse, source, table):
-        rows = warehouse.read(source, [load_id])
-        if table == TIMES:
-            warehouse.append(TIMES, star.times(rows), load_id)
-        elif table == SONGPLAYS:
-            catalog = lineage.as_of(warehouse, STAGING_SONGS, load_id)
-            etl.fill_star(warehouse, rows, catalog, load_id, [SONGPLAYS])
-        else:
-            warehouse.create(table.quarantine())
-            refused = warehouse.read(table.quarantine(), warehouse.loads(table))
-            unknown = star.versions(table, rows).distinct().subtract(warehouse.read(table))
-            warehouse.append_routed(table, unknown.subtract(refused), load_id)
-    return pending

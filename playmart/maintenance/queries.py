@@ -3,8 +3,8 @@
 Each starts a scratch warehouse from the folder's staged rows, and then applies its deliveries.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +65,30 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up_star(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = ("2025-03-20", "2025-03-25")
+) -> DataFrame:
+    """Stage the log in several loads, build them all at once, and count each one's star rows."""
+    data, tables = Dataset(spark, data_dir), [SONGPLAYS, USERS, TIMES]
+    warehouse, parts = _warehouse_with(data, *tables), [data.log_records]
+    for cutoff in sorted(cutoffs):
+        parts += _split_at(parts.pop(), cutoff)
+    stage = partial(incremental.stage_new_requests, warehouse, json_paths=data.json_paths)
+    loads = [stage(parts[0])]
+    # The catalog files come too late for the plays of the first load.
+    incremental.stage_new_songs(warehouse, data.catalog_records)
+    loads += map(stage, parts[1:])
+    incremental.extend_star(warehouse)
+
+    number = F.array_position(F.lit(loads), F.col(LOAD_ID)).alias("load_no")
+    gained = [
+        warehouse.read_by_load(table, loads).select(number, F.lit(table.name).alias("table_name"))
+        for table in [*tables, SONGPLAYS.quarantine()]
+    ]
+    by_load = reduce(DataFrame.union, gained).groupBy("load_no", "table_name")
+    return by_load.agg(F.count("*").alias("rows_added"))
+
+
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals after the delivered log files, marking the days that had to be rewritten."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -49,6 +49,12 @@ def pending_loads(warehouse: Warehouse, source: Table, table: Table) -> list[str
     return [load for load in warehouse.loads(source) if load not in done and load > covered]
 
 
+def by_catalog(warehouse: Warehouse, loads: Iterable[str]) -> list[list[str]]:
+    """Runs of log loads that look their plays up in the same catalog loads."""
+    catalog = warehouse.loads(STAGING_SONGS)
+    return [list(run) for _, run in groupby(loads, lambda load: bisect_right(catalog, load))]
+
+
 def untraced_loads(warehouse: Warehouse) -> list[str]:
     """The loads of the fact that were not built from staging, such as those of a stream."""
     known = {*warehouse.loads(STAGING_EVENTS), *warehouse.loads(FULL_BUILDS)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.maintenance.discovery import stage_arrivals
-from playmart.maintenance.incremental import extend_star
+from playmart.maintenance.incremental import extend_star, refresh_daily_totals
 from playmart.plans import etl, staging
 from playmart.plays import LOGGED_SONG, play_requests
 from playmart.sources import records as json_records
@@ -27,12 +27,13 @@ def ingest_log_files(
     files_per_load: int = 10_000,
     closed_after: timedelta | None = None,
     to_star: bool = False,
+    to_totals: bool = False,
 ) -> StreamingQuery:
     """Stage the JSON Lines files that arrive below `uri`, each request once.
 
     Spark's file source would list the feed's whole history for every batch. Here each batch is a
     look of `stage_arrivals`, which lists only the folders that have changed, on the executors.
-    With `to_star`, the star catches up after each look.
+    After each look, the star catches up if `to_star`, and the daily totals if `to_totals`.
     """
     json_records.split_paths(STAGING_EVENTS, json_paths)
     warehouse.create(STAGING_EVENTS, LOG_REJECTS, RECEIPTS)
@@ -43,6 +44,8 @@ def ingest_log_files(
             batches.compact_history(warehouse, _HISTORY, found.loads[-1])
         if to_star:
             extend_star(warehouse)
+        if to_totals:
+            refresh_daily_totals(warehouse)
 
     return batches.repeat(warehouse.spark, look, every)
 

@@ -51,6 +51,9 @@ _REWRITES = Table("rewrites", {"unused": TEXT})
 _REWRITE, _FORGET = "__rewrite-", "__forget-"
 # A file in the folder of that version, which names the data files that it replaces.
 _REPLACED = "_replaced"
+# Until they are moved in, a load's refused rows lie in a folder with this before its id.
+_REFUSED = "refused."
+_LOAD_ID_PATTERN = r"[A-Za-z0-9_-]+"
 _CORE_NAMES = {table.name for table in CORE_TABLES}
 _STAGING_NAMES = {table.name for table in STAGING_TABLES}
 
@@ -243,19 +246,36 @@ class Warehouse:
         `rows` have the quarantine's columns, and are computed once: one write fills a folder for
         each of the two. The table's is moved in last, so a load that it holds is complete.
         """
-        if not self._lacks(table, load_id):
-            return False
-        quarantine = self._widened(table.quarantine())
-        self.create(quarantine)
-        offered = replace(quarantine, name=table.name)
-        is_refused = F.col(table.key).isNull()
-        route = F.when(is_refused, quarantine.name).otherwise(table.name)
-        rows = rows.withColumns({name: F.when(is_refused, F.col(name)) for name in table.evidence})
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+        return bool(self.append_loads(table, rows, [load_id], routed=True))
+
+    def append_loads(
+        self, table: Table, rows: DataFrame, load_ids: Iterable[str], routed: bool = False
+    ) -> list[str]:
+        """Add those of several loads that the table lacks in one write, and return them.
+
+        `rows` have the table's columns by name, and their load id. The loads commit one by one and
+        oldest first, so a stop leaves what single appends could have left. If `routed`, null keys
+        are set aside as `append_routed` says.
+        """
+        wanted = {_plain(load_id, _LOAD_ID_PATTERN) for load_id in load_ids}
+        self.create(table)
+        if not (lacking := sorted(wanted - set(self._partitions(table)))):
+            return []
+        offered, folder, targets = table, F.col(LOAD_ID), [("", table)]
+        if routed:
+            quarantine, is_refused = self._widened(table.quarantine()), F.col(table.key).isNull()
+            self.create(quarantine)
+            offered = replace(quarantine, name=table.name)
+            folder = F.when(is_refused, F.concat(F.lit(_REFUSED), folder)).otherwise(folder)
+            evidence = {name: F.when(is_refused, F.col(name)) for name in table.evidence}
+            rows, targets = rows.withColumns(evidence), [(_REFUSED, quarantine), *targets]
         with self._aside(offered) as aside:
-            self._insert(offered, rows.select(*offered.columns, route), into=aside)
-            for target in (quarantine, table):
-                self._move_in(aside, target.name, target, load_id)
-        return True
+            self._insert(offered, rows.select(*offered.columns, folder), into=aside)
+            for load_id in lacking:
+                for prefix, target in targets:
+                    self._move_in(aside, prefix + load_id, target, load_id)
+        return lacking
 
     def append_last(
         self, table: Table, rows: DataFrame, load_id: str, first: Mapping[Table, DataFrame]
@@ -397,7 +417,7 @@ class Warehouse:
 
     def _lacks(self, table: Table, load_id: str) -> bool:
         """Whether a load is still to be written. The table is created if need be."""
-        _plain(load_id, r"[A-Za-z0-9_-]+")
+        _plain(load_id, _LOAD_ID_PATTERN)
         self.create(table)
         return load_id not in self._partitions(table)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from playmart.maintenance.discovery import stage_arrivals
+from playmart.maintenance.incremental import DAILY_TOTALS
 from playmart.scratch import Scratch
 from playmart.sources import files, listing
 from playmart.sources.files import read_json_files, read_json_lines
@@ -128,7 +129,9 @@ def test_a_stream_lists_only_the_folders_that_changed(warehouse, tmp_path, monke
 def test_a_running_stream_carries_arrivals_through_to_the_star(warehouse, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
-    stream = ingest.ingest_log_files(warehouse, str(feed), JSON_PATHS, "1 second", to_star=True)
+    stream = ingest.ingest_log_files(
+        warehouse, str(feed), JSON_PATHS, "1 second", to_star=True, to_totals=True
+    )
 
     def await_looks(count: int) -> None:
         wanted = len(stream.recentProgress) + count
@@ -143,6 +146,7 @@ def test_a_running_stream_carries_arrivals_through_to_the_star(warehouse, tmp_pa
     finally:
         stream.stop()
     assert warehouse.read(TIMES).count() == 1
+    assert warehouse.read(DAILY_TOTALS).first().plays == 1
 
 
 @pytest.mark.parametrize("stop_at", ["staging_events", "feed_folders"])
