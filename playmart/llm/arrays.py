@@ -52,6 +52,10 @@ class Texts:
         cuts[self.bounds] = True
         return Texts(self.data, np.flatnonzero(cuts))
 
+    def within(self, first: int, end: int) -> "Texts":
+        """What each text has of the bytes from `first` up to `end`."""
+        return Texts(self.data[first:end], self.bounds.clip(first, end) - first)
+
     def chunks(
         self, size: int = CHUNK_BYTES, rows: int = CHUNK_ROWS
     ) -> Iterator[tuple[slice, "Texts"]]:

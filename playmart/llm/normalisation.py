@@ -6,6 +6,7 @@ All texts of a chunk go through each step together.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from playmart.llm.arrays import SPACE, Texts, ranks
 # What stands for a space in pieces: U+2581.
 SPACE_MARK = "▁"
 _MARK_BYTES = np.frombuffer(SPACE_MARK.encode(), np.uint8)
+_LONE_SPACE = re.compile(rb"(?<! )(?<!%b) (?! |%b)(?=.)" % ((SPACE_MARK.encode(),) * 2))
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,19 @@ class Normaliser:
             return _without_trailing_marks(aligned, ends)
         return aligned, ends
 
+    def seams(self, text: Texts, distance: int) -> Iterator[int]:
+        """Spaces of one text, at least `distance` apart, on whose sides no rule looks across.
+
+        Such a space stands alone between two characters that the map leaves as they are.
+        """
+        checked = reach = 0
+        while not self.symbols and (space := _LONE_SPACE.search(text.data, checked + distance)):
+            starts = np.arange(checked, space.end() + 1)
+            matched = self.characters.longest_prefixes(text, starts)[0]
+            checked, reach = space.end() + 1, (starts + matched)[matched > 0].max(initial=reach)
+            if reach < space.start():
+                yield space.start()
+
     def _replaced(self, source: Texts) -> tuple[Aligned, np.ndarray]:
         """Each unit's replacement, and which source bytes lie in units that become one space."""
         data = source.data

@@ -11,6 +11,7 @@ crowd a shard, its windows are dealt by one more word, and in the end at random.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -70,7 +71,8 @@ def count_phrases(documents: DataFrame, longest: int = 4, least_count: int = 30)
     empty phrase, which counts them all.
 
     A null `lang` is `und`, and a null text has no words. Repeated rows each count. A very long text
-    is worked through in runs of whole pieces. Other columns are ignored, and no rows give none.
+    is worked through in blocks, even if it is one piece. Other columns are ignored, and no rows
+    give none.
     """
     if longest < 1 or least_count < 1:
         raise ValueError("longest and least_count must be positive")
@@ -140,29 +142,37 @@ def _crowded_shards(sample: DataFrame, longest: int, shards: int) -> np.ndarray:
 def _windows(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[_Windows]:
     """The windows of the texts, counted within blocks of one language."""
     names = _word_columns(longest)
-    for language, pieces in _blocks(batches):
+    for language, pieces, own_bytes in _blocks(batches, longest):
         words = pieces.words(_LOWER_WORDS)
-        if not len(words.starts):
+        if not (own_words := np.searchsorted(words.starts, own_bytes)):
             continue
         vocabulary, codes = _encoded(words.to_arrow())
         word_hashes = np.zeros(len(vocabulary), np.uint64)
         word_hashes[codes] = words.hashes()
         to_end = np.repeat(words.per_text, words.per_text) - ranks(words.per_text)
         leads = [np.where(to_end > lead, np.roll(codes, -lead), _PAD) for lead in range(longest)]
-        counted = pa.table(leads, names).group_by(names, use_threads=False)
+        counted = pa.table(leads, names).slice(0, own_words).group_by(names, use_threads=False)
         counted = counted.aggregate([([], "count_all")])
         distinct = np.column_stack([counted[name].to_numpy() for name in names])
         yield _Windows(language, vocabulary, word_hashes, distinct, counted["count_all"].to_numpy())
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Texts]]:
-    """Runs of whole pieces of about `BLOCK_BYTES`, each with its language."""
+def _blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Texts, int]]:
+    """Runs of pieces of about `BLOCK_BYTES`, with their language and the bytes that they own.
+
+    A longer piece is cut between words. Each part then borrows the lead words of its last windows.
+    """
+    word_and_leads = re.compile(rb"([^ \t]*)(?:[ \t]+[^ \t]*){0,%d}" % (longest - 1))
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language)))
             pieces = texts.cut(_IS_BREAK[texts.data])
             for _, block in pieces.chunks(BLOCK_BYTES, rows=len(pieces)):
-                yield language.as_py(), block
+                first = 0
+                while first < len(block.data):
+                    tail = word_and_leads.match(block.data, first + BLOCK_BYTES)
+                    yield language.as_py(), block.within(first, tail.end()), tail.end(1) - first
+                    first = tail.end(1)
 
 
 def _encoded(words: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:

@@ -8,6 +8,7 @@ Labels on the source, such as marked personal data, can thus be carried over to
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -44,8 +45,9 @@ def encode(
     character turns into, the last spans it and the others are empty, as are the start and end ids.
 
     The new columns replace any of their names. A null text is empty. Each row is encoded by itself,
-    whole, and without a shuffle; a very long one needs about 50 times its size in memory. No rows
-    give none. The model is read on the driver.
+    whole, and without a shuffle. A very long one is worked through in parts that end at spaces.
+    Where there are none, or the model's pieces can span them, it needs about 50 times its size in
+    memory. No rows give none. The model is read on the driver.
     """
     model = _PieceModel.read(model_path)
 
@@ -121,18 +123,8 @@ class _PieceModel:
 
     def encode(self, source: Texts, add_start: bool, add_end: bool) -> list[pa.ListArray]:
         """Each text's ids, starts and ends."""
-        aligned, text_ends = self.normaliser.apply(source)
-        ids, widths = self._pieces(aligned.texts)
-        piece_bounds = offsets(widths)
-        firsts = np.searchsorted(piece_bounds, aligned.texts.bounds)
-        sizes = np.diff(firsts)
-
-        starts = aligned.origins[piece_bounds[:-1]]
-        ends = np.roll(starts, -1)
-        ends[firsts[1:][sizes > 0] - 1] = text_ends[sizes > 0]
-        text_starts = np.repeat(source.bounds[:-1].astype(np.int32), sizes)
-        columns = [ids, starts - text_starts, ends - text_starts]
-
+        columns, sizes = self._spans_by_parts(source)
+        firsts = offsets(sizes)
         if add_end:
             marks = [self.cutter.eos_id(), *[np.diff(source.bounds)] * 2]
             columns = [np.insert(column, firsts[1:], mark) for column, mark in zip(columns, marks)]
@@ -143,6 +135,35 @@ class _PieceModel:
             sizes = sizes + 1
         return [lists(column, sizes) for column in columns]
 
+    def _spans_by_parts(self, source: Texts) -> tuple[list[np.ndarray], np.ndarray]:
+        """`_spans`, with a long text taken apart at some spaces. A prefix stands in for each."""
+        is_divisible = self.by_word and len(source) == 1
+        seams = list(self.normaliser.seams(source, CHUNK_BYTES)) if is_divisible else []
+        if not seams:
+            return self._spans(source, self.normaliser)
+        parts = [self._spans(source.within(0, seams[0]), self.normaliser)[0]]
+        prefixing = replace(self.normaliser, adds_prefix=True)
+        for seam, end in zip(seams, [*seams[1:], len(source.data)]):
+            (ids, starts, ends), _ = self._spans(source.within(seam + 1, end), prefixing)
+            starts[0] = -1
+            parts.append([ids, starts + (seam + 1), ends + (seam + 1)])
+        columns = [np.concatenate(column) for column in zip(*parts)]
+        return columns, np.array([len(columns[0])])
+
+    def _spans(self, source: Texts, normaliser: Normaliser) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids, starts and ends of all pieces, and how many of them each text has."""
+        aligned, text_ends = normaliser.apply(source)
+        ids, widths = self._pieces(aligned.texts)
+        piece_bounds = offsets(widths)
+        firsts = np.searchsorted(piece_bounds, aligned.texts.bounds)
+        sizes = np.diff(firsts)
+
+        starts = aligned.origins[piece_bounds[:-1]]
+        ends = np.roll(starts, -1)
+        ends[firsts[1:][sizes > 0] - 1] = text_ends[sizes > 0]
+        text_starts = np.repeat(source.bounds[:-1].astype(np.int32), sizes)
+        return [ids, starts - text_starts, ends - text_starts], sizes
+
     def _pieces(self, texts: Texts) -> list[np.ndarray]:
         """The ids of all pieces of normalised texts, and their widths."""
         marks = in_space_marks(texts.data) & self.by_word

@@ -76,6 +76,20 @@ def test_counts_equal_brute_force_however_windows_are_dealt(
     assert_same_rows(count_phrases(frame(spark, rows), longest, least), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 500])
+@pytest.mark.parametrize("longest", [1, 4])
+def test_a_text_without_breaks_is_counted_in_bounded_blocks(monkeypatch, block_bytes, longest):
+    monkeypatch.setattr(phrase_counts, "BLOCK_BYTES", block_bytes)
+    words = prose(1, 300, "é").split()
+    text = "." + "".join(word + [" ", "\t", "   "][len(word) % 3] for word in words)
+    found = Counter()
+    for part in phrase_counts._windows(table("documents", [(1, text, "en")]).to_batches(), longest):
+        assert part.counts.sum() <= block_bytes
+        for codes, count in zip(part.codes, part.counts):
+            found[b" ".join(part.vocabulary.take(codes).to_pylist()).decode().strip()] += count
+    assert found == Counter(" ".join(words[at : at + longest]) for at in range(len(words)))
+
+
 def test_scores_and_ranks_equal_brute_force(spark, no_broadcast):
     rows = awkward_rows()
     found = find_collocations(with_clashing_columns(frame(spark, rows)), least_count=4)

@@ -1,12 +1,15 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from playmart.llm import queries, sentence_pieces
+from playmart.llm.arrays import Texts
 from playmart.llm.sentence_pieces import decode, encode
 from tests.llm.corpus import frame, numbered, prose, read_column, with_clashing_columns
 from tests.support import assert_same_rows
@@ -80,6 +83,34 @@ def test_ids_spans_and_decoded_texts_equal_the_library(
     assert_same_rows(found.select("text", "ids", "starts", "ends", "decoded"), expected)
 
 
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_taking_a_text_apart_changes_no_id_or_span(monkeypatch, model_path, variant):
+    monkeypatch.setattr(sentence_pieces, "CHUNK_BYTES", 1)
+    content = VARIANTS[variant](Path(model_path).read_bytes())
+    model, draw = sentence_pieces._PieceModel(content), random.Random(2)
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    for length in range(600):
+        text = "".join(draw.choices(FRAGMENTS + [" ", "a"] * 8, k=length % 30))
+        found = model.encode(Texts.of(pa.array([text])), add_start=False, add_end=False)
+        ids, starts, ends = (column[0].as_py() for column in found)
+        spans = library.encode_as_offset_mapping(text.encode())["offsets"]
+        assert (ids, list(zip(starts, ends))) == (library.encode(text), list(map(tuple, spans)))
+
+
+def test_a_long_text_needs_little_more_memory_than_its_result(monkeypatch, model_path):
+    monkeypatch.setattr(sentence_pieces, "CHUNK_BYTES", 1 << 15)
+    model = sentence_pieces._PieceModel.read(model_path)
+    model.encode(Texts.of(pa.array(["warm"])), add_start=False, add_end=True)
+    text = Texts.of(pa.array(["the quick fox meets a lazy dog " * 100_000]))
+    tracemalloc.start()
+    try:
+        columns = model.encode(text, add_start=False, add_end=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sum(column.nbytes for column in columns)
+
+
 def test_odd_rows_and_clashing_columns(spark, model_path):
     long = prose(1, 300_000) + "東" * 50_000
     rows = [(1, None), (2, ""), (None, "é a"), (None, "é a"), (3, long)]
