@@ -1,17 +1,66 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from playmart.llm import language_id
 from playmart.llm.language_id import fit_languages, identify_languages, mixture_shares
 from tests.llm.corpus import SYLLABLES, frame, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
+EXAMPLES = [(n, prose(n, 80, lang), lang) for n in range(20) for lang in SYLLABLES]
+
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(n, prose(n, 80, lang), lang) for n in range(20) for lang in SYLLABLES]
-    return fit_languages(frame(spark, [*rows, (None, None, "ka"), (1, "zzz", None)]))
+    return fit_languages(frame(spark, [*EXAMPLES, (None, None, "ka"), (1, "zzz", None)]))
+
+
+def brute_force(text: str, penalty: float) -> dict[str, float]:
+    """The best of all sets of languages with its shares, from unhashed n-grams of `EXAMPLES`."""
+
+    def grams(word: str) -> list[bytes]:
+        padded = f"   {word} ".encode()
+        return [padded[end - n : end] for end in range(4, len(padded) + 1) for n in (2, 3, 4)]
+
+    counts = {language: Counter() for language in SYLLABLES}
+    for _, example, language in EXAMPLES:
+        counts[language].update(gram for word in example.split() for gram in grams(word))
+    totals = np.array([own.total() for own in counts.values()])
+
+    def likelihoods(word: str) -> np.ndarray:
+        seen = np.array([[own[gram] for own in counts.values()] for gram in grams(word)])
+        pooled = (seen.sum(axis=1, keepdims=True) + 1) / (totals.sum() + 2**language_id.BUCKET_BITS)
+        smoothed = (1 - language_id.SMOOTHING) * seen / totals + language_id.SMOOTHING * pooled
+        joint = smoothed.prod(axis=0) ** (1 / 3)
+        return joint / joint.max() + language_id.LEAST_WORD_LIKELIHOOD
+
+    by_language = dict(zip(counts, np.array(list(map(likelihoods, text.split()))).T))
+
+    def fitted(languages: tuple[str, ...]) -> tuple[float, dict[str, float]]:
+        words = np.column_stack([by_language[language] for language in languages])
+        shares = np.full(len(languages), 1 / len(languages))
+        for _ in range(200):
+            shares = (words * shares / (words @ shares)[:, None]).mean(axis=0)
+        cost = len(languages) * (penalty + np.log(len(words)) / 2)
+        return np.log(words @ shares).sum() - cost, dict(zip(languages, shares))
+
+    sets = [some for size in range(len(counts)) for some in combinations(counts, size + 1)]
+    return max(map(fitted, sets), key=lambda result: result[0])[1]
+
+
+def test_languages_and_shares_equal_a_search_of_all_language_sets(spark, profiles):
+    draw = random.Random(6)
+    texts = [
+        " ".join(prose(200 + n, draw.choice([1, 5, 40, 150]), lang) for lang in SYLLABLES)
+        for n in range(20)
+    ]
+    found = identify_languages(numbered(spark, texts), profiles, penalty=8.0).collect()
+    assert {len(row.languages) for row in found} == {1, 2, 3}
+    for row in found:
+        assert row.languages == pytest.approx(brute_force(row.text, 8.0), abs=0.01)
 
 
 def test_proportions_and_language_sets_are_recovered(spark, profiles):
