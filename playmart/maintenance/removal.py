@@ -1,7 +1,7 @@
 """Taking rows back out of a warehouse: those of some listeners, or those of a wrong delivery.
 
-Each job changes all its tables in one rewrite, so it happens completely or not at all, and the
-files that held the rows are deleted. After a stop, run it again.
+Each job changes all tables that grow by loads in one rewrite, so that happens completely or not at
+all, and the files that held the rows are deleted. After a stop, run it again.
 """
 
 from functools import partial
@@ -9,13 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.maintenance import incremental
+from playmart.functions import clock
+from playmart.maintenance import dimensions, facts, incremental
 from playmart.maintenance.restatement import restate
 from playmart.maintenance.rewrites import applying, without_matches
 from playmart.operators.joins import COPIES, skew_join
-from playmart.plans import deliveries, lineage, star
+from playmart.plans import deliveries, lineage, star, suppression
 from playmart.scratch import Scratch
 from playmart.session import run_together
+from playmart.streaming import stretches, totals, upgrades
 from playmart.tables import (
     DELIVERIES,
     FEED_FOLDERS,
@@ -27,23 +29,46 @@ from playmart.tables import (
     STAGING_EVENTS,
     TIMES,
     USERS,
+    Table,
 )
 from playmart.warehouse import Rewrite, Warehouse
 
-# How a log line names its listener, whether or not the rest of the line can be read.
-USER_IN_LINE = r'"userId":[ "]*(-?[0-9]+)'
+# Every table whose rows name a listener, in one of these columns.
+LISTENER_COLUMNS = ("userid", "user_id")
+LISTENER_TABLES = (
+    STAGING_EVENTS,
+    SONGPLAYS,
+    SONGPLAYS.quarantine(),
+    USERS,
+    dimensions.CURRENT_USERS,
+    dimensions.LEVEL_HISTORY,
+    facts.UNIQUE_PLAYS,
+    facts.WIDE_PLAYS,
+    stretches.FRAGMENTS,
+    stretches.STRETCHES.table,
+    totals.HOURLY_LISTENERS,
+    totals.LATE_PLAYS,
+    upgrades.PLAYS_AND_UPGRADES,
+    upgrades.UPGRADE_CONTEXTS.table,
+)
 
 
 def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
     """Remove all rows of each `userid` in `requests`. Null, repeated and unknown ids do no harm.
 
-    This covers staging and the notes on its deliveries, the star, the refused plays, the rejected
-    log lines that name the listener, and the daily totals. Each erased play takes its rows of the
-    time dimension along. Exports and the streams' results are not touched, and must be rebuilt.
+    This covers the `LISTENER_TABLES`, the notes on deliveries, the rejected log lines that name the
+    listener, and the daily totals. Each erased play takes its rows of the time dimension along.
+    Exports and other tables that are stored as a whole are replaced right after the commit. The
+    streams' counts and the listener sketches, which name nobody, stay as they are.
+
+    Later loads of log records leave out what a listener requested up to their `requested_at`, if
+    `requests` has that column, or up to their last erased request if that is later.
     """
-    warehouse.create(STAGING_EVENTS, SONGPLAYS, LOG_REJECTS)
+    warehouse.create(STAGING_EVENTS, SONGPLAYS, SONGPLAYS.quarantine(), USERS, LOG_REJECTS)
+    tables = list(filter(warehouse.exists, LISTENER_TABLES))
+    asked = _asked(requests)
     with Scratch(warehouse.spark) as scratch:
-        ids = scratch.store(requests.select(F.col("userid").cast("long")).dropna().distinct())
+        ids = scratch.store(asked.select("userid").distinct())
         user_ids = ids.toDF("user_id")
         theirs = skew_join(warehouse.read(STAGING_EVENTS), ids, ["userid"], "left_semi")
 
@@ -55,27 +80,48 @@ def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
             return applying(warehouse, scratch, TIMES, lost, missing_ok=True)
 
         def erased_lines() -> Rewrite:
-            named = F.explode(F.regexp_extract_all("raw", F.lit(USER_IN_LINE))).alias("userid")
-            mentions = warehouse.read(LOG_REJECTS).select("raw", named)
-            as_text = ids.select(F.col("userid").cast("string"))
-            lines = skew_join(mentions, as_text, ["userid"], "left_semi").select("raw").distinct()
+            listeners = ids.select(suppression.listener_digest(F.col("userid")))
+            lines = suppression.lines_naming(warehouse.read(LOG_REJECTS), listeners)
             return without_matches(warehouse, LOG_REJECTS, scratch.store(lines))
 
         def erased_notes() -> Rewrite:
             erased = scratch.store(theirs.select(deliveries.request_id()).distinct())
             return without_matches(warehouse, DELIVERIES, erased)
 
-        by_user = {STAGING_EVENTS: ids} | dict.fromkeys(
-            [SONGPLAYS, SONGPLAYS.quarantine(), USERS], user_ids
-        )
-        changes = [partial(without_matches, warehouse, *pair) for pair in by_user.items()]
+        covered = asked.union(theirs.select("userid", "ts"))
+        changes, swaps = [partial(suppression.noting, warehouse, scratch, covered)], []
+        for table in tables:
+            own_ids = ids.toDF(*(name for name in LISTENER_COLUMNS if name in table.columns))
+            if table.grows_by_loads:
+                changes.append(partial(without_matches, warehouse, table, own_ids))
+            else:
+                swaps.append(partial(_replace_without, warehouse, table, own_ids))
         warehouse.rewrite(
             *run_together(warehouse.spark, [*changes, erased_times, erased_lines, erased_notes]),
             *incremental.outdating_totals(warehouse, theirs),
         )
+        run_together(warehouse.spark, swaps)
     incremental.refresh_outdated_totals(warehouse)
 
 
+def _asked(requests: DataFrame) -> DataFrame:
+    """The `userid` and `ts` of the requests for erasure. A time without a zone is in UTC."""
+    kind = dict(requests.dtypes).get("requested_at")
+    time = F.col("requested_at") if kind else F.lit(None)
+    zoneless = clock.epoch_millis(time.cast("timestamp_ntz"))
+    ts = F.unix_millis(time) if kind == "timestamp" else zoneless
+    return requests.select(F.col("userid").cast("long"), ts.alias("ts")).dropna(subset=["userid"])
+
+
+def _replace_without(warehouse: Warehouse, table: Table, ids: DataFrame) -> None:
+    """Erase from a table that is stored as a whole. If it names none of the `ids`, it stays."""
+    warehouse.drop_leftovers(table)
+    rows = warehouse.read(table)
+    if not skew_join(rows, ids, ids.columns, "left_semi").isEmpty():
+        others = skew_join(rows, ids, ids.columns, "left_anti")
+        warehouse.replace(table, others.select(*table.columns))
+
+
 def retract_log_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Leave the warehouse as if no `file_path` in `files` had been loaded. Unknown ones do no harm.
 

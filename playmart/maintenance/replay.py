@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.maintenance.restatement import restate
 from playmart.maintenance.rewrites import applying
 from playmart.operators.joins import COPIES, skew_join
-from playmart.plans import deliveries
+from playmart.plans import deliveries, suppression
 from playmart.plans.staging import log_format
 from playmart.scratch import Scratch
 from playmart.session import run_together
@@ -57,6 +57,7 @@ def replay_rejects(warehouse: Warehouse, json_paths: Sequence[str]) -> None:
             records = json_records.without_offences(checked, table)
             if table.follows_log:
                 records = _without_later_columns(warehouse, records)
+                records = suppression.admitted_requests(warehouse, records)
             if warehouse.as_stored(table).has_origin:
                 warehouse.create(files)
                 landings = warehouse.read(files).groupBy("file_path")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.plans import deliveries
+from playmart.plans import deliveries, suppression
 from playmart.scratch import materialize
 from playmart.sources import records as json_records
 from playmart.tables import (
@@ -50,15 +50,16 @@ def stage_log(
 
     With `strict`, one bad record fails the whole load. With `keep_origin`, a new staging table also
     shows each row's file and line. The table is returned. Its rows commit last, so a load that
-    staging holds is complete.
+    staging holds is complete. Records that an erasure covers are left out: see `suppression`.
     """
     table = warehouse.as_stored(STAGING_EVENTS.with_origin() if keep_origin else STAGING_EVENTS)
     if load_id in warehouse.loads(table):
         return table
     checked = json_records.check_records(records, *log_format(warehouse, json_paths))
     with json_records.parsed_once(checked) as parsed:
-        good = json_records.good(parsed)
-        first = _paperwork(parsed, LOADED_FILES, LOG_REJECTS, strict)
+        admitted = suppression.admitted_records(warehouse, parsed)
+        good = json_records.good(admitted)
+        first = _files(parsed, LOADED_FILES) | _refusals(admitted, LOG_REJECTS, strict)
         if not table.has_origin:
             first[DELIVERIES] = deliveries.notes(good, table, F.lit(load_id))
         warehouse.append_last(table, good.select(*table.columns), load_id, first)
@@ -87,15 +88,17 @@ def stage_unseen(
     warehouse.create(table, LOG_REJECTS)
     warehouse.mark(DEDUPLICATED_LOADS, load_id)
     with json_records.parsed_once(checked) as parsed:
-        good = json_records.good(parsed)
-        first = _paperwork(parsed, LOADED_FILES, LOG_REJECTS)
+        admitted = suppression.admitted_records(warehouse, parsed)
+        good = json_records.good(admitted)
+        first = _files(parsed, LOADED_FILES) | _refusals(admitted, LOG_REJECTS)
         known, place = warehouse.read(LOG_REJECTS, staged), ["file_path", "line_no", "raw"]
         new_rejects = first[LOG_REJECTS].join(known, place, "left_anti")
         first[LOG_REJECTS] = new_rejects.select(*LOG_REJECTS.columns)
         first[DELIVERIES] = deliveries.notes(good, table, F.lit(load_id))
         if receipts:
             id_if_good = F.when(F.col("verdict") == json_records.GOOD, deliveries.request_id())
-            first[RECEIPTS] = parsed.withColumn("request_id", id_if_good).select(*RECEIPTS.columns)
+            lines = admitted.withColumn("request_id", id_if_good)
+            first[RECEIPTS] = lines.select(*RECEIPTS.columns)
         unseen = deliveries.unseen_requests(good, warehouse.read(table), table)
         warehouse.append_last(table, unseen, load_id, first)
 
@@ -115,7 +118,7 @@ def stage_catalog(
         return table
     with json_records.parsed_once(json_records.check_catalog(records, declared)) as parsed:
         good = json_records.good(parsed).select(*table.columns)
-        first = _paperwork(parsed, LOADED_CATALOG_FILES, CATALOG_REJECTS, strict)
+        first = _files(parsed, LOADED_CATALOG_FILES) | _refusals(parsed, CATALOG_REJECTS, strict)
         warehouse.append_last(table, good, load_id, first)
     return table
 
@@ -144,7 +147,8 @@ def stage_clean_log_files(
         failed = F.col("bad_records") > 0
         failed_files = files.where(failed).select("file_path")
         clean = skew_join(json_records.good(checked), failed_files, ["file_path"], "left_anti")
-        warehouse.append(table, clean.select(*table.columns), load_id)
+        clean = suppression.admitted_requests(warehouse, clean.select(*table.columns))
+        warehouse.append(table, clean, load_id)
     staged = warehouse.read(table, [load_id]).groupBy("file_path").count()
     return files.join(staged, "file_path", "left").select(
         *files.columns,
@@ -163,15 +167,17 @@ def rejected_records(warehouse: Warehouse) -> DataFrame:
     return log.union(catalog)
 
 
-def _paperwork(
-    parsed: DataFrame, files: Table, quarantine: Table, strict: bool = False
-) -> dict[Table, DataFrame]:
-    """The files that a load read and the records that it refuses, by the table that takes them."""
-    paperwork = {files: parsed.select(*files.columns).distinct()}
+def _files(parsed: DataFrame, files: Table) -> dict[Table, DataFrame]:
+    """The files that a load read, under the table that takes them."""
+    return {files: parsed.select(*files.columns).distinct()}
+
+
+def _refusals(parsed: DataFrame, quarantine: Table, strict: bool = False) -> dict[Table, DataFrame]:
+    """The records that a load sets aside, under their quarantine. A `strict` one raises instead."""
     rejects = json_records.rejects(parsed)
     if not strict:
-        paperwork[quarantine] = rejects
-    elif bad := rejects.orderBy("file_path", "line_no").first():
+        return {quarantine: rejects}
+    if bad := rejects.orderBy("file_path", "line_no").first():
         where = f" in {bad.column_name}" if bad.column_name else ""
         raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{where}")
-    return paperwork
+    return {}

@@ -213,6 +213,10 @@ RECEIPTS = Table(
     },
 )
 
+# A digest of each erased listener's id, and the time up to which their requests stay out. It
+# outlives a reset, so that loading the raw log again does not bring them back.
+ERASED_LISTENERS = Table("erased_listeners", {"listener": "BINARY", "through_ts": "BIGINT"})
+
 # What the jobs remember about the seven tables. A reset forgets it along with their rows.
 _FILE_COLUMNS = {"file_path": TEXT, "landed_at": TIME}
 LOADED_FILES = Table("loaded_files", _FILE_COLUMNS)

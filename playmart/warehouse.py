@@ -182,6 +182,11 @@ class Warehouse:
             if table.name in _CORE_NAMES:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._public(table)}")
 
+    def drop_leftovers(self, table: Table) -> None:
+        """Drop the copies of a table's rows that a stopped swap or rewrite has left behind."""
+        if self.exists(table):
+            self._drop_versions(*_leftovers(table))
+
     def loads(self, table: Table) -> list[str]:
         """The ids of the loads that the table has received, in order."""
         return self._partitions(table) if self.exists(table) else []
