@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.maintenance import backfill, columns, compaction, incremental, removal
+from playmart.maintenance import backfill, columns, compaction, incremental, removal, verification
 from playmart.maintenance.replay import replay_rejects
-from playmart.plans import deliveries, etl
+from playmart.plans import deliveries, etl, tracing
 from playmart.registry import QUERIES
 from playmart.session import get_session
 from playmart.sources.files import read_path_file
@@ -94,8 +94,20 @@ def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return deliveries.file_provenance(_warehouse(spark, options)).orderBy("file_path")
 
 
+def trace(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the builds that made some plays, and the log files that brought them."""
+    ids = spark.range(1).select(F.explode(F.lit(options.songplay_id)).alias("songplay_id"))
+    origins = tracing.play_origins(_warehouse(spark, options), ids)
+    return origins.orderBy(*origins.columns)
+
+
+def verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the rows that each star table lacks or should not have, going by staging."""
+    return verification.verify_star(_warehouse(spark, options), options.repair)
+
+
 def erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Remove listeners from staging, the star and the quarantines."""
+    """Remove listeners from every table that names them, and keep their old requests out."""
     warehouse = _warehouse(spark, options)
     removal.erase_listeners(warehouse, spark.read.parquet(options.requests))
     return warehouse.row_counts(CORE_TABLES)
@@ -181,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     widening.add_argument("json_path", help="such as $['bitRate']")
     add(replay, stored, paths)
     add(files, stored)
+    add(trace, stored).add_argument("songplay_id", nargs="+")
+    add(verify, stored).add_argument("--repair", action="store_true", help="put them right")
     add(erase, stored).add_argument("requests", help="Parquet table with a userid column")
     add(retract, stored).add_argument("file_path", nargs="+", help="as `files` shows it")
     add(compact, stored).add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)

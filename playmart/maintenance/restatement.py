@@ -25,6 +25,7 @@ from playmart.tables import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAR_TABLES,
     TIMES,
     Table,
 )
@@ -45,8 +46,7 @@ def restate(
     totals, if they are kept, are refreshed afterwards. A fact with loads of unknown descent is
     refused, since changed requests might lie in them.
     """
-    if untraced := lineage.untraced_loads(warehouse):
-        raise ValueError(f"Load {untraced[0]} of the fact was not built from staging")
+    _require_lineage(warehouse)
     warehouse.create(STAGING_EVENTS, STAGING_SONGS)
     steps = [
         partial(_staging_and_dimensions, warehouse, scratch, STAGING_EVENTS, requests),
@@ -61,6 +61,38 @@ def restate(
     incremental.refresh_outdated_totals(warehouse)
 
 
+def derived_rows(warehouse: Warehouse, scratch: Scratch) -> dict[Table, DataFrame]:
+    """What each star table and its quarantine hold by lineage, as a change from nothing."""
+    _require_lineage(warehouse)
+    warehouse.create(STAGING_EVENTS, STAGING_SONGS, *STAR_TABLES)
+    catalog = listings(warehouse.read_by_load(STAGING_SONGS)).select(*SONG_FILLS.columns, LOAD_ID)
+    ids, _, _ = _song_ids(warehouse, catalog, catalog.limit(0))
+    requests = warehouse.read_by_load(STAGING_EVENTS).withColumn(COPIES, F.lit(1))
+    fact, is_refused = _fact_rows(warehouse, scratch, requests, ids), F.isnull(SONGPLAYS.key)
+    evidence = {name: F.when(is_refused, F.col(name)) for name in SONGPLAYS.evidence}
+    times = star.times(fact.where(~is_refused), LOAD_ID, COPIES)
+    rows = {
+        SONGPLAYS: fact.withColumns(evidence),
+        TIMES: lineage.in_each_build(warehouse, times, SONGPLAYS, TIMES),
+    }
+    for dimension, (source, _) in star.DIMENSIONS.items():
+        firsts = _first_shown(dimension, warehouse.read_by_load(source))
+        built = lineage.in_each_build(warehouse, firsts, source, dimension)
+        rows[dimension] = built.withColumn(COPIES, F.lit(1))
+    return rows
+
+
+def _require_lineage(warehouse: Warehouse) -> None:
+    if untraced := lineage.untraced_loads(warehouse):
+        raise ValueError(f"Load {untraced[0]} of the fact was not built from staging")
+
+
+def _first_shown(dimension: Table, staged: DataFrame) -> DataFrame:
+    """Each row of a dimension with the first staged load that shows it."""
+    shown = star.versions(dimension, staged, LOAD_ID).groupBy(*dimension.columns)
+    return shown.agg(F.min(LOAD_ID).alias(LOAD_ID))
+
+
 def _staging_and_dimensions(
     warehouse: Warehouse, scratch: Scratch, source: Table, change: DataFrame
 ) -> list[Rewrite]:
@@ -75,8 +107,7 @@ def _staging_and_dimensions(
             same = [rows[name].eqNullSafe(touched[name]) for name in dimension.columns]
             return rows.join(touched, same, "left_semi")
 
-        shown = star.versions(dimension, staged, LOAD_ID).groupBy(*dimension.columns)
-        firsts = affected(shown.agg(F.min(LOAD_ID).alias(LOAD_ID)))
+        firsts = affected(_first_shown(dimension, staged))
         wanted = scratch.store(lineage.in_each_build(warehouse, firsts, source, dimension))
 
         def replacing(table: Table) -> Rewrite:
