@@ -19,8 +19,10 @@ from playmart.maintenance import (
     incremental,
     removal,
     replay,
+    verification,
 )
-from playmart.plans import deliveries, etl, staging, star
+from playmart.operators.joins import skew_join
+from playmart.plans import deliveries, etl, staging, star, tracing
 from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources import records as json_records
@@ -158,6 +160,35 @@ def erase_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return _losses(before, _row_counts(warehouse, tables), "rows_erased")
 
 
+def load_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase listeners, add the delivered log, and count each one's withheld and loaded requests."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    requests, paths = data.table("erasure_requests"), data.json_paths
+    warehouse.append(STAGING_EVENTS, data.events, new_load_id())
+    removal.erase_listeners(warehouse, requests)
+    incremental.stage_new_requests(warehouse, data.log_records, paths)
+
+    ids = materialize(requests.select("userid").dropna().distinct())
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, ids, ["userid"], "left_semi")
+
+    delivered = json_records.good(json_records.check_log(data.log_records, paths))
+    kinds = {
+        "asked": ids,
+        "erased": theirs(data.events),
+        "delivered": theirs(delivered.select(*STAGING_EVENTS.columns)).distinct(),
+        "loaded": theirs(warehouse.read(STAGING_EVENTS)),
+    }
+    marked = [rows.select("userid", F.lit(kind).alias("kind")) for kind, rows in kinds.items()]
+    by_listener = reduce(DataFrame.union, marked).groupBy("userid")
+    return by_listener.agg(
+        F.expr("count_if(kind = 'erased') AS rows_erased"),
+        F.expr("count_if(kind = 'delivered') - count_if(kind = 'loaded') AS requests_withheld"),
+        F.expr("count_if(kind = 'loaded') AS rows_loaded"),
+    )
+
+
 def retract_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log, take back every file with a bad record, and count what each table loses."""
     data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
@@ -198,6 +229,27 @@ def log_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_provenance(warehouse)
 
 
+def trace_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered log to the fact, and follow each play back to its build and its files."""
+    data = Dataset(spark, data_dir)
+    warehouse = _warehouse_with(data, SONGPLAYS)
+    incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
+    incremental.extend_fact(warehouse)
+    build = F.array_position(F.lit(warehouse.loads(SONGPLAYS)), F.col("built_in")).alias("build_no")
+    return tracing.play_origins(warehouse).select("songplay_id", build, "file_path", "records")
+
+
+def verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add both deliveries to the star and backfill it, then check every table against staging."""
+    data = Dataset(spark, data_dir)
+    warehouse = _warehouse_with(data, *STAR_TABLES)
+    incremental.stage_new_songs(warehouse, data.catalog_records)
+    incremental.stage_new_requests(warehouse, data.log_records, data.json_paths)
+    incremental.extend_star(warehouse)
+    backfill.backfill_song_ids(warehouse)
+    return verification.verify_star(warehouse)
+
+
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds, replay the records that can be repaired, and count each table's changes."""
     data, warehouse, load_id = Dataset(spark, data_dir), Warehouse.scratch(spark), new_load_id()
