@@ -1,5 +1,8 @@
 """Learning from hand-checked labels whether a misspelt logged song is a given catalog song."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from playmart.scratch import materialize
 # Durations further apart than this are all equally unlike.
 FAR_APART_SECONDS = 12
 
-_QUESTION = ["song", "artist", "length", "song_id"]
+_LOGGED = ["song", "artist", "length"]
+_LISTED = ["title", "artist_name", "duration"]
+_QUESTION = [*_LOGGED, "song_id"]
 _BRACKETED = r" ?[(\[][^)\]]*[)\]]"
 
 
@@ -35,16 +40,14 @@ def score_later_labels(labels: DataFrame, catalog: DataFrame, cutoff: str) -> Da
 
 
 def match_features(labels: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per label, with how well it agrees with the most similar version of its song.
-
-    Both sides are folded and made distinct first, so each question meets each version once.
-    """
+    """One row per label, with how well it agrees with the best of its `likely_versions`."""
     asked = with_folded(labels, {"song": "song", "artist": "artist"})
     asked = materialize(asked.withColumn("question", fingerprint(_QUESTION)))
-    versions = catalog.select("song_id", "title", "artist_name", "duration")
-    versions = with_folded(versions, {"title": "title", "artist_name": "artist_name"}).distinct()
     questions = asked.select("question", *_QUESTION).distinct()
-    pairs = skew_join(questions, versions, ["song_id"], "left")
+    listed = catalog.select("song_id", *_LISTED)
+    listed = skew_join(listed, asked.select("song_id").distinct(), ["song_id"], "left_semi")
+    listed = with_folded(listed, {"title": "title", "artist_name": "artist_name"})
+    pairs = likely_versions(questions, listed)
 
     song, title = F.col("song"), F.col("title")
     bare_song, bare_title = (F.regexp_replace(text, _BRACKETED, "") for text in (song, title))
@@ -72,6 +75,33 @@ def match_features(labels: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def likely_versions(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each question beside at most eight versions of its song, or beside nulls if it has none.
+
+    For each choice among title, artist and length, including none of them, that is the version
+    listed most often among those that agree with the question in the chosen fields. A song's
+    questions are thus never paired with all its versions, however many it has of both.
+    """
+    versions = catalog.groupBy("song_id", *_LISTED).count().select("*", _patterns(_LISTED))
+    commonest = versions.groupBy("song_id", "pattern").agg(
+        F.max(F.struct("count", *_LISTED)).alias("version")
+    )
+    asking = questions.select("*", _patterns(_LOGGED))
+    met = skew_join(asking, materialize(commonest), ["song_id", "pattern"], "left")
+    met = met.where(F.isnotnull("version") | (F.col("pattern.choice") == 0))
+    return met.select(*questions.columns, *(f"version.{name}" for name in _LISTED)).distinct()
+
+
+def _patterns(fields: Sequence[str]) -> Column:
+    """A row for each choice among the fields, with their values and null for the others."""
+    patterns = []
+    for number, choice in enumerate(product([False, True], repeat=len(fields))):
+        song, artist, length = (F.when(F.lit(on), F.col(name)) for on, name in zip(choice, fields))
+        values = [song.alias("song"), artist.alias("artist"), length.cast("double").alias("length")]
+        patterns.append(F.struct(F.lit(number).alias("choice"), *values))
+    return F.explode(F.array(*patterns)).alias("pattern")
+
+
 def _likeness(one: Column, another: Column) -> Column:
     """1 for equal texts, falling to 0 as edits take up the longer one; 0 if either is null."""
     edits = F.levenshtein(one, another) / F.greatest(F.length(one), F.length(another), F.lit(1))

@@ -295,3 +295,21 @@ def test_scoring_works_in_a_session_that_has_observed_something(spark):
     rows.observe(Observation(), F.count("*")).collect()
     scored = with_probability(rows, rows, ["id"], "is_high")
     assert scored.where("is_high <> (score >= 0.5)").count() == 0
+
+
+def test_a_song_with_many_versions_is_not_paired_with_all_its_questions(spark, no_broadcast):
+    numbers = spark.range(2000)
+    catalog = numbers.selectExpr(
+        "'S1' song_id", "concat('take ', id) title", "'ann' artist_name", "id % 50 duration"
+    )
+    questions = numbers.selectExpr(
+        "if(id = 0, NULL, if(id = 1, 'S2', 'S1')) song_id",
+        "concat('take ', id) song",
+        "if(id % 2 = 0, 'ann', NULL) artist",
+        "id % 7 length",
+    )
+    met = matcher.likely_versions(questions, catalog).groupBy("song", "song_id")
+    met = met.agg(F.count("*").alias("versions"), F.expr("count_if(title = song) AS exact"))
+    assert met.where("song_id = 'S1' AND versions <= 8 AND exact = 1").count() == 1998
+    unlisted = met.where("song_id IS DISTINCT FROM 'S1'").select("versions", "exact")
+    assert [tuple(row) for row in unlisted.collect()] == [(1, 0)] * 2
