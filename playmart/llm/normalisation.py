@@ -6,7 +6,7 @@ All texts of a chunk go through each step together.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,9 @@ from playmart.llm.arrays import SPACE, Texts, ranks
 # What stands for a space in pieces: U+2581.
 SPACE_MARK = "▁"
 _MARK_BYTES = np.frombuffer(SPACE_MARK.encode(), np.uint8)
-_LONE_SPACE = re.compile(rb"(?<! )(?<!%b) (?! |%b)(?=.)" % ((SPACE_MARK.encode(),) * 2))
+_LONE_SPACE = rb"(?<! )(?<!%b) (?! |%b)(?=.)" % ((SPACE_MARK.encode(),) * 2)
+_SOLID = rb"(?!%b)[^ \x80-\xbf][\x80-\xbf]*" % SPACE_MARK.encode()
+_SEAM = re.compile(rb"%b|(?P<left>%b)(?=(?P<right>%b))" % (_LONE_SPACE, _SOLID, _SOLID))
 
 
 @dataclass(frozen=True)
@@ -93,18 +95,24 @@ class Normaliser:
             return _without_trailing_marks(aligned, ends)
         return aligned, ends
 
-    def seams(self, text: Texts, distance: int) -> Iterator[int]:
-        """Spaces of one text, at least `distance` apart, on whose sides no rule looks across.
+    def seams(self, text: Texts, distance: int, may_part: Callable[[bytes], bool]) -> Iterator[int]:
+        """Places in one text, at least `distance` apart, that no rule looks across.
 
-        Such a space stands alone between two characters that the map leaves as they are.
+        Each follows a character and leads to another, which are no spaces and which the map leaves
+        as they are. Either one space stands between them, or the two `may_part`.
         """
+
+        def next_seam(first: int) -> re.Match | None:
+            found = _SEAM.finditer(text.data, first)
+            return next((s for s in found if not s["left"] or may_part(b"".join(s.groups()))), None)
+
         checked = reach = 0
-        while not self.symbols and (space := _LONE_SPACE.search(text.data, checked + distance)):
-            starts = np.arange(checked, space.end() + 1)
+        while not self.symbols and (seam := next_seam(checked + distance)):
+            starts = np.arange(checked, seam.end() + 1)
             matched = self.characters.longest_prefixes(text, starts)[0]
-            checked, reach = space.end() + 1, (starts + matched)[matched > 0].max(initial=reach)
-            if reach < space.start():
-                yield space.start()
+            checked, reach = seam.end() + 1, (starts + matched)[matched > 0].max(initial=reach)
+            if reach < (place := seam.end() if seam["left"] else seam.start()):
+                yield place
 
     def _replaced(self, source: Texts) -> tuple[Aligned, np.ndarray]:
         """Each unit's replacement, and which source bytes lie in units that become one space."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playmart.llm.arrays import Texts, lists, offsets
+from playmart.llm.arrays import SPACE, Texts, lists, offsets
 from playmart.llm.frames import with_computed
 from playmart.llm.normalisation import SPACE_MARK, CharacterMap, Normaliser, in_space_marks
 
@@ -30,7 +30,7 @@ MAX_MODEL_BYTES = 64 << 20
 # Field numbers and values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX = 3, 2, 24
+_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 2, 24, 35
 _CHARACTER_MAP, _ADDS_PREFIX, _REMOVES_EXTRA_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 # Appended to a model, this normaliser overrides its own: no map, no prefix, no spaces removed.
 _NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -45,9 +45,10 @@ def encode(
     character turns into, the last spans it and the others are empty, as are the start and end ids.
 
     The new columns replace any of their names. A null text is empty. Each row is encoded by itself,
-    whole, and without a shuffle. A very long one is worked through in parts that end at spaces.
-    Where there are none, or the model's pieces can span them, it needs about 50 times its size in
-    memory. No rows give none. The model is read on the driver.
+    whole, and without a shuffle. A very long one is worked through in parts that end at spaces, or
+    between two characters that no piece joins. Where there is neither, or the model's pieces can
+    span spaces, it needs about 50 times its size in memory. No rows give none. The model is read on
+    the driver.
     """
     model = _PieceModel.read(model_path)
 
@@ -99,6 +100,7 @@ class _PieceModel:
         texts = [piece[_PIECE_TEXT].decode() for piece in pieces]
         joins_words = any(map(re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search, texts))
         self.by_word = trainer.get(_MODEL_TYPE) == _BPE and SPACE_MARK in texts and not joins_words
+        self.spells_unknowns = bool(trainer.get(_BYTE_FALLBACK))
 
     @classmethod
     def read(cls, path: str) -> "_PieceModel":
@@ -121,6 +123,16 @@ class _PieceModel:
         spelt = [len(piece.encode()) for piece in self.cutter.id_to_piece(ids)]
         return np.where(self.cutter.is_byte(ids), 1, spelt).astype(np.int32)
 
+    @cached_property
+    def joined_pairs(self) -> set[bytes]:
+        """Every two characters that follow each other in some piece."""
+        pieces = self.cutter.id_to_piece(list(range(len(self.cutter))))
+        return {"".join(pair).encode() for piece in pieces for pair in zip(piece, piece[1:])}
+
+    def may_part(self, pair: bytes) -> bool:
+        """Whether no id can span two characters. Without byte fallback, unknown ones share one."""
+        return self.spells_unknowns and pair not in self.joined_pairs
+
     def encode(self, source: Texts, add_start: bool, add_end: bool) -> list[pa.ListArray]:
         """Each text's ids, starts and ends."""
         columns, sizes = self._spans_by_parts(source)
@@ -136,17 +148,19 @@ class _PieceModel:
         return [lists(column, sizes) for column in columns]
 
     def _spans_by_parts(self, source: Texts) -> tuple[list[np.ndarray], np.ndarray]:
-        """`_spans`, with a long text taken apart at some spaces. A prefix stands in for each."""
-        is_divisible = self.by_word and len(source) == 1
-        seams = list(self.normaliser.seams(source, CHUNK_BYTES)) if is_divisible else []
+        """`_spans`, with a long text taken apart at seams. A prefix stands in for their spaces."""
+        seams = []
+        if self.by_word and len(source) == 1:
+            seams = list(self.normaliser.seams(source, CHUNK_BYTES, self.may_part))
         if not seams:
             return self._spans(source, self.normaliser)
         parts = [self._spans(source.within(0, seams[0]), self.normaliser)[0]]
-        prefixing = replace(self.normaliser, adds_prefix=True)
         for seam, end in zip(seams, [*seams[1:], len(source.data)]):
-            (ids, starts, ends), _ = self._spans(source.within(seam + 1, end), prefixing)
-            starts[0] = -1
-            parts.append([ids, starts + (seam + 1), ends + (seam + 1)])
+            first = seam + int(source.data[seam] == SPACE)
+            normaliser = replace(self.normaliser, adds_prefix=first > seam)
+            (ids, starts, ends), _ = self._spans(source.within(first, end), normaliser)
+            starts[0] = seam - first
+            parts.append([ids, starts + first, ends + first])
         columns = [np.concatenate(column) for column in zip(*parts)]
         return columns, np.array([len(columns[0])])
 

@@ -97,11 +97,12 @@ def test_taking_a_text_apart_changes_no_id_or_span(monkeypatch, model_path, vari
         assert (ids, list(zip(starts, ends))) == (library.encode(text), list(map(tuple, spans)))
 
 
-def test_a_long_text_needs_little_more_memory_than_its_result(monkeypatch, model_path):
+@pytest.mark.parametrize("phrase", ["the quick fox meets a lazy dog ", "東京で猫が犬に会った。"])
+def test_a_long_text_needs_little_more_memory_than_its_result(monkeypatch, model_path, phrase):
     monkeypatch.setattr(sentence_pieces, "CHUNK_BYTES", 1 << 15)
     model = sentence_pieces._PieceModel.read(model_path)
     model.encode(Texts.of(pa.array(["warm"])), add_start=False, add_end=True)
-    text = Texts.of(pa.array(["the quick fox meets a lazy dog " * 100_000]))
+    text = Texts.of(pa.array([phrase * 100_000]))
     tracemalloc.start()
     try:
         columns = model.encode(text, add_start=False, add_end=True)
@@ -111,6 +112,18 @@ def test_a_long_text_needs_little_more_memory_than_its_result(monkeypatch, model
     assert peak < 3 * sum(column.nbytes for column in columns)
 
 
+def test_a_text_without_spaces_is_parted_only_where_no_piece_joins(monkeypatch, model_path):
+    monkeypatch.setattr(sentence_pieces, "CHUNK_BYTES", 50)
+    model = sentence_pieces._PieceModel.read(model_path)
+    text = "".join(random.Random(3).choices(["the", "ing", "東京", "猫", "。", "12", "🜁"], k=5000))
+    source = Texts.of(pa.array([text]))
+    seams = list(model.normaliser.seams(source, 50, model.may_part))
+    assert len(seams) > len(source.data) / 100
+    assert not model.may_part(b"th") and model.may_part("京猫".encode())
+    ids, _, _ = model.encode(source, add_start=False, add_end=False)
+    assert ids[0].as_py() == model.decoder.encode(text)
+
+
 def test_odd_rows_and_clashing_columns(spark, model_path):
     long = prose(1, 300_000) + "東" * 50_000
     rows = [(1, None), (2, ""), (None, "é a"), (None, "é a"), (3, long)]
