@@ -25,7 +25,7 @@ def faults(warehouse: Warehouse, repair: bool = False) -> dict[str, tuple[int, i
     return {name: tuple(wrong) for name, _, *wrong in report if any(wrong)}
 
 
-def test_honest_histories_pass_on_their_checksums_alone(spark, monkeypatch):
+def test_honest_histories_pass_without_any_row_being_compared(spark, monkeypatch):
     suspected, find = [], verification.unbalanced_buckets
 
     def recording(rows) -> list[int]:
