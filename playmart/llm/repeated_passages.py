@@ -2,6 +2,9 @@
 
 Documents enter a `SuffixIndex` in batches. The places that it reports as long matches are then
 compared byte for byte, to settle which windows repeat an earlier one.
+
+Repeated text compresses so well that the size of a stored step says little about its size in
+memory. Steps that grow with the text are therefore joined by sorting, and never broadcast.
 """
 
 import math
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import Texts, owners, ranks
 from playmart.llm.frames import Steps, attach, broadcast_if_few, keep, one_per_id, with_fields
 from playmart.llm.suffix_index import SEGMENT_BYTES, SuffixIndex, segments
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import hot_keys, skew_join
 
 GROUP_BYTES = 1 << 24
 SPAN_SCHEMA = "doc_id long, start int, end int"
@@ -50,7 +53,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, batches: int = 4) ->
         pieces = steps.store(_pieces(matches, documents, length))
         spans = repeated_spans(pieces, length, steps).groupBy("doc_id")
         spans = keep(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    marked = attach(documents, spans, {"doc_id": F.col("doc_id")})
+    marked = attach(documents, spans.hint("merge"), {"doc_id": F.col("doc_id")})
     cut = F.arrow_udf(_cut, "spans array<struct<start: int, end: int>>, kept binary")
     return with_fields(marked, cut(F.col("text").cast("binary"), F.sort_array("spans")))
 
@@ -69,7 +72,7 @@ def _by_segment(matches: DataFrame) -> DataFrame:
 
 def _pieces(matches: DataFrame, documents: DataFrame, length: int) -> DataFrame:
     """The `bytes` that each matched run of windows covers."""
-    runs = segments(documents, length).join(matches, ["doc_id", "base"])
+    runs = segments(documents, length).join(matches.hint("merge"), ["doc_id", "base"])
     runs = runs.select("doc_id", "base", "bytes", F.inline("runs"))
     first = F.col("start") - F.col("base") + 1
     covered = F.substring("bytes", first, F.col("windows") + length - 1)
@@ -110,7 +113,8 @@ def _split_copies(pieces: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame
     """The first piece with any given bytes, and the spans of all the others."""
     place = F.struct("doc_id", "start")
     firsts = steps.store(pieces.groupBy("bytes").agg(F.min(place).alias("first")))
-    later = skew_join(pieces, firsts, ["bytes"]).where(place != F.col("first"))
+    paired = skew_join(pieces, firsts.hint("merge"), ["bytes"], hot=hot_keys(pieces, ["bytes"]))
+    later = paired.where(place != F.col("first"))
     spans = later.select("doc_id", "start", (F.col("start") + F.length("bytes")).alias("end"))
     return firsts.select("first.*", "bytes"), steps.store(spans)
 
