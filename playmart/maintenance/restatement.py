@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.maintenance import incremental
 from playmart.maintenance.backfill import IDS, chosen_fills, song_fills
 from playmart.maintenance.rewrites import applying, rows_after
-from playmart.operators.joins import COPIES, lookup_join, skew_join
+from playmart.operators.joins import COPIES, lookup_join, popular_join, skew_join
 from playmart.plans import lineage, star
 from playmart.plays import LOGGED_SONG, listings, play_requests
 from playmart.scratch import Scratch
@@ -189,7 +189,7 @@ def _fact_rows(
     played = lineage.in_each_build(warehouse, play_requests(requests), STAGING_EVENTS, SONGPLAYS)
     holds = (build >= F.col("_listed_in")) | (build < F.col("_first_listed"))
     found = scratch.store(played.select(*lookup).distinct().join(ids, LOGGED_SONG).where(holds))
-    rows = star.with_fact_columns(skew_join(played, found, lookup, "left"))
+    rows = star.with_fact_columns(popular_join(played, found, lookup, "left"))
     # A backfill leaves the quarantine alone.
     has_ids = F.isnotnull("_listed_in") | F.isnotnull(SONGPLAYS.key)
     rows = rows.withColumns({name: F.when(has_ids, F.col(name)) for name in IDS})

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.bloom import may_be_among
-from playmart.scratch import stored
+from playmart.scratch import Scratch, materialize, stored
 
 COPIES = "_copies"
 SAMPLE_FRACTION = 0.02
 COPIES_PER_CHUNK = 100_000
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+# A generous size for a narrow row in Parquet, by which Spark too judges a table for broadcast.
+STORED_ROW_BYTES = 64
+# Keys that save more shuffled rows than this for each broadcast one are not ranked any further.
+MAX_SAVING = 1000
 
-_SALT = "_salt"
+_SALT, _KEY = "_salt", "_key"
 
 
 def skew_join(
@@ -51,6 +55,51 @@ def skew_join(
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def popular_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`skew_join` in which the rows of the most frequent keys are not shuffled at all.
+
+    If `right` is too large to broadcast, the part of it that `left` asks for most often still is,
+    as far as the session's threshold allows. Only the long tail goes through a shuffle. Both sides
+    are read three times, so they should be little more than scans.
+    """
+    room = _broadcast_bytes(left) // STORED_ROW_BYTES
+    if room <= 0 or how not in SALTABLE_JOINS or fits_broadcast(right) or _differ(left, right, on):
+        return skew_join(left, right, on, how)
+    key = F.xxhash64(*on)
+    with Scratch(left.sparkSession) as scratch:
+        keys = left.select(key.alias(_KEY), F.lit(True).alias("is_asked"))
+        by_key = keys.union(right.select(key, F.lit(False))).groupBy(_KEY)
+        counts = by_key.agg(
+            F.expr("count_if(is_asked) AS asked"),
+            F.expr("greatest(count_if(NOT is_asked), 1) AS held"),
+        )
+        saving = F.expr(f"least(asked div held, {MAX_SAVING})").alias("saving")
+        counts = scratch.store(counts.where("asked > 0").select("*", saving))
+        levels = counts.groupBy("saving").agg(F.sum("held"), F.sum("asked")).collect()
+        least = MAX_SAVING + 1
+        for level, held, _ in sorted(levels, reverse=True):
+            if level < 2 or (room := room - held) < 0:
+                break
+            least = level
+        is_popular = F.col("saving") >= least
+        shuffled = sum(asked for level, _, asked in levels if level < least)
+        tasks = F.ceil(F.col("asked") * (2 * shuffle_partitions(left) / max(shuffled, 1)))
+        hot = dict(counts.where(~is_popular & (tasks > 1)).select(_KEY, tasks).collect())
+        if least > MAX_SAVING:
+            return skew_join(left, right, on, how, hot=hot)
+        popular = F.broadcast(materialize(counts.where(is_popular).select(_KEY)))
+
+    def part(rows: DataFrame, which: str) -> DataFrame:
+        return rows.join(popular, key == F.col(_KEY), which)
+
+    head = part(left, "left_semi").join(F.broadcast(part(right, "left_semi")), list(on), how)
+    # The hint keeps a tail that Spark takes for small from being broadcast after all.
+    rest = part(right, "left_anti").hint("merge")
+    return head.unionByName(skew_join(part(left, "left_anti"), rest, on, how, hot=hot))
+
+
 def lookup_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -58,11 +107,12 @@ def lookup_join(
 
     If `right` is too large to broadcast and outweighs the keys of `left`, a Bloom filter of those
     keys drops its other rows in the scan, so that they are never shuffled. The filter and the hot
-    keys come from one pass over `left`.
+    keys come from one pass over `left`. If `left` is the larger side and gains columns, this is a
+    `popular_join`.
     """
     keys = left.select(*on)
     if fits_broadcast(right) or _estimated_bytes(keys) > _estimated_bytes(right):
-        return skew_join(left, right, on, how)
+        return (popular_join if how in ("inner", "left") else skew_join)(left, right, on, how)
     with stored(keys) as asked:
         wanted, hot = right.where(may_be_among(asked, on)), hot_keys(asked, on)
     return skew_join(left, wanted, on, how, hot=hot)
@@ -75,7 +125,7 @@ def keys_to_spread(left: DataFrame, right: DataFrame, on: Sequence[str]) -> dict
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate for `rows` is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= _broadcast_bytes(rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -119,5 +169,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _differ(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
+    """Whether the keys have different types, so that equal values may have different hashes."""
+    return left.select(*on).dtypes != right.select(*on).dtypes
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
