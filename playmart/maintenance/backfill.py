@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.ordering import nulls_last
 from playmart.maintenance.rewrites import applying
-from playmart.operators.joins import COPIES, skew_join
+from playmart.operators.joins import COPIES, sieved_join
 from playmart.plans import lineage, star
 from playmart.plays import LOGGED_SONG, listings, play_requests
 from playmart.scratch import Scratch, materialize
@@ -36,11 +36,12 @@ def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
     with Scratch(warehouse.spark) as scratch:
         catalog = warehouse.read_by_load(STAGING_SONGS)
         fills = song_fills(warehouse, catalog, useful, chosen_fills(warehouse))
-        fills = scratch.store(fills.where("_is_new"))
+        first_build = min(warehouse.loads(SONGPLAYS), default="")
+        fills = scratch.store(fills.where("_is_new").where(F.col("_first_listed") > first_build))
         # The fact holds no titles, so staging tells which plays went unmatched: those of a build
         # that came before the first catalog load with their title.
         played = play_requests(warehouse.read_by_load(STAGING_EVENTS, earlier))
-        filled = skew_join(played.where(star.has_fact_key()), fills, LOGGED_SONG)
+        filled = sieved_join(played.where(star.has_fact_key()), fills, LOGGED_SONG)
         filled = lineage.in_each_build(warehouse, filled, STAGING_EVENTS, SONGPLAYS)
         repairs = star.with_fact_columns(filled.where(F.col(LOAD_ID) < F.col("_first_listed")))
         repairs = materialize(repairs.select(*fact.columns, LOAD_ID, *LOGGED_SONG, "_delivery"))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import COPIES, repeated, skew_join
+from playmart.operators.joins import COPIES, fits_broadcast, repeated, sieved_join
 from playmart.scratch import Scratch
 from playmart.tables import LOAD_ID, Table
 from playmart.warehouse import Rewrite, Warehouse
@@ -24,9 +24,9 @@ def without_matches(warehouse: Warehouse, table: Table, unwanted: DataFrame) ->
     """Remove the rows that equal one of the stored `unwanted` rows in their columns."""
     rows, keys = _with_files(warehouse, table), unwanted.columns
     table = warehouse.as_stored(table)
-    loads, files = _places(skew_join(rows, unwanted, keys, "left_semi"))
+    loads, files = _places(sieved_join(rows, unwanted, keys, "left_semi"))
     touched = rows.where(_lies_in(warehouse, table, loads, files))
-    kept = skew_join(touched, unwanted, keys, "left_anti")
+    kept = sieved_join(touched, unwanted, keys, "left_anti")
     return Rewrite(table, loads, kept.select(*table.columns, LOAD_ID), files=files)
 
 
@@ -52,9 +52,12 @@ def applying(
         return Rewrite(table, gaining, repeated(net), files=[])
 
     lost, row_key = net.where(copies < 0), F.xxhash64(*table.columns).alias(_ROW_KEY)
+    lost_keys = lost.select(row_key)
+    if not fits_broadcast(lost_keys):
+        lost_keys = scratch.store(lost_keys.distinct())
 
     def matching(some: DataFrame, how: str) -> DataFrame:
-        return skew_join(some.select("*", row_key), lost.select(row_key), [_ROW_KEY], how)
+        return sieved_join(some.select("*", row_key), lost_keys, [_ROW_KEY], how)
 
     is_named = warehouse.in_loads(table, [load_id for load_id, _ in directions])
     for searched, alike in [(rows.where(is_named), columns), (rows, table.column_names)]:

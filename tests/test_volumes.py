@@ -1,10 +1,13 @@
 """How much the jobs shuffle, sort and write once their tables are too large to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
 from playmart.plans import star
-from playmart.scratch import materialize
+from playmart.scratch import Scratch, materialize
+from playmart.tables import STAGING_EVENTS
 from tests import samples
 from tests.samples import play
 from tests.support import assert_same_rows, rows_of
@@ -49,3 +52,14 @@ def test_a_popular_join_gives_the_rows_of_a_plain_one(spark, small_broadcasts, h
     right = materialize(right)
     joined = joins.popular_join(left, right, ["key"], how)
     assert_same_rows(joined, rows_of(left.join(right, "key", how)))
+
+
+def test_a_change_shuffles_only_the_rows_that_it_may_touch(spark, warehouse, events, no_broadcast):
+    warehouse.append(STAGING_EVENTS, events, "first")
+    lost = warehouse.read_by_load(STAGING_EVENTS).where("sessionid < 5")
+    with Scratch(spark) as scratch:
+        change = lost.withColumn(joins.COPIES, F.lit(-1))
+        rewrite = applying(warehouse, scratch, STAGING_EVENTS, change)
+        assert max(shuffled_rows(rewrite.rows)) < 20
+        warehouse.rewrite(rewrite)
+    assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events.where("sessionid >= 5")))
