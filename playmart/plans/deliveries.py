@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.text import fingerprint
-from playmart.operators.joins import COPIES, skew_join
+from playmart.operators.bloom import may_be_among
+from playmart.operators.joins import COPIES, fits_broadcast, sieved_join, skew_join
 from playmart.scratch import Scratch, materialize
 from playmart.tables import DEDUPLICATED_LOADS, DELIVERIES, LOAD_ID, STAGING_EVENTS, Table
 from playmart.warehouse import Warehouse
@@ -76,7 +77,7 @@ def unseen_requests(requests: DataFrame, staged: DataFrame, table: Table) -> Dat
 
     Only the staged days on which the requests fall are read, and only fingerprints leave that scan.
     """
-    known = staged.where(_on_days_of(requests)).select(request_id()).distinct()
+    known = staged.where(_near(requests, staged)).select(request_id()).distinct()
     if names := _detail_columns(table).column_names:
         least = F.min_by(F.struct(*names), _details(table)).alias("details")
         distinct = requests.groupBy(*STAGING_EVENTS.columns).agg(least).select("*", "details.*")
@@ -105,12 +106,13 @@ def with_records(warehouse: Warehouse, scratch: Scratch, records: DataFrame) ->
 def _history(warehouse: Warehouse, scratch: Scratch, some: DataFrame) -> tuple[DataFrame, ...]:
     """All deliveries of the requests in `some` deliveries, and their staged rows."""
     wanted = scratch.store(some.select("request_id", "ts").distinct())
-    on_their_days = _on_days_of(wanted)
+    staged = warehouse.read(STAGING_EVENTS)
+    is_near = _near(wanted, staged)
 
     def matching(rows: DataFrame) -> DataFrame:
-        return skew_join(rows.where(on_their_days), wanted.drop("ts"), ["request_id"], "left_semi")
+        return sieved_join(rows.where(is_near), wanted.drop("ts"), ["request_id"], "left_semi")
 
-    staged = warehouse.read(STAGING_EVENTS).select(*STAGING_EVENTS.columns, request_id())
+    staged = staged.select(*STAGING_EVENTS.columns, request_id())
     return scratch.store(matching(all_deliveries(warehouse))), matching(staged)
 
 
@@ -136,6 +138,17 @@ def _change(
     return rows.select(*table.columns, F.col("delivered_in").alias(LOAD_ID), COPIES)
 
 
+def _near(requests: DataFrame, staged: DataFrame) -> Column:
+    """A test on `ts` that every copy of the `requests` passes, and few other `staged` rows do.
+
+    A fingerprint costs far more than this test, and a few late requests can name every stored day.
+    """
+    on_their_days = _on_days_of(requests)
+    if fits_broadcast(staged):
+        return on_their_days
+    return on_their_days & may_be_among(requests.select(F.col("ts").cast("long")), ["ts"])
+
+
 def _on_days_of(requests: DataFrame) -> Column:
     """A test on `ts` that holds on the days of the `requests`, and that a scan can skip by."""
     day = clock.floor_div("ts", clock.MILLIS_PER_DAY)

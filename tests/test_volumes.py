@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
-from playmart.plans import star
+from playmart.plans import deliveries, star
 from playmart.scratch import Scratch, materialize
 from playmart.tables import STAGING_EVENTS
 from tests import samples
@@ -63,3 +63,10 @@ def test_a_change_shuffles_only_the_rows_that_it_may_touch(spark, warehouse, eve
         assert max(shuffled_rows(rewrite.rows)) < 20
         warehouse.rewrite(rewrite)
     assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events.where("sessionid >= 5")))
+
+
+def test_only_likely_repeats_are_fingerprinted(events, no_broadcast):
+    staged, requests = events.where("sessionid >= 2"), events.where("sessionid < 5")
+    unseen = deliveries.unseen_requests(requests, staged, STAGING_EVENTS)
+    assert max(shuffled_rows(unseen)) < 20
+    assert_same_rows(unseen, rows_of(events.where("sessionid < 2")))
