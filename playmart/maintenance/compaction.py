@@ -74,7 +74,9 @@ def merge_small_loads(
 ) -> None:
     """Merge those of `loads` whose files average under a quarter of the target, if `at_least` do.
 
-    Rows keep their order unless a column is named. With `forget`, emptied loads leave the record.
+    Each new file takes a stretch of the loads, and neighbouring rows stay together. Only a named
+    `order` makes a task sort its file, which takes many times the file's size in memory. With
+    `forget`, emptied loads leave the record.
     """
     while True:
         sizes = {load_id: warehouse.load_size(table, load_id) for load_id in loads}
@@ -93,9 +95,10 @@ def merge_small_loads(
             warehouse.read_by_load(table, small)
             .withColumn("_position", F.monotonically_increasing_id())
             .repartitionByRange(needed, *place)
-            .sortWithinPartitions(*place)
-            .select(*table.columns, F.lit(small[-1]))
         )
+        if order:
+            rows = rows.sortWithinPartitions(order)
+        rows = rows.select(*table.columns, F.lit(small[-1]))
         warehouse.rewrite(Rewrite(table, small[len(forgotten) :], rows, forgotten))
         # Merged rows can compress so much better that their files are small again.
         loads = small[-1:]

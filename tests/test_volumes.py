@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.maintenance.compaction import compact
 from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
 from playmart.plans import deliveries, star
@@ -11,7 +12,7 @@ from playmart.tables import STAGING_EVENTS
 from tests import samples
 from tests.samples import play
 from tests.support import assert_same_rows, rows_of
-from tests.test_plans import shuffled_rows
+from tests.test_plans import plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -70,3 +71,19 @@ def test_only_likely_repeats_are_fingerprinted(events, no_broadcast):
     unseen = deliveries.unseen_requests(requests, staged, STAGING_EVENTS)
     assert max(shuffled_rows(unseen)) < 20
     assert_same_rows(unseen, rows_of(events.where("sessionid < 2")))
+
+
+def test_compaction_streams_its_rows_without_sorting_them(warehouse, events, monkeypatch):
+    for part in range(2):
+        warehouse.append(STAGING_EVENTS, events.where(f"sessionid % 2 = {part}"), f"load{part}")
+    plans, rewrite = [], warehouse.rewrite
+
+    def recording(change):
+        plans.append(plan_of(change.rows, "simple"))
+        rewrite(change)
+
+    monkeypatch.setattr(warehouse, "rewrite", recording)
+    compact(warehouse, [STAGING_EVENTS])
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert warehouse.load_size(STAGING_EVENTS, "load1")[0] == 1
+    assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events))
