@@ -1,7 +1,10 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -9,6 +12,8 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # These only affect speed and log noise. No result depends on a session setting.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets one task write a table and its quarantine without sorting its rows between them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_FILES_SETTING: "4",
     # Every load and every stream batch repeats the same plans. Keep their compiled code, in one
     # class loader for all sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,6 +34,10 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# How many writes of each session rely on the setting that `unsorted_writes` made.
+_UNSORTED_WRITES: Counter[int] = Counter()
+_SETTING_LOCK = threading.Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +49,29 @@ def get_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a few files open for a block, unless the session allows that anyway.
+
+    Otherwise Spark sorts all rows of a task by their folder, and spills them, even if there is only
+    one folder. Blocks may overlap in several threads; the last to end restores the setting.
+    """
+    session = spark._jsparkSession.hashCode()
+    with _SETTING_LOCK:
+        if is_ours := _UNSORTED_WRITES[session] > 0 or spark.conf.get(OPEN_FILES_SETTING) == "0":
+            _UNSORTED_WRITES[session] += 1
+            spark.conf.set(OPEN_FILES_SETTING, RECOMMENDED_SETTINGS[OPEN_FILES_SETTING])
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _SETTING_LOCK:
+                _UNSORTED_WRITES[session] -= 1
+                if not _UNSORTED_WRITES[session]:
+                    del _UNSORTED_WRITES[session]
+                    spark.conf.set(OPEN_FILES_SETTING, "0")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one job's last tasks leave no cores idle.
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
-from playmart.session import run_together
+from playmart.session import run_together, unsorted_writes
 from playmart.tables import (
     ADDED_COLUMNS,
     CORE_TABLES,
@@ -517,7 +517,8 @@ class Warehouse:
             checked = F.coalesce(F.col(table.key), F.raise_error(F.lit(str(refusal))))
             rows = rows.withColumn(table.key, checked)
         try:
-            rows.write.insertInto(self._qualified(into or table), overwrite=True)
+            with unsorted_writes(rows.sparkSession):
+                rows.write.insertInto(self._qualified(into or table), overwrite=True)
         except Exception as error:
             if f"[USER_RAISED_EXCEPTION] {refusal}" in str(error):
                 raise refusal from error

@@ -8,7 +8,8 @@ from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
 from playmart.plans import deliveries, star
 from playmart.scratch import Scratch, materialize
-from playmart.tables import STAGING_EVENTS
+from playmart.session import OPEN_FILES_SETTING
+from playmart.tables import LOAD_ID, STAGING_EVENTS
 from tests import samples
 from tests.samples import play
 from tests.support import assert_same_rows, rows_of
@@ -87,3 +88,16 @@ def test_compaction_streams_its_rows_without_sorting_them(warehouse, events, mon
     assert len(plans) == 1 and "Sort" not in plans[0]
     assert warehouse.load_size(STAGING_EVENTS, "load1")[0] == 1
     assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events))
+
+
+def test_rows_are_not_sorted_on_their_way_into_their_loads(spark, warehouse, events, setting):
+    setting(OPEN_FILES_SETTING, "0")
+    rows = events.withColumn(LOAD_ID, F.expr("concat('load', sessionid % 2)"))
+    history = spark._jsparkSession.sharedState().statusStore()
+    warehouse.append_loads(STAGING_EVENTS, rows, ["load0", "load1"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = history.executionsList()
+    plans = (runs.apply(place).physicalPlanDescription() for place in range(runs.size())[::-1])
+    assert "Sort" not in next(plan for plan in plans if "WriteFiles" in plan)
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+    assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events))
