@@ -40,6 +40,8 @@ from playmart.tables import (
 
 # A choice of loads that falls into more runs than this is spelt out.
 MAX_LOAD_RANGES = 32
+# Most of the fact's bytes are hexadecimal ids, which Snappy cannot shorten and Zstandard halves.
+COMPRESSION = "zstd"
 
 # Taking over a table's folder moves the database's location for a moment.
 _DEFINITION_LOCK = threading.RLock()
@@ -533,10 +535,10 @@ class Warehouse:
 
     def _define(self, table: Table, below: str | None = None) -> None:
         table = self._widened(table.with_decimal_places(self.decimal_places))
-        layout = ""
+        layout = f"OPTIONS (compression '{COMPRESSION}')"
         if table.partitioned_by:
             layout = (
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"OPTIONS (compression '{COMPRESSION}', partitionOverwriteMode 'dynamic') "
                 f"PARTITIONED BY ({', '.join(table.partitioned_by)})"
             )
         stored = _declaration(_stored_columns(table))

@@ -9,7 +9,7 @@ from playmart.operators import joins
 from playmart.plans import deliveries, star
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
-from playmart.tables import LOAD_ID, STAGING_EVENTS
+from playmart.tables import LOAD_ID, SONGPLAYS, STAGING_EVENTS
 from tests import samples
 from tests.samples import play
 from tests.support import assert_same_rows, rows_of
@@ -101,3 +101,8 @@ def test_rows_are_not_sorted_on_their_way_into_their_loads(spark, warehouse, eve
     assert "Sort" not in next(plan for plan in plans if "WriteFiles" in plan)
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
     assert_same_rows(warehouse.read(STAGING_EVENTS), rows_of(events))
+
+
+def test_a_stored_play_is_smaller_than_its_id_spelt_out(warehouse, events, catalog):
+    warehouse.append(SONGPLAYS, star.songplays(events, catalog.limit(0)).coalesce(1), "first")
+    assert warehouse.load_size(SONGPLAYS, "first")[1] < 32 * 3200
