@@ -1,13 +1,14 @@
 """Following rows of the fact back to the builds that made them and the files that brought them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.bloom import may_be_among
 from playmart.operators.joins import skew_join
 from playmart.plans import deliveries, lineage, star
 from playmart.plays import play_requests
 from playmart.scratch import materialize
-from playmart.tables import LOAD_ID, SONGPLAYS, STAGING_EVENTS
+from playmart.tables import DELIVERIES, LOAD_ID, SONGPLAYS, STAGING_EVENTS
 from playmart.warehouse import Warehouse
 
 
@@ -20,18 +21,40 @@ def play_origins(warehouse: Warehouse, wanted: DataFrame | None = None) -> DataF
     staged without a file have a null path. A daily load that compaction has merged in staging goes
     by the load that took its rows, and plays that never passed through staging cannot be traced.
     """
-    warehouse.create(STAGING_EVENTS)
-    key = SONGPLAYS.key
+    warehouse.create(STAGING_EVENTS, DELIVERIES)
+    key, is_shared = SONGPLAYS.key, _may_be_shared(warehouse)
+    ids = None if wanted is None else materialize(wanted.select(key).distinct())
+
+    def built(requests: DataFrame, *carried: str) -> DataFrame:
+        rows = star.with_fact_columns(requests).select(key, LOAD_ID, *carried)
+        if ids is not None:
+            rows = skew_join(rows, ids, [key], "left_semi")
+        builds = lineage.in_each_build(warehouse, rows, STAGING_EVENTS, SONGPLAYS)
+        return builds.withColumnRenamed(LOAD_ID, "built_in")
+
     played = play_requests(warehouse.read_by_load(STAGING_EVENTS)).where(star.has_fact_key())
-    played = star.with_fact_columns(played.select("*", deliveries.request_id()))
-    played = played.select(key, "request_id", LOAD_ID)
-    if wanted is not None:
-        played = skew_join(played, materialize(wanted.select(key).distinct()), [key], "left_semi")
-    builds = lineage.in_each_build(warehouse, played, STAGING_EVENTS, SONGPLAYS)
-    builds = materialize(builds.withColumnRenamed(LOAD_ID, "built_in").distinct())
-    came = deliveries.all_deliveries(warehouse).select("request_id", "file_path", "delivered_in")
+    origin = ["file_path", "delivered_in"]
+    shared = played.where(is_shared).select("*", deliveries.request_id())
+    builds = materialize(built(shared, "request_id").distinct())
+    came = deliveries.all_deliveries(warehouse).where(is_shared).select("request_id", *origin)
+    # Any other row is the only record of its own delivery, and needs neither fingerprint nor join.
+    lone = played.where(~is_shared).withColumn("delivered_in", F.col(LOAD_ID))
+    if not warehouse.as_stored(STAGING_EVENTS).has_origin:
+        lone = lone.withColumn("file_path", F.lit(None).cast("string"))
     return (
         skew_join(came, builds, ["request_id"])
-        .groupBy(key, "built_in", "file_path", "delivered_in")
+        .drop("request_id")
+        .unionByName(built(lone, *origin))
+        .groupBy(key, "built_in", *origin)
         .agg(F.count("*").alias("records"))
     )
+
+
+def _may_be_shared(warehouse: Warehouse) -> Column:
+    """A test on `ts` that fails only for requests of the largest load without notes alone."""
+    staged = set(warehouse.loads(STAGING_EVENTS))
+    if not (unnoted := sorted(staged - set(warehouse.loads(DELIVERIES)))):
+        return F.lit(True)
+    largest = max(unnoted, key=lambda load_id: warehouse.load_size(STAGING_EVENTS, load_id)[1])
+    others = warehouse.read(STAGING_EVENTS, staged - {largest}).select("ts")
+    return may_be_among(others.union(warehouse.read(DELIVERIES).select("ts")), ["ts"])

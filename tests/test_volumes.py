@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.maintenance.compaction import compact
 from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
-from playmart.plans import deliveries, star
+from playmart.plans import deliveries, star, tracing
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
 from playmart.tables import LOAD_ID, SONGPLAYS, STAGING_EVENTS
@@ -106,3 +106,20 @@ def test_rows_are_not_sorted_on_their_way_into_their_loads(spark, warehouse, eve
 def test_a_stored_play_is_smaller_than_its_id_spelt_out(warehouse, events, catalog):
     warehouse.append(SONGPLAYS, star.songplays(events, catalog.limit(0)).coalesce(1), "first")
     assert warehouse.load_size(SONGPLAYS, "first")[1] < 32 * 3200
+
+
+def test_plays_of_a_bulk_load_are_traced_in_one_shuffle(warehouse, events, no_broadcast):
+    for load_id, rows in [("first", events), ("second", events.where("sessionid < 2"))]:
+        warehouse.append(STAGING_EVENTS, rows, load_id)
+        warehouse.mark(SONGPLAYS, load_id)
+    origins = tracing.play_origins(warehouse)
+    assert sum(rows > 1000 for rows in shuffled_rows(origins)) == 1
+    assert_same_rows(
+        origins.groupBy("built_in", "delivered_in").agg(F.sum("records")),
+        [
+            ("first", "first", 3200),
+            ("first", "second", 2),
+            ("second", "first", 2),
+            ("second", "second", 2),
+        ],
+    )
