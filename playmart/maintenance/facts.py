@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.ordering import nulls_last
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import fits_broadcast, popular_join, skew_join
 from playmart.plans.deliveries import request_id
 from playmart.plays import LOGGED_SONG, listings, named, plays
 from playmart.scratch import materialize
@@ -114,18 +114,29 @@ def _nearest_songs(played: DataFrame, catalog: DataFrame) -> DataFrame:
 def wide_plays(
     fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
 ) -> DataFrame:
-    """Each fact row with its dimensions' values. Of several rows that fit, the least is taken."""
+    """Each fact row with its dimensions' values. Of several rows that fit, the least is taken.
+
+    Songs and artists that are too many to broadcast are first joined to the fact's distinct pairs
+    of ids. The fact then meets both in one join, which shuffles only the plays of rare songs.
+    """
     songs = songs.withColumnRenamed("year", "release_year")
     artists = artists.withColumnsRenamed({"name": "artist_name", "location": "artist_location"})
-    wide = fact
-    for dimension, keys, values in [
-        (users, ["user_id", "level"], ["first_name", "last_name", "gender"]),
-        (songs, ["song_id"], ["title", "release_year"]),
-        (artists, ["artist_id"], ["artist_name", "artist_location"]),
-    ]:
-        least = dimension.groupBy(*keys).agg(F.min(nulls_last(*values)).alias("least"))
-        unique = least.select(*keys, *(f"least.{name}" for name in values))
-        wide = skew_join(wide, unique, keys, "left", keys_from=fact)
+    songs = _least_of(songs, ["song_id"], ["title", "release_year"])
+    artists = _least_of(artists, ["artist_id"], ["artist_name", "artist_location"])
+    users = _least_of(users, ["user_id", "level"], ["first_name", "last_name", "gender"])
+    if fits_broadcast(songs) and fits_broadcast(artists):
+        wide = fact.join(songs, "song_id", "left").join(artists, "artist_id", "left")
+    else:
+        exported = [name for name in fact.columns if name in WIDE_PLAYS.columns]
+        fact = materialize(fact.select(*exported))
+        pairs = materialize(fact.select(*_IDS).distinct())
+        described = skew_join(pairs, songs, ["song_id"], "left")
+        described = skew_join(described, artists, ["artist_id"], "left", keys_from=pairs)
+        # As fields of a struct, null ids match each other.
+        pair = F.struct(*_IDS).alias("_pair")
+        described = materialize(described.select("*", pair).drop(*_IDS))
+        wide = popular_join(fact.select("*", pair), described, ["_pair"], "left")
+    wide = skew_join(wide, users, ["user_id", "level"], "left", keys_from=fact)
     calendar = {
         "weekday": clock.weekday_of("start_time"),
         "hour": F.hour("start_time"),
@@ -133,3 +144,9 @@ def wide_plays(
         "month": F.month("start_time"),
     }
     return wide.withColumns(calendar).select(*WIDE_PLAYS.columns)
+
+
+def _least_of(dimension: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row for each key, stored so that Spark knows before a join whether they are few."""
+    least = dimension.groupBy(*keys).agg(F.min(nulls_last(*values)).alias("least"))
+    return materialize(least.select(*keys, *(f"least.{name}" for name in values)))

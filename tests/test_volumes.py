@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.maintenance.compaction import compact
+from playmart.maintenance.facts import wide_plays
 from playmart.maintenance.rewrites import applying
 from playmart.operators import joins
 from playmart.plans import deliveries, star, tracing
@@ -123,3 +124,14 @@ def test_plays_of_a_bulk_load_are_traced_in_one_shuffle(warehouse, events, no_br
             ("second", "second", 2),
         ],
     )
+
+
+def test_the_export_shuffles_the_fact_once_at_most(events, catalog, small_broadcasts):
+    fact = materialize(star.songplays(events, catalog))
+    songs = catalog.selectExpr("song_id", "title", "2001 AS year")
+    artists = catalog.selectExpr("artist_id", "artist_name AS name", "'Here' AS location")
+    wide = wide_plays(fact, star.users(events), songs, artists)
+    assert sum(rows > 1000 for rows in shuffled_rows(wide)) <= 1
+    expected = ["song_id", "string(song_id::int div 2)", "if(song_id IS NULL, NULL, 'Here')"]
+    found = wide.select("song_id", "title", "artist_location")
+    assert_same_rows(found, rows_of(fact.selectExpr(*expected)))
