@@ -1,8 +1,5 @@
 """Arithmetic on arrays of doubles."""
 
-import json
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +13,6 @@ def dot(one: Column | str, another: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def multiplied(matrix: np.ndarray, vector: str) -> Column:
-    """The product of a small, constant matrix and a vector."""
-    rows = F.from_json(F.lit(json.dumps(matrix.tolist())), "array<array<double>>")
-    return F.transform(rows, lambda row: dot(row, vector))
-
-
 def vector_sum(vector: str, dimensions: int, weight: str = "1") -> Column:
     """An aggregate that adds vectors up, and combines before the shuffle like any other sum."""
     sums = ", ".join(f"sum({weight} * {vector}[{axis}])" for axis in range(dimensions))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from playmart.analytics.sequences import steps
 from playmart.functions import vectors
 from playmart.operators import graphs
-from playmart.operators.joins import skew_join
-from playmart.plays import LOGGED_SONG, listener_plays, listings, with_song_id
+from playmart.operators.joins import popular_join, skew_join
+from playmart.operators.ordered import with_overall_position
+from playmart.plays import LOGGED_SONG, SESSION, listener_plays, listings, song_lookup
 from playmart.scratch import materialize
 
 # How many plays before and after a song count as its company.
@@ -61,31 +62,33 @@ def song_embeddings(
     the mean direction of its artist's songs. If there are none, it is "catalog", and the song gets
     the mean direction of all songs.
     """
-    moves = steps(with_song_id(listener_plays(events), catalog), "song_id", CONTEXT_PLAYS)
+    artists = catalog.dropna(subset=["song_id"]).groupBy("song_id").agg(F.min("artist_id"))
+    # Numbers are far cheaper to shuffle than ids. They sort like them, so ties fall the same way.
+    songs = with_overall_position(artists.toDF("song_id", "artist_id"), ["song_id"])
+    songs = materialize(songs.withColumnRenamed("position", "node"))
+    lookup = materialize(song_lookup(catalog).join(songs, "song_id").select(*LOGGED_SONG, "node"))
+    plays = listener_plays(events).select(*SESSION, "ts", *LOGGED_SONG)
+    moves = steps(popular_join(plays, lookup, LOGGED_SONG), "node", CONTEXT_PLAYS)
     edges = graphs.undirected(moves.withColumn("weight", F.lit(1)))
     edges = edges.withColumn("weight", F.log1p("weight"))
-    learned = graphs.spectral_vectors(edges, dimensions, power_steps)
-    songs = materialize(
-        catalog.where(F.col("song_id").isNotNull())
-        .groupBy("song_id")
-        .agg(F.min("artist_id").alias("artist_id"))
-        .join(learned.toDF("song_id", "vector"), "song_id", "left")
-    )
+    names = songs.select("node", F.col("song_id").alias("name"))
+    learned = graphs.spectral_vectors(edges, dimensions, power_steps, names)
 
-    is_learned = F.col("vector").isNotNull()
-    artist_sums = (
-        songs.where(is_learned)
-        .groupBy("artist_id")
-        .agg(vectors.vector_sum("vector", dimensions).alias("fallback"))
-    )
-    fallbacks = vectors.with_unit_length(artist_sums, "fallback")
-    source = F.when(is_learned, "plays").when(F.col("fallback").isNotNull(), "artist")
-    (sums,) = songs.agg(vectors.vector_sum("vector", dimensions)).first()
+    (sums,) = learned.agg(vectors.vector_sum("vector", dimensions)).first()
     total = np.array([value or 0.0 for value in sums])
     total = total if total.any() else np.ones(dimensions)
     typical = F.lit((total / np.linalg.norm(total)).tolist())
-    return skew_join(songs, fallbacks, ["artist_id"], "left").select(
+
+    played = learned.join(songs, "node")
+    unplayed = materialize(songs.join(learned.select("node"), "node", "left_anti"))
+    artist_sums = played.groupBy("artist_id").agg(
+        vectors.vector_sum("vector", dimensions).alias("fallback")
+    )
+    fallbacks = vectors.with_unit_length(artist_sums, "fallback")
+    guessed = skew_join(unplayed, fallbacks, ["artist_id"], "left").select(
         "song_id",
-        F.coalesce("vector", "fallback", typical).cast("array<float>").alias("vector"),
-        source.otherwise("catalog").alias("learned_from"),
+        F.coalesce("fallback", typical).cast("array<float>").alias("vector"),
+        F.when(F.col("fallback").isNull(), "catalog").otherwise("artist").alias("learned_from"),
     )
+    narrow = learned.withColumn("vector", F.col("vector").cast("array<float>")).join(songs, "node")
+    return guessed.union(narrow.select("song_id", "vector", F.lit("plays")))

@@ -1,20 +1,24 @@
 """Algorithms that pass values along the weighted edges `src`, `dst`, `weight` of a graph.
 
-Every step is a join and an aggregation that combines before the shuffle. Each is stored in the
-shared folder, so losing an executor costs one step at most.
+A step that passes single values is a join and an aggregation that combines before the shuffle. Each
+is stored in the shared folder, so losing an executor costs one step at most. Vectors are too wide
+for that, and go through `stripes`.
 """
 
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import vectors
+from playmart.operators import stripes
 from playmart.operators.joins import keys_to_spread, shuffle_partitions, skew_join
+from playmart.operators.ordered import with_overall_position
 from playmart.scratch import Scratch, cached, materialize
 
 EDGES_PER_CHUNK = 10_000
@@ -85,9 +89,17 @@ def _graph(edges: DataFrame) -> Iterator[_Graph]:
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Every edge in both directions. Weights of edges between the same two nodes add up."""
-    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    directed = edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), "weight")
-    return directed.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    src, dst = F.col("src"), F.col("dst")
+    is_reversed = F.coalesce(src > dst, dst.isNull())
+    ends = [F.when(is_reversed, dst).otherwise(src), F.when(is_reversed, src).otherwise(dst)]
+    # Each pair is added up once and mirrored afterwards, which halves the shuffle.
+    pairs = edges.groupBy(ends[0].alias("src"), ends[1].alias("dst"))
+    pairs = pairs.agg(F.sum("weight").alias("weight"))
+    is_loop, weight = src.eqNullSafe(dst), F.col("weight")
+    forwards, backwards = F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))
+    both = F.when(is_loop, F.array(forwards)).otherwise(F.array(forwards, backwards))
+    weight = F.when(is_loop, 2 * weight).otherwise(weight)
+    return pairs.select(F.inline(both), weight.alias("weight"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -152,41 +164,48 @@ def _community_options(graph: _Graph, states: DataFrame) -> DataFrame:
     return sent.groupBy("node", "community", "volume").agg(weight, *_own_columns())
 
 
-def spectral_vectors(edges: DataFrame, dimensions: int = 32, steps: int = 4) -> DataFrame:
+def spectral_vectors(
+    edges: DataFrame, dimensions: int = 32, steps: int = 4, names: DataFrame | None = None
+) -> DataFrame:
     """`node` and a `vector` of length 1, for edges that are given in both directions.
 
     Approximates the leading eigenvectors of the regularized, degree-normalized adjacency matrix by
     a randomized power method (Halko, Martinsson and Tropp 2011; Qin and Rohe 2013). Nodes with
-    similar neighbourhoods get similar directions. Only one small square matrix is ever collected.
+    similar neighbourhoods get similar directions. Only small square matrices are ever collected.
+
+    Edges between numbers save two joins. For those, `names` has each `node`, numbered without large
+    gaps, and the `name` that seeds its random start.
     """
-    with _graph(edges) as graph:
-        mean_degree = graph.nodes.agg(F.avg("outflow")).first()[0] or 0.0
-        damped = vectors.scaled("vector", 1 / F.sqrt(F.col("outflow") + mean_degree))
-        received = vectors.vector_sum("vector", dimensions, "weight").alias("vector")
-        axes = F.sequence(F.lit(1), F.lit(dimensions))
-        signs = F.transform(axes, lambda axis: F.signum(F.xxhash64(axis, "node")))
-
-        states = graph.nodes.withColumn("vector", vectors.scaled(signs, F.sqrt("outflow")))
-        for _ in range(steps):
-            before = states
-            sent = graph.send(states.withColumn("vector", damped), "vector")
-            states = graph.gather(sent, received).withColumn("vector", damped)
+    with Scratch(edges.sparkSession) as scratch:
+        if names is None:
+            edges = scratch.store(edges)
+            nodes = edges.select(F.col("src").alias("name")).distinct()
+            names = scratch.store(with_overall_position(nodes, ["name"]).toDF("name", "node"))
+            for end in ("src", "dst"):
+                edges = skew_join(edges, names.toDF(end, "node"), [end])
+                edges = edges.drop(end).withColumnRenamed("node", end)
+            named = spectral_vectors(edges, dimensions, steps, names).join(names, "node")
+            return materialize(named.select(F.col("name").alias("node"), "vector"))
+
+        axes = range(1, dimensions + 1)
+        signs = F.array(*(F.signum(F.xxhash64(F.lit(axis), "name")).cast("byte") for axis in axes))
+        start = names.select("node", signs.alias("signs"))
+        states, gram = stripes.power_steps(scratch, edges, start, dimensions, steps)
         # Whitening the last step's input weights each direction by its eigenvalue, just once.
-        rotated = vectors.multiplied(_whitening(before, dimensions), "vector")
-        final = graph.scratch.store(states.select("node", rotated.alias("vector")))
-        return materialize(vectors.with_unit_length(final, "vector"))
-
-
-def _whitening(states: DataFrame, dimensions: int) -> np.ndarray:
-    """The matrix that turns the components of `vector` into orthonormal ones, strongest first."""
-    products = (
-        states.select("vector", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("axis")
-        .agg(vectors.vector_sum("vector", dimensions, "value"))
-    )
-    gram = np.zeros((dimensions, dimensions))
-    for axis, row in products.collect():
-        gram[axis] = row
+        rotate = partial(_rotated_to_unit_length, _whitening(gram))
+        return materialize(states.mapInArrow(rotate, states.schema))
+
+
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """The matrix that turns components with this Gram matrix orthonormal, strongest first."""
     values, directions = np.linalg.eigh(gram)
     values[values <= 1e-12 * values.max()] = np.inf
     return (directions / np.sqrt(values)).T[::-1]
+
+
+def _rotated_to_unit_length(matrix: np.ndarray, batches: stripes.Batches) -> stripes.Batches:
+    for batch in batches:
+        rotated = stripes.matrix_of(batch["vector"], len(matrix)) @ matrix.T
+        lengths = np.linalg.norm(rotated, axis=1, keepdims=True)
+        vectors = stripes.vectors_of(rotated / np.where(lengths > 0, lengths, 1))
+        yield pa.record_batch([batch["node"], vectors], ["node", "vector"])

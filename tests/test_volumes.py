@@ -1,12 +1,13 @@
 """How much the jobs shuffle, sort and write once their tables are too large to broadcast."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.maintenance.compaction import compact
 from playmart.maintenance.facts import wide_plays
 from playmart.maintenance.rewrites import applying
-from playmart.operators import joins
+from playmart.operators import graphs, joins
 from playmart.plans import deliveries, star, tracing
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
@@ -135,3 +136,28 @@ def test_the_export_shuffles_the_fact_once_at_most(events, catalog, small_broadc
     expected = ["song_id", "string(song_id::int div 2)", "if(song_id IS NULL, NULL, 'Here')"]
     found = wide.select("song_id", "title", "artist_location")
     assert_same_rows(found, rows_of(fact.selectExpr(*expected)))
+
+
+def test_power_steps_give_the_dense_result_without_a_message_for_each_edge(spark, monkeypatch):
+    ends = ["string(id % 60) AS src", "string(pmod(xxhash64(id), 60)) AS dst", "1 + id % 3 weight"]
+    edges = materialize(graphs.undirected(spark.range(900).selectExpr(*ends)))
+    signs = [f"signum(xxhash64({axis}, string(id)))" for axis in range(1, 5)]
+    start = np.array(spark.range(60, numPartitions=1).selectExpr(*signs).collect())
+    matrix = np.zeros((60, 60))
+    for src, dst, weight in edges.collect():
+        matrix[int(src), int(dst)] = weight
+    degrees = matrix.sum(axis=1, keepdims=True)
+    damping = 1 / np.sqrt(degrees + degrees.mean())
+    matrix = damping * matrix * damping.T
+    before = np.linalg.matrix_power(matrix, 2) @ (start * np.sqrt(degrees))
+    after = matrix @ before
+    products = after @ np.linalg.inv(before.T @ before) @ after.T
+    lengths = np.sqrt(np.diag(products))
+
+    kept, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda own, rows: kept.append(rows) or store(own, rows))
+    learned = dict(graphs.spectral_vectors(edges, dimensions=4, steps=3).collect())
+    vectors = np.array([learned[str(node)] for node in range(60)])
+    assert np.allclose(vectors @ vectors.T, products / np.outer(lengths, lengths), atol=1e-9)
+    with_vectors = [plan_of(rows) for rows in kept if "vector" in rows.columns]
+    assert not any("Aggregate" in plan for plan in with_vectors)
