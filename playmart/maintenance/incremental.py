@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.maintenance.backlog import catch_up
-from playmart.operators.joins import lookup_join, skew_join
+from playmart.operators.joins import dealt_out, lookup_join, skew_join
 from playmart.plans import deliveries, staging, star
 from playmart.plans.deliveries import request_id
 from playmart.plays import dated, plays
@@ -41,6 +41,9 @@ from playmart.tables import (
 from playmart.warehouse import Rewrite, Warehouse, new_load_id
 
 FILES_PER_LOAD = 100_000
+# Parsing is so costly that this much of a stored table of lines keeps a task busy for seconds.
+PARSED_BYTES_PER_TASK = 1 << 20
+LINES_KEPT_TOGETHER = 1024
 
 REFRESHED_DAYS = Table("refreshed_days", {"day": "DATE"})
 OUTDATED_DAYS = Table("outdated_days", {"day": "DATE"})
@@ -87,6 +90,10 @@ def stage_listed_files(
 def stage_new_requests(warehouse: Warehouse, records: DataFrame, json_paths: Sequence[str]) -> str:
     """Stage the unseen requests of the log files not loaded yet, and return the new load's id."""
     fresh, load_id = _not_loaded(warehouse, records, LOADED_FILES, STAGING_EVENTS), new_load_id()
+    if "line_no" in fresh.columns:
+        # The new lines of a table lie side by side, so few of the tasks that scan it get any.
+        run = F.floor(F.col("line_no") / LINES_KEPT_TOGETHER)
+        fresh = dealt_out(fresh, ["file_path", run], PARSED_BYTES_PER_TASK)
     staging.stage_unseen(warehouse, fresh, json_paths, load_id)
     return load_id
 

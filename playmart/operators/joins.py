@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.bloom import may_be_among
@@ -185,6 +185,13 @@ def repeated(rows: DataFrame) -> DataFrame:
     return few.withColumn(COPIES, F.explode(F.sequence(F.lit(1), copies))).drop(COPIES)
 
 
+def dealt_out(rows: DataFrame, keys: Sequence[Column | str], bytes_per_task: int) -> DataFrame:
+    """`rows` spread over the cores by `keys`, unless they are too few to be worth a shuffle."""
+    most = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    tasks = min(_estimated_bytes(rows) // bytes_per_task, most)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.maintenance import incremental
 from playmart.maintenance.compaction import compact
 from playmart.maintenance.facts import wide_plays
 from playmart.maintenance.rewrites import applying
@@ -11,6 +12,7 @@ from playmart.operators import graphs, joins
 from playmart.plans import deliveries, star, tracing
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
+from playmart.sources import records
 from playmart.tables import LOAD_ID, SONGPLAYS, STAGING_EVENTS
 from tests import samples
 from tests.samples import play
@@ -161,3 +163,20 @@ def test_power_steps_give_the_dense_result_without_a_message_for_each_edge(spark
     assert np.allclose(vectors @ vectors.T, products / np.outer(lengths, lengths), atol=1e-9)
     with_vectors = [plan_of(rows) for rows in kept if "vector" in rows.columns]
     assert not any("Aggregate" in plan for plan in with_vectors)
+
+
+def test_new_lines_that_lie_together_are_parsed_by_many_tasks(spark, warehouse, monkeypatch):
+    columns = ["'a.json' file_path", "id AS line_no", "timestamp_ntz'2025-01-01' landed_at"]
+    raw = "to_json(named_struct('ts', id)) raw"
+    lines = materialize(spark.range(40_000, numPartitions=2).selectExpr(*columns, raw))
+    tasks, check = [], records.check_records
+
+    def check_records(rows, *arguments):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return check(rows, *arguments)
+
+    monkeypatch.setattr(records, "check_records", check_records)
+    monkeypatch.setattr(incremental, "PARSED_BYTES_PER_TASK", 1000)
+    incremental.stage_new_requests(warehouse, lines.where("line_no < 20000"), samples.JSON_PATHS)
+    assert tasks[0] >= 4
+    assert_same_rows(warehouse.read(STAGING_EVENTS).select("ts"), zip(range(20_000)))
