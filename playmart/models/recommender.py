@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.models.tastes import artist_links
 from playmart.operators import graphs
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import popular_join, skew_join
 from playmart.operators.ordered import first_free_positions, top_k, with_overall_position
-from playmart.plays import SESSION, listener_plays, with_song_id
+from playmart.plays import LOGGED_SONG, SESSION, listener_plays, song_lookup
 from playmart.scratch import materialize
+from playmart.session import run_together
 
 HELD_OUT_DAYS = 14
 POPULARITY_HALF_LIFE_DAYS = 7
@@ -26,7 +27,8 @@ _VISIT = ["userid", "shelf"]
 
 def plays_before_hold_out(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog plays before the last two weeks, which are kept back to test recommendations."""
-    played = with_song_id(listener_plays(events), catalog)
+    plays = listener_plays(events).select(*SESSION, "ts", *LOGGED_SONG)
+    played = popular_join(plays, materialize(song_lookup(catalog)), LOGGED_SONG)
     played = materialize(played.select(*SESSION, "ts", "song_id", "artist"))
     day = clock.floor_div("ts", clock.MILLIS_PER_DAY)
     last_day = F.lit(played.agg(F.max(day)).first()[0]).cast("long")
@@ -39,17 +41,21 @@ def recommend_songs(played: DataFrame, k: int = 10, favourite_scenes: int = 3) -
     A listener visits the shelves of their `favourite_scenes`, and the general one, which guarantees
     `k` songs for as long as any are left.
     """
-    scenes = graphs.communities(artist_links(played, "artist"))
-    heard = materialize(
-        played.groupBy("userid", "song_id").agg(
-            F.max("ts").alias("last_ts"), F.min("artist").alias("artist")
-        )
+    # The sweeps that find the scenes are many short jobs, which leave cores for the other work.
+    scenes, (heard, weights) = run_together(
+        played.sparkSession,
+        [lambda: graphs.communities(artist_links(played, "artist")), lambda: _listening(played)],
     )
-    places = materialize(_shelve(heard, scenes.select(F.col("node").alias("artist"), "community")))
-    taken = materialize(skew_join(heard, places, ["song_id"]).select(*_VISIT, "position"))
+    scenes = scenes.select(F.col("node").alias("artist"), "community")
+    places = materialize(_shelve(weights, scenes))
+    taken = popular_join(heard.drop("last_ts"), places.drop("weight"), ["song_id"])
+    taken = materialize(taken.select(*_VISIT, "position"))
     visits = materialize(_shelves_to_visit(taken, places, favourite_scenes))
 
-    passed_over = skew_join(taken, visits.select(*_VISIT), _VISIT, "left_semi")
+    # The first `k` unheard songs of a shelf lie no deeper than `k` and all heard ones together.
+    visits = visits.withColumn("last", F.least("last", F.col("first") + F.col("songs") + k - 1))
+    passed_over = skew_join(taken, visits.select(*_VISIT, "last"), _VISIT)
+    passed_over = passed_over.where(F.col("position") <= F.col("last"))
     unheard = materialize(first_free_positions(visits, passed_over, _VISIT, k).join(visits, _VISIT))
     songs = places.select(F.col("position").alias("free"), "song_id", "weight")
     scores = (
@@ -61,21 +67,32 @@ def recommend_songs(played: DataFrame, k: int = 10, favourite_scenes: int = 3) -
     return best.select("user_id", "position", "song_id", "score")
 
 
-def _shelve(heard: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Each song on its two shelves, with its `weight` and a `position` that runs through all."""
+def _listening(played: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """When each listener last heard each song, and each song's `artist` and `weight`; both stored.
+
+    The least of some strings takes a sort, so the artist is found among few rows, not among plays.
+    """
+    heard = materialize(played.groupBy("userid", "song_id").agg(F.max("ts").alias("last_ts")))
     day = F.col("last_ts") / clock.MILLIS_PER_DAY
     days_ago = heard.agg(F.max(day)).scalar() - day
     # Whole numbers add up to the same total in any order, and the 1 keeps old songs above nothing.
     recency = (F.pow(0.5, days_ago / POPULARITY_HALF_LIFE_DAYS) * 10_000).cast("long") + 1
-    songs = (
+    weights = (
         heard.withColumn("recency", recency)
         .groupBy("song_id")
-        .agg(F.sum("recency").alias("weight"), F.min("artist").alias("artist"))
+        .agg(F.sum("recency").alias("weight"))
     )
+    credits = played.select("song_id", "artist").distinct()
+    artists = credits.groupBy("song_id").agg(F.min("artist").alias("artist"))
+    return heard, materialize(weights.join(artists, "song_id"))
+
+
+def _shelve(songs: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Each song on its two shelves, with its `weight` and a `position` that runs through all."""
     # The general shelf has no scene. An artist without links is a scene of their own.
     scene = F.explode(F.array(F.lit(None), F.coalesce("community", F.xxhash64("artist"))))
     shelved = (
-        skew_join(songs, scenes, ["artist"], "left", keys_from=heard)
+        skew_join(songs, scenes, ["artist"], "left")
         .withColumn("scene", scene)
         .select(F.struct("scene").alias("shelf"), "song_id", "weight")
     )
@@ -90,7 +107,8 @@ def _shelves_to_visit(taken: DataFrame, places: DataFrame, scenes: int) -> DataF
     favourites = top_k(interest, ["userid"], order, scenes + 1)
     all_songs = F.max("songs").over(Window.partitionBy("userid"))
     draw = F.when(is_general, GENERAL_INTEREST).otherwise(F.col("songs"))
-    chances = favourites.select(*_VISIT, (draw / (all_songs + GENERAL_INTEREST)).alias("chance"))
+    chance = (draw / (all_songs + GENERAL_INTEREST)).alias("chance")
+    chances = favourites.select(*_VISIT, "songs", chance)
     shelves = places.groupBy("shelf").agg(
         F.min("position").alias("first"),
         F.max("position").alias("last"),

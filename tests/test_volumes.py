@@ -8,7 +8,8 @@ from playmart.maintenance import incremental
 from playmart.maintenance.compaction import compact
 from playmart.maintenance.facts import wide_plays
 from playmart.maintenance.rewrites import applying
-from playmart.operators import graphs, joins
+from playmart.models import recommender
+from playmart.operators import graphs, joins, ordered
 from playmart.plans import deliveries, star, tracing
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
@@ -165,6 +166,23 @@ def test_power_steps_give_the_dense_result_without_a_message_for_each_edge(spark
     assert not any("Aggregate" in plan for plan in with_vectors)
 
 
+def test_only_heard_songs_near_the_top_of_a_shelf_are_stepped_over(spark, monkeypatch):
+    # Made up for the test: listener 0 heard the songs 0 to 199 today, and listener 1 the first of
+    # those and, long ago, twenty others.
+    columns = ["bigint(id >= 200) userid", "id sessionid", "'Ann' artist"]
+    columns += ["if(id <= 200, 9000000000, 0) ts", "lpad(if(id = 200, 0, id), 3, '0') song_id"]
+    played, seen = materialize(spark.range(221).selectExpr(*columns)), []
+
+    def first_free_positions(ranges, taken, *arguments):
+        seen.append(taken.where("userid = 1").count())
+        return ordered.first_free_positions(ranges, taken, *arguments)
+
+    monkeypatch.setattr(recommender, "first_free_positions", first_free_positions)
+    best = recommender.recommend_songs(played, k=2).drop("score")
+    assert_same_rows(best, [(0, 1, "201"), (0, 2, "202"), (1, 1, "001"), (1, 2, "002")])
+    assert seen == [2]
+
+
 def test_new_lines_that_lie_together_are_parsed_by_many_tasks(spark, warehouse, monkeypatch):
     columns = ["'a.json' file_path", "id AS line_no", "timestamp_ntz'2025-01-01' landed_at"]
     raw = "to_json(named_struct('ts', id)) raw"
