@@ -21,7 +21,7 @@ from playmart.maintenance import (
     replay,
     verification,
 )
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import sieved_join
 from playmart.plans import deliveries, etl, staging, star, tracing
 from playmart.scratch import materialize
 from playmart.session import run_together
@@ -171,13 +171,15 @@ def load_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = materialize(requests.select("userid").dropna().distinct())
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, ids, ["userid"], "left_semi")
+        return sieved_join(rows, ids, ["userid"], "left_semi")
 
     delivered = json_records.good(json_records.check_log(data.log_records, paths))
+    # Stored, so that the join's search for hot keys does not parse the log once more.
+    delivered = materialize(delivered.select(*STAGING_EVENTS.columns))
     kinds = {
         "asked": ids,
         "erased": theirs(data.events),
-        "delivered": theirs(delivered.select(*STAGING_EVENTS.columns)).distinct(),
+        "delivered": theirs(delivered).distinct(),
         "loaded": theirs(warehouse.read(STAGING_EVENTS)),
     }
     marked = [rows.select("userid", F.lit(kind).alias("kind")) for kind, rows in kinds.items()]

@@ -13,7 +13,7 @@ from playmart.functions import clock
 from playmart.maintenance import dimensions, facts, incremental
 from playmart.maintenance.restatement import restate
 from playmart.maintenance.rewrites import applying, without_matches
-from playmart.operators.joins import COPIES, skew_join
+from playmart.operators.joins import COPIES, sieved_join, skew_join
 from playmart.plans import deliveries, lineage, star, suppression
 from playmart.scratch import Scratch
 from playmart.session import run_together
@@ -70,11 +70,11 @@ def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.store(asked.select("userid").distinct())
         user_ids = ids.toDF("user_id")
-        theirs = skew_join(warehouse.read(STAGING_EVENTS), ids, ["userid"], "left_semi")
+        theirs = sieved_join(warehouse.read(STAGING_EVENTS), ids, ["userid"], "left_semi")
 
         def erased_times() -> Rewrite:
             fact = warehouse.read_by_load(SONGPLAYS)
-            times = star.times(skew_join(fact, user_ids, ["user_id"], "left_semi"), LOAD_ID)
+            times = star.times(sieved_join(fact, user_ids, ["user_id"], "left_semi"), LOAD_ID)
             lost = lineage.in_each_build(warehouse, times, SONGPLAYS, TIMES)
             lost = lost.withColumn(COPIES, F.lit(-1))
             return applying(warehouse, scratch, TIMES, lost, missing_ok=True)

@@ -126,15 +126,15 @@ def sieved_join(
     If `right` is too large to broadcast, a Bloom filter of its keys picks the rows of `left` that
     are worth a shuffle. The others are dropped or kept where they are scanned.
     """
-    if how == "left" or fits_broadcast(right) or _differ(left, right, on):
+    if fits_broadcast(right) or _differ(left, right, on):
         return skew_join(left, right, on, how)
     key = F.xxhash64(*on)
     # The test names its hash many times. Behind a generator, a costly key is computed only once.
     hashed = left.select("*", F.explode(F.array(key)).alias(_KEY))
     may_match = may_be_among(right.select(key.alias(_KEY)), [_KEY])
     joined = skew_join(hashed.where(may_match).drop(_KEY), right, on, how)
-    if how == "left_anti":
-        return joined.unionByName(hashed.where(~may_match).drop(_KEY))
+    if how in ("left", "left_anti"):
+        return joined.unionByName(hashed.where(~may_match).drop(_KEY), allowMissingColumns=True)
     return joined
 
 

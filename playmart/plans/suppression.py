@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import sieved_join, skew_join
 from playmart.scratch import Scratch
 from playmart.sources import records as json_records
 from playmart.tables import ERASED_LISTENERS, LOAD_ID
@@ -43,7 +43,7 @@ def admitted_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         return requests
     keyed = requests.withColumn("_listener", listener_digest(F.col("userid")))
     notes = _notes(warehouse).withColumnRenamed("listener", "_listener")
-    noted = skew_join(keyed, notes, ["_listener"], "left")
+    noted = sieved_join(keyed, notes, ["_listener"], "left")
     return noted.where(~_is_covered()).select(*requests.columns)
 
 

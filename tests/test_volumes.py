@@ -10,7 +10,7 @@ from playmart.maintenance.facts import wide_plays
 from playmart.maintenance.rewrites import applying
 from playmart.models import recommender
 from playmart.operators import graphs, joins, ordered
-from playmart.plans import deliveries, star, tracing
+from playmart.plans import deliveries, star, suppression, tracing
 from playmart.scratch import Scratch, materialize
 from playmart.session import OPEN_FILES_SETTING
 from playmart.sources import records
@@ -166,6 +166,16 @@ def test_power_steps_give_the_dense_result_without_a_message_for_each_edge(spark
     assert not any("Aggregate" in plan for plan in with_vectors)
 
 
+def test_only_requests_of_erased_listeners_meet_their_notes(spark, warehouse, events, no_broadcast):
+    requests = materialize(events.withColumn("userid", F.nullif("sessionid", F.lit(9))))
+    covered = spark.createDataFrame([(5, 1800000000000), (7, 0)], "userid long, ts long")
+    with Scratch(spark) as scratch:
+        warehouse.rewrite(suppression.noting(warehouse, scratch, covered))
+    admitted = suppression.admitted_requests(warehouse, requests)
+    assert max(shuffled_rows(admitted)) < 20
+    assert_same_rows(admitted, rows_of(requests.where("sessionid != 5")))
+
+
 def test_only_heard_songs_near_the_top_of_a_shelf_are_stepped_over(spark, monkeypatch):
     # Made up for the test: listener 0 heard the songs 0 to 199 today, and listener 1 the first of
     # those and, long ago, twenty others.
