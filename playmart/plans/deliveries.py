@@ -72,19 +72,31 @@ def file_provenance(warehouse: Warehouse) -> DataFrame:
         )
 
 
-def unseen_requests(requests: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
+def unseen_requests(
+    requests: DataFrame, staged: DataFrame, table: Table, scratch: Scratch | None = None
+) -> DataFrame:
     """One row of `table` for each of the `requests` that `staged` lacks.
 
     Only the staged days on which the requests fall are read, and only fingerprints leave that scan.
+    With a `scratch` to keep those, only the requests at one of their times are compared with them.
     """
-    known = staged.where(_near(requests, staged)).select(request_id()).distinct()
+    known = staged.where(_near(requests, staged)).select(request_id(), "ts").distinct()
     if names := _detail_columns(table).column_names:
         least = F.min_by(F.struct(*names), _details(table)).alias("details")
         distinct = requests.groupBy(*STAGING_EVENTS.columns).agg(least).select("*", "details.*")
     else:
         distinct = requests.select(*STAGING_EVENTS.columns).distinct()
-    unseen = distinct.select("*", request_id()).join(known, "request_id", "left_anti")
-    return unseen.select(*table.columns)
+
+    def lacking(rows: DataFrame, known: DataFrame) -> DataFrame:
+        unseen = rows.select("*", request_id()).join(known.drop("ts"), "request_id", "left_anti")
+        return unseen.select(*table.columns)
+
+    if scratch is None or fits_broadcast(staged):
+        return lacking(distinct, known)
+    known = scratch.store(known)
+    may_be_known = may_be_among(known, ["ts"])
+    certainly_new = distinct.where(~may_be_known).select(*table.columns)
+    return certainly_new.union(lacking(distinct.where(may_be_known), known))
 
 
 def without_files(warehouse: Warehouse, scratch: Scratch, paths: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
 from playmart.plans import deliveries, suppression
-from playmart.scratch import materialize
+from playmart.scratch import Scratch, materialize
 from playmart.sources import records as json_records
 from playmart.tables import (
     CATALOG_REJECTS,
@@ -87,7 +87,7 @@ def stage_unseen(
     drop_abandoned(warehouse, table, written_first)
     warehouse.create(table, LOG_REJECTS)
     warehouse.mark(DEDUPLICATED_LOADS, load_id)
-    with json_records.parsed_once(checked) as parsed:
+    with json_records.parsed_once(checked) as parsed, Scratch(warehouse.spark) as scratch:
         admitted = suppression.admitted_records(warehouse, parsed)
         good = json_records.good(admitted)
         first = _files(parsed, LOADED_FILES) | _refusals(admitted, LOG_REJECTS)
@@ -99,7 +99,7 @@ def stage_unseen(
             id_if_good = F.when(F.col("verdict") == json_records.GOOD, deliveries.request_id())
             lines = admitted.withColumn("request_id", id_if_good)
             first[RECEIPTS] = lines.select(*RECEIPTS.columns)
-        unseen = deliveries.unseen_requests(good, warehouse.read(table), table)
+        unseen = deliveries.unseen_requests(good, warehouse.read(table), table, scratch)
         warehouse.append_last(table, unseen, load_id, first)
 
 

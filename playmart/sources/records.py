@@ -30,6 +30,8 @@ _NEXT_INEXACT = (
     rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_INEXACT_START}){_DIGITS})*+)'
     rf"({_DIGITS}(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
 )
+# Every text with such a number has this somewhere, which is far quicker to search for.
+_MAY_BE_INEXACT = r"[-0-9.](?:[eE]|[-0-9.]{19})"
 _PATH = re.compile(r"""\$(?:\['([^']*)'\]|\["([^"]*)"\]|\.([^.\[]+))((?:[.\[].*)?)""")
 
 
@@ -151,7 +153,8 @@ def _with_column_texts(records: DataFrame, table: Table, json_paths: Sequence[st
     steps = dict(zip(table.columns, split_paths(table, json_paths)))
     # Numbers and nested values are read as variants, which keep plain decimals exactly. All other
     # numbers are put in quotes first, so that they keep their own text.
-    exact = F.regexp_replace("raw", _NEXT_INEXACT, '$1"$2"')
+    quoted = F.regexp_replace("raw", _NEXT_INEXACT, '$1"$2"')
+    exact = F.when(F.col("raw").rlike(_MAY_BE_INEXACT), quoted).otherwise(F.col("raw"))
     types = {key: T.StringType() for key, _ in steps.values()}
     for name, (key, rest) in steps.items():
         if rest or not table.is_text(name):

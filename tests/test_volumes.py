@@ -193,6 +193,28 @@ def test_only_heard_songs_near_the_top_of_a_shelf_are_stepped_over(spark, monkey
     assert seen == [2]
 
 
+def test_only_records_that_may_hold_an_inexact_number_are_rewritten(spark, monkeypatch):
+    # With this pattern, a record that is rewritten shows it in its `status`.
+    monkeypatch.setattr(records, "_NEXT_INEXACT", r'("status":)1(2)')
+    numbers = ["1.5", "15e-1", "1.5000000000000000001"]
+    lines = [(f'{{"status":12,"length":{number}}}',) for number in numbers]
+    checked = records.check_log(spark.createDataFrame(lines, "raw string"), samples.JSON_PATHS)
+    assert [tuple(row) for row in checked.select("status", "length").collect()] == [
+        (12, 2),
+        (2, 2),
+        (2, 2),
+    ]
+
+
+def test_new_requests_are_shuffled_once_and_only_repeats_are_compared(spark, events, no_broadcast):
+    timed = materialize(events.withColumn("ts", F.nullif("ts", F.lit(1700000000000))))
+    staged = materialize(timed.where("sessionid < 10"))
+    with Scratch(spark) as scratch:
+        unseen = deliveries.unseen_requests(timed, staged, STAGING_EVENTS, scratch)
+        assert sum(count > 100 for count in shuffled_rows(unseen)) == 1
+        assert_same_rows(unseen, rows_of(timed.where("sessionid >= 10")))
+
+
 def test_new_lines_that_lie_together_are_parsed_by_many_tasks(spark, warehouse, monkeypatch):
     columns = ["'a.json' file_path", "id AS line_no", "timestamp_ntz'2025-01-01' landed_at"]
     raw = "to_json(named_struct('ts', id)) raw"
