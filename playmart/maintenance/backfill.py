@@ -9,7 +9,7 @@ from playmart.functions.ordering import nulls_last
 from playmart.maintenance.rewrites import applying
 from playmart.operators.joins import COPIES, sieved_join
 from playmart.plans import lineage, star
-from playmart.plays import LOGGED_SONG, listings, play_requests
+from playmart.plays import LOGGED_SONG, SESSION, listings, play_requests
 from playmart.scratch import Scratch, materialize
 from playmart.tables import LOAD_ID, SONG_FILLS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse import Rewrite, Warehouse
@@ -41,7 +41,10 @@ def backfill_song_ids(warehouse: Warehouse) -> DataFrame:
         # The fact holds no titles, so staging tells which plays went unmatched: those of a build
         # that came before the first catalog load with their title.
         played = play_requests(warehouse.read_by_load(STAGING_EVENTS, earlier))
-        filled = sieved_join(played.where(star.has_fact_key()), fills, LOGGED_SONG)
+        carried = [name for name in fact.columns if name in played.columns]
+        needed = [*LOGGED_SONG, *SESSION, "ts", *carried, LOAD_ID]
+        played = played.where(star.has_fact_key()).select(*needed)
+        filled = sieved_join(played, fills, LOGGED_SONG, scratch=scratch)
         filled = lineage.in_each_build(warehouse, filled, STAGING_EVENTS, SONGPLAYS)
         repairs = star.with_fact_columns(filled.where(F.col(LOAD_ID) < F.col("_first_listed")))
         repairs = materialize(repairs.select(*fact.columns, LOAD_ID, *LOGGED_SONG, "_delivery"))

@@ -6,15 +6,16 @@ all, and the files that held the rows are deleted. After a stop, run it again.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.maintenance import dimensions, facts, incremental
 from playmart.maintenance.restatement import restate
-from playmart.maintenance.rewrites import applying, without_matches
-from playmart.operators.joins import COPIES, sieved_join, skew_join
+from playmart.maintenance.rewrites import PLACE, applying, matches, without_matches
+from playmart.operators.joins import COPIES, skew_join
 from playmart.plans import deliveries, lineage, star, suppression
+from playmart.plays import SESSION
 from playmart.scratch import Scratch
 from playmart.session import run_together
 from playmart.streaming import stretches, totals, upgrades
@@ -69,12 +70,26 @@ def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
     asked = _asked(requests)
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.store(asked.select("userid").distinct())
-        user_ids = ids.toDF("user_id")
-        theirs = sieved_join(warehouse.read(STAGING_EVENTS), ids, ["userid"], "left_semi")
+
+        def own_ids(table: Table) -> DataFrame:
+            return ids.toDF(*(name for name in LISTENER_COLUMNS if name in table.columns))
+
+        def find(table: Table, *columns: Column | str) -> DataFrame:
+            return scratch.store(matches(warehouse, table, own_ids(table)).select(*columns, *PLACE))
+
+        # Several changes follow from these rows, so staging and the fact are searched only once.
+        searches = [
+            partial(find, STAGING_EVENTS, *SESSION, "ts", "page", deliveries.request_id()),
+            partial(find, SONGPLAYS, "start_time"),
+        ]
+        theirs, their_plays = run_together(warehouse.spark, searches)
+        found = {STAGING_EVENTS: theirs, SONGPLAYS: their_plays}
+
+        def erased_rows(table: Table) -> Rewrite:
+            return without_matches(warehouse, table, own_ids(table), found.get(table))
 
         def erased_times() -> Rewrite:
-            fact = warehouse.read_by_load(SONGPLAYS)
-            times = star.times(sieved_join(fact, user_ids, ["user_id"], "left_semi"), LOAD_ID)
+            times = star.times(their_plays, LOAD_ID)
             lost = lineage.in_each_build(warehouse, times, SONGPLAYS, TIMES)
             lost = lost.withColumn(COPIES, F.lit(-1))
             return applying(warehouse, scratch, TIMES, lost, missing_ok=True)
@@ -85,17 +100,16 @@ def erase_listeners(warehouse: Warehouse, requests: DataFrame) -> None:
             return without_matches(warehouse, LOG_REJECTS, scratch.store(lines))
 
         def erased_notes() -> Rewrite:
-            erased = scratch.store(theirs.select(deliveries.request_id()).distinct())
+            erased = scratch.store(theirs.select("request_id").distinct())
             return without_matches(warehouse, DELIVERIES, erased)
 
         covered = asked.union(theirs.select("userid", "ts"))
         changes, swaps = [partial(suppression.noting, warehouse, scratch, covered)], []
         for table in tables:
-            own_ids = ids.toDF(*(name for name in LISTENER_COLUMNS if name in table.columns))
             if table.grows_by_loads:
-                changes.append(partial(without_matches, warehouse, table, own_ids))
+                changes.append(partial(erased_rows, table))
             else:
-                swaps.append(partial(_replace_without, warehouse, table, own_ids))
+                swaps.append(partial(_replace_without, warehouse, table, own_ids(table)))
         warehouse.rewrite(
             *run_together(warehouse.spark, [*changes, erased_times, erased_lines, erased_notes]),
             *incremental.outdating_totals(warehouse, theirs),

@@ -18,13 +18,25 @@ from playmart.warehouse import Rewrite, Warehouse
 MAX_NAMED_FILES = 50_000
 
 _ROW_KEY, _FILE, _LEFT, _BALANCE = "_row_key", "_file", "_left", "_balance"
+# The columns that tell where a stored row lies.
+PLACE = (LOAD_ID, _FILE)
 
 
-def without_matches(warehouse: Warehouse, table: Table, unwanted: DataFrame) -> Rewrite:
-    """Remove the rows that equal one of the stored `unwanted` rows in their columns."""
+def matches(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows that equal one of the stored `wanted` rows in their columns, with their `PLACE`."""
+    return sieved_join(_with_files(warehouse, table), wanted, wanted.columns, "left_semi")
+
+
+def without_matches(
+    warehouse: Warehouse, table: Table, unwanted: DataFrame, found: DataFrame | None = None
+) -> Rewrite:
+    """Remove the rows that equal one of the stored `unwanted` rows in their columns.
+
+    A caller that has `found` and stored these `matches` already saves the search for them.
+    """
     rows, keys = _with_files(warehouse, table), unwanted.columns
+    loads, files = _places(matches(warehouse, table, unwanted) if found is None else found)
     table = warehouse.as_stored(table)
-    loads, files = _places(sieved_join(rows, unwanted, keys, "left_semi"))
     touched = rows.where(_lies_in(warehouse, table, loads, files))
     kept = sieved_join(touched, unwanted, keys, "left_anti")
     return Rewrite(table, loads, kept.select(*table.columns, LOAD_ID), files=files)
@@ -57,7 +69,7 @@ def applying(
         lost_keys = scratch.store(lost_keys.distinct())
 
     def matching(some: DataFrame, how: str) -> DataFrame:
-        return sieved_join(some.select("*", row_key), lost_keys, [_ROW_KEY], how)
+        return sieved_join(some.select("*", row_key), lost_keys, [_ROW_KEY], how, scratch)
 
     is_named = warehouse.in_loads(table, [load_id for load_id, _ in directions])
     for searched, alike in [(rows.where(is_named), columns), (rows, table.column_names)]:

@@ -12,6 +12,7 @@ from playmart.sources.dataset import Dataset
 from playmart.tables import (
     ARTISTS,
     CORE_TABLES,
+    LOAD_ID,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -114,11 +115,11 @@ def strict_etl_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the appending job twice, and count each table after each run."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    counts = []
-    for run_no in (1, 2):
+    for _ in range(2):
         etl.load_typed_rows(warehouse, data.events, data.catalog)
-        counts.append(warehouse.row_counts(CORE_TABLES).select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(DataFrame.union, counts)
+    runs = warehouse.loads(STAGING_EVENTS)
+    run_no = F.array_position(F.lit(runs), F.col(LOAD_ID)).cast("int").alias("run_no")
+    return warehouse.row_counts(CORE_TABLES, as_of=runs).select(run_no, "table_name", "row_count")
 
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,15 +226,22 @@ class Warehouse:
             tests = [f"{column} IN ({', '.join(_quoted(load) for run in runs for load in run)})"]
         return F.expr(" OR ".join(tests) or "false")
 
-    def row_counts(self, tables: Iterable[Table]) -> DataFrame:
-        """`table_name` and `row_count` for each of the tables."""
-        counts = [
-            self.read(table).agg(
-                F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
-            )
-            for table in tables
-        ]
-        return reduce(DataFrame.union, counts)
+    def row_counts(self, tables: Iterable[Table], as_of: Sequence[str] = ()) -> DataFrame:
+        """`table_name` and `row_count` for each of the tables.
+
+        With load ids in `as_of`, there is a row for each `load_id` too, which counts the loads up
+        to that one. A table is scanned once for all of them.
+        """
+
+        def count(table: Table) -> DataFrame:
+            name = F.lit(table.name).alias("table_name")
+            if not as_of:
+                return self.read(table).agg(name, F.count("*").alias("row_count"))
+            so_far = [F.count_if(F.col(LOAD_ID) <= load).alias(load) for load in as_of]
+            counts = self.read_by_load(table).agg(name, *so_far)
+            return counts.unpivot("table_name", None, LOAD_ID, "row_count")
+
+        return reduce(DataFrame.union, map(count, tables))
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> bool:
         """Add `rows` by column position as one load, or return False if it is there already.
