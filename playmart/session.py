@@ -72,6 +72,19 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(OPEN_FILES_SETTING, "0")
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that takes the row counts of Parquet files from their footers.
+
+    Only Spark's second Parquet reader can do so, and only for files that are read by path.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # Otherwise one task adds up the counts of all tables in a union, with a hash map for each.
+    session.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return session
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one job's last tasks leave no cores idle.
 

@@ -23,11 +23,12 @@ from functools import partial, reduce
 from itertools import groupby
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.scratch import hadoop_path, new_folder
-from playmart.session import run_together, unsorted_writes
+from playmart.session import counting_session, run_together, unsorted_writes
 from playmart.tables import (
     ADDED_COLUMNS,
     CORE_TABLES,
@@ -230,16 +231,14 @@ class Warehouse:
         """`table_name` and `row_count` for each of the tables.
 
         With load ids in `as_of`, there is a row for each `load_id` too, which counts the loads up
-        to that one. A table is scanned once for all of them.
+        to that one. These counts are taken right away, from the footers of the stored files.
         """
+        if as_of:
+            return self._counts_as_of(list(tables), as_of)
 
         def count(table: Table) -> DataFrame:
             name = F.lit(table.name).alias("table_name")
-            if not as_of:
-                return self.read(table).agg(name, F.count("*").alias("row_count"))
-            so_far = [F.count_if(F.col(LOAD_ID) <= load).alias(load) for load in as_of]
-            counts = self.read_by_load(table).agg(name, *so_far)
-            return counts.unpivot("table_name", None, LOAD_ID, "row_count")
+            return self.read(table).agg(name, F.count("*").alias("row_count"))
 
         return reduce(DataFrame.union, map(count, tables))
 
@@ -392,6 +391,25 @@ class Warehouse:
             self.exists(change.table)
         self.drop_loads(_REWRITES, [name])
 
+    def _counts_as_of(self, tables: Sequence[Table], as_of: Sequence[str]) -> DataFrame:
+        reader = counting_session(self.spark).read.schema(f"{LOAD_ID} STRING")
+
+        def by_load(table: Table) -> DataFrame:
+            # This comes first, because it completes a stopped rewrite before the files are listed.
+            is_committed = self.in_loads(table)
+            files = reader.parquet(_literal_pattern(self._path(table).toString()))
+            counts = files.where(is_committed).groupBy(LOAD_ID).count()
+            return counts.select(F.lit(table.name), LOAD_ID, "count")
+
+        found = reduce(DataFrame.union, map(by_load, tables)).collect()
+        held, counts = {(name, load): rows for name, load, rows in found}, []
+        for table in tables:
+            loads = self.loads(table)
+            for last in as_of:
+                rows = sum(held.get((table.name, load), 0) for load in loads if load <= last)
+                counts.append({"table_name": table.name, LOAD_ID: last, "row_count": rows})
+        return self.spark.createDataFrame(pa.Table.from_pylist(counts))
+
     def _finish_rewrite(self, table: Table) -> None:
         """Move the loads of a committed rewrite in. A stop at any point leaves this repeatable."""
         version = _next(table)
@@ -644,5 +662,10 @@ def _plain(name: str, pattern: str) -> str:
     return name
 
 
+def _literal_pattern(path: str) -> str:
+    """Spark takes a path to read for a pattern. This one matches only `path` itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,17 +2,21 @@
 
 import math
 import threading
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart import Warehouse
 from playmart.definitions import standalone
 from playmart.sources.dataset import SCHEMAS
 
+T = TypeVar("T")
+
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows, in an order that does not depend on Spark's."""
@@ -42,6 +46,21 @@ def _same_value(one, another) -> bool:
     return one == another
 
 
+def with_rows_read(spark: SparkSession, action: Callable[[], T]) -> tuple[T, int]:
+    """The result of an action, and how many rows its scans read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def sql_result(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Columns and rows of a complete statement in DuckDB, over the folder's tables."""
     with duckdb.connect() as connection:
