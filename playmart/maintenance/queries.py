@@ -386,11 +386,10 @@ def _split_at(records: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 def _row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
     """Each table's rows, counted now and under the given name."""
-    counts = [
-        warehouse.row_counts([table]).withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    ]
-    return materialize(reduce(DataFrame.union, counts))
+    newest = max((load for table in tables.values() for load in warehouse.loads(table)), default="")
+    counts = warehouse.row_counts(tables.values(), as_of=[newest]).drop(LOAD_ID)
+    names = {table.name: name for name, table in tables.items()}
+    return materialize(counts.replace(names, subset="table_name"))
 
 
 def _losses(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
