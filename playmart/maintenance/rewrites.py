@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import COPIES, fits_broadcast, repeated, sieved_join
+from playmart.operators.joins import COPIES, fits_broadcast, repeated, sieved_join, sieved_split
 from playmart.scratch import Scratch
 from playmart.tables import LOAD_ID, Table
 from playmart.warehouse import Rewrite, Warehouse
@@ -68,12 +68,10 @@ def applying(
     if not fits_broadcast(lost_keys):
         lost_keys = scratch.store(lost_keys.distinct())
 
-    def matching(some: DataFrame, how: str) -> DataFrame:
-        return sieved_join(some.select("*", row_key), lost_keys, [_ROW_KEY], how, scratch)
-
     is_named = warehouse.in_loads(table, [load_id for load_id, _ in directions])
     for searched, alike in [(rows.where(is_named), columns), (rows, table.column_names)]:
-        held = matching(searched, "left_semi").groupBy(*columns, _FILE)
+        found, others = sieved_split(searched.select("*", row_key), lost_keys, [_ROW_KEY], scratch)
+        held = found.groupBy(*columns, _FILE)
         held = scratch.store(_with_copies_left(held.agg(F.count("*").alias(COPIES)), lost, alike))
         if is_covered := held.where(F.col(_BALANCE) < 0).isEmpty():
             break
@@ -82,7 +80,8 @@ def applying(
     loads, files = _places(held.where(F.col(_LEFT) < copies), gaining)
     is_touched = _lies_in(warehouse, table, loads, files)
     counted = held.where(is_touched).select(*columns, F.col(_LEFT).alias(COPIES))
-    others = matching(rows.where(is_touched), "left_anti").select(*columns)
+    # Every touched file was searched, so the search has told its other rows apart already.
+    others = others.where(is_touched).select(*columns)
     return Rewrite(table, loads, others.union(repeated(counted.union(net))), files=files)
 
 
